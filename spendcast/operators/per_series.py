@@ -33,7 +33,7 @@ def run_per_series(packed: DataFrame, model: Model, keys: Sequence[str] = SERIES
     fields = ", ".join(f"{identifier(name)}: DOUBLE" for name in model.outputs)
     result_type = f"STRUCT<forecast: ARRAY<STRUCT<period_end: DATE, {fields}>>, error: STRING>"
     # The mark stops the optimizer from copying the call into filters, which would fit a series twice.
-    fit = F.arrow_udf(fit_batch, result_type, F.ArrowUDFType.SCALAR).asNondeterministic()
+    fit = F.arrow_udf(fit_batch, result_type).asNondeterministic()
     inputs = (series_key(keys), "cutoff", "history.period_end", "CAST(history.gross_amount AS ARRAY<DOUBLE>)")
     return packed.withColumn("fit", fit(*map(F.expr, inputs))).selectExpr(
         "* EXCEPT (fit)", f"{literal(model.name)} AS model_name", "fit.forecast", "fit.error"
