@@ -11,7 +11,6 @@ from datetime import date
 
 from spendcast.catalog import JOBS
 from spendcast.session import cluster_session, local_session
-from spendcast.sources.sinks import write_table
 from spendcast.sources.tables import InputError
 
 # How a job parameter of each annotated type is read. Others, such as models, are for Python callers.
@@ -33,7 +32,7 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder that holds the input tables")
-        command.add_argument("--result", help="store the returned table here as Parquet instead of showing it")
+        command.add_argument("--result", help="store the returned table in this new Parquet folder instead of showing it")
         command.add_argument("--local", action="store_true", help="use a session tuned for one machine")
         _add_job_options(command, job)
     return parser
@@ -51,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         print(f"spendcast: {error}", file=sys.stderr)
         return 1
     if result_path:
-        write_table(result, result_path)
+        result.write.parquet(result_path)
     else:
         result.show(_SHOWN_ROWS, truncate=40)
     return 0

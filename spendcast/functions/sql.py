@@ -6,7 +6,7 @@ import re
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Everything that could end a literal, start an escape or a ${variable}, or not be seen in a plan.
@@ -36,6 +36,11 @@ def literal(value: str | int | float | date | None) -> str:
     return "'" + _UNSAFE_CHARACTER.sub(lambda match: f"\\U{ord(match.group()):08X}", value) + "'"
 
 
+def date_literal(day: date | None) -> str:
+    """Spell a date that may be missing."""
+    return f"CAST({literal(day)} AS DATE)"
+
+
 def literals(values: Iterable[str | int | float | date | None]) -> str:
     """Spell values for an ``IN (...)`` list or ``array(...)``."""
     return ", ".join(map(literal, values))
@@ -46,6 +51,11 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{text} AS {identifier(name)}") for name, text in expressions.items()]
 
 
+def with_columns(rows: DataFrame, /, **expressions: str) -> DataFrame:
+    """Add or replace columns given as ``name="SQL text"``. Every text sees the columns as they were."""
+    return rows.withColumns({name: F.expr(text) for name, text in expressions.items()})
+
+
 def over(keys: Iterable[str], order: str, frame: str = "") -> str:
     """The window clause for the rows that share ``keys``, taken in ``order``."""
     return f"OVER (PARTITION BY {identifiers(keys)} ORDER BY {order} {frame})"

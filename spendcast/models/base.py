@@ -30,13 +30,14 @@ class Model(NamedTuple):
     """A named per-series model.
 
     ``predict`` takes a ``History`` and returns a dict or pandas DataFrame with ``period_end`` and each
-    of ``outputs``. It may raise for a series it cannot handle. ``grain`` names the panel it reads, and
-    ``repair`` asks for its negative predictions to be repaired before they are summed by month.
+    of ``outputs``. It may raise for a series it cannot handle. ``grain`` names the zero-filled panel it
+    reads, or is None for just the purchase days. ``repair`` asks for its negative predictions to be
+    repaired before they are summed by month.
     """
 
     name: str
     predict: Callable[[History], Mapping]
-    grain: str = "weekly"
+    grain: str | None = "weekly"
     outputs: tuple[str, ...] = ("predicted",)
     repair: bool = False
 

@@ -36,7 +36,7 @@ def daily_boosted(
             predicted += learning_rate * _grow_tree(questions, spend - day_counts * predicted, day_counts, depth)
         return {"period_end": days[~past], "predicted": predicted[cell_of_day[~past]]}
 
-    return Model("daily_boosted", predict, grain="daily")
+    return Model("daily_boosted", predict, grain=None)
 
 
 def _questions(month: np.ndarray, weekday: np.ndarray, last_month: int) -> np.ndarray:

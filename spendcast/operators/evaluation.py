@@ -2,84 +2,77 @@
 
 from __future__ import annotations
 
-from datetime import date
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
 from spendcast.functions.amounts import money, share
-from spendcast.functions.dates import month_difference
-from spendcast.functions.sql import literal, named
-from spendcast.operators.series import select_forecastable
+from spendcast.functions.arrays import let
+from spendcast.functions.dates import month_number
+from spendcast.functions.sql import with_columns
+from spendcast.operators.panels import period_totals
+from spendcast.operators.series import SpendHistory, select_forecastable
 from spendcast.schema import SERIES
 
 TEST_MONTHS = 6
+_KNOWN_MONTHS = 12
 
 
-def spend_around_origin(daily: DataFrame, origin: date | None) -> DataFrame:
-    """The series that were selected at the origin, each with ``spend``, its amounts by month.
+def series_at_origin(history: SpendHistory, test_months: int = TEST_MONTHS) -> DataFrame:
+    """The packed series that were selected just before the last whole months, as they stood then.
 
-    ``spend`` is a map whose keys count months from the origin: 0 is its own month and 1 the next.
+    ``known`` holds the spend of the twelve months up to that origin and ``actuals`` that of the test
+    months after it, with 0 for months before a series began.
     """
-    origin_day = f"CAST({literal(origin)} AS DATE)"
-    latest = daily.where(f"booking_date <= {origin_day}").selectExpr(month_difference("max(booking_date)", origin_day))
-    months = (
-        daily.repartition(*SERIES)
-        .groupBy(*SERIES, *named(horizon=month_difference("booking_date", origin_day)))
-        .agg(*named(days="count(*)", amount="sum(gross_amount)"))
-    )
-    series = months.groupBy(*SERIES).agg(
-        *named(
-            no_of_days="sum(days) FILTER (WHERE horizon <= 0)",
-            last_month="max(horizon) FILTER (WHERE horizon <= 0)",
-            spend="map_from_entries(collect_list(struct(horizon, amount)))",
-        )
-    )
-    profiled = series.withColumn("months_difference", latest.scalar() - series.last_month)
-    return select_forecastable(profiled).select(*SERIES, "spend")
-
-
-def spend_in(horizon: str | int) -> str:
-    """The amount of one month in the rows of ``spend_around_origin``; 0 if nothing was bought."""
-    return f"coalesce(try_element_at(spend, {horizon}), 0)"
 
+    def spend(first: int, last: int) -> str:
+        """The months from ``first`` to ``last``, counted back from the latest."""
+        return f"transform(sequence({first}, {last}), back -> coalesce(try_element_at(monthly, -1 - back), 0))"
 
-def _mean_of_last(months: int) -> str:
-    return money(f"round(({' + '.join(spend_in(-back) for back in range(months))}) / {months}, 2)")
-
-
-# Each baseline's prediction for the month ``horizon``.
-BASELINES = {
-    "year_ago": spend_in("horizon - 12"),
-    "last_month": spend_in(0),
-    "mean_3": _mean_of_last(3),
-    "mean_12": _mean_of_last(12),
-}
+    monthly = with_columns(history.series, monthly=period_totals(month_number))
+    marked = with_columns(
+        monthly, known=spend(test_months + _KNOWN_MONTHS, test_months + 1), actuals=spend(test_months, 1)
+    )
+    origin = history.cutoff(test_months + 1)
+    return select_forecastable(replace(history, series=marked.drop("monthly")).as_of(origin))
 
 
 def score_baselines(series: DataFrame, test_months: int = TEST_MONTHS) -> DataFrame:
-    """Add ``scores``: per baseline its ``abs_error``, ``model_name``, ``actual`` and ``predicted``, best first."""
-    if not 1 <= test_months <= 12:
-        raise ValueError("the year-ago baseline can be tested on 1 to 12 months")
-
-    def summed(amount: str) -> str:
-        return f"aggregate(sequence(1, {test_months}), {money('0')}, (sum, horizon) -> {money(f'sum + {amount}')})"
-
-    actual = spend_in("horizon")
-    scores = ", ".join(
-        f"""struct({summed(f"abs({actual} - greatest({predicted}, 0))")} AS abs_error, '{name}' AS model_name,
-            {summed(actual)} AS actual, {summed(f"greatest({predicted}, 0)")} AS predicted)"""
-        for name, predicted in BASELINES.items()
+    """Give ``scores``: each baseline's ``abs_error``, ``model_name``, ``actual`` and ``predicted``, best first."""
+    if not 1 <= test_months <= _KNOWN_MONTHS:
+        raise ValueError(f"the year-ago baseline can be tested on 1 to {_KNOWN_MONTHS} months")
+
+    def mean_of_last(months: int) -> str:
+        mean = money(f"round({_sum(f'slice(known, -{months}, {months})')} / {months}, 2)")
+        return f"array_repeat({mean}, {test_months})"
+
+    guesses = {
+        "year_ago": f"slice(known, 1, {test_months})",
+        "last_month": mean_of_last(1),
+        "mean_3": mean_of_last(3),
+        "mean_12": mean_of_last(12),
+    }
+    baselines = ", ".join(f"struct('{name}' AS name, {guess} AS guesses)" for name, guess in guesses.items())
+    errors = "zip_with(actuals, clipped, (actual, guess) -> abs(actual - guess))"
+    score = let(
+        f"""struct({_sum(errors)} AS abs_error, baseline.name AS model_name,
+            {_sum("actuals")} AS actual, {_sum("clipped")} AS predicted)""",
+        clipped="transform(baseline.guesses, guess -> greatest(guess, 0))",
     )
-    return series.selectExpr(*SERIES, f"sort_array(array({scores})) AS scores")
+    return series.selectExpr(*SERIES, f"sort_array(transform(array({baselines}), baseline -> {score})) AS scores")
 
 
 def best_baselines(scored: DataFrame) -> DataFrame:
     """Each series' best and second-best baseline."""
-    return scored.selectExpr(
-        *SERIES,
-        "scores[0].model_name AS model_name",
-        "scores[0].abs_error AS abs_error",
-        "scores[1].model_name AS runner_up",
-        "scores[1].abs_error AS runner_up_error",
-        f"{share('scores[0].abs_error', 'scores[0].actual')} AS relative_error",
-    )
+    return with_columns(
+        scored,
+        model_name="scores[0].model_name",
+        abs_error="scores[0].abs_error",
+        runner_up="scores[1].model_name",
+        runner_up_error="scores[1].abs_error",
+        relative_error=share("scores[0].abs_error", "scores[0].actual"),
+    ).drop("scores")
+
+
+def _sum(amounts: str) -> str:
+    return f"aggregate({amounts}, {money('0')}, (sum, amount) -> {money('sum + amount')})"

@@ -31,7 +31,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    spread_by: Sequence[str],
+    how: str = "inner",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` on a null-safe ``key``; ``how`` is inner, left, semi or anti.
 
@@ -40,8 +45,12 @@ def join_lookup(
     ``spread_by`` columns over as many tasks as their share calls for, and only the lookup rows of
     those keys are repeated. The salt depends on values alone, so a retried task sends each row to
     the same place. Adaptive execution splits whatever skew is left.
+
+    Hot keys are found in a sample of the rows, or of the table ``like`` if the rows are a stream.
     """
-    ways = {} if rows.isStreaming or fits_broadcast(lookup) else _hot_key_ways(rows, key)
+    if fits_broadcast(lookup):
+        return join_null_safe(rows, F.broadcast(lookup), key, how)
+    ways = _hot_key_ways(rows if like is None else like, key)
     if not ways:
         return join_null_safe(rows, lookup, key, how)
     entries = ", ".join(f"{key_hash}L, {count}" for key_hash, count in ways.items())

@@ -3,38 +3,43 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from spendcast.functions.series_ids import UNIQUE_ID
-from spendcast.functions.sql import identifiers, named
+from spendcast.functions.sql import named, with_columns
 from spendcast.schema import SERIES
-from spendcast.sources.staging import shared_folder
+from spendcast.sources.staging import checkpoint
 
 # monotonically_increasing_id() counts the rows of a partition in its low 33 bits.
 _ROW_IN_PARTITION = f"(monotonically_increasing_id() & {2**33 - 1})"
+# Part files are numbered with five digits; beyond that, their names no longer sort in order.
+_MOST_ORDERED_FILES = 100_000
 
 
-def sort_series(panel: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Sort a panel by ``unique_id``, the series names and ``columns``, numbering it in ``sort_position``.
+def sort_series(series: DataFrame) -> DataFrame:
+    """Add ``unique_id`` to packed series and sort them by it, then by their names.
 
-    Series are sorted as one packed row each, and the ranges are checkpointed so that a lost executor
-    cannot draw them anew. A row's position is its place in its partition plus the sizes of the
-    partitions before; only those sizes are collected. The partitions of the result are in order, so
-    files written from it are too.
+    The number of ranges is fixed, since Spark would merge them by the small size of the packed rows.
     """
-    shared_folder(panel.sparkSession)
-    ranges = (
-        panel.groupBy(*SERIES)
-        .agg(*named(rows=f"sort_array(collect_list(struct({identifiers(columns)})))"))
-        .selectExpr("*", UNIQUE_ID)
-        .orderBy("unique_id", *SERIES)
-        .checkpoint()
-    )
-    sizes = dict(ranges.groupBy(*named(part="spark_partition_id()")).agg(*named(n="sum(size(rows))")).collect())
+    ranges = min(int(series.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_ORDERED_FILES)
+    order = ["unique_id", *SERIES]
+    return series.selectExpr("*", UNIQUE_ID).repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+
+
+def unpack_in_order(sorted_series: DataFrame, date_column: str) -> DataFrame:
+    """One row per series and date, numbered from 1 over the whole result in ``sort_position``.
+
+    The sorted ranges are checkpointed, so that a lost executor cannot draw them anew. A row's position is
+    its place in its partition plus the sizes of the partitions before; only those sizes are collected.
+    The partitions of the result are in order, so files written from it are too.
+    """
+    ranges = checkpoint(sorted_series)
+    by_partition = ranges.groupBy(*named(part="spark_partition_id()"))
+    sizes = dict(by_partition.agg(*named(rows="sum(size(dates))")).collect())
     starts = itertools.accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1)
     first_position = f"array({', '.join(f'{start}L' for start in starts)})[spark_partition_id()]"
-    return ranges.selectExpr(*SERIES, "unique_id", "inline(rows)").selectExpr(
-        "*", f"{first_position} + {_ROW_IN_PARTITION} AS sort_position"
+    rows = ranges.selectExpr(
+        "* EXCEPT (dates, amounts)", f"inline(arrays_zip(dates, amounts)) AS ({date_column}, gross_amount)"
     )
+    return with_columns(rows, sort_position=f"{first_position} + {_ROW_IN_PARTITION}")

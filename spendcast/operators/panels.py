@@ -1,21 +1,22 @@
 """Zero-filled panels: every period from a series' first purchase to the cut-off.
 
-Each function takes the rows of ``series.profiled_days``. Purchases are summed at the target grain
-first, and each sum then generates the empty periods up to the next one. There is no calendar table,
-no join and no shuffle, and coarse panels never pass through a daily one.
+All functions take packed series. A grain numbers its periods consecutively, so one array expression
+sums the purchases and fills the gaps. There is no calendar table, join or shuffle, and coarse panels
+never pass through a daily one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from spendcast.functions.amounts import money, total
+from spendcast.functions.amounts import total
+from spendcast.functions.arrays import sum_by_period
 from spendcast.functions.dates import (
-    closing_sunday,
     iso_week_key,
-    last_sunday,
     month_end,
     month_end_of_number,
     month_ends_on_sunday,
@@ -23,68 +24,115 @@ from spendcast.functions.dates import (
     sunday_of_week,
     week_of_month,
 )
-from spendcast.functions.sql import named, over
-from spendcast.schema import SERIES
+from spendcast.functions.sql import named, over, with_columns
+from spendcast.schema import SERIES, TOTAL_AMOUNT
 
-_FIRST_SUNDAY = "DATE'1970-01-04'"
-_WEEKS_IN_LONGEST_MONTH = 6
+# Counted from the start of the calendar, the Sundays are the days whose number divides by seven.
+_DAYS_BEFORE_1970 = date(1970, 1, 1).toordinal()
+_MOST_WEEKS_IN_MONTH = 6
 
 
-def fill_missing_dates(days: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """One row per series and calendar day."""
-    bought = days.selectExpr(*keys, "cutoff", "unix_date(booking_date) AS bought", "gross_amount AS amount")
-    return _fill_gaps(bought, keys, "unix_date(cutoff)").selectExpr(
-        *keys, "date_from_unix_date(period) AS booking_date", "gross_amount", "cutoff"
-    )
+def _week_number(day: str) -> str:
+    """Number month-bounded weeks by the Sunday each holds: the day's next one, or else its month's last."""
+    return f"int((least(unix_date({day}) + 6, unix_date(last_day({day}))) + {_DAYS_BEFORE_1970}) DIV 7)"
+
+
+def _sunday(week_number: str) -> str:
+    return f"date_from_unix_date(7 * {week_number} - {_DAYS_BEFORE_1970})"
+
+
+def _week_end(week_number: str, first_day: str) -> str:
+    return _sunday(f"({week_number} + int({_sunday(week_number)} < {first_day}))")
+
+
+class Grain(NamedTuple):
+    """How a day finds the number of its period, and how that number finds the period's label."""
+
+    number: Callable[[str], str]
+    label: Callable[[str], str]
+
+
+GRAINS = {
+    "daily": Grain("unix_date({})".format, "date_from_unix_date({})".format),
+    "weekly": Grain(_week_number, lambda number: _week_end(number, "dates[0]")),
+    "monthly": Grain(month_number, month_end_of_number),
+}
+
 
+def resample(series: DataFrame, grain: str) -> DataFrame:
+    """Replace ``dates`` and ``amounts`` by the ``daily``, ``weekly`` or ``monthly`` panel, still packed."""
+    number, label = GRAINS[grain]
+    dates = f"transform(sequence({number('dates[0]')}, {number('cutoff')}), period -> {label('period')})"
+    return with_columns(series, dates=dates, amounts=period_totals(number))
 
-def resample_monthly(days: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """One row per series and calendar month, labelled by ``month_end``."""
-    return _period_totals(days, keys, month_number).selectExpr(
-        *keys, f"{month_end_of_number('period')} AS month_end", "gross_amount", "cutoff"
+
+def period_totals(number: Callable[[str], str]) -> str:
+    """The zero-filled amounts of a packed series, by the periods that ``number`` counts."""
+    return sum_by_period(f"transform(dates, day -> {number('day')})", "amounts", TOTAL_AMOUNT, number("cutoff"))
+
+
+def panel_length(grain: str, first_day: str) -> str:
+    """How many periods lie between a series' first purchase and its ``cutoff``, both included."""
+    number = GRAINS[grain].number
+    return f"({number('cutoff')} - {number(first_day)} + 1)"
+
+
+def fill_missing_dates(series: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """One row per series and calendar day. Each purchase day generates the empty days that follow it."""
+    quiet_days = "coalesce(datediff(get(dates, place + 1), day) - 1, datediff(cutoff, day))"
+    purchases = f"transform(dates, (day, place) -> struct(day, amounts[place], {quiet_days}))"
+    return (
+        series.selectExpr(*keys, f"inline({purchases}) AS (day, amount, quiet_days)")
+        .selectExpr("*", "explode(sequence(0, quiet_days)) AS later")
+        .selectExpr(*keys, "date_add(day, later) AS booking_date", "IF(later = 0, amount, 0) AS gross_amount")
     )
 
 
-def resample_weekly(days: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+def resample_monthly(series: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """One row per series and calendar month. Given a packed weekly panel, weeks count by their Sunday."""
+    months = _periods(series, keys, month_number)
+    return months.selectExpr(*keys, f"{month_end_of_number('period')} AS month_end", "gross_amount")
+
+
+def resample_weekly(series: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """One row per series and week, where weeks end on Sunday and never cross a month.
 
     A month's short first week stands alone, and the days after its last Sunday join that Sunday's
     week. If a series starts within those days, they take the next Sunday as their label instead. Such a
     series has two rows with its first ``week_end``, told apart by ``month_end``.
     """
-    first_day = "greatest(date_sub(sunday, 6), trunc(sunday, 'MM'), first_purchase_date)"
-    last_day = "IF(date_add(sunday, 7) > month_end, month_end, sunday)"
-    return (
-        _period_totals(days, keys, _week_number)
-        .selectExpr("*", f"date_add({_FIRST_SUNDAY}, 7 * period) AS sunday")
-        .selectExpr("*", f"{month_end('sunday')} AS month_end")
-        .selectExpr(
-            *keys,
-            "month_end",
-            "IF(sunday < first_purchase_date, date_add(sunday, 7), sunday) AS week_end",
-            f"datediff({last_day}, {first_day}) + 1 AS day_count",
-            "gross_amount",
-            "cutoff",
-        )
-    )
+    return _weeks(series, keys).selectExpr(*keys, "month_end", "week_end", "day_count", "gross_amount")
+
 
+def first_weeks(series: DataFrame, count: int, keys: Sequence[str] = SERIES) -> DataFrame:
+    """The first rows of ``resample_weekly`` for every series, numbered from 1 in ``row_no``."""
+    first = _weeks(series, keys).where(f"place < {int(count)}")
+    return first.selectExpr(*keys, "place + 1 AS row_no", "month_end", "week_end", "gross_amount")
 
-def merge_repeated_weeks(weekly: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Sum the two rows that share a series' first ``week_end``, leaving one row per Sunday."""
-    return weekly.groupBy(*keys, "week_end").agg(*named(gross_amount=total("gross_amount")))
+
+def merge_repeated_weeks(weekly: DataFrame) -> DataFrame:
+    """In a packed weekly panel, sum the two weeks that share the first Sunday, leaving one per Sunday."""
+    repeated = "get(dates, 1) <=> dates[0]"
+    merged = "concat(array(amounts[0] + amounts[1]), slice(amounts, 3, size(amounts)))"
+    return with_columns(
+        weekly,
+        dates=f"IF({repeated}, slice(dates, 2, size(dates)), dates)",
+        amounts=f"IF({repeated}, {merged}, amounts)",
+    )
 
 
-def week_of_month_totals(days: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+def week_of_month_totals(series: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """One row per series, month and week of that month, with no weeks merged."""
 
     def slot(day: str) -> str:
-        return f"({month_number(day)} * {_WEEKS_IN_LONGEST_MONTH} + {week_of_month(day)} - 1)"
+        return f"({month_number(day)} * {_MOST_WEEKS_IN_MONTH} + {week_of_month(day)} - 1)"
 
-    month = month_end_of_number(f"CAST(floor(period / {_WEEKS_IN_LONGEST_MONTH}) AS INT)")
-    first_day = "greatest(date_sub(week_end, 6), trunc(month_end, 'MM'), first_purchase_date)"
+    month = month_end_of_number(f"int(floor(period / {_MOST_WEEKS_IN_MONTH}))")
+    start = "greatest(date_sub(week_end, 6), trunc(month_end, 'MM'), first_day)"
     return (
-        _period_totals(days, keys, slot)
-        .selectExpr("*", f"{month} AS month_end", f"pmod(period, {_WEEKS_IN_LONGEST_MONTH}) + 1 AS week_number")
+        _periods(series, keys, slot)
+        .selectExpr("*", f"{month} AS month_end", f"pmod(period, {_MOST_WEEKS_IN_MONTH}) + 1 AS week_number")
+        .where(f"week_number < 5 OR week_number <= {week_of_month('month_end')}")
         .selectExpr("*", f"{sunday_of_week('month_end', 'week_number')} AS week_end")
         .selectExpr(
             *keys,
@@ -93,80 +141,38 @@ def week_of_month_totals(days: DataFrame, keys: Sequence[str] = SERIES) -> DataF
             "week_end",
             f"{iso_week_key('week_end')} AS iso_week",
             f"{month_ends_on_sunday('month_end')} AS month_ends_on_sunday",
-            f"datediff(least(week_end, month_end), {first_day}) + 1 AS day_count",
+            f"datediff(least(week_end, month_end), {start}) + 1 AS day_count",
             "gross_amount",
         )
-        .where("day_count > 0")
     )
 
 
 def fold_trailing_week(weeks_of_month: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Turn ``week_of_month_totals`` into the weeks of ``resample_weekly``.
+    """Turn the rows of ``week_of_month_totals`` into those of ``resample_weekly``.
 
     A week that runs into the next month joins the one before it, if the series has one in that month.
     """
     week_before = f"lag(week_end) {over([*keys, 'month_end'], 'week_number')}"
-    folded = weeks_of_month.selectExpr(
-        "* EXCEPT (week_end)", f"IF(week_end > month_end, coalesce({week_before}, week_end), week_end) AS week_end"
-    )
-    return folded.groupBy(*keys, "month_end", "week_end").agg(
-        *named(day_count="CAST(sum(day_count) AS INT)", gross_amount=total("gross_amount"))
-    )
-
-
-def first_weeks(weekly: DataFrame, count: int, keys: Sequence[str] = SERIES) -> DataFrame:
-    """The first rows of every weekly series, numbered from 1 in ``row_no``."""
-    numbered = weekly.selectExpr("*", f"row_number() {over(keys, 'week_end, month_end')} AS row_no")
-    return numbered.where(f"row_no <= {int(count)}")
-
-
-# Each grain's panel and the column that dates its rows.
-GRAINS = {
-    "daily": (fill_missing_dates, "booking_date"),
-    "weekly": (resample_weekly, "week_end"),
-    "monthly": (resample_monthly, "month_end"),
-}
-
-
-def panel_length(grain: str) -> str:
-    """How many rows a profiled series has in the panel of this grain."""
-    number = {"daily": "unix_date({})".format, "weekly": _week_number, "monthly": month_number}[grain]
-    return f"({number('cutoff')} - {number('first_purchase_date')} + 1)"
-
-
-def pack_series(panel: DataFrame, date_column: str, keys: Sequence[str] = SERIES) -> DataFrame:
-    """One row per series with its ``cutoff`` and ``history``, the form in which models receive it.
-
-    ``history`` holds ``(period_end, month_end, gross_amount)`` in date order. Its length is bounded by
-    the calendar, not by the number of purchase lines.
-    """
-    month = "month_end" if "month_end" in panel.columns else month_end(date_column)
-    period = f"struct({date_column} AS period_end, {month} AS month_end, gross_amount)"
-    return panel.groupBy(*keys, "cutoff").agg(*named(history=f"sort_array(collect_list({period}))"))
-
-
-def packed_panel(days: DataFrame, grain: str, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Build the ``daily``, ``weekly`` or ``monthly`` panel and pack it by series."""
-    resample, date_column = GRAINS[grain]
-    return pack_series(resample(days, keys), date_column, keys)
-
-
-def _week_number(day: str) -> str:
-    """Count month-bounded weeks by the Sunday that each holds."""
-    sunday = f"least({closing_sunday(day)}, {last_sunday(day)})"
-    return f"CAST(datediff({sunday}, {_FIRST_SUNDAY}) DIV 7 AS INT)"
-
-
-def _period_totals(days: DataFrame, keys: Sequence[str], number: Callable[[str], str]) -> DataFrame:
-    """Zero-filled totals by ``period``, where ``number`` gives consecutive periods consecutive integers."""
-    bought = days.groupBy(*keys, "first_purchase_date", "cutoff", *named(bought=number("booking_date")))
-    return _fill_gaps(bought.agg(*named(amount="sum(gross_amount)")), keys, number("cutoff"))
-
-
-def _fill_gaps(bought: DataFrame, keys: Sequence[str], last_period: str) -> DataFrame:
-    quiet_until = f"coalesce(lead(bought) {over(keys, 'bought')} - 1, {last_period})"
-    return (
-        bought.selectExpr("*", f"{quiet_until} AS quiet_until")
-        .selectExpr("*", "explode(sequence(bought, quiet_until)) AS period")
-        .selectExpr("*", f"{money('IF(period = bought, amount, 0)')} AS gross_amount")
+    label = f"IF(week_end > month_end, coalesce({week_before}, week_end), week_end)"
+    weeks = with_columns(weeks_of_month, week_end=label).groupBy(*keys, "month_end", "week_end")
+    return weeks.agg(*named(day_count="int(sum(day_count))", gross_amount=total("gross_amount")))
+
+
+def _periods(series: DataFrame, keys: Sequence[str], number: Callable[[str], str]) -> DataFrame:
+    """One row per series and ``period``, with its ``place`` in the series and the series' ``first_day``."""
+    totals = series.selectExpr(*keys, "dates[0] AS first_day", f"{period_totals(number)} AS totals")
+    # Without "outer", Spark adds an is-not-empty filter and computes the totals a second time for it.
+    rows = totals.selectExpr(*keys, "first_day", "posexplode_outer(totals) AS (place, gross_amount)")
+    return with_columns(rows, period=f"{number('first_day')} + place")
+
+
+def _weeks(series: DataFrame, keys: Sequence[str]) -> DataFrame:
+    sunday = _sunday("period")
+    start = f"greatest(date_sub({sunday}, 6), trunc({sunday}, 'MM'), first_day)"
+    stop = f"IF(date_add({sunday}, 7) > {month_end(sunday)}, {month_end(sunday)}, {sunday})"
+    return with_columns(
+        _periods(series, keys, _week_number),
+        month_end=month_end(sunday),
+        week_end=_week_end("period", "first_day"),
+        day_count=f"datediff({stop}, {start}) + 1",
     )

@@ -1,43 +1,60 @@
 """Run a Python model on every series, isolating the series for which it fails.
 
-Only the dates and amounts of the packed series cross into Python, in Arrow batches of many series.
-The rows keep their partitioning, so nothing is shuffled before or after the fit.
+Packed series cross into Python in Arrow batches of many series, so a fit costs no more than slicing
+two arrays, and nothing is grouped or shuffled for it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DateType, DoubleType, StringType, StructField, StructType
 
 from spendcast.functions.series_ids import series_key
-from spendcast.functions.sql import identifier, literal
+from spendcast.functions.sql import literal, with_columns
 from spendcast.models.base import History, Model
+from spendcast.operators.panels import resample
 from spendcast.schema import SERIES
 
+_SERIES_PER_RESULT_BATCH = 256
 
-def run_per_series(packed: DataFrame, model: Model, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Add ``model_name``, ``forecast`` and ``error`` to the rows of ``panels.pack_series``.
+# The dates of one fit, its outputs with one row each, and its error.
+_Fit = tuple[np.ndarray, np.ndarray, str | None]
 
-    ``forecast`` holds ``period_end`` and the model's outputs in date order. If the model raises, or
-    returns anything but finite values, ``forecast`` is null and ``error`` says why.
-    """
 
-    def fit_batch(ids: pa.Array, cutoffs: pa.Array, dates: pa.Array, amounts: pa.Array) -> pa.Array:
-        histories = map(History, ids.to_pylist(), _lists(dates), _lists(amounts), _values(cutoffs))
-        return _as_arrow([_attempt(model, history) for history in histories], model.outputs)
-
-    fields = ", ".join(f"{identifier(name)}: DOUBLE" for name in model.outputs)
-    result_type = f"STRUCT<forecast: ARRAY<STRUCT<period_end: DATE, {fields}>>, error: STRING>"
-    # The mark stops the optimizer from copying the call into filters, which would fit a series twice.
-    fit = F.arrow_udf(fit_batch, result_type).asNondeterministic()
-    inputs = (series_key(keys), "cutoff", "history.period_end", "CAST(history.gross_amount AS ARRAY<DOUBLE>)")
-    return packed.withColumn("fit", fit(*map(F.expr, inputs))).selectExpr(
-        "* EXCEPT (fit)", f"{literal(model.name)} AS model_name", "fit.forecast", "fit.error"
+def run_per_series(
+    series: DataFrame, model: Model, keep: Sequence[str] = (), keys: Sequence[str] = SERIES
+) -> DataFrame:
+    """Resample packed series to the model's grain and fit each on its own.
+
+    Returns the keys, ``cutoff`` and the ``keep`` columns of each series, with ``forecast_dates`` in date
+    order, an array for each output of the model, ``error`` and ``model_name``. If the model raises or
+    returns anything but finite values, the arrays are empty and ``error`` says why.
+    """
+    carried = [*keys, "cutoff", *keep]
+    panel = (resample(series, model.grain) if model.grain else series).selectExpr(
+        *carried, f"{series_key(keys)} AS _id", "dates AS _dates", "CAST(amounts AS ARRAY<DOUBLE>) AS _amounts"
     )
+    schema = StructType(
+        [
+            *panel.schema.fields[: len(carried)],
+            StructField("forecast_dates", ArrayType(DateType())),
+            *(StructField(name, ArrayType(DoubleType())) for name in model.outputs),
+            StructField("error", StringType()),
+        ]
+    )
+
+    def fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _SERIES_PER_RESULT_BATCH):
+                part = batch.slice(start, _SERIES_PER_RESULT_BATCH)
+                fits = [_attempt(model, history) for history in _histories(part)]
+                yield pa.record_batch([*part.select(carried).columns, *_as_columns(fits)], schema.names)
+
+    return with_columns(panel.mapInArrow(fit_batches, schema), model_name=literal(model.name))
 
 
 def succeeded(fits: DataFrame) -> DataFrame:
@@ -56,8 +73,7 @@ def failed_series(fits: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     )
 
 
-def _attempt(model: Model, history: History) -> tuple[np.ndarray, np.ndarray, str | None]:
-    """The dates and the outputs, one row each, of one fit; or nothing and the error."""
+def _attempt(model: Model, history: History) -> _Fit:
     try:
         result = model.predict(history)
         dates = np.asarray(result["period_end"]).astype("datetime64[D]")
@@ -66,10 +82,11 @@ def _attempt(model: Model, history: History) -> tuple[np.ndarray, np.ndarray, st
             raise ValueError("the model must return one value of each output per date")
         if np.isnat(dates).any() or not np.isfinite(values).all():
             raise ValueError("the model returned missing or infinite values")
-        order = np.argsort(dates, kind="stable")
-        return dates[order], values[:, order], None
     except Exception as error:
-        return np.empty(0, "datetime64[D]"), np.empty((len(model.outputs), 0)), f"{type(error).__name__}: {error}"
+        nothing = np.empty(0, "datetime64[D]"), np.empty((len(model.outputs), 0))
+        return *nothing, f"{type(error).__name__}: {error}"
+    order = np.argsort(dates, kind="stable")
+    return dates[order], values[:, order], None
 
 
 def _values(array: pa.Array) -> np.ndarray:
@@ -80,12 +97,13 @@ def _lists(array: pa.Array) -> list[np.ndarray]:
     return np.split(_values(array.flatten()), np.cumsum(_values(array.value_lengths()))[:-1])
 
 
-def _as_arrow(fits: list[tuple[np.ndarray, np.ndarray, str | None]], outputs: Sequence[str]) -> pa.Array:
+def _histories(batch: pa.RecordBatch) -> Iterator[History]:
+    dates, amounts = _lists(batch["_dates"]), _lists(batch["_amounts"])
+    return map(History, batch["_id"].to_pylist(), dates, amounts, _values(batch["cutoff"]))
+
+
+def _as_columns(fits: list[_Fit]) -> list[pa.Array]:
     dates, values, errors = zip(*fits)
-    errors = pa.array(errors, pa.string())
-    periods = pa.StructArray.from_arrays(
-        [pa.array(column) for column in (np.concatenate(dates), *np.hstack(values))], ["period_end", *outputs]
-    )
     offsets = pa.array(np.cumsum([0, *map(len, dates)]), pa.int32())
-    forecasts = pa.ListArray.from_arrays(offsets, periods, mask=errors.is_valid())
-    return pa.StructArray.from_arrays([forecasts, errors], ["forecast", "error"])
+    lists = [pa.ListArray.from_arrays(offsets, flat) for flat in (np.concatenate(dates), *np.hstack(values))]
+    return [*lists, pa.array(errors, pa.string())]

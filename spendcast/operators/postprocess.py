@@ -1,11 +1,7 @@
 """From raw predictions to the monthly figures that planners read.
 
-The input has one row per series: the ``cutoff`` and ``history`` of ``panels.pack_series``, and a
-``forecast`` array of ``(period_end, predicted, ...)`` in date order. Steps that look along a series
-are array expressions on that row, so none of them sorts, joins or shuffles.
-
-Arrays are unpacked with ``inline_outer``. Plain ``inline`` makes Spark add an is-not-empty filter and
-compute the whole array a second time for it.
+A *packed forecast* is a packed series with two more arrays in date order, ``forecast_dates`` and
+``predicted``. Every step here works along that one row.
 """
 
 from __future__ import annotations
@@ -14,33 +10,29 @@ from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from spendcast.functions.amounts import clip_at_zero, money, total
-from spendcast.functions.dates import month_end
-from spendcast.functions.sql import named
+from spendcast.functions.amounts import clip_at_zero, money
+from spendcast.functions.arrays import count_up_to, let, running_counts, sum_by_period
+from spendcast.functions.dates import month_end, month_end_of_number, month_number
+from spendcast.functions.sql import identifier, identifiers, with_columns
+from spendcast.operators.panels import merge_repeated_weeks, period_totals
 from spendcast.schema import SERIES
 
 WEEKS_PER_YEAR = 52
 REPORTED_DECIMALS = 6
 
-_LAST_HISTORY_DATE = "element_at(history, -1).period_end"
-
 
 def year_ago_forecast(weekly: DataFrame) -> DataFrame:
-    """Predict every history week and 52 more by the week 364 days earlier, or 0 if there is none."""
-    first_sunday_twice = "get(history, 1).period_end <=> history[0].period_end"
-    first_total = "history[0].gross_amount + history[1].gross_amount"
-    by_sunday = f"""IF({first_sunday_twice},
-        concat(array({first_total}), slice(history.gross_amount, 3, size(history))),
-        history.gross_amount)"""
-    return weekly.selectExpr(
-        "*",
-        f"""transform(
-            concat(array_repeat({money("0")}, {WEEKS_PER_YEAR}), {by_sunday}),
-            (amount, i) -> struct(date_add(history[0].period_end, 7 * i) AS period_end, amount AS predicted)
-        ) AS forecast""",
-    )
+    """Predict every Sunday of a packed weekly panel, and 52 more, by the one 364 days earlier or else 0."""
+    merged = merge_repeated_weeks(with_columns(weekly, _dates="dates", _amounts="amounts"))
+    last = f"date_add(element_at(dates, -1), {7 * WEEKS_PER_YEAR})"
+    return with_columns(
+        merged,
+        forecast_dates=f"sequence(dates[0], {last}, INTERVAL 7 DAY)",
+        predicted=f"concat(array_repeat({money('0')}, {WEEKS_PER_YEAR}), amounts)",
+        dates="_dates",
+        amounts="_amounts",
+    ).drop("_dates", "_amounts")
 
 
 def repair_negatives(forecasts: DataFrame, donors: Literal["symmetric", "nearest"] = "symmetric") -> DataFrame:
@@ -52,103 +44,120 @@ def repair_negatives(forecasts: DataFrame, donors: Literal["symmetric", "nearest
     window centred on the value that holds a donor on both sides, and from it each side's outermost
     donor; if that window does not fit inside the series, the value stays negative.
 
-    Each element of ``forecast`` becomes ``(period_end, predicted, original, left_distance,
-    right_distance)``. A value was repaired if both distances are set. The work is linear in its length.
+    ``original`` keeps the earlier predictions. ``donor_gaps`` holds, at the place of each negative, the
+    distances ``back`` and ``ahead`` to its donors; it was repaired if both are set.
     """
-    # A side without a donor points just beyond its end of the series, where no window fits.
-    reach = "greatest(i - near.before, near.after - i)"
-    distances = {
-        "nearest": """struct(
-            IF(near.before >= 0, i - near.before, NULL) AS back,
-            IF(near.after < size(forecast), near.after - i, NULL) AS ahead)""",
-        "symmetric": f"""IF({reach} <= least(i, size(forecast) - 1 - i),
-            struct(i - _near[i - {reach}].after AS back, _near[i + {reach}].before - i AS ahead),
-            NULL)""",
-    }
-    if donors not in distances:
-        raise ValueError(f"donors must be one of {sorted(distances)}, not {donors!r}")
-    donor_places = """filter(
-        sequence(-1, size(forecast)), i -> coalesce(get(forecast, i).predicted >= 0, true))"""
-    nearest_donors = """slice(flatten(zip_with(
-        slice(_donors, 1, size(_donors) - 1), slice(_donors, 2, size(_donors)),
-        (here, next) -> concat(
-            array(struct(here AS before, here AS after)),
-            array_repeat(struct(here AS before, next AS after), next - here - 1))
-    )), 2, size(forecast))"""
-    mean = """(double(forecast[i - gap.back].predicted) * (gap.ahead + 1)
-        + double(forecast[i + gap.ahead].predicted) * (gap.back + 1)) / (gap.back + gap.ahead + 2)"""
-    repaired = f"""transform(
-        transform(_near, (near, i) -> IF(near.before = i, NULL, {distances[donors]})),
-        (gap, i) -> struct(
-            forecast[i].period_end AS period_end,
-            coalesce({mean}, double(forecast[i].predicted)) AS predicted,
-            forecast[i].predicted AS original,
-            gap.back AS left_distance,
-            gap.ahead AS right_distance))"""
-    return (
-        forecasts.selectExpr("*", f"IF(forecast IS NULL, NULL, {donor_places}) AS _donors")
-        .selectExpr("*", f"{nearest_donors} AS _near")
-        .withColumn("forecast", F.expr(repaired))
-        .drop("_donors", "_near")
+    mean = """(double(original[i - gap.back]) * (gap.ahead + 1) + double(original[i + gap.ahead]) * (gap.back + 1))
+        / (gap.back + gap.ahead + 2)"""
+    repaired = f"transform(donor_gaps, (gap, i) -> coalesce({mean}, double(original[i])))"
+    located = with_columns(
+        forecasts, original="predicted", donor_gaps=f"IF(array_min(predicted) < 0, {_donor_gaps(donors)}, array())"
     )
+    return with_columns(located, predicted=f"IF(size(donor_gaps) > 0, {repaired}, CAST(original AS ARRAY<DOUBLE>))")
 
 
-def forecast_periods(forecasts: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """One row per series and element of its forecast; ``is_future`` marks those after the cut-off."""
-    periods = forecasts.selectExpr(*keys, "cutoff", "inline_outer(forecast)").where("period_end IS NOT NULL")
-    return periods.selectExpr("*", "period_end > cutoff AS is_future")
+def forecast_periods(
+    forecasts: DataFrame, date_column: str, arrays: Sequence[str] = ("predicted",), keys: Sequence[str] = SERIES
+) -> DataFrame:
+    """One row per series and forecast date, with that date's element of each of ``arrays``."""
+    columns = identifiers(arrays)
+    rows = forecasts.selectExpr(
+        *keys, "cutoff", f"inline(arrays_zip(forecast_dates, {columns})) AS ({date_column}, {columns})"
+    )
+    return rows.selectExpr(*keys, date_column, f"{date_column} > cutoff AS is_future", *arrays)
 
 
 def align_actuals_forecast(weekly_forecasts: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Pair each weekly prediction with the actual weeks of its Sunday; future weeks have no actual.
 
-    The forecast must cover every Sunday from the first week on, so that a week's place is its date.
+    The forecast must have one value for every Sunday from the first week on. If that Sunday labels two
+    weeks, its prediction is repeated for the earlier one, whose days lie in the month before.
+    """
+    extra = with_columns(weekly_forecasts, repeats="int(get(dates, 1) <=> dates[0])")
+    sundays, predicted = (f"concat(slice({name}, 1, repeats), {name})" for name in ("forecast_dates", "predicted"))
+    weeks = extra.selectExpr(
+        *keys,
+        f"""inline(arrays_zip({sundays}, amounts, {predicted}, array_repeat(-1, repeats)))
+            AS (week_end, gross_amount, predicted, month_shift)""",
+    )
+    month = month_end("week_end", "coalesce(month_shift, 0)")
+    return weeks.selectExpr(*keys, f"{month} AS month_end", "week_end", "gross_amount", "predicted")
+
+
+def after_cutoff(forecasts: DataFrame) -> DataFrame:
+    """Drop the fitted history from ``forecast_dates`` and ``predicted``."""
+    start = f"{count_up_to('forecast_dates', 'cutoff')} + 1"
+    future = {name: f"slice({name}, {start}, size({name}))" for name in ("forecast_dates", "predicted")}
+    return with_columns(forecasts, **future)
+
+
+def sum_by_month(forecasts: DataFrame, arrays: Sequence[str] = ("predicted",)) -> DataFrame:
+    """Make a packed forecast monthly: sum each of ``arrays`` by the month of its dates."""
+    dated = with_columns(forecasts, _months=f"transform(forecast_dates, day -> {month_number('day')})")
+    every_month = "sequence(array_min(_months), array_max(_months))"
+    month_ends = f"coalesce(transform({every_month}, number -> {month_end_of_number('number')}), array())"
+    sums = {name: sum_by_period("_months", identifier(name), "DOUBLE") for name in arrays}
+    return with_columns(dated, forecast_dates=month_ends, **sums).drop("_months")
+
+
+def monthly_predictions(future: DataFrame, keys: Sequence[str] = SERIES, keep_empty: bool = False) -> DataFrame:
+    """One row per series and month of the predictions of ``after_cutoff``; ``periods`` counts those summed.
+
+    Negative months become 0 only after the sum, so an unrepaired week lowers its month. With
+    ``keep_empty``, a series without predictions keeps one row of nulls.
     """
-    place = "datediff(week.period_end, forecast[0].period_end) DIV 7"
-    past = f"""transform(history, week -> struct(
-        week.month_end AS month_end, week.period_end AS week_end,
-        week.gross_amount AS gross_amount, forecast[{place}].predicted AS predicted))"""
-    future = f"""transform(filter(forecast, week -> week.period_end > {_LAST_HISTORY_DATE}), week -> struct(
-        {month_end("week.period_end")} AS month_end, week.period_end AS week_end,
-        {money("NULL")} AS gross_amount, week.predicted AS predicted))"""
-    return weekly_forecasts.selectExpr(*keys, f"inline_outer(concat({past}, {future}))", "cutoff")
-
-
-def rollup_forecast_monthly(aligned: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Sum aligned weeks by the month of their Sunday, and only then raise negative predictions to 0."""
-    return aligned.groupBy(*keys, "cutoff", *named(month_end=month_end("week_end"))).agg(
-        *named(gross_amount=total("gross_amount"), predicted=clip_at_zero("sum(predicted)"))
+    counted = with_columns(future, periods="array_repeat(1D, size(predicted))")
+    unpack = "inline_outer" if keep_empty else "inline"
+    months = sum_by_month(counted, ["periods", "predicted"]).selectExpr(
+        *keys, f"{unpack}(arrays_zip(forecast_dates, periods, predicted)) AS (month_end, periods, predicted)"
     )
+    return with_columns(months, periods="int(periods)", predicted=_reported("predicted"))
+
 
+def rollup_forecast_monthly(forecasts: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """One row per series and month, of ``kind`` ``actual`` up to the cut-off and ``forecast`` after it.
 
-def split_at_cutoff(monthly: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Keep the actual of months up to the cut-off and the prediction of later ones; ``kind`` says which."""
-    return monthly.selectExpr(
+    The forecast must cover the history too. It is summed and clipped as in ``monthly_predictions``.
+    """
+    monthly = with_columns(sum_by_month(forecasts), amounts=period_totals(month_number))
+    return forecast_periods(monthly, "month_end", ["amounts", "predicted"], keys).selectExpr(
         *keys,
         "month_end",
-        "IF(month_end > cutoff, 'forecast', 'actual') AS kind",
-        "IF(month_end > cutoff, NULL, gross_amount) AS gross_amount",
-        f"IF(month_end > cutoff, round(predicted, {REPORTED_DECIMALS}), NULL) AS predicted",
+        "IF(is_future, 'forecast', 'actual') AS kind",
+        "amounts AS gross_amount",
+        f"IF(is_future, {_reported('predicted')}, NULL) AS predicted",
     )
 
 
-def monthly_predictions(forecasts: DataFrame, keys: Sequence[str] = SERIES, keep_empty: bool = False) -> DataFrame:
-    """Sum the predictions after the cut-off by month, clipped at 0; ``periods`` counts those summed.
+def _reported(month_sum: str) -> str:
+    return f"IF({month_sum} IS NULL, NULL, round({clip_at_zero(month_sum)}, {REPORTED_DECIMALS}))"
 
-    With ``keep_empty``, a series without any keeps one row whose ``month_end`` is null.
+
+def _donor_gaps(rule: str) -> str:
+    """Find the donors of all negatives in time linear in the length of the series.
+
+    ``donors`` lists the places of the non-negative values between two guards, one beyond each end, and
+    ``passed[i]`` counts those before place ``i``. Each donor is then a direct lookup.
     """
-    unpack = "inline_outer" if keep_empty else "inline"
-    future = forecasts.selectExpr(*keys, "cutoff", f"{unpack}(filter(forecast, each -> each.period_end > cutoff))")
-    return future.groupBy(*keys, "cutoff", *named(month_end=month_end("period_end"))).agg(
-        *named(
-            periods="CAST(count(*) AS INT)",
-            predicted=f"round({clip_at_zero('sum(predicted)')}, {REPORTED_DECIMALS})",
-        )
-    )
 
+    def first_from(place: str) -> str:
+        return f"donors[passed[{place}]]"
+
+    def last_up_to(place: str) -> str:
+        return f"donors[passed[{place} + 1] - 1]"
 
-def monthly_actuals(panel: DataFrame, date_column: str, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Sum a panel by the month of each row's label, which is how forecasts are summed too."""
-    return panel.groupBy(*keys, *named(month_end=month_end(date_column))).agg(
-        *named(gross_amount=total("gross_amount"))
+    back, ahead = f"(i - {last_up_to('i')})", f"({first_from('i')} - i)"
+    room_ahead, reach = "size(predicted) - 1 - i", f"greatest({back}, {ahead})"
+    gaps = {
+        "nearest": f"""struct(
+            IF({back} <= i, {back}, NULL) AS back, IF({ahead} <= {room_ahead}, {ahead}, NULL) AS ahead)""",
+        "symmetric": f"""IF({reach} > least(i, {room_ahead}), NULL, struct(
+            i - {first_from(f"i - {reach}")} AS back, {last_up_to(f"i + {reach}")} - i AS ahead))""",
+    }
+    if rule not in gaps:
+        raise ValueError(f"donors must be one of {sorted(gaps)}, not {rule!r}")
+    return let(
+        f"transform(predicted, (value, i) -> IF(value < 0, {gaps[rule]}, NULL))",
+        donors="filter(sequence(-1, size(predicted)), i -> coalesce(get(predicted, i) >= 0, true))",
+        passed=running_counts("donors", "size(predicted)"),
     )

@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.functions.amounts import finite_or_null
-from spendcast.functions.sql import identifier, literal, literals
+from spendcast.functions.encoding import impute_median, impute_most_frequent, one_hot_encode, standardize
+from spendcast.functions.sql import identifier, literal, literals, with_columns
 from spendcast.operators.quantiles import exact_medians
 from spendcast.sources.sinks import concurrently, write_table
 
@@ -93,10 +94,7 @@ def impute(rows: DataFrame, fitted: Preprocessor, numeric: Sequence[str], catego
     present |= {name: identifier(name) for name in categorical}
     values = {name: _filled(columns[name][0]) if name in columns else value for name, value in present.items()}
     gaps = [f"int({value} IS NULL)" for name, value in present.items() if name in columns]
-    return rows.selectExpr(
-        *(f"{values.get(name, identifier(name))} AS {identifier(name)}" for name in rows.columns),
-        f"{' + '.join(['0', *gaps])} AS filled_count",
-    )
+    return with_columns(rows, **values, filled_count=" + ".join(["0", *gaps]))
 
 
 def apply_preprocessor(
@@ -111,16 +109,15 @@ def apply_preprocessor(
     for name, features in fitted.by_column().items():
         first, value = features[0], _filled(features[0])
         if first.level is None:
-            blocks.append(f"array(({value} - {literal(first.center)}) / {literal(first.scale)})")
+            blocks.append(f"array({standardize(value, first.center, first.scale)})")
             continue
-        place = f"CAST(array_position(array({literals(each.level for each in features)}), {value}) AS INT)"
-        height = f"element_at(array({literals(1 / each.scale for each in features)}), {place})"
-        blocks.append(f"array_insert(array_repeat(0D, {len(features) - 1}), {place}, {height})")
-        checks.append(f"IF({place} = 0, array(struct({literal(name)} AS column_name, {value} AS level)), array())")
+        levels = [each.level for each in features]
+        blocks.append(one_hot_encode(value, levels, scales=[each.scale for each in features]))
+        report = f"array(struct({literal(name)} AS column_name, {value} AS level))"
+        checks.append(f"IF({value} IN ({literals(levels)}), array(), {report})")
     refusal = {"reject": "NULL", "error": "raise_error(concat('unseen levels: ', to_json(unseen)))"}[unknown]
-    return rows.selectExpr("*", f"concat({', '.join(checks)}) AS unseen").selectExpr(
-        "*", f"IF(size(unseen) = 0, concat({', '.join(blocks)}), {refusal}) AS features"
-    )
+    checked = with_columns(rows, unseen=f"concat({', '.join(checks)})")
+    return with_columns(checked, features=f"IF(size(unseen) = 0, concat({', '.join(blocks)}), {refusal})")
 
 
 def split_accepted(transformed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -139,20 +136,20 @@ def split_features_target(transformed: DataFrame, target: str, carry: Sequence[s
 
 def assemble_with_target(prepared: DataFrame, target: str) -> DataFrame:
     """Add ``matrix_row``: the features with the target as last element, for learners that want one array."""
-    return prepared.selectExpr("*", f"array_append(features, CAST({identifier(target)} AS DOUBLE)) AS matrix_row")
+    return with_columns(prepared, matrix_row=f"array_append(features, double({identifier(target)}))")
 
 
 def stack_levels(rows: DataFrame, categorical: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """One ``(column_name, level)`` row per categorical cell."""
-    cells = ", ".join(f"struct({literal(name)}, CAST({identifier(name)} AS STRING) AS col2)" for name in categorical)
-    return rows.selectExpr(*carry, f"inline(array({cells})) AS (column_name, level)")
+    cells = (f"struct({literal(name)} AS column_name, string({identifier(name)}) AS level)" for name in categorical)
+    return rows.selectExpr(*carry, f"inline(array({', '.join(cells)}))")
 
 
 def _filled(feature: Feature) -> str:
     column = identifier(feature.column_name)
     if feature.level is None:
-        return f"coalesce({finite_or_null(column)}, {literal(feature.fill_number)})"
-    return f"coalesce(CAST({column} AS STRING), {literal(feature.fill_level)})"
+        return impute_median(column, feature.fill_number)
+    return impute_most_frequent(column, feature.fill_level)
 
 
 def _fit_numbers(train: DataFrame, numeric: Sequence[str]) -> list[Feature]:

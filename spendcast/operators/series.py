@@ -1,7 +1,11 @@
-"""From curated lines to daily totals per series, and the choice of series worth forecasting.
+"""From curated lines to spend series, and the choice of series worth forecasting.
 
 Lines are summed by series and day before anything is grouped by series alone. However many lines a
-series has, every later step therefore sees at most one row per calendar day for it.
+series has, it then has at most one value per calendar day, and fits in a single row.
+
+That row is a *packed series*: its key columns, its ``dates`` and ``amounts`` as arrays in date order,
+the ``latest_date`` of all series and the ``cutoff``. Panels, models and roll-ups work along these
+arrays, so nothing after the packing needs a shuffle.
 """
 
 from __future__ import annotations
@@ -10,14 +14,16 @@ import calendar
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions.amounts import money, total
+from spendcast.functions.arrays import count_up_to
 from spendcast.functions.dates import closing_sunday, month_difference, month_end, parse_date
 from spendcast.functions.series_ids import series_name
-from spendcast.functions.sql import identifier, literal, named, over
+from spendcast.functions.sql import date_literal, identifiers, named, with_columns
 from spendcast.operators.joins import join_null_safe
 from spendcast.schema import SERIES
 from spendcast.sources.staging import stage_and_measure
@@ -28,15 +34,11 @@ MIN_DAYS = 11
 SPARSE_BELOW_DAYS = 21
 STALE_MONTHS = 4
 
-_MONTHS_DIFFERENCE = f"{month_difference('latest_date', 'last_purchase_date')} AS months_difference"
-
 
 def date_lines(curated: DataFrame, date_formats: Sequence[str] = (), keys: Sequence[str] = SERIES) -> DataFrame:
     """Turn ``booking_date`` into a date, null where unreadable, and missing series names into ``nan``."""
-    changed = {"booking_date": parse_date("booking_date", date_formats), **{key: series_name(key) for key in keys}}
-    return curated.selectExpr(
-        *(f"{changed[name]} AS {name}" if name in changed else identifier(name) for name in curated.columns)
-    )
+    names = {key: series_name(key) for key in keys}
+    return with_columns(curated, booking_date=parse_date("booking_date", date_formats), **names)
 
 
 def daily_totals(dated: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
@@ -53,64 +55,16 @@ def daily_totals(dated: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class SpendHistory:
-    """Daily totals that were computed once and stored, for jobs that read them several times."""
-
-    daily: DataFrame
-    undated_lines: DataFrame
-    latest_date: date | None
-    months: tuple[date, ...]
-
-    def cutoff(self, months_earlier: int = 0) -> date | None:
-        """The end of the latest booked month, or of an earlier one. None if no line has a date."""
-        return self.latest_date and shift_month_end(self.latest_date, -months_earlier)
-
-
-def store_history(curated: DataFrame, date_formats: Sequence[str] = ()) -> SpendHistory:
-    """Split curated lines into daily totals and undated lines in a single pass over them."""
-    dated = date_lines(curated.selectExpr("*", "struct(*) AS line"), date_formats)
-    totals, figures = stage_and_measure(
-        dated.groupBy(*SERIES, "booking_date", *named(undated="IF(booking_date IS NULL, line, NULL)")).agg(
-            *named(line_count="count(*)", gross_amount=total("gross_amount"))
-        ),
-        latest_date="max(booking_date)",
-        months=f"collect_set({month_end('booking_date')})",
-    )
-    undated = totals.where("booking_date IS NULL")
-    return SpendHistory(
-        daily=totals.where("booking_date IS NOT NULL").drop("undated"),
-        undated_lines=undated.selectExpr("undated.*", "line_count AS copies"),
-        latest_date=figures["latest_date"],
-        months=tuple(sorted(figures["months"])),
-    )
+def with_cutoff(daily: DataFrame) -> DataFrame:
+    """Add to daily totals the ``latest_date`` of all series and the ``cutoff``, that date's month end.
 
-
-def shift_month_end(day: date, months: int = 0) -> date:
-    """The last day of the month that lies ``months`` after the day's."""
-    year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
-    return date(year, month + 1, calendar.monthrange(year, month + 1)[1])
-
-
-def with_cutoff(daily: DataFrame, cutoff: date | None = None) -> DataFrame:
-    """Add the ``latest_date`` of all series and the ``cutoff``, by default that date's month end.
-
-    A given cut-off must be a month end, and the days after it are dropped first. The latest date is a
-    scalar subquery that reuses the shuffle of the daily totals, so the lines are not read again.
+    The date is a scalar subquery that reuses the shuffle of the totals, so the lines are not read again.
     """
-    if cutoff is not None:
-        if cutoff != shift_month_end(cutoff):
-            raise ValueError(f"the cut-off must be the last day of a month, not {cutoff}")
-        daily = daily.where(f"booking_date <= {literal(cutoff)}")
     latest = daily.selectExpr("max(booking_date)").scalar()
-    return daily.withColumn("latest_date", latest).selectExpr(
-        "*", f"{literal(cutoff) if cutoff else month_end('latest_date')} AS cutoff"
-    )
+    return with_columns(daily.withColumn("latest_date", latest), cutoff=month_end("latest_date"))
 
 
-def series_profile(
-    daily: DataFrame, cutoff: date | None = None, keys: Sequence[str] = SERIES, **measures: str
-) -> DataFrame:
+def series_profile(daily: DataFrame, keys: Sequence[str] = SERIES, **measures: str) -> DataFrame:
     """Per series: exact counts of purchase days, ISO weeks and months, and how recent it is.
 
     ``measures`` adds aggregates as ``name="SQL text"``; they may use ``cutoff``.
@@ -122,62 +76,96 @@ def series_profile(
         last_purchase_date="max(booking_date)",
         latest_date="max(latest_date)",
         cutoff="max(cutoff)",
+        months_difference=month_difference("max(latest_date)", "max(booking_date)"),
         **measures,
     )
-    return with_cutoff(daily, cutoff).groupBy(*keys).agg(*figures).selectExpr("*", _MONTHS_DIFFERENCE)
+    return with_cutoff(daily).groupBy(*keys).agg(*figures)
 
 
-def profiled_days(daily: DataFrame, cutoff: date | None = None, keys: Sequence[str] = SERIES) -> DataFrame:
-    """Put on every daily row what selection and zero-filling need to know of its series.
+def pack_series(daily: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """Pack daily totals into one row per series, ready for selection."""
+    return _with_recency(_pack(with_cutoff(daily), keys, carry=["latest_date", "cutoff"]))
 
-    This is the last shuffle on the way to a forecast: panels, models and roll-ups all reuse it.
-    """
-    whole_series = over(keys, "booking_date", "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-    return (
-        with_cutoff(daily, cutoff)
-        .selectExpr(
-            "*",
-            f"count(*) {whole_series} AS no_of_days",
-            f"min(booking_date) {whole_series} AS first_purchase_date",
-            f"max(booking_date) {whole_series} AS last_purchase_date",
-        )
-        .selectExpr("*", _MONTHS_DIFFERENCE)
+
+def as_of(series: DataFrame, cutoff: date) -> DataFrame:
+    """Packed series as they stood at a month end: later days are dropped, and recency is judged afresh."""
+    if cutoff != shift_month_end(cutoff):
+        raise ValueError(f"the cut-off must be the last day of a month, not {cutoff}")
+    day = date_literal(cutoff)
+    known = {name: f"slice({name}, 1, {count_up_to('dates', day)})" for name in ("dates", "amounts")}
+    earlier = with_columns(series.where(f"dates[0] <= {day}"), **known, cutoff=day)
+    return _with_recency(earlier.withColumn("latest_date", earlier.selectExpr("max(array_max(dates))").scalar()))
+
+
+@dataclass(frozen=True)
+class SpendHistory:
+    """All packed series, computed once and stored, and the curated lines that belong to no day."""
+
+    series: DataFrame
+    undated_lines: DataFrame
+    latest_date: date | None
+
+    def cutoff(self, months_earlier: int = 0) -> date | None:
+        """The end of the latest booked month, or of an earlier one. None if no line has a date."""
+        return self.latest_date and shift_month_end(self.latest_date, -months_earlier)
+
+    def as_of(self, cutoff: date | None) -> DataFrame:
+        """The series at a cut-off; by default at the latest."""
+        return self.series if cutoff in (None, self.cutoff()) else as_of(self.series, cutoff)
+
+
+def store_history(curated: DataFrame, date_formats: Sequence[str] = ()) -> SpendHistory:
+    """Split curated lines into packed series and undated lines, in a single pass over them."""
+    packed = _pack(_totals_and_undated(curated, date_formats), [*SERIES, "undated"], line_count="sum(line_count)")
+    stored, figures = stage_and_measure(packed, latest_date="max(array_max(dates))")
+    latest = date_literal(figures["latest_date"])
+    series = stored.where("undated IS NULL").selectExpr(
+        *SERIES, "dates", "amounts", f"{latest} AS latest_date", f"{month_end(latest)} AS cutoff"
     )
+    return SpendHistory(_with_recency(series), _undated(stored), figures["latest_date"])
+
+
+class DailyChanges(NamedTuple):
+    """What a portion of new lines adds: daily totals, the ``months`` they fall in, and undated lines."""
+
+    daily: DataFrame
+    months: list[date]
+    undated_lines: DataFrame
+
+
+def store_changes(curated: DataFrame, date_formats: Sequence[str] = ()) -> DailyChanges:
+    """Split curated lines into daily totals, with their ``month_end``, and undated lines, in a single pass."""
+    totals = with_columns(_totals_and_undated(curated, date_formats), month_end=month_end("booking_date"))
+    stored, figures = stage_and_measure(totals, months="collect_set(month_end)")
+    return DailyChanges(stored.where("month_end IS NOT NULL").drop("undated"), figures["months"], _undated(stored))
+
+
+def shift_month_end(day: date, months: int = 0) -> date:
+    """The last day of the month that lies ``months`` after the day's."""
+    year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
+    return date(year, month + 1, calendar.monthrange(year, month + 1)[1])
 
 
 def is_forecastable(min_days: int = MIN_DAYS, stale_months: int = STALE_MONTHS) -> str:
-    """Whether a profiled series has enough purchase days and was bought recently."""
+    """Whether a series has enough purchase days and was bought recently."""
     return f"(no_of_days >= {min_days} AND months_difference < {stale_months})"
 
 
 def is_sparse_or_stale(min_days: int = SPARSE_BELOW_DAYS, stale_months: int = STALE_MONTHS) -> str:
-    """Whether a profiled series needs a planner's eye. A thin but forecastable series does too."""
+    """Whether a series needs a planner's eye. A thin but forecastable series does too."""
     return f"(no_of_days < {min_days} OR months_difference >= {stale_months})"
 
 
-def select_forecastable(
-    profiled: DataFrame, min_days: int = MIN_DAYS, stale_months: int = STALE_MONTHS
-) -> DataFrame:
-    """Keep the selected series, from ``series_profile`` or ``profiled_days``."""
-    return profiled.where(is_forecastable(min_days, stale_months))
+def select_forecastable(series: DataFrame, min_days: int = MIN_DAYS, stale_months: int = STALE_MONTHS) -> DataFrame:
+    """Keep the selected ones among packed series or profiles."""
+    return series.where(is_forecastable(min_days, stale_months))
 
 
 def select_sparse_or_stale(
-    profiled: DataFrame, min_days: int = SPARSE_BELOW_DAYS, stale_months: int = STALE_MONTHS
+    series: DataFrame, min_days: int = SPARSE_BELOW_DAYS, stale_months: int = STALE_MONTHS
 ) -> DataFrame:
-    """Keep the unselected series, from ``series_profile`` or ``profiled_days``."""
-    return profiled.where(is_sparse_or_stale(min_days, stale_months))
-
-
-def selected_days(daily: DataFrame, cutoff: date | None = None) -> DataFrame:
-    """The profiled purchase days of the series worth forecasting."""
-    return select_forecastable(profiled_days(daily, cutoff))
-
-
-def list_memberships(profile: DataFrame) -> DataFrame:
-    """One row per profiled series and ``list_name`` it is in: ``selected``, ``unselected`` or both."""
-    lists = f"array(IF({is_forecastable()}, 'selected', NULL), IF({is_sparse_or_stale()}, 'unselected', NULL))"
-    return profile.withColumn("list_name", F.expr(f"explode({lists})")).where("list_name IS NOT NULL")
+    """Keep the unselected ones among packed series or profiles."""
+    return series.where(is_sparse_or_stale(min_days, stale_months))
 
 
 def distinct_series(rows: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
@@ -187,4 +175,28 @@ def distinct_series(rows: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
 
 def filter_series(rows: DataFrame, series: DataFrame, keys: Sequence[str] = SERIES, keep: bool = True) -> DataFrame:
     """Keep the rows of the listed series, or with ``keep=False`` those of all others."""
-    return join_null_safe(rows, series.select(*keys), keys, "left_semi" if keep else "left_anti")
+    return join_null_safe(rows, distinct_series(series, keys), keys, "left_semi" if keep else "left_anti")
+
+
+def _totals_and_undated(curated: DataFrame, date_formats: Sequence[str]) -> DataFrame:
+    """Daily totals, plus one row per distinct undated line that keeps the whole line in ``undated``."""
+    dated = date_lines(curated.selectExpr("*", "struct(*) AS line"), date_formats)
+    groups = dated.groupBy(*SERIES, "booking_date", *named(undated="IF(booking_date IS NULL, line, NULL)"))
+    return groups.agg(*named(line_count="count(*)", gross_amount=total("gross_amount")))
+
+
+def _undated(totals: DataFrame) -> DataFrame:
+    return totals.where("undated IS NOT NULL").selectExpr("undated.*", "line_count AS copies")
+
+
+def _pack(daily: DataFrame, keys: Sequence[str], carry: Sequence[str] = (), **measures: str) -> DataFrame:
+    # The days of a series arrive scattered over all tasks, so gathering them before the shuffle would save
+    # nothing. Spark gathers by sorting, and a leading hash settles most comparisons without the names.
+    groups = daily.repartition(*keys).groupBy(F.expr(f"xxhash64({identifiers(keys)})"), *keys, *carry)
+    packed = groups.agg(*named(days="sort_array(collect_list(struct(booking_date, gross_amount)))", **measures))
+    return packed.selectExpr(*keys, "days.booking_date AS dates", "days.gross_amount AS amounts", *carry, *measures)
+
+
+def _with_recency(series: DataFrame) -> DataFrame:
+    gap = month_difference("latest_date", "element_at(dates, -1)")
+    return with_columns(series, no_of_days="size(dates)", months_difference=gap)

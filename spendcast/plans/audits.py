@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from spendcast.functions.amounts import money, total
 from spendcast.functions.dates import month_difference, month_end, parse_date
 from spendcast.functions.series_ids import UNIQUE_ID, series_name, split_series_key
-from spendcast.functions.sql import identifiers, literal, named
+from spendcast.functions.sql import date_literal, identifiers, named
 from spendcast.functions.text import id_as_string, strip
 from spendcast.operators.cleaning import clean_lines
 from spendcast.operators.curation import active_mappings, name_standing
-from spendcast.operators.joins import join_lookup, union_results
+from spendcast.operators.joins import join_null_safe, union_results
 from spendcast.operators.panels import GRAINS, panel_length
 from spendcast.operators.series import is_forecastable, is_sparse_or_stale
 from spendcast.plans.inputs import Purchases
@@ -36,7 +36,7 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     per_series, figures = stage_and_measure(per_series.drop(*SERIES), latest="max(last_purchase_date)")
-    latest = f"CAST({literal(figures['latest'])} AS DATE)"
+    latest = date_literal(figures["latest"])
     profiled = per_series.selectExpr(
         "*", f"{month_end(latest)} AS cutoff", f"{month_difference(latest, 'last_purchase_date')} AS months_difference"
     )
@@ -51,7 +51,7 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         counted("daily_spend", "no_of_days", "no_of_days > 0"),
         counted("selected", "no_of_days", is_forecastable()),
         counted("unselected", "no_of_days", f"no_of_days > 0 AND {is_sparse_or_stale()}"),
-        *(counted(f"{grain}_panel", panel_length(grain), is_forecastable()) for grain in GRAINS),
+        *(counted(f"{grain}_panel", panel_length(grain, "first_purchase_date"), is_forecastable()) for grain in GRAINS),
     ]
     tables = {
         "approved_categories": purchases.categories,
@@ -67,7 +67,10 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every raw line and amount per property: kept by ingestion, or dropped and why."""
+    """Account for every raw line and amount per property: kept by ingestion, or dropped and why.
+
+    Lines are summed by item and property before the join, which leaves no item hot.
+    """
     purchases = Purchases.in_folder(spark, data_dir)
     bought = (
         clean_lines(purchases.lines)
@@ -81,7 +84,7 @@ def reconcile_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     outcome = """CASE WHEN mapping_count IS NULL THEN 'unknown' WHEN mapping_count = 0 THEN 'withdrawn'
         WHEN approved_count = 0 THEN 'unapproved' WHEN NOT dated THEN 'undated' ELSE 'kept' END"""
     return (
-        join_lookup(bought, standing, "item_name", ["property_name"], "left")
+        join_null_safe(bought, standing, "item_name", "left")
         .groupBy("property_name", *named(outcome=outcome))
         .agg(
             *named(

@@ -7,22 +7,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendcast.functions.amounts import money
 from spendcast.functions.dates import month_difference
 from spendcast.functions.series_ids import UNIQUE_ID
-from spendcast.functions.sql import identifiers
+from spendcast.functions.sql import with_columns
 from spendcast.models.additive import weekly_additive
 from spendcast.models.base import Model
-from spendcast.operators.evaluation import (
-    TEST_MONTHS,
-    best_baselines,
-    score_baselines,
-    spend_around_origin,
-    spend_in,
-)
-from spendcast.operators.panels import packed_panel
+from spendcast.operators.evaluation import TEST_MONTHS, best_baselines, score_baselines, series_at_origin
 from spendcast.operators.postprocess import monthly_predictions
-from spendcast.operators.series import SpendHistory, selected_days
+from spendcast.operators.series import SpendHistory
 from spendcast.plans.forecasting import predict_future
 from spendcast.plans.inputs import Purchases
 from spendcast.schema import SERIES
@@ -32,7 +24,7 @@ from spendcast.sources.staging import output_folder
 
 def _scored_series(spark: SparkSession, data_dir: str, test_months: int) -> DataFrame:
     history = Purchases.in_folder(spark, data_dir).stored_history()
-    return score_baselines(spend_around_origin(history.daily, history.cutoff(test_months + 1)), test_months)
+    return score_baselines(series_at_origin(history, test_months), test_months)
 
 
 def backtest_baselines(spark: SparkSession, data_dir: str, test_months: int = TEST_MONTHS) -> DataFrame:
@@ -44,27 +36,23 @@ def backtest_baselines(spark: SparkSession, data_dir: str, test_months: int = TE
 def choose_model_per_series(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, test_months: int = TEST_MONTHS
 ) -> DataFrame:
-    """Pick for each series the baseline with the least backtest error, and write one CSV id list per model."""
-    best = best_baselines(_scored_series(spark, data_dir, test_months))
+    """Pick for each series the baseline with the least backtest error; write one CSV id list per model."""
+    best = best_baselines(_scored_series(spark, data_dir, test_months).selectExpr("*", UNIQUE_ID))
     folder = output_folder(spark, output_dir, "choose_model_per_series")
-    choices = write_table(best.selectExpr(*SERIES, UNIQUE_ID, f"* EXCEPT ({identifiers(SERIES)})"), f"{folder}/choices")
+    choices = write_table(best, f"{folder}/choices")
     write_csv(choices.select("unique_id", "model_name"), f"{folder}/id_lists", partition_by="model_name")
     return choices
 
 
 def run_backtest(history: SpendHistory, model: Model, test_months: int = TEST_MONTHS) -> DataFrame:
     """Forecast with only the lines up to the origin, and put each test month beside its actual spend."""
-    origin = history.cutoff(test_months + 1)
-    fits = predict_future(packed_panel(selected_days(history.daily, origin), model.grain), model)
-    tested = (
-        monthly_predictions(fits)
-        .selectExpr("*", f"{month_difference('month_end', 'cutoff')} AS horizon")
-        .where(f"horizon <= {test_months}")
-    )
+    fits = predict_future(series_at_origin(history, test_months), model, keep=["actuals"])
+    months = monthly_predictions(fits, [*SERIES, "cutoff", "actuals"])
     return (
-        tested.join(spend_around_origin(history.daily, origin), list(SERIES))
-        .selectExpr(*SERIES, "month_end", "horizon", f"{money(spend_in('horizon'))} AS actual", "predicted")
-        .selectExpr("*", "abs(CAST(actual AS DOUBLE) - predicted) AS abs_error")
+        with_columns(months, horizon=month_difference("month_end", "cutoff"))
+        .where(f"horizon <= {test_months}")
+        .selectExpr(*SERIES, "month_end", "horizon", "element_at(actuals, horizon) AS actual", "predicted")
+        .selectExpr("*", "abs(double(actual) - predicted) AS abs_error")
     )
 
 

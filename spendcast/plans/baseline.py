@@ -13,63 +13,55 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.functions.amounts import total
 from spendcast.functions.dates import month_end
-from spendcast.functions.sql import named, over
+from spendcast.functions.sql import date_literal, named, over, with_columns
 from spendcast.operators import postprocess
-from spendcast.operators.panels import packed_panel
-from spendcast.operators.series import selected_days
+from spendcast.operators.panels import resample
+from spendcast.operators.series import SpendHistory, select_forecastable
 from spendcast.plans.inputs import Purchases
 from spendcast.schema import SERIES, SERIES_DDL
 from spendcast.sources.staging import output_folder
 from spendcast.sources.stored_table import StoredTable
 
-_WAS_REPAIRED = "(left_distance IS NOT NULL AND right_distance IS NOT NULL)"
 
+def weekly_baseline(selected: DataFrame) -> DataFrame:
+    """The packed year-ago forecast of packed series, not yet repaired."""
+    return postprocess.year_ago_forecast(resample(selected, "weekly"))
 
-def _weekly_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    days = Purchases.in_folder(spark, data_dir).selected_days()
-    return postprocess.year_ago_forecast(packed_panel(days, "weekly"))
 
+def monthly_baseline(selected: DataFrame) -> DataFrame:
+    """The monthly actuals and repaired year-ago forecasts of packed series."""
+    return postprocess.rollup_forecast_monthly(postprocess.repair_negatives(weekly_baseline(selected)))
 
-def monthly_baseline(daily: DataFrame, cutoff: date | None = None) -> DataFrame:
-    """Monthly actuals and year-ago forecasts of the series selected at the cut-off."""
-    weekly = postprocess.year_ago_forecast(packed_panel(selected_days(daily, cutoff), "weekly"))
-    aligned = postprocess.align_actuals_forecast(postprocess.repair_negatives(weekly))
-    return postprocess.split_at_cutoff(postprocess.rollup_forecast_monthly(aligned))
+
+def _repaired_weeks(spark: SparkSession, data_dir: str, donors: str) -> DataFrame:
+    forecasts = weekly_baseline(Purchases.in_folder(spark, data_dir).selected())
+    repaired = postprocess.repair_negatives(forecasts, donors)
+    return postprocess.forecast_periods(repaired, "week_end", ["original", "donor_gaps", "predicted"]).selectExpr(
+        *SERIES,
+        "week_end",
+        "original AS predicted",
+        "donor_gaps.back AS left_distance",
+        "donor_gaps.ahead AS right_distance",
+        "predicted AS repaired",
+    )
 
 
 def forecast_year_ago_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every history week and 52 further Sundays of each selected series by the week a year earlier."""
-    weeks = postprocess.forecast_periods(_weekly_baseline(spark, data_dir))
-    return weeks.selectExpr(*SERIES, "period_end AS week_end", "is_future", "predicted")
+    forecasts = weekly_baseline(Purchases.in_folder(spark, data_dir).selected())
+    return postprocess.forecast_periods(forecasts, "week_end")
 
 
 def repair_negative_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair negative weekly predictions from a window centred on each, as the main forecast does."""
-    weeks = postprocess.forecast_periods(postprocess.repair_negatives(_weekly_baseline(spark, data_dir)))
-    return weeks.selectExpr(
-        *SERIES,
-        "period_end AS week_end",
-        "original AS predicted",
-        "predicted AS repaired",
-        f"{_WAS_REPAIRED} AS was_repaired",
+    return _repaired_weeks(spark, data_dir, "symmetric").selectExpr(
+        "* EXCEPT (left_distance, right_distance)", "left_distance IS NOT NULL AS was_repaired"
     )
 
 
 def repair_negative_weeks_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the negative weekly predictions, repaired from the nearest non-negative week on each side."""
-    repaired = postprocess.repair_negatives(_weekly_baseline(spark, data_dir), donors="nearest")
-    return (
-        postprocess.forecast_periods(repaired)
-        .where("original < 0")
-        .selectExpr(
-            *SERIES,
-            "period_end AS week_end",
-            "original AS predicted",
-            "left_distance",
-            "right_distance",
-            "predicted AS repaired",
-        )
-    )
+    return _repaired_weeks(spark, data_dir, "nearest").where("predicted < 0")
 
 
 def count_negative_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,13 +79,13 @@ def count_negative_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def align_actuals_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put actual and repaired predicted spend side by side for every week of the forecast calendar."""
-    repaired = postprocess.repair_negatives(_weekly_baseline(spark, data_dir))
-    return postprocess.align_actuals_forecast(repaired).drop("cutoff")
+    forecasts = weekly_baseline(Purchases.in_folder(spark, data_dir).selected())
+    return postprocess.align_actuals_forecast(postprocess.repair_negatives(forecasts))
 
 
 def forecast_year_ago_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give monthly actuals up to the cut-off and twelve months of year-ago forecasts after it."""
-    return monthly_baseline(Purchases.in_folder(spark, data_dir).daily())
+    return monthly_baseline(Purchases.in_folder(spark, data_dir).selected())
 
 
 def spend_outlook_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,10 +114,10 @@ class ForecastVintages:
         schema = f"cutoff DATE, {SERIES_DDL}, month_end DATE, predicted DOUBLE"
         self._table = StoredTable(spark, path, schema, partition_by="cutoff")
 
-    def publish(self, daily: DataFrame, cutoff: date) -> None:
+    def publish(self, history: SpendHistory, cutoff: date) -> None:
         """Forecast as of ``cutoff`` and replace that cut-off's rows in one step, leaving the others."""
-        forecasts = monthly_baseline(daily, cutoff).where("kind = 'forecast'")
-        self._table.replace(forecasts.selectExpr("*", f"DATE'{cutoff}' AS cutoff"), [cutoff])
+        forecasts = monthly_baseline(select_forecastable(history.as_of(cutoff))).where("kind = 'forecast'")
+        self._table.replace(with_columns(forecasts, cutoff=date_literal(cutoff)), [cutoff])
 
     def revisions(self) -> DataFrame:
         """All stored forecasts, each beside the one made a month earlier for the same series and month."""
@@ -153,5 +145,5 @@ def publish_forecast_vintages(
     vintages = ForecastVintages(spark, f"{folder}/forecast_vintages")
     if history.latest_date:
         for months in months_back:
-            vintages.publish(history.daily, history.cutoff(months))
+            vintages.publish(history, history.cutoff(months))
     return vintages.revisions()

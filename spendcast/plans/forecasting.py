@@ -9,22 +9,22 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.functions.amounts import clip_at_zero
-from spendcast.functions.dates import last_sunday, month_end
 from spendcast.functions.series_ids import UNIQUE_ID
 from spendcast.functions.sql import literal, named
 from spendcast.models.additive import monthly_additive, weekly_additive, weekly_intervals
 from spendcast.models.base import HORIZON_MONTHS, HORIZON_WEEKS, Model
 from spendcast.models.boosted import daily_boosted
 from spendcast.models.zero_inflated import zero_inflated
-from spendcast.operators.panels import pack_series, packed_panel, resample_weekly
+from spendcast.operators.panels import panel_length, resample, resample_monthly
 from spendcast.operators.per_series import failed_series, run_per_series, succeeded
 from spendcast.operators.postprocess import (
+    after_cutoff,
     forecast_periods,
-    monthly_actuals,
     monthly_predictions,
     repair_negatives,
+    sum_by_month,
 )
-from spendcast.operators.series import SpendHistory, selected_days, shift_month_end
+from spendcast.operators.series import SpendHistory, select_forecastable, shift_month_end
 from spendcast.plans.inputs import Purchases
 from spendcast.plans.preparation import write_id_lists, write_undated_lines
 from spendcast.schema import SERIES
@@ -32,8 +32,7 @@ from spendcast.sources.sinks import append_failures, concurrently, write_report,
 from spendcast.sources.staging import output_folder, stage_and_measure
 
 SERIES_AND_MODEL = (*SERIES, "model_name")
-
-_SPANS_TWO_WEEKS = f"first_purchase_date <= date_sub({last_sunday('cutoff')}, 7)"
+PANEL = ("dates", "amounts")
 
 
 @dataclass(frozen=True)
@@ -45,18 +44,14 @@ class Forecast:
     failures: DataFrame
 
 
-def predict_future(packed: DataFrame, model: Model) -> DataFrame:
-    """Fit and, if the model asks for it, repair; keep of ``forecast`` only the predictions after the cut-off.
+def predict_future(series: DataFrame, model: Model, keep: Sequence[str] = PANEL) -> DataFrame:
+    """Fit packed series, repair if the model asks for it, and keep the predictions after the cut-off.
 
-    The result has the same columns for every model, so the runs of several can be united.
+    The result has the same columns for every model, so the runs of several can be united. By default it
+    keeps the panel that the model read, from which the actuals are delivered.
     """
-    fits = run_per_series(packed, model)
-    future = """transform(
-        filter(forecast, period -> period.period_end > cutoff),
-        period -> struct(period.period_end AS period_end, period.predicted AS predicted))"""
-    return (repair_negatives(fits) if model.repair else fits).selectExpr(
-        "* EXCEPT (forecast)", f"{future} AS forecast"
-    )
+    fits = run_per_series(series, model._replace(outputs=("predicted",)), keep)
+    return after_cutoff(repair_negatives(fits).drop("original", "donor_gaps") if model.repair else fits)
 
 
 def record_fits(fits: DataFrame, model_names: Sequence[str], output_dir: str) -> DataFrame:
@@ -80,9 +75,8 @@ def deliver(fits: DataFrame, model_names: Sequence[str], output_dir: str) -> For
     A failed series delivers neither.
     """
     fits = record_fits(fits, model_names, output_dir)
-    predictions = monthly_predictions(succeeded(fits), SERIES_AND_MODEL).selectExpr("*", UNIQUE_ID)
-    history = succeeded(fits).selectExpr(*SERIES_AND_MODEL, "inline(history)")
-    actuals = monthly_actuals(history, "period_end", SERIES_AND_MODEL).selectExpr("*", UNIQUE_ID)
+    predictions = monthly_predictions(fits, [*SERIES_AND_MODEL, "cutoff"]).selectExpr("*", UNIQUE_ID)
+    actuals = resample_monthly(succeeded(fits), SERIES_AND_MODEL).selectExpr("*", UNIQUE_ID)
     stored = concurrently(
         fits.sparkSession,
         lambda: write_table(predictions, f"{output_dir}/predictions"),
@@ -91,18 +85,18 @@ def deliver(fits: DataFrame, model_names: Sequence[str], output_dir: str) -> For
     return Forecast(*stored, failures=failed_series(fits))
 
 
-def run_model(days: DataFrame, model: Model, output_dir: str) -> Forecast:
-    """Run one model on the selected purchase days of all series and deliver its results."""
-    return deliver(predict_future(packed_panel(days, model.grain), model), [model.name], output_dir)
+def run_model(series: DataFrame, model: Model, output_dir: str) -> Forecast:
+    """Run one model on packed series and deliver its results."""
+    return deliver(predict_future(series, model), [model.name], output_dir)
 
 
 def run_forecast(history: SpendHistory, model: Model, output_dir: str, cutoff: date | None = None) -> Forecast:
     """The whole main job: besides ``run_model``, write the id lists and set aside the undated lines."""
-    cutoff = cutoff or history.cutoff()
+    known = history.as_of(cutoff)
     forecast, *_ = concurrently(
-        history.daily.sparkSession,
-        lambda: run_model(selected_days(history.daily, cutoff), model, output_dir),
-        lambda: write_id_lists(history.daily, output_dir, cutoff),
+        known.sparkSession,
+        lambda: run_model(select_forecastable(known), model, output_dir),
+        lambda: write_id_lists(known, output_dir),
         lambda: write_undated_lines(history, output_dir),
     )
     return forecast
@@ -132,8 +126,9 @@ def forecast_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Weeks count by their Sunday, as predictions do. A series of one week has no forecast and is left out.
     """
-    weekly = resample_weekly(Purchases.in_folder(spark, data_dir).selected_days().where(_SPANS_TWO_WEEKS))
-    return monthly_actuals(weekly, "week_end").selectExpr(*SERIES, UNIQUE_ID, "month_end", "gross_amount")
+    selected = Purchases.in_folder(spark, data_dir).selected()
+    weekly = resample(selected.where(f"{panel_length('weekly', 'dates[0]')} >= 2"), "weekly")
+    return resample_monthly(weekly).selectExpr(*SERIES, UNIQUE_ID, "month_end", "gross_amount")
 
 
 def forecast_complete_months(
@@ -158,30 +153,27 @@ def forecast_complete_months(
 
 def forecast_weekly_additive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split every selected series into trend and yearly season, over its history and 52 further weeks."""
-    weeks = forecast_periods(_fit_selected(spark, data_dir, output_dir, weekly_additive()))
-    return weeks.selectExpr(*SERIES, "period_end AS week_end", "is_future", "trend", "seasonal", "predicted")
+    model = weekly_additive()
+    return forecast_periods(_fit_selected(spark, data_dir, output_dir, model), "week_end", model.outputs)
 
 
 def forecast_weekly_intervals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, coverage: float = 0.8
 ) -> DataFrame:
     """Give a range around every weekly prediction, so that planners see how uncertain it is."""
-    weeks = forecast_periods(_fit_selected(spark, data_dir, output_dir, weekly_intervals(coverage)))
-    return weeks.selectExpr(
-        *SERIES, "period_end AS week_end", "is_future", "predicted", "lower_bound", "upper_bound"
-    )
+    model = weekly_intervals(coverage)
+    return forecast_periods(_fit_selected(spark, data_dir, output_dir, model), "week_end", model.outputs)
 
 
 def forecast_monthly_additive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast twelve months directly from the monthly panel, for series whose weeks are too noisy."""
-    fits = _fit_selected(spark, data_dir, output_dir, monthly_additive())
-    months = fits.selectExpr(*SERIES, "inline(arrays_zip(history, forecast))")
-    return months.selectExpr(
+    fits = _fit_selected(spark, data_dir, output_dir, monthly_additive(), keep=["amounts"])
+    return forecast_periods(fits, "month_end", ["amounts", "predicted"]).selectExpr(
         *SERIES,
-        "forecast.period_end AS month_end",
-        "history.gross_amount",
-        "forecast.predicted AS fitted",
-        f"{clip_at_zero('forecast.predicted')} AS predicted",
+        "month_end",
+        "amounts AS gross_amount",
+        "predicted AS fitted",
+        f"{clip_at_zero('predicted')} AS predicted",
     )
 
 
@@ -190,27 +182,23 @@ def forecast_zero_inflated(spark: SparkSession, data_dir: str, output_dir: str |
 
     ``expected_weeks`` is how many of the month's weeks should see a purchase.
     """
-    weeks = forecast_periods(_fit_selected(spark, data_dir, output_dir, zero_inflated()))
-    return weeks.groupBy(*SERIES, *named(month_end=month_end("period_end")), "is_future").agg(
-        *named(expected_weeks="sum(chance)", predicted="sum(predicted)")
-    )
+    model = zero_inflated()
+    monthly = sum_by_month(_fit_selected(spark, data_dir, output_dir, model), model.outputs)
+    return forecast_periods(monthly, "month_end", model.outputs).withColumnRenamed("chance", "expected_weeks")
 
 
 def forecast_daily_boosted(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Forecast every selected series day by day with boosted trees, and report twelve monthly totals."""
-    model = daily_boosted()
-    # The model fills the empty days itself, so only the purchase days are sent to it.
-    packed = pack_series(Purchases.in_folder(spark, data_dir).selected_days(), "booking_date")
-    fits = run_per_series(packed, model).drop("history")
-    fits = record_fits(fits, [model.name], output_folder(spark, output_dir, model.name))
-    return monthly_predictions(succeeded(fits)).selectExpr(*SERIES, "month_end", "periods AS days", "predicted")
-
-
-def _fit_selected(spark: SparkSession, data_dir: str, output_dir: str | None, model: Model) -> DataFrame:
-    """The whole forecast of each selected series that the model can fit; the others go to the failure log."""
-    packed = packed_panel(Purchases.in_folder(spark, data_dir).selected_days(), model.grain)
-    folder = output_folder(spark, output_dir, model.name)
-    return succeeded(record_fits(run_per_series(packed, model), [model.name], folder))
+    fits = _fit_selected(spark, data_dir, output_dir, daily_boosted())
+    return monthly_predictions(fits).withColumnRenamed("periods", "days")
+
+
+def _fit_selected(
+    spark: SparkSession, data_dir: str, output_dir: str | None, model: Model, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The packed forecast of each selected series. Those that the model cannot fit go to the failure log."""
+    fits = run_per_series(Purchases.in_folder(spark, data_dir).selected(), model, keep)
+    return succeeded(record_fits(fits, [model.name], output_folder(spark, output_dir, model.name)))
 
 
 def _sundays_between(after: date, until: date) -> int:

@@ -28,10 +28,11 @@ from spendcast.sources.tables import load_table
 
 
 def run_ingestion(
-    spark: SparkSession, lines_path: str, mapping_path: str, categories_path: str, output_path: str
+    spark: SparkSession, lines_path: str, mapping_path: str, categories_path: str, output_dir: str
 ) -> str:
-    """Curate Parquet or CSV inputs, replace the CSV folder ``output_path`` with the result, and return it."""
-    return write_csv(Purchases.read(spark, lines_path, mapping_path, categories_path).curated(), str(output_path))
+    """Curate Parquet or CSV inputs, write them as the CSV folder ``curated``, and return its path."""
+    curated = Purchases.read(spark, lines_path, mapping_path, categories_path).curated()
+    return write_csv(curated, f"{output_dir}/curated")
 
 
 def curate_purchases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,7 +42,7 @@ def curate_purchases(spark: SparkSession, data_dir: str, output_dir: str | None
     approved mappings doubles its lines, and unmapped lines vanish; ``reconcile_spend`` accounts for both.
     """
     folder = output_folder(spark, output_dir, "curate_purchases")
-    path = run_ingestion(spark, *purchase_paths(spark, data_dir), f"{folder}/curated")
+    path = run_ingestion(spark, *purchase_paths(spark, data_dir), folder)
     return read_written_csv(spark, path, CURATED_DDL)
 
 

@@ -45,12 +45,16 @@ class Purchases:
         """Spend per series and day."""
         return series.daily_totals(self.dated())
 
-    def selected_days(self) -> DataFrame:
-        """The profiled daily spend of the series worth forecasting."""
-        return series.selected_days(self.daily())
+    def packed(self) -> DataFrame:
+        """All series, one row each."""
+        return series.pack_series(self.daily())
+
+    def selected(self) -> DataFrame:
+        """The packed series that are worth forecasting."""
+        return series.select_forecastable(self.packed())
 
     def stored_history(self) -> series.SpendHistory:
-        """The daily spend, computed now and stored."""
+        """All series, computed now and stored, for jobs that read them several times."""
         return series.store_history(self.curated())
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.functions.amounts import share, total
+from spendcast.functions.arrays import let
 from spendcast.functions.dates import month_end, month_end_of_number, month_number
-from spendcast.functions.sql import identifiers, named, over
+from spendcast.functions.sql import identifiers, named, over, with_columns
 from spendcast.operators.clustering import cluster_points
-from spendcast.operators.panels import resample_weekly
+from spendcast.operators.panels import panel_length, resample
 from spendcast.operators.series import MIN_DAYS, STALE_MONTHS, is_forecastable, series_profile, with_cutoff
 from spendcast.plans.inputs import Purchases
 from spendcast.schema import SERIES
@@ -82,18 +83,19 @@ def selection_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class each selected series as smooth, erratic, intermittent or lumpy, to tell which model suits it."""
-    weekly = resample_weekly(Purchases.in_folder(spark, data_dir).selected_days())
-    measured = (
-        weekly.selectExpr(*SERIES, "IF(gross_amount > 0, CAST(gross_amount AS DOUBLE), NULL) AS bought")
-        .groupBy(*SERIES)
-        .agg(
-            *named(
-                week_count="count(*)",
-                buying_weeks="count(bought)",
-                mean_interval="try_divide(count(*), count(bought))",
-                squared_variation="IF(min(bought) = max(bought), 0D, var_pop(bought) / pow(avg(bought), 2))",
-            )
-        )
+    weekly = resample(Purchases.in_folder(spark, data_dir).selected(), "weekly")
+    variation = let(
+        "aggregate(bought, 0D, (sum, amount) -> sum + pow(amount / mean - 1, 2)) / size(bought)",
+        mean="aggregate(bought, 0D, (sum, amount) -> sum + amount) / size(bought)",
+    )
+    buying = with_columns(weekly, bought="filter(CAST(amounts AS ARRAY<DOUBLE>), amount -> amount > 0)")
+    measured = buying.selectExpr(
+        *SERIES,
+        "bigint(size(dates)) AS week_count",
+        "bigint(size(bought)) AS buying_weeks",
+        "try_divide(size(dates), size(bought)) AS mean_interval",
+        f"""CASE array_min(bought) = array_max(bought) WHEN true THEN 0D WHEN false THEN {variation} END
+            AS squared_variation""",
     )
     # Rounding keeps a series that lies exactly on the limit from falling below it by a last digit.
     steady = f"round(squared_variation, 12) < {ERRATIC_FROM_VARIATION}D"
@@ -134,26 +136,18 @@ def cluster_seasonal_shapes(spark: SparkSession, data_dir: str, families: int =
     A shape is the share of each month of the year in the 24 whole months before the cut-off's. Series
     that began later, or spent nothing then, are left out.
     """
-    days = Purchases.in_folder(spark, data_dir).selected_days()
-    covered = days.where(
-        f"""first_purchase_date <= {month_end("cutoff", -24)}
-        AND booking_date > {month_end("cutoff", -25)} AND booking_date <= {month_end("cutoff", -1)}"""
-    )
-    sums = ", ".join(
-        f"greatest({total('gross_amount', where=f'month = {month}')}, 0)" for month in range(1, 13)
-    )
-    shapes = (
-        covered.selectExpr(*SERIES, "month(booking_date) AS month", "gross_amount")
-        .groupBy(*SERIES)
-        .agg(*named(cents=f"transform(array({sums}), amount -> CAST(amount * 100 AS DOUBLE))"))
-        .selectExpr("*", "aggregate(cents, 0D, (sum, amount) -> sum + amount) AS whole")
-        .where("whole > 0")
-        .selectExpr(
-            *SERIES,
-            "CAST(array_position(cents, array_max(cents)) AS INT) AS peak_month",
-            "transform(cents, amount -> amount / whole) AS point",
-        )
+    selected = Purchases.in_folder(spark, data_dir).selected()
+    monthly = resample(selected.where(f"{panel_length('monthly', 'dates[0]')} > 24"), "monthly")
+    latest = "-2 - pmod(month(cutoff) - 1 - month, 12)"
+    both_years = f"element_at(amounts, {latest}) + element_at(amounts, {latest} - 12)"
+    shape = let(
+        """IF(whole > 0, array(struct(
+            int(array_position(cents, array_max(cents))) AS peak_month,
+            transform(cents, amount -> amount / whole) AS point)), array())""",
+        cents=f"transform(sequence(1, 12), month -> double(100 * greatest({both_years}, 0)))",
+        whole="aggregate(cents, 0D, (sum, amount) -> sum + amount)",
     )
+    shapes = monthly.selectExpr(*SERIES, f"inline({shape})")
     return cluster_points(shapes, dimensions=12, clusters=families).drop("point")
 
 

@@ -15,7 +15,6 @@ from spendcast.models.line import trend_line
 from spendcast.models.zero_inflated import zero_inflated
 from spendcast.operators.cleaning import strip_strings
 from spendcast.operators.joins import union_results
-from spendcast.operators.panels import packed_panel
 from spendcast.operators.per_series import failed_series, run_per_series
 from spendcast.operators.postprocess import monthly_predictions
 from spendcast.operators.series import filter_series, is_forecastable, series_profile
@@ -40,8 +39,8 @@ def run_custom_model(
 
     Writes ``predictions``, ``actuals`` and the ``failure_log``. A series that fails changes no other.
     """
-    days = Purchases.in_folder(spark, data_dir).selected_days()
-    forecast = run_model(days, model or trend_line(), output_folder(spark, output_dir, "run_custom_model"))
+    selected = Purchases.in_folder(spark, data_dir).selected()
+    forecast = run_model(selected, model or trend_line(), output_folder(spark, output_dir, "run_custom_model"))
     return forecast.predictions.selectExpr(*SERIES, "month_end", "model_name", "predicted")
 
 
@@ -53,11 +52,10 @@ def failed_series_log(
     Every run appends to ``failure_log``. The default models are trend lines that need one and two years.
     """
     models = models or [trend_line(), trend_line("long_line", min_weeks=104)]
-    days = Purchases.in_folder(spark, data_dir).selected_days()
-    panels = {grain: stage(packed_panel(days, grain)) for grain in {model.grain for model in models}}
+    selected = stage(Purchases.in_folder(spark, data_dir).selected())
     folder = output_folder(spark, output_dir, "failed_series_log")
     outcomes = [
-        record_fits(run_per_series(panels[model.grain], model).drop("history", "forecast"), [model.name], folder)
+        record_fits(run_per_series(selected, model).select(*SERIES, "model_name", "error"), [model.name], folder)
         for model in models
     ]
     return failed_series(union_results(outcomes))
@@ -83,19 +81,12 @@ def check_model_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed.join(existing, "unique_id", "left").fillna(0).selectExpr("*", f"{status} AS status")
 
 
-def run_routes(days: DataFrame, routes: DataFrame, models: Sequence[Model], output_dir: str) -> Forecast:
+def run_routes(selected: DataFrame, routes: DataFrame, models: Sequence[Model], output_dir: str) -> Forecast:
     """Run each model on its own panel of the selected series routed to it, and deliver all results united."""
     names = [model.name for model in models]
     wanted = clean_routes(routes).where(f"model_name IN ({literals(names)})").distinct()
-    routed = stage(
-        days.selectExpr(*SERIES, UNIQUE_ID, "booking_date", "gross_amount", "first_purchase_date", "cutoff")
-        .join(wanted, "unique_id")
-        .drop("unique_id")
-    )
-    runs = (
-        predict_future(packed_panel(routed.where(f"model_name = {literal(model.name)}"), model.grain), model)
-        for model in models
-    )
+    routed = stage(selected.selectExpr("*", UNIQUE_ID).join(wanted, "unique_id").drop("unique_id"))
+    runs = (predict_future(routed.where(f"model_name = {literal(model.name)}"), model) for model in models)
     return deliver(union_results(runs), names, output_dir)
 
 
@@ -106,7 +97,7 @@ def forecast_by_route(spark: SparkSession, data_dir: str, output_dir: str | None
     the routes that are skipped. The outputs are those of ``run_custom_model``.
     """
     forecast = run_routes(
-        Purchases.in_folder(spark, data_dir).selected_days(),
+        Purchases.in_folder(spark, data_dir).selected(),
         load_table(spark, data_dir, MODEL_ROUTES),
         routable_models(),
         output_folder(spark, output_dir, "forecast_by_route"),
@@ -134,7 +125,7 @@ class ResumableRun:
         )
         now = sorted(figures["portions"])[:stop_after]
         for number in now:
-            fits = predict_future(pending.where(f"portion = {number}"), model)
+            fits = predict_future(pending.where(f"portion = {number}"), model, keep=())
             self.results.append(monthly_predictions(fits, [*SERIES, "model_name", "error"], keep_empty=True))
         # The log is rewritten from the stored results, so no restart can repeat a line.
         replace_failures(failed_series(self.results.read()), f"{self._folder}/failure_log")
@@ -149,7 +140,7 @@ class ResumableRun:
                 *named(
                     status="IF(count(error) > 0, 'failed', 'done')",
                     prediction_rows="count(month_end)",
-                    predicted_total="sum(predicted) FILTER (WHERE month_end IS NOT NULL)",
+                    predicted_total="sum(predicted)",
                 )
             )
         )
@@ -169,7 +160,7 @@ def resume_forecast_run(
     exactly as after a crash. Running again with the same ``output_dir`` changes nothing.
     """
     model = model or trend_line()
-    packed = stage(packed_panel(Purchases.in_folder(spark, data_dir).selected_days(), model.grain))
+    packed = stage(Purchases.in_folder(spark, data_dir).selected())
     folder = output_folder(spark, output_dir, "resume_forecast_run")
     if ResumableRun(spark, folder).start(packed, model, portions, stop_after=pause_after):
         ResumableRun(spark, folder).start(packed, model, portions)

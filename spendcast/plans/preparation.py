@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.functions.amounts import total
 from spendcast.functions.series_ids import UNIQUE_ID, series_key
-from spendcast.functions.sql import literal, named
+from spendcast.functions.sql import literal, named, with_columns
 from spendcast.operators import panels, series
 from spendcast.operators.joins import union_results
-from spendcast.operators.ordering import sort_series
+from spendcast.operators.ordering import sort_series, unpack_in_order
 from spendcast.plans.inputs import Purchases
 from spendcast.schema import SERIES
 from spendcast.sources.sinks import (
@@ -25,6 +25,14 @@ from spendcast.sources.sinks import (
 )
 from spendcast.sources.staging import output_folder, stage
 
+# Each grain's panel and the column that dates its rows.
+PANELS = {
+    "daily": (panels.fill_missing_dates, "booking_date"),
+    "weekly": (panels.resample_weekly, "week_end"),
+    "monthly": (panels.resample_monthly, "month_end"),
+}
+ID_LISTS = {"selected": series.select_forecastable, "unselected": series.select_sparse_or_stale}
+
 
 def daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the curated lines per series and day. Lines without a readable date are left out."""
@@ -40,16 +48,15 @@ def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.series_profile(Purchases.in_folder(spark, data_dir).daily())
 
 
-def write_id_lists(daily: DataFrame, output_dir: str, cutoff: date | None = None) -> DataFrame:
+def write_id_lists(stored_series: DataFrame, output_dir: str) -> DataFrame:
     """Replace the text lists ``selected_ids`` and ``unselected_ids``, and return their entries."""
-    memberships = series.list_memberships(series.series_profile(daily, cutoff))
-    entries = stage(memberships.selectExpr(*SERIES, "list_name")).selectExpr("*", UNIQUE_ID)
-    writes = (
-        functools.partial(write_series_ids, entries.where(f"list_name = '{name}'"), f"{output_dir}/{name}_ids")
-        for name in ("selected", "unselected")
-    )
-    concurrently(daily.sparkSession, *writes)
-    return entries
+    lists = {
+        name: select(stored_series).selectExpr(*SERIES, f"'{name}' AS list_name", UNIQUE_ID)
+        for name, select in ID_LISTS.items()
+    }
+    writes = (functools.partial(write_series_ids, lists[name], f"{output_dir}/{name}_ids") for name in lists)
+    concurrently(stored_series.sparkSession, *writes)
+    return union_results(lists.values())
 
 
 def write_undated_lines(history: series.SpendHistory, output_dir: str) -> int:
@@ -62,42 +69,41 @@ def series_id_lists(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     The rules overlap on purpose: a recent series with 11 to 20 purchase days is in both lists.
     """
-    daily = Purchases.in_folder(spark, data_dir).daily()
-    return write_id_lists(daily, output_folder(spark, output_dir, "series_id_lists"))
+    profile = stage(series_profile(spark, data_dir).selectExpr(*SERIES, "no_of_days", "months_difference"))
+    return write_id_lists(profile, output_folder(spark, output_dir, "series_id_lists"))
 
 
 def daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every selected series one row per day from its first purchase to the cut-off."""
-    return panels.fill_missing_dates(Purchases.in_folder(spark, data_dir).selected_days()).drop("cutoff")
+    return panels.fill_missing_dates(Purchases.in_folder(spark, data_dir).selected())
 
 
 def weekly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bucket every selected series into weeks that end on Sunday and never cross a month."""
-    return panels.resample_weekly(Purchases.in_folder(spark, data_dir).selected_days()).drop("cutoff")
+    return panels.resample_weekly(Purchases.in_folder(spark, data_dir).selected())
 
 
 def monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the monthly spend of every selected series, empty months included."""
-    return panels.resample_monthly(Purchases.in_folder(spark, data_dir).selected_days()).drop("cutoff")
+    return panels.resample_monthly(Purchases.in_folder(spark, data_dir).selected())
 
 
 def week_of_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total every selected series by week of the month, before trailing days are folded back."""
-    return panels.week_of_month_totals(Purchases.in_folder(spark, data_dir).selected_days())
+    return panels.week_of_month_totals(Purchases.in_folder(spark, data_dir).selected())
 
 
 def unselected_monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the zero-filled monthly spend of the sparse and stale series, which planners budget by hand."""
-    days = series.select_sparse_or_stale(series.profiled_days(Purchases.in_folder(spark, data_dir).daily()))
-    marked = days.selectExpr("*", f"{series.is_forecastable()} AS also_selected")
+    unselected = series.select_sparse_or_stale(Purchases.in_folder(spark, data_dir).packed())
+    marked = with_columns(unselected, also_selected=series.is_forecastable())
     monthly = panels.resample_monthly(marked, [*SERIES, "also_selected"])
     return monthly.selectExpr(*SERIES, "month_end", "gross_amount", "also_selected")
 
 
 def preview_series(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
     """Show the first weekly rows of every selected series, in the order its model receives them."""
-    first = panels.first_weeks(weekly_panel(spark, data_dir), rows)
-    return first.selectExpr(*SERIES, "row_no", "month_end", "week_end", "gross_amount")
+    return panels.first_weeks(Purchases.in_folder(spark, data_dir).selected(), rows)
 
 
 def export_weekly_sorted(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -105,7 +111,9 @@ def export_weekly_sorted(spark: SparkSession, data_dir: str, output_dir: str | N
 
     The files of ``weekly_sorted``, taken in name order, follow ``sort_position``.
     """
-    ordered = sort_series(panels.merge_repeated_weeks(weekly_panel(spark, data_dir)), ["week_end", "gross_amount"])
+    # Sorting samples its input before it shuffles, so the input is stored rather than computed twice.
+    in_order = sort_series(stage(Purchases.in_folder(spark, data_dir).selected()))
+    ordered = unpack_in_order(panels.merge_repeated_weeks(panels.resample(in_order, "weekly")), "week_end")
     export = ordered.selectExpr(*SERIES, "week_end", "unique_id", "gross_amount", "sort_position")
     write_csv(export, f"{output_folder(spark, output_dir, 'export_weekly_sorted')}/weekly_sorted")
     return export
@@ -121,8 +129,8 @@ def lookup_series_weeks(
     # the shuffle, which then carries a few rows per day.
     names = (f"IF({series_key()} = {literal(unique_id)}, {name}, NULL) AS {name}" for name in SERIES)
     pooled = Purchases.in_folder(spark, data_dir).dated().selectExpr(*names, "booking_date", "gross_amount")
-    days = series.selected_days(stage(series.daily_totals(pooled))).where("property_name IS NOT NULL")
-    return panels.resample_weekly(days).selectExpr(*SERIES, "month_end", "week_end", "gross_amount")
+    selected = series.select_forecastable(series.pack_series(stage(series.daily_totals(pooled))))
+    return panels.resample_weekly(selected.where("property_name IS NOT NULL")).drop("day_count")
 
 
 def run_preparation(purchases: Purchases, output_dir: str, cutoff: date | None = None) -> dict[str, DataFrame]:
@@ -130,19 +138,20 @@ def run_preparation(purchases: Purchases, output_dir: str, cutoff: date | None =
     spark = purchases.lines.sparkSession
     history = purchases.stored_history()
     cutoff = cutoff or history.cutoff()
-    days = series.selected_days(history.daily, cutoff)
+    known = history.as_of(cutoff)
+    selected = series.select_forecastable(known)
     panel_writes = (
-        functools.partial(write_table, resample(days), f"{output_dir}/{grain}_panel")
-        for grain, (resample, _) in panels.GRAINS.items()
+        functools.partial(write_table, unpack(selected, [*SERIES, "cutoff"]), f"{output_dir}/{grain}_panel")
+        for grain, (unpack, _) in PANELS.items()
     )
     stored = concurrently(
         spark,
         *panel_writes,
-        lambda: write_id_lists(history.daily, output_dir, cutoff),
+        lambda: write_id_lists(known, output_dir),
         lambda: write_undated_lines(history, output_dir),
     )
     write_report(spark, output_dir, {"cutoff": cutoff, "latest_date": history.latest_date})
-    return dict(zip(panels.GRAINS, stored))
+    return dict(zip(PANELS, stored))
 
 
 def prepare_series(
@@ -156,7 +165,7 @@ def prepare_series(
     stored = run_preparation(Purchases.in_folder(spark, data_dir), folder, cutoff)
     rows = union_results(
         stored[grain].selectExpr(*SERIES, f"'{grain}' AS grain", "cutoff", f"{column} AS period_end", "gross_amount")
-        for grain, (_, column) in panels.GRAINS.items()
+        for grain, (_, column) in PANELS.items()
     )
     return rows.groupBy(*SERIES, "grain", "cutoff").agg(
         *named(

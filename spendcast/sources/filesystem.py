@@ -18,8 +18,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
-    def is_folder(self) -> bool:
-        return self._fs.getFileStatus(self._path).isDirectory()
+    def is_vacant(self) -> bool:
+        """Whether there is nothing here, or only an empty folder."""
+        return not self.exists() or not self._fs.listStatusIterator(self._path).hasNext()
 
     def modified_at(self) -> int:
         """Milliseconds since 1970 of the last change."""

@@ -31,15 +31,21 @@ _CSV_DIALECT = {
 # one cannot be a value. It is not written: null is an unquoted empty cell in the files.
 _NULL_STAND_IN = " null "
 
+_TRACES_OF_A_WRITE = ("_SUCCESS", "_temporary", "part-0*")
 
-def _replacing(rows: DataFrame, partition_by: str | None = None) -> DataFrameWriter:
+
+def _replacing(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrameWriter:
+    """A writer that replaces an earlier output at ``path``, but refuses to replace anything else."""
+    target = Location(rows.sparkSession, path)
+    if not target.is_vacant() and not any(map(target.last_name, _TRACES_OF_A_WRITE)):
+        raise FileExistsError(f"{path} exists and is not the output of an earlier run")
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     return writer.partitionBy(partition_by) if partition_by else writer
 
 
-def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: str | None = None, rows_per_file: int = 0) -> DataFrame:
     """Replace a Parquet table and return a frame that reads it."""
-    _replacing(rows, partition_by).parquet(path)
+    _replacing(rows, path, partition_by).option("maxRecordsPerFile", rows_per_file).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -59,7 +65,7 @@ def write_rejected(rows: DataFrame, path: str, what: str) -> int:
 
 def write_csv(rows: DataFrame, path: str, partition_by: str | None = None) -> str:
     """Replace a folder of UTF-8 CSV files with headers, creating it if needed, and return its path."""
-    _replacing(rows, partition_by).options(**_CSV_DIALECT).csv(path)
+    _replacing(rows, path, partition_by).options(**_CSV_DIALECT).csv(path)
     return path
 
 
@@ -71,7 +77,7 @@ def read_written_csv(spark: SparkSession, path: str, schema: StructType | str) -
 
 def write_series_ids(series: DataFrame, path: str) -> None:
     """Replace a text list with the ``unique_id`` of each row, one per line."""
-    _replacing(series.selectExpr(single_line("unique_id"))).text(path)
+    _replacing(series.selectExpr(single_line("unique_id")), path).text(path)
 
 
 def append_failures(failures: DataFrame, path: str) -> None:
@@ -81,7 +87,7 @@ def append_failures(failures: DataFrame, path: str) -> None:
 
 def replace_failures(failures: DataFrame, path: str) -> None:
     """Make a text log hold exactly the ``log_line`` of these failures."""
-    _replacing(failures.selectExpr(single_line("log_line"))).text(path)
+    _replacing(failures.selectExpr(single_line("log_line")), path).text(path)
 
 
 def write_report(spark: SparkSession, folder: str, figures: Mapping[str, Any]) -> None:

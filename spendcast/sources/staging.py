@@ -58,6 +58,12 @@ def stage_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, di
     return stage(rows.observe(figures, *named(**aggregates))), figures.get
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``stage``, for rows whose partitions and order must stay exactly as they are."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark's planner assumes; for a stored table, that of its files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

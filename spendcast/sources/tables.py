@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendcast.functions.sql import identifier
-from spendcast.functions.text import null_if_missing, parse_number
 from spendcast.schema import Table
+from spendcast.sources.csv_files import cell_blocks, read_records, rejected_files, typed_cell
 from spendcast.sources.filesystem import Location
 from spendcast.sources.staging import estimated_bytes
 
@@ -21,6 +21,8 @@ _SPREAD_FROM_BYTES = 1 << 20
 _SPREAD_UP_TO_BYTES_PER_CORE = 2 << 20
 _SPREAD_RUN_ROWS = 1024
 
+_LARGEST_DELIVERED_FILE = 256 << 20
+
 
 class InputError(ValueError):
     """An input is absent or lacks a column that the job needs."""
@@ -46,10 +48,11 @@ def load_files(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return read_table(spark, path, table) if path.endswith(".parquet") else scan_files(spark, path)
 
 
-def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_table(spark: SparkSession, path: str, table: Table, spread: bool = True) -> DataFrame:
     """Read the declared columns of ``table`` from a Parquet or CSV file or folder.
 
-    Optional columns that the input lacks are left out. Any other gap raises ``InputError``.
+    Optional columns that the input lacks are left out. Any other gap raises ``InputError``. With
+    ``spread``, a table too small for Spark to split is dealt out to all cores.
     """
     path = str(path)
     location = Location(spark, path)
@@ -59,8 +62,8 @@ def read_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
         return _read_csv_table(spark, path, table)
     schema = _parquet_schema(spark, path, location.modified_at())
     _require(table.required, schema.names, table, path)
-    rows = _spread_small_scan(spark.read.schema(schema).parquet(path))
-    return rows.selectExpr(
+    scan = spark.read.schema(schema).parquet(path)
+    return (_spread_small_scan(scan) if spread else scan).selectExpr(
         *(
             f"CAST({identifier(column)} AS {kind}) AS {identifier(column)}"
             for column, kind in table.types.items()
@@ -92,40 +95,45 @@ def scan_csv(spark: SparkSession, path: str, encoding: str = "UTF-8", infer_type
     )
 
 
-def scan_files(spark: SparkSession, folder: str) -> DataFrame:
+def scan_files(spark: SparkSession, folder: str, up_to_bytes: int | None = None) -> DataFrame:
     """One row per file under a folder: ``file_path``, ``modified_at`` and ``content``."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
+    if up_to_bytes:
+        files = files.where(f"length <= {up_to_bytes}")
     return files.selectExpr(
         "path AS file_path", "CAST(modificationTime AS TIMESTAMP_NTZ) AS modified_at", "content"
     )
 
 
-def typed_cell(cell: str, kind: str) -> str:
-    """Give a CSV cell its declared type. Missing markers and unreadable values become null."""
-    if kind == "STRING":
-        return null_if_missing(cell)
-    if kind.startswith("TIMESTAMP"):
-        return f"try_cast({cell} AS {kind})"
-    return parse_number(cell, kind)
-
-
 def _read_csv_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
     cells = scan_csv(spark, path, table.csv_encoding, infer_types=False)
+    if len(cells.inputFiles()) > 1 and _layouts_differ(spark, path):
+        return _read_mixed_layouts(scan_files(spark, path), table)
     present = set(cells.columns)
-    headers = {
-        column: column if column in present and table.header(column) not in present else table.header(column)
-        for column in table.types
-    }
-    _require((headers[column] for column in table.required), present, table, path)
+    _require(map(table.header, table.required), present, table, path)
     return cells.selectExpr(
         *(
-            f"{typed_cell(identifier(header), table.types[column])} AS {identifier(column)}"
-            for column, header in headers.items()
-            if header in present
+            f"{typed_cell(identifier(table.header(column)), kind)} AS {identifier(column)}"
+            for column, kind in table.types.items()
+            if table.header(column) in present
         )
     )
 
 
+def _layouts_differ(spark: SparkSession, folder: str) -> bool:
+    """Compare the headers of the files small enough to be read whole. The scan itself checks the others."""
+    files = scan_files(spark, folder, up_to_bytes=_LARGEST_DELIVERED_FILE)
+    headers = cell_blocks(files, "ISO-8859-1", headers_only=True).selectExpr("map_keys(cells) AS names")
+    return bool(headers.where("size(names) > 0").selectExpr("min(names) <> max(names)").first()[0])
+
+
+def _read_mixed_layouts(files: DataFrame, table: Table) -> DataFrame:
+    unusable = rejected_files(files, table).where("reason <> 'empty'").first()
+    if unusable:
+        raise InputError(f"{table.name}: {unusable.file_path}: {unusable.reason}")
+    return read_records(files, table).selectExpr(*map(identifier, table.required))
+
+
 def _require(needed: Iterable[str], present: Collection[str], table: Table, path: str) -> None:
     missing = [name for name in needed if name not in present]
     if missing:

@@ -10,7 +10,6 @@ import pytest
 from spendcast.models.additive import weekly_additive
 from spendcast.models.base import History, Model, yearly_waves
 from spendcast.models.line import trend_line
-from spendcast.operators.panels import packed_panel
 from spendcast.plans import backtests, baseline, forecasting, model_runs, preparation
 from spendcast.plans.inputs import Purchases
 from spendcast.schema import SERIES
@@ -207,7 +206,7 @@ def test_a_restart_fits_only_unfinished_series(spark, small_dir, result_of, tmp_
         fitted.add(1)
         return line_model.predict(history)
 
-    packed = packed_panel(Purchases.in_folder(spark, small_dir).selected_days(), "weekly")
+    packed = Purchases.in_folder(spark, small_dir).selected()
     run, model = model_runs.ResumableRun(spark, str(tmp_path)), Model("line", counting)
     expected = result_of(model_runs.resume_forecast_run, small_dir)
     assert run.start(packed, model, portions=4, stop_after=1) == 3
@@ -228,12 +227,12 @@ def test_a_restart_fits_only_unfinished_series(spark, small_dir, result_of, tmp_
 
 
 def test_a_vintage_replaces_only_its_own_cutoff(spark, tmp_path):
-    def daily(amount):
+    def history(amount):
         data_dir = write_purchases(tmp_path / f"in{amount}", sunday_lines(date(2024, 3, 31), 80, amount))
-        return Purchases.in_folder(spark, data_dir).daily()
+        return Purchases.in_folder(spark, data_dir).stored_history()
 
     vintages = baseline.ForecastVintages(spark, str(tmp_path / "vintages"))
     february, march = date(2024, 2, 29), date(2024, 3, 31)
     for amount, cutoff in ((1, february), (2, march), (3, february)):
-        vintages.publish(daily(amount), cutoff)
+        vintages.publish(history(amount), cutoff)
     assert dict(vintages.revisions().groupBy("cutoff").sum("predicted").collect()) == {february: 156, march: 104}

@@ -95,18 +95,25 @@ def test_a_rerun_replaces_the_curated_output(spark, tmp_path):
     output = tmp_path / "new" / "curated"
     for count in (3, 1):
         data_dir = write_purchases(tmp_path / f"in{count}", [line("2024-01-01", hotel='Zoë, "B"\nInn')] * count)
-        assert run_ingestion(spark, *purchase_paths(spark, data_dir), output) == str(output)
+        assert run_ingestion(spark, *purchase_paths(spark, data_dir), output.parent) == str(output)
     written = [row for part in output.glob("*.csv") for row in csv.DictReader(part.open(encoding="utf-8", newline=""))]
     assert [row["property_name"] for row in written] == ['Zoë, "B"\nInn']
 
 
-def test_any_cleaned_text_survives_csv(spark):
+def test_a_folder_that_no_job_wrote_is_never_replaced(spark, small_dir, tmp_path):
+    (tmp_path / "curated").mkdir()
+    (tmp_path / "curated" / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        curate_purchases(spark, small_dir, tmp_path)
+    assert (tmp_path / "curated" / "notes.txt").exists()
+
+
+def test_any_cleaned_text_survives_csv(spark, tmp_path):
     pieces = ["", '"', ",", "\n", "\r\n", "\r", "\\", "é", "#", " ", "NA", "null"]
     texts = [None, *sorted({"".join(parts).strip() for parts in itertools.product(pieces, repeat=3)})]
     table = pa.table({"a": texts, "b": texts[::-1], "c": texts})
-    folder = spark.conf.get("spark.checkpoint.dir") + "/csv-texts"
     rows = spark.createDataFrame(table)
-    assert_same_table(read_written_csv(spark, write_csv(rows, folder), rows.schema).toArrow(), table)
+    assert_same_table(read_written_csv(spark, write_csv(rows, str(tmp_path)), rows.schema).toArrow(), table)
 
 
 def test_quarantined_and_accepted_lines_add_up_to_the_input(spark, awkward_dir, tmp_path):

@@ -5,7 +5,6 @@ import re
 import pytest
 
 from spendcast.models.additive import weekly_additive
-from spendcast.operators.panels import packed_panel
 from spendcast.operators.postprocess import monthly_predictions
 from spendcast.plans import baseline, forecasting, insights, model_runs, preparation
 from spendcast.plans.inputs import Purchases
@@ -33,7 +32,7 @@ def matching(operators, pattern):
 
 
 def main_forecast(spark, data_dir):
-    packed = packed_panel(Purchases.in_folder(spark, data_dir).selected_days(), "weekly")
+    packed = Purchases.in_folder(spark, data_dir).selected()
     return monthly_predictions(forecasting.predict_future(packed, weekly_additive()))
 
 

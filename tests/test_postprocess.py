@@ -11,16 +11,17 @@ from tests.support import frame, rows_of
 
 def forecasts(spark, vectors):
     """One series per vector, with weekly predictions from the first Sunday of April 2024."""
-    weeks = [
-        [{"period_end": date(2024, 4, 7) + timedelta(weeks=place), "predicted": float(x)} for place, x in enumerate(vector)]
-        for vector in vectors
-    ]
-    return frame(spark, series=range(len(vectors)), cutoff=[date(2024, 3, 31)] * len(vectors), forecast=weeks)
+    return frame(
+        spark,
+        series=range(len(vectors)),
+        forecast_dates=[[date(2024, 4, 7) + timedelta(weeks=week) for week in range(len(each))] for each in vectors],
+        predicted=[list(map(float, each)) for each in vectors],
+    )
 
 
 def repair(spark, vectors, donors):
     repaired = postprocess.repair_negatives(forecasts(spark, vectors), donors)
-    return [row["predicted"] for row in rows_of(repaired.orderBy("series").select("forecast.predicted"))]
+    return [row["predicted"] for row in rows_of(repaired.orderBy("series").select("predicted"))]
 
 
 def repair_by_definition(values, donors):

@@ -7,12 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from spendcast import schema
-from spendcast.operators.curation import approved_mappings
 from spendcast.plans.ingestion_sql import CURATED_LINES_SQL
 from spendcast.plans.inputs import Purchases
 from spendcast.sources.filesystem import Location
 from spendcast.streaming import scoring, spend, spend_sql
-from spendcast.streaming.feeds import run_to_end, watch_folder
+from spendcast.streaming.feeds import run_to_end, start_appending, watch_folder
 from tests.support import assert_same_table, line, read_rows, rows_of, run_sql, write_parquet, write_purchases, write_tables
 
 
@@ -55,7 +54,7 @@ def test_curation_goes_on_with_the_files_that_arrived_since(spark, awkward_dir,
     for number, part in enumerate((lines[:100], lines[100:])):
         write_parquet(tmp_path / "inbox" / f"{number}.parquet", schema.PURCHASE_LINES, part)
         arriving = watch_folder(spark, tmp_path / "inbox", schema.PURCHASE_LINES)
-        run_to_end(spend.start_curation(arriving, approved_mappings(raw.mapping, raw.categories), str(tmp_path)))
+        run_to_end(start_appending(spend.curate_stream(arriving, raw).drop("exported_at"), str(tmp_path), "curated"))
     assert_same_table(spark.read.parquet(str(tmp_path / "curated")).toArrow(), run_sql(CURATED_LINES_SQL, awkward_dir))
 
 
@@ -72,7 +71,7 @@ def test_alerts_are_raised_and_withdrawn(spark, tmp_path):
     for number, (lines, crossed_on) in enumerate(steps):
         write_parquet(tmp_path / "inbox" / f"{number}.parquet", schema.PURCHASE_LINES, lines)
         arriving = watch_folder(spark, tmp_path / "inbox", schema.PURCHASE_LINES)
-        run_to_end(alerts.start(arriving, approved_mappings(raw.mapping, raw.categories)))
+        run_to_end(alerts.start(spend.curate_stream(arriving, raw)))
         assert [row["crossed_on"] for row in rows_of(alerts.read())] == crossed_on
 
 
