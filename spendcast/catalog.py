@@ -50,6 +50,7 @@ _JOBS = (
     baseline.publish_forecast_vintages,
     forecasting.forecast_spend,
     forecasting.forecast_actuals,
+    forecasting.forecast_by_level,
     forecasting.forecast_complete_months,
     forecasting.forecast_weekly_additive,
     forecasting.forecast_weekly_intervals,
@@ -64,9 +65,11 @@ _JOBS = (
     backtests.backtest_baselines,
     backtests.choose_model_per_series,
     backtests.backtest_additive,
+    backtests.recommend_model_routes,
     mapping_upkeep.unmapped_items,
     mapping_upkeep.mapping_conflicts,
     mapping_upkeep.suggest_name_fixes,
+    mapping_upkeep.suggest_encoding_fixes,
     mapping_upkeep.suggest_item_mappings,
     mapping_upkeep.predict_item_category,
     mapping_upkeep.resolve_mapping_chains,
@@ -77,9 +80,12 @@ _JOBS = (
     audits.reconcile_spend,
     audits.category_reassignments,
     audits.repeated_lines,
+    audits.cancelled_lines,
+    audits.spend_spikes,
     audits.split_series_ids,
     audits.series_id_collisions,
     insights.forecast_coverage,
+    insights.estimate_late_spend,
     insights.selection_history,
     insights.demand_patterns,
     insights.top_items_by_cost_center,
@@ -88,6 +94,7 @@ _JOBS = (
     insights.approx_amount_quantiles,
     features.fit_preprocessor,
     features.prepare_features,
+    features.feature_matrix,
     features.impute_features,
     features.unseen_categories,
     features.apply_saved_preprocessor,

@@ -30,6 +30,8 @@ MISSING_MARKERS = (
     "-1.#QNAN",
 )
 
+_MISDECODED = r"[\xC2\xC3][\x80-\xBF]"
+
 
 def strip(text: str) -> str:
     """Remove outer white space, including tabs, line breaks and no-break spaces.
@@ -83,6 +85,18 @@ def words(text: str, min_letters: int = 3) -> str:
     return rf"sort_array(array_distinct(regexp_extract_all({text}, r'\p{{L}}{{{min_letters},}}+', 0)))"
 
 
+def looks_misdecoded(text: str) -> str:
+    """Whether the text holds the two UTF-8 bytes of an accented character as two Latin-1 characters."""
+    return f"({text} RLIKE r'{_MISDECODED}')"
+
+
+def repair_decoding(text: str) -> str:
+    """Turn each such pair back into its character and leave the rest of the text as it is."""
+    pieces = f"regexp_extract_all({text}, r'(?s){_MISDECODED}|.', 0)"
+    repaired = "IF(length(piece) = 2, decode(encode(piece, 'ISO-8859-1'), 'UTF-8'), piece)"
+    return f"array_join(transform({pieces}, piece -> {repaired}), '')"
+
+
 def single_line(text: str) -> str:
     r"""Escape backslashes and line breaks as ``\\``, ``\n`` and ``\r``, so a value fills one line."""
     for character, escape in (("\\", r"\\"), ("\n", r"\n"), ("\r", r"\r")):

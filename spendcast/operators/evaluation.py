@@ -24,6 +24,8 @@ def series_at_origin(history: SpendHistory, test_months: int = TEST_MONTHS) -> D
     ``known`` holds the spend of the twelve months up to that origin and ``actuals`` that of the test
     months after it, with 0 for months before a series began.
     """
+    if not 1 <= test_months <= _KNOWN_MONTHS:
+        raise ValueError(f"forecasts can be tested on 1 to {_KNOWN_MONTHS} months, not {test_months}")
 
     def spend(first: int, last: int) -> str:
         """The months from ``first`` to ``last``, counted back from the latest."""
@@ -37,17 +39,18 @@ def series_at_origin(history: SpendHistory, test_months: int = TEST_MONTHS) -> D
     return select_forecastable(replace(history, series=marked.drop("monthly")).as_of(origin))
 
 
-def score_baselines(series: DataFrame, test_months: int = TEST_MONTHS) -> DataFrame:
-    """Give ``scores``: each baseline's ``abs_error``, ``model_name``, ``actual`` and ``predicted``, best first."""
-    if not 1 <= test_months <= _KNOWN_MONTHS:
-        raise ValueError(f"the year-ago baseline can be tested on 1 to {_KNOWN_MONTHS} months")
+def score_baselines(series: DataFrame) -> DataFrame:
+    """Score the baselines on ``series_at_origin``.
+
+    ``scores`` holds each one's ``abs_error``, ``model_name``, ``actual`` and ``predicted``, best first.
+    """
 
     def mean_of_last(months: int) -> str:
         mean = money(f"round({_sum(f'slice(known, -{months}, {months})')} / {months}, 2)")
-        return f"array_repeat({mean}, {test_months})"
+        return f"array_repeat({mean}, size(actuals))"
 
     guesses = {
-        "year_ago": f"slice(known, 1, {test_months})",
+        "year_ago": "slice(known, 1, size(actuals))",
         "last_month": mean_of_last(1),
         "mean_3": mean_of_last(3),
         "mean_12": mean_of_last(12),

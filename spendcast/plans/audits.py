@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.functions.amounts import money, total
+from spendcast.functions.arrays import let
 from spendcast.functions.dates import month_difference, month_end, parse_date
 from spendcast.functions.series_ids import UNIQUE_ID, series_name, split_series_key
 from spendcast.functions.sql import date_literal, identifiers, named
@@ -130,6 +131,36 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def cancelled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find purchases that a credit note of the same amount cancels on the same day.
+
+    They add no spend, but their day counts as a purchase day and can get a series selected.
+    """
+    dated = Purchases.in_folder(spark, data_dir).dated().where("gross_amount <> 0")
+    sides = (f"count(booking_date) FILTER (WHERE gross_amount {sign} 0)" for sign in "<>")
+    return (
+        dated.groupBy(*SERIES, "item_name", "booking_date", *named(amount="abs(gross_amount)"))
+        .agg(*named(cancelled_count=f"least({', '.join(sides)})"))
+        .where("cancelled_count > 0")
+    )
+
+
+def spend_spikes(spark: SparkSession, data_dir: str, factor: int = 25) -> DataFrame:
+    """List the days on which a selected series spent at least ``factor`` times its usual amount.
+
+    These are mostly keying errors, and a single one bends a forecast. The usual amount is the lower median
+    of the series' days with positive spend.
+    """
+    spikes = let(
+        f"""filter(
+            zip_with(dates, amounts, (booking_date, gross_amount) -> struct(booking_date, gross_amount, usual_amount)),
+            day -> day.gross_amount >= {int(factor)} * usual_amount)""",
+        bought="sort_array(filter(amounts, amount -> amount > 0))",
+        usual_amount="get(bought, (size(bought) - 1) DIV 2)",
+    )
+    return Purchases.in_folder(spark, data_dir).selected().selectExpr(*SERIES, f"inline({spikes})")
+
+
 def split_series_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the four names from the series ids in the route lists; they are null where that is not possible."""
     ids = load_table(spark, data_dir, MODEL_ROUTES).where("unique_id IS NOT NULL")

@@ -9,6 +9,7 @@ from spendcast.plans.inputs_sql import (
     PANEL_STEPS,
     SERIES_STEPS,
     UNIQUE_ID,
+    counted,
     plain_id,
     stripped,
     summed,
@@ -63,6 +64,19 @@ SELECT {LINE}, count(*) AS copies, count(DISTINCT exported_at) AS export_count,
 FROM lines GROUP BY {LINE} HAVING count(*) > 1
 """
 
+CANCELLED_LINES_SQL = f"""{SERIES_STEPS}
+SELECT {KEYS}, item_name, booking_date, abs(gross_amount) AS amount,
+    least({counted("gross_amount > 0")}, {counted("gross_amount < 0")}) AS cancelled_count
+FROM dated GROUP BY ALL HAVING cancelled_count > 0
+"""
+
+SPEND_SPIKES_SQL = f"""{SERIES_STEPS}
+SELECT {KEYS}, booking_date, gross_amount,
+    quantile_disc(gross_amount, 0.5) OVER (PARTITION BY {KEYS}) AS usual_amount
+FROM daily JOIN judged USING ({KEYS}) WHERE selected AND gross_amount > 0
+QUALIFY gross_amount >= 25 * usual_amount
+"""
+
 SPLIT_IDS_SQL = f"""
 WITH ids AS (
     SELECT DISTINCT {stripped("unique_id")} AS id FROM model_routes WHERE unique_id IS NOT NULL

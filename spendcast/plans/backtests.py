@@ -9,27 +9,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.functions.dates import month_difference
 from spendcast.functions.series_ids import UNIQUE_ID
-from spendcast.functions.sql import with_columns
+from spendcast.functions.sql import named, with_columns
 from spendcast.models.additive import weekly_additive
 from spendcast.models.base import Model
 from spendcast.operators.evaluation import TEST_MONTHS, best_baselines, score_baselines, series_at_origin
+from spendcast.operators.joins import union_results
 from spendcast.operators.postprocess import monthly_predictions
-from spendcast.operators.series import SpendHistory
 from spendcast.plans.forecasting import predict_future
 from spendcast.plans.inputs import Purchases
+from spendcast.plans.model_runs import routable_models
 from spendcast.schema import SERIES
 from spendcast.sources.sinks import write_csv, write_table
-from spendcast.sources.staging import output_folder
+from spendcast.sources.staging import output_folder, stage
 
 
-def _scored_series(spark: SparkSession, data_dir: str, test_months: int) -> DataFrame:
-    history = Purchases.in_folder(spark, data_dir).stored_history()
-    return score_baselines(series_at_origin(history, test_months), test_months)
+def _tested_series(spark: SparkSession, data_dir: str, test_months: int) -> DataFrame:
+    return series_at_origin(Purchases.in_folder(spark, data_dir).stored_history(), test_months)
 
 
 def backtest_baselines(spark: SparkSession, data_dir: str, test_months: int = TEST_MONTHS) -> DataFrame:
     """Measure four simple forecasts on each series, as the yardstick for learned models."""
-    scores = _scored_series(spark, data_dir, test_months).selectExpr(*SERIES, "inline_outer(scores)")
+    scores = score_baselines(_tested_series(spark, data_dir, test_months)).selectExpr(*SERIES, "inline_outer(scores)")
     return scores.selectExpr(*SERIES, "model_name", "actual", "predicted", "abs_error")
 
 
@@ -37,25 +37,46 @@ def choose_model_per_series(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, test_months: int = TEST_MONTHS
 ) -> DataFrame:
     """Pick for each series the baseline with the least backtest error; write one CSV id list per model."""
-    best = best_baselines(_scored_series(spark, data_dir, test_months).selectExpr("*", UNIQUE_ID))
+    best = best_baselines(score_baselines(_tested_series(spark, data_dir, test_months)).selectExpr("*", UNIQUE_ID))
     folder = output_folder(spark, output_dir, "choose_model_per_series")
     choices = write_table(best, f"{folder}/choices")
     write_csv(choices.select("unique_id", "model_name"), f"{folder}/id_lists", partition_by="model_name")
     return choices
 
 
-def run_backtest(history: SpendHistory, model: Model, test_months: int = TEST_MONTHS) -> DataFrame:
-    """Forecast with only the lines up to the origin, and put each test month beside its actual spend."""
-    fits = predict_future(series_at_origin(history, test_months), model, keep=["actuals"])
-    months = monthly_predictions(fits, [*SERIES, "cutoff", "actuals"])
+def run_backtest(tested: DataFrame, model: Model) -> DataFrame:
+    """Forecast the series of ``series_at_origin``, and put each test month beside its actual spend."""
+    fits = predict_future(tested, model, keep=["actuals"])
+    months = monthly_predictions(fits, [*SERIES, "model_name", "cutoff", "actuals"])
     return (
         with_columns(months, horizon=month_difference("month_end", "cutoff"))
-        .where(f"horizon <= {test_months}")
-        .selectExpr(*SERIES, "month_end", "horizon", "element_at(actuals, horizon) AS actual", "predicted")
+        .selectExpr(*SERIES, "model_name", "month_end", "horizon", "get(actuals, horizon - 1) AS actual", "predicted")
+        .where("actual IS NOT NULL")
         .selectExpr("*", "abs(double(actual) - predicted) AS abs_error")
     )
 
 
 def backtest_additive(spark: SparkSession, data_dir: str, test_months: int = TEST_MONTHS) -> DataFrame:
     """Test the main forecast month by month, using only lines from before the test months."""
-    return run_backtest(Purchases.in_folder(spark, data_dir).stored_history(), weekly_additive(), test_months)
+    return run_backtest(_tested_series(spark, data_dir, test_months), weekly_additive()).drop("model_name")
+
+
+def recommend_model_routes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, test_months: int = TEST_MONTHS
+) -> DataFrame:
+    """Backtest every routable model on every series, and recommend the one with the least error.
+
+    ``main_model_error`` is that of the main forecast, for comparison. Writes ``model_routes.parquet``, which
+    can take the place of the hand-kept lists in ``forecast_by_route``.
+    """
+    tested = stage(_tested_series(spark, data_dir, test_months))
+    months = union_results(run_backtest(tested, model) for model in routable_models())
+    errors = months.groupBy(*SERIES, "model_name").agg(*named(error="round(sum(abs_error), 6)"))
+    ranked = errors.groupBy(*SERIES).agg(
+        *named(
+            best="min(struct(error, model_name))",
+            main_model_error=f"max(error) FILTER (WHERE model_name = '{weekly_additive().name}')",
+        )
+    )
+    routes = ranked.selectExpr(*SERIES, UNIQUE_ID, "best.model_name", "best.error AS abs_error", "main_model_error")
+    return write_table(routes, f"{output_folder(spark, output_dir, 'recommend_model_routes')}/model_routes.parquet")

@@ -96,6 +96,12 @@ def prepare_features(spark: SparkSession, data_dir: str, output_dir: str | None
     return run_feature_preparation(spark, *paths, output_folder(spark, output_dir, "prepare_features")).rows
 
 
+def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give the prepared records as matrix rows with the target last, for learners that take one array."""
+    rows = preprocessing.assemble_with_target(prepare_features(spark, data_dir, output_dir), EXAM_TARGET)
+    return rows.select("split_name", "row_id", "matrix_row")
+
+
 def impute_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing exam values with the training median or commonest level, keeping the records readable."""
     train, test = _exam_tables(spark, data_dir)

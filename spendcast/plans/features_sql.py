@@ -62,6 +62,10 @@ FEATURE_STATISTICS_SQL = f"{FEATURE_STEPS} SELECT * FROM fitted"
 
 FEATURE_VECTORS_SQL = f"{FEATURE_STEPS} SELECT * FROM vectors"
 
+FEATURE_MATRIX_SQL = f"""{FEATURE_STEPS}
+SELECT split_name, row_id, list_append(features, math_score) AS matrix_row FROM vectors
+"""
+
 UNSEEN_LEVELS_SQL = f"""{FEATURE_STEPS}
 SELECT column_name, filled AS level, count(*) AS row_count, min(row_id) AS first_row_id FROM unseen GROUP BY ALL
 """

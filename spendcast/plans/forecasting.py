@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.functions.amounts import clip_at_zero
 from spendcast.functions.series_ids import UNIQUE_ID
-from spendcast.functions.sql import literal, named
+from spendcast.functions.sql import literal, with_columns
 from spendcast.models.additive import monthly_additive, weekly_additive, weekly_intervals
 from spendcast.models.base import HORIZON_MONTHS, HORIZON_WEEKS, Model
 from spendcast.models.boosted import daily_boosted
@@ -24,7 +24,7 @@ from spendcast.operators.postprocess import (
     repair_negatives,
     sum_by_month,
 )
-from spendcast.operators.series import SpendHistory, select_forecastable, shift_month_end
+from spendcast.operators.series import SpendHistory, select_forecastable, shift_month_end, store_history
 from spendcast.plans.inputs import Purchases
 from spendcast.plans.preparation import write_id_lists, write_undated_lines
 from spendcast.schema import SERIES
@@ -121,6 +121,24 @@ def forecast_spend(
     return predictions.selectExpr(*SERIES, "unique_id", "month_end", "periods AS sundays", "predicted")
 
 
+def forecast_by_level(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    level: Sequence[str] = ("property_name", "category_standard"),
+) -> DataFrame:
+    """Run the main job on coarser series, so that a budget also covers items too rare to forecast alone.
+
+    ``level`` names the series columns to keep. In ids and written outputs the others read ``all``.
+    """
+    if not set(level) <= set(SERIES):
+        raise ValueError(f"a level is made of the columns {', '.join(SERIES)}")
+    pooled = {name: "'all'" for name in SERIES if name not in level}
+    history = store_history(with_columns(Purchases.in_folder(spark, data_dir).curated(), **pooled))
+    forecast = run_forecast(history, weekly_additive(), output_folder(spark, output_dir, "forecast_by_level"))
+    return forecast.predictions.selectExpr(*level, "month_end", "periods AS sundays", "predicted")
+
+
 def forecast_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the monthly actual spend that is reported beside the forecasts, without fitting anything.
 

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.functions.amounts import share, total
 from spendcast.functions.arrays import let
 from spendcast.functions.dates import month_end, month_end_of_number, month_number
-from spendcast.functions.sql import identifiers, named, over, with_columns
+from spendcast.functions.sql import date_literal, identifiers, literals, named, over, with_columns
 from spendcast.operators.clustering import cluster_points
+from spendcast.operators.curation import ingest
 from spendcast.operators.panels import panel_length, resample
-from spendcast.operators.series import MIN_DAYS, STALE_MONTHS, is_forecastable, series_profile, with_cutoff
+from spendcast.operators.series import MIN_DAYS, STALE_MONTHS, date_lines, is_forecastable, series_profile, with_cutoff
 from spendcast.plans.inputs import Purchases
 from spendcast.schema import SERIES
-from spendcast.sources.staging import stage
+from spendcast.sources.staging import stage, stage_and_measure
 
 # The limits of Syntetos, Boylan and Croston, "On the categorization of demand patterns" (2005).
 INTERMITTENT_FROM_INTERVAL = 1.32
@@ -45,6 +48,36 @@ def forecast_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def estimate_late_spend(spark: SparkSession, data_dir: str, settled_after_days: int = 180) -> DataFrame:
+    """Estimate per property how much spend of the open months has not been exported yet, for accruals.
+
+    Days older than ``settled_after_days`` at the latest export show what share of a day's lines arrives
+    within each number of days. The spend of each younger day is scaled up by the share for its age.
+    """
+    delay = f"least(greatest(datediff(date(exported_at), booking_date), 0), {int(settled_after_days)})"
+    purchases = Purchases.in_folder(spark, data_dir)
+    dated = date_lines(ingest(purchases.lines, purchases.mapping, purchases.categories))
+    arrivals = dated.groupBy("property_name", "booking_date", *named(delay=delay)).agg(
+        *named(lines="count(booking_date)", amount=total("gross_amount"), exported_on="max(date(exported_at))")
+    )
+    arrivals, figures = stage_and_measure(arrivals.where("lines > 0"), today="max(greatest(exported_on, booking_date))")
+    aged = with_columns(arrivals, age=f"datediff({date_literal(figures['today'])}, booking_date)")
+
+    settled = dict(aged.where(f"age >= {int(settled_after_days)}").groupBy("delay").sum("lines").collect())
+    arrived = list(itertools.accumulate(settled.get(days, 0) for days in range(settled_after_days + 1)))
+    still_due = literals(arrived[-1] / lines - 1 if lines else 0.0 for lines in arrived)
+    return (
+        aged.groupBy("property_name", *named(month_end=month_end("booking_date")))
+        .agg(
+            *named(
+                booked_amount=total("amount"),
+                expected_late_amount=f"sum(double(amount) * coalesce(get(array({still_due}), age), 0D))",
+            )
+        )
+        .where(f"datediff({date_literal(figures['today'])}, month_end) < {int(settled_after_days)}")
+    )
+
+
 def selection_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the selection at every past month end, to show when each series entered or left the forecast.
 

@@ -22,6 +22,22 @@ SELECT *, CASE WHEN sum(gross_amount) OVER property > 0
 FROM statuses WINDOW property AS (PARTITION BY property_name)
 """
 
+LATE_SPEND_SQL = f"""{SERIES_STEPS}, aged AS (
+    SELECT property_name, gross_amount, last_day(booking_date) AS month_end,
+        max(greatest(CAST(exported_at AS DATE), booking_date)) OVER () AS today, today - booking_date AS age,
+        coalesce(CAST(exported_at AS DATE) - booking_date, 0) AS delay
+    FROM dated
+), delays AS (
+    SELECT delay, count(*) AS line_count FROM aged WHERE age >= 180 GROUP BY delay
+), completeness AS (
+    SELECT age, sum(line_count) / (SELECT sum(line_count) FROM delays) AS arrived
+    FROM range(180) AS ages (age) JOIN delays ON delay <= age GROUP BY age
+)
+SELECT property_name, month_end, {summed("gross_amount")} AS booked_amount,
+    coalesce(sum(gross_amount / arrived - gross_amount), 0) AS expected_late_amount
+FROM aged LEFT JOIN completeness USING (age) WHERE today - month_end < 180 GROUP BY ALL
+"""
+
 SELECTION_HISTORY_SQL = f"""{SERIES_STEPS}, replay AS (
     SELECT {KEYS}, month_end, count(*) AS no_of_days,
         CAST(datediff('month', max(booking_date), month_end) AS INT) AS months_difference

@@ -8,7 +8,7 @@ from spendcast.functions.amounts import money, total
 from spendcast.functions.dates import parse_date
 from spendcast.functions.series_ids import series_name
 from spendcast.functions.sql import named
-from spendcast.functions.text import lower_name
+from spendcast.functions.text import looks_misdecoded, lower_name, repair_decoding
 from spendcast.operators.cleaning import IS_ACTIVE, clean_lines, clean_mapping
 from spendcast.operators.curation import active_mappings, apply_revisions, approved_mappings, name_standing
 from spendcast.operators.edit_distance import near_names
@@ -117,6 +117,24 @@ def suggest_name_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def suggest_encoding_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find unknown item names that are mapped names garbled by reading UTF-8 as Latin-1.
+
+    Each garbled accent is two edits, so ``suggest_name_fixes`` misses names with more than one. The first two
+    columns are ready to be added to the name fixes.
+    """
+    garbled = load_table(spark, data_dir, PURCHASE_LINES).where(looks_misdecoded("item_name"))
+    spellings = garbled.groupBy("item_name").agg(*named(lines="count(*)", amount="sum(gross_amount)"))
+    fixes = (
+        spellings.selectExpr("*", f"{repair_decoding('item_name')} AS repaired")
+        .groupBy(*named(wrong_name=lower_name("item_name"), right_name=lower_name("repaired")))
+        .agg(*named(line_count="sum(lines)", gross_amount=total("amount")))
+    )
+    known = clean_mapping(load_table(spark, data_dir, ITEM_MAPPING)).select("item_name").distinct()
+    mappable = fixes.join(known.toDF("right_name"), "right_name", "left_semi")
+    return mappable.join(known.toDF("wrong_name"), "wrong_name", "left_anti")
+
+
 def suggest_item_mappings(spark: SparkSession, data_dir: str, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """Propose a standard item for each unknown name, from the mapped name with the most similar words."""
     mapping = load_table(spark, data_dir, ITEM_MAPPING)

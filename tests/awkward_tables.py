@@ -90,6 +90,8 @@ def _purchase_lines(chance: random.Random) -> list[dict]:
         lines += [booked(day, 5, hotel=hotel, centre=centre) for day in chance.sample(every_day[-200:], 15)]
     lines += [line(text, 7, hotel=hotel) for text in UNREADABLE_DATES for hotel in ("Inn", "Never_dated")]
     lines += [booked(date(2021, 2, 1), "9999999999999999.99", hotel="Keying error")] * 3
+    lines += [booked(LAST_DAY, amount, hotel="Late start") for amount in (7, 7, 7, -7, -7, 96)]
+    lines += [booked(LAST_DAY, 2, item) for item in ("CrÃ¨me", "CRÃ\x88ME\xa0", "ThÃ©")]
     lines += [dict.fromkeys(lines[0])] * 2 + chance.sample(lines, 60)
     chance.shuffle(lines)
     return lines

@@ -164,6 +164,23 @@ def test_additive_backtest_covers_the_series_and_spend_of_the_baselines(table_of
     pd.testing.assert_series_equal(months.groupby(KEYS).actual.sum(), expected)
 
 
+def test_recommended_routes_beat_or_equal_the_main_model(table_of):
+    routes = table_of(backtests.recommend_model_routes).set_index(KEYS).sort_index()
+    main_errors = table_of(backtests.backtest_additive).groupby(KEYS).abs_error.sum()
+    pd.testing.assert_series_equal(routes.main_model_error, main_errors, check_names=False, atol=1e-5)
+    assert (routes.abs_error <= routes.main_model_error).all()
+    assert set(routes.model_name) == {model.name for model in model_runs.routable_models()}
+
+
+def test_items_too_rare_alone_are_forecast_at_a_coarser_level(spark, tmp_path):
+    lines = [{**row, "cost_center_name": f"Bar {week}"} for week, row in enumerate(sunday_lines(date(2023, 6, 25), 60))]
+    data_dir = write_purchases(tmp_path, lines)
+    assert forecasting.forecast_spend(spark, data_dir).count() == 0
+    months = rows_of(forecasting.forecast_by_level(spark, data_dir))
+    assert {(row["property_name"], row["category_standard"]) for row in months} == {("Inn", "Food")}
+    assert sum(row["predicted"] for row in months) == 5200
+
+
 def test_a_backtest_never_sees_the_test_months(spark, tmp_path):
     lines = [*sunday_lines(date(2024, 1, 28), 60), line("2024-03-15", 7777), line("2024-08-01")]
     months = rows_of(backtests.backtest_additive(spark, write_purchases(tmp_path, lines)).orderBy("horizon"))
