@@ -32,7 +32,7 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder that holds the input tables")
-        command.add_argument("--result", help="store the returned table in this new Parquet folder instead of showing it")
+        command.add_argument("--result", help="store the returned table in this new Parquet folder")
         command.add_argument("--local", action="store_true", help="use a session tuned for one machine")
         _add_job_options(command, job)
     return parser

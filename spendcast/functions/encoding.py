@@ -24,10 +24,11 @@ def standardize(number: str, center: float, scale: float) -> str:
 
 
 def one_hot_encode(level: str, levels: Sequence[str], scales: Sequence[float] | None = None) -> str:
-    """An array with one indicator for each of ``levels``, among which ``level`` must be.
+    """An array with one indicator for each of ``levels``.
 
-    ``scales`` divides the indicators without centring them, so their zeros stay zero.
+    ``scales`` divides the indicators without centring them, so their zeros stay zero. The levels are data
+    to a single loop: spelled out as code, a few dozen make a method too large for the JVM to compile.
     """
-    place = f"int(array_position(array({literals(levels)}), {level}))"
-    height = f"element_at(array({literals(1 / scale for scale in scales)}), {place})" if scales else "1D"
-    return f"array_insert(array_repeat(0D, {len(levels) - 1}), {place}, {height})"
+    heights = [1 / scale for scale in scales] if scales else [1.0] * len(levels)
+    indicator = f"(_level, _height) -> IF(_level = {level}, _height, 0D)"
+    return f"zip_with(array({literals(levels)}), array({literals(heights)}), {indicator})"

@@ -8,7 +8,8 @@ from spendcast.models.base import HORIZON_MONTHS, History, Model, future_month_e
 
 # A leaf is shrunk as if it held this many more days of no effect.
 _LEAF_PRIOR_DAYS = 30.0
-_LEVEL_EVERY_MONTHS = 3
+# The level may change every quarter, this many months before the cut-off.
+_LEVEL_CHANGES = np.arange(3, 181, 3)
 
 
 def daily_boosted(
@@ -44,7 +45,7 @@ def _questions(month: np.ndarray, weekday: np.ndarray, last_month: int) -> np.nd
     splits = [
         weekday[:, None] == np.arange(7),
         weekday[:, None] >= np.arange(4, 6),
-        month[:, None] > np.arange(last_month - _LEVEL_EVERY_MONTHS, month[0], -_LEVEL_EVERY_MONTHS),
+        last_month - month[:, None] < _LEVEL_CHANGES[_LEVEL_CHANGES < last_month - month[0]],
     ]
     if last_month - month[0] > 12:
         months_since = (month[:, None] - np.arange(12)) % 12

@@ -7,6 +7,8 @@ import numpy as np
 from spendcast.models.base import DAYS_PER_YEAR, HORIZON_WEEKS, History, Model, future_calendar, yearly_waves
 
 _LEVEL_EVERY_DAYS = 182
+# Weeks older than this many levels share the oldest, so a stray ancient date cannot inflate the model.
+_MOST_LEVELS = 30
 _FOURIER_PAIRS = 2
 _RIDGE = 2.0
 _MOST_STEPS = 50
@@ -42,7 +44,7 @@ def _calendar_features(sundays: np.ndarray, history_end: np.datetime64) -> np.nd
     The future keeps the last level, because a slope inside a logarithm would run away.
     """
     age = np.maximum((history_end - sundays).astype(float), 0.0)
-    half_years = age / _LEVEL_EVERY_DAYS
+    half_years = np.minimum(age / _LEVEL_EVERY_DAYS, _MOST_LEVELS)
     levels = np.maximum(1 - np.abs(half_years[:, None] - np.arange(np.ceil(half_years[0]) + 1)), 0.0)
     season = yearly_waves(sundays, _FOURIER_PAIRS if age[0] >= DAYS_PER_YEAR else 0)
 

@@ -65,8 +65,8 @@ def _step(rows: DataFrame, centres: list[Point], before: list[Point], dimensions
     """
     mean = ", ".join(f"double(avg(CAST(point[{axis}] AS DECIMAL(24, 18))))" for axis in range(dimensions))
     assigned = rows.selectExpr("point", f"{_nearest(centres)} AS cluster_id", f"{_nearest(before)} AS earlier_id")
-    found = assigned.groupBy("cluster_id").agg(*named(mean=f"array({mean})", moves="count_if(cluster_id <> earlier_id)"))
-    summaries = sorted(found.collect())
+    figures = named(mean=f"array({mean})", moves="count_if(cluster_id <> earlier_id)")
+    summaries = sorted(assigned.groupBy("cluster_id").agg(*figures).collect())
     return [summary.mean for summary in summaries], sum(summary.moves for summary in summaries)
 
 

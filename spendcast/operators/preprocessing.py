@@ -105,7 +105,7 @@ def apply_preprocessor(
     An unseen level is never encoded as zeros. With ``reject`` its row gets null features, and with
     ``error`` the query fails on it.
     """
-    blocks, checks = ["CAST(array() AS ARRAY<DOUBLE>)"], [f"CAST(array() AS {UNSEEN_TYPE})"]
+    blocks, checks = ["CAST(array() AS ARRAY<DOUBLE>)"], []
     for name, features in fitted.by_column().items():
         first, value = features[0], _filled(features[0])
         if first.level is None:
@@ -113,10 +113,11 @@ def apply_preprocessor(
             continue
         levels = [each.level for each in features]
         blocks.append(one_hot_encode(value, levels, scales=[each.scale for each in features]))
-        report = f"array(struct({literal(name)} AS column_name, {value} AS level))"
-        checks.append(f"IF({value} IN ({literals(levels)}), array(), {report})")
+        stranger = f"IF({value} IN ({literals(levels)}), NULL, {value})"
+        checks.append(f"struct({literal(name)} AS column_name, {stranger} AS level)")
     refusal = {"reject": "NULL", "error": "raise_error(concat('unseen levels: ', to_json(unseen)))"}[unknown]
-    checked = with_columns(rows, unseen=f"concat({', '.join(checks)})")
+    cells = f"CAST(array({', '.join(checks)}) AS {UNSEEN_TYPE})"
+    checked = with_columns(rows, unseen=f"filter({cells}, cell -> cell.level IS NOT NULL)")
     return with_columns(checked, features=f"IF(size(unseen) = 0, concat({', '.join(blocks)}), {refusal})")
 
 

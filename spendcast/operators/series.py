@@ -13,7 +13,7 @@ from __future__ import annotations
 import calendar
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import MAXYEAR, MINYEAR, date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -141,8 +141,9 @@ def store_changes(curated: DataFrame, date_formats: Sequence[str] = ()) -> Daily
 
 
 def shift_month_end(day: date, months: int = 0) -> date:
-    """The last day of the month that lies ``months`` after the day's."""
-    year, month = divmod(day.year * 12 + day.month - 1 + months, 12)
+    """The last day of the month that lies ``months`` after the day's, or of the calendar's first or last."""
+    shifted = day.year * 12 + day.month - 1 + months
+    year, month = divmod(min(max(shifted, MINYEAR * 12), MAXYEAR * 12 + 11), 12)
     return date(year, month + 1, calendar.monthrange(year, month + 1)[1])
 
 

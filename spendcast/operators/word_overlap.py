@@ -9,17 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from spendcast.functions.sql import named
+from spendcast.functions.sql import named, with_columns
 from spendcast.functions.text import words
 from spendcast.operators.joins import join_lookup
+from spendcast.sources.sinks import concurrently
 from spendcast.sources.staging import stage
 
 MIN_SIMILARITY = 0.5
 SHORT_NAME_WORDS = 8
 RARE_UP_TO_NAMES = 100
 
-_SMALLEST = "min(struct(size(words) AS word_count, name, words))"
-
 
 def best_word_match(
     names: DataFrame,
@@ -31,78 +30,104 @@ def best_word_match(
     """``name``, ``similar_name`` and ``similarity`` for each name with a candidate similar enough.
 
     Both inputs hold distinct values of ``name``. Similarity is shared words over the words in either.
+
+    Short names meet through the subsets of their words. A long name has too many subsets, so pairs with
+    one meet through single words, rarest first; a common word is tried only while it could still beat
+    the best match found.
     """
     both = names.selectExpr("name", "false AS is_candidate").unionByName(
         candidates.selectExpr("name", "true AS is_candidate")
     )
-    worded = stage(both.selectExpr("*", f"{words('name')} AS words")).where("size(words) > 0")
-
-    def sides(condition: str) -> tuple[DataFrame, DataFrame]:
-        rows = worded.where(condition)
-        return rows.where("NOT is_candidate"), rows.where("is_candidate")
-
-    # A pair with one long name needs at least this many words in the other.
-    long_pair_words = (short_name_words + 1) * min_similarity
-    pairs = _pairs_by_subset(*sides(f"size(words) <= {short_name_words}"), min_similarity).unionByName(
-        _pairs_by_rare_word(
-            *sides(f"size(words) >= {long_pair_words}"), min_similarity, short_name_words, rare_up_to_names
-        )
+    worded = stage(with_columns(both, words=words("name"))).where("size(words) > 0")
+    long_from = short_name_words + 1
+    by_subset, (probes, listings) = concurrently(
+        names.sparkSession,
+        lambda: _match_by_subset(worded.where(f"size(words) < {long_from}"), min_similarity),
+        lambda: _word_index(worded.where(f"size(words) >= {long_from * min_similarity}"), long_from, rare_up_to_names),
     )
-    scored = pairs.selectExpr("*", "size(array_intersect(words, candidate.words)) AS shared").selectExpr(
-        "name", "candidate.name AS similar_name", "shared / (size(words) + candidate.word_count - shared) AS similarity"
+
+    probes = probes.where(f"ceiling >= {min_similarity}D")
+    by_rare_word = _match_by_word(probes.where(f"uses <= {rare_up_to_names}"), listings)
+    found = stage(_best(by_subset.unionByName(by_rare_word)))
+    hopeful = (
+        probes.where(f"uses > {rare_up_to_names}")
+        .join(found.selectExpr("name", "similarity AS to_beat"), "name", "left")
+        .where("ceiling > coalesce(to_beat, 0)")
     )
-    best = scored.groupBy("name").agg(*named(best="min(struct(-similarity AS rank, similar_name, similarity))"))
-    return best.selectExpr("name", "best.similar_name", "best.similarity").where(f"similarity >= {min_similarity}D")
+    best = _best(found.unionByName(_match_by_word(hopeful, listings)))
+    return best.where(f"similarity >= {min_similarity}D")
 
 
-def _pairs_by_subset(names: DataFrame, candidates: DataFrame, min_similarity: float) -> DataFrame:
-    """Short names: every large enough subset of a name's words finds the smallest candidate that has it."""
+def _best(matches: DataFrame) -> DataFrame:
+    best = matches.groupBy("name").agg(*named(best="min(struct(-similarity AS rank, similar_name, similarity))"))
+    return best.selectExpr("name", "best.similar_name", "best.similarity")
 
-    def subsets(rows: DataFrame) -> DataFrame:
-        chosen = "filter(words, (word, place) -> bit_get(mask, place) = 1)"
-        return (
-            rows.selectExpr("name", "words", "explode(sequence(1, shiftleft(1, size(words)) - 1)) AS mask")
-            .where(f"bit_count(mask) >= {min_similarity} * size(words)")
-            .selectExpr("name", "words", f"array_join({chosen}, ' ') AS subset")
-        )
 
-    smallest = subsets(candidates).groupBy("subset").agg(*named(candidate=_SMALLEST))
-    return join_lookup(subsets(names), stage(smallest), "subset", ["name"]).select("name", "words", "candidate")
+def _scored(pairs: DataFrame, shared: str) -> DataFrame:
+    return with_columns(pairs, shared=shared).selectExpr(
+        "name", "candidate.name AS similar_name", "shared / (word_count + candidate.word_count - shared) AS similarity"
+    )
 
 
-def _pairs_by_rare_word(
-    names: DataFrame, candidates: DataFrame, min_similarity: float, short_name_words: int, rare_up_to_names: int
-) -> DataFrame:
-    """Pairs with a long name, which has too many subsets: a match shares one of the name's rarest words.
+def _match_by_subset(worded: DataFrame, min_similarity: float) -> DataFrame:
+    """Every large enough subset of a name's words finds the smallest candidate that has it.
 
-    Under a rare word all its few candidates are listed. Under a common word, candidates with the same
-    common words are represented by the smallest; one that also shares a rare word is found under that.
+    A pair is scored as if it shared just that subset, which is exact for the best pair and low for others.
     """
+    chosen = "filter(words, (word, place) -> bit_get(mask, place) = 1)"
+    subsets = (
+        with_columns(worded, word_count="size(words)", mask="explode(sequence(1, shiftleft(1, size(words)) - 1))")
+        .where(f"bit_count(mask) >= {min_similarity} * word_count")
+        .selectExpr("* EXCEPT (words)", f"array_join({chosen}, ' ') AS subset")
+    )
+    smallest = subsets.where("is_candidate").groupBy("subset").agg(*named(candidate="min(struct(word_count, name))"))
+    pairs = join_lookup(subsets.where("NOT is_candidate"), stage(smallest), "subset", ["name"])
+    return _scored(pairs, shared="bit_count(mask)")
+
 
-    def by_word(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("name", "is_candidate", "explode(words) AS word")
+def _word_index(worded: DataFrame, long_from: int, rare_up_to_names: int) -> tuple[DataFrame, DataFrame]:
+    """The probes of the names and the listings of the candidates, by ``slot``: a word and a class of length.
 
-    uses = by_word(candidates).groupBy("word").agg(*named(uses="count(*)"))
+    Under a rare word all its few candidates are listed. Under a common word, candidates with the same
+    common words are represented by the smallest; one that also shares a rare word is found under that.
+    A probe's ``ceiling`` is the best similarity of any candidate that shares none of the name's rarer words.
+    """
+    by_word = worded.selectExpr("name", "is_candidate", "explode(words) AS word")
+    uses = by_word.where("is_candidate").groupBy("word").agg(*named(uses="count(*)"))
     ranked = stage(
-        join_lookup(by_word(names.unionByName(candidates)), uses, "word", ["name"], "left")
+        join_lookup(by_word, uses, "word", ["name"], "left")
         .groupBy("name", "is_candidate")
         .agg(*named(ranked="sort_array(collect_list(struct(coalesce(uses, 0) AS uses, word)))"))
-    ).selectExpr("*", "ranked.word AS words", f"size(ranked) > {short_name_words} AS is_long")
+    )
+    common_words = f"array_join(filter(ranked, entry -> entry.uses > {rare_up_to_names}).word, ' ')"
+    entries = (
+        with_columns(ranked, words="ranked.word", word_count="size(ranked)", common_words=common_words)
+        .selectExpr("* EXCEPT (ranked)", "posexplode(ranked) AS (rarer_words, entry)")
+        .selectExpr("*", "entry.*", f"int(word_count >= {long_from}) AS is_long")
+    )
 
-    common_words = f"filter(ranked, entry -> entry.uses > {rare_up_to_names}).word"
     listings = (
-        ranked.where("is_candidate")
-        .selectExpr("name", "words", "is_long", "ranked", f"array_join({common_words}, ' ') AS common_words")
-        .selectExpr("* EXCEPT (ranked)", "inline(ranked)")
-        .groupBy(*named(slot="concat(word, int(is_long))", kin=f"IF(uses > {rare_up_to_names}, common_words, name)"))
-        .agg(*named(candidate=_SMALLEST))
+        entries.where("is_candidate")
+        .groupBy(*named(slot="concat(word, is_long)", kin=f"IF(uses > {rare_up_to_names}, common_words, name)"))
+        .agg(*named(candidate="min(struct(word_count, name, words))"))
         .drop("kin")
     )
-    rarest = f"slice(words, 1, size(words) - CAST(ceil({min_similarity} * size(words)) AS INT) + 1)"
+    remaining = "(word_count - rarer_words)"
     probes = (
-        ranked.where("NOT is_candidate")
-        .selectExpr("name", "words", "is_long", f"explode({rarest}) AS word")
-        .selectExpr("*", "explode(IF(is_long, array(0, 1), array(1))) AS partner_is_long")
-        .selectExpr("name", "words", "concat(word, partner_is_long) AS slot")
+        entries.where("NOT is_candidate")
+        .selectExpr("*", "explode(IF(is_long = 1, array(0, 1), array(1))) AS partner_is_long")
+        .selectExpr(
+            "name",
+            "words",
+            "word_count",
+            "uses",
+            "concat(word, partner_is_long) AS slot",
+            f"{remaining} / (rarer_words + greatest({remaining}, partner_is_long * {long_from})) AS ceiling",
+        )
     )
-    return join_lookup(probes, stage(listings), "slot", ["name"]).select("name", "words", "candidate")
+    return probes, stage(listings)
+
+
+def _match_by_word(probes: DataFrame, listings: DataFrame) -> DataFrame:
+    pairs = join_lookup(probes, listings, "slot", ["name"])
+    return _scored(pairs, shared="size(array_intersect(words, candidate.words))")

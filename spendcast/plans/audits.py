@@ -164,22 +164,20 @@ def spend_spikes(spark: SparkSession, data_dir: str, factor: int = 25) -> DataFr
 def split_series_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the four names from the series ids in the route lists; they are null where that is not possible."""
     ids = load_table(spark, data_dir, MODEL_ROUTES).where("unique_id IS NOT NULL")
+    names = (f"IF(size(pieces) = {len(SERIES)}, pieces[{place}], NULL) AS {name}" for place, name in enumerate(SERIES))
     return (
         ids.selectExpr(f"{strip('unique_id')} AS unique_id")
         .distinct()
         .selectExpr("unique_id", f"{split_series_key('unique_id')} AS pieces")
-        .selectExpr(
-            "unique_id",
-            "size(pieces) AS piece_count",
-            *(f"IF(size(pieces) = {len(SERIES)}, pieces[{place}], NULL) AS {name}" for place, name in enumerate(SERIES)),
-        )
+        .selectExpr("unique_id", "size(pieces) AS piece_count", *names)
     )
 
 
 def series_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the series whose id is shared with another series or cannot be split back into its names."""
     # Without an underscore in any name, an id has only its separators and just one reading.
-    suspects = Purchases.in_folder(spark, data_dir).dated().where(" OR ".join(f"contains({name}, '_')" for name in SERIES))
+    underscored = " OR ".join(f"contains({name}, '_')" for name in SERIES)
+    suspects = Purchases.in_folder(spark, data_dir).dated().where(underscored)
     totals = (
         suspects.groupBy(*SERIES)
         .agg(*named(lines="count(booking_date)", gross_amount=total("gross_amount", where="booking_date IS NOT NULL")))

@@ -75,7 +75,8 @@ def run_feature_preparation(
     """Fit on the training table and transform both; write ``preprocessor``, ``features`` and ``rejected_rows``."""
     train, test = (read_records_table(spark, path, numeric, categorical, target) for path in (train_path, test_path))
     fitted = preprocessing.fit_preprocessor(train, numeric, categorical)
-    accepted, rejected = preprocessing.split_accepted(preprocessing.apply_preprocessor(fitted, _both_splits(train, test)))
+    transformed = preprocessing.apply_preprocessor(fitted, _both_splits(train, test))
+    accepted, rejected = preprocessing.split_accepted(transformed)
     features = preprocessing.split_features_target(accepted, target, carry=["split_name", "row_id"])
     preprocessor_path = f"{output_dir}/preprocessor"
     rows, *_ = concurrently(
@@ -162,8 +163,8 @@ def predict_math_score(spark: SparkSession, data_dir: str, output_dir: str | Non
     labelled = prepared(train).where(f"{EXAM_TARGET} IS NOT NULL")
     mean, spread = labelled.selectExpr(f"avg({EXAM_TARGET})", f"max({EXAM_TARGET}) - min({EXAM_TARGET})").first()
     if spread and fitted.features:
-        learner = LinearRegression(featuresCol="vector", labelCol=EXAM_TARGET, predictionCol="predicted", regParam=_RIDGE)
-        scored = learner.fit(labelled).transform(prepared(test))
+        learner = LinearRegression(featuresCol="vector", labelCol=EXAM_TARGET, regParam=_RIDGE)
+        scored = learner.fit(labelled).transform(prepared(test)).withColumnRenamed("prediction", "predicted")
     else:
         scored = prepared(test).selectExpr("*", f"double({literal(mean)}) AS predicted").where("predicted IS NOT NULL")
     predictions, figures = stage_and_measure(

@@ -141,7 +141,7 @@ def suggest_item_mappings(spark: SparkSession, data_dir: str, min_similarity: fl
     targets = _renames(mapping).groupBy(*named(similar_name="source")).agg(*named(item_name_standard="min(target)"))
     unknown = _unknown_names(load_table(spark, data_dir, PURCHASE_LINES), mapping)
     matches = best_word_match(unknown, targets.selectExpr("similar_name AS name"), min_similarity)
-    return join_lookup(matches, targets, "similar_name", ["name"]).selectExpr(
+    return join_lookup(stage(matches), targets, "similar_name", ["name"]).selectExpr(
         "name AS item_name", "similar_name", "item_name_standard", "similarity"
     )
 
@@ -196,7 +196,8 @@ def upsert_item_mapping(spark: SparkSession, data_dir: str, output_dir: str | No
     with the same ``output_dir`` a late older file changes nothing.
     """
     folder = output_folder(spark, output_dir, "upsert_item_mapping")
-    table = StoredTable(spark, f"{folder}/item_mapping", f"{ITEM_MAPPING.ddl}, file_path STRING, modified_at TIMESTAMP_NTZ")
+    schema = f"{ITEM_MAPPING.ddl}, file_path STRING, modified_at TIMESTAMP_NTZ"
+    table = StoredTable(spark, f"{folder}/item_mapping", schema)
     if not table.exists:
         table.replace(_unrevised(load_table(spark, data_dir, ITEM_MAPPING)).distinct())
     files = load_files(spark, data_dir, MAPPING_FILES)

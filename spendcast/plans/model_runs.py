@@ -76,7 +76,8 @@ def check_model_routes(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("unique_id")
         .agg(*named(series_count="count(*)", selected_count="count_if(selected)"))
     )
-    status = f"""CASE WHEN model_name NOT IN ({literals(model.name for model in routable_models())}) THEN 'unknown_model'
+    known_models = literals(model.name for model in routable_models())
+    status = f"""CASE WHEN model_name NOT IN ({known_models}) THEN 'unknown_model'
         WHEN series_count = 0 THEN 'no_series' WHEN selected_count = 0 THEN 'not_selected' ELSE 'ok' END"""
     return listed.join(existing, "unique_id", "left").fillna(0).selectExpr("*", f"{status} AS status")
 

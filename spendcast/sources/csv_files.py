@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from spendcast.functions.sql import identifier, literal, literals
+from spendcast.functions.sql import identifiers, literal, literals
 from spendcast.functions.text import null_if_missing, parse_number
 from spendcast.schema import Table
 
@@ -72,13 +72,13 @@ def read_records(files: DataFrame, table: Table, columns: Sequence[str] | None =
     """
     columns = columns or table.required
     accepted = with_file_status(cell_blocks(files, table.csv_encoding), table).where("status = 'ok'")
-    arrays = ", ".join(f"coalesce(cells[{literal(table.header(column))}], array())" for column in columns)
-    names = [identifier(column) for column in columns]
-    records = accepted.selectExpr(
-        "file_path", "modified_at", f"inline(arrays_zip({arrays})) AS ({', '.join(names)})"
+    typed = (
+        f"""transform(coalesce(cells[{literal(table.header(column))}], array()),
+            cell -> {typed_cell("cell", table.types[column])})"""
+        for column in columns
     )
-    typed = (f"{typed_cell(name, table.types[column])} AS {name}" for column, name in zip(columns, names))
-    return records.selectExpr("file_path", "modified_at", *typed)
+    records = f"inline(arrays_zip({', '.join(typed)})) AS ({identifiers(columns)})"
+    return accepted.selectExpr("file_path", "modified_at", records)
 
 
 def rejected_files(files: DataFrame, table: Table) -> DataFrame:

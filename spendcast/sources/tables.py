@@ -19,7 +19,7 @@ from spendcast.sources.staging import estimated_bytes
 # although there are enough rows to share.
 _SPREAD_FROM_BYTES = 1 << 20
 _SPREAD_UP_TO_BYTES_PER_CORE = 2 << 20
-_SPREAD_RUN_ROWS = 1024
+_SPREAD_RUN_ROWS = 64
 
 _LARGEST_DELIVERED_FILE = 256 << 20
 

@@ -35,4 +35,6 @@ def stream_apply_preprocessor(
     run_to_end(*start_preprocessing(records, Preprocessor.load(spark, f"{folder}/preprocessor"), folder))
     reader = spark.read.schema(f"row_id BIGINT, unseen {UNSEEN_TYPE}, features ARRAY<DOUBLE>")
     written = reader.parquet(f"{folder}/accepted").unionByName(reader.parquet(f"{folder}/rejected"))
-    return written.selectExpr("row_id", "unseen IS NULL AS accepted", "unseen[0].column_name AS unseen_column", "features")
+    return written.selectExpr(
+        "row_id", "unseen IS NULL AS accepted", "unseen[0].column_name AS unseen_column", "features"
+    )

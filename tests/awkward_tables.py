@@ -14,7 +14,7 @@ FIRST_DAY, LAST_DAY = date(2020, 12, 28), date(2024, 8, 30)
 # Nothing at all is booked in these months.
 SILENT_MONTHS = {(2022, 5), (2022, 6), (2024, 1)}
 
-PADDING = ["", "", "", " ", "\t", "\r\n", "\xa0", " ", "　", "\x85", "\x0b"]
+PADDING = ["", "", "", " ", "\t", "\r\n", "\xa0", "\N{EM SPACE}", "\N{IDEOGRAPHIC SPACE}", "\x85", "\x0b"]
 UNREADABLE_DATES = [
     None, "", " ", "2023-02-29", "2024-13-01", "13/1/2024", "2/30/2024", "2024-1-5", "1/5/24", "20240105",
     "2024-01-05T10:00:00", "2024-01-05 24:00:00", "2024-01-05 10:00", "0000-01-01", "٢٠٢٤-٠١-٠٥", "2024",
@@ -64,8 +64,14 @@ def _purchase_lines(chance: random.Random) -> list[dict]:
         spelling = chance.choice([f"{day}", f"{day} 23:59:59", f"{day.month}/{day.day}/{day.year}", f"{day:%m/%d/%Y}"])
         arrival = datetime.combine(day, time(23, 30)) + timedelta(chance.choice([1, 1, 7, 8, 20, 150]))
         return line(
-            pad(spelling), amount, pad(item), pad(hotel), cost_center_name=pad(centre), stand_name=chance.choice(["NA", '"', "\\", ""]),
-            category_id=chance.choice(["1", "1.0", "1.0.0", "2", None]), exported_at=chance.choice([arrival] * 9 + [None]),
+            pad(spelling),
+            amount,
+            pad(item),
+            pad(hotel),
+            cost_center_name=pad(centre),
+            stand_name=chance.choice(["NA", '"', "\\", ""]),
+            category_id=chance.choice(["1", "1.0", "1.0.0", "2", None]),
+            exported_at=chance.choice([arrival] * 9 + [None]),
         )
 
     lines = []
@@ -112,8 +118,9 @@ def _mapping() -> list[dict]:
 
 
 def _routes() -> list[dict]:
-    ids = [f"{hotel}__Kitchen__Food__rice long grain" for hotel in ("Inn__Bar", "One week", "Two weeks", "Refunds", "Free")]
-    ids += ["Keying error__Kitchen__Food__rice long grain", " a___b__c__d\n", "______", "a__b__c", "", None]
+    hotels = ["Inn__Bar", "One week", "Two weeks", "Refunds", "Free", "Keying error"]
+    ids = [f"{hotel}__Kitchen__Food__rice long grain" for hotel in hotels]
+    ids += [" a___b__c__d\n", "______", "a__b__c", "", None]
     models = ["weekly_additive", " monthly_additive", "zero_inflated", "daily_boosted", "daily_boosted", "Guess", None]
     return [{"unique_id": each, "model_name": model} for each in ids for model in models]
 
@@ -150,18 +157,23 @@ def _files(lines: list[dict], exams: list[dict]) -> dict[str, list[dict]]:
     def revision(*rows):
         return csv_bytes(schema.ITEM_MAPPING, rows)
 
+    winning_revision = revision(mapped("RICE", "basmati"), mapped("rice ", "Basmati"), mapped("rice", "risotto"))
+    other_revision = revision(mapped("twin", "twin a", "0.0"), mapped("crème", None), mapped("new", "new", None))
     return {
         "purchase_files": [
-            delivered("a.csv", export), delivered(" a copy.csv ", export), delivered("odd.csv", odd_export.encode("latin-1")),
-            delivered("no bytes.csv", b""), delivered("blank.csv", b"\r\n\n"),
+            delivered("a.csv", export),
+            delivered(" a copy.csv ", export),
+            delivered("odd.csv", odd_export.encode("latin-1")),
+            delivered("no bytes.csv", b""),
+            delivered("blank.csv", b"\r\n\n"),
             delivered("header only.csv", csv_bytes(schema.PURCHASE_LINES, [])),
             delivered("renamed.csv", export.replace(b"Cost center", b"Cost Center").replace(b"Booking ", b"")),
         ],
         "mapping_files": [
             delivered("old.csv", revision(mapped("rice", "too old"), mapped("gone", "back")), day=1),
             delivered("a.csv", revision(mapped("rice", "tie lost"), mapped(None, "nameless", "1")), day=2),
-            delivered("b.csv", revision(mapped("RICE", "basmati"), mapped("rice ", "Basmati"), mapped("rice", "risotto")), day=2),
-            delivered("c.csv", revision(mapped("twin", "twin a", "0.0"), mapped("crème", None), mapped("new", "new", None))),
+            delivered("b.csv", winning_revision, day=2),
+            delivered("c.csv", other_revision),
             delivered("broken.csv", b"Item_Name\nrice\n", day=9),
         ],
         "category_workbooks": [
@@ -173,6 +185,7 @@ def _files(lines: list[dict], exams: list[dict]) -> dict[str, list[dict]]:
             delivered("train.csv", b"\xef\xbb\xbf" + csv_bytes(schema.EXAM_TRAIN, exams[:40])),
             delivered("test.csv", csv_bytes(schema.EXAM_TEST, exams[200:]).replace(b"math_score", b"room")),
             delivered("extra.csv", b"room,seat,note,seat,\n+12,1.,NA,x\n-3, .5\n"),
-            delivered("header.csv", b"note\n"), delivered("nothing.csv", b""),
+            delivered("header.csv", b"note\n"),
+            delivered("nothing.csv", b""),
         ],
     }

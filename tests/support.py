@@ -102,7 +102,9 @@ def line(day: object, amount: object = 1, item: str | None = "rice", hotel: str
     }
 
 
-def mapped(name: str | None, standard: str | None = "rice", flag: str | None = "0", category_id: str | None = "1") -> dict:
+def mapped(
+    name: str | None, standard: str | None = "rice", flag: str | None = "0", category_id: str | None = "1"
+) -> dict:
     """A row of the item mapping."""
     return dict(zip(schema.MAPPING_COLUMNS, (name, standard, "Food", flag, category_id)))
 

@@ -8,6 +8,7 @@ from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 from html import unescape
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -50,6 +51,14 @@ def cell(header, record, name):
     return record[place] if place < len(record) and record[place] not in MISSING_MARKERS else None
 
 
+def stripped(text):
+    return text and text.strip()
+
+
+def plain_id(text):
+    return text and text.strip().removesuffix(".0")
+
+
 def number(text):
     return Decimal(text.strip()) if text and PLAIN_NUMBER.fullmatch(text.strip()) else None
 
@@ -75,9 +84,8 @@ def exported_lines(data_dir):
 
 
 def cleaned_mapping_row(row):
-    name, standard, category, flag, category_id = (row[column] and row[column].strip() for column in schema.MAPPING_COLUMNS)
-    lowered = (text and text.lower() for text in (name, standard))
-    return (*lowered, category, *(text and text.removesuffix(".0") for text in (flag, category_id)))
+    name, standard, category, flag, category_id = (stripped(row[column]) for column in schema.MAPPING_COLUMNS)
+    return (name and name.lower(), standard and standard.lower(), category, plain_id(flag), plain_id(category_id))
 
 
 def revisions(data_dir):
@@ -122,7 +130,7 @@ def workbook_rows(data_dir):
             for row, cells in sheet.items():
                 name, category_id = cells.get(columns["Category"]), cells.get(columns["CategoryID"])
                 if (name, category_id) != (None, None):
-                    yield file["file_path"], row, name and name.strip(), category_id and category_id.strip().removesuffix(".0")
+                    yield file["file_path"], row, stripped(name), plain_id(category_id)
 
 
 def assert_rows(result, expected):
@@ -200,8 +208,13 @@ def test_workbook_cell_kinds_and_rejections(spark, tmp_path):
     ]
     result = deliveries.read_category_workbooks(spark, write_tables(tmp_path, category_workbooks=files), tmp_path)
     assert_rows(result, [("good", 5, "Fish & Co", "13070"), ("good", 7, None, "7")])
-    reasons = {row["file_path"]: row["reason"].split(":")[0] for row in pq.read_table(tmp_path / "rejected_files").to_pylist()}
-    assert reasons == {"cut": "damaged", "dangling": "damaged", "no sheet": "missing_sheet", "no header": "missing_header"}
+    rejected = pq.read_table(tmp_path / "rejected_files").to_pylist()
+    assert {row["file_path"]: row["reason"].split(":")[0] for row in rejected} == {
+        "cut": "damaged",
+        "dangling": "damaged",
+        "no sheet": "missing_sheet",
+        "no header": "missing_header",
+    }
 
 
 def test_inferred_types(spark, data_dir):
@@ -215,8 +228,11 @@ def test_inferred_types(spark, data_dir):
     for name, column in cells.items():
         values = [value for value in column if value is not None]
         numbers = list(map(number, values))
-        kind = "empty" if not values else "text" if None in numbers else "decimal" if "." in "".join(values) else "integer"
-        extremes = (None, None) if kind in ("empty", "text") else (float(min(numbers)), float(max(numbers)))
+        if not values or None in numbers:
+            kind, extremes = "text" if values else "empty", (None, None)
+        else:
+            kind = "decimal" if "." in "".join(values) else "integer"
+            extremes = float(min(numbers)), float(max(numbers))
         expected.append((name, kind, files[name], len(values), len(column) - len(values), *extremes))
     assert_rows(deliveries.infer_exam_file_types(spark, data_dir), expected)
 
@@ -232,7 +248,8 @@ def test_file_ingestion_corrects_then_curates(spark, data_dir, tmp_path):
     assert_same_table(result.drop_columns("file_path"), expected)
     assert set(result["file_path"].to_pylist()) <= {row["file_path"] for row in lines}
     report = read_report(tmp_path / "out")
-    assert (report["lines"], report["categories"], report["curated_lines"]) == (len(lines), len(categories), len(expected))
+    assert (report["lines"], report["categories"]) == (len(lines), len(categories))
+    assert report["curated_lines"] == expected.num_rows
 
 
 def test_merged_exports_equal_one_computation(spark, data_dir, tmp_path):
@@ -293,7 +310,9 @@ def test_exam_files_get_the_features_of_equal_table_rows(spark, data_dir, tmp_pa
     expected = [{**row, "file_path": paths[row["row_id"]]} for row in vectors if row["split_name"] == "test"]
 
     def comparable(rows):
-        return sorted((row["file_path"], [round(x, 8) for x in row["features"]], str(row["math_score"])) for row in rows)
+        return sorted(
+            (row["file_path"], np.round(row["features"], 8).tolist(), str(row["math_score"])) for row in rows
+        )
 
     assert comparable(rows_of(features.apply_saved_preprocessor(spark, data_dir, tmp_path))) == comparable(expected)
     assert pq.read_table(tmp_path / "rejected_rows").num_rows == len(records) - len(expected)

@@ -199,13 +199,15 @@ def test_a_pandas_model_and_every_way_of_failing(spark, tmp_path):
         return pd.DataFrame({"period_end": [pd.Timestamp(history.cutoff + 1)], "predicted": value})
 
     hotels = ("fine", "raises", "infinite", "text")
-    data_dir = write_purchases(tmp_path, [row for hotel in hotels for row in sunday_lines(date(2024, 3, 31), 12, hotel=hotel)])
+    lines = [row for hotel in hotels for row in sunday_lines(date(2024, 3, 31), 12, hotel=hotel)]
+    data_dir = write_purchases(tmp_path, lines)
     result = model_runs.run_custom_model(spark, data_dir, tmp_path, Model("mean", mean_month, grain="monthly"))
     assert [(row["property_name"], row["month_end"], row["predicted"]) for row in rows_of(result)] == [
         ("fine", date(2024, 4, 30), 400)
     ]
     assert set(pq.read_table(tmp_path / "actuals")["property_name"].to_pylist()) == {"fine"}
-    assert text_lines(tmp_path / "failure_log") == [f"{hotel}__Kitchen__Food__rice, mean" for hotel in sorted(hotels[1:])]
+    failed = [f"{hotel}__Kitchen__Food__rice, mean" for hotel in hotels[1:]]
+    assert text_lines(tmp_path / "failure_log") == sorted(failed)
 
 
 def test_the_failure_log_grows_only_with_failures(spark, small_dir, tmp_path):

@@ -31,7 +31,7 @@ def week_of_month(day):
 
 
 def test_strip_and_lower_agree_with_python(spark):
-    edges = [*text.WHITE_SPACE, "", "​", "﻿", "\x00", "~", "É", "à", "Å", "\U0001f3e8"]
+    edges = [*text.WHITE_SPACE, "", "\N{ZERO WIDTH SPACE}", "\N{BYTE ORDER MARK}", "\0", "~", "à", "Å", "\N{HOTEL}"]
     values = [left + body + right for left in edges for right in edges for body in ("", "Ab  c")]
     assert evaluate(spark, text.strip("x"), values) == [value.strip() for value in values]
     assert evaluate(spark, text.lower_name("x"), values) == [value.strip().lower() for value in values]
@@ -61,7 +61,8 @@ def test_booking_dates(spark):
 
 
 def test_other_date_formats_replace_the_usual_ones(spark):
-    parsed = evaluate(spark, dates.parse_date("x", ["d/M/yyyy", "dd.MM.yyyy"]), ["1/2/2024", "01.02.2024", "2024-02-01"])
+    day_first = dates.parse_date("x", ["d/M/yyyy", "dd.MM.yyyy"])
+    parsed = evaluate(spark, day_first, ["1/2/2024", "01.02.2024", "2024-02-01"])
     assert parsed == [date(2024, 2, 1), date(2024, 2, 1), None]
 
 

@@ -44,12 +44,11 @@ def test_a_fix_in_any_case_rescues_a_misspelt_line(spark, tmp_path):
 
 def test_csv_inputs_give_the_same_result_as_tables(spark, small_dir, tmp_path):
     tables = (schema.PURCHASE_LINES, schema.ITEM_MAPPING, schema.APPROVED_CATEGORIES)
-    # A CSV cell cannot hold empty text: it reads as missing.
-    rows = {
-        table.name: [{key: None if value == "" else value for key, value in row.items()} for row in read_rows(small_dir, table.name)]
-        for table in tables
-    }
+    rows = {table.name: read_rows(small_dir, table.name) for table in tables}
     for table in tables:
+        # A CSV cell cannot hold empty text: it reads as missing.
+        for row in rows[table.name]:
+            row.update({column: None for column, value in row.items() if value == ""})
         (tmp_path / f"{table.name}.csv").write_bytes(csv_bytes(table, rows[table.name]))
     as_tables = write_purchases(tmp_path / "tables", rows.pop("purchase_lines"), **rows)
     assert_same_table(curate_purchases(spark, tmp_path).toArrow(), curate_purchases(spark, as_tables).toArrow())
@@ -57,7 +56,7 @@ def test_csv_inputs_give_the_same_result_as_tables(spark, small_dir, tmp_path):
 
 def test_csv_columns_bind_by_name(spark, tmp_path):
     path = tmp_path / "categories.csv"
-    path.write_bytes('﻿"CategoryID",Note,Category\r\n007,x,"Thé, ""vert"""\r\n\r\nNA,y\r\n'.encode())
+    path.write_bytes('\N{BYTE ORDER MARK}"CategoryID",Note,Category\r\n007,x,"Thé, ""vert"""\r\n\r\nNA,y\r\n'.encode())
     assert rows_of(read_table(spark, path, schema.APPROVED_CATEGORIES)) == [
         {"category": 'Thé, "vert"', "category_id": "007"},
         {"category": None, "category_id": None},
@@ -126,7 +125,8 @@ def test_quarantined_and_accepted_lines_add_up_to_the_input(spark, awkward_dir,
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_keeps_the_result_of_a_plain_join(shuffling_spark, how):
-    rows = shuffling_spark.range(9000).selectExpr("id", "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END AS key")
+    key = "CASE id % 3 WHEN 0 THEN 'hot' WHEN 1 THEN string(id) END AS key"
+    rows = shuffling_spark.range(9000).selectExpr("id", key)
     lookup = frame(shuffling_spark, key=["hot", "hot", None, "1", "absent"], value=[1, 2, 3, 4, 5])
     salted = join_lookup(rows, lookup, "key", ["id"], how)
     assert_same_table(salted.toArrow(), join_null_safe(rows, lookup, "key", how).toArrow())

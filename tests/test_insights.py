@@ -3,7 +3,6 @@
 from collections import defaultdict
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from spendcast.operators.clustering import cluster_points
@@ -36,7 +35,8 @@ def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, data_dir):
         groups[row["category_standard"], row["booking_date"].year].append(row["gross_amount"])
     for estimate in insights.approx_amount_quantiles(spark, data_dir).collect():
         amounts = groups.pop((estimate.category_standard, estimate.booking_year))
-        assert (estimate.line_count, estimate.min_amount, estimate.max_amount) == (len(amounts), min(amounts), max(amounts))
+        assert estimate.line_count == len(amounts)
+        assert (estimate.min_amount, estimate.max_amount) == (min(amounts), max(amounts))
         for value, share in ((estimate.p50, 0.5), (estimate.p90, 0.9), (estimate.p99, 0.99)):
             assert value in amounts
             assert np.mean([amount < value for amount in amounts]) <= share + 0.002
@@ -67,7 +67,11 @@ def test_seasonal_families(spark, data_dir, result_of):
     assert_same_table(insights.cluster_seasonal_shapes(other_layout, data_dir).toArrow(), result)
 
 
-@pytest.mark.parametrize(("values", "clusters"), [([0.3] * 5, 1), ([1 / 3] * 50 + [0.7, 0.9], 3), ([0.0] * 300 + [1.0] * 300 + [1e-9, 2e-9, 3e-9], 4)])
+@pytest.mark.parametrize(
+    ("values", "clusters"),
+    [([0.3] * 5, 1), ([1 / 3] * 50 + [0.7, 0.9], 3), ([0.0] * 300 + [1.0] * 300 + [1e-9, 2e-9, 3e-9], 4)],
+)
 def test_as_many_clusters_as_the_points_allow(spark, values, clusters):
-    rows = cluster_points(frame(spark, point=[[value, 1 - value] for value in values]), dimensions=2, clusters=4).collect()
+    points = frame(spark, point=[[value, 1 - value] for value in values])
+    rows = cluster_points(points, dimensions=2, clusters=4).collect()
     assert {row.cluster_id for row in rows} == set(range(clusters))

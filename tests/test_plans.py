@@ -64,4 +64,5 @@ def test_lines_are_read_once_and_series_shuffled_twice(spark, small_dir, job):
 
 
 def test_the_ranking_is_cut_before_its_shuffle(spark, small_dir):
-    assert matching(executed_operators(insights.top_items_by_cost_center(spark, small_dir)), "WindowGroupLimit.*Partial")
+    operators = executed_operators(insights.top_items_by_cost_center(spark, small_dir))
+    assert matching(operators, "WindowGroupLimit.*Partial")

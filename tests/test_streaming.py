@@ -12,7 +12,16 @@ from spendcast.plans.inputs import Purchases
 from spendcast.sources.filesystem import Location
 from spendcast.streaming import scoring, spend, spend_sql
 from spendcast.streaming.feeds import run_to_end, start_appending, watch_folder
-from tests.support import assert_same_table, line, read_rows, rows_of, run_sql, write_parquet, write_purchases, write_tables
+from tests.support import (
+    assert_same_table,
+    line,
+    read_rows,
+    rows_of,
+    run_sql,
+    write_parquet,
+    write_purchases,
+    write_tables,
+)
 
 
 @pytest.mark.parametrize(
@@ -26,7 +35,9 @@ from tests.support import assert_same_table, line, read_rows, rows_of, run_sql,
     ],
     ids=["daily-before-commit", "daily", "profile", "month-close", "alerts-between-tables"],
 )
-def test_a_restart_loses_and_repeats_nothing(spark, awkward_dir, tmp_path, monkeypatch, job, sql, failing_commit, committed):
+def test_a_restart_loses_and_repeats_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch, job, sql, failing_commit, committed
+):
     publish, commits = Location.publish_text, []
 
     def crash(location, text):
@@ -82,6 +93,7 @@ def test_a_restarted_feature_stream_keeps_its_statistics(spark, awkward_dir, tmp
     repeat = {**records[-1], "row_id": -1}
     write_parquet(tmp_path / "out" / "landing" / "later.parquet", schema.EXAM_TEST, [repeat])
 
-    second = {row["row_id"]: row for row in rows_of(scoring.stream_apply_preprocessor(spark, retrained, tmp_path / "out"))}
+    restarted = scoring.stream_apply_preprocessor(spark, retrained, tmp_path / "out")
+    second = {row["row_id"]: row for row in rows_of(restarted)}
     assert second.pop(-1)["features"] == second[records[-1]["row_id"]]["features"]
     assert second == {row["row_id"]: row for row in first.to_pylist()}
