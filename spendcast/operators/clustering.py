@@ -23,17 +23,17 @@ Point = list[float]
 def cluster_points(rows: DataFrame, dimensions: int, clusters: int) -> DataFrame:
     """Cluster the ``point`` arrays; add ``cluster_id`` and the squared ``distance`` to the cluster's mean.
 
-    Spark ML finds the centres, on points in a fixed order so that its seed fixes the outcome. It may
-    return too few or stop early, so the centres are then completed and refined. There are fewer clusters
+    Spark ML finds the centres, on the distinct points in a fixed order, so that its seed fixes the outcome. It
+    may return too few or stop early, so the centres are then completed and refined. There are fewer clusters
     than asked only if there are fewer distinct points.
     """
     rows, figures = stage_and_measure(rows, points="count(*)")
     if not figures["points"]:
         return rows.selectExpr("*", "0 AS cluster_id", "0D AS distance")
     tasks = math.ceil(figures["points"] / _POINTS_PER_TASK)
-    ordered = rows.select("point").repartition(tasks, "point").sortWithinPartitions("point")
-    vectors = ordered.select(array_to_vector("point").alias("features"))
-    model = KMeans(k=clusters, seed=_SEED, maxIter=_MOST_STEPS, tol=1e-3).fit(vectors)
+    ordered = rows.groupBy("point").count().repartition(tasks, "point").sortWithinPartitions("point")
+    vectors = ordered.withColumn("features", array_to_vector("point"))
+    model = KMeans(k=clusters, weightCol="count", seed=_SEED, maxIter=_MOST_STEPS, tol=1e-3).fit(vectors)
     centres = sorted(centre.tolist() for centre in model.clusterCenters())
 
     means, _ = _step(rows, centres, centres, dimensions)

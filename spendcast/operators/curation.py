@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from spendcast.functions.sql import named
+from spendcast.functions.sql import named, with_columns
 from spendcast.operators.cleaning import (
     IS_ACTIVE,
     LINE_SALT,
@@ -28,19 +28,20 @@ def active_mappings(mapping: DataFrame) -> DataFrame:
 
 
 def approved_ids(categories: DataFrame) -> DataFrame:
-    """The ids of a raw category list, as ``category_id_standard``."""
-    return clean_categories(categories).selectExpr("category_id AS category_id_standard")
+    """The distinct ids of a raw category list, as ``category_id_standard``. A null id approves nothing."""
+    ids = clean_categories(categories).where("category_id IS NOT NULL")
+    return ids.selectExpr("category_id AS category_id_standard").distinct()
 
 
-def filter_categories(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """Keep the rows whose standard category id is among ``ids``; a null id never is."""
-    return rows.join(ids, rows.category_id_standard == ids.category_id_standard, "left_semi")
+def filter_categories(mappings: DataFrame, ids: DataFrame) -> DataFrame:
+    """Keep the mappings whose standard category id is among ``ids``."""
+    return join_lookup(mappings, ids, "category_id_standard", ["item_name"], "left_semi")
 
 
-def mark_approved(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """Add ``approved``: whether the row's standard category id is among ``ids``."""
-    listed = ids.distinct().selectExpr("*", "true AS approved")
-    return rows.join(listed, "category_id_standard", "left").fillna(False, "approved")
+def mark_approved(mappings: DataFrame, ids: DataFrame) -> DataFrame:
+    """Add ``approved``: whether the mapping's standard category id is among ``ids``."""
+    marked = join_lookup(mappings, with_columns(ids, approved="true"), "category_id_standard", ["item_name"], "left")
+    return marked.fillna(False, "approved")
 
 
 def approved_mappings(mapping: DataFrame, categories: DataFrame) -> DataFrame:

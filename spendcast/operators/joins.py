@@ -6,10 +6,11 @@ import functools
 import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendcast.functions.sql import identifiers
+from spendcast.functions.sql import identifier, identifiers, with_columns
+from spendcast.session import shuffle_partitions
 from spendcast.sources.staging import estimated_bytes
 
 # The sample only decides which keys are salted; all rows are always joined.
@@ -20,14 +21,13 @@ _HOT_KEYS = 64
 def join_null_safe(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join in which null equals null. The key columns of the result are those of ``left``."""
     twins = {key: f"_right_{key}" for key in ([keys] if isinstance(keys, str) else keys)}
-    condition = " AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items())
+    condition = " AND ".join(f"{identifier(key)} <=> {identifier(twin)}" for key, twin in twins.items())
     return left.join(right.withColumnsRenamed(twins), F.expr(condition), how).drop(*twins.values())
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    session = rows.sparkSession._jsparkSession
-    return estimated_bytes(rows) <= session.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
 
 
 def join_lookup(
@@ -50,14 +50,17 @@ def join_lookup(
     """
     if fits_broadcast(lookup):
         return join_null_safe(rows, F.broadcast(lookup), key, how)
-    ways = _hot_key_ways(rows if like is None else like, key)
-    if not ways:
-        return join_null_safe(rows, lookup, key, how)
-    entries = ", ".join(f"{key_hash}L, {count}" for key_hash, count in ways.items())
-    salts = f"coalesce(try_element_at(map({entries}), xxhash64(`{key}`)), 1)"
-    salted = rows.selectExpr("*", f"pmod(hash({identifiers(spread_by)}), {salts}) AS _salt")
-    repeated = lookup.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
-    return join_null_safe(salted, repeated, [key, "_salt"], how).drop("_salt")
+    # If each task's share of the lookup is within the limit, a hash join spares the rows a sort.
+    spark = rows.sparkSession
+    hashable = estimated_bytes(lookup) <= _broadcast_limit(spark) * shuffle_partitions(spark)
+    keys = [key]
+    if ways := _hot_key_ways(rows if like is None else like, key):
+        entries = ", ".join(f"{key_hash}L, {count}" for key_hash, count in ways.items())
+        salts = f"coalesce(try_element_at(map({entries}), xxhash64({identifier(key)})), 1)"
+        rows = with_columns(rows, _salt=f"pmod(hash({identifiers(spread_by)}), {salts})")
+        lookup = with_columns(lookup, _salt=f"explode(sequence(0, {salts} - 1))")
+        keys.append("_salt")
+    return join_null_safe(rows, lookup.hint("shuffle_hash") if hashable else lookup, keys, how).drop("_salt")
 
 
 def union_results(frames: Iterable[DataFrame]) -> DataFrame:
@@ -65,10 +68,14 @@ def union_results(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, frames)
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _hot_key_ways(rows: DataFrame, key: str) -> dict[int, int]:
     """For the hash of each key that would overfill a shuffle partition, how many salts it needs."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.sample(_HOT_KEY_SAMPLE, seed=0).selectExpr(f"xxhash64(`{key}`) AS key_hash")
+    partitions = shuffle_partitions(rows.sparkSession)
+    sample = rows.sample(_HOT_KEY_SAMPLE, seed=0).selectExpr(f"xxhash64({identifier(key)}) AS key_hash")
     counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).head(_HOT_KEYS + 1))
     sampled = counts.pop(None, 0)
     ways = {key_hash: math.ceil(2 * partitions * count / sampled) for key_hash, count in counts.items()}

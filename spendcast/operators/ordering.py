@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from spendcast.functions.series_ids import UNIQUE_ID
 from spendcast.functions.sql import named, with_columns
 from spendcast.schema import SERIES
+from spendcast.session import shuffle_partitions
 from spendcast.sources.staging import checkpoint
 
 # monotonically_increasing_id() counts the rows of a partition in its low 33 bits.
@@ -22,7 +23,7 @@ def sort_series(series: DataFrame) -> DataFrame:
 
     The number of ranges is fixed, since Spark would merge them by the small size of the packed rows.
     """
-    ranges = min(int(series.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_ORDERED_FILES)
+    ranges = min(shuffle_partitions(series.sparkSession), _MOST_ORDERED_FILES)
     order = ["unique_id", *SERIES]
     return series.selectExpr("*", UNIQUE_ID).repartitionByRange(ranges, *order).sortWithinPartitions(*order)
 

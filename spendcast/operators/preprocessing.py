@@ -17,11 +17,12 @@ from typing import Literal
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from spendcast.concurrency import concurrently
 from spendcast.functions.amounts import finite_or_null
 from spendcast.functions.encoding import impute_median, impute_most_frequent, one_hot_encode, standardize
 from spendcast.functions.sql import identifier, literal, literals, with_columns
 from spendcast.operators.quantiles import exact_medians
-from spendcast.sources.sinks import concurrently, write_table
+from spendcast.sources.sinks import write_table
 
 # Every level is an element of every output row. A column beyond this is an id, not a category.
 MOST_LEVELS = 100_000

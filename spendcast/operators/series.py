@@ -133,9 +133,9 @@ class DailyChanges(NamedTuple):
     undated_lines: DataFrame
 
 
-def store_changes(curated: DataFrame, date_formats: Sequence[str] = ()) -> DailyChanges:
+def store_changes(curated: DataFrame) -> DailyChanges:
     """Split curated lines into daily totals, with their ``month_end``, and undated lines, in a single pass."""
-    totals = with_columns(_totals_and_undated(curated, date_formats), month_end=month_end("booking_date"))
+    totals = with_columns(_totals_and_undated(curated), month_end=month_end("booking_date"))
     stored, figures = stage_and_measure(totals, months="collect_set(month_end)")
     return DailyChanges(stored.where("month_end IS NOT NULL").drop("undated"), figures["months"], _undated(stored))
 
@@ -179,7 +179,7 @@ def filter_series(rows: DataFrame, series: DataFrame, keys: Sequence[str] = SERI
     return join_null_safe(rows, distinct_series(series, keys), keys, "left_semi" if keep else "left_anti")
 
 
-def _totals_and_undated(curated: DataFrame, date_formats: Sequence[str]) -> DataFrame:
+def _totals_and_undated(curated: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
     """Daily totals, plus one row per distinct undated line that keeps the whole line in ``undated``."""
     dated = date_lines(curated.selectExpr("*", "struct(*) AS line"), date_formats)
     groups = dated.groupBy(*SERIES, "booking_date", *named(undated="IF(booking_date IS NULL, line, NULL)"))

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from spendcast.concurrency import concurrently
 from spendcast.functions.sql import named, with_columns
 from spendcast.functions.text import words
 from spendcast.operators.joins import join_lookup
-from spendcast.sources.sinks import concurrently
 from spendcast.sources.staging import stage
 
 MIN_SIMILARITY = 0.5

@@ -9,12 +9,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
+from spendcast.concurrency import concurrently
 from spendcast.functions.sql import literal, named
 from spendcast.operators import preprocessing
 from spendcast.operators.preprocessing import Preprocessor
 from spendcast.schema import EXAM_FILES, EXAM_LEVELS, EXAM_SCORES, EXAM_TARGET, EXAM_TEST, EXAM_TRAIN, feature_table
 from spendcast.sources.csv_files import read_records, rejected_files
-from spendcast.sources.sinks import concurrently, write_rejected, write_report, write_table
+from spendcast.sources.sinks import write_rejected, write_report, write_table
 from spendcast.sources.staging import output_folder, stage, stage_and_measure
 from spendcast.sources.tables import load_files, locate, read_table
 

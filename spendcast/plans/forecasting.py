@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendcast.concurrency import concurrently
 from spendcast.functions.amounts import clip_at_zero
 from spendcast.functions.series_ids import UNIQUE_ID
 from spendcast.functions.sql import literal, with_columns
@@ -28,7 +29,7 @@ from spendcast.operators.series import SpendHistory, select_forecastable, shift_
 from spendcast.plans.inputs import Purchases
 from spendcast.plans.preparation import write_id_lists, write_undated_lines
 from spendcast.schema import SERIES
-from spendcast.sources.sinks import append_failures, concurrently, write_report, write_table
+from spendcast.sources.sinks import append_failures, write_report, write_table
 from spendcast.sources.staging import output_folder, stage_and_measure
 
 SERIES_AND_MODEL = (*SERIES, "model_name")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,17 +17,25 @@ _TABLES = (PURCHASE_LINES, ITEM_MAPPING, APPROVED_CATEGORIES)
 
 @dataclass(frozen=True)
 class Purchases:
-    """Purchase lines, the item mapping and the approved categories, all as delivered."""
+    """Purchase lines, the item mapping and the approved categories, all as delivered.
+
+    Given ``fixes``, known misspellings are corrected before mapping. ``date_formats`` replaces the usual
+    spellings of booking dates by Spark date patterns, such as ``d/M/yyyy``.
+    """
 
     lines: DataFrame
     mapping: DataFrame
     categories: DataFrame
+    fixes: DataFrame | None = None
+    date_formats: Sequence[str] = ()
 
     @classmethod
-    def read(cls, spark: SparkSession, lines_path: str, mapping_path: str, categories_path: str) -> Purchases:
-        """Read each table from its own Parquet or CSV location."""
+    def read(
+        cls, spark: SparkSession, lines_path: str, mapping_path: str, categories_path: str, **options
+    ) -> Purchases:
+        """Read each table from its own location. ``options`` sets the other fields."""
         paths = (lines_path, mapping_path, categories_path)
-        return cls(*(read_table(spark, path, table) for path, table in zip(paths, _TABLES)))
+        return cls(*(read_table(spark, path, table) for path, table in zip(paths, _TABLES)), **options)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> Purchases:
@@ -35,11 +44,11 @@ class Purchases:
 
     def curated(self) -> DataFrame:
         """Cleaned lines with their standard item, in approved categories only."""
-        return ingest(self.lines.selectExpr(*LINE_COLUMNS), self.mapping, self.categories)
+        return ingest(self.lines.selectExpr(*LINE_COLUMNS), self.mapping, self.categories, self.fixes)
 
     def dated(self) -> DataFrame:
         """Curated lines with a real ``booking_date``, null where it cannot be read."""
-        return series.date_lines(self.curated())
+        return series.date_lines(self.curated(), self.date_formats)
 
     def daily(self) -> DataFrame:
         """Spend per series and day."""
@@ -55,7 +64,7 @@ class Purchases:
 
     def stored_history(self) -> series.SpendHistory:
         """All series, computed now and stored, for jobs that read them several times."""
-        return series.store_history(self.curated())
+        return series.store_history(self.curated(), self.date_formats)
 
 
 def purchase_paths(spark: SparkSession, data_dir: str) -> list[str]:

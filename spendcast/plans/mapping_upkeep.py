@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendcast.concurrency import concurrently
 from spendcast.functions.amounts import money, total
 from spendcast.functions.dates import parse_date
 from spendcast.functions.series_ids import series_name
@@ -20,7 +21,7 @@ from spendcast.plans.deliveries import mapping_revisions
 from spendcast.plans.inputs import Purchases
 from spendcast.schema import ITEM_MAPPING, MAPPING_COLUMNS, MAPPING_FILES, NAME_FIXES, PURCHASE_LINES, SERIES
 from spendcast.sources.csv_files import rejected_files
-from spendcast.sources.sinks import concurrently, write_rejected
+from spendcast.sources.sinks import write_rejected
 from spendcast.sources.staging import output_folder, stage
 from spendcast.sources.stored_table import StoredTable
 from spendcast.sources.tables import load_files, load_table
@@ -39,10 +40,15 @@ def _bought_names(lines: DataFrame) -> DataFrame:
     )
 
 
+def _known_names(mapping: DataFrame) -> DataFrame:
+    """The distinct cleaned names of the mapping, whatever their flag, as ``name``."""
+    return mapping.selectExpr(f"{lower_name('item_name')} AS name").distinct()
+
+
 def _unknown_names(lines: DataFrame, mapping: DataFrame) -> DataFrame:
     """The non-empty bought names, as ``name``, that the mapping lacks under any flag."""
-    unknown = _bought_names(lines).join(clean_mapping(mapping), "item_name", "left_anti")
-    return stage(unknown.selectExpr("item_name AS name", "line_count")).where("name <> ''")
+    bought = _bought_names(lines).selectExpr("item_name AS name", "line_count")
+    return stage(bought.join(_known_names(mapping), "name", "left_anti")).where("name <> ''")
 
 
 def _renames(mapping: DataFrame) -> DataFrame:
@@ -101,7 +107,7 @@ def suggest_name_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     unknown, known = concurrently(
         spark,
         lambda: _unknown_names(load_table(spark, data_dir, PURCHASE_LINES), mapping),
-        lambda: stage(clean_mapping(mapping).selectExpr("item_name AS name").distinct()).where("name <> ''"),
+        lambda: stage(_known_names(mapping)).where("name <> ''"),
     )
     nearest = (
         near_names(unknown, known)
@@ -109,7 +115,7 @@ def suggest_name_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*named(best="min(struct(distance, known_name))", candidate_count="count(*)"))
     )
     return (
-        nearest.join(fixed, "name", "left_anti")
+        nearest.join(fixed.distinct(), "name", "left_anti")
         .join(unknown, "name")
         .selectExpr(
             "name AS item_name", "best.known_name AS suggested_name", "best.distance", "candidate_count", "line_count"
@@ -130,7 +136,7 @@ def suggest_encoding_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*named(wrong_name=lower_name("item_name"), right_name=lower_name("repaired")))
         .agg(*named(line_count="sum(lines)", gross_amount=total("amount")))
     )
-    known = clean_mapping(load_table(spark, data_dir, ITEM_MAPPING)).select("item_name").distinct()
+    known = _known_names(load_table(spark, data_dir, ITEM_MAPPING))
     mappable = fixes.join(known.toDF("right_name"), "right_name", "left_semi")
     return mappable.join(known.toDF("wrong_name"), "wrong_name", "left_anti")
 

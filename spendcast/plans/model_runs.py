@@ -109,7 +109,8 @@ def forecast_by_route(spark: SparkSession, data_dir: str, output_dir: str | None
 class ResumableRun:
     """A long model run that stores its results in portions and can be started again after a stop.
 
-    A portion's predictions and failures are one commit, so a series is either finished or untouched.
+    A portion's predictions and failures are one commit, so a series is either finished or untouched. A folder
+    holds one run: use a new one for another model or cut-off.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendcast.concurrency import concurrently
 from spendcast.functions.amounts import total
 from spendcast.functions.series_ids import UNIQUE_ID, series_key
 from spendcast.functions.sql import literal, named, with_columns
@@ -16,7 +17,6 @@ from spendcast.operators.ordering import sort_series, unpack_in_order
 from spendcast.plans.inputs import Purchases
 from spendcast.schema import SERIES
 from spendcast.sources.sinks import (
-    concurrently,
     write_csv,
     write_rejected,
     write_report,

@@ -15,13 +15,14 @@ TOTAL_AMOUNT = "DECIMAL(38,2)"
 
 @dataclass(frozen=True)
 class Table:
-    """An input table: its typed columns and how it looks when it is delivered as CSV."""
+    """An input table: its typed columns and how it looks when it is delivered as CSV or in a workbook."""
 
     name: str
     types: Mapping[str, str]
     csv_headers: Mapping[str, str] = field(default_factory=dict)
     csv_encoding: str = "UTF-8"
     optional: tuple[str, ...] = ()
+    sheet: str | None = None
 
     @property
     def required(self) -> tuple[str, ...]:
@@ -91,6 +92,7 @@ APPROVED_CATEGORIES = Table(
     "approved_categories",
     types={"category": "STRING", "category_id": "STRING"},
     csv_headers={"category": "Category", "category_id": "CategoryID"},
+    sheet="category",
 )
 
 NAME_FIXES = Table("name_fixes", types={"wrong_name": "STRING", "right_name": "STRING"})

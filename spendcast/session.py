@@ -35,3 +35,8 @@ def local_session(
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("spendcast")
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

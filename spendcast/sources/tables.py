@@ -1,4 +1,4 @@
-"""Input tables from Parquet or CSV, always by column name and with declared types."""
+"""Input tables from Parquet, CSV or a workbook, always by column name and with declared types."""
 
 from __future__ import annotations
 
@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spendcast.functions.sql import identifier
+from spendcast.functions.sql import identifier, named
 from spendcast.schema import Table
 from spendcast.sources.csv_files import cell_blocks, read_records, rejected_files, typed_cell
 from spendcast.sources.filesystem import Location
 from spendcast.sources.staging import estimated_bytes
+from spendcast.sources.workbooks import scan_workbooks
 
 # Spark gives a scan one task for about 4 MB. Between these sizes that leaves over half the cores idle
 # although there are enough rows to share.
@@ -29,12 +30,12 @@ class InputError(ValueError):
 
 
 def locate(spark: SparkSession, data_dir: str, table: Table) -> str:
-    """Find a table in a data folder as ``NAME.parquet``, ``NAME.csv`` or a folder ``NAME``."""
+    """Find a table in a data folder as ``NAME.parquet``, ``NAME.csv``, ``NAME.xlsx`` or a folder ``NAME``."""
     stem = f"{str(data_dir).rstrip('/')}/{table.name}"
-    for path in (f"{stem}.parquet", f"{stem}.csv", stem):
+    for path in (f"{stem}.parquet", f"{stem}.csv", f"{stem}.xlsx", stem):
         if Location(spark, path).exists():
             return path
-    raise InputError(f"{table.name}: no such input: {stem}.parquet or {stem}.csv")
+    raise InputError(f"{table.name}: no such input: {stem}[.parquet|.csv|.xlsx]")
 
 
 def load_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -49,7 +50,7 @@ def load_files(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 def read_table(spark: SparkSession, path: str, table: Table, spread: bool = True) -> DataFrame:
-    """Read the declared columns of ``table`` from a Parquet or CSV file or folder.
+    """Read the declared columns of ``table`` from a Parquet or CSV file or folder, or from a workbook.
 
     Optional columns that the input lacks are left out. Any other gap raises ``InputError``. With
     ``spread``, a table too small for Spark to split is dealt out to all cores.
@@ -58,6 +59,8 @@ def read_table(spark: SparkSession, path: str, table: Table, spread: bool = True
     location = Location(spark, path)
     if not location.exists():
         raise InputError(f"{table.name}: no such input: {path}")
+    if path.lower().endswith(".xlsx"):
+        return _read_workbook_table(scan_files(spark, path), table)
     if is_csv(spark, path):
         return _read_csv_table(spark, path, table)
     schema = _parquet_schema(spark, path, location.modified_at())
@@ -128,10 +131,20 @@ def _layouts_differ(spark: SparkSession, folder: str) -> bool:
 
 
 def _read_mixed_layouts(files: DataFrame, table: Table) -> DataFrame:
-    unusable = rejected_files(files, table).where("reason <> 'empty'").first()
+    _require_none(rejected_files(files, table).where("reason <> 'empty'"), table)
+    return read_records(files, table).selectExpr(*map(identifier, table.required))
+
+
+def _read_workbook_table(files: DataFrame, table: Table) -> DataFrame:
+    rows, rejected = scan_workbooks(files, table)
+    _require_none(rejected, table)
+    return rows.select(*named(**{name: typed_cell(identifier(name), table.types[name]) for name in table.required}))
+
+
+def _require_none(rejected: DataFrame, table: Table) -> None:
+    unusable = rejected.first()
     if unusable:
         raise InputError(f"{table.name}: {unusable.file_path}: {unusable.reason}")
-    return read_records(files, table).selectExpr(*map(identifier, table.required))
 
 
 def _require(needed: Iterable[str], present: Collection[str], table: Table, path: str) -> None:

@@ -41,12 +41,13 @@ class _Unusable(Exception):
     """The workbook is sound but does not hold what was asked for."""
 
 
-def scan_workbooks(files: DataFrame, table: Table, sheet: str) -> Workbooks:
-    """Read the columns of ``table``, by header name and as text, from the named sheet of each file.
+def scan_workbooks(files: DataFrame, table: Table, sheet: str | None = None) -> Workbooks:
+    """Read the columns of ``table``, by header name and as text, from one sheet of each file.
 
-    Rows without a value in any of these columns are skipped. A workbook that is damaged, or lacks the
-    sheet or a header, gives no rows at all.
+    The sheet defaults to the one the table declares. Rows without a value in any of the columns are skipped.
+    A workbook that is damaged, or lacks the sheet or a header, gives no rows at all.
     """
+    sheet = sheet or table.sheet or table.name
     decode = functools.partial(_decode_batches, sheet=sheet, headers=list(map(table.header, table.required)))
     decoded = stage(files.select("file_path", "content").mapInArrow(decode, from_arrow_schema(_SHEET_ROW)))
     columns = (f"cells[{place}] AS {identifier(column)}" for place, column in enumerate(table.required))

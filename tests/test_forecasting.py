@@ -7,17 +7,29 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from spendcast import schema
 from spendcast.models.additive import weekly_additive
 from spendcast.models.base import History, Model, yearly_waves
 from spendcast.models.line import trend_line
 from spendcast.plans import backtests, baseline, forecasting, model_runs, preparation
 from spendcast.plans.inputs import Purchases
-from spendcast.schema import SERIES
 from spendcast.sources.filesystem import Location
-from tests.support import as_pandas, assert_same_table, line, read_report, rows_of, text_lines, write_purchases
+from tests.support import (
+    as_pandas,
+    assert_same_table,
+    csv_bytes,
+    frame,
+    line,
+    mapped,
+    read_report,
+    rows_of,
+    text_lines,
+    write_purchases,
+)
 from tests.test_postprocess import repair_by_definition
+from tests.workbook_files import text_rows, workbook
 
-KEYS = list(SERIES)
+KEYS = list(schema.SERIES)
 
 
 @pytest.fixture
@@ -84,6 +96,22 @@ def test_a_constant_series_gets_its_constant_for_every_sunday(spark, tmp_path):
     assert (months[date(2023, 7, 31)], months[date(2024, 6, 30)], sum(months.values())) == (500, 400, 5200)
 
 
+def test_main_job_from_csv_files_and_a_workbook_with_fixes_and_day_first_dates(spark, tmp_path):
+    lines = [line(f"{date(2023, 6, 25) - timedelta(weeks=back):%d/%m/%Y}", 100, "Riçe", "Zoë") for back in range(30)]
+    files = {
+        tmp_path / "lines.csv": csv_bytes(schema.PURCHASE_LINES, lines),
+        tmp_path / "mapping.csv": csv_bytes(schema.ITEM_MAPPING, [mapped("rice")]),
+        tmp_path / "list.xlsx": workbook({"category": text_rows(["Category", "CategoryID"], ["Food", "1"])}),
+    }
+    for path, content in files.items():
+        path.write_bytes(content)
+    fixes = frame(spark, wrong_name=["riçe"], right_name=["rice"])
+    purchases = Purchases.read(spark, *files, fixes=fixes, date_formats=["d/M/yyyy"])
+    forecast = forecasting.run_forecast(purchases.stored_history(), weekly_additive(), str(tmp_path))
+    assert forecast.predictions.groupBy("property_name").sum("predicted").collect() == [("Zoë", 5200)]
+    assert (forecast.actuals.groupBy().sum("gross_amount").first()[0], forecast.failures.count()) == (3000, 0)
+
+
 @pytest.mark.parametrize("last_line", [line("2023-07-12", 9999), line("2023-06-30", 0)])
 def test_complete_months_ignore_an_unfinished_month_and_reach_the_last_sunday(spark, tmp_path, last_line):
     data_dir = write_purchases(tmp_path, [*sunday_lines(date(2023, 6, 25), 120), last_line])

@@ -66,3 +66,14 @@ def test_lines_are_read_once_and_series_shuffled_twice(spark, small_dir, job):
 def test_the_ranking_is_cut_before_its_shuffle(spark, small_dir):
     operators = executed_operators(insights.top_items_by_cost_center(spark, small_dir))
     assert matching(operators, "WindowGroupLimit.*Partial")
+
+
+@pytest.mark.parametrize(("limit", "join"), [("10m", "BroadcastHash"), ("8k", "ShuffledHash"), ("-1", "SortMerge")])
+def test_the_size_of_the_mapping_decides_its_join(spark, sample_dir, limit, join):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    operators = executed_operators(preparation.monthly_panel(session, sample_dir))
+    (mapping_join,) = matching(operators, r"\w+Join \[coalesce\(item_name")
+    assert mapping_join.startswith(join)
+    assert ("_salt" in mapping_join) == (join != "BroadcastHash")
+    assert len(matching(operators, r"FileScan parquet \[booking_date")) == 1

@@ -53,6 +53,13 @@ def test_a_restart_loses_and_repeats_nothing(
     assert_same_table(job(spark, awkward_dir, tmp_path, batches=2).toArrow(), run_sql(sql, awkward_dir))
 
 
+def test_folding_stored_profiles_changes_nothing(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(spend.SeriesProfiles, "_FOLD_EVERY_BATCHES", 2)
+    profiles = spend.stream_series_profile(spark, awkward_dir, tmp_path)
+    assert_same_table(profiles.toArrow(), run_sql(spend_sql.QUALIFIED_PROFILES_SQL, awkward_dir))
+    assert len(spend.SeriesProfiles(spark, str(tmp_path)).table.unused_folders()) == 1
+
+
 def test_late_lines_go_to_a_side_output(spark, awkward_dir, tmp_path):
     months = rows_of(spend.stream_month_close(spark, awkward_dir, tmp_path, batches=2))
     late = pq.read_table(tmp_path / "late_lines").to_pylist()
