@@ -87,7 +87,8 @@ def words(text: str, min_letters: int = 3) -> str:
 
 def looks_misdecoded(text: str) -> str:
     """Whether the text holds the two UTF-8 bytes of an accented character as two Latin-1 characters."""
-    return f"({text} RLIKE r'{_MISDECODED}')"
+    has_lead_byte = " OR ".join(f"contains({text}, {literal(lead)})" for lead in "\xc2\xc3")
+    return f"(({has_lead_byte}) AND {text} RLIKE r'{_MISDECODED}')"
 
 
 def repair_decoding(text: str) -> str:

@@ -88,7 +88,7 @@ def pack_series(daily: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
 
 
 def as_of(series: DataFrame, cutoff: date) -> DataFrame:
-    """Packed series as they stood at a month end: later days are dropped, and recency is judged afresh."""
+    """Packed series as they stood at a month end: later days are dropped, and recency is measured afresh."""
     if cutoff != shift_month_end(cutoff):
         raise ValueError(f"the cut-off must be the last day of a month, not {cutoff}")
     day = date_literal(cutoff)

@@ -24,8 +24,8 @@ UNION ALL SELECT 'purchase_lines', count(*), NULL FROM purchase_lines
 UNION ALL SELECT 'active_item_mapping', count(*), NULL FROM active
 UNION ALL SELECT 'curate_purchases', count(*), NULL FROM curated
 UNION ALL SELECT 'daily_spend', {_SERIES_COUNTS} FROM daily
-UNION ALL SELECT 'selected', {_SERIES_COUNTS} FROM daily JOIN judged USING ({KEYS}) WHERE selected
-UNION ALL SELECT 'unselected', {_SERIES_COUNTS} FROM daily JOIN judged USING ({KEYS}) WHERE unselected
+UNION ALL SELECT 'selected', {_SERIES_COUNTS} FROM daily JOIN assessed USING ({KEYS}) WHERE selected
+UNION ALL SELECT 'unselected', {_SERIES_COUNTS} FROM daily JOIN assessed USING ({KEYS}) WHERE unselected
 UNION ALL SELECT 'daily_panel', {_SERIES_COUNTS} FROM day_panel
 UNION ALL SELECT 'weekly_panel', {_SERIES_COUNTS} FROM week_panel
 UNION ALL SELECT 'monthly_panel', {_SERIES_COUNTS} FROM month_panel
@@ -73,7 +73,7 @@ FROM dated GROUP BY ALL HAVING cancelled_count > 0
 SPEND_SPIKES_SQL = f"""{SERIES_STEPS}
 SELECT {KEYS}, booking_date, gross_amount,
     quantile_disc(gross_amount, 0.5) OVER (PARTITION BY {KEYS}) AS usual_amount
-FROM daily JOIN judged USING ({KEYS}) WHERE selected AND gross_amount > 0
+FROM daily JOIN assessed USING ({KEYS}) WHERE selected AND gross_amount > 0
 QUALIFY gross_amount >= 25 * usual_amount
 """
 

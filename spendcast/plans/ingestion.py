@@ -66,11 +66,11 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str, output_dir: str | N
     One pass writes every line unchanged to ``lines/verdict=quarantined`` or ``lines/verdict=accepted``,
     so the two folders always add up to the input. Returns the quarantined lines.
     """
-    judged = with_faults(load_table(spark, data_dir, PURCHASE_LINES)).selectExpr(
+    assessed = with_faults(load_table(spark, data_dir, PURCHASE_LINES)).selectExpr(
         "*", "IF(faults = '', 'accepted', 'quarantined') AS verdict"
     )
     folder = output_folder(spark, output_dir, "quarantine_bad_lines")
-    stored = write_table(judged, f"{folder}/lines", partition_by="verdict")
+    stored = write_table(assessed, f"{folder}/lines", partition_by="verdict")
     return stored.where("verdict = 'quarantined'").selectExpr(*LINE_COLUMNS, "faults")
 
 

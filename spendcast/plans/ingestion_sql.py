@@ -23,7 +23,7 @@ FROM lines LEFT JOIN fixes ON item_name = wrong
 FAULTY_LINES_SQL = f"""
 WITH cleaned AS (
     SELECT stored, {stripped("booking_date")} AS booking_date FROM purchase_lines AS stored
-), judged AS (
+), assessed AS (
     SELECT stored.*, concat_ws(',',
         CASE WHEN coalesce(booking_date, '') = '' THEN 'no_date'
             WHEN {BOOKING_DAY} IS NULL THEN 'bad_date' END,
@@ -34,5 +34,5 @@ WITH cleaned AS (
     ) AS faults
     FROM cleaned
 )
-SELECT {LINE}, faults FROM judged WHERE faults <> ''
+SELECT {LINE}, faults FROM assessed WHERE faults <> ''
 """

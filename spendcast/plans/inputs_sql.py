@@ -80,7 +80,7 @@ SERIES_STEPS = f"""{CURATION_STEPS}, dated AS (
         min(booking_date) AS first_day, max(booking_date) AS last_purchase_date,
         (SELECT latest_date FROM horizon) AS latest_date, (SELECT cutoff FROM horizon) AS cutoff
     FROM daily GROUP BY {KEYS}
-), judged AS (
+), assessed AS (
     SELECT *, CAST(datediff('month', last_purchase_date, latest_date) AS INT) AS months_difference,
         no_of_days >= 11 AND months_difference < 4 AS selected,
         no_of_days < 21 OR months_difference >= 4 AS unselected
@@ -105,4 +105,4 @@ FILLING_STEPS = f"""every_day AS (
     SELECT {KEYS}, cutoff, month_end, {summed("gross_amount")} AS gross_amount FROM day_panel GROUP BY ALL
 )"""
 
-PANEL_STEPS = f"{SERIES_STEPS}, chosen AS (SELECT * FROM judged WHERE selected), {FILLING_STEPS}"
+PANEL_STEPS = f"{SERIES_STEPS}, chosen AS (SELECT * FROM assessed WHERE selected), {FILLING_STEPS}"

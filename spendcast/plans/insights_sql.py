@@ -15,7 +15,7 @@ FORECAST_COVERAGE_SQL = f"""{_YEAR_STEPS}, statuses AS (
         CASE WHEN months_difference >= 4 THEN 'stale' WHEN no_of_days < 11 THEN 'sparse' ELSE 'selected' END
             AS status,
         count(*) AS series_count, {summed("recent")} AS gross_amount
-    FROM judged JOIN yearly USING ({KEYS}) GROUP BY ALL
+    FROM assessed JOIN yearly USING ({KEYS}) GROUP BY ALL
 )
 SELECT *, CASE WHEN sum(gross_amount) OVER property > 0
     THEN CAST(gross_amount AS DOUBLE) / CAST(sum(gross_amount) OVER property AS DOUBLE) END AS spend_share

@@ -39,7 +39,7 @@ ROUTE_CHECK_SQL = f"""{SERIES_STEPS}, routes AS (
 ), matched AS (
     SELECT id AS unique_id, model AS model_name, listed_count, count(no_of_days) AS series_count,
         {counted("selected")} AS selected_count
-    FROM routes LEFT JOIN judged ON id = {UNIQUE_ID} GROUP BY ALL
+    FROM routes LEFT JOIN assessed ON id = {UNIQUE_ID} GROUP BY ALL
 )
 SELECT *, CASE
     WHEN model_name NOT IN ('weekly_additive', 'monthly_additive', 'zero_inflated', 'daily_boosted')

@@ -6,12 +6,12 @@ DAILY_SPEND_SQL = f"""{SERIES_STEPS}
 SELECT {KEYS}, booking_date, {UNIQUE_ID} AS unique_id, line_count, gross_amount FROM daily
 """
 
-SERIES_PROFILE_SQL = f"{SERIES_STEPS} SELECT * EXCLUDE (first_day, selected, unselected) FROM judged"
+SERIES_PROFILE_SQL = f"{SERIES_STEPS} SELECT * EXCLUDE (first_day, selected, unselected) FROM assessed"
 
 ID_LISTS_SQL = f"""{SERIES_STEPS}
-SELECT {KEYS}, 'selected' AS list_name, {UNIQUE_ID} AS unique_id FROM judged WHERE selected
+SELECT {KEYS}, 'selected' AS list_name, {UNIQUE_ID} AS unique_id FROM assessed WHERE selected
 UNION ALL
-SELECT {KEYS}, 'unselected', {UNIQUE_ID} FROM judged WHERE unselected
+SELECT {KEYS}, 'unselected', {UNIQUE_ID} FROM assessed WHERE unselected
 """
 
 DAILY_PANEL_SQL = f"{PANEL_STEPS} SELECT {KEYS}, booking_date, gross_amount FROM day_panel"
@@ -32,7 +32,7 @@ FROM day_panel GROUP BY ALL
 UNSELECTED_MONTHLY_SQL = f"""{SERIES_STEPS}, every_month AS (
     SELECT {KEYS}, selected,
         last_day(unnest(generate_series(date_trunc('month', first_day), cutoff, INTERVAL 1 MONTH))) AS month_end
-    FROM judged WHERE unselected
+    FROM assessed WHERE unselected
 ), bought AS (
     SELECT {KEYS}, last_day(booking_date) AS month_end, sum(gross_amount) AS amount FROM daily GROUP BY ALL
 )

@@ -16,10 +16,10 @@ from spendcast.sources.filesystem import Location
 from spendcast.sources.staging import estimated_bytes
 from spendcast.sources.workbooks import scan_workbooks
 
-# Spark gives a scan one task for about 4 MB. Between these sizes that leaves over half the cores idle
-# although there are enough rows to share.
-_SPREAD_FROM_BYTES = 1 << 20
-_SPREAD_UP_TO_BYTES_PER_CORE = 2 << 20
+# Spark gives a scan at most one task per 4 MB, which leaves cores idle on tables within these sizes.
+_SCAN_BYTES_PER_TASK = 4 << 20
+_SPREAD_SIZES = range(1 << 20, 128 << 20)
+_SPREAD_BYTES_PER_TASK = 256 << 10
 _SPREAD_RUN_ROWS = 64
 
 _LARGEST_DELIVERED_FILE = 256 << 20
@@ -160,8 +160,9 @@ def _parquet_schema(spark: SparkSession, path: str, modified_at: int) -> StructT
 
 
 def _spread_small_scan(scan: DataFrame) -> DataFrame:
-    """Deal the rows of a small table out to all cores. Larger tables are never shuffled here."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if not _SPREAD_FROM_BYTES < estimated_bytes(scan) < cores * _SPREAD_UP_TO_BYTES_PER_CORE:
+    """Deal out the rows of a small table if that doubles its tasks. Larger tables are never shuffled here."""
+    size = estimated_bytes(scan)
+    tasks = min(size // _SPREAD_BYTES_PER_TASK, scan.sparkSession.sparkContext.defaultParallelism)
+    if size not in _SPREAD_SIZES or tasks < 2 * size / _SCAN_BYTES_PER_TASK:
         return scan
-    return scan.repartition(cores, F.expr(f"_metadata.row_index DIV {_SPREAD_RUN_ROWS}"))
+    return scan.repartition(tasks, F.expr(f"_metadata.row_index DIV {_SPREAD_RUN_ROWS}"))

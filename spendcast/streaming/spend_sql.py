@@ -9,7 +9,7 @@ QUALIFIED_PROFILES_SQL = f"""{SERIES_STEPS}, eleventh AS (
     QUALIFY row_number() OVER (PARTITION BY {KEYS} ORDER BY booking_date) = 11
 )
 SELECT {KEYS}, no_of_days, no_of_weeks, no_of_months, last_purchase_date, qualified_on, selected
-FROM judged LEFT JOIN eleventh USING ({KEYS})
+FROM assessed LEFT JOIN eleventh USING ({KEYS})
 """
 
 MONTH_CLOSE_SQL = f"""{SERIES_STEPS}, delayed AS (
