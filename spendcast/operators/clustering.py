@@ -33,8 +33,9 @@ def cluster_points(rows: DataFrame, dimensions: int, clusters: int) -> DataFrame
     tasks = math.ceil(figures["points"] / _POINTS_PER_TASK)
     ordered = rows.groupBy("point").count().repartition(tasks, "point").sortWithinPartitions("point")
     vectors = ordered.withColumn("features", array_to_vector("point"))
-    model = KMeans(k=clusters, weightCol="count", seed=_SEED, maxIter=_MOST_STEPS, tol=1e-3).fit(vectors)
-    centres = sorted(centre.tolist() for centre in model.clusterCenters())
+    # The block solver fails when there are fewer distinct points than clusters.
+    learner = KMeans(k=clusters, weightCol="count", solver="row", seed=_SEED, maxIter=_MOST_STEPS, tol=1e-3)
+    centres = sorted(centre.tolist() for centre in learner.fit(vectors).clusterCenters())
 
     means, _ = _step(rows, centres, centres, dimensions)
     for _ in range(_MOST_STEPS):

@@ -16,6 +16,8 @@ from spendcast.sources.staging import estimated_bytes
 # The sample only decides which keys are salted; all rows are always joined.
 _HOT_KEY_SAMPLE = 0.02
 _HOT_KEYS = 64
+# Salts are hashed to partitions and collide there; many small ones even that out.
+_SALTS_PER_PARTITION = 8
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -41,10 +43,11 @@ def join_lookup(
     """Join ``rows`` to ``lookup`` on a null-safe ``key``; ``how`` is inner, left, semi or anti.
 
     A lookup within the session's broadcast limit is broadcast, and the rows stay where they are.
-    Beyond it both sides are shuffled. The rows of each hot key are then salted by a hash of their
-    ``spread_by`` columns over as many tasks as their share calls for, and only the lookup rows of
-    those keys are repeated. The salt depends on values alone, so a retried task sends each row to
-    the same place. Adaptive execution splits whatever skew is left.
+    Beyond it both sides are shuffled. The rows of each hot key are then salted over as many tasks as
+    their share calls for, and only the lookup rows of those keys are repeated.
+
+    The salt comes from the ``spread_by`` columns and, to part even exact copies, the input partition.
+    Neither depends on chance or on row order, so a retried task sends each row to the same place.
 
     Hot keys are found in a sample of the rows, or of the table ``like`` if the rows are a stream.
     """
@@ -57,7 +60,8 @@ def join_lookup(
     if ways := _hot_key_ways(rows if like is None else like, key):
         entries = ", ".join(f"{key_hash}L, {count}" for key_hash, count in ways.items())
         salts = f"coalesce(try_element_at(map({entries}), xxhash64({identifier(key)})), 1)"
-        rows = with_columns(rows, _salt=f"pmod(hash({identifiers(spread_by)}), {salts})")
+        spread = f"bigint(hash({identifiers(spread_by)})) + spark_partition_id()"
+        rows = with_columns(rows, _salt=f"pmod({spread}, {salts})")
         lookup = with_columns(lookup, _salt=f"explode(sequence(0, {salts} - 1))")
         keys.append("_salt")
     return join_null_safe(rows, lookup.hint("shuffle_hash") if hashable else lookup, keys, how).drop("_salt")
@@ -73,10 +77,10 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def _hot_key_ways(rows: DataFrame, key: str) -> dict[int, int]:
-    """For the hash of each key that would overfill a shuffle partition, how many salts it needs."""
+    """For the hash of each key that would fill over half a shuffle partition, how many salts it needs."""
     partitions = shuffle_partitions(rows.sparkSession)
     sample = rows.sample(_HOT_KEY_SAMPLE, seed=0).selectExpr(f"xxhash64({identifier(key)}) AS key_hash")
     counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).head(_HOT_KEYS + 1))
     sampled = counts.pop(None, 0)
-    ways = {key_hash: math.ceil(2 * partitions * count / sampled) for key_hash, count in counts.items()}
-    return {key_hash: count for key_hash, count in ways.items() if count > 1}
+    fills = {key_hash: partitions * count / sampled for key_hash, count in counts.items()}
+    return {key_hash: math.ceil(_SALTS_PER_PARTITION * fill) for key_hash, fill in fills.items() if fill > 0.5}

@@ -6,7 +6,7 @@ import itertools
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendcast.functions.amounts import share, total
+from spendcast.functions.amounts import money, share, total
 from spendcast.functions.arrays import let
 from spendcast.functions.dates import month_end, month_end_of_number, month_number
 from spendcast.functions.sql import date_literal, identifiers, literals, named, over, with_columns
@@ -15,7 +15,7 @@ from spendcast.operators.curation import ingest
 from spendcast.operators.panels import panel_length, resample
 from spendcast.operators.series import MIN_DAYS, STALE_MONTHS, date_lines, is_forecastable, series_profile, with_cutoff
 from spendcast.plans.inputs import Purchases
-from spendcast.schema import SERIES
+from spendcast.schema import LINE_AMOUNT, SERIES
 from spendcast.sources.staging import stage, stage_and_measure
 
 # The limits of Syntetos, Boylan and Croston, "On the categorization of demand patterns" (2005).
@@ -222,10 +222,13 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
         *named(
             line_count="count(booking_date)",
             min_amount="min(gross_amount)",
-            marks=f"percentile_approx(gross_amount, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})",
+            marks=f"percentile_approx({money('gross_amount')}, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY})",
             max_amount="max(gross_amount)",
         )
     )
-    return groups.where("line_count > 0").selectExpr(
-        "* EXCEPT (marks, max_amount)", "marks[0] AS p50", "marks[1] AS p90", "marks[2] AS p99", "max_amount"
+    # The sketch works in doubles, which can round the very largest amounts to just beyond the extremes.
+    marks = (
+        f"CAST(least(greatest(marks[{place}], min_amount), max_amount) AS {LINE_AMOUNT}) AS {name}"
+        for place, name in enumerate(("p50", "p90", "p99"))
     )
+    return groups.where("line_count > 0").selectExpr("* EXCEPT (marks, max_amount)", *marks, "max_amount")

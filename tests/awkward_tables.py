@@ -25,8 +25,8 @@ LONG_NAME = 'Tray, "large"\r\n' + "handle with care, " * 150 + "end"
 ITEMS = ["Rice", "CRÈME", "twin", "gone", "unlisted", "rice lng", "ricé", "rise", "new thing", LONG_NAME, "", None]
 
 
-def awkward_tables() -> dict[str, list[dict]]:
-    chance = random.Random(7)
+def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
+    chance = random.Random(seed)
     lines = _purchase_lines(chance)
     exams = [_exam(chance, row_id) for row_id in range(260)]
     for row, level in zip(exams[200:], ["Paid", "paid ", "", "páid", "Paid"]):

@@ -3,7 +3,6 @@
 import csv
 import itertools
 from collections import Counter
-from datetime import date, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -132,12 +131,13 @@ def test_salting_keeps_the_result_of_a_plain_join(shuffling_spark, how):
     assert_same_table(salted.toArrow(), join_null_safe(rows, lookup, "key", how).toArrow())
 
 
-def test_a_hot_item_is_spread_over_the_tasks(shuffling_spark, tmp_path):
-    days = [date(2020, 1, 1) + timedelta(number % 1500) for number in range(6000)]
-    data_dir = write_purchases(tmp_path, [line(day) for day in days])
-    session = shuffling_spark.newSession()
+@pytest.mark.parametrize(("day", "input_partitions"), [("id % 1500", 1), ("7", 60)], ids=["many days", "exact copies"])
+def test_a_hot_key_is_spread_over_the_tasks(spark, day, input_partitions):
+    session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.enabled", False)
-    tasks = Counter(Purchases.in_folder(session, data_dir).curated().selectExpr("spark_partition_id()").collect())
-    assert sum(tasks.values()) == len(days)
-    assert max(tasks.values()) < len(days) / 3
+    rows = session.range(0, 6000, 1, input_partitions).selectExpr("IF(id < 0, '', 'hot') AS key", f"{day} AS day")
+    joined = join_lookup(rows, frame(session, key=["hot", "cold"]), "key", ["day"])
+    tasks = Counter(joined.selectExpr("spark_partition_id()").collect())
+    assert sum(tasks.values()) == 6000
+    assert max(tasks.values()) < 6000 / 3

@@ -1,6 +1,8 @@
 """The approximate reports and the clustering, against exact figures."""
 
+import itertools
 from collections import defaultdict
+from datetime import date
 
 import numpy as np
 import pytest
@@ -10,7 +12,7 @@ from spendcast.plans import insights
 from spendcast.plans.inputs_sql import SERIES_STEPS
 from spendcast.plans.preparation_sql import MONTHLY_PANEL_SQL
 from spendcast.schema import SERIES
-from tests.support import as_pandas, assert_same_table, frame, run_sql
+from tests.support import as_pandas, assert_same_table, frame, line, run_sql, write_purchases
 
 DATED_LINES_SQL = f"{SERIES_STEPS} SELECT * FROM dated"
 
@@ -44,6 +46,12 @@ def test_quantiles_are_amounts_of_nearly_the_right_rank(spark, data_dir):
     assert not groups
 
 
+def test_quantiles_of_the_largest_possible_amount(spark, tmp_path):
+    largest = line("2024-01-01", "9999999999999999.99")
+    (estimate,) = insights.approx_amount_quantiles(spark, write_purchases(tmp_path, [largest])).collect()
+    assert estimate.p50 == estimate.p99 == largest["gross_amount"]
+
+
 def test_seasonal_families(spark, data_dir, result_of):
     panel = as_pandas(run_sql(MONTHLY_PANEL_SQL, data_dir))
     window = panel[panel.month_end.isin(np.sort(panel.month_end.unique())[-25:-1])]
@@ -75,3 +83,14 @@ def test_as_many_clusters_as_the_points_allow(spark, values, clusters):
     points = frame(spark, point=[[value, 1 - value] for value in values])
     rows = cluster_points(points, dimensions=2, clusters=4).collect()
     assert {row.cluster_id for row in rows} == set(range(clusters))
+
+
+@pytest.mark.parametrize("shapes", [1, 4, 6, 7])
+def test_no_more_families_than_distinct_shapes(spark, tmp_path, shapes):
+    lines = [
+        line(date(year, month, 1), size * (5 if month == peak else 1), hotel=f"{peak} {size}")
+        for peak, size, year, month in itertools.product(range(1, shapes + 1), (1, 3), range(2021, 2024), range(1, 13))
+    ]
+    rows = insights.cluster_seasonal_shapes(spark, write_purchases(tmp_path, lines)).collect()
+    assert len(rows) == 2 * shapes
+    assert {row.cluster_id for row in rows} == set(range(min(shapes, 6)))
