@@ -55,8 +55,11 @@ def predict_future(series: DataFrame, model: Model, keep: Sequence[str] = PANEL)
     return after_cutoff(repair_negatives(fits).drop("original", "donor_gaps") if model.repair else fits)
 
 
-def record_fits(fits: DataFrame, model_names: Sequence[str], output_dir: str) -> DataFrame:
-    """Run the fits once, append the failed series to ``failure_log``, and report the counts per model."""
+def record_fits(fits: DataFrame, model_names: Sequence[str], output_dir: str, log_dir: str | None = None) -> DataFrame:
+    """Run the fits once, report the counts per model, and append the failed series to ``failure_log``.
+
+    The log lies in ``output_dir``, unless several runs share one in ``log_dir``.
+    """
     counts = {
         name: f"""struct(count_if(model_name = {literal(name)} AND error IS NULL) AS forecast,
             count_if(model_name = {literal(name)} AND error IS NOT NULL) AS failed)"""
@@ -64,18 +67,18 @@ def record_fits(fits: DataFrame, model_names: Sequence[str], output_dir: str) ->
     }
     fits, figures = stage_and_measure(fits, **counts)
     if any(count.failed for count in figures.values()):
-        append_failures(failed_series(fits), f"{output_dir}/failure_log")
+        append_failures(failed_series(fits), f"{log_dir or output_dir}/failure_log")
     series = {name: count.asDict() for name, count in figures.items()}
     write_report(fits.sparkSession, output_dir, {"series": series})
     return fits
 
 
-def deliver(fits: DataFrame, model_names: Sequence[str], output_dir: str) -> Forecast:
+def deliver(fits: DataFrame, model_names: Sequence[str], output_dir: str, log_dir: str | None = None) -> Forecast:
     """Record the rows of ``predict_future`` and store their monthly ``predictions`` and ``actuals``.
 
     A failed series delivers neither.
     """
-    fits = record_fits(fits, model_names, output_dir)
+    fits = record_fits(fits, model_names, output_dir, log_dir)
     predictions = monthly_predictions(fits, [*SERIES_AND_MODEL, "cutoff"]).selectExpr("*", UNIQUE_ID)
     actuals = resample_monthly(succeeded(fits), SERIES_AND_MODEL).selectExpr("*", UNIQUE_ID)
     stored = concurrently(
@@ -86,9 +89,9 @@ def deliver(fits: DataFrame, model_names: Sequence[str], output_dir: str) -> For
     return Forecast(*stored, failures=failed_series(fits))
 
 
-def run_model(series: DataFrame, model: Model, output_dir: str) -> Forecast:
+def run_model(series: DataFrame, model: Model, output_dir: str, log_dir: str | None = None) -> Forecast:
     """Run one model on packed series and deliver its results."""
-    return deliver(predict_future(series, model), [model.name], output_dir)
+    return deliver(predict_future(series, model), [model.name], output_dir, log_dir)
 
 
 def run_forecast(history: SpendHistory, model: Model, output_dir: str, cutoff: date | None = None) -> Forecast:

@@ -17,6 +17,7 @@ from spendcast.operators.series import MIN_DAYS, STALE_MONTHS, date_lines, is_fo
 from spendcast.plans.inputs import Purchases
 from spendcast.schema import LINE_AMOUNT, SERIES
 from spendcast.sources.staging import stage, stage_and_measure
+from spendcast.sources.tables import InputError
 
 # The limits of Syntetos, Boylan and Croston, "On the categorization of demand patterns" (2005).
 INTERMITTENT_FROM_INTERVAL = 1.32
@@ -56,6 +57,8 @@ def estimate_late_spend(spark: SparkSession, data_dir: str, settled_after_days:
     """
     delay = f"least(greatest(datediff(date(exported_at), booking_date), 0), {int(settled_after_days)})"
     purchases = Purchases.in_folder(spark, data_dir)
+    if "exported_at" not in purchases.lines.columns:
+        raise InputError("purchase_lines: lacks the column exported_at")
     dated = date_lines(ingest(purchases.lines, purchases.mapping, purchases.categories))
     arrivals = dated.groupBy("property_name", "booking_date", *named(delay=delay)).agg(
         *named(lines="count(booking_date)", amount=total("gross_amount"), exported_on="max(date(exported_at))")

@@ -15,10 +15,10 @@ from spendcast.models.line import trend_line
 from spendcast.models.zero_inflated import zero_inflated
 from spendcast.operators.cleaning import strip_strings
 from spendcast.operators.joins import union_results
-from spendcast.operators.per_series import failed_series, run_per_series
+from spendcast.operators.per_series import failed_series
 from spendcast.operators.postprocess import monthly_predictions
 from spendcast.operators.series import filter_series, is_forecastable, series_profile
-from spendcast.plans.forecasting import Forecast, deliver, predict_future, record_fits, run_model
+from spendcast.plans.forecasting import Forecast, deliver, predict_future, run_model
 from spendcast.plans.inputs import Purchases
 from spendcast.schema import MODEL_ROUTES, SERIES, SERIES_DDL
 from spendcast.sources.sinks import replace_failures
@@ -47,18 +47,16 @@ def run_custom_model(
 def failed_series_log(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, models: Sequence[Model] = ()
 ) -> DataFrame:
-    """Try models in turn on every selected series, and list and log the series for which each raises.
+    """Run models in turn on every selected series, and list the series for which each raises.
 
-    Every run appends to ``failure_log``. The default models are trend lines that need one and two years.
+    Every model delivers to a folder of its name, and all append to one ``failure_log``. The default models
+    are trend lines that need one and two years of history.
     """
     models = models or [trend_line(), trend_line("long_line", min_weeks=104)]
     selected = stage(Purchases.in_folder(spark, data_dir).selected())
     folder = output_folder(spark, output_dir, "failed_series_log")
-    outcomes = [
-        record_fits(run_per_series(selected, model).select(*SERIES, "model_name", "error"), [model.name], folder)
-        for model in models
-    ]
-    return failed_series(union_results(outcomes))
+    runs = [run_model(selected, model, f"{folder}/{model.name}", log_dir=folder) for model in models]
+    return union_results(run.failures for run in runs)
 
 
 def clean_routes(routes: DataFrame) -> DataFrame:
@@ -135,17 +133,12 @@ class ResumableRun:
 
     def status(self) -> DataFrame:
         """One row per finished series: whether it is ``done`` or ``failed``, and what is stored for it."""
-        return (
-            self.results.read()
-            .groupBy(*SERIES)
-            .agg(
-                *named(
-                    status="IF(count(error) > 0, 'failed', 'done')",
-                    prediction_rows="count(month_end)",
-                    predicted_total="sum(predicted)",
-                )
-            )
+        figures = named(
+            status="IF(count(error) > 0, 'failed', 'done')",
+            prediction_rows="count(month_end)",
+            predicted_total="sum(predicted)",
         )
+        return self.results.read().groupBy(*SERIES).agg(*figures)
 
 
 def resume_forecast_run(

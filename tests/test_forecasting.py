@@ -10,7 +10,10 @@ import pytest
 from spendcast import schema
 from spendcast.models.additive import weekly_additive
 from spendcast.models.base import History, Model, yearly_waves
+from spendcast.models.boosted import daily_boosted
 from spendcast.models.line import trend_line
+from spendcast.models.zero_inflated import zero_inflated
+from spendcast.operators.evaluation import series_at_origin
 from spendcast.plans import backtests, baseline, forecasting, model_runs, preparation
 from spendcast.plans.inputs import Purchases
 from spendcast.sources.filesystem import Location
@@ -192,6 +195,14 @@ def test_additive_backtest_covers_the_series_and_spend_of_the_baselines(table_of
     pd.testing.assert_series_equal(months.groupby(KEYS).actual.sum(), expected)
 
 
+@pytest.mark.parametrize("model", [daily_boosted(), zero_inflated()], ids=lambda model: model.name)
+def test_model_beats_every_baseline_on_held_out_months(spark, sample_dir, result_of, model):
+    tested = series_at_origin(Purchases.in_folder(spark, sample_dir).stored_history())
+    error = backtests.run_backtest(tested, model).groupBy().sum("abs_error").first()[0]
+    baselines = as_pandas(result_of(backtests.backtest_baselines, sample_dir))
+    assert error < baselines.groupby("model_name").abs_error.sum().min()
+
+
 def test_recommended_routes_beat_or_equal_the_main_model(table_of):
     routes = table_of(backtests.recommend_model_routes).set_index(KEYS).sort_index()
     main_errors = table_of(backtests.backtest_additive).groupby(KEYS).abs_error.sum()
