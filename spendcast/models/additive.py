@@ -80,7 +80,8 @@ def posterior_mode(design: np.ndarray, target: np.ndarray, precision: np.ndarray
     """The most probable weights. A weight of ``precision`` 0 has the Laplace prior, the others a normal.
 
     For a given noise variance this is a lasso, solved exactly by growing and shrinking the set of
-    non-zero weights. The variance has a closed form and is updated whenever the set is consistent.
+    non-zero weights. The variance has a closed form and is updated whenever the set is consistent. It
+    starts high, which avoids the degenerate mode of no noise that a series of a few rows can have.
     """
     gram, moment = design.T @ design, design.T @ target
     weights, signs = np.zeros(len(precision)), np.zeros(len(precision))

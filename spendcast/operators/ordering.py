@@ -9,23 +9,26 @@ from pyspark.sql import DataFrame
 from spendcast.functions.series_ids import UNIQUE_ID
 from spendcast.functions.sql import named, with_columns
 from spendcast.schema import SERIES
-from spendcast.session import shuffle_partitions
-from spendcast.sources.staging import checkpoint
+from spendcast.sources.staging import checkpoint, stage, tasks_for
 
 # monotonically_increasing_id() counts the rows of a partition in its low 33 bits.
 _ROW_IN_PARTITION = f"(monotonically_increasing_id() & {2**33 - 1})"
 # Part files are numbered with five digits; beyond that, their names no longer sort in order.
 _MOST_ORDERED_FILES = 100_000
+# Stored series grow about fortyfold when they are written out week by week.
+_PACKED_BYTES_PER_RANGE = 8 << 20
 
 
 def sort_series(series: DataFrame) -> DataFrame:
     """Add ``unique_id`` to packed series and sort them by it, then by their names.
 
-    The number of ranges is fixed, since Spark would merge them by the small size of the packed rows.
+    Sorting samples its input before it shuffles, so the input is stored rather than computed twice. The
+    number of ranges is set here, since Spark would merge them by the small size of the packed rows.
     """
-    ranges = min(shuffle_partitions(series.sparkSession), _MOST_ORDERED_FILES)
+    stored = stage(series)
+    ranges = min(tasks_for(stored, _PACKED_BYTES_PER_RANGE), _MOST_ORDERED_FILES)
     order = ["unique_id", *SERIES]
-    return series.selectExpr("*", UNIQUE_ID).repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+    return stored.selectExpr("*", UNIQUE_ID).repartitionByRange(ranges, *order).sortWithinPartitions(*order)
 
 
 def unpack_in_order(sorted_series: DataFrame, date_column: str) -> DataFrame:

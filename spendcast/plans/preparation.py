@@ -111,8 +111,7 @@ def export_weekly_sorted(spark: SparkSession, data_dir: str, output_dir: str | N
 
     The files of ``weekly_sorted``, taken in name order, follow ``sort_position``.
     """
-    # Sorting samples its input before it shuffles, so the input is stored rather than computed twice.
-    in_order = sort_series(stage(Purchases.in_folder(spark, data_dir).selected()))
+    in_order = sort_series(Purchases.in_folder(spark, data_dir).selected())
     ordered = unpack_in_order(panels.merge_repeated_weeks(panels.resample(in_order, "weekly")), "week_end")
     export = ordered.selectExpr(*SERIES, "week_end", "unique_id", "gross_amount", "sort_position")
     write_csv(export, f"{output_folder(spark, output_dir, 'export_weekly_sorted')}/weekly_sorted")

@@ -15,12 +15,16 @@ TOTAL_AMOUNT = "DECIMAL(38,2)"
 
 @dataclass(frozen=True)
 class Table:
-    """An input table: its typed columns and how it looks when it is delivered as CSV or in a workbook."""
+    """An input table: its typed columns and how it looks when it is delivered as CSV or in a workbook.
+
+    Without ``csv_line_breaks`` in its cells, Spark can share a single large CSV file among many tasks.
+    """
 
     name: str
     types: Mapping[str, str]
     csv_headers: Mapping[str, str] = field(default_factory=dict)
     csv_encoding: str = "UTF-8"
+    csv_line_breaks: bool = True
     optional: tuple[str, ...] = ()
     sheet: str | None = None
 

@@ -1,8 +1,9 @@
-"""Spark sessions for the command line and for local work."""
+"""Spark sessions for the command line and for local work, and their shuffle setting."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,3 +41,14 @@ def local_session(
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many partitions the session shuffles."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def at_most_partitions(spark: SparkSession, most: int) -> Iterator[None]:
+    """Lower the shuffle partitions for the length of a block. A stream started in it keeps that number."""
+    before = shuffle_partitions(spark)
+    spark.conf.set("spark.sql.shuffle.partitions", min(before, most))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

@@ -67,3 +67,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark's planner assumes; for a stored table, that of its files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:
+    """A number of tasks for work that adaptive execution cannot size: one per core, or more for more data."""
+    return max(estimated_bytes(rows) // bytes_per_task, rows.sparkSession.sparkContext.defaultParallelism)

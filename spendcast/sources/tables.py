@@ -53,7 +53,7 @@ def read_table(spark: SparkSession, path: str, table: Table, spread: bool = True
     """Read the declared columns of ``table`` from a Parquet or CSV file or folder, or from a workbook.
 
     Optional columns that the input lacks are left out. Any other gap raises ``InputError``. With
-    ``spread``, a table too small for Spark to split is dealt out to all cores.
+    ``spread``, a table too small for Spark to split is dealt out to more tasks.
     """
     path = str(path)
     location = Location(spark, path)
@@ -82,17 +82,19 @@ def is_csv(spark: SparkSession, path: str) -> bool:
     return path.lower().endswith((".csv", ".csv.gz")) or Location(spark, path).last_name("*.csv*") is not None
 
 
-def scan_csv(spark: SparkSession, path: str, encoding: str = "UTF-8", infer_types: bool = True) -> DataFrame:
+def scan_csv(
+    spark: SparkSession, path: str, encoding: str = "UTF-8", infer_types: bool = True, line_breaks: bool = True
+) -> DataFrame:
     """Read all columns of CSV files that share one header; a file with another layout is an error.
 
-    Quoted cells may hold commas, doubled quotes and line breaks.
+    Quoted cells may hold commas, doubled quotes and, unless ``line_breaks`` is off, line breaks.
     """
     return spark.read.csv(
         str(path),
         header=True,
         encoding=encoding,
         escape='"',
-        multiLine=True,
+        multiLine=line_breaks,
         inferSchema=infer_types,
         enforceSchema=False,
     )
@@ -109,7 +111,7 @@ def scan_files(spark: SparkSession, folder: str, up_to_bytes: int | None = None)
 
 
 def _read_csv_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    cells = scan_csv(spark, path, table.csv_encoding, infer_types=False)
+    cells = scan_csv(spark, path, table.csv_encoding, infer_types=False, line_breaks=table.csv_line_breaks)
     if len(cells.inputFiles()) > 1 and _layouts_differ(spark, path):
         return _read_mixed_layouts(scan_files(spark, path), table)
     present = set(cells.columns)

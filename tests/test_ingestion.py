@@ -3,6 +3,7 @@
 import csv
 import itertools
 from collections import Counter
+from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -72,6 +73,16 @@ def test_a_folder_of_csv_files_may_mix_layouts(spark, tmp_path):
         read_table(spark, tmp_path, schema.APPROVED_CATEGORIES)
 
 
+def test_one_csv_file_without_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    path = tmp_path / "lines.csv"
+    path.write_bytes(csv_bytes(schema.PURCHASE_LINES, [line(None, 1, 'Crème, 9"')] * 2000))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    lines = read_table(session, path, replace(schema.PURCHASE_LINES, csv_line_breaks=False))
+    assert lines.groupBy("item_name").count().collect() == [('Crème, 9"', 2000)]
+    assert lines.selectExpr("spark_partition_id()").distinct().count() > 2
+
+
 def test_scan_csv_infers_types(spark, tmp_path):
     (tmp_path / "a.csv").write_text('n,x,t\n1,1.5,"a,b"\n')
     assert scan_csv(spark, tmp_path / "a.csv").dtypes == [("n", "int"), ("x", "double"), ("t", "string")]

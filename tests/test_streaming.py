@@ -53,6 +53,15 @@ def test_a_restart_loses_and_repeats_nothing(
     assert_same_table(job(spark, awkward_dir, tmp_path, batches=2).toArrow(), run_sql(sql, awkward_dir))
 
 
+def test_state_is_sized_by_the_data_and_leaves_the_session_as_it_was(spark, awkward_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 5000)
+    spend.stream_series_profile(session, awkward_dir, tmp_path, batches=2)
+    states = list((tmp_path / "progress" / "series_profiles" / "state" / "0").glob("[0-9]*"))
+    assert len(states) == spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_folding_stored_profiles_changes_nothing(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(spend.SeriesProfiles, "_FOLD_EVERY_BATCHES", 2)
     profiles = spend.stream_series_profile(spark, awkward_dir, tmp_path)
