@@ -101,32 +101,36 @@ def impute(rows: DataFrame, fitted: Preprocessor, numeric: Sequence[str], catego
 def apply_preprocessor(
     fitted: Preprocessor, rows: DataFrame, unknown: Literal["reject", "error"] = "reject"
 ) -> DataFrame:
-    """Add ``features``, and ``unseen``: the ``(column_name, level)`` pairs that training never had.
+    """Add ``features``, ``accepted`` and ``unseen``: the ``(column_name, level)`` pairs that training never had.
 
     An unseen level is never encoded as zeros. With ``reject`` its row gets null features, and with
     ``error`` the query fails on it.
     """
-    blocks, checks = ["CAST(array() AS ARRAY<DOUBLE>)"], []
+    blocks, conditions, strangers = ["CAST(array() AS ARRAY<DOUBLE>)"], ["true"], []
     for name, features in fitted.by_column().items():
         first, value = features[0], _filled(features[0])
         if first.level is None:
             blocks.append(f"array({standardize(value, first.center, first.scale)})")
             continue
         levels = [each.level for each in features]
+        known = f"{value} IN ({literals(levels)})"
         blocks.append(one_hot_encode(value, levels, scales=[each.scale for each in features]))
-        stranger = f"IF({value} IN ({literals(levels)}), NULL, {value})"
-        checks.append(f"struct({literal(name)} AS column_name, {stranger} AS level)")
+        conditions.append(known)
+        strangers.append(f"struct({literal(name)} AS column_name, IF({known}, NULL, {value}) AS level)")
     refusal = {"reject": "NULL", "error": "raise_error(concat('unseen levels: ', to_json(unseen)))"}[unknown]
-    cells = f"CAST(array({', '.join(checks)}) AS {UNSEEN_TYPE})"
-    checked = with_columns(rows, unseen=f"filter({cells}, cell -> cell.level IS NOT NULL)")
-    return with_columns(checked, features=f"IF(size(unseen) = 0, concat({', '.join(blocks)}), {refusal})")
+    checked = with_columns(
+        rows,
+        accepted=" AND ".join(conditions),
+        unseen=f"filter(CAST(array({', '.join(strangers)}) AS {UNSEEN_TYPE}), cell -> cell.level IS NOT NULL)",
+    )
+    return with_columns(checked, features=f"IF(accepted, concat({', '.join(blocks)}), {refusal})")
 
 
 def split_accepted(transformed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows of ``apply_preprocessor`` that have features, and those rejected for an unseen level."""
     return (
-        transformed.where("size(unseen) = 0").drop("unseen"),
-        transformed.where("size(unseen) > 0").drop("features"),
+        transformed.where("accepted").drop("accepted", "unseen"),
+        transformed.where("NOT accepted").drop("accepted", "features"),
     )
 
 

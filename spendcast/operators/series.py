@@ -24,6 +24,7 @@ from spendcast.functions.arrays import count_up_to
 from spendcast.functions.dates import closing_sunday, month_difference, month_end, parse_date
 from spendcast.functions.series_ids import series_name
 from spendcast.functions.sql import date_literal, identifiers, named, with_columns
+from spendcast.functions.text import strip
 from spendcast.operators.joins import join_null_safe
 from spendcast.schema import SERIES
 from spendcast.sources.staging import stage_and_measure
@@ -34,6 +35,8 @@ MIN_DAYS = 11
 SPARSE_BELOW_DAYS = 21
 STALE_MONTHS = 4
 
+_DETAILS = ("category", "category_id", "stand_name", "cost_center")
+
 
 def date_lines(curated: DataFrame, date_formats: Sequence[str] = (), keys: Sequence[str] = SERIES) -> DataFrame:
     """Turn ``booking_date`` into a date, null where unreadable, and missing series names into ``nan``."""
@@ -114,6 +117,17 @@ class SpendHistory:
         return self.series if cutoff in (None, self.cutoff()) else as_of(self.series, cutoff)
 
 
+def without_details(lines: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+    """Blank, in raw lines with a readable date, the columns that only the report of undated lines shows.
+
+    If the lines must be shuffled to meet the mapping, those columns would be half of the bytes.
+    """
+    dated = with_columns(
+        with_columns(lines, _dated=strip("booking_date")), _dated=f"{parse_date('_dated', date_formats)} IS NOT NULL"
+    )
+    return with_columns(dated, **{name: f"IF(_dated, NULL, {name})" for name in _DETAILS}).drop("_dated")
+
+
 def store_history(curated: DataFrame, date_formats: Sequence[str] = ()) -> SpendHistory:
     """Split curated lines into packed series and undated lines, in a single pass over them."""
     packed = _pack(_totals_and_undated(curated, date_formats), [*SERIES, "undated"], line_count="sum(line_count)")

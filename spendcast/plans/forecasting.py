@@ -138,7 +138,7 @@ def forecast_by_level(
     if not set(level) <= set(SERIES):
         raise ValueError(f"a level is made of the columns {', '.join(SERIES)}")
     pooled = {name: "'all'" for name in SERIES if name not in level}
-    history = store_history(with_columns(Purchases.in_folder(spark, data_dir).curated(), **pooled))
+    history = store_history(with_columns(Purchases.in_folder(spark, data_dir).curated_for_totals(), **pooled))
     forecast = run_forecast(history, weekly_additive(), output_folder(spark, output_dir, "forecast_by_level"))
     return forecast.predictions.selectExpr(*level, "month_end", "periods AS sundays", "predicted")
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +46,10 @@ class Purchases:
         """Cleaned lines with their standard item, in approved categories only."""
         return ingest(self.lines.selectExpr(*LINE_COLUMNS), self.mapping, self.categories, self.fixes)
 
+    def curated_for_totals(self) -> DataFrame:
+        """Curated lines of which only the undated keep all their columns."""
+        return replace(self, lines=series.without_details(self.lines, self.date_formats)).curated()
+
     def dated(self) -> DataFrame:
         """Curated lines with a real ``booking_date``, null where it cannot be read."""
         return series.date_lines(self.curated(), self.date_formats)
@@ -64,7 +68,7 @@ class Purchases:
 
     def stored_history(self) -> series.SpendHistory:
         """All series, computed now and stored, for jobs that read them several times."""
-        return series.store_history(self.curated(), self.date_formats)
+        return series.store_history(self.curated_for_totals(), self.date_formats)
 
 
 def purchase_paths(spark: SparkSession, data_dir: str) -> list[str]:

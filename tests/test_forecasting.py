@@ -1,5 +1,6 @@
 """The jobs that fit models: their laws, their agreement with each other, and their stored outputs."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 
 import numpy as np
@@ -33,11 +34,29 @@ from tests.test_postprocess import repair_by_definition
 from tests.workbook_files import text_rows, workbook
 
 KEYS = list(schema.SERIES)
-
-
-@pytest.fixture
+COMPARED_JOBS = [
+    backtests.backtest_additive,
+    backtests.backtest_baselines,
+    backtests.recommend_model_routes,
+    forecasting.forecast_daily_boosted,
+    forecasting.forecast_monthly_additive,
+    forecasting.forecast_spend,
+    forecasting.forecast_weekly_additive,
+    forecasting.forecast_weekly_intervals,
+    forecasting.forecast_zero_inflated,
+    model_runs.check_model_routes,
+    model_runs.forecast_by_route,
+    preparation.monthly_panel,
+    preparation.weekly_panel,
+]
+
+
+@pytest.fixture(scope="module")
 def table_of(result_of, data_dir):
-    return lambda job: as_pandas(result_of(job, data_dir))
+    """The results of the jobs that the tests compare with each other, computed side by side."""
+    with ThreadPoolExecutor(4) as pool:
+        results = dict(zip(COMPARED_JOBS, pool.map(lambda job: result_of(job, data_dir), COMPARED_JOBS)))
+    return lambda job: as_pandas(results[job])
 
 
 def sunday_lines(last, weeks, amount=100, **values):
