@@ -1,4 +1,4 @@
-"""Linear-time building blocks for series that are held as arrays."""
+"""Building blocks for sequences that are held as arrays. None takes time by the square of the length."""
 
 from __future__ import annotations
 
@@ -13,6 +13,27 @@ def let(body: str, **values: str) -> str:
     return body
 
 
+def running(numbers: str, step: str = "carried + number") -> str:
+    """The states of a fold over ``numbers`` from 0: the one before each number, then the last.
+
+    ``step`` joins ``carried`` and ``number`` and must be associative, like a sum or a maximum. Appending
+    copies an array, so the fold runs in stretches as long as the root of the length.
+    """
+
+    def states(values: str, first: str) -> str:
+        following = let(step, carried="element_at(states, -1)")
+        return f"aggregate({values}, array({first}), (states, number) -> array_append(states, {following}))"
+
+    within = f"slice({states('stretch', 'openings[stretch_no]')}, 2, size(stretch))"
+    return let(
+        f"concat(array(0L), flatten(transform(stretches, (stretch, stretch_no) -> {within})))",
+        folded=numbers,
+        width="int(sqrt(size(folded))) + 1",
+        stretches="transform(sequence(0, size(folded), width), skipped -> slice(folded, skipped + 1, width))",
+        openings=states(f"transform(stretches, stretch -> aggregate(stretch, 0L, (carried, number) -> {step}))", "0L"),
+    )
+
+
 def running_counts(numbers: str, last: str) -> str:
     """For every integer from the first of the ascending ``numbers`` to ``last``, how many are not above it."""
     following = f"coalesce(get({numbers}, place + 1), {last} + 1)"

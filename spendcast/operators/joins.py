@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import functools
-import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +10,10 @@ from pyspark.sql import functions as F
 
 from spendcast.functions.sql import identifier, identifiers, with_columns
 from spendcast.session import shuffle_partitions
-from spendcast.sources.staging import estimated_bytes
+from spendcast.sources.staging import estimated_bytes, stage_and_measure
 
 # The sample only decides which keys are salted; all rows are always joined.
 _HOT_KEY_SAMPLE = 0.02
-_HOT_KEYS = 64
 # Salts are hashed to partitions and collide there; many small ones even that out.
 _SALTS_PER_PARTITION = 8
 
@@ -57,12 +55,10 @@ def join_lookup(
     spark = rows.sparkSession
     hashable = estimated_bytes(lookup) <= _broadcast_limit(spark) * shuffle_partitions(spark)
     keys = [key]
-    if ways := _hot_key_ways(rows if like is None else like, key):
-        entries = ", ".join(f"{key_hash}L, {count}" for key_hash, count in ways.items())
-        salts = f"coalesce(try_element_at(map({entries}), xxhash64({identifier(key)})), 1)"
+    if hot := _hot_keys(rows if like is None else like, key):
         spread = f"bigint(hash({identifiers(spread_by)})) + spark_partition_id()"
-        rows = with_columns(rows, _salt=f"pmod({spread}, {salts})")
-        lookup = with_columns(lookup, _salt=f"explode(sequence(0, {salts} - 1))")
+        rows = _with_salt(rows, hot, key, f"pmod({spread}, coalesce(_salts, 1))")
+        lookup = _with_salt(lookup, hot, key, "explode(sequence(0, coalesce(_salts, 1) - 1))")
         keys.append("_salt")
     return join_null_safe(rows, lookup.hint("shuffle_hash") if hashable else lookup, keys, how).drop("_salt")
 
@@ -76,11 +72,19 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _hot_key_ways(rows: DataFrame, key: str) -> dict[int, int]:
-    """For the hash of each key that would fill over half a shuffle partition, how many salts it needs."""
-    partitions = shuffle_partitions(rows.sparkSession)
-    sample = rows.sample(_HOT_KEY_SAMPLE, seed=0).selectExpr(f"xxhash64({identifier(key)}) AS key_hash")
-    counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).head(_HOT_KEYS + 1))
-    sampled = counts.pop(None, 0)
-    fills = {key_hash: partitions * count / sampled for key_hash, count in counts.items()}
-    return {key_hash: math.ceil(_SALTS_PER_PARTITION * fill) for key_hash, fill in fills.items() if fill > 0.5}
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """The hash of every key that would fill over half a shuffle partition, and how many salts it needs.
+
+    By that rule they number less than twice the partitions, whatever the rows are.
+    """
+    sample = rows.sample(_HOT_KEY_SAMPLE, seed=0).selectExpr(f"xxhash64({identifier(key)}) AS _hot_key")
+    counts = sample.groupBy("_hot_key").count()
+    fill = shuffle_partitions(rows.sparkSession) * F.col("count") / counts.agg(F.sum("count")).scalar()
+    hot = counts.where(fill > 0.5).select("_hot_key", F.ceil(_SALTS_PER_PARTITION * fill).alias("_salts"))
+    hot, figures = stage_and_measure(hot, keys="count(*)")
+    return hot if figures["keys"] else None
+
+
+def _with_salt(rows: DataFrame, hot: DataFrame, key: str, salt: str) -> DataFrame:
+    marked = rows.join(F.broadcast(hot), F.expr(f"xxhash64({identifier(key)}) = _hot_key"), "left")
+    return with_columns(marked, _salt=salt).drop("_hot_key", "_salts")

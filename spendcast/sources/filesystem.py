@@ -55,6 +55,13 @@ class Location:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(f"another writer has published {self._path.toString()}")
 
+    def change_endings(self, old: str, new: str) -> None:
+        """Give the part files that Spark has just written to this folder another ending."""
+        for status in self._fs.globStatus(self._path.suffix(f"/part-*{old}")):
+            part = status.getPath()
+            if not self._fs.rename(part, self._path.suffix(f"/{part.getName().removesuffix(old)}{new}")):
+                raise OSError(f"cannot rename {part.toString()}")
+
     def make_temporary_child(self, prefix: str) -> str:
         """Create a new, uniquely named folder in this one, which goes when the application ends."""
         child = self._path.suffix(f"/{prefix}-{uuid.uuid4().hex}")

@@ -14,6 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from spendcast.functions.sql import named
+from spendcast.session import setting
 from spendcast.sources.filesystem import Location
 
 
@@ -48,10 +49,16 @@ def staging_path(spark: SparkSession) -> str:
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows now and return a frame that reads them back."""
     path = staging_path(rows.sparkSession)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def stage_and_release(rows: DataFrame) -> DataFrame:
+    """Like ``stage``, and have Spark free the shuffle files behind the rows at once, as nothing reads them again."""
+    with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        return stage(rows)
+
+
 def stage_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``stage``, and evaluate small ``name="SQL aggregate"`` figures during the same write."""
     figures = Observation()
