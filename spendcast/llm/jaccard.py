@@ -95,9 +95,10 @@ def similar_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin(), count_lin
     linkable = rows.where("node IS NOT NULL")
     alike = {name: f"first({name})" for name in ("n_shingles", "columns", "prefix", "short_prefix", "family")}
     distinct = linkable.groupBy("node").agg(*named(first_id="min(doc_id)", copies="count(*)", **alike))
-    matrix = stage_and_release(with_columns(distinct, connected="false"))
-
-    blocks = _into_blocks(matrix if count_links else _regroup_large_families(matrix, join), join)
+    matrix = stage_and_release(with_columns(distinct, joined_to="string(NULL)"))
+    if not count_links:
+        matrix = _regroup_large_families(matrix, join)
+    blocks = _into_blocks(matrix, join)
     edges = _multiply(blocks, _candidate_tiles(blocks, join), join)
     members = linkable.select("doc_id", "n_shingles", "node")
     alone = rows.where("node IS NULL").selectExpr("doc_id", "n_shingles", "doc_id AS component_id", "0L AS n_links")
@@ -165,7 +166,7 @@ def _into_blocks(matrix: DataFrame, join: JaccardJoin) -> DataFrame:
     """One stored row per block, with its matrix rows and the columns of their prefixes."""
     sized = join_lookup(matrix, stage(_large_families(matrix, join)), "family", ["node"], "left")
     dealt = with_columns(sized.fillna({"parts": 1}), part="int(pmod(xxhash64(node), parts))")
-    blocks = dealt.groupBy("family", "part", "parts", "connected").agg(
+    blocks = dealt.groupBy("family", "part", "parts", *named(connected="joined_to IS NOT NULL")).agg(
         *named(
             rows="collect_list(struct(node, n_shingles, copies, columns))",
             prefixes="array_distinct(flatten(collect_list(prefix)))",
@@ -178,42 +179,50 @@ def _into_blocks(matrix: DataFrame, join: JaccardJoin) -> DataFrame:
 
 
 def _regroup_large_families(matrix: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Multiply the blocks of each large family with its first, and make families of what that connects."""
+    """Make ``connected`` families, whose rows are ``joined_to`` one node and need no tile among themselves.
+
+    The first block of each large family is multiplied with its other blocks and with the first blocks of
+    the large families that it meets.
+    """
     large, figures = stage_and_measure(_large_families(matrix, join), families="count(*)")
     if not figures["families"]:
         return matrix
     blocks = _into_blocks(join_lookup(matrix, large, "family", ["node"], "semi"), join)
-    tiles = blocks.selectExpr("family", "0 AS part", "family AS other_family", "part AS other_part")
-    roots = connected_groups(_multiply(blocks, tiles.where("other_part > 0"), join))
-    roots = stage(roots.selectExpr("name AS node", "xxhash64(root) AS family"))
+    within = blocks.where("part > 0").selectExpr("family", "family AS other_family", "part AS other_part")
+    across = _meeting_families(blocks, join).selectExpr("family", "other_family", "0 AS other_part")
+    roots = connected_groups(_multiply(blocks, with_columns(within.union(across), part="0"), join))
+    roots = stage(roots.selectExpr("name AS node", "root", "xxhash64(root) AS family"))
     # Groups that fill no block stay where they were, as many tiny families would make many tiny tiles.
     filling = stage(_large_families(roots.join(matrix.select("node", "n_shingles"), "node"), join))
-    moved = join_lookup(roots, filling, "family", ["node"], "semi").withColumnRenamed("family", "group")
-    regrouped = matrix.join(moved, "node", "left")
-    return stage_and_release(with_columns(regrouped, family="coalesce(group, family)", connected="group IS NOT NULL"))
+    marked = matrix.join(join_lookup(roots, filling, "family", ["node"], "semi").drop("family"), "node", "left")
+    regrouped = with_columns(marked, family="nvl2(root, xxhash64(root), family)", joined_to="root")
+    return stage_and_release(regrouped.drop("root"))
 
 
-def _candidate_tiles(blocks: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The pairs of different blocks that may hold a link, each once.
+def _meeting_families(blocks: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The pairs of families that may hold a link, each once, with their numbers of parts.
 
     The prefix of the larger of two linked rows meets the still shorter prefix of the smaller one.
     """
 
     def postings(prefixes: str) -> DataFrame:
-        listed = blocks.selectExpr(f"explode({prefixes}) AS shingle", "family", "parts", "smallest", "largest")
-        return listed.groupBy("shingle", "family", "parts").agg(*named(smallest="min(smallest)", largest="max(largest)"))
+        listed = blocks.selectExpr(f"explode({prefixes}) AS shingle", "struct(family, parts) AS one", "*")
+        return listed.groupBy("shingle", "one").agg(*named(smallest="min(smallest)", largest="max(largest)"))
 
-    smaller = postings("short_prefixes").toDF("shingle", "other_family", "other_parts", "other_least", "other_most")
-    meeting = (
+    return (
         postings("prefixes")
-        .join(smaller, "shingle")
-        .where(f"family <> other_family AND other_least <= largest AND 100 * other_most >= {join.percent} * smallest")
-        .selectExpr("array(family, parts) AS one", "array(other_family, other_parts) AS other")
-        .selectExpr("least(one, other) AS low", "greatest(one, other) AS high")
+        .join(postings("short_prefixes").toDF("shingle", "other", "other_smallest", "other_largest"), "shingle")
+        .where(f"one <> other AND other_smallest <= largest AND 100 * other_largest >= {join.percent} * smallest")
+        .selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
         .distinct()
+        .selectExpr("one.*", "other.family AS other_family", "other.parts AS other_parts")
     )
-    across = meeting.selectExpr("low[0] AS family", "explode(sequence(0, int(low[1]) - 1)) AS part", "high").selectExpr(
-        "family", "part", "high[0] AS other_family", "explode(sequence(0, int(high[1]) - 1)) AS other_part"
+
+
+def _candidate_tiles(blocks: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The pairs of different blocks that may hold a link, each once."""
+    across = with_columns(_meeting_families(blocks, join), part="explode(sequence(0, parts - 1))").selectExpr(
+        "family", "part", "other_family", "explode(sequence(0, other_parts - 1)) AS other_part"
     )
     within = blocks.where("part > 0 AND NOT connected").selectExpr(
         "family", "part", "family AS other_family", "explode(sequence(0, part - 1)) AS other_part"
@@ -258,7 +267,8 @@ def _tile_edges(join: JaccardJoin, block: pa.ListScalar, other_block: pa.ListSca
 
 def _components(matrix: DataFrame, edges: DataFrame) -> DataFrame:
     """For every node, its ``component_id`` and the ``n_links`` of each of its copies."""
-    roots = connected_groups(edges).withColumnRenamed("name", "node")
+    known = matrix.where("joined_to IS NOT NULL").select("node", "joined_to")
+    roots = connected_groups(edges.select("source", "target").union(known)).withColumnRenamed("name", "node")
     links = edges.groupBy(*named(node="source")).agg(*named(links="sum(links)"))
     nodes = stage(
         matrix.join(roots, "node", "left")

@@ -4,18 +4,42 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendcast.llm import jaccard, language, packing, suffix_dedup
+from spendcast.functions.sql import literals, named
+from spendcast.llm import jaccard, language, mixing, packing, pii, quality, suffix_dedup, warc
+from spendcast.llm.pii_candidates import BASE_KINDS, KINDS
 from spendcast.schema import Table
+from spendcast.sources.staging import output_folder
 from spendcast.sources.tables import load_table
 
 DOCUMENTS = Table(
     "documents", {"doc_id": "BIGINT", "text": "STRING", "lang": "STRING", "source": "STRING", "n_chars": "BIGINT"}
 )
+PAGES = Table("pages", {"page_id": "BIGINT", "url": "STRING", "html": "STRING"})
+CONVERSATIONS = Table("conversations", {"conv_id": "BIGINT", "turn": "BIGINT", "role": "STRING", "text": "STRING"})
 
 # A fifth of the documents is never learned from, so that accuracy can be measured on it.
 HELD_OUT = "crc32(string(doc_id)) % 5 <=> 0"
 
 
+def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Draw as many tokens as the corpus has at tempered source weights: one row per use of a document."""
+    return mixing.mix_sources(load_table(spark, data_dir, DOCUMENTS)).drop("text", "lang", "n_chars")
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in every document as ``kind:start:end``, with counts and a digest of the base spans."""
+
+    def listed(spans: str) -> str:
+        ranked = f"transform({spans}, span -> struct(array_position(array({literals(KINDS)}), span.kind), span AS span))"
+        return f"array_join(transform(sort_array({ranked}).span, at -> concat_ws(':', at.kind, at.start, at.end)), ',')"
+
+    found = pii.find_personal_data(load_table(spark, data_dir, DOCUMENTS), pii.starter_model(spark))
+    counts = {f"n_{kind}": f"bigint(size(filter(base, span -> span.kind = '{kind}')))" for kind in BASE_KINDS}
+    return found.selectExpr("doc_id", "spans", "filter(spans, span -> span.base) AS base").select(
+        "doc_id", *named(**counts, base_sha256=f"sha2({listed('base')}, 256)", spans=listed("spans"))
+    )
+
+
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from four fifths of the labelled documents and predict them for all."""
     docs = load_table(spark, data_dir, DOCUMENTS)
@@ -29,11 +53,23 @@ def pack_documents(spark: SparkSession, data_dir: str, tokenizer_path: str | Non
     return packing.pack_pieces(pieces.selectExpr("* EXCEPT (token_ids)", "crc32(token_ids) AS ids_crc32"))
 
 
+def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all pages to a new folder of Zstandard web archives, and index the records by reading them back."""
+    folder = output_folder(spark, output_dir, "archives")
+    warc.write_archives(load_table(spark, data_dir, PAGES), folder)
+    return warc.index_pages(warc.read_archives(spark, folder))
+
+
 def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the documents whose five-word shingles have a Jaccard similarity of 0.75 or more, and group them."""
     return jaccard.similar_groups(load_table(spark, data_dir, DOCUMENTS))
 
 
+def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the quality rules to every document, with its source as its host."""
+    return quality.judge_documents(load_table(spark, data_dir, DOCUMENTS))
+
+
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every passage of 50 words or more out of all but its first occurrence."""
     return suffix_dedup.remove_repeated_passages(load_table(spark, data_dir, DOCUMENTS))
