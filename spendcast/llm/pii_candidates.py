@@ -15,9 +15,11 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "national_id", "iban", "secret")
 
 _CONTEXT_CHARS = 32
+_CUE_REACH = 12
 _DIGITS = "regexp_replace(value, '[^0-9]', '')"
-_LUHN = let(
-    """aggregate(transform(split(reverse(digits), ''), (digit, at) ->
+# The Luhn test: with every second digit from the right doubled and cross-summed, the sum divides by ten.
+_CARD_NUMBER = let(
+    """length(digits) BETWEEN 13 AND 19 AND aggregate(transform(split(reverse(digits), ''), (digit, at) ->
         ascii(IF(at % 2 = 0, digit, translate(digit, '0123456789', '0246813579'))) - 48),
         0L, (total, digit) -> total + digit) % 10 = 0""",
     digits=_DIGITS,
@@ -56,7 +58,7 @@ GENERATORS = (
         "true",
     ),
     Generator("ip", "has_digit", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _OCTETS),
-    Generator("card", "has_digit", r"[0-9](?:[\x20-]?[0-9])++", f"length({_DIGITS}) BETWEEN 13 AND 19 AND {_LUHN}"),
+    Generator("card", "has_digit", r"[0-9](?:[\x20-]?[0-9])++", _CARD_NUMBER),
     Generator("phone", "has_digit", r"\+[0-9][\x20().0-9-]+[0-9]", f"length({_DIGITS}) BETWEEN 9 AND 15"),
     # Addresses that are spelled out or spaced to escape harvesters.
     Generator("email", "has_at OR has_spelled_at", rf"(?<![\w.%+-])[\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)++"),
@@ -87,8 +89,13 @@ HARMLESS_CUES = ("order", "invoice", "isbn", "serial", "version", "tracking", "s
 KEY_PREFIXES = ("AKIA", "AIza", "ghp_", "sk-", "sk_live_", "xoxb-")
 
 
-def _follows(words: tuple[str, ...], within: int) -> str:
-    return f"before RLIKE {literal(rf'(?is)(?<![a-z])(?:{"|".join(words)})(?![a-z]).{{0,{within}}}\z')}"
+def _follows(words: tuple[str, ...]) -> str:
+    pattern = rf"(?is)(?<![a-z])(?:{'|'.join(words)})(?![a-z]).{{0,{_CUE_REACH}}}\z"
+    return f"before RLIKE {literal(pattern)}"
+
+
+def _by_kind(**tests: str) -> str:
+    return f"CASE kind {' '.join(f'WHEN {KINDS.index(kind)} THEN {test}' for kind, test in tests.items())} END"
 
 
 def _count(pattern: str) -> str:
@@ -108,9 +115,9 @@ FEATURES = {
     "has_gap": "contains(value, '::')",
     "has_key_prefix": f"value RLIKE '^(?:{'|'.join(KEY_PREFIXES)})'",
     "ends_like_a_domain": f"value RLIKE {literal(r'(?i)\W(?:com|org|net|edu|gov|io|uk|de|fr|es)\z')}",
-    "checksum_holds": f"CASE kind WHEN {KINDS.index('card')} THEN {_LUHN} WHEN {KINDS.index('iban')} THEN {_MOD_97} END",
-    "after_cue": f"CASE kind {' '.join(f'WHEN {at} THEN {_follows(CUES[kind], 12)}' for at, kind in enumerate(KINDS))} END",
-    "after_harmless_cue": _follows(HARMLESS_CUES, 12),
+    "checksum_holds": _by_kind(card=_CARD_NUMBER, iban=_MOD_97),
+    "after_cue": _by_kind(**{kind: _follows(words) for kind, words in CUES.items()}),
+    "after_harmless_cue": _follows(HARMLESS_CUES),
     "after_assignment": f"before RLIKE {literal(r'[=:]\W{0,2}\z')}",
     "joined_on_the_left": f"before RLIKE {literal(r'(?:\w|[0-9][./-])\z')}",
     "joined_on_the_right": f"after RLIKE {literal(r'^(?:\w|[./-][0-9])')}",

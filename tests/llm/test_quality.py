@@ -43,7 +43,10 @@ def test_a_large_bad_host_is_blocked_and_a_small_unlucky_one_is_not(shuffling_sp
     assert len(judged) == len(rows)
     assert Counter(row.host for row in judged if row.kept) == {host: hosts[host][1] for host in hosts.keys() - {"spam"}}
     rates = {row.host: row.host_failure_rate for row in judged}
-    assert rates["unlucky"] < 0.4 and 0.7 < rates["spam"] < 0.8 and rates["good0"] > 0 and rates[None] is None
+    failures, sizes = np.array([(bad, bad + good) for host, (bad, good) in hosts.items() if host]).T
+    alpha, beta = beta_prior(len(sizes), sizes.sum(), failures.sum(), (sizes**2).sum(), (failures**2 / sizes).sum())
+    assert [rates[host] for host in hosts if host] == pytest.approx((failures + alpha) / (sizes + alpha + beta))
+    assert rates["unlucky"] < 0.5 < 0.7 < rates["spam"] < 0.8 and rates["good0"] > 0 and rates[None] is None
 
 
 def test_the_prior_recovers_the_distribution_of_the_hosts():

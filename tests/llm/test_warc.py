@@ -37,7 +37,7 @@ def plain_index(rows, revisit_from_bytes=0):
 
 @pytest.mark.parametrize("revisit_from_bytes", [0, 10])
 def test_odd_pages_come_back_from_many_files(shuffling_spark, tmp_path, revisit_from_bytes):
-    bodies = [*ODD_TEXTS, RECORD.decode(), "y" * 500_000, *(" ".join(prose(seed, 300)) for seed in range(60))]
+    bodies = [*ODD_TEXTS, RECORD.decode(), "y" * 500_000, *(" ".join(prose(seed, 300)) for seed in range(120))]
     rows = [(at - 5, "http://a.example/ é\r\nWARC-Type: x" if at % 2 else None, html) for at, html in enumerate(bodies * 2)]
     rows += [rows[0], rows[-1], (None, "", "no id"), (None, "", bodies[-1])]
     pages = with_clashing_columns(frame(shuffling_spark, PAGES, rows), "payload", "digest")
