@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from spendcast.functions.amounts import finite_or_null
-from spendcast.functions.sql import literal, literals
+from spendcast.functions.sql import literal
 
 
 def impute_median(number: str, median: float) -> str:
@@ -23,12 +21,9 @@ def standardize(number: str, center: float, scale: float) -> str:
     return f"({number} - {literal(center)}) / {literal(scale)}"
 
 
-def one_hot_encode(level: str, levels: Sequence[str], scales: Sequence[float] | None = None) -> str:
-    """An array with one indicator for each of ``levels``.
+def one_hot_encode(place: str, width: int, scale: str = "1D") -> str:
+    """An array of ``width`` indicators, of which the one at ``place`` is set.
 
-    ``scales`` divides the indicators without centring them, so their zeros stay zero. The levels are data
-    to a single loop: spelled out as code, a few dozen make a method too large for the JVM to compile.
+    ``scale`` divides the indicator without centring it, so the zeros stay zero.
     """
-    heights = [1 / scale for scale in scales] if scales else [1.0] * len(levels)
-    indicator = f"(_level, _height) -> IF(_level = {level}, _height, 0D)"
-    return f"zip_with(array({literals(levels)}), array({literals(heights)}), {indicator})"
+    return f"concat(array_repeat(0D, {place}), array(1 / {scale}), array_repeat(0D, {width - 1} - {place}))"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -39,11 +40,20 @@ def unpack_in_order(sorted_series: DataFrame, date_column: str) -> DataFrame:
     The partitions of the result are in order, so files written from it are too.
     """
     ranges = checkpoint(sorted_series)
-    by_partition = ranges.groupBy(*named(part="spark_partition_id()"))
-    sizes = dict(by_partition.agg(*named(rows="sum(size(dates))")).collect())
-    starts = itertools.accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=1)
-    first_position = f"array({', '.join(f'{start}L' for start in starts)})[spark_partition_id()]"
     rows = ranges.selectExpr(
         "* EXCEPT (dates, amounts)", f"inline(arrays_zip(dates, amounts)) AS ({date_column}, gross_amount)"
     )
-    return with_columns(rows, sort_position=f"{first_position} + {_ROW_IN_PARTITION}")
+    return with_columns(rows, sort_position=f"{_position(ranges, 'size(dates)')} + 1")
+
+
+def number_rows(stored: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number stored rows from 0 in the given order, in the same way as ``unpack_in_order``."""
+    ranges = checkpoint(stored.repartitionByRange(*order).sortWithinPartitions(*order))
+    return with_columns(ranges, **{name: _position(ranges, "1")})
+
+
+def _position(ranges: DataFrame, rows_from_each: str) -> str:
+    by_partition = ranges.groupBy(*named(part="spark_partition_id()"))
+    sizes = dict(by_partition.agg(*named(rows=f"sum({rows_from_each})")).collect())
+    starts = itertools.accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
+    return f"array({', '.join(f'{start}L' for start in starts)})[spark_partition_id()] + {_ROW_IN_PARTITION}"

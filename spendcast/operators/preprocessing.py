@@ -1,129 +1,140 @@
 """Filling, one-hot encoding and scaling of tabular features.
 
-Fitting is a few aggregates over the training rows, and applying is one projection without a shuffle,
-so it works on streams too. Spark ML's stages are not used: they take an approximate median and the
-sample deviation, and cannot fill text.
+Fitting is a few aggregates over the training rows. The levels stay in a table, however many there are, and
+only one summary per column is collected. Applying looks each level up in that table, so it works on streams
+too. Spark ML's stages are not used: they take an approximate median and the sample deviation, and cannot
+fill text.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
-from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import astuple, dataclass
 from typing import Literal
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from spendcast.concurrency import concurrently
 from spendcast.functions.amounts import finite_or_null
 from spendcast.functions.encoding import impute_median, impute_most_frequent, one_hot_encode, standardize
-from spendcast.functions.sql import identifier, literal, literals, with_columns
+from spendcast.functions.sql import identifier, literal, literals, named, with_columns
+from spendcast.operators.joins import join_lookup
+from spendcast.operators.ordering import number_rows
 from spendcast.operators.quantiles import exact_medians
 from spendcast.sources.sinks import write_table
-
-# Every level is an element of every output row. A column beyond this is an id, not a category.
-MOST_LEVELS = 100_000
+from spendcast.sources.staging import stage
 
 UNSEEN_TYPE = "ARRAY<STRUCT<column_name: STRING, level: STRING>>"
 
-_STATISTICS = pa.schema(
-    [
-        ("feature_position", pa.int32()),
-        ("column_name", pa.string()),
-        ("level", pa.string()),
-        ("fill_number", pa.float64()),
-        ("fill_level", pa.string()),
-        ("center", pa.float64()),
-        ("scale", pa.float64()),
-    ]
-)
+_STATISTICS = """feature_position INT, column_name STRING, level STRING, fill_number DOUBLE, fill_level STRING,
+    center DOUBLE, scale DOUBLE"""
+_COLUMN_FITS = """ARRAY<STRUCT<
+    column_name: STRING, width: INT, fill_number: DOUBLE, fill_level: STRING, center: DOUBLE, scale: DOUBLE>>"""
 
 
 @dataclass(frozen=True)
-class Feature:
-    """One element of the feature vector: a numeric column, or one ``level`` of a categorical column."""
+class ColumnFit:
+    """How a column is filled and how many features it gives: one if numeric, else one for each level."""
 
     column_name: str
-    center: float
-    scale: float
-    level: str | None = None
+    width: int = 1
     fill_number: float | None = None
     fill_level: str | None = None
+    center: float = 0.0
+    scale: float | None = None
 
 
 @dataclass(frozen=True)
 class Preprocessor:
-    """The training statistics, in feature order."""
-
-    features: tuple[Feature, ...]
+    """The fitted ``columns`` in feature order, and the stored ``statistics`` with one row per feature."""
 
-    def by_column(self) -> dict[str, list[Feature]]:
-        groups = itertools.groupby(self.features, lambda feature: feature.column_name)
-        return {name: list(features) for name, features in groups}
+    columns: tuple[ColumnFit, ...]
+    statistics: DataFrame
 
-    def save(self, spark: SparkSession, path: str) -> DataFrame:
-        """Store the statistics as a Parquet table with one row per feature, and return that table."""
-        rows = [{"feature_position": place, **asdict(feature)} for place, feature in enumerate(self.features)]
-        return write_table(spark.createDataFrame(pa.Table.from_pylist(rows, _STATISTICS)).coalesce(1), path)
+    def save(self, path: str) -> DataFrame:
+        """Store the statistics as a Parquet table, and return that table."""
+        return write_table(self.statistics, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Preprocessor:
         """Read statistics that ``save`` stored."""
-        rows = [row.asDict() for row in spark.read.parquet(path).collect()]
-        by_position = {row.pop("feature_position"): row for row in rows}
-        return cls(tuple(Feature(**by_position[place]) for place in sorted(by_position)))
+        statistics = spark.read.schema(_STATISTICS).parquet(path)
+        alike = named(scale="IF(level IS NULL, scale, NULL)")
+        columns = statistics.groupBy("column_name", "fill_number", "fill_level", "center", *alike).agg(
+            *named(width="count(*)", first_position="min(feature_position)")
+        )
+        by_position = {fit.pop("first_position"): fit for fit in (row.asDict() for row in columns.collect())}
+        return cls(tuple(ColumnFit(**by_position[position]) for position in sorted(by_position)), statistics)
+
+
+def fit_columns(train: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> tuple[ColumnFit, ...]:
+    """Learn what filling needs. A column without any value is left out."""
+    return _fit(train, numeric, categorical, _level_counts(train, categorical))[0]
 
 
 def fit_preprocessor(train: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> Preprocessor:
     """Learn fill values, levels and scales. A column without any value gives no feature."""
-    missing = [name for name in (*numeric, *categorical) if name not in train.columns]
-    if missing:
-        raise ValueError(f"the training table lacks the column(s) {', '.join(missing)}")
-    numbers, levels = concurrently(
-        train.sparkSession, lambda: _fit_numbers(train, numeric), lambda: _fit_levels(train, categorical)
+    _require_columns(train, [*numeric, *categorical])
+    counts = stage(_level_counts(train, categorical))
+    columns, row_count, missing = _fit(train, numeric, categorical, counts)
+    fits = f"CAST(array({', '.join(f'struct({literals(astuple(fit))})' for fit in columns)}) AS {_COLUMN_FITS})"
+    gaps = f"CAST(array({literals(missing.get(fit.column_name, 0) for fit in columns)}) AS ARRAY<BIGINT>)"
+    numbers = train.sparkSession.range(0, sum(fit.fill_level is None for fit in columns), 1, 1).toDF("column_no")
+    levels = counts.where("level IS NOT NULL").selectExpr(
+        f"array_position({fits}.column_name, column_name) - 1 AS column_no", "level", "count"
     )
-    return Preprocessor((*numbers, *levels))
+    features = levels.unionByName(numbers, allowMissingColumns=True)
+    described = number_rows(features, ["column_no", "level"], "feature_position").selectExpr(
+        "*", f"inline(array({fits}[column_no]))"
+    )
+    share = f"((count + IF(level = fill_level, {gaps}[column_no], 0)) / {max(row_count, 1)})"
+    scaled = with_columns(described, scale=f"coalesce(scale, nullif(sqrt({share} * (1 - {share})), 0), 1)")
+    return Preprocessor(columns, stage(scaled.to(StructType.fromDDL(_STATISTICS))))
 
 
-def impute(rows: DataFrame, fitted: Preprocessor, numeric: Sequence[str], categorical: Sequence[str]) -> DataFrame:
+def impute(
+    rows: DataFrame, columns: Sequence[ColumnFit], numeric: Sequence[str], categorical: Sequence[str]
+) -> DataFrame:
     """Fill missing numbers by the median and missing levels by the commonest; add ``filled_count``."""
-    columns = fitted.by_column()
+    filled = {fit.column_name: _filled(fit) for fit in columns}
     present = {name: finite_or_null(identifier(name)) for name in numeric}
     present |= {name: identifier(name) for name in categorical}
-    values = {name: _filled(columns[name][0]) if name in columns else value for name, value in present.items()}
-    gaps = [f"int({value} IS NULL)" for name, value in present.items() if name in columns]
-    return with_columns(rows, **values, filled_count=" + ".join(["0", *gaps]))
+    gaps = [f"int({value} IS NULL)" for name, value in present.items() if name in filled]
+    return with_columns(rows, **{**present, **filled}, filled_count=" + ".join(["0", *gaps]))
 
 
 def apply_preprocessor(
-    fitted: Preprocessor, rows: DataFrame, unknown: Literal["reject", "error"] = "reject"
+    fitted: Preprocessor,
+    rows: DataFrame,
+    unknown: Literal["reject", "error"] = "reject",
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``features``, ``accepted`` and ``unseen``: the ``(column_name, level)`` pairs that training never had.
 
     An unseen level is never encoded as zeros. With ``reject`` its row gets null features, and with
-    ``error`` the query fails on it.
+    ``error`` the query fails on it. For a stream, the table ``like`` tells which levels are hot.
     """
-    blocks, conditions, strangers = ["CAST(array() AS ARRAY<DOUBLE>)"], ["true"], []
-    for name, features in fitted.by_column().items():
-        first, value = features[0], _filled(features[0])
-        if first.level is None:
-            blocks.append(f"array({standardize(value, first.center, first.scale)})")
-            continue
-        levels = [each.level for each in features]
-        known = f"{value} IN ({literals(levels)})"
-        blocks.append(one_hot_encode(value, levels, scales=[each.scale for each in features]))
-        conditions.append(known)
-        strangers.append(f"struct({literal(name)} AS column_name, IF({known}, NULL, {value}) AS level)")
+    blocks, strangers, looked_up, position = ["CAST(array() AS ARRAY<DOUBLE>)"], [], rows, 0
+    for number, fit in enumerate(fitted.columns):
+        name, value, found = literal(fit.column_name), _filled(fit), f"_feature_{number}"
+        if fit.fill_level is None:
+            blocks.append(f"array({standardize(value, fit.center, fit.scale)})")
+        else:
+            levels = fitted.statistics.where(f"column_name = {name}").selectExpr(
+                "level AS _level", f"struct(feature_position - {position} AS place, scale) AS {found}"
+            )
+            keyed, sample = (with_columns(each, _level=value) for each in (looked_up, rows if like is None else like))
+            looked_up = join_lookup(keyed, levels, "_level", rows.columns, "left", like=sample)
+            blocks.append(one_hot_encode(f"{found}.place", fit.width, f"{found}.scale"))
+            strangers.append(f"IF({found} IS NULL, struct({name} AS column_name, {value} AS level), NULL)")
+        position += fit.width
     refusal = {"reject": "NULL", "error": "raise_error(concat('unseen levels: ', to_json(unseen)))"}[unknown]
-    checked = with_columns(
-        rows,
-        accepted=" AND ".join(conditions),
-        unseen=f"filter(CAST(array({', '.join(strangers)}) AS {UNSEEN_TYPE}), cell -> cell.level IS NOT NULL)",
-    )
-    return with_columns(checked, features=f"IF(accepted, concat({', '.join(blocks)}), {refusal})")
+    checked = with_columns(looked_up, unseen=f"array_compact(CAST(array({', '.join(strangers)}) AS {UNSEEN_TYPE}))")
+    features = f"IF(size(unseen) = 0, concat({', '.join(blocks)}), {refusal})"
+    results = named(accepted="size(unseen) = 0", unseen="unseen", features=features)
+    return checked.select(*map(identifier, rows.drop("accepted", "unseen", "features").columns), *results)
 
 
 def split_accepted(transformed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -148,17 +159,46 @@ def assemble_with_target(prepared: DataFrame, target: str) -> DataFrame:
 def stack_levels(rows: DataFrame, categorical: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
     """One ``(column_name, level)`` row per categorical cell."""
     cells = (f"struct({literal(name)} AS column_name, string({identifier(name)}) AS level)" for name in categorical)
-    return rows.selectExpr(*carry, f"inline(array({', '.join(cells)}))")
+    return rows.selectExpr(*carry, f"inline(CAST(array({', '.join(cells)}) AS {UNSEEN_TYPE}))")
+
+
+def _filled(fit: ColumnFit) -> str:
+    column = identifier(fit.column_name)
+    if fit.fill_level is None:
+        return impute_median(column, fit.fill_number)
+    return impute_most_frequent(column, fit.fill_level)
 
 
-def _filled(feature: Feature) -> str:
-    column = identifier(feature.column_name)
-    if feature.level is None:
-        return impute_median(column, feature.fill_number)
-    return impute_most_frequent(column, feature.fill_level)
+def _require_columns(train: DataFrame, names: Sequence[str]) -> None:
+    if missing := [name for name in names if name not in train.columns]:
+        raise ValueError(f"the training table lacks the column(s) {', '.join(missing)}")
+
+
+def _level_counts(train: DataFrame, categorical: Sequence[str]) -> DataFrame:
+    return stack_levels(train, categorical).groupBy("column_name", "level").count()
+
+
+def _fit(
+    train: DataFrame, numeric: Sequence[str], categorical: Sequence[str], level_counts: DataFrame
+) -> tuple[tuple[ColumnFit, ...], int, dict[str, int]]:
+    """The fitted columns, and for the categorical ones the number of rows and of gaps in each."""
+    summaries = level_counts.groupBy("column_name").agg(
+        *named(
+            width="count(level)",
+            commonest="min(IF(level IS NULL, NULL, struct(-count, level))).level",
+            rows="sum(count)",
+            gaps="sum(IF(level IS NULL, count, 0))",
+        )
+    )
+    numbers, found = concurrently(
+        train.sparkSession, lambda: _fit_numbers(train, numeric), summaries.where("width > 0").collect
+    )
+    found.sort(key=lambda column: categorical.index(column.column_name))
+    levels = (ColumnFit(column.column_name, column.width, fill_level=column.commonest) for column in found)
+    return (*numbers, *levels), found[0].rows if found else 0, {column.column_name: column.gaps for column in found}
 
 
-def _fit_numbers(train: DataFrame, numeric: Sequence[str]) -> list[Feature]:
+def _fit_numbers(train: DataFrame, numeric: Sequence[str]) -> list[ColumnFit]:
     if not numeric:
         return []
     columns = list(map(identifier, numeric))
@@ -174,32 +214,11 @@ def _fit_numbers(train: DataFrame, numeric: Sequence[str]) -> list[Feature]:
     usable = {name: summary for name, summary in zip(numeric, summaries) if summary.present}
     medians = exact_medians(values, {name: summary.variety for name, summary in usable.items()})
 
-    features = []
+    fits = []
     for name, summary in usable.items():
         # The filled column is a mix of the present values and copies of the median.
         kept, gap = summary.present / row_count, summary.mean - medians[name]
         deviation = 0.0 if summary.constant else math.sqrt(kept * (summary.variance + (1 - kept) * gap * gap))
         center = medians[name] if summary.constant else medians[name] + kept * gap
-        features.append(Feature(name, center, deviation or 1.0, fill_number=medians[name]))
-    return features
-
-
-def _fit_levels(train: DataFrame, categorical: Sequence[str]) -> list[Feature]:
-    if not categorical:
-        return []
-    tally = stack_levels(train, categorical).groupBy("column_name", "level").count()
-    rows = tally.orderBy("column_name", "level").head(MOST_LEVELS + 1)
-    if len(rows) > MOST_LEVELS:
-        raise ValueError(f"the categorical columns have over {MOST_LEVELS} levels, too many for dense features")
-    counts = defaultdict(dict)
-    for name, level, count in rows:
-        counts[name][level] = count
-
-    features = []
-    for name in categorical:
-        row_count, missing = sum(counts[name].values()), counts[name].pop(None, 0)
-        commonest = max(counts[name], key=counts[name].get, default=None)
-        for level, count in counts[name].items():
-            share = (count + missing * (level == commonest)) / row_count
-            features.append(Feature(name, 0.0, math.sqrt(share * (1 - share)) or 1.0, level, fill_level=commonest))
-    return features
+        fits.append(ColumnFit(name, fill_number=medians[name], center=center, scale=deviation or 1.0))
+    return fits

@@ -61,7 +61,7 @@ def fit_preprocessor(
     """Learn the fill values, levels and scales of the features, and save them as ``preprocessor``."""
     train = read_records_table(spark, locate(spark, data_dir, EXAM_TRAIN), numeric, categorical, target=None)
     fitted = preprocessing.fit_preprocessor(train, numeric, categorical)
-    return fitted.save(spark, f"{output_folder(spark, output_dir, 'fit_preprocessor')}/preprocessor")
+    return fitted.save(f"{output_folder(spark, output_dir, 'fit_preprocessor')}/preprocessor")
 
 
 def run_feature_preparation(
@@ -84,7 +84,7 @@ def run_feature_preparation(
         spark,
         lambda: write_table(features, f"{output_dir}/features"),
         lambda: write_rejected(rejected.where("split_name = 'test'"), f"{output_dir}/rejected_rows", "test rows"),
-        lambda: fitted.save(spark, preprocessor_path),
+        lambda: fitted.save(preprocessor_path),
     )
     return PreparedFeatures(rows, preprocessor_path)
 
@@ -107,7 +107,7 @@ def feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None =
 def impute_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing exam values with the training median or commonest level, keeping the records readable."""
     train, test = _exam_tables(spark, data_dir)
-    fitted = preprocessing.fit_preprocessor(train, EXAM_SCORES, EXAM_LEVELS)
+    fitted = preprocessing.fit_columns(train, EXAM_SCORES, EXAM_LEVELS)
     return preprocessing.impute(_both_splits(train, test).drop(EXAM_TARGET), fitted, EXAM_SCORES, EXAM_LEVELS)
 
 
@@ -163,7 +163,7 @@ def predict_math_score(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     labelled = prepared(train).where(f"{EXAM_TARGET} IS NOT NULL")
     mean, spread = labelled.selectExpr(f"avg({EXAM_TARGET})", f"max({EXAM_TARGET}) - min({EXAM_TARGET})").first()
-    if spread and fitted.features:
+    if spread and fitted.columns:
         learner = LinearRegression(featuresCol="vector", labelCol=EXAM_TARGET, regParam=_RIDGE)
         scored = learner.fit(labelled).transform(prepared(test)).withColumnRenamed("prediction", "predicted")
     else:

@@ -10,14 +10,15 @@ from spendcast.plans.features import fit_preprocessor
 from spendcast.schema import EXAM_TEST
 from spendcast.sources.filesystem import Location
 from spendcast.sources.staging import output_folder
+from spendcast.sources.tables import load_table
 from spendcast.streaming.feeds import REPLAY_BATCHES, replay_table, run_to_end, start_appending
 
 
 def start_preprocessing(
-    records: DataFrame, fitted: Preprocessor, output_dir: str, every: str | None = None
+    records: DataFrame, fitted: Preprocessor, output_dir: str, every: str | None = None, like: DataFrame | None = None
 ) -> list[StreamingQuery]:
     """Append arriving records to ``accepted`` with their features, or to ``rejected`` with their unseen levels."""
-    outputs = zip(("accepted", "rejected"), split_accepted(apply_preprocessor(fitted, records)))
+    outputs = zip(("accepted", "rejected"), split_accepted(apply_preprocessor(fitted, records, like=like)))
     return [start_appending(rows, output_dir, name, every) for name, rows in outputs]
 
 
@@ -32,7 +33,8 @@ def stream_apply_preprocessor(
     if not Location(spark, f"{folder}/preprocessor/_SUCCESS").exists():
         fit_preprocessor(spark, data_dir, folder)
     records = replay_table(spark, data_dir, EXAM_TEST, folder, batches)
-    run_to_end(*start_preprocessing(records, Preprocessor.load(spark, f"{folder}/preprocessor"), folder))
+    fitted = Preprocessor.load(spark, f"{folder}/preprocessor")
+    run_to_end(*start_preprocessing(records, fitted, folder, like=load_table(spark, data_dir, EXAM_TEST)))
     reader = spark.read.schema(f"row_id BIGINT, unseen {UNSEEN_TYPE}, features ARRAY<DOUBLE>")
     written = reader.parquet(f"{folder}/accepted").unionByName(reader.parquet(f"{folder}/rejected"))
     return written.selectExpr(
