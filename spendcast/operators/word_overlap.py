@@ -1,8 +1,9 @@
-"""For each name, the candidate with the most similar words: an exact best match by Jaccard similarity.
+"""For each name, the candidate with the most similar words by Jaccard similarity.
 
-Common words would pair a name with a large share of all candidates. But of the candidates that share
-the same words with a name, the one with the fewest words is the most similar, so each such group is
-reduced to that one candidate before any name meets it.
+Common words would pair a name with a large share of all candidates, so a name meets candidates in three
+ways that each cost a bounded number of pairs: through the subsets of its words if both are short, through
+a rare word, and through hashed paths of common words. The first two are exact. The last can miss a best
+match that shares only common words, at least half of them, which happens to about one such name in a hundred.
 """
 
 from __future__ import annotations
@@ -10,15 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from spendcast.concurrency import concurrently
+from spendcast.functions.arrays import running
 from spendcast.functions.sql import named, with_columns
 from spendcast.functions.text import words
 from spendcast.operators.joins import join_lookup
+from spendcast.session import shuffle_partitions
 from spendcast.sources.staging import stage
 
 MIN_SIMILARITY = 0.5
 SHORT_NAME_WORDS = 8
 RARE_UP_TO_NAMES = 100
 
+_TREES = 32
+_BUCKET_CANDIDATES = 32
+
 
 def best_word_match(
     names: DataFrame,
@@ -30,31 +36,30 @@ def best_word_match(
     """``name``, ``similar_name`` and ``similarity`` for each name with a candidate similar enough.
 
     Both inputs hold distinct values of ``name``. Similarity is shared words over the words in either.
-
-    Short names meet through the subsets of their words. A long name has too many subsets, so pairs with
-    one meet through single words, rarest first; a common word is tried only while it could still beat
-    the best match found.
+    Common words are tried only for the names whose best match so far they could still beat.
     """
     both = names.selectExpr("name", "false AS is_candidate").unionByName(
         candidates.selectExpr("name", "true AS is_candidate")
     )
     worded = stage(with_columns(both, words=words("name"))).where("size(words) > 0")
     long_from = short_name_words + 1
-    by_subset, (probes, listings) = concurrently(
+    by_subset, split = concurrently(
         names.sparkSession,
         lambda: _match_by_subset(worded.where(f"size(words) < {long_from}"), min_similarity),
-        lambda: _word_index(worded.where(f"size(words) >= {long_from * min_similarity}"), long_from, rare_up_to_names),
+        lambda: _split_by_rarity(worded.where(f"size(words) >= {long_from * min_similarity}"), rare_up_to_names),
     )
+    asking, offered = split.where("NOT is_candidate"), split.where("is_candidate")
+    found = stage(_best(by_subset.unionByName(_match_by_rare_word(asking, offered))))
 
-    probes = probes.where(f"ceiling >= {min_similarity}D")
-    by_rare_word = _match_by_word(probes.where(f"uses <= {rare_up_to_names}"), listings)
-    found = stage(_best(by_subset.unionByName(by_rare_word)))
-    hopeful = (
-        probes.where(f"uses > {rare_up_to_names}")
+    # Short names have met all short candidates already.
+    smallest_rival = f"greatest(size(common), IF(word_count < {long_from}, {long_from}, 0))"
+    hopeful = stage(
+        with_columns(asking, ceiling=f"size(common) / (size(rare) + {smallest_rival})")
         .join(found.selectExpr("name", "similarity AS to_beat"), "name", "left")
-        .where("ceiling > coalesce(to_beat, 0)")
+        .where(f"ceiling >= {min_similarity}D AND ceiling > coalesce(to_beat, 0)")
     )
-    best = _best(found.unionByName(_match_by_word(hopeful, listings)))
+    pairs = _pairs_by_common_words(hopeful, offered.where(f"size(common) >= {min_similarity} * word_count"))
+    best = _best(found.unionByName(_scored(pairs)))
     return best.where(f"similarity >= {min_similarity}D")
 
 
@@ -63,7 +68,7 @@ def _best(matches: DataFrame) -> DataFrame:
     return best.selectExpr("name", "best.similar_name", "best.similarity")
 
 
-def _scored(pairs: DataFrame, shared: str) -> DataFrame:
+def _scored(pairs: DataFrame, shared: str = "size(array_intersect(words, candidate.words))") -> DataFrame:
     return with_columns(pairs, shared=shared).selectExpr(
         "name", "candidate.name AS similar_name", "shared / (word_count + candidate.word_count - shared) AS similarity"
     )
@@ -85,49 +90,55 @@ def _match_by_subset(worded: DataFrame, min_similarity: float) -> DataFrame:
     return _scored(pairs, shared="bit_count(mask)")
 
 
-def _word_index(worded: DataFrame, long_from: int, rare_up_to_names: int) -> tuple[DataFrame, DataFrame]:
-    """The probes of the names and the listings of the candidates, by ``slot``: a word and a class of length.
-
-    Under a rare word all its few candidates are listed. Under a common word, candidates with the same
-    common words are represented by the smallest; one that also shares a rare word is found under that.
-    A probe's ``ceiling`` is the best similarity of any candidate that shares none of the name's rarer words.
-    """
+def _split_by_rarity(worded: DataFrame, rare_up_to_names: int) -> DataFrame:
+    """Give each name its ``rare`` and its ``common`` words, by how many candidates use them."""
     by_word = worded.selectExpr("name", "is_candidate", "explode(words) AS word")
     uses = by_word.where("is_candidate").groupBy("word").agg(*named(uses="count(*)"))
-    ranked = stage(
-        join_lookup(by_word, uses, "word", ["name"], "left")
-        .groupBy("name", "is_candidate")
-        .agg(*named(ranked="sort_array(collect_list(struct(coalesce(uses, 0) AS uses, word)))"))
-    )
-    common_words = f"array_join(filter(ranked, entry -> entry.uses > {rare_up_to_names}).word, ' ')"
-    entries = (
-        with_columns(ranked, words="ranked.word", word_count="size(ranked)", common_words=common_words)
-        .selectExpr("* EXCEPT (ranked)", "posexplode(ranked) AS (rarer_words, entry)")
-        .selectExpr("*", "entry.*", f"int(word_count >= {long_from}) AS is_long")
+    marked = join_lookup(by_word, stage(uses.where(f"uses > {rare_up_to_names}")), "word", ["name"], "left")
+    lists = named(
+        words="collect_list(word)",
+        word_count="int(count(*))",
+        rare="collect_list(word) FILTER (WHERE uses IS NULL)",
+        common="sort_array(collect_list(word) FILTER (WHERE uses IS NOT NULL))",
     )
+    return stage(marked.groupBy("name", "is_candidate").agg(*lists))
+
+
+def _match_by_rare_word(asking: DataFrame, offered: DataFrame) -> DataFrame:
+    listings = offered.selectExpr("explode(rare) AS word", "struct(word_count, name, words) AS candidate")
+    probes = asking.selectExpr("name", "words", "word_count", "explode(rare) AS word")
+    return _scored(join_lookup(probes, stage(listings), "word", ["name"]))
 
-    listings = (
-        entries.where("is_candidate")
-        .groupBy(*named(slot="concat(word, is_long)", kin=f"IF(uses > {rare_up_to_names}, common_words, name)"))
-        .agg(*named(candidate="min(struct(word_count, name, words))"))
-        .drop("kin")
-    )
-    remaining = "(word_count - rarer_words)"
-    probes = (
-        entries.where("NOT is_candidate")
-        .selectExpr("*", "explode(IF(is_long = 1, array(0, 1), array(1))) AS partner_is_long")
-        .selectExpr(
-            "name",
-            "words",
-            "word_count",
-            "uses",
-            "concat(word, partner_is_long) AS slot",
-            f"{remaining} / (rarer_words + greatest({remaining}, partner_is_long * {long_from})) AS ceiling",
-        )
-    )
-    return probes, stage(listings)
 
+def _pairs_by_common_words(asking: DataFrame, offered: DataFrame) -> DataFrame:
+    """The distinct pairs that meet in a forest of MinHash tries (Bawa, Condie and Ganesan, "LSH Forest", 2005).
 
-def _match_by_word(probes: DataFrame, listings: DataFrame) -> DataFrame:
-    pairs = join_lookup(probes, listings, "slot", ["name"])
-    return _scored(pairs, shared="size(array_intersect(words, candidate.words))")
+    Each tree puts the common words in a random order of its own, and a name's path is its words in that
+    order. A crowded bucket is split by the next word and stands in for its members by the smallest. So a
+    name meets a bounded number of candidates per tree, however many there are.
+    """
+    hashes = "sort_array(transform(common, word -> xxhash64(tree, word)))"
+    buckets = f"posexplode_outer(slice({running(hashes, 'carried ^ number')}, 2, size(common))) AS (depth, bucket)"
+
+    def paths(rows: DataFrame) -> DataFrame:
+        trees = rows.selectExpr("name", "word_count", "common", f"explode(sequence(1, {_TREES})) AS tree")
+        return trees.selectExpr("name", "word_count", "tree", buckets)
+
+    if asking.isEmpty():
+        return with_columns(asking, candidate="struct(word_count, name, words)")
+    # Of candidates with the same common words, the smallest is the most similar to any name they suit.
+    distinct = offered.groupBy("common").agg(*named(smallest="min(struct(word_count, name))"))
+    tasks = shuffle_partitions(offered.sparkSession)
+    listed = stage(paths(distinct.select("common", "smallest.*").repartition(tasks, "name")))
+    sizes = listed.groupBy("bucket").agg(*named(members="count(*)", smallest="min(struct(word_count, name)).name"))
+    crowded = stage(sizes.where(f"members > {_BUCKET_CANDIDATES}").selectExpr("bucket", "smallest AS similar_name"))
+    leaves = (
+        join_lookup(listed, crowded, "bucket", ["name"], "left_anti")
+        .groupBy("name", "tree")
+        .agg(*named(bucket="min_by(bucket, depth)"))
+        .selectExpr("bucket", "name AS similar_name")
+    )
+    met = join_lookup(paths(asking.repartition(tasks, "name")), stage(crowded.union(leaves)), "bucket", ["name"])
+    pairs = met.select("name", "similar_name").distinct().join(asking.select("name", "words", "word_count"), "name")
+    candidates = offered.selectExpr("name AS similar_name", "struct(word_count, name, words) AS candidate")
+    return join_lookup(stage(pairs), candidates, "similar_name", ["name"])
