@@ -109,8 +109,8 @@ def posterior_mode(design: np.ndarray, target: np.ndarray, precision: np.ndarray
         if abs(pull[strongest]) > (1 + _TOLERANCE) * variance / SLOPE_CHANGE_PRIOR:
             signs[strongest] = np.sign(pull[strongest])
         elif abs(previous - variance) <= _TOLERANCE * variance:
-            break
-    return weights
+            return weights
+    raise ArithmeticError(f"the fit has not converged after {_MOST_STEPS} steps")
 
 
 def weekly_additive(weeks: int = HORIZON_WEEKS, changepoints: int = 25, fourier_pairs: int = 10) -> Model:

@@ -32,7 +32,8 @@ class Model(NamedTuple):
     ``predict`` takes a ``History`` and returns a dict or pandas DataFrame with ``period_end`` and each
     of ``outputs``. It may raise for a series it cannot handle. ``grain`` names the zero-filled panel it
     reads, or is None for just the purchase days. ``repair`` asks for its negative predictions to be
-    repaired before they are summed by month.
+    repaired before they are summed by month. A slow model should lower ``series_per_task``, which bounds
+    the work that one task does and one retry repeats.
     """
 
     name: str
@@ -40,6 +41,7 @@ class Model(NamedTuple):
     grain: str | None = "weekly"
     outputs: tuple[str, ...] = ("predicted",)
     repair: bool = False
+    series_per_task: int = 5000
 
 
 def require_rows(history: History, minimum: int) -> None:

@@ -8,8 +8,7 @@ from spendcast.models.base import HORIZON_MONTHS, History, Model, future_month_e
 
 # A leaf is shrunk as if it held this many more days of no effect.
 _LEAF_PRIOR_DAYS = 30.0
-# The level may change every quarter, this many months before the cut-off.
-_LEVEL_CHANGES = np.arange(3, 181, 3)
+_LEVEL_EVERY_MONTHS = 3
 
 
 def daily_boosted(
@@ -30,7 +29,7 @@ def daily_boosted(
         )
         day_counts = np.bincount(cell_of_day[past], minlength=len(cells)).astype(float)
         spend = np.bincount(cell_of_day[np.searchsorted(days, history.dates)], history.amounts, len(cells))
-        questions = _questions(cells // 7, cells % 7, history.cutoff.astype("datetime64[M]").astype(int))
+        questions = _questions(cells // 7, cells % 7, spend != 0, history.cutoff.astype("datetime64[M]").astype(int))
 
         predicted = np.full(len(cells), spend.sum() / day_counts.sum())
         for _ in range(trees):
@@ -40,12 +39,17 @@ def daily_boosted(
     return Model("daily_boosted", predict, grain=None)
 
 
-def _questions(month: np.ndarray, weekday: np.ndarray, last_month: int) -> np.ndarray:
-    """The yes/no splits that a tree may use, one column each. Seasons need over a year of history."""
+def _questions(month: np.ndarray, weekday: np.ndarray, bought: np.ndarray, last_month: int) -> np.ndarray:
+    """The yes/no splits that a tree may use, one column each. Seasons need over a year of history.
+
+    The level may change at either end of any quarter with a purchase, counted back from the cut-off.
+    """
+    busy = (last_month - month[bought]) // _LEVEL_EVERY_MONTHS
+    changes = np.union1d(busy, busy + 1) * _LEVEL_EVERY_MONTHS
     splits = [
         weekday[:, None] == np.arange(7),
         weekday[:, None] >= np.arange(4, 6),
-        last_month - month[:, None] < _LEVEL_CHANGES[_LEVEL_CHANGES < last_month - month[0]],
+        last_month - month[:, None] < changes[(changes > 0) & (changes < last_month - month[0])],
     ]
     if last_month - month[0] > 12:
         months_since = (month[:, None] - np.arange(12)) % 12

@@ -7,8 +7,6 @@ import numpy as np
 from spendcast.models.base import DAYS_PER_YEAR, HORIZON_WEEKS, History, Model, future_calendar, yearly_waves
 
 _LEVEL_EVERY_DAYS = 182
-# Weeks older than this many levels share the oldest, so a stray ancient date cannot inflate the model.
-_MOST_LEVELS = 30
 _FOURIER_PAIRS = 2
 _RIDGE = 2.0
 _MOST_STEPS = 50
@@ -23,9 +21,9 @@ def zero_inflated(weeks: int = HORIZON_WEEKS) -> Model:
 
     def predict(history: History) -> dict:
         calendar = future_calendar(history, weeks)
-        features = _calendar_features(calendar, history.dates[-1])
-        observed = features[np.searchsorted(calendar, history.dates)]
         bought = history.amounts > 0
+        features = _calendar_features(calendar, history.dates[-1], history.dates[bought])
+        observed = features[np.searchsorted(calendar, history.dates)]
         chance = np.full(len(calendar), bought.mean())
         if not bought.any():
             return {"period_end": calendar, "chance": chance, "predicted": chance}
@@ -38,14 +36,16 @@ def zero_inflated(weeks: int = HORIZON_WEEKS) -> Model:
     return Model("zero_inflated", predict, outputs=("chance", "predicted"))
 
 
-def _calendar_features(sundays: np.ndarray, history_end: np.datetime64) -> np.ndarray:
+def _calendar_features(sundays: np.ndarray, history_end: np.datetime64, bought_on: np.ndarray) -> np.ndarray:
     """An intercept, the week's length, a level that drifts by half-years, and the season.
 
-    The future keeps the last level, because a slope inside a logarithm would run away.
+    The future keeps the last level, because a slope inside a logarithm would run away. Across
+    half-years without any purchase the level is a straight line, so a stray ancient date costs two weights.
     """
     age = np.maximum((history_end - sundays).astype(float), 0.0)
-    half_years = np.minimum(age / _LEVEL_EVERY_DAYS, _MOST_LEVELS)
-    levels = np.maximum(1 - np.abs(half_years[:, None] - np.arange(np.ceil(half_years[0]) + 1)), 0.0)
+    busy = np.append((history_end - bought_on).astype(float), [0.0, age[0]]) // _LEVEL_EVERY_DAYS
+    knots = np.union1d(busy, busy + 1) * _LEVEL_EVERY_DAYS
+    levels = np.column_stack([np.interp(age, knots, peak) for peak in np.eye(len(knots))])
     season = yearly_waves(sundays, _FOURIER_PAIRS if age[0] >= DAYS_PER_YEAR else 0)
 
     months = sundays.astype("datetime64[M]")
@@ -71,8 +71,8 @@ def _regress(features: np.ndarray, target: np.ndarray, binary: bool) -> np.ndarr
         length = np.abs(step).max()
         weights += step / max(length, 1.0)
         if length < _TOLERANCE:
-            break
-    return weights
+            return weights
+    raise ArithmeticError(f"the fit has not converged after {_MOST_STEPS} steps")
 
 
 def _logistic(score: np.ndarray) -> np.ndarray:

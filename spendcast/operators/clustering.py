@@ -44,6 +44,8 @@ def cluster_points(rows: DataFrame, dimensions: int, clusters: int) -> DataFrame
         if len(following) == len(means) == len(centres) and moves <= _RESTLESS_SHARE * figures["points"]:
             break
         centres, means = following, following_means
+    else:
+        raise ArithmeticError(f"the clusters have not settled after {_MOST_STEPS} steps")
     return rows.selectExpr("*", f"{_nearest(centres)} AS cluster_id").selectExpr(
         "*", f"{_distances(means)}[cluster_id] AS distance"
     )

@@ -115,3 +115,15 @@ def test_boosted_trees_learn_weekday_season_and_level_on_held_out_days():
 
     sparse = daily_boosted().predict(History("id", days[past][amounts != 0], amounts[amounts != 0], CUTOFF))
     np.testing.assert_allclose(sparse["predicted"], forecast["predicted"])
+
+
+@pytest.mark.parametrize("model", [additive.weekly_additive(), zero_inflated()], ids=lambda model: model.name)
+def test_a_fit_that_has_not_converged_is_an_error(monkeypatch, model):
+    monkeypatch.setattr(f"{model.predict.__module__}._MOST_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        model.predict(weekly(np.arange(150) % 7))
+
+
+def test_levels_follow_a_series_however_long_ago_they_changed():
+    fitted = zero_inflated().predict(weekly(np.repeat([300, 50, 100], [260, 260, 1040])))["predicted"]
+    assert fitted[130] > 250 and fitted[390] < 70
