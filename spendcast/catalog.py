@@ -11,9 +11,10 @@ from spendcast.plans import (
     insights,
     mapping_upkeep,
     model_runs,
+    planning,
     preparation,
 )
-from spendcast.streaming import scoring, spend
+from spendcast.streaming import exports, scoring, spend
 
 _JOBS = (
     ingestion.curate_purchases,
@@ -26,6 +27,7 @@ _JOBS = (
     deliveries.read_category_workbooks,
     deliveries.check_purchase_files,
     deliveries.infer_exam_file_types,
+    deliveries.load_exam_files,
     deliveries.ingest_purchase_files,
     deliveries.merge_new_exports,
     preparation.daily_spend,
@@ -57,6 +59,8 @@ _JOBS = (
     forecasting.forecast_monthly_additive,
     forecasting.forecast_zero_inflated,
     forecasting.forecast_daily_boosted,
+    planning.forecast_from_deliveries,
+    planning.allocate_budget,
     model_runs.run_custom_model,
     model_runs.failed_series_log,
     model_runs.check_model_routes,
@@ -104,6 +108,7 @@ _JOBS = (
     spend.stream_series_profile,
     spend.stream_month_close,
     spend.stream_overspend_alerts,
+    exports.stream_purchase_files,
     scoring.stream_apply_preprocessor,
 )
 

@@ -16,6 +16,7 @@ from spendcast.sources.tables import InputError
 # How a job parameter of each annotated type is read. Others, such as models, are for Python callers.
 _OPTION_TYPES = {
     "str": {},
+    "bool": {"action": argparse.BooleanOptionalAction},
     "int": {"type": int},
     "float": {"type": float},
     "date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},

@@ -16,6 +16,11 @@ def total(amount: str, where: str | None = None) -> str:
     return money(f"coalesce(sum({amount}){rows}, 0)")
 
 
+def sum_of(amounts: str) -> str:
+    """The sum of an array of amounts; 0 if it is empty."""
+    return f"aggregate({amounts}, {money('0')}, (sum, amount) -> {money('sum + amount')})"
+
+
 def share(part: str, whole: str) -> str:
     """``part / whole`` as a double; null unless the whole is positive."""
     return f"IF({whole} > 0, CAST({part} AS DOUBLE) / CAST({whole} AS DOUBLE), NULL)"

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 
 from spendcast.functions.sql import literal
 
-# The spellings of a booking date: yyyy-MM-dd with an optional HH:mm:ss, and M/d/yyyy.
+# The usual spellings of a booking date: yyyy-MM-dd with an optional HH:mm:ss, and M/d/yyyy.
+USUAL_FORMATS = "usual"
 _YEAR_FIRST = r"^(?!0000)\d{4}-\d\d-\d\d( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
 _MONTH_FIRST = r"^(\d\d?)/(\d\d?)/((?!0000)\d{4})\z"
 
@@ -14,10 +15,11 @@ _MONTH_FIRST = r"^(\d\d?)/(\d\d?)/((?!0000)\d{4})\z"
 def parse_date(text: str, formats: Sequence[str] = ()) -> str:
     """Read a booking date and drop its time; null unless the text names a real day.
 
-    The format is never guessed. ``formats`` replaces the usual spellings by Spark date patterns.
+    The format is never guessed. ``formats`` are Spark date patterns, or ``usual``, tried in order.
     """
     if formats:
-        return f"coalesce({', '.join(f'try_to_date({text}, {literal(pattern)})' for pattern in formats)})"
+        tries = (parse_date(text) if each == USUAL_FORMATS else _by_pattern(text, each) for each in formats)
+        return f"coalesce({', '.join(tries)})"
     return f"""try_cast(CASE
         WHEN {text} RLIKE r'{_YEAR_FIRST}' THEN substring({text}, 1, 10)
         WHEN {text} RLIKE r'{_MONTH_FIRST}' THEN regexp_replace({text}, r'{_MONTH_FIRST}', '$3-$1-$2')
@@ -73,3 +75,9 @@ def sunday_of_week(day_in_month: str, week: str) -> str:
 def month_ends_on_sunday(day: str) -> str:
     """Whether the last day of the day's month is a Sunday."""
     return f"(weekday(last_day({day})) = 6)"
+
+
+def _by_pattern(text: str, pattern: str) -> str:
+    """Spark's patterns also read the year 0 and years of five digits, which no calendar here has."""
+    day = f"try_to_date({text}, {literal(pattern)})"
+    return f"IF(year({day}) BETWEEN 1 AND 9999, {day}, NULL)"

@@ -99,7 +99,8 @@ def repair_decoding(text: str) -> str:
 
 
 def single_line(text: str) -> str:
-    r"""Escape backslashes and line breaks as ``\\``, ``\n`` and ``\r``, so a value fills one line."""
+    r"""In a text with a line break, write breaks and backslashes as ``\n``, ``\r`` and ``\\``. Leave others alone."""
+    escaped = text
     for character, escape in (("\\", r"\\"), ("\n", r"\n"), ("\r", r"\r")):
-        text = f"replace({text}, {literal(character)}, {literal(escape)})"
-    return text
+        escaped = f"replace({escaped}, {literal(character)}, {literal(escape)})"
+    return rf"IF({text} RLIKE r'[\n\r]', {escaped}, {text})"

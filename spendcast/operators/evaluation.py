@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from spendcast.functions.amounts import money, share
+from spendcast.functions.amounts import money, share, sum_of
 from spendcast.functions.arrays import let
 from spendcast.functions.dates import month_number
 from spendcast.functions.sql import with_columns
@@ -46,7 +46,7 @@ def score_baselines(series: DataFrame) -> DataFrame:
     """
 
     def mean_of_last(months: int) -> str:
-        mean = money(f"round({_sum(f'slice(known, -{months}, {months})')} / {months}, 2)")
+        mean = money(f"round({sum_of(f'slice(known, -{months}, {months})')} / {months}, 2)")
         return f"array_repeat({mean}, size(actuals))"
 
     guesses = {
@@ -58,8 +58,8 @@ def score_baselines(series: DataFrame) -> DataFrame:
     baselines = ", ".join(f"struct('{name}' AS name, {guess} AS guesses)" for name, guess in guesses.items())
     errors = "zip_with(actuals, clipped, (actual, guess) -> abs(actual - guess))"
     score = let(
-        f"""struct({_sum(errors)} AS abs_error, baseline.name AS model_name,
-            {_sum("actuals")} AS actual, {_sum("clipped")} AS predicted)""",
+        f"""struct({sum_of(errors)} AS abs_error, baseline.name AS model_name,
+            {sum_of("actuals")} AS actual, {sum_of("clipped")} AS predicted)""",
         clipped="transform(baseline.guesses, guess -> greatest(guess, 0))",
     )
     return series.selectExpr(*SERIES, f"sort_array(transform(array({baselines}), baseline -> {score})) AS scores")
@@ -75,7 +75,3 @@ def best_baselines(scored: DataFrame) -> DataFrame:
         runner_up_error="scores[1].abs_error",
         relative_error=share("scores[0].abs_error", "scores[0].actual"),
     ).drop("scores")
-
-
-def _sum(amounts: str) -> str:
-    return f"aggregate({amounts}, {money('0')}, (sum, amount) -> {money('sum + amount')})"

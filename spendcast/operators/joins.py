@@ -47,7 +47,8 @@ def join_lookup(
     The salt comes from the ``spread_by`` columns and, to part even exact copies, the input partition.
     Neither depends on chance or on row order, so a retried task sends each row to the same place.
 
-    Hot keys are found in a sample of the rows, or of the table ``like`` if the rows are a stream.
+    Hot keys are found in a sample of the rows, or of the table ``like``. A stream cannot be sampled, so it
+    needs ``like`` to be salted.
     """
     if fits_broadcast(lookup):
         return join_null_safe(rows, F.broadcast(lookup), key, how)
@@ -77,6 +78,8 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
 
     By that rule they number less than twice the partitions, whatever the rows are.
     """
+    if rows.isStreaming:
+        return None
     sample = rows.sample(_HOT_KEY_SAMPLE, seed=0).selectExpr(f"xxhash64({identifier(key)}) AS _hot_key")
     counts = sample.groupBy("_hot_key").count()
     fill = shuffle_partitions(rows.sparkSession) * F.col("count") / counts.agg(F.sum("count")).scalar()

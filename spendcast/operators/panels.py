@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from spendcast.functions.amounts import total
+from spendcast.functions.amounts import sum_of, total
 from spendcast.functions.arrays import sum_by_period
 from spendcast.functions.dates import (
     iso_week_key,
@@ -77,6 +77,23 @@ def panel_length(grain: str, first_day: str) -> str:
     return f"({number('cutoff')} - {number(first_day)} + 1)"
 
 
+def summarise_panel(series: DataFrame, grain: str, keys: Sequence[str] = SERIES) -> DataFrame:
+    """For each series the first and last date, the rows, the zero rows and the sum of a panel, without unpacking it."""
+    number, label = GRAINS[grain]
+    totals = "amounts" if grain == "daily" else period_totals(number)
+    rows = f"bigint({panel_length(grain, 'dates[0]')})"
+    figures = named(
+        grain=f"'{grain}'",
+        cutoff="cutoff",
+        first_date=label(number("dates[0]")),
+        last_date=label(number("cutoff")),
+        row_count=rows,
+        zero_rows=f"{rows} - size(filter({totals}, amount -> amount <> 0))",
+        gross_amount=sum_of("amounts"),
+    )
+    return series.select(*keys, *figures)
+
+
 def fill_missing_dates(series: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """One row per series and calendar day. Each purchase day generates the empty days that follow it."""
     quiet_days = "coalesce(datediff(get(dates, place + 1), day) - 1, datediff(cutoff, day))"

@@ -1,11 +1,12 @@
 """Run a Python model on every series, isolating the series for which it fails.
 
 Packed series cross into Python in Arrow batches of many series, so a fit costs no more than slicing
-two arrays, and nothing is grouped or shuffled for it.
+two arrays. Series are small in bytes and large in work, so they are dealt to tasks by their number.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -20,6 +21,7 @@ from spendcast.operators.panels import resample
 from spendcast.schema import SERIES
 
 _SERIES_PER_RESULT_BATCH = 256
+_LEAST_SERIES_PER_TASK = 32
 
 # The dates of one fit, its outputs with one row each, and its error.
 _Fit = tuple[np.ndarray, np.ndarray, str | None]
@@ -33,7 +35,10 @@ def run_per_series(
     Returns the keys, ``cutoff`` and the ``keep`` columns of each series, with ``forecast_dates`` in date
     order, an array for each output of the model, ``error`` and ``model_name``. If the model raises or
     returns anything but finite values, the arrays are empty and ``error`` says why.
+
+    The series are counted first, so they should be stored rather than computed on the way.
     """
+    series = series.repartition(fit_tasks(series, model), *keys)
     carried = [*keys, "cutoff", *keep]
     panel = (resample(series, model.grain) if model.grain else series).selectExpr(
         *carried, f"{series_key(keys)} AS _id", "dates AS _dates", "CAST(amounts AS ARRAY<DOUBLE>) AS _amounts"
@@ -57,6 +62,12 @@ def run_per_series(
     return with_columns(panel.mapInArrow(fit_batches, schema), model_name=literal(model.name))
 
 
+def fit_tasks(series: DataFrame, model: Model) -> int:
+    """Enough tasks to use the cores, and for none to hold more series than the model asks for."""
+    count, cores = series.count(), series.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(count / model.series_per_task), min(count // _LEAST_SERIES_PER_TASK, cores), 1)
+
+
 def succeeded(fits: DataFrame) -> DataFrame:
     """The series that have a forecast."""
     return fits.where("error IS NULL")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import calendar
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import MAXYEAR, MINYEAR, date
 from typing import NamedTuple
 
@@ -26,8 +26,8 @@ from spendcast.functions.series_ids import series_name
 from spendcast.functions.sql import date_literal, identifiers, named, with_columns
 from spendcast.functions.text import strip
 from spendcast.operators.joins import join_null_safe
-from spendcast.schema import SERIES
-from spendcast.sources.staging import stage_and_measure
+from spendcast.schema import LINE_AMOUNT, SERIES
+from spendcast.sources.staging import stage, stage_and_measure
 
 # A series is forecast from MIN_DAYS purchase days, counts as sparse below SPARSE_BELOW_DAYS, and is
 # stale once STALE_MONTHS calendar months have passed since its last purchase.
@@ -35,7 +35,22 @@ MIN_DAYS = 11
 SPARSE_BELOW_DAYS = 21
 STALE_MONTHS = 4
 
-_DETAILS = ("category", "category_id", "stand_name", "cost_center")
+# The columns of a line that no total needs.
+DETAILS = ("category", "category_id", "stand_name", "cost_center")
+
+
+class Selection(NamedTuple):
+    """The thresholds that decide which series are forecast, and which are listed for a planner's eye."""
+
+    min_days: int = MIN_DAYS
+    stale_months: int = STALE_MONTHS
+    sparse_below_days: int = SPARSE_BELOW_DAYS
+
+    def selected(self, series: DataFrame) -> DataFrame:
+        return select_forecastable(series, self.min_days, self.stale_months)
+
+    def unselected(self, series: DataFrame) -> DataFrame:
+        return select_sparse_or_stale(series, self.sparse_below_days, self.stale_months)
 
 
 def date_lines(curated: DataFrame, date_formats: Sequence[str] = (), keys: Sequence[str] = SERIES) -> DataFrame:
@@ -47,13 +62,15 @@ def date_lines(curated: DataFrame, date_formats: Sequence[str] = (), keys: Seque
 def daily_totals(dated: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """``line_count`` and ``gross_amount`` per series and day. A day that nets to zero stays.
 
-    Undated lines are dropped through their null total rather than by a filter on the date, which Spark
-    would push into the scan and so clean and parse every date twice.
+    A row that has a ``line_count`` stands for that many lines. Undated lines are dropped through their null
+    total rather than by a filter on the date, which Spark would push into the scan and so clean and parse
+    every date twice.
     """
+    lines = "sum(line_count)" if "line_count" in dated.columns else "count(*)"
     amount = money("sum(coalesce(gross_amount, 0)) FILTER (WHERE booking_date IS NOT NULL)")
     return (
         dated.groupBy(*keys, "booking_date")
-        .agg(*named(line_count="count(*)", gross_amount=amount))
+        .agg(*named(line_count=lines, gross_amount=amount))
         .where("gross_amount IS NOT NULL")
     )
 
@@ -117,20 +134,33 @@ class SpendHistory:
         return self.series if cutoff in (None, self.cutoff()) else as_of(self.series, cutoff)
 
 
-def without_details(lines: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
-    """Blank, in raw lines with a readable date, the columns that only the report of undated lines shows.
+def count_lines(lines: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+    """Make raw or curated lines *counted lines*: add the ``booking_day`` and a ``line_count`` of 1.
 
-    If the lines must be shuffled to meet the mapping, those columns would be half of the bytes.
+    Lines with a readable date lose the columns that only the report of undated lines shows.
     """
-    dated = with_columns(
-        with_columns(lines, _dated=strip("booking_date")), _dated=f"{parse_date('_dated', date_formats)} IS NOT NULL"
-    )
-    return with_columns(dated, **{name: f"IF(_dated, NULL, {name})" for name in _DETAILS}).drop("_dated")
+    stripped = with_columns(lines, booking_day=strip("booking_date"), line_count="1L")
+    dated = with_columns(stripped, booking_day=parse_date("booking_day", date_formats))
+    blanked = [name for name in ("booking_date", *DETAILS) if name in lines.columns]
+    return with_columns(dated, **{name: f"IF(booking_day IS NULL, {name}, NULL)" for name in blanked})
 
 
-def store_history(curated: DataFrame, date_formats: Sequence[str] = ()) -> SpendHistory:
-    """Split curated lines into packed series and undated lines, in a single pass over them."""
-    packed = _pack(_totals_and_undated(curated, date_formats), [*SERIES, "undated"], line_count="sum(line_count)")
+def pool_lines(counted: DataFrame) -> DataFrame:
+    """Sum the counted lines that differ only in their amounts. Undated lines are pooled only with their copies."""
+    keys = [name for name in counted.columns if name not in ("gross_amount", "line_count")]
+    groups = counted.groupBy(*keys, *named(own_amount="IF(booking_day IS NULL, gross_amount, NULL)"))
+    pooled = groups.agg(*named(line_count="sum(line_count)", gross_amount="sum(gross_amount)"))
+    return with_columns(pooled, gross_amount="coalesce(own_amount, gross_amount)").select(counted.columns)
+
+
+def date_counted(counted: DataFrame) -> DataFrame:
+    """Like ``date_lines``, for curated counted lines."""
+    return with_columns(counted, booking_date="booking_day", **{key: series_name(key) for key in SERIES})
+
+
+def store_history(counted: DataFrame) -> SpendHistory:
+    """Split curated counted lines into packed series and undated lines, in a single pass over them."""
+    packed = _pack(_totals_and_undated(counted), [*SERIES, "undated"], line_count="sum(line_count)")
     stored, figures = stage_and_measure(packed, latest_date="max(array_max(dates))")
     latest = date_literal(figures["latest_date"])
     series = stored.where("undated IS NULL").selectExpr(
@@ -139,6 +169,15 @@ def store_history(curated: DataFrame, date_formats: Sequence[str] = ()) -> Spend
     return SpendHistory(_with_recency(series), _undated(stored), figures["latest_date"])
 
 
+def pool_series(history: SpendHistory, level: Sequence[str]) -> SpendHistory:
+    """The history of coarser series, which keep the names in ``level`` and have ``all`` for the others."""
+    if not set(level) <= set(SERIES):
+        raise ValueError(f"a level is made of the columns {', '.join(SERIES)}")
+    names = (name if name in level else f"'all' AS {name}" for name in SERIES)
+    days = history.series.selectExpr(*names, "inline(arrays_zip(dates, amounts)) AS (booking_date, gross_amount)")
+    return replace(history, series=stage(pack_series(daily_totals(days))))
+
+
 class DailyChanges(NamedTuple):
     """What a portion of new lines adds: daily totals, the ``months`` they fall in, and undated lines."""
 
@@ -147,9 +186,9 @@ class DailyChanges(NamedTuple):
     undated_lines: DataFrame
 
 
-def store_changes(curated: DataFrame) -> DailyChanges:
-    """Split curated lines into daily totals, with their ``month_end``, and undated lines, in a single pass."""
-    totals = with_columns(_totals_and_undated(curated), month_end=month_end("booking_date"))
+def store_changes(counted: DataFrame) -> DailyChanges:
+    """Split curated counted lines into daily totals, with their ``month_end``, and undated lines, in one pass."""
+    totals = with_columns(_totals_and_undated(counted), month_end=month_end("booking_date"))
     stored, figures = stage_and_measure(totals, months="collect_set(month_end)")
     return DailyChanges(stored.where("month_end IS NOT NULL").drop("undated"), figures["months"], _undated(stored))
 
@@ -193,11 +232,13 @@ def filter_series(rows: DataFrame, series: DataFrame, keys: Sequence[str] = SERI
     return join_null_safe(rows, distinct_series(series, keys), keys, "left_semi" if keep else "left_anti")
 
 
-def _totals_and_undated(curated: DataFrame, date_formats: Sequence[str] = ()) -> DataFrame:
+def _totals_and_undated(counted: DataFrame) -> DataFrame:
     """Daily totals, plus one row per distinct undated line that keeps the whole line in ``undated``."""
-    dated = date_lines(curated.selectExpr("*", "struct(*) AS line"), date_formats)
-    groups = dated.groupBy(*SERIES, "booking_date", *named(undated="IF(booking_date IS NULL, line, NULL)"))
-    return groups.agg(*named(line_count="count(*)", gross_amount=total("gross_amount")))
+    fields = {name: name for name in counted.drop("booking_day", "line_count").columns}
+    fields["gross_amount"] = f"CAST(gross_amount AS {LINE_AMOUNT}) AS gross_amount"
+    marked = with_columns(counted, undated=f"IF(booking_day IS NULL, struct({', '.join(fields.values())}), NULL)")
+    groups = date_counted(marked).groupBy(*SERIES, "booking_date", "undated")
+    return groups.agg(*named(line_count="sum(line_count)", gross_amount=total("gross_amount")))
 
 
 def _undated(totals: DataFrame) -> DataFrame:

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.functions.dates import month_difference
 from spendcast.functions.series_ids import UNIQUE_ID
-from spendcast.functions.sql import named, with_columns
+from spendcast.functions.sql import literal, named, with_columns
 from spendcast.models.additive import weekly_additive
 from spendcast.models.base import Model
 from spendcast.operators.evaluation import TEST_MONTHS, best_baselines, score_baselines, series_at_origin
 from spendcast.operators.joins import union_results
 from spendcast.operators.postprocess import monthly_predictions
+from spendcast.operators.series import SpendHistory, filter_series, select_forecastable
 from spendcast.plans.forecasting import predict_future
 from spendcast.plans.inputs import Purchases
 from spendcast.plans.model_runs import routable_models
@@ -64,19 +65,33 @@ def backtest_additive(spark: SparkSession, data_dir: str, test_months: int = TES
 def recommend_model_routes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, test_months: int = TEST_MONTHS
 ) -> DataFrame:
-    """Backtest every routable model on every series, and recommend the one with the least error.
+    """Give every selected series a route: the routable model with the least backtest error.
 
-    ``main_model_error`` is that of the main forecast, for comparison. Writes ``model_routes.parquet``, which
-    can take the place of the hand-kept lists in ``forecast_by_route``.
+    A series too young to be ``backtested`` gets the main model, whose error is otherwise given for comparison.
+    Writes ``model_routes.parquet``, which can take the place of the hand-kept lists in ``forecast_by_route``.
     """
-    tested = stage(_tested_series(spark, data_dir, test_months))
+    routes = best_routes(Purchases.in_folder(spark, data_dir).stored_history(), test_months)
+    return write_table(routes, f"{output_folder(spark, output_dir, 'recommend_model_routes')}/model_routes.parquet")
+
+
+def best_routes(history: SpendHistory, test_months: int = TEST_MONTHS) -> DataFrame:
+    """The routes of ``recommend_model_routes`` for the series that a history selects."""
+    main_model = literal(weekly_additive().name)
+    selected = select_forecastable(history.series).select(*SERIES)
+    tested = stage(filter_series(series_at_origin(history, test_months), selected))
     months = union_results(run_backtest(tested, model) for model in routable_models())
     errors = months.groupBy(*SERIES, "model_name").agg(*named(error="round(sum(abs_error), 6)"))
     ranked = errors.groupBy(*SERIES).agg(
         *named(
             best="min(struct(error, model_name))",
-            main_model_error=f"max(error) FILTER (WHERE model_name = '{weekly_additive().name}')",
+            main_model_error=f"max(error) FILTER (WHERE model_name = {main_model})",
         )
     )
-    routes = ranked.selectExpr(*SERIES, UNIQUE_ID, "best.model_name", "best.error AS abs_error", "main_model_error")
-    return write_table(routes, f"{output_folder(spark, output_dir, 'recommend_model_routes')}/model_routes.parquet")
+    return selected.join(ranked, list(SERIES), "left").selectExpr(
+        *SERIES,
+        UNIQUE_ID,
+        f"coalesce(best.model_name, {main_model}) AS model_name",
+        "best IS NOT NULL AS backtested",
+        "best.error AS abs_error",
+        "main_model_error",
+    )

@@ -112,12 +112,12 @@ class ForecastVintages:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = f"cutoff DATE, {SERIES_DDL}, month_end DATE, predicted DOUBLE"
-        self._table = StoredTable(spark, path, schema, partition_by="cutoff")
+        self._table = StoredTable(spark, path, schema)
 
     def publish(self, history: SpendHistory, cutoff: date) -> None:
         """Forecast as of ``cutoff`` and replace that cut-off's rows in one step, leaving the others."""
         forecasts = monthly_baseline(select_forecastable(history.as_of(cutoff))).where("kind = 'forecast'")
-        self._table.replace(with_columns(forecasts, cutoff=date_literal(cutoff)), [cutoff])
+        self._table.put(with_columns(forecasts, cutoff=date_literal(cutoff)), label=cutoff)
 
     def revisions(self) -> DataFrame:
         """All stored forecasts, each beside the one made a month earlier for the same series and month."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendcast.concurrency import concurrently
 from spendcast.functions.amounts import clip_at_zero
 from spendcast.functions.series_ids import UNIQUE_ID
-from spendcast.functions.sql import literal, with_columns
+from spendcast.functions.sql import literal
 from spendcast.models.additive import monthly_additive, weekly_additive, weekly_intervals
 from spendcast.models.base import HORIZON_MONTHS, HORIZON_WEEKS, Model
 from spendcast.models.boosted import daily_boosted
@@ -25,15 +25,24 @@ from spendcast.operators.postprocess import (
     repair_negatives,
     sum_by_month,
 )
-from spendcast.operators.series import SpendHistory, select_forecastable, shift_month_end, store_history
+from spendcast.operators.series import (
+    MIN_DAYS,
+    SPARSE_BELOW_DAYS,
+    STALE_MONTHS,
+    Selection,
+    SpendHistory,
+    pool_series,
+    shift_month_end,
+)
 from spendcast.plans.inputs import Purchases
 from spendcast.plans.preparation import write_id_lists, write_undated_lines
 from spendcast.schema import SERIES
 from spendcast.sources.sinks import append_failures, write_report, write_table
-from spendcast.sources.staging import output_folder, stage_and_measure
+from spendcast.sources.staging import output_folder, stage, stage_and_measure
 
 SERIES_AND_MODEL = (*SERIES, "model_name")
 PANEL = ("dates", "amounts")
+BUDGET_LEVEL = ("property_name", "category_standard")
 
 
 @dataclass(frozen=True)
@@ -46,7 +55,7 @@ class Forecast:
 
 
 def predict_future(series: DataFrame, model: Model, keep: Sequence[str] = PANEL) -> DataFrame:
-    """Fit packed series, repair if the model asks for it, and keep the predictions after the cut-off.
+    """Fit stored series, repair if the model asks for it, and keep the predictions after the cut-off.
 
     The result has the same columns for every model, so the runs of several can be united. By default it
     keeps the panel that the model read, from which the actuals are delivered.
@@ -90,17 +99,23 @@ def deliver(fits: DataFrame, model_names: Sequence[str], output_dir: str, log_di
 
 
 def run_model(series: DataFrame, model: Model, output_dir: str, log_dir: str | None = None) -> Forecast:
-    """Run one model on packed series and deliver its results."""
+    """Run one model on stored packed series and deliver its results."""
     return deliver(predict_future(series, model), [model.name], output_dir, log_dir)
 
 
-def run_forecast(history: SpendHistory, model: Model, output_dir: str, cutoff: date | None = None) -> Forecast:
+def run_forecast(
+    history: SpendHistory,
+    model: Model,
+    output_dir: str,
+    cutoff: date | None = None,
+    selection: Selection = Selection(),
+) -> Forecast:
     """The whole main job: besides ``run_model``, write the id lists and set aside the undated lines."""
     known = history.as_of(cutoff)
     forecast, *_ = concurrently(
         known.sparkSession,
-        lambda: run_model(select_forecastable(known), model, output_dir),
-        lambda: write_id_lists(known, output_dir),
+        lambda: run_model(selection.selected(known), model, output_dir),
+        lambda: write_id_lists(known, output_dir, selection),
         lambda: write_undated_lines(history, output_dir),
     )
     return forecast
@@ -112,16 +127,27 @@ def forecast_spend(
     output_dir: str | None = None,
     cutoff: date | None = None,
     weeks: int = HORIZON_WEEKS,
+    fix_names: bool = False,
+    date_formats: Sequence[str] = (),
+    min_days: int = MIN_DAYS,
+    stale_months: int = STALE_MONTHS,
+    sparse_below_days: int = SPARSE_BELOW_DAYS,
 ) -> DataFrame:
     """The main job: forecast twelve months of spend for every series that is bought regularly.
 
     The weekly additive model is fitted per series; negative weeks are repaired, weeks are summed by the
     month of their Sunday, and negative months become 0. Writes ``predictions``, ``actuals``, both id
     lists, ``undated_lines``, the ``failure_log`` and a report.
+
+    ``fix_names`` corrects the misspellings listed in ``name_fixes`` first. ``date_formats`` are tried in order:
+    Spark patterns such as d/M/yyyy, or "usual" for the default spellings. A series is forecast from ``min_days``
+    purchase days unless it was last bought ``stale_months`` or more ago, and is listed as unselected below
+    ``sparse_below_days``.
     """
-    history = Purchases.in_folder(spark, data_dir).stored_history()
+    history = Purchases.in_folder(spark, data_dir, fix_names, date_formats).stored_history()
     folder = output_folder(spark, output_dir, "forecast_spend")
-    predictions = run_forecast(history, weekly_additive(weeks), folder, cutoff).predictions
+    selection = Selection(min_days, stale_months, sparse_below_days)
+    predictions = run_forecast(history, weekly_additive(weeks), folder, cutoff, selection).predictions
     return predictions.selectExpr(*SERIES, "unique_id", "month_end", "periods AS sundays", "predicted")
 
 
@@ -129,16 +155,13 @@ def forecast_by_level(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    level: Sequence[str] = ("property_name", "category_standard"),
+    level: Sequence[str] = BUDGET_LEVEL,
 ) -> DataFrame:
     """Run the main job on coarser series, so that a budget also covers items too rare to forecast alone.
 
     ``level`` names the series columns to keep. In ids and written outputs the others read ``all``.
     """
-    if not set(level) <= set(SERIES):
-        raise ValueError(f"a level is made of the columns {', '.join(SERIES)}")
-    pooled = {name: "'all'" for name in SERIES if name not in level}
-    history = store_history(with_columns(Purchases.in_folder(spark, data_dir).curated_for_totals(), **pooled))
+    history = pool_series(Purchases.in_folder(spark, data_dir).stored_history(), level)
     forecast = run_forecast(history, weekly_additive(), output_folder(spark, output_dir, "forecast_by_level"))
     return forecast.predictions.selectExpr(*level, "month_end", "periods AS sundays", "predicted")
 
@@ -219,7 +242,7 @@ def _fit_selected(
     spark: SparkSession, data_dir: str, output_dir: str | None, model: Model, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The packed forecast of each selected series. Those that the model cannot fit go to the failure log."""
-    fits = run_per_series(Purchases.in_folder(spark, data_dir).selected(), model, keep)
+    fits = run_per_series(stage(Purchases.in_folder(spark, data_dir).selected()), model, keep)
     return succeeded(record_fits(fits, [model.name], output_folder(spark, output_dir, model.name)))
 
 

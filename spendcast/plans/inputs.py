@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.operators import series
 from spendcast.operators.curation import ingest
-from spendcast.schema import APPROVED_CATEGORIES, ITEM_MAPPING, LINE_COLUMNS, PURCHASE_LINES
-from spendcast.sources.tables import locate, read_table
+from spendcast.operators.joins import fits_broadcast
+from spendcast.schema import APPROVED_CATEGORIES, ITEM_MAPPING, LINE_COLUMNS, NAME_FIXES, PURCHASE_LINES
+from spendcast.sources.staging import stage
+from spendcast.sources.tables import load_table, locate, read_table
 
 _TABLES = (PURCHASE_LINES, ITEM_MAPPING, APPROVED_CATEGORIES)
 
@@ -38,17 +40,28 @@ class Purchases:
         return cls(*(read_table(spark, path, table) for path, table in zip(paths, _TABLES)), **options)
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, data_dir: str) -> Purchases:
-        """Read the tables of a data folder."""
-        return cls.read(spark, *purchase_paths(spark, data_dir))
+    def in_folder(
+        cls, spark: SparkSession, data_dir: str, fix_names: bool = False, date_formats: Sequence[str] = ()
+    ) -> Purchases:
+        """Read the tables of a data folder; with ``fix_names``, its ``name_fixes`` too."""
+        fixes = load_table(spark, data_dir, NAME_FIXES) if fix_names else None
+        return cls.read(spark, *purchase_paths(spark, data_dir), fixes=fixes, date_formats=date_formats)
 
     def curated(self) -> DataFrame:
         """Cleaned lines with their standard item, in approved categories only."""
         return ingest(self.lines.selectExpr(*LINE_COLUMNS), self.mapping, self.categories, self.fixes)
 
-    def curated_for_totals(self) -> DataFrame:
-        """Curated lines of which only the undated keep all their columns."""
-        return replace(self, lines=series.without_details(self.lines, self.date_formats)).curated()
+    def counted(self, details: bool = True) -> DataFrame:
+        """Curated counted lines, for jobs that need only totals and, with ``details``, the undated lines.
+
+        Lookups too large to broadcast meet the lines only after those are summed by raw name and day. So the
+        lines are scanned once either way, and what is sampled for hot names and shuffled is their totals.
+        """
+        columns = (name for name in LINE_COLUMNS if details or name not in series.DETAILS)
+        lines = series.count_lines(self.lines.select(*columns), self.date_formats)
+        if not all(fits_broadcast(lookup) for lookup in (self.mapping, self.fixes) if lookup is not None):
+            lines = stage(series.pool_lines(lines))
+        return ingest(lines, self.mapping, self.categories, self.fixes)
 
     def dated(self) -> DataFrame:
         """Curated lines with a real ``booking_date``, null where it cannot be read."""
@@ -56,7 +69,7 @@ class Purchases:
 
     def daily(self) -> DataFrame:
         """Spend per series and day."""
-        return series.daily_totals(self.dated())
+        return series.daily_totals(series.date_counted(self.counted(details=False)))
 
     def packed(self) -> DataFrame:
         """All series, one row each."""
@@ -68,7 +81,7 @@ class Purchases:
 
     def stored_history(self) -> series.SpendHistory:
         """All series, computed now and stored, for jobs that read them several times."""
-        return series.store_history(self.curated_for_totals(), self.date_formats)
+        return series.store_history(self.counted())
 
 
 def purchase_paths(spark: SparkSession, data_dir: str) -> list[str]:

@@ -23,6 +23,9 @@ from spendcast.sources.tables import InputError
 INTERMITTENT_FROM_INTERVAL = 1.32
 ERRATIC_FROM_VARIATION = 0.49
 
+# In a property's curve of export delays, that of the whole group weighs as much as this many of its own lines.
+GROUP_CURVE_LINES = 2000
+
 # A sketch of 2^14 registers has a standard error below 1%.
 _SKETCH_BITS = 14
 # Quantiles are off by at most one rank in this many.
@@ -53,32 +56,38 @@ def estimate_late_spend(spark: SparkSession, data_dir: str, settled_after_days:
     """Estimate per property how much spend of the open months has not been exported yet, for accruals.
 
     Days older than ``settled_after_days`` at the latest export show what share of a day's lines arrives
-    within each number of days. The spend of each younger day is scaled up by the share for its age.
+    within each number of days; lines without an export time show nothing. Each property has its own curve,
+    drawn towards that of the whole group. The spend of each younger day is scaled up by the share for its age.
     """
-    delay = f"least(greatest(datediff(date(exported_at), booking_date), 0), {int(settled_after_days)})"
+    horizon = int(settled_after_days)
     purchases = Purchases.in_folder(spark, data_dir)
     if "exported_at" not in purchases.lines.columns:
         raise InputError("purchase_lines: lacks the column exported_at")
     dated = date_lines(ingest(purchases.lines, purchases.mapping, purchases.categories))
+    delay = f"nvl2(exported_at, least(greatest(datediff(date(exported_at), booking_date), 0), {horizon}), NULL)"
     arrivals = dated.groupBy("property_name", "booking_date", *named(delay=delay)).agg(
         *named(lines="count(booking_date)", amount=total("gross_amount"), exported_on="max(date(exported_at))")
     )
     arrivals, figures = stage_and_measure(arrivals.where("lines > 0"), today="max(greatest(exported_on, booking_date))")
-    aged = with_columns(arrivals, age=f"datediff({date_literal(figures['today'])}, booking_date)")
-
-    settled = dict(aged.where(f"age >= {int(settled_after_days)}").groupBy("delay").sum("lines").collect())
-    arrived = list(itertools.accumulate(settled.get(days, 0) for days in range(settled_after_days + 1)))
-    still_due = literals(arrived[-1] / lines - 1 if lines else 0.0 for lines in arrived)
-    return (
-        aged.groupBy("property_name", *named(month_end=month_end("booking_date")))
-        .agg(
-            *named(
-                booked_amount=total("amount"),
-                expected_late_amount=f"sum(double(amount) * coalesce(get(array({still_due}), age), 0D))",
-            )
-        )
-        .where(f"datediff({date_literal(figures['today'])}, month_end) < {int(settled_after_days)}")
+    today = date_literal(figures["today"])
+    aged = with_columns(arrivals, age=f"datediff({today}, booking_date)", month_end=month_end("booking_date"))
+
+    settled = aged.where(f"age >= {horizon} AND delay IS NOT NULL").groupBy("property_name", *named(days="delay"))
+    settled = settled.agg(*named(lines="sum(lines)"))
+    by_delay = dict(settled.groupBy("days").sum("lines").collect())
+    arrived = list(itertools.accumulate(by_delay.get(days, 0) for days in range(horizon + 1)))
+    group_share = f"coalesce(get(array({literals(lines / max(arrived[-1], 1) for lines in arrived)}), days), 1D)"
+    # Settled lines by their delay and open days by their age share one axis, along which a window adds up the lines.
+    open_days = aged.where(f"datediff({today}, month_end) < {horizon}")
+    axis = open_days.selectExpr("property_name", "age AS days", "0L AS lines", "month_end", "amount")
+    shares = with_columns(
+        axis.unionByName(settled, allowMissingColumns=True),
+        arrived=f"""(sum(lines) {over(["property_name"], "days")} + {GROUP_CURVE_LINES} * {group_share})
+            / (sum(lines) OVER (PARTITION BY property_name) + {GROUP_CURVE_LINES})""",
     )
+    late_amount = "sum(IF(arrived > 0, double(amount) * (1 / arrived - 1), 0D))"
+    months = shares.where("month_end IS NOT NULL").groupBy("property_name", "month_end")
+    return months.agg(*named(booked_amount=total("amount"), expected_late_amount=late_amount))
 
 
 def selection_history(spark: SparkSession, data_dir: str) -> DataFrame:

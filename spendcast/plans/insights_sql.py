@@ -25,17 +25,22 @@ FROM statuses WINDOW property AS (PARTITION BY property_name)
 LATE_SPEND_SQL = f"""{SERIES_STEPS}, aged AS (
     SELECT property_name, gross_amount, last_day(booking_date) AS month_end,
         max(greatest(CAST(exported_at AS DATE), booking_date)) OVER () AS today, today - booking_date AS age,
-        coalesce(CAST(exported_at AS DATE) - booking_date, 0) AS delay
+        CAST(exported_at AS DATE) - booking_date AS delay
     FROM dated
 ), delays AS (
-    SELECT delay, count(*) AS line_count FROM aged WHERE age >= 180 GROUP BY delay
+    SELECT property_name AS origin, delay, count(*) AS line_count FROM aged
+    WHERE age >= 180 AND delay IS NOT NULL GROUP BY ALL
 ), completeness AS (
-    SELECT age, sum(line_count) / (SELECT sum(line_count) FROM delays) AS arrived
-    FROM range(180) AS ages (age) JOIN delays ON delay <= age GROUP BY age
+    SELECT property_name, age,
+        sum(IF(delay <= age, line_count, 0)) / sum(line_count) AS group_share,
+        (sum(IF(origin = property_name AND delay <= age, line_count, 0)) + 2000 * group_share)
+            / (sum(IF(origin = property_name, line_count, 0)) + 2000) AS arrived
+    FROM (SELECT DISTINCT property_name, age FROM aged WHERE age < 180), delays
+    GROUP BY property_name, age HAVING arrived > 0
 )
 SELECT property_name, month_end, {summed("gross_amount")} AS booked_amount,
     coalesce(sum(gross_amount / arrived - gross_amount), 0) AS expected_late_amount
-FROM aged LEFT JOIN completeness USING (age) WHERE today - month_end < 180 GROUP BY ALL
+FROM aged LEFT JOIN completeness USING (property_name, age) WHERE today - month_end < 180 GROUP BY ALL
 """
 
 SELECTION_HISTORY_SQL = f"""{SERIES_STEPS}, replay AS (

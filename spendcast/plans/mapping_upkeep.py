@@ -63,6 +63,11 @@ def _unrevised(mapping: DataFrame) -> DataFrame:
     )
 
 
+def revised_mapping(mapping: DataFrame, revision_files: DataFrame) -> DataFrame:
+    """The cleaned mapping once the latest revision of each name has replaced its rows."""
+    return apply_revisions(_unrevised(mapping), stage(mapping_revisions(revision_files))).select(*MAPPING_COLUMNS)
+
+
 def unmapped_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the bought item names that ingestion drops for lack of an active mapping, with the spend lost.
 
@@ -222,8 +227,7 @@ def mapping_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     lines are read and joined once.
     """
     purchases = Purchases.in_folder(spark, data_dir)
-    revisions = mapping_revisions(load_files(spark, data_dir, MAPPING_FILES))
-    revised = apply_revisions(_unrevised(purchases.mapping), stage(revisions)).select(*MAPPING_COLUMNS)
+    revised = revised_mapping(purchases.mapping, load_files(spark, data_dir, MAPPING_FILES))
     sides = union_results(
         approved_mappings(mapping, purchases.categories).selectExpr("*", f"{is_new} AS is_new")
         for mapping, is_new in ((purchases.mapping, "false"), (revised, "true"))

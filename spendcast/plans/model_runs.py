@@ -15,7 +15,7 @@ from spendcast.models.line import trend_line
 from spendcast.models.zero_inflated import zero_inflated
 from spendcast.operators.cleaning import strip_strings
 from spendcast.operators.joins import union_results
-from spendcast.operators.per_series import failed_series
+from spendcast.operators.per_series import failed_series, fit_tasks
 from spendcast.operators.postprocess import monthly_predictions
 from spendcast.operators.series import filter_series, is_forecastable, series_profile
 from spendcast.plans.forecasting import Forecast, deliver, predict_future, run_model
@@ -26,6 +26,8 @@ from spendcast.sources.staging import output_folder, stage, stage_and_measure
 from spendcast.sources.stored_table import StoredTable
 from spendcast.sources.tables import load_table
 
+_LEAST_PORTIONS = 3
+
 
 def routable_models() -> list[Model]:
     """The models that planners can name in a route."""
@@ -39,7 +41,7 @@ def run_custom_model(
 
     Writes ``predictions``, ``actuals`` and the ``failure_log``. A series that fails changes no other.
     """
-    selected = Purchases.in_folder(spark, data_dir).selected()
+    selected = stage(Purchases.in_folder(spark, data_dir).selected())
     forecast = run_model(selected, model or trend_line(), output_folder(spark, output_dir, "run_custom_model"))
     return forecast.predictions.selectExpr(*SERIES, "month_end", "model_name", "predicted")
 
@@ -126,7 +128,8 @@ class ResumableRun:
         now = sorted(figures["portions"])[:stop_after]
         for number in now:
             fits = predict_future(pending.where(f"portion = {number}"), model, keep=())
-            self.results.append(monthly_predictions(fits, [*SERIES, "model_name", "error"], keep_empty=True))
+            months = monthly_predictions(fits, [*SERIES, "model_name", "error"], keep_empty=True)
+            self.results.add_batch(months, self.results.last_batch + 1)
         # The log is rewritten from the stored results, so no restart can repeat a line.
         replace_failures(failed_series(self.results.read()), f"{self._folder}/failure_log")
         return len(figures["portions"]) - len(now)
@@ -146,16 +149,18 @@ def resume_forecast_run(
     data_dir: str,
     output_dir: str | None = None,
     model: Model | None = None,
-    portions: int = 3,
+    portions: int | None = None,
     pause_after: int | None = 1,
 ) -> DataFrame:
     """Run a model in stored portions, so that a restart fits only the unfinished series.
 
     The run stops after ``pause_after`` portions and is taken up again from nothing but what it stored,
-    exactly as after a crash. Running again with the same ``output_dir`` changes nothing.
+    exactly as after a crash. Running again with the same ``output_dir`` changes nothing. By default a portion
+    is one task for every core, so a stop loses no more than that, however many series there are.
     """
     model = model or trend_line()
     packed = stage(Purchases.in_folder(spark, data_dir).selected())
+    portions = portions or max(fit_tasks(packed, model) // spark.sparkContext.defaultParallelism, _LEAST_PORTIONS)
     folder = output_folder(spark, output_dir, "resume_forecast_run")
     if ResumableRun(spark, folder).start(packed, model, portions, stop_after=pause_after):
         ResumableRun(spark, folder).start(packed, model, portions)

@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 import functools
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from spendcast.concurrency import concurrently
-from spendcast.functions.amounts import total
 from spendcast.functions.series_ids import UNIQUE_ID, series_key
 from spendcast.functions.sql import literal, named, with_columns
 from spendcast.operators import panels, series
 from spendcast.operators.joins import union_results
 from spendcast.operators.ordering import sort_series, unpack_in_order
+from spendcast.operators.series import MIN_DAYS, SPARSE_BELOW_DAYS, STALE_MONTHS, Selection
 from spendcast.plans.inputs import Purchases
 from spendcast.schema import SERIES
 from spendcast.sources.sinks import (
+    write_counted,
     write_csv,
     write_rejected,
     write_report,
@@ -25,13 +27,7 @@ from spendcast.sources.sinks import (
 )
 from spendcast.sources.staging import output_folder, stage
 
-# Each grain's panel and the column that dates its rows.
-PANELS = {
-    "daily": (panels.fill_missing_dates, "booking_date"),
-    "weekly": (panels.resample_weekly, "week_end"),
-    "monthly": (panels.resample_monthly, "month_end"),
-}
-ID_LISTS = {"selected": series.select_forecastable, "unselected": series.select_sparse_or_stale}
+PANELS = {"daily": panels.fill_missing_dates, "weekly": panels.resample_weekly, "monthly": panels.resample_monthly}
 
 
 def daily_spend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,11 +44,11 @@ def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.series_profile(Purchases.in_folder(spark, data_dir).daily())
 
 
-def write_id_lists(stored_series: DataFrame, output_dir: str) -> DataFrame:
+def write_id_lists(stored_series: DataFrame, output_dir: str, selection: Selection = Selection()) -> DataFrame:
     """Replace the text lists ``selected_ids`` and ``unselected_ids``, and return their entries."""
     lists = {
         name: select(stored_series).selectExpr(*SERIES, f"'{name}' AS list_name", UNIQUE_ID)
-        for name, select in ID_LISTS.items()
+        for name, select in (("selected", selection.selected), ("unselected", selection.unselected))
     }
     writes = (functools.partial(write_series_ids, lists[name], f"{output_dir}/{name}_ids") for name in lists)
     concurrently(stored_series.sparkSession, *writes)
@@ -127,51 +123,61 @@ def lookup_series_weeks(
     # The other series only decide the latest date, so they are pooled into one nameless series before
     # the shuffle, which then carries a few rows per day.
     names = (f"IF({series_key()} = {literal(unique_id)}, {name}, NULL) AS {name}" for name in SERIES)
-    pooled = Purchases.in_folder(spark, data_dir).dated().selectExpr(*names, "booking_date", "gross_amount")
+    dated = series.date_counted(Purchases.in_folder(spark, data_dir).counted(details=False))
+    pooled = dated.selectExpr(*names, "booking_date", "gross_amount")
     selected = series.select_forecastable(series.pack_series(stage(series.daily_totals(pooled))))
     return panels.resample_weekly(selected.where("property_name IS NOT NULL")).drop("day_count")
 
 
-def run_preparation(purchases: Purchases, output_dir: str, cutoff: date | None = None) -> dict[str, DataFrame]:
-    """Store the three panels, the id lists, the undated lines and the cut-off; return the panels by grain."""
+def run_preparation(
+    purchases: Purchases, output_dir: str, cutoff: date | None = None, selection: Selection = Selection()
+) -> DataFrame:
+    """Store the three panels, the id lists, the undated lines, the cut-off and a ``summary``, and return that.
+
+    The summary is worked out from the packed series. The rows counted during each write must confirm it.
+    """
     spark = purchases.lines.sparkSession
     history = purchases.stored_history()
     cutoff = cutoff or history.cutoff()
     known = history.as_of(cutoff)
-    selected = series.select_forecastable(known)
+    selected = selection.selected(known)
     panel_writes = (
-        functools.partial(write_table, unpack(selected, [*SERIES, "cutoff"]), f"{output_dir}/{grain}_panel")
-        for grain, (unpack, _) in PANELS.items()
+        functools.partial(write_counted, unpack(selected, [*SERIES, "cutoff"]), f"{output_dir}/{grain}_panel")
+        for grain, unpack in PANELS.items()
+    )
+    expected = Observation()
+    summary = union_results(panels.summarise_panel(selected, grain) for grain in PANELS).observe(
+        expected, *named(**{grain: f"coalesce(sum(IF(grain = '{grain}', row_count, 0)), 0)" for grain in PANELS})
     )
-    stored = concurrently(
+    *written, summary, _, _ = concurrently(
         spark,
         *panel_writes,
-        lambda: write_id_lists(known, output_dir),
+        functools.partial(write_table, summary, f"{output_dir}/summary"),
+        lambda: write_id_lists(known, output_dir, selection),
         lambda: write_undated_lines(history, output_dir),
     )
-    write_report(spark, output_dir, {"cutoff": cutoff, "latest_date": history.latest_date})
-    return dict(zip(PANELS, stored))
+    stored_rows = {grain: count for grain, (_, count) in zip(PANELS, written)}
+    if stored_rows != expected.get:
+        raise RuntimeError(f"the panels were stored with {stored_rows} rows, not the expected {expected.get}")
+    write_report(spark, output_dir, {"cutoff": cutoff, "latest_date": history.latest_date, "rows": stored_rows})
+    return summary
 
 
 def prepare_series(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    cutoff: date | None = None,
+    fix_names: bool = False,
+    date_formats: Sequence[str] = (),
+    min_days: int = MIN_DAYS,
+    stale_months: int = STALE_MONTHS,
+    sparse_below_days: int = SPARSE_BELOW_DAYS,
 ) -> DataFrame:
     """Turn raw purchase lines into stored daily, weekly and monthly panels of the selected series.
 
-    Returns a summary of what was stored, with one row per series and grain.
+    The options are those of ``forecast_spend``. Returns a summary with one row per series and grain.
     """
+    purchases = Purchases.in_folder(spark, data_dir, fix_names, date_formats)
     folder = output_folder(spark, output_dir, "prepare_series")
-    stored = run_preparation(Purchases.in_folder(spark, data_dir), folder, cutoff)
-    rows = union_results(
-        stored[grain].selectExpr(*SERIES, f"'{grain}' AS grain", "cutoff", f"{column} AS period_end", "gross_amount")
-        for grain, (_, column) in PANELS.items()
-    )
-    return rows.groupBy(*SERIES, "grain", "cutoff").agg(
-        *named(
-            first_date="min(period_end)",
-            last_date="max(period_end)",
-            row_count="count(*)",
-            zero_rows="count_if(gross_amount = 0)",
-            gross_amount=total("gross_amount"),
-        )
-    )
+    return run_preparation(purchases, folder, cutoff, Selection(min_days, stale_months, sparse_below_days))

@@ -52,14 +52,3 @@ def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(name, before)
-
-
-@contextmanager
-def at_most_partitions(spark: SparkSession, most: int) -> Iterator[None]:
-    """Lower the shuffle partitions for the length of a block. A stream started in it keeps that number."""
-    before = shuffle_partitions(spark)
-    spark.conf.set("spark.sql.shuffle.partitions", min(before, most))
-    try:
-        yield
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)

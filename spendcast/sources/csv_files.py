@@ -7,16 +7,20 @@ and types are then ordinary column expressions.
 
 from __future__ import annotations
 
+import codecs
 import csv
 import functools
 import io
 import itertools
+import operator
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from spendcast.functions.arrays import let
 from spendcast.functions.sql import identifiers, literal, literals
 from spendcast.functions.text import null_if_missing, parse_number
 from spendcast.schema import Table
@@ -65,13 +69,20 @@ def with_file_status(blocks: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def read_records(files: DataFrame, table: Table, columns: Sequence[str] | None = None) -> DataFrame:
+def read_records(
+    files: DataFrame, table: Table, columns: Sequence[str] | None = None, strict: bool = False
+) -> DataFrame:
     """One typed row per record of the files that have all required headers, with its file and time.
 
-    ``columns`` defaults to the required ones; an optional column is null where a file lacks it.
+    ``columns`` defaults to the required ones; an optional column is null where a file lacks it. With
+    ``strict``, a file that lacks a required header fails the query instead of being left out.
     """
     columns = columns or table.required
-    accepted = with_file_status(cell_blocks(files, table.csv_encoding), table).where("status = 'ok'")
+    usable = "status = 'ok'"
+    if strict:
+        refusal = "raise_error(concat(file_path, ' lacks the column(s) ', missing_headers))"
+        usable = f"IF(missing_headers IS NULL, {usable}, {refusal})"
+    accepted = with_file_status(cell_blocks(files, table.csv_encoding), table).where(usable)
     typed = (
         f"""transform(coalesce(cells[{literal(table.header(column))}], array()),
             cell -> {typed_cell("cell", table.types[column])})"""
@@ -81,6 +92,20 @@ def read_records(files: DataFrame, table: Table, columns: Sequence[str] | None =
     return accepted.selectExpr("file_path", "modified_at", records)
 
 
+def numbered_records(blocks: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per record: ``file_path``, ``record_no`` from 1, ``header`` and the raw cells of ``names`` as ``record``."""
+    records = let(
+        "transform(sequence(0, int(record_count) - 1), place -> transform(wanted, column -> column[place]))",
+        wanted=f"transform(CAST(array({literals(names)}) AS ARRAY<STRING>), name -> cells[name])",
+    )
+    rows = blocks.where("record_count > 0").selectExpr(
+        "file_path", "block_no", "map_keys(cells) AS header", f"{records} AS records"
+    )
+    return rows.selectExpr("* EXCEPT (records)", "posexplode_outer(records) AS (place, record)").selectExpr(
+        "file_path", f"block_no * {_BLOCK_RECORDS}L + place + 1 AS record_no", "header", "record"
+    )
+
+
 def rejected_files(files: DataFrame, table: Table) -> DataFrame:
     """The files that ``read_records`` leaves out: ``file_path`` and ``reason``. Only headers are parsed."""
     headers = with_file_status(cell_blocks(files, table.csv_encoding, headers_only=True), table)
@@ -89,6 +114,37 @@ def rejected_files(files: DataFrame, table: Table) -> DataFrame:
     )
 
 
+def file_headers(spark: SparkSession, path: str, encoding: str) -> DataFrame:
+    """The ``file_path`` and ``header`` of every CSV file under a path, whatever its size. Empty files give no row.
+
+    The lines of a file's first split pass by in order, and only those of its first record are parsed.
+    """
+
+    def first_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(_LONGEST_CELL)
+        for file_path, runs in itertools.groupby(_runs_of_lines(batches), operator.itemgetter(0)):
+            lines = (line.as_py() + b"\n" for _, run in runs for line in run)
+            records = filter(None, csv.reader(codecs.iterdecode(lines, _codec(encoding), "replace")))
+            if header := next(records, None):
+                yield pa.record_batch({"file_path": [file_path], "header": [header]})
+
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0")
+    return lines.selectExpr("_metadata.file_path", "binary(value) AS line").mapInArrow(
+        first_records, "file_path STRING, header ARRAY<STRING>"
+    )
+
+
+def _runs_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
+    for batch in batches:
+        paths = pc.run_end_encode(batch["file_path"])
+        for file_path, (start, end) in zip(paths.values, itertools.pairwise([0, *paths.run_ends.to_pylist()])):
+            yield file_path.as_py(), batch["line"][start:end]
+
+
+def _codec(encoding: str) -> str:
+    return "utf-8-sig" if encoding.upper() == "UTF-8" else encoding
+
+
 def _decode_batches(
     batches: Iterator[pa.RecordBatch], encoding: str, headers_only: bool
 ) -> Iterator[pa.RecordBatch]:
@@ -107,8 +163,7 @@ def _decode_batches(
 
 
 def _file_blocks(content: bytes, encoding: str, headers_only: bool) -> Iterator[dict]:
-    codec = "utf-8-sig" if encoding.upper() == "UTF-8" else encoding
-    text = io.TextIOWrapper(io.BytesIO(content), encoding=codec, errors="replace", newline="")
+    text = io.TextIOWrapper(io.BytesIO(content), encoding=_codec(encoding), errors="replace", newline="")
     lines = filter(None, csv.reader(text))
     header = next(lines, [])
     for block_no in itertools.count():

@@ -18,6 +18,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._fs.getFileStatus(self._path).isDirectory()
+
     def is_vacant(self) -> bool:
         """Whether there is nothing here, or only an empty folder."""
         return not self.exists() or not self._fs.listStatusIterator(self._path).hasNext()
@@ -26,6 +29,10 @@ class Location:
         """Milliseconds since 1970 of the last change."""
         return self._fs.getFileStatus(self._path).getModificationTime()
 
+    def size(self) -> int:
+        """The bytes of a file."""
+        return self._fs.getFileStatus(self._path).getLen()
+
     def names(self) -> list[str]:
         """The entries of the folder; none if it does not exist."""
         if not self.exists():
@@ -69,6 +76,10 @@ class Location:
         self._fs.deleteOnExit(child)
         return child.toString()
 
+    def remove(self) -> None:
+        """Delete a folder that this run made under a unique name."""
+        self._fs.delete(self._path, True)
+
     def _write(self, path, text: str) -> None:
         stream = self._fs.create(path, True)
         try:

@@ -47,10 +47,11 @@ def write_table(rows: DataFrame, path: str, partition_by: str | None = None, row
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_counted(rows: DataFrame, path: str) -> tuple[DataFrame, int]:
-    """Like ``write_table``, and count the rows during the write."""
+def write_counted(rows: DataFrame, path: str, sort_by: str | None = None) -> tuple[DataFrame, int]:
+    """Like ``write_table``, and count the rows during the write. ``sort_by`` orders the rows of each file."""
     figures = Observation()
-    return write_table(rows.observe(figures, *named(rows="count(*)")), path), figures.get["rows"]
+    ordered = rows.sortWithinPartitions(sort_by) if sort_by else rows
+    return write_table(ordered.observe(figures, *named(rows="count(*)")), path), figures.get["rows"]
 
 
 def write_rejected(rows: DataFrame, path: str, what: str) -> int:

@@ -9,6 +9,9 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,6 +20,8 @@ from spendcast.functions.sql import named
 from spendcast.session import setting
 from spendcast.sources.filesystem import Location
 
+_scope_paths: ContextVar[list[str]] = ContextVar("scope_paths")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -42,8 +47,22 @@ def _staging_folder(application_id: str, parent: str) -> str:
 
 
 def staging_path(spark: SparkSession) -> str:
-    """An unused path for data that is needed only until the application ends."""
-    return f"{_staging_folder(spark.sparkContext.applicationId, shared_folder(spark))}/{uuid.uuid4().hex}"
+    """An unused path for data that is needed only until the application, or the ``staging_scope``, ends."""
+    path = f"{_staging_folder(spark.sparkContext.applicationId, shared_folder(spark))}/{uuid.uuid4().hex}"
+    _scope_paths.get([]).append(path)
+    return path
+
+
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what a block has staged when it ends, so that a job that runs for months does not fill the disk."""
+    token = _scope_paths.set([])
+    try:
+        yield
+    finally:
+        for path in _scope_paths.get():
+            Location(spark, path).remove()
+        _scope_paths.reset(token)
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -5,15 +5,16 @@ from __future__ import annotations
 import functools
 from collections.abc import Collection, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spendcast.functions.sql import identifier, named
+from spendcast.functions.sql import identifier, literals, named
+from spendcast.operators.joins import join_lookup
 from spendcast.schema import Table
-from spendcast.sources.csv_files import cell_blocks, read_records, rejected_files, typed_cell
+from spendcast.sources.csv_files import file_headers, typed_cell
 from spendcast.sources.filesystem import Location
-from spendcast.sources.staging import estimated_bytes
+from spendcast.sources.staging import estimated_bytes, stage_and_measure
 from spendcast.sources.workbooks import scan_workbooks
 
 # Spark gives a scan at most one task per 4 MB, which leaves cores idle on tables within these sizes.
@@ -22,8 +23,6 @@ _SPREAD_SIZES = range(1 << 20, 128 << 20)
 _SPREAD_BYTES_PER_TASK = 256 << 10
 _SPREAD_RUN_ROWS = 64
 
-_LARGEST_DELIVERED_FILE = 256 << 20
-
 
 class InputError(ValueError):
     """An input is absent or lacks a column that the job needs."""
@@ -82,59 +81,62 @@ def is_csv(spark: SparkSession, path: str) -> bool:
     return path.lower().endswith((".csv", ".csv.gz")) or Location(spark, path).last_name("*.csv*") is not None
 
 
-def scan_csv(
-    spark: SparkSession, path: str, encoding: str = "UTF-8", infer_types: bool = True, line_breaks: bool = True
-) -> DataFrame:
-    """Read all columns of CSV files that share one header; a file with another layout is an error.
+def scan_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
+    """Read all columns, with inferred types, of CSV files that share one header; another layout is an error.
 
-    Quoted cells may hold commas, doubled quotes and, unless ``line_breaks`` is off, line breaks.
+    Quoted cells may hold commas, doubled quotes and line breaks.
     """
-    return spark.read.csv(
-        str(path),
-        header=True,
-        encoding=encoding,
-        escape='"',
-        multiLine=line_breaks,
-        inferSchema=infer_types,
-        enforceSchema=False,
-    )
+    return _csv_reader(spark, encoding).csv(str(path), inferSchema=True, enforceSchema=False)
 
 
-def scan_files(spark: SparkSession, folder: str, up_to_bytes: int | None = None) -> DataFrame:
+def scan_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file under a folder: ``file_path``, ``modified_at`` and ``content``."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder))
-    if up_to_bytes:
-        files = files.where(f"length <= {up_to_bytes}")
-    return files.selectExpr(
-        "path AS file_path", "CAST(modificationTime AS TIMESTAMP_NTZ) AS modified_at", "content"
-    )
+    return as_delivered_files(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder)))
 
 
-def _read_csv_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    cells = scan_csv(spark, path, table.csv_encoding, infer_types=False, line_breaks=table.csv_line_breaks)
-    if len(cells.inputFiles()) > 1 and _layouts_differ(spark, path):
-        return _read_mixed_layouts(scan_files(spark, path), table)
-    present = set(cells.columns)
-    _require(map(table.header, table.required), present, table, path)
-    return cells.selectExpr(
-        *(
-            f"{typed_cell(identifier(table.header(column)), kind)} AS {identifier(column)}"
-            for column, kind in table.types.items()
-            if table.header(column) in present
-        )
+def as_delivered_files(binary_files: DataFrame) -> DataFrame:
+    """Give the rows of Spark's binary file source the columns of a table of files."""
+    return binary_files.selectExpr(
+        "path AS file_path", "CAST(modificationTime AS TIMESTAMP_NTZ) AS modified_at", "content"
     )
 
 
-def _layouts_differ(spark: SparkSession, folder: str) -> bool:
-    """Compare the headers of the files small enough to be read whole. The scan itself checks the others."""
-    files = scan_files(spark, folder, up_to_bytes=_LARGEST_DELIVERED_FILE)
-    headers = cell_blocks(files, "ISO-8859-1", headers_only=True).selectExpr("map_keys(cells) AS names")
-    return bool(headers.where("size(names) > 0").selectExpr("min(names) <> max(names)").first()[0])
+def _csv_reader(spark: SparkSession, encoding: str, line_breaks: bool = True) -> DataFrameReader:
+    return spark.read.options(header=True, encoding=encoding, escape='"', multiLine=line_breaks)
 
 
-def _read_mixed_layouts(files: DataFrame, table: Table) -> DataFrame:
-    _require_none(rejected_files(files, table).where("reason <> 'empty'"), table)
-    return read_records(files, table).selectExpr(*map(identifier, table.required))
+def _read_csv_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Scan all files at once by position, and pick each column from the place that its own file gives it."""
+    declared, required = (f"array({literals(map(table.header, names))})" for names in (table.types, table.required))
+    layouts, figures = stage_and_measure(
+        file_headers(spark, path, table.csv_encoding).selectExpr(
+            "file_path",
+            f"transform({declared}, name -> int(array_position(header, name)) - 1) AS places",
+            f"array_except({required}, header) AS missing",
+        ),
+        faulty="min(IF(size(missing) > 0, struct(file_path, missing), NULL))",
+        one_layout="min(places) = max(places)",
+        last_places=f"array({', '.join(f'max(places[{number}])' for number in range(len(table.types)))})",
+    )
+    if figures["one_layout"] is None:
+        _require(map(table.header, table.required), (), table, path)
+    if figures["faulty"]:
+        _require(figures["faulty"].missing, (), table, figures["faulty"].file_path)
+
+    cells = [f"cell_{place}" for place in range(max(figures["last_places"]) + 1)]
+    reader = _csv_reader(spark, table.csv_encoding, table.csv_line_breaks)
+    rows = reader.csv(path, ", ".join(f"{cell} STRING" for cell in cells)).select("*", "_metadata.file_path")
+    if figures["one_layout"]:
+        rows = rows.selectExpr("*", f"array({literals(figures['last_places'])}) AS places")
+    else:
+        rows = join_lookup(rows, layouts, "file_path", cells)
+    present = {column: number for number, column in enumerate(table.types) if figures["last_places"][number] >= 0}
+    picked = {
+        column: f"CASE places[{number}] {' '.join(f'WHEN {place} THEN {cell}' for place, cell in enumerate(cells))} END"
+        for column, number in present.items()
+    }
+    typed = {column: typed_cell(identifier(column), table.types[column]) for column in present}
+    return rows.select(*named(**picked)).select(*named(**typed))
 
 
 def _read_workbook_table(files: DataFrame, table: Table) -> DataFrame:

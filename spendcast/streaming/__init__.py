@@ -2,5 +2,5 @@
 
 Each job's ``start`` attaches it to any streaming DataFrame and returns the running query. Started again
 with the same ``output_dir``, it goes on where it stopped, losing and repeating nothing. The functions of
-``(spark, data_dir)`` replay a stored table through a job and return its final output.
+``(spark, data_dir)`` pass what a table holds by now through a job and return its output.
 """

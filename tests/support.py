@@ -62,12 +62,16 @@ def _first_difference(actual: pa.Table, expected: pa.Table) -> str:
     return next(f"{got} != {wanted}" for got, wanted in zip(actual.to_pylist(), expected.to_pylist()) if got != wanted)
 
 
-def write_tables(folder: Path, **rows_by_table: Sequence[Mapping]) -> str:
-    """Write a data folder. Tables that are not given are empty, and columns that a row omits are null."""
+def write_tables(folder: Path, **rows_by_table: Sequence[Mapping] | None) -> str:
+    """Write a data folder. Tables that are not given are empty, and columns that a row omits are null.
+
+    A table given as None is left for the test to write.
+    """
     assert set(rows_by_table) <= set(TABLES)
     folder.mkdir(parents=True, exist_ok=True)
     for name, table in TABLES.items():
-        write_parquet(folder / f"{name}.parquet", table, rows_by_table.get(name, []))
+        if (rows := rows_by_table.get(name, [])) is not None:
+            write_parquet(folder / f"{name}.parquet", table, rows)
     return str(folder)
 
 
@@ -109,18 +113,18 @@ def mapped(
     return dict(zip(schema.MAPPING_COLUMNS, (name, standard, "Food", flag, category_id)))
 
 
-def write_purchases(folder: Path, lines: Sequence[Mapping], **other_tables: Sequence[Mapping]) -> str:
+def write_purchases(folder: Path, lines: Sequence[Mapping] | None, **other_tables: Sequence[Mapping]) -> str:
     """A data folder in which the item ``rice`` is mapped and approved, unless a test says otherwise."""
     defaults = {"item_mapping": [mapped("rice")], "approved_categories": [{"category": "Food", "category_id": "1"}]}
     return write_tables(folder, purchase_lines=lines, **{**defaults, **other_tables})
 
 
-def csv_bytes(table: schema.Table, rows: Iterable[Mapping]) -> bytes:
+def csv_bytes(table: schema.Table, rows: Iterable[Mapping], columns: Sequence[str] = ()) -> bytes:
     """The rows as a delivered CSV file, with the table's own header names and encoding."""
-    text = io.StringIO()
+    text, columns = io.StringIO(), columns or table.required
     writer = csv.writer(text)
-    writer.writerow(map(table.header, table.required))
-    writer.writerows([row.get(column) for column in table.required] for row in rows)
+    writer.writerow(map(table.header, columns))
+    writer.writerows([row.get(column) for column in columns] for row in rows)
     return text.getvalue().encode(table.csv_encoding)
 
 

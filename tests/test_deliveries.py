@@ -1,10 +1,13 @@
 """The jobs on delivered files, against a plain file-by-file reading in Python."""
 
+import contextlib
 import csv
 import io
+import os
 import re
 import zipfile
 from collections import defaultdict
+from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 from html import unescape
 
@@ -15,13 +18,13 @@ import pytest
 
 from spendcast import schema
 from spendcast.functions.text import MISSING_MARKERS
-from spendcast.plans import deliveries, features, mapping_upkeep
+from spendcast.plans import deliveries, features, forecasting, mapping_upkeep, planning
 from spendcast.plans.features_sql import FEATURE_VECTORS_SQL
 from spendcast.plans.ingestion_sql import CORRECTED_LINES_SQL, CURATED_LINES_SQL
 from spendcast.plans.inputs import Purchases
 from spendcast.plans.inputs_sql import KEYS, SERIES_STEPS
-from spendcast.sources.stored_table import StoredTable
 from spendcast.sources.tables import load_files
+from spendcast.streaming.exports import stream_purchase_files
 from tests.support import (
     TABLES,
     assert_same_table,
@@ -267,7 +270,7 @@ def test_a_load_that_stops_before_its_totals_is_done_again(spark, awkward_dir, r
     store.start_from(raw)
     assert store.load(files.where("file_path = 'odd.csv'"), raw.mapping, raw.categories) == 1
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(StoredTable, "merge", lambda *_: 1 / 0)
+        patch.setattr(store.totals, "add_batch", lambda *_: 1 / 0)
         store.load(files, raw.mapping, raw.categories)
     assert store.load(files, raw.mapping, raw.categories) == 3
     assert store.load(files, raw.mapping, raw.categories) == 0
@@ -316,3 +319,72 @@ def test_exam_files_get_the_features_of_equal_table_rows(spark, data_dir, tmp_pa
 
     assert comparable(rows_of(features.apply_saved_preprocessor(spark, data_dir, tmp_path))) == comparable(expected)
     assert pq.read_table(tmp_path / "rejected_rows").num_rows == len(records) - len(expected)
+
+
+def test_exam_files_are_stored_with_their_inferred_types(spark, data_dir):
+    cells = [
+        (file["file_path"], number, name, cell(header, record, name))
+        for file in read_rows(data_dir, "exam_files")
+        for header, records in [parse(file, "utf-8-sig")]
+        for number, record in enumerate(records, 1)
+        for name in set(header)
+    ]
+    kinds = {row.column_name: row.inferred_type for row in deliveries.infer_exam_file_types(spark, data_dir).collect()}
+
+    def typed(name, text):
+        if kinds[name] == "integer":
+            return "bigint", text and int(text), None, None
+        return ("double", None, text and float(text), None) if kinds[name] == "decimal" else ("string", None, None, text)
+
+    assert_rows(deliveries.load_exam_files(spark, data_dir), [(*row[:3], *typed(*row[2:])) for row in cells])
+
+
+def test_any_header_names_become_columns_of_the_stored_table(spark, tmp_path):
+    files = [delivered("a", b"n,N,,record_no,a.`b`\n" + b" 1,2.5, x,4,\n" * 10_001), delivered("b", b"N\n7\n")]
+    cells = deliveries.load_exam_files(spark, write_tables(tmp_path, exam_files=files), tmp_path / "out")
+    assert cells.where("file_path = 'b'").collect() == [("b", 1, "N", "double", None, 7.0, None)]
+    last = spark.read.parquet(f"{tmp_path}/out/records").where("record_no = 10001").drop("file_path", "header").first()
+    assert last.asDict() == {"record_no": 10_001, "N": 2.5, "n_": 1, "_": " x", "record_no_": 4, "a.`b`": None}
+
+
+def test_watched_exports_are_curated_once_across_restarts(spark, awkward_dir, tmp_path):
+    files, inbox = read_rows(awkward_dir, "purchase_files"), tmp_path / "inbox"
+    inbox.mkdir()
+    for count in (0, 1, len(files), len(files)):
+        for number, file in enumerate(files[:count]):
+            (inbox / f"{number}.csv").write_bytes(file["content"])
+            os.utime(inbox / f"{number}.csv", (0, 1e9 - number * 3e7))
+        lines = exported_lines(write_tables(tmp_path / "files", purchase_files=files[:count]))
+        expected = run_sql(CURATED_LINES_SQL, with_tables(awkward_dir, tmp_path / "lines", purchase_lines=lines))
+        stored = stream_purchase_files(spark, awkward_dir, tmp_path / "out", str(inbox), files_per_batch=3)
+        assert_same_table(stored.drop("file_path").toArrow(), expected)
+    rejected = deliveries.check_purchase_files(spark, awkward_dir).where("status <> 'ok'").count()
+    without_bytes = sum(not file["content"] for file in files)
+    assert pq.read_table(tmp_path / "out" / "rejected_files").num_rows == rejected - without_bytes > 0
+
+
+def test_the_monthly_run_equals_the_main_job_on_tables_merged_by_hand(spark, sample_dir, tmp_path):
+    def day_first_too(text):
+        for pattern in ("%m/%d/%Y", "%d/%m/%Y"):
+            with contextlib.suppress(TypeError, ValueError):
+                return datetime.strptime(text, pattern).date().isoformat()
+        return text
+
+    lines = read_rows(sample_dir, "purchase_lines") + exported_lines(sample_dir)
+    corrected = run_sql(CORRECTED_LINES_SQL, with_tables(sample_dir, tmp_path / "all", purchase_lines=lines)).to_pylist()
+    merged = write_tables(
+        tmp_path / "merged",
+        purchase_lines=[{**row, "booking_date": day_first_too(row["booking_date"])} for row in corrected],
+        item_mapping=[dict(zip(schema.MAPPING_COLUMNS, row)) for row in revised_mapping(sample_dir)],
+        approved_categories=[{"category_id": row[-1]} for row in workbook_rows(sample_dir)],
+    )
+    result = planning.forecast_from_deliveries(spark, sample_dir, tmp_path / "out").toArrow()
+    expected = forecasting.forecast_spend(spark, merged).drop("unique_id").toArrow()
+    assert expected.num_rows > 0
+    assert_same_table(result.select(expected.column_names), expected)
+    figures = f"{SERIES_STEPS} SELECT {KEYS}, count(*), sum(gross_amount) FROM daily GROUP BY ALL"
+    shown = result.select([*schema.SERIES, "no_of_days", "history_amount"])
+    assert {tuple(row.values()) for row in shown.to_pylist()} <= {
+        tuple(row.values()) for row in run_sql(figures, merged).to_pylist()
+    }
+    assert all(pq.read_table(tmp_path / "out" / name).num_rows for name in ("rejected_files", "undated_lines", "actuals"))

@@ -1,12 +1,14 @@
 """The jobs that fit models: their laws, their agreement with each other, and their stored outputs."""
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from spendcast import schema
 from spendcast.models.additive import weekly_additive
@@ -15,7 +17,7 @@ from spendcast.models.boosted import daily_boosted
 from spendcast.models.line import trend_line
 from spendcast.models.zero_inflated import zero_inflated
 from spendcast.operators.evaluation import series_at_origin
-from spendcast.plans import backtests, baseline, forecasting, model_runs, preparation
+from spendcast.plans import backtests, baseline, forecasting, model_runs, planning, preparation
 from spendcast.plans.inputs import Purchases
 from spendcast.sources.filesystem import Location
 from tests.support import (
@@ -38,6 +40,7 @@ COMPARED_JOBS = [
     backtests.backtest_additive,
     backtests.backtest_baselines,
     backtests.recommend_model_routes,
+    forecasting.forecast_by_level,
     forecasting.forecast_daily_boosted,
     forecasting.forecast_monthly_additive,
     forecasting.forecast_spend,
@@ -46,6 +49,8 @@ COMPARED_JOBS = [
     forecasting.forecast_zero_inflated,
     model_runs.check_model_routes,
     model_runs.forecast_by_route,
+    planning.allocate_budget,
+    preparation.daily_spend,
     preparation.monthly_panel,
     preparation.weekly_panel,
 ]
@@ -222,12 +227,75 @@ def test_model_beats_every_baseline_on_held_out_months(spark, sample_dir, result
     assert error < baselines.groupby("model_name").abs_error.sum().min()
 
 
-def test_recommended_routes_beat_or_equal_the_main_model(table_of):
+def test_exactly_the_selected_series_get_a_route(table_of):
     routes = table_of(backtests.recommend_model_routes).set_index(KEYS).sort_index()
-    main_errors = table_of(backtests.backtest_additive).groupby(KEYS).abs_error.sum()
+    assert list(routes.index) == sorted(set(table_of(preparation.monthly_panel).set_index(KEYS).index))
+    main_errors = table_of(backtests.backtest_additive).groupby(KEYS).abs_error.sum().reindex(routes.index)
     pd.testing.assert_series_equal(routes.main_model_error, main_errors, check_names=False, atol=1e-5)
-    assert (routes.abs_error <= routes.main_model_error).all()
-    assert set(routes.model_name) == {model.name for model in model_runs.routable_models()}
+    assert (routes.backtested == main_errors.notna()).all()
+    assert set(routes[~routes.backtested].model_name) == {"weekly_additive"}
+
+
+def test_routes_chosen_half_a_year_ago_have_beaten_the_main_model_since(spark, sample_dir):
+    history = Purchases.in_folder(spark, sample_dir).stored_history()
+    then = history.cutoff(months_earlier=7)
+    routes = backtests.best_routes(replace(history, series=history.as_of(then), latest_date=then))
+    runs = (backtests.run_backtest(series_at_origin(history), model) for model in model_runs.routable_models())
+    errors = pd.concat(as_pandas(run.toArrow()) for run in runs)
+    chosen = as_pandas(routes.where("backtested").select(*KEYS, "model_name").toArrow())
+    assert errors.merge(chosen).abs_error.sum() < errors.merge(chosen.assign(model_name="weekly_additive")).abs_error.sum()
+
+
+def test_the_budget_splits_each_group_forecast_over_all_its_series(table_of):
+    budget, daily = table_of(planning.allocate_budget), table_of(preparation.daily_spend)
+    group = ["property_name", "category_standard", "month_end"]
+    months = daily.booking_date.dt.year * 12 + daily.booking_date.dt.month
+    recent = daily.assign(recent=daily.gross_amount * (months > months.max() - 12)).groupby(KEYS).recent.sum()
+    expected = (
+        recent.reset_index()
+        .merge(table_of(forecasting.forecast_by_level)[[*group, "predicted"]].rename(columns={"predicted": "whole"}))
+        .merge(table_of(forecasting.forecast_spend), "left")
+    )
+    expected["base"] = expected.predicted.fillna((expected.recent.round(2) / 12).clip(lower=0))
+    both = budget.merge(expected, "outer", validate="1:1")
+    shares = (both.base / both.groupby(group).base.transform("sum")).fillna(1 / both.groupby(group).base.transform("size"))
+    assert (both.basis == np.where(both.predicted.isna(), "history", "forecast")).all()
+    for actual, wanted in {"recent_amount": both.recent, "base_amount": both.base, "budget": both.whole * shares}.items():
+        np.testing.assert_allclose(both[actual], wanted, rtol=1e-6, atol=1e-4, equal_nan=False)
+
+
+def test_name_fixes_date_formats_and_thresholds_are_options_of_the_jobs(spark, tmp_path):
+    lines = [line(f"{day}/1/2024", item="ryce") for day in (13, 20, 27)] + [line("2024-05-01", hotel="Other")]
+    data_dir = write_purchases(tmp_path, lines, name_fixes=[{"wrong_name": "ryce", "right_name": "rice"}])
+    options = {"fix_names": True, "date_formats": ["usual", "d/M/yyyy"], "min_days": 3, "stale_months": 5}
+    assert forecasting.forecast_spend(spark, data_dir, tmp_path, sparse_below_days=2, **options).count() == 12
+    assert text_lines(tmp_path / "unselected_ids") == ["Other__Kitchen__Food__rice"]
+    summary = preparation.prepare_series(spark, data_dir, tmp_path, **options)
+    assert dict(summary.select("grain", "row_count").collect()) == {"daily": 140, "weekly": 20, "monthly": 5}
+    assert pq.read_table(tmp_path / "daily_panel").num_rows == 140
+
+
+def test_routed_runs_deliver_actuals_failures_and_a_report(spark, tmp_path):
+    young = [line(date(2024, 3, day), hotel="A\\B") for day in range(1, 13)]
+    names = {"Inn": ["weekly_additive", "monthly_additive"], "A\\B": ["monthly_additive"]}
+    routes = [{"unique_id": f"{key}__Kitchen__Food__rice", "model_name": name} for key in names for name in names[key]]
+    data_dir = write_purchases(tmp_path, sunday_lines(date(2024, 3, 31), 12) + young, model_routes=routes)
+    assert model_runs.forecast_by_route(spark, data_dir, tmp_path).count() == 24
+    actuals = as_pandas(pq.read_table(tmp_path / "actuals")).groupby(["property_name", "model_name"]).gross_amount.sum()
+    assert actuals.to_dict() == {("Inn", name): 1200 for name in names["Inn"]}
+    assert text_lines(tmp_path / "failure_log") == ["A\\B__Kitchen__Food__rice, monthly_additive"]
+    assert read_report(tmp_path)["series"]["monthly_additive"] == {"forecast": 1, "failed": 1}
+
+
+def test_fit_tasks_grow_with_the_number_of_series(spark, tmp_path):
+    def task_number(history):
+        return {"period_end": [history.cutoff + 1], "predicted": [TaskContext.get().partitionId()]}
+
+    for hotels, tasks in ((40, 2), (240, 12)):
+        lines = [row for hotel in range(hotels) for row in sunday_lines(date(2024, 3, 31), 12, hotel=str(hotel))]
+        model = Model("task_number", task_number, series_per_task=20)
+        result = model_runs.run_custom_model(spark, write_purchases(tmp_path / str(hotels), lines), model=model)
+        assert {row["predicted"] for row in rows_of(result)} == set(range(tasks))
 
 
 def test_items_too_rare_alone_are_forecast_at_a_coarser_level(spark, tmp_path):

@@ -11,11 +11,14 @@ import pytest
 
 from spendcast import schema
 from spendcast.operators.curation import ingest
-from spendcast.operators.joins import join_lookup, join_null_safe
+from spendcast.operators.joins import _hot_keys, join_lookup, join_null_safe
+from spendcast.plans.audits import repeated_lines
+from spendcast.plans.features import prepare_features
 from spendcast.plans.ingestion import curate_purchases, quarantine_bad_lines, run_ingestion
 from spendcast.plans.inputs import Purchases, purchase_paths
 from spendcast.sources.sinks import read_written_csv, write_csv
 from spendcast.sources.tables import InputError, read_table, scan_csv
+from spendcast.streaming.spend import stream_month_close
 from tests.support import assert_same_table, csv_bytes, frame, line, mapped, read_rows, rows_of, write_purchases
 
 
@@ -73,6 +76,29 @@ def test_a_folder_of_csv_files_may_mix_layouts(spark, tmp_path):
         read_table(spark, tmp_path, schema.APPROVED_CATEGORIES)
 
 
+def test_files_of_any_size_may_differ_in_layout(spark, tmp_path):
+    (tmp_path / "large.csv").write_text('\n"Two\nlines",CategoryID,Category\n' + '"x\ny",2,Fowl\n' * 20_000)
+    (tmp_path / "small.csv").write_text("Category,CategoryID,Category\nFish,1,ignored\n")
+    (tmp_path / "empty.csv").touch()
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = read_table(session, tmp_path, schema.APPROVED_CATEGORIES).collect()
+    assert Counter(map(tuple, rows)) == {("Fish", "1"): 1, ("Fowl", "2"): 20_000}
+
+
+def test_mixed_layouts_keep_their_optional_columns(spark, tmp_path):
+    data_dir = write_purchases(tmp_path, None, exam_train=None)
+    late = line("2024-01-05", exported_at="2024-03-01 10:00:00")
+    for table, rows in ((schema.PURCHASE_LINES, [late, late]), (schema.EXAM_TRAIN, [{"row_id": 501}, {"row_id": 502}])):
+        (tmp_path / table.name).mkdir()
+        for number, columns in enumerate([list(table.types), ["Note", *reversed(table.types)]]):
+            (tmp_path / table.name / f"{number}.csv").write_bytes(csv_bytes(table, [rows[number]], columns))
+    assert stream_month_close(spark, data_dir).select("on_time_lines", "late_lines").collect() == [(0, 2)]
+    assert repeated_lines(spark, data_dir).select("copies", "export_count").collect() == [(2, 1)]
+    assert sorted(prepare_features(spark, data_dir).select("row_id").collect()) == [(501,), (502,)]
+
+
 def test_one_csv_file_without_line_breaks_is_read_by_many_tasks(spark, tmp_path):
     path = tmp_path / "lines.csv"
     path.write_bytes(csv_bytes(schema.PURCHASE_LINES, [line(None, 1, 'Crème, 9"')] * 2000))
@@ -152,3 +178,10 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, day, input_partitions):
     tasks = Counter(joined.selectExpr("spark_partition_id()").collect())
     assert sum(tasks.values()) == 6000
     assert max(tasks.values()) < 6000 / 3
+
+
+def test_hundreds_of_hot_keys_are_all_salted(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2000)
+    salts = [row["_salts"] for row in _hot_keys(session.range(2_000_000).selectExpr("id % 200 AS key"), "key").collect()]
+    assert len(salts) == 200 and min(salts) >= 40

@@ -2,7 +2,7 @@
 
 import itertools
 from collections import defaultdict
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pytest
@@ -12,7 +12,7 @@ from spendcast.plans import insights
 from spendcast.plans.inputs_sql import SERIES_STEPS
 from spendcast.plans.preparation_sql import MONTHLY_PANEL_SQL
 from spendcast.schema import SERIES
-from tests.support import as_pandas, assert_same_table, frame, line, run_sql, write_purchases
+from tests.support import as_pandas, assert_same_table, frame, line, read_rows, run_sql, write_purchases
 
 DATED_LINES_SQL = f"{SERIES_STEPS} SELECT * FROM dated"
 
@@ -94,3 +94,21 @@ def test_no_more_families_than_distinct_shapes(spark, tmp_path, shapes):
     rows = insights.cluster_seasonal_shapes(spark, write_purchases(tmp_path, lines)).collect()
     assert len(rows) == 2 * shapes
     assert {row.cluster_id for row in rows} == set(range(min(shapes, 6)))
+
+
+def test_late_spend_is_estimated_better_than_by_zero(spark, sample_dir, tmp_path):
+    tables = {name: read_rows(sample_dir, name) for name in ("item_mapping", "approved_categories")}
+    lines, march = [row for row in read_rows(sample_dir, "purchase_lines") if row["exported_at"]], datetime(2024, 3, 1)
+    known = write_purchases(tmp_path / "known", [row for row in lines if row["exported_at"] < march], **tables)
+    later = write_purchases(tmp_path / "later", [row for row in lines if row["exported_at"] >= march], **tables)
+    arrived = f"""{SERIES_STEPS} SELECT property_name, last_day(booking_date) AS month_end, sum(gross_amount) AS arrived
+        FROM daily WHERE booking_date <= DATE '2024-02-29' GROUP BY ALL"""
+    estimates = as_pandas(insights.estimate_late_spend(spark, known).toArrow())
+    both = estimates.merge(as_pandas(run_sql(arrived, later)), "outer").fillna({"arrived": 0, "expected_late_amount": 0})
+    assert (both.expected_late_amount - both.arrived).abs().sum() < 0.8 * both.arrived.abs().sum()
+
+
+def test_lines_without_an_export_time_do_not_shape_the_delays(spark, tmp_path):
+    settled = [line("2023-01-01", exported_at=at) for at in (datetime(2023, 1, 1), datetime(2023, 1, 9), None, None)]
+    data_dir = write_purchases(tmp_path, [*settled, line("2024-01-01", 70, exported_at=datetime(2024, 1, 2))])
+    assert insights.estimate_late_spend(spark, data_dir).collect() == [("Inn", date(2024, 1, 31), 70, 70.0)]

@@ -3,11 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from spendcast.models.additive import weekly_additive
-from spendcast.operators.postprocess import monthly_predictions
-from spendcast.plans import baseline, forecasting, insights, model_runs, preparation
-from spendcast.plans.inputs import Purchases
+from spendcast import schema
+from spendcast.plans import baseline, forecasting, inputs, insights, model_runs, preparation
+from tests.support import read_rows
 
 
 def executed_operators(result):
@@ -31,15 +31,25 @@ def matching(operators, pattern):
     return [text for text in operators if re.match(pattern, text, re.S)]
 
 
-def main_forecast(spark, data_dir):
-    packed = Purchases.in_folder(spark, data_dir).selected()
-    return monthly_predictions(forecasting.predict_future(packed, weekly_additive()))
+@pytest.mark.parametrize("session", ["spark", "shuffling_spark"])
+@pytest.mark.parametrize("job", [preparation.daily_spend, forecasting.forecast_spend])
+def test_all_spark_jobs_of_a_run_read_each_line_once(request, small_dir, monkeypatch, session, job):
+    spark, read_table = request.getfixturevalue(session), inputs.read_table
+    lines_read = spark.sparkContext.accumulator(0)
+    counting = F.udf(lambda: lines_read.add(1) is None, "boolean").asNondeterministic()
+
+    def watched(spark, path, table):
+        rows = read_table(spark, path, table)
+        return rows.where(counting()) if table is schema.PURCHASE_LINES else rows
+
+    monkeypatch.setattr(inputs, "read_table", watched)
+    job(spark, small_dir).collect()
+    assert lines_read.value == len(read_rows(small_dir, "purchase_lines"))
 
 
 @pytest.mark.parametrize(
     "job",
     [
-        main_forecast,
         preparation.series_profile,
         preparation.weekly_panel,
         preparation.unselected_monthly_panel,
@@ -59,7 +69,7 @@ def test_lines_are_read_once_and_series_shuffled_twice(spark, small_dir, job):
         "booking_date", "gross_amount", "property_name", "item_name", "cost_center_name"
     ]
     assert len(matching(operators, r"Exchange hashpartitioning\(property_name#\d+, cost_center_name")) == 2
-    assert len(matching(operators, r"\w*(Python|Pandas|InArrow)")) == (job is main_forecast)
+    assert not matching(operators, r"\w*(Python|Pandas|InArrow)")
     assert not matching(operators, "CartesianProduct|BroadcastNestedLoopJoin")
 
 

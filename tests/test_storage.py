@@ -6,28 +6,48 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from spendcast.sources import stored_table
 from spendcast.sources.filesystem import Location
 from spendcast.sources.staging import shared_folder, stage
 from spendcast.sources.stored_table import StoredTable
 from tests.support import frame
 
 
-def content(table, partitions=None):
-    return sorted(map(tuple, table.read(partitions).collect()))
+def content(table):
+    return sorted(map(tuple, table.read().collect()))
 
 
-def test_a_change_touches_only_its_partitions(spark, tmp_path):
-    table = StoredTable(spark, tmp_path, "month INT, name STRING, n BIGINT", partition_by="month")
+def test_batches_are_upserts_and_a_repeated_one_counts_once(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, "name STRING, n BIGINT", combine={"n": "sum"})
     assert not table.exists and content(table) == []
-    table.replace(frame(spark, month=[1, 2, 3], name=["a"] * 3, n=[1, 2, 3]), [1, 2, 3], batch=0)
+    table.add_batch(frame(spark, name=["a", "c", "c"], n=[1, 2, 3]), 0)
     for _ in range(2):
-        table.merge(frame(spark, month=[2, 2], name=["a", "b"], n=[10, 20]), {"n": "sum"}, [2], batch=1)
-    assert content(table) == [(1, "a", 1), (2, "a", 12), (2, "b", 20), (3, "a", 3)]
-    assert set(table.read([2]).inputFiles()).isdisjoint(table.read([1, 3]).inputFiles())
-
-    table.replace(table.read().limit(0), [1, 3])
-    assert content(table) == content(table, [2, 3]) == [(2, "a", 12), (2, "b", 20)]
-    assert (table.last_batch, len(table.unused_folders())) == (1, 1)
+        table.add_batch(frame(spark, name=["a", "b"], n=[10, 20]), 1)
+    assert (table.last_batch, content(table)) == (1, [("a", 11), ("b", 20), ("c", 5)])
+    with pytest.raises(ValueError, match="cannot go back"):
+        table.add_batch(table.read(), 0)
+
+
+def test_small_parts_are_merged_and_released_while_the_large_one_stays(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "COMPACT_FROM_PARTS", 4)
+    table = StoredTable(spark, tmp_path, "id BIGINT, n BIGINT", combine={"n": "sum"})
+    table.add_batch(spark.range(1000).selectExpr("id", "1L AS n"), 0)
+    large = set(table.changes().inputFiles())
+    for batch in range(1, 11):
+        table.add_batch(frame(spark, id=[7], n=[1]), batch)
+    assert dict(content(table)) == {**dict.fromkeys(range(1000), 1), 7: 11}
+    assert large <= set(table.changes().inputFiles())
+    assert len(list((tmp_path / "data").iterdir())) <= 6
+
+
+def test_folders_of_an_earlier_run_are_listed_but_never_removed(spark, tmp_path):
+    StoredTable(spark, tmp_path, "id BIGINT").put(spark.range(1), "first")
+    (earlier,) = (tmp_path / "data").iterdir()
+    table = StoredTable(spark, tmp_path, "id BIGINT")
+    for start, label in ((1, "first"), (2, "second"), (3, "first")):
+        table.put(spark.range(start, start + 1), label)
+    assert content(table) == [(2,), (3,)]
+    assert str(earlier) in table.unused_folders()
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):

@@ -1,6 +1,8 @@
 """Streams that are stopped in mid-batch, and results that later lines revise."""
 
-from datetime import date
+import os
+from datetime import date, timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,11 +11,14 @@ from pyspark.errors import StreamingQueryException
 from spendcast import schema
 from spendcast.plans.ingestion_sql import CURATED_LINES_SQL
 from spendcast.plans.inputs import Purchases
+from spendcast.sources import stored_table
 from spendcast.sources.filesystem import Location
+from spendcast.sources.tables import InputError
 from spendcast.streaming import scoring, spend, spend_sql
 from spendcast.streaming.feeds import run_to_end, start_appending, watch_folder
 from tests.support import (
     assert_same_table,
+    csv_bytes,
     line,
     read_rows,
     rows_of,
@@ -53,20 +58,69 @@ def test_a_restart_loses_and_repeats_nothing(
     assert_same_table(job(spark, awkward_dir, tmp_path, batches=2).toArrow(), run_sql(sql, awkward_dir))
 
 
-def test_state_is_sized_by_the_data_and_leaves_the_session_as_it_was(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize(
+    ("job", "kind"),
+    [
+        (spend.stream_daily_spend, "parquet"),
+        (spend.stream_daily_spend, "csv"),
+        (spend.stream_curate_purchases, "parquet"),
+        (spend.stream_curate_purchases, "csv"),
+    ],
+)
+def test_a_growing_folder_is_taken_up_by_each_run(spark, tmp_path, job, kind):
+    data_dir = write_purchases(tmp_path, None)
+    (tmp_path / "purchase_lines").mkdir()
+    for days in ([1], [2], [3, 4]):
+        for day in days:
+            path = tmp_path / "purchase_lines" / f"{day}.{kind}"
+            if kind == "csv":
+                path.write_bytes(csv_bytes(schema.PURCHASE_LINES, [line(date(2024, 1, day), day, hotel="Zoë")]))
+            else:
+                write_parquet(path, schema.PURCHASE_LINES, [line(date(2024, 1, day), day, hotel="Zoë")])
+            # Each file claims to be a year older than the one before.
+            os.utime(path, (0, 1e9 - day * 3e7))
+        stored = job(spark, data_dir, tmp_path / "out").select("gross_amount", "property_name")
+        assert sorted(stored.collect()) == [(day, "Zoë") for day in range(1, days[-1] + 1)]
+
+
+def test_a_single_file_that_changed_is_refused(spark, tmp_path):
+    spend.stream_curate_purchases(spark, write_purchases(tmp_path, [line("2024-01-01")]), tmp_path / "out")
+    with pytest.raises(InputError, match="new output folder"):
+        spend.stream_curate_purchases(spark, write_purchases(tmp_path, [line("2024-01-01")] * 2), tmp_path / "out")
+
+
+def test_a_batch_writes_what_it_changes_and_releases_what_it_staged(spark, tmp_path):
+    def stored_rows():
+        return sum(pq.read_metadata(part).num_rows for part in tmp_path.glob("out/**/data/*/*.parquet"))
+
+    def staged():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("staging-*/*"))
+
+    days = [date(2023, 1, 1) + timedelta(days=number) for number in range(730)]
+    history = [line(day, day.year - 2022, hotel=f"Inn {hotel}") for day in days for hotel in range(20)]
+    curate = spend.batch_curator(Purchases.in_folder(spark, write_purchases(tmp_path / "tables", [])))
+    alerts, staged_before, counts = spend.OverspendAlerts(spark, f"{tmp_path}/out"), staged(), []
+    for number, lines in enumerate([history, [line(day, hotel="Inn 3") for day in days[::73]]]):
+        write_parquet(tmp_path / "inbox" / f"{number}.parquet", schema.PURCHASE_LINES, lines)
+        run_to_end(alerts.start(watch_folder(spark, tmp_path / "inbox", schema.PURCHASE_LINES), prepare=curate))
+        counts.append(stored_rows())
+    assert counts[0] == len(history) + 20 * 12 and counts[1] - counts[0] <= 20
+    assert staged() == staged_before
+
+
+def test_state_partitions_are_an_argument_and_leave_the_session_as_it_was(spark, awkward_dir, tmp_path):
     session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", 5000)
-    spend.stream_series_profile(session, awkward_dir, tmp_path, batches=2)
-    states = list((tmp_path / "progress" / "series_profiles" / "state" / "0").glob("[0-9]*"))
-    assert len(states) == spark.sparkContext.defaultParallelism
-    assert session.conf.get("spark.sql.shuffle.partitions") == "5000"
+    session.conf.set("spark.sql.shuffle.partitions", 50)
+    spend.stream_series_profile(session, awkward_dir, tmp_path, batches=2, state_partitions=3)
+    assert len(list((tmp_path / "progress" / "series_profiles" / "state" / "0").glob("[0-9]*"))) == 3
+    assert session.conf.get("spark.sql.shuffle.partitions") == "50"
 
 
-def test_folding_stored_profiles_changes_nothing(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(spend.SeriesProfiles, "_FOLD_EVERY_BATCHES", 2)
+def test_merging_stored_profiles_changes_nothing(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "COMPACT_FROM_PARTS", 2)
     profiles = spend.stream_series_profile(spark, awkward_dir, tmp_path)
     assert_same_table(profiles.toArrow(), run_sql(spend_sql.QUALIFIED_PROFILES_SQL, awkward_dir))
-    assert len(spend.SeriesProfiles(spark, str(tmp_path)).table.unused_folders()) == 1
+    assert len(spend.SeriesProfiles(spark, str(tmp_path)).table.unused_folders()) == 2
 
 
 def test_late_lines_go_to_a_side_output(spark, awkward_dir, tmp_path):
@@ -103,13 +157,14 @@ def test_alerts_are_raised_and_withdrawn(spark, tmp_path):
 
 
 def test_a_restarted_feature_stream_keeps_its_statistics(spark, awkward_dir, tmp_path):
-    first = scoring.stream_apply_preprocessor(spark, awkward_dir, tmp_path / "out").toArrow()
-    records = read_rows(awkward_dir, "exam_test")
-    retrained = write_tables(tmp_path / "in", exam_train=records, exam_test=records)
-    repeat = {**records[-1], "row_id": -1}
-    write_parquet(tmp_path / "out" / "landing" / "later.parquet", schema.EXAM_TEST, [repeat])
-
-    restarted = scoring.stream_apply_preprocessor(spark, retrained, tmp_path / "out")
+    records, inbox = read_rows(awkward_dir, "exam_test"), tmp_path / "exam_test"
+    write_parquet(inbox / "first.parquet", schema.EXAM_TEST, records)
+    data_dir = write_tables(tmp_path, exam_train=read_rows(awkward_dir, "exam_train"), exam_test=None)
+    first = scoring.stream_apply_preprocessor(spark, data_dir, tmp_path / "out").toArrow()
+
+    write_tables(tmp_path, exam_train=records, exam_test=None)
+    write_parquet(inbox / "later.parquet", schema.EXAM_TEST, [{**records[-1], "row_id": -1}])
+    restarted = scoring.stream_apply_preprocessor(spark, data_dir, tmp_path / "out")
     second = {row["row_id"]: row for row in rows_of(restarted)}
     assert second.pop(-1)["features"] == second[records[-1]["row_id"]]["features"]
     assert second == {row["row_id"]: row for row in first.to_pylist()}
