@@ -104,7 +104,7 @@ def format_conversations(turns: DataFrame, windowing: Windowing = Windowing()) -
                 yield *key, number, *_render(context, fresh)
 
     said = "struct(turn IS NULL AS last, bigint(turn) AS turn, coalesce(role, '') AS role, coalesce(text, '') AS text)"
-    role, text = (f"regexp_replace(said.{name}, {literal(f'<(?={_CONTROL})')}, {literal(r'<\\')})" for name in ("role", "text"))
+    role, text = _escaped("said.role"), _escaped("said.text")
     return (
         _into_chapters(turns.select(*named(conv_id="bigint(conv_id)", said=said)), windowing)
         .repartition("conv_id", "chapter")
@@ -158,6 +158,11 @@ def digest_windows(windows: DataFrame) -> DataFrame:
     return ordered.mapInArrow(lambda batches: _into_batches(digests(batches), _DIGEST), from_arrow_schema(_DIGEST))
 
 
+def _escaped(text: str) -> str:
+    pattern, replacement = f"<(?={_CONTROL})", r"<\\"
+    return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"
+
+
 def _into_chapters(turns: DataFrame, windowing: Windowing) -> DataFrame:
     """Give each turn a ``chapter``, and add the ``repeated`` turns with which later chapters begin.
 
@@ -176,9 +181,10 @@ def _into_chapters(turns: DataFrame, windowing: Windowing) -> DataFrame:
     ranked = with_columns(chaptered("inner"), **ranks)
     opens = "chapter = 0 AND head = 1 AND said.role = 'system'"
     edges = stage(ranked.where(f"head = 1 OR head > size - {windowing.history_turns}"))
-    following = f"collect_list(chapter) {over(['conv_id'], 'chapter', 'ROWS BETWEEN 1 FOLLOWING AND {} FOLLOWING')}"
+    # A chapter may be shorter than the history, so its last turns go to as many chapters as that has turns.
+    following = over(["conv_id"], "chapter", f"ROWS BETWEEN 1 FOLLOWING AND {windowing.history_turns or 1} FOLLOWING")
     chapters = edges.select(within).distinct()
-    onward = with_columns(chapters, next=following.format(max(windowing.history_turns, 1)))
+    onward = with_columns(chapters, next=f"collect_list(chapter) {following}")
     history = edges.where(f"head > size - {windowing.history_turns} AND NOT ({opens})").join(onward, within)
     systems = chapters.where("chapter > 0").join(edges.where(opens).select("conv_id", "said"), "conv_id")
     return union_results(

@@ -84,13 +84,14 @@ def locate_edits(versions: DataFrame) -> DataFrame:
     that both trees have are dropped unopened. Parts that only moved give no row. Each input row is
     compared on its own, and a null text is empty.
     """
-    trees = versions.selectExpr("doc_id", f"explode(array(array({merkle_tree('old_text')}, {merkle_tree('new_text')})))")
-    sides = trees.where("col[0].hash <> col[1].hash").selectExpr(
-        "doc_id", *(f"array(struct(col[{at}] AS node, 0L AS start)) AS {side}" for at, side in enumerate(("old", "new")))
-    )
+    roots = (f"array(struct({merkle_tree(f'{side}_text')} AS node, 0L AS start)) AS {side}" for side in ("old", "new"))
+    # Each step is a generator, which keeps the optimiser from copying its expression into the next.
+    sides = versions.selectExpr("doc_id", f"inline(array(struct({', '.join(roots)})))")
+    sides = sides.where("old[0].node.hash <> new[0].node.hash")
+    unmatched = f"struct({_without('ours', 'theirs')} AS old, {_without('theirs', 'ours')} AS new)"
+    one_level_down = let(unmatched, ours=_opened("old"), theirs=_opened("new"))
     for _ in LEVELS:
-        unmatched = f"struct({_without('ours', 'theirs')} AS old, {_without('theirs', 'ours')} AS new)"
-        sides = sides.selectExpr("doc_id", f"inline(array({let(unmatched, ours=_opened('old'), theirs=_opened('new'))}))")
+        sides = sides.selectExpr("doc_id", f"inline(array({one_level_down}))")
     changes = sides.selectExpr("doc_id", "stack(2, 'removed', old, 'added', new) AS (change, branches)")
     return changes.selectExpr("doc_id", "change", "inline(branches)").selectExpr(
         "doc_id", "change", "start", "start + node.chars AS end"
@@ -112,7 +113,8 @@ def _spelled(node: str, depth: int = 0) -> str:
     if depth == len(LEVELS):
         return f"concat({digits}, '.', {node}.chars)"
     child = LEVELS[depth]
-    return f"concat({digits}, '(', array_join(transform({node}.children, {child} -> {_spelled(child, depth + 1)}), ','), ')')"
+    children = f"transform({node}.children, {child} -> {_spelled(child, depth + 1)})"
+    return f"concat({digits}, '(', array_join({children}, ','), ')')"
 
 
 def _opened(branches: str) -> str:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.functions.sql import literals, named
-from spendcast.llm import jaccard, language, mixing, packing, pii, quality, suffix_dedup, warc
+from spendcast.llm import chat, fingerprints, jaccard, language, mixing, packing, pii, quality, suffix_dedup, warc
 from spendcast.llm.pii_candidates import BASE_KINDS, KINDS
 from spendcast.schema import Table
-from spendcast.sources.staging import output_folder
+from spendcast.sources.staging import output_folder, stage
 from spendcast.sources.tables import load_table
 
 DOCUMENTS = Table(
@@ -21,16 +21,24 @@ CONVERSATIONS = Table("conversations", {"conv_id": "BIGINT", "turn": "BIGINT", "
 HELD_OUT = "crc32(string(doc_id)) % 5 <=> 0"
 
 
-def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def mix_sources(
+    spark: SparkSession,
+    data_dir: str,
+    entropy: float = mixing.Mix.entropy,
+    max_epochs: float = mixing.Mix.max_epochs,
+    budget: float = mixing.Mix.budget,
+) -> DataFrame:
     """Draw as many tokens as the corpus has at tempered source weights: one row per use of a document."""
-    return mixing.mix_sources(load_table(spark, data_dir, DOCUMENTS)).drop("text", "lang", "n_chars")
+    counted = load_table(spark, data_dir, DOCUMENTS).select("doc_id", "source", *named(n_tokens=mixing.WORD_COUNT))
+    return mixing.mix_sources(stage(counted), mixing.Mix(entropy, max_epochs, budget, tokens="n_tokens"))
 
 
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the personal data in every document as ``kind:start:end``, with counts and a digest of the base spans."""
 
     def listed(spans: str) -> str:
-        ranked = f"transform({spans}, span -> struct(array_position(array({literals(KINDS)}), span.kind), span AS span))"
+        rank = f"array_position(array({literals(KINDS)}), span.kind)"
+        ranked = f"transform({spans}, span -> struct({rank}, span AS span))"
         return f"array_join(transform(sort_array({ranked}).span, at -> concat_ws(':', at.kind, at.start, at.end)), ',')"
 
     found = pii.find_personal_data(load_table(spark, data_dir, DOCUMENTS), pii.starter_model(spark))
@@ -70,6 +78,19 @@ def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_documents(load_table(spark, data_dir, DOCUMENTS))
 
 
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the fingerprint that spells out its Merkle tree."""
+    return fingerprints.with_fingerprints(load_table(spark, data_dir, DOCUMENTS)).select("doc_id", "fingerprint")
+
+
+def format_conversations(
+    spark: SparkSession, data_dir: str, budget: int = chat.Windowing.budget, tokenizer_path: str | None = None
+) -> DataFrame:
+    """Turn all conversations into training windows with loss masks."""
+    windowing = chat.Windowing(budget, tokenizer_path=tokenizer_path)
+    return chat.format_conversations(load_table(spark, data_dir, CONVERSATIONS), windowing)
+
+
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every passage of 50 words or more out of all but its first occurrence."""
     return suffix_dedup.remove_repeated_passages(load_table(spark, data_dir, DOCUMENTS))

@@ -155,10 +155,11 @@ def _word_likelihoods(texts: pa.Array, log_probabilities: np.ndarray) -> tuple[n
     """The likelihood of each word with a letter under each language, relative to its best, and the words per text."""
     words = split_words(texts)
     buckets, owners = _letter_grams(words.vocabulary, log_probabilities.shape[1].bit_length() - 1)
+    distinct = len(words.vocabulary)
     # The n-grams of each length cover the word once, so their mean counts its evidence once.
-    logs = np.array([np.bincount(owners, row[buckets].mean(axis=0), len(words.vocabulary)) for row in log_probabilities])
+    logs = np.array([np.bincount(owners, row[buckets].mean(axis=0), distinct) for row in log_probabilities])
     likelihoods = (np.exp(logs - logs.max(axis=0)) + _STRAY_WORD).astype(np.float32)
-    lettered = (np.bincount(owners, minlength=len(words.vocabulary)) > 0)[words.codes]
+    lettered = (np.bincount(owners, minlength=distinct) > 0)[words.codes]
     return likelihoods.take(words.codes[lettered], axis=1), np.diff(offsets_of(lettered)[words.offsets])
 
 

@@ -23,6 +23,8 @@ from spendcast.llm.columns import TEXT, restore, set_aside, words_of
 from spendcast.operators.joins import join_lookup, join_null_safe
 from spendcast.sources.staging import stage
 
+WORD_COUNT = f"size({words_of(TEXT)})"
+
 # A place in a pass has the hash of the block in its high bits and that of the document in its low bits.
 _PLACE_BITS = 62
 _DOCUMENT_BITS = 26
@@ -44,7 +46,7 @@ class Mix:
     entropy: float = 0.95
     max_epochs: float = 4.0
     budget: float = 1.0
-    tokens: str = f"size({words_of(TEXT)})"
+    tokens: str = WORD_COUNT
     block_tokens: int = 1 << 16
     seed: int = 0
 

@@ -66,7 +66,11 @@ GENERATORS = (
     Generator("ip", "has_assignment", r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![\w:])"),
     # A card or phone number next to other digits, which the patterns above would swallow with it.
     Generator("card", "has_digit", r"[0-9](?<![0-9]{2})[0-9]{3}([\x20.-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{1,7}(?![0-9])"),
-    Generator("phone", "has_digit", r"(?=[+(0-9])(?:\+\d{1,3}[\x20.-]?)?(?:\(\d{2,4}\)\x20?|\d{2,4}[\x20./-])\d{3,4}[\x20.-]?\d{4}"),
+    Generator(
+        "phone",
+        "has_digit",
+        r"(?=[+(0-9])(?:\+\d{1,3}[\x20.-]?)?(?:\(\d{2,4}\)\x20?|\d{2,4}[\x20./-])\d{3,4}[\x20.-]?\d{4}",
+    ),
     Generator("national_id", "has_digit", r"[0-9]{3}[\x20-][0-9]{2}[\x20-][0-9]{4}"),
     Generator("iban", "has_digit", r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[0-9]{1,3})?"),
     # The value of an assignment, and long tokens of letters and digits.

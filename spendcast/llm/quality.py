@@ -77,7 +77,9 @@ def judge_hosts(outcomes: DataFrame, highest_rate: float = HIGHEST_FAILURE_RATE)
     return hosts.selectExpr("host", f"{rate} AS host_failure_rate", f"{rate} > {literal(highest_rate)} AS host_blocked")
 
 
-def beta_prior(hosts: int, documents: int, failures: int, size_squares: float, rate_squares: float) -> tuple[float, float]:
+def beta_prior(
+    hosts: int, documents: int, failures: int, size_squares: float, rate_squares: float
+) -> tuple[float, float]:
     """The parameters of the prior, from sums over the hosts; ``rate_squares`` is weighted by their documents."""
     mean = failures / documents if hosts else 0.0
     dispersion = 0.0
@@ -100,10 +102,11 @@ def judge_documents(
     for itself. Repeated rows each count, and each get a row. Other columns are ignored.
     """
     rules = {**BASE_RULES, **further_rules}
+    failures = ", ".join(f"IF({fails}, {literal(name)}, NULL)" for name, fails in rules.items())
     measured = with_columns(
         stage(measure_documents(docs, host)),
         base_failed=" OR ".join(BASE_RULES.values()),
-        failed_rules=f"array_compact(array({', '.join(f'IF({rules[name]}, {literal(name)}, NULL)' for name in rules)}))",
+        failed_rules=f"array_compact(array({failures}))",
     )
     verdicts = judge_hosts(measured.selectExpr("host", "size(failed_rules) > 0 AS failed"), highest_rate)
     judged = join_lookup(measured, verdicts, "host", ["doc_id"], "left").fillna({"host_blocked": False})

@@ -101,7 +101,7 @@ def _check_digest(headers: Mapping[str, str], name: str, content: bytes) -> None
     algorithm, _, stated = headers.get(name, "").partition(":")
     if algorithm.lower() in ("md5", "sha1", "sha256", "sha512"):
         digest = hashlib.new(algorithm.lower(), content).digest()
-        if stated.lower() != digest.hex() and stated.upper().rstrip("=") != base64.b32encode(digest).decode().rstrip("="):
+        if stated.lower().rstrip("=") not in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("=")):
             raise Damaged(f"{name} differs from the content")
 
 

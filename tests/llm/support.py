@@ -10,7 +10,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCUMENT_COLUMNS = {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string(), "source": pa.string()}
 
 # No text, no words, other scripts, characters beyond 16 bits, spaces that are not ASCII, one huge word.
-ODD_TEXTS = [None, "", " \t\r\n", "12 34 !", "Émile 😀 ÉMILE x y", "漢字かな交じり文", "\x00", "x" * 30_000]
+ODD_TEXTS = [None, "", " \t\r\n", "12 34 !", "Émile 😀 ÉMILE\xa0x\u2003y", "漢字かな交じり文", "\x00", "x" * 30_000]
 
 
 def frame(spark, columns, rows):
@@ -34,7 +34,8 @@ def prose(seed, count, vocabulary=5000):
 
 
 def stored_rows(data_dir, table, *columns):
-    return [tuple(row.values()) for row in pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pylist()]
+    stored = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns))
+    return [tuple(row.values()) for row in stored.to_pylist()]
 
 
 def records(result):

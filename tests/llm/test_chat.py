@@ -16,8 +16,9 @@ TURNS = {"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text":
 
 def plain_digests(rows):
     conversations = {}
-    for conv_id, _, role, text in sorted(rows, key=lambda row: (row[1] is None, row[1] or 0, row[2] or "", row[3] or "")):
-        conversations.setdefault(conv_id, []).append((role or "", text or ""))
+    filled = [(conv_id, turn is None, turn or 0, role or "", text or "") for conv_id, turn, role, text in rows]
+    for conv_id, _, _, role, text in sorted(filled, key=lambda row: row[1:]):
+        conversations.setdefault(conv_id, []).append((role, text))
     for conv_id, turns in conversations.items():
         whole = "".join(f"{role}\n{text}\n" for role, text in turns)
         loss = "".join(text for role, text in turns if role == "assistant")
@@ -30,13 +31,14 @@ def conversation(conv_id, length):
     return [(conv_id, 3 * at, role, " ".join(prose(at, 1 + at % 4))) for at, role in zip(range(length), roles)]
 
 
-@pytest.mark.parametrize("windowing", [Windowing(), Windowing(60, 3, chapter_turns=2), Windowing(1, 0, chapter_turns=7)])
+@pytest.mark.parametrize("windowing", [Windowing(), Windowing(60, 3, 2), Windowing(1, 0, 7)])
 def test_every_turn_and_every_answer_is_read_back_once(shuffling_spark, windowing):
-    fragments = ["<", "\\", "turn>", "/turn>", "text>", "|", "</turn>\n", "<turn>assistant<text>", "### Assistant: ", "$1"]
+    fragments = ["<", "\\", "turn>", "/turn>", "text>", "|", "</turn>\n", "<turn>assistant<text>", "### User: ", "$1"]
     chance = random.Random(0)
     texts = [*ODD_TEXTS, *("".join(chance.choices(fragments, k=5)) for _ in range(400))]
     roles = ["user", "assistant", "assistant", "system", None, "<text>\n<"]
-    rows = [(chance.choice([None, *range(9)]), chance.choice([None, *range(30)]), chance.choice(roles), text) for text in texts]
+    choices = [[None, *range(9)], [None, *range(30)], roles]
+    rows = [(*map(chance.choice, choices), text) for text in texts]
     rows += [*rows[:20], *conversation(77, 50)]
     turns = with_clashing_columns(frame(shuffling_spark, TURNS, rows), "chapter", "said")
     digests = digest_windows(format_conversations(turns, windowing)).collect()
@@ -46,7 +48,7 @@ def test_every_turn_and_every_answer_is_read_back_once(shuffling_spark, windowin
 def test_windows_keep_the_budget_the_system_turn_and_the_history_across_chapters(spark):
     rows = conversation(1, 121)
     turns = [row[2:] for row in rows]
-    windows = format_conversations(frame(spark, TURNS, rows), Windowing(200, 2, 40)).orderBy("chapter", "window").collect()
+    windows = sorted(format_conversations(frame(spark, TURNS, rows), Windowing(200, 2, 40)).collect())
     encoder, done = ship_tokenizer(spark)(), 0
     assert {window.chapter for window in windows} == {0, 1, 2, 3}
     for window, following in zip(windows, [*windows[1:], None]):

@@ -41,7 +41,8 @@ def test_likeness_is_the_share_of_text_in_common_sentences(spark):
     pairs = [(None, ""), ("One. Two.", "One. Two."), ("One. Two.", "One. Three"), ("One.", "Two."), ("", "One.")]
     versions = frame(spark, VERSIONS, [(0, *pair) for pair in pairs])
     spelled = versions.selectExpr(f"{fingerprint('old_text')} AS one", f"{fingerprint('new_text')} AS other")
-    assert [row[0] for row in spelled.selectExpr(likeness("one", "other")).collect()] == pytest.approx([1, 1, 5 / 14, 0, 0])
+    found = [row[0] for row in spelled.selectExpr(likeness("one", "other")).collect()]
+    assert found == pytest.approx([1, 1, 5 / 14, 0, 0])
 
 
 def test_edits_are_traced_to_their_sentences(spark):

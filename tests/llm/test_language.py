@@ -60,7 +60,8 @@ def test_texts_without_letters_are_undetermined_and_other_columns_stay(spark, mo
     docs = with_clashing_columns(documents(spark, [*enumerate(ODD_TEXTS), (None, "kalo"), (None, "kalo")]), "score")
     result = identify_languages(docs, model).orderBy("doc_id").collect()
     assert model.languages == ("aa", "bb", "cc")
-    assert [row.doc_id for row in result if (row.lang_pred, row.score, row.languages) == ("und", 0, [])] == [0, 1, 2, 3, 6]
+    undetermined = [row.doc_id for row in result if (row.lang_pred, row.score, row.languages) == ("und", 0, [])]
+    assert undetermined == [0, 1, 2, 3, 6]
     assert [(row.lang_pred, row["a.b"]) for row in result[:2]] == [("aa", "mine")] * 2
 
 

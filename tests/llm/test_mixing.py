@@ -53,7 +53,7 @@ def test_sources_spend_their_budgets_in_whole_passes_whatever_the_partitioning(s
     assert 0 <= drawn[0].progress and drawn[-1].progress <= 1
     assert len(list(itertools.groupby(row.source for row in drawn))) < len(drawn) / 8
     again = mix_sources(documents(shuffling_spark, rows[::-1]).repartition(3), mix)
-    assert sorted((row.doc_id, row.epoch) for row in again.collect()) == sorted((row.doc_id, row.epoch) for row in drawn)
+    assert {(row.doc_id, row.epoch) for row in again.collect()} == {(row.doc_id, row.epoch) for row in drawn}
 
 
 def test_the_natural_mix_keeps_odd_rows_once(spark):

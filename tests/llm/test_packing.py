@@ -57,7 +57,7 @@ def plain_fills(lengths, capacity):
 @pytest.mark.parametrize("name", [DEFAULT_VOCABULARY, "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_ids_of_the_tokenizer(name):
     encoder, tokenizer = Encoder(definition(name)), Tokenizer.from_str(definition(name))
-    tricky = st.sampled_from([" ", "\n", "\x0b", "\x1c", " ", "~", "'s", "e", "́", "Σ", "İ", "<|endoftext|>"])
+    tricky = st.sampled_from([" ", "\n", "\x0b", "\x1c", "\xa0", "~", "'s", "e", "\u0301", "Σ", "İ", "<|endoftext|>"])
 
     @settings(deadline=None, max_examples=200)
     @given(st.lists(st.none() | st.lists(tricky | st.text(max_size=3)).map("".join), max_size=4))

@@ -46,7 +46,7 @@ def model(spark):
 
 
 def test_base_spans_equal_the_plain_rules_on_jumbled_fragments(spark, model):
-    fragments = ["a@b.c", "_", "@", ".", "-", " ", "+", "(", "1", "007", "255.", "256", "1.2", "4111 1111", "😀", "\n", "+49 30"]
+    fragments = [*"_@.- +(1😀\n", "a@b.c", "007", "255.", "256", "1.2", "4111 1111", "+49 30"]
     texts = ["".join(random.Random(seed).choices([*fragments, "4111111111111111"], k=25)) for seed in range(1500)]
     rows = find_personal_data(documents(spark, enumerate(texts)), model).collect()
     assert {kind for text in texts for kind, _, _ in plain_spans(text)} == set(PLAIN_RULES)
@@ -113,7 +113,8 @@ def test_trees_learn_an_interaction_are_calibrated_and_equal_their_sql(spark):
     slope, offset = boosting.fit_calibration(scores, labels[4000:])
     assert np.abs(boosting.sigmoid(slope * scores + offset) - truth[4000:]).mean() < 0.03
     rows = spark.sql(f"VALUES {', '.join(f'array{tuple(row)}' for row in features[4000:4050].tolist())}")
-    assert [row[0] for row in rows.selectExpr(boosting.margin_sql(trees, "col1")).collect()] == pytest.approx(scores[:50])
+    in_sql = [row[0] for row in rows.selectExpr(boosting.margin_sql(trees, "col1")).collect()]
+    assert in_sql == pytest.approx(scores[:50])
 
 
 def test_a_model_needs_annotations(spark):

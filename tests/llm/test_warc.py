@@ -29,7 +29,7 @@ compress = zstandard.ZstdCompressor(dict_data=DICTIONARY, write_checksum=True, w
 def plain_index(rows, revisit_from_bytes=0):
     for page_id, _, html in rows:
         payload = (html or "").encode()
-        response = max((other[0] for other in rows if (other[2] or "") == (html or "") and other[0] is not None), default=None)
+        response = max({other[0] for other in rows if (other[2] or "") == (html or "")} - {None}, default=None)
         refers_to = response if response != page_id and len(payload) >= revisit_from_bytes else None
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
         yield page_id, len(payload), digest, "response" if refers_to is None else "revisit", refers_to
@@ -38,14 +38,16 @@ def plain_index(rows, revisit_from_bytes=0):
 @pytest.mark.parametrize("revisit_from_bytes", [0, 10])
 def test_odd_pages_come_back_from_many_files(shuffling_spark, tmp_path, revisit_from_bytes):
     bodies = [*ODD_TEXTS, RECORD.decode(), "y" * 500_000, *(" ".join(prose(seed, 300)) for seed in range(120))]
-    rows = [(at - 5, "http://a.example/ é\r\nWARC-Type: x" if at % 2 else None, html) for at, html in enumerate(bodies * 2)]
+    urls = [None, "http://a.example/ é\r\nWARC-Type: x"]
+    rows = [(at - 5, urls[at % 2], html) for at, html in enumerate(bodies * 2)]
     rows += [rows[0], rows[-1], (None, "", "no id"), (None, "", bodies[-1])]
     pages = with_clashing_columns(frame(shuffling_spark, PAGES, rows), "payload", "digest")
     write_archives(pages, tmp_path / "archives", revisit_from_bytes=revisit_from_bytes, archive_bytes=5000)
     files = list(tmp_path.glob("archives/*.warc.zst"))
     assert len(files) > 10 and {file.read_bytes()[:4] for file in files} == {OPENING[:4]}
     records = read_archives(shuffling_spark, tmp_path / "archives")
-    assert Counter(tuple(row[:5]) for row in index_pages(records).collect()) == Counter(plain_index(rows, revisit_from_bytes))
+    index = Counter(tuple(row[:5]) for row in index_pages(records).collect())
+    assert index == Counter(plain_index(rows, revisit_from_bytes))
     assert {row.payload.decode() for row in records.collect()} == {html or "" for html in bodies}
 
 
