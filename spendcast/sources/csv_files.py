@@ -93,7 +93,7 @@ def read_records(
 
 
 def numbered_records(blocks: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row per record: ``file_path``, ``record_no`` from 1, ``header`` and the raw cells of ``names`` as ``record``."""
+    """One row per record: ``file_path``, ``record_no`` from 1, ``header`` and the cells of ``names`` as ``record``."""
     records = let(
         "transform(sequence(0, int(record_count) - 1), place -> transform(wanted, column -> column[place]))",
         wanted=f"transform(CAST(array({literals(names)}) AS ARRAY<STRING>), name -> cells[name])",

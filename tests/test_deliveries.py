@@ -334,7 +334,9 @@ def test_exam_files_are_stored_with_their_inferred_types(spark, data_dir):
     def typed(name, text):
         if kinds[name] == "integer":
             return "bigint", text and int(text), None, None
-        return ("double", None, text and float(text), None) if kinds[name] == "decimal" else ("string", None, None, text)
+        if kinds[name] == "decimal":
+            return "double", None, text and float(text), None
+        return "string", None, None, text
 
     assert_rows(deliveries.load_exam_files(spark, data_dir), [(*row[:3], *typed(*row[2:])) for row in cells])
 
