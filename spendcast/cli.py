@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from spendcast.catalog import JOBS
@@ -26,10 +26,10 @@ _OPTION_TYPES = {
 _SHOWN_ROWS = 20
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser("spendcast", description="Curate and forecast purchase spend on Spark.")
+def build_parser(jobs: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("spendcast", description="Run one job on the tables of a data folder.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder that holds the input tables")
@@ -39,14 +39,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, result_path = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("spendcast").setLevel(logging.INFO)
     spark = local_session() if options.pop("local") else cluster_session(f"spendcast {name}")
     try:
-        result = JOBS[name](spark, **options)
+        result = jobs[name](spark, **options)
     except InputError as error:
         print(f"spendcast: {error}", file=sys.stderr)
         return 1

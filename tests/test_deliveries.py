@@ -373,7 +373,8 @@ def test_the_monthly_run_equals_the_main_job_on_tables_merged_by_hand(spark, sam
         return text
 
     lines = read_rows(sample_dir, "purchase_lines") + exported_lines(sample_dir)
-    corrected = run_sql(CORRECTED_LINES_SQL, with_tables(sample_dir, tmp_path / "all", purchase_lines=lines)).to_pylist()
+    all_lines = with_tables(sample_dir, tmp_path / "all", purchase_lines=lines)
+    corrected = run_sql(CORRECTED_LINES_SQL, all_lines).to_pylist()
     merged = write_tables(
         tmp_path / "merged",
         purchase_lines=[{**row, "booking_date": day_first_too(row["booking_date"])} for row in corrected],
@@ -389,4 +390,5 @@ def test_the_monthly_run_equals_the_main_job_on_tables_merged_by_hand(spark, sam
     assert {tuple(row.values()) for row in shown.to_pylist()} <= {
         tuple(row.values()) for row in run_sql(figures, merged).to_pylist()
     }
-    assert all(pq.read_table(tmp_path / "out" / name).num_rows for name in ("rejected_files", "undated_lines", "actuals"))
+    for name in ("rejected_files", "undated_lines", "actuals"):
+        assert pq.read_table(tmp_path / "out" / name).num_rows

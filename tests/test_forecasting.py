@@ -243,7 +243,8 @@ def test_routes_chosen_half_a_year_ago_have_beaten_the_main_model_since(spark, s
     runs = (backtests.run_backtest(series_at_origin(history), model) for model in model_runs.routable_models())
     errors = pd.concat(as_pandas(run.toArrow()) for run in runs)
     chosen = as_pandas(routes.where("backtested").select(*KEYS, "model_name").toArrow())
-    assert errors.merge(chosen).abs_error.sum() < errors.merge(chosen.assign(model_name="weekly_additive")).abs_error.sum()
+    main_only = chosen.assign(model_name="weekly_additive")
+    assert errors.merge(chosen).abs_error.sum() < errors.merge(main_only).abs_error.sum()
 
 
 def test_the_budget_splits_each_group_forecast_over_all_its_series(table_of):
@@ -258,9 +259,10 @@ def test_the_budget_splits_each_group_forecast_over_all_its_series(table_of):
     )
     expected["base"] = expected.predicted.fillna((expected.recent.round(2) / 12).clip(lower=0))
     both = budget.merge(expected, "outer", validate="1:1")
-    shares = (both.base / both.groupby(group).base.transform("sum")).fillna(1 / both.groupby(group).base.transform("size"))
+    bases = both.groupby(group).base
+    budgets = both.whole * (both.base / bases.transform("sum")).fillna(1 / bases.transform("size"))
     assert (both.basis == np.where(both.predicted.isna(), "history", "forecast")).all()
-    for actual, wanted in {"recent_amount": both.recent, "base_amount": both.base, "budget": both.whole * shares}.items():
+    for actual, wanted in {"recent_amount": both.recent, "base_amount": both.base, "budget": budgets}.items():
         np.testing.assert_allclose(both[actual], wanted, rtol=1e-6, atol=1e-4, equal_nan=False)
 
 

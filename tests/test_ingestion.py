@@ -183,5 +183,6 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, day, input_partitions):
 def test_hundreds_of_hot_keys_are_all_salted(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 2000)
-    salts = [row["_salts"] for row in _hot_keys(session.range(2_000_000).selectExpr("id % 200 AS key"), "key").collect()]
+    rows = session.range(2_000_000).selectExpr("id % 200 AS key")
+    salts = [row["_salts"] for row in _hot_keys(rows, "key").collect()]
     assert len(salts) == 200 and min(salts) >= 40

@@ -104,7 +104,7 @@ def test_late_spend_is_estimated_better_than_by_zero(spark, sample_dir, tmp_path
     arrived = f"""{SERIES_STEPS} SELECT property_name, last_day(booking_date) AS month_end, sum(gross_amount) AS arrived
         FROM daily WHERE booking_date <= DATE '2024-02-29' GROUP BY ALL"""
     estimates = as_pandas(insights.estimate_late_spend(spark, known).toArrow())
-    both = estimates.merge(as_pandas(run_sql(arrived, later)), "outer").fillna({"arrived": 0, "expected_late_amount": 0})
+    both = estimates.merge(as_pandas(run_sql(arrived, later)), "outer").fillna(0)
     assert (both.expected_late_amount - both.arrived).abs().sum() < 0.8 * both.arrived.abs().sum()
 
 
