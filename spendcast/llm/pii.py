@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendcast.functions.arrays import let, running
-from spendcast.functions.sql import literals
+from spendcast.functions.sql import identifier, literals
 from spendcast.llm import boosting
 from spendcast.llm.columns import restore, set_aside
 from spendcast.llm.pii_candidates import KINDS, candidates
@@ -27,6 +27,7 @@ TRAINING_CANDIDATES = 100_000
 PRECISION = 0.95
 
 _MADE_UP_SENTENCES = 4000
+_STRETCH_CHARS = 512
 _ANNOTATED = "STRUCT<text: STRING, spans: ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>>"
 _KIND_NAMES = f"array({literals(KINDS)})"
 
@@ -110,17 +111,22 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
 
     All rows and columns stay, and a text without spans, or a null one, is unchanged.
     """
-    kept = "array_join(slice(characters, int(reached[at]) + 1, int(span.start - reached[at])), '')"
+    # Finding a code point takes a walk from the start of its string, so gaps are cut from short stretches.
+    stretch = f"slice(stretches, first + 1, int(span.start DIV {_STRETCH_CHARS}) - first + 1)"
+    kept = let(
+        f"substr(array_join({stretch}, ''), int(reached[at] % {_STRETCH_CHARS}) + 1, int(span.start - reached[at]))",
+        first=f"int(reached[at] DIV {_STRETCH_CHARS})",
+    )
     redacted = let(
         f"""concat_ws('', transform(spans, (span, at) ->
             IF(span.start < reached[at], '', concat({kept}, '[', upper(span.kind), ']'))),
             substr(text, int(element_at(reached, -1)) + 1))""",
-        characters="split(text, '')",
+        stretches=f"regexp_extract_all(text, '(?s).{{1,{_STRETCH_CHARS}}}+', 0)",
         reached=running("spans.end", "greatest(carried, number)"),
     )
     found = find_personal_data(docs.selectExpr("struct(*) AS document", "text"), model)
     rewritten = found.selectExpr("document AS original", f"IF(size(spans) = 0, text, {redacted}) AS text")
-    return restore(rewritten, text="text").to(docs.schema)
+    return restore(rewritten, text="text").select(*map(identifier, docs.columns))
 
 
 def _threshold(chances: np.ndarray, labels: np.ndarray, precision: float) -> float:

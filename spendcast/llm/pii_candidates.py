@@ -113,7 +113,6 @@ FEATURES = {
     "capitals": _count("[A-Z]"),
     "spaces": _count(" "),
     "colons": _count(":"),
-    "distinct_characters": "size(array_distinct(split(value, '')))",
     "has_brackets": f"value RLIKE {literal(r'[\[(]')}",
     "has_country_code": "startswith(value, '+')",
     "has_gap": "contains(value, '::')",

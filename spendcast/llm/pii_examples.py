@@ -42,6 +42,8 @@ _HARMLESS = (
     *_CODES,
 )
 _LEADS = ("{} {}", "{}: {}", "{} is {}", "{} no. {}", "{}={}", '{} = "{}"', "{}: '{}'")
+# A number right after a value teaches that a proposal can also be too long.
+_SEQUELS = (" ", " ~ ~ ~ ", ", ~ ~ ", "\n~ ~ ", " ##### ~ ", " #### ####### ~ ")
 
 Span = tuple[str, int, int]
 
@@ -57,7 +59,7 @@ def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span
             if kind:
                 start = len(text) + lead.rindex(value)
                 spans.append((kind, start, start + len(value)))
-            text += lead + _fill(chance, chance.choice((" ", " ~ ~ ~ ", ", ~ ~ ", "\n~ ~ ")))
+            text += lead + _fill(chance, chance.choice(_SEQUELS))
         yield text, spans
 
 

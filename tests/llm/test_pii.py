@@ -82,6 +82,7 @@ def test_redaction_uses_format_and_context(spark, model):
         "use password=b7db7aa4a5fcc78305 for commit 5d190bd7c06284de91015a36974748794293dd8a": (
             "use password=[SECRET] for commit 5d190bd7c06284de91015a36974748794293dd8a"
         ),
+        ("é😀 " * 300 + "a@b.c ") * 9: ("é😀 " * 300 + "[EMAIL] ") * 9,
         **{text: text for text in [*ODD_TEXTS, "Version 2.0 of 2024-01-15 at 12:30:45, note: nothing"]},
     }
     docs = with_clashing_columns(documents(spark, [(None, text) for text in expected] * 2), "spans", "value", "kind")

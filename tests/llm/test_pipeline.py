@@ -1,11 +1,12 @@
 """The whole pipeline on a corpus with planted cases. The personal data in it is made up."""
 
+import itertools
 from collections import Counter
 
 import corpus_pipeline
 from spendcast.llm.jobs import DOCUMENTS
 from spendcast.sources.staging import stage
-from tests.llm.support import documents, stored_rows
+from tests.llm.support import ODD_TEXTS, documents, prose, stored_rows, with_clashing_columns
 from tests.llm.test_jaccard import all_pairs
 from tests.llm.test_packing import fills, plain_pieces
 from tests.llm.test_pii import plain_spans
@@ -42,5 +43,17 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, small_dir, tm
     fills([(piece.sequence_id, piece.offset, piece.length) for piece in pieces], 4096)
 
 
+def test_every_stage_takes_odd_rows_and_keeps_clashing_columns(spark):
+    rows = [(number, text, "xx", "a") for number, text in enumerate([*ODD_TEXTS, " ".join(prose(0, 200_000))])]
+    rows += [rows[4], (None, "no id", None, None), (None, None, None, None)]
+    names = ["document", "score", "component_id", "spans", "epoch", "progress", "n_tokens", "offset", "length"]
+    docs = stage(with_clashing_columns(documents(spark, rows).selectExpr("*", "0L AS n_chars"), *names))
+    results = [apply_stage(spark, docs, "unused").collect() for _, apply_stage in corpus_pipeline.STAGES]
+    for row in itertools.chain(*results[:-1]):
+        assert list(row.asDict()) == docs.columns and row[:4] in rows and {row[name] for name in names} == {"mine"}
+    assert list(map(len, results[:3])) == [6, len(rows) - 1, len(rows)]
+    assert sum(piece.piece == 0 for piece in results[-1]) == len(rows)
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, store(spark, tmp_path, [])).collect() == []

@@ -48,7 +48,7 @@ def test_odd_pages_come_back_from_many_files(shuffling_spark, tmp_path, revisit_
     records = read_archives(shuffling_spark, tmp_path / "archives")
     index = Counter(tuple(row[:5]) for row in index_pages(records).collect())
     assert index == Counter(plain_index(rows, revisit_from_bytes))
-    assert {row.payload.decode() for row in records.collect()} == {html or "" for html in bodies}
+    assert {row.payload.decode() for row in records.collect()} == {html or "" for _, _, html in rows}
 
 
 def test_the_job_returns_every_page(spark, sample_dir):
