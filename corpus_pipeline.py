@@ -3,6 +3,9 @@
 Every stage takes a session, the documents that the stage before kept and the data folder. Its result is
 written as Parquet under ``spark.checkpoint.dir`` and read again by the next, so a lost executor never
 costs more than part of one stage.
+
+All stages but the last return their input's columns, extra ones included, whatever their names. Texts are
+read whole at any length, and no documents give no rows.
 """
 
 from __future__ import annotations
@@ -20,27 +23,44 @@ MIX = mixing.Mix(budget=0.75, max_epochs=1.0)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without letters or without a main language among those learned from the labels."""
+    """Drop the documents without a main language among those learned from the labels.
+
+    Null and empty texts have none. A null ``lang`` teaches nothing, and without any label nothing is kept.
+    Rows are judged one by one, so repeated ones stay or go together.
+    """
     return language.keep_identified(docs, language.fit_languages(docs.where(f"NOT ({HELD_OUT})")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that a Jaccard similarity of 0.75 on five-word shingles links."""
+    """Keep one document of each group that a Jaccard similarity of 0.75 on five-word shingles links.
+
+    The smallest id stays, once even if its row is repeated. Rows without words or without an id all stay.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and secrets by marks such as ``[EMAIL]``, and count the characters anew."""
+    """Replace personal data and secrets by marks such as ``[EMAIL]``, and count the characters anew.
+
+    Every row stays. A null text stays null, with a null count.
+    """
     return with_columns(pii.redact(docs, pii.starter_model(spark)), n_chars="bigint(length(text))")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw three quarters of the tokens, at weights that even out the sources."""
-    return mixing.mix_sources(docs, MIX).to(docs.schema)
+    """Draw three quarters of the tokens, at weights that even out the sources.
+
+    A null source is one source, a null text has no tokens, and repeated rows are drawn or left together.
+    """
+    drawn = mixing.mix_sources(docs.selectExpr("struct(*) AS document", "doc_id", "source", "text"), MIX)
+    return drawn.select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each piece, with its ids, a place in a sequence of 4096 tokens."""
+    """Tokenise the documents and give each piece, with its ids, a place in a sequence of 4096 tokens.
+
+    A null text is the end token alone. Repeated rows and rows without an id are each placed.
+    """
     return with_columns(packing.pack_pieces(packing.cut_pieces(docs)), ids_crc32="crc32(token_ids)")
 
 
