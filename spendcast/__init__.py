@@ -2,6 +2,7 @@
 
 ``functions`` holds column expressions, ``operators`` DataFrame transformations, ``models`` the
 per-series fits, ``sources`` readers and writers, and ``plans`` and ``streaming`` the runnable jobs.
+``llm`` stands apart from these and prepares text corpora for training language models.
 """
 
 import sys

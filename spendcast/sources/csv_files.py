@@ -17,7 +17,7 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spendcast.functions.arrays import let
@@ -114,8 +114,8 @@ def rejected_files(files: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def file_headers(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    """The ``file_path`` and ``header`` of every CSV file under a path, whatever its size. Empty files give no row.
+def file_headers(text_scan: DataFrame, encoding: str) -> DataFrame:
+    """From lines of text with their ``file`` metadata: the ``file_path`` and ``header`` of each non-empty CSV file.
 
     The lines of a file's first split pass by in order, and only those of its first record are parsed.
     """
@@ -128,10 +128,8 @@ def file_headers(spark: SparkSession, path: str, encoding: str) -> DataFrame:
             if header := next(records, None):
                 yield pa.record_batch({"file_path": [file_path], "header": [header]})
 
-    lines = spark.read.text(path).where("_metadata.file_block_start = 0")
-    return lines.selectExpr("_metadata.file_path", "binary(value) AS line").mapInArrow(
-        first_records, "file_path STRING, header ARRAY<STRING>"
-    )
+    lines = text_scan.where("file.file_block_start = 0").selectExpr("file.file_path", "binary(value) AS line")
+    return lines.mapInArrow(first_records, "file_path STRING, header ARRAY<STRING>")
 
 
 def _runs_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 from collections.abc import Collection, Iterable
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -106,10 +106,17 @@ def _csv_reader(spark: SparkSession, encoding: str, line_breaks: bool = True) ->
 
 
 def _read_csv_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Scan all files at once by position, and pick each column from the place that its own file gives it."""
+    """Scan all files at once by position, and pick each column from the place that its own file gives it.
+
+    A cheap pass over the lines finds the headers, and whether any line ends within quotes. If none does, no
+    cell has a line break, and Spark can share a large file among many tasks.
+    """
+    quoting = Observation()
+    open_quotes = named(open="""count_if((octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1)""")
+    text_scan = spark.read.text(path).selectExpr("value", "_metadata AS file").observe(quoting, *open_quotes)
     declared, required = (f"array({literals(map(table.header, names))})" for names in (table.types, table.required))
     layouts, figures = stage_and_measure(
-        file_headers(spark, path, table.csv_encoding).selectExpr(
+        file_headers(text_scan, table.csv_encoding).selectExpr(
             "file_path",
             f"transform({declared}, name -> int(array_position(header, name)) - 1) AS places",
             f"array_except({required}, header) AS missing",
@@ -124,7 +131,7 @@ def _read_csv_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
         _require(figures["faulty"].missing, (), table, figures["faulty"].file_path)
 
     cells = [f"cell_{place}" for place in range(max(figures["last_places"]) + 1)]
-    reader = _csv_reader(spark, table.csv_encoding, table.csv_line_breaks)
+    reader = _csv_reader(spark, table.csv_encoding, line_breaks=quoting.get["open"] > 0)
     rows = reader.csv(path, ", ".join(f"{cell} STRING" for cell in cells)).select("*", "_metadata.file_path")
     if figures["one_layout"]:
         rows = rows.selectExpr("*", f"array({literals(figures['last_places'])}) AS places")

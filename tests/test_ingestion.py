@@ -3,7 +3,6 @@
 import csv
 import itertools
 from collections import Counter
-from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -104,7 +103,7 @@ def test_one_csv_file_without_line_breaks_is_read_by_many_tasks(spark, tmp_path)
     path.write_bytes(csv_bytes(schema.PURCHASE_LINES, [line(None, 1, 'Crème, 9"')] * 2000))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
-    lines = read_table(session, path, replace(schema.PURCHASE_LINES, csv_line_breaks=False))
+    lines = read_table(session, path, schema.PURCHASE_LINES)
     assert lines.groupBy("item_name").count().collect() == [('Crème, 9"', 2000)]
     assert lines.selectExpr("spark_partition_id()").distinct().count() > 2
 

@@ -98,7 +98,7 @@ def test_a_batch_writes_what_it_changes_and_releases_what_it_staged(spark, tmp_p
 
     days = [date(2023, 1, 1) + timedelta(days=number) for number in range(730)]
     history = [line(day, day.year - 2022, hotel=f"Inn {hotel}") for day in days for hotel in range(20)]
-    curate = spend.batch_curator(Purchases.in_folder(spark, write_purchases(tmp_path / "tables", [])))
+    curate = spend.batch_curator(spark, write_purchases(tmp_path / "tables", None))
     alerts, staged_before, counts = spend.OverspendAlerts(spark, f"{tmp_path}/out"), staged(), []
     for number, lines in enumerate([history, [line(day, hotel="Inn 3") for day in days[::73]]]):
         write_parquet(tmp_path / "inbox" / f"{number}.parquet", schema.PURCHASE_LINES, lines)
