@@ -85,7 +85,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int =
 
     slim = stored.selectExpr("serial", "original.doc_id", "original.piece", "original.length")
     places = (
-        with_columns(slim, shard=f"pmod(xxhash64(doc_id, piece, length), {shards})")
+        with_columns(slim, shard=f"pmod(xxhash64(coalesce(doc_id, serial), piece, length), {shards})")
         .groupBy("shard")
         .applyInArrow(pack_shard, "serial BIGINT, sequence_id BIGINT, offset BIGINT")
     )
