@@ -131,7 +131,7 @@ def _shingle_sets(texts: pa.ChunkedArray, width: int) -> list[np.ndarray]:
 
 
 def _reduced_rows(join: JaccardJoin, block: pa.Table, counts: CountLookup) -> pa.Table:
-    """A row per document. One that can link has a ``node``, the digest of its set, and its shared columns."""
+    """A row per document. One that can link has its shared columns and a ``node``, the digest of its row."""
     sets = _shingle_sets(block["text"], join.shingle_words)
     offsets = offsets_of([len(shingles) for shingles in sets])
     # Counts are rounded to powers of two, so near copies put their common columns in the same hash order.
@@ -146,11 +146,13 @@ def _reduced_rows(join: JaccardJoin, block: pa.Table, counts: CountLookup) -> pa
         order = np.argsort(commonness[start : start + size], kind="stable")[size - kept :]
         columns = shingles[order].view(np.int64)
         levels = commonness[start + order[: kept - join.least_size(size) + 1]]
+        short_prefix = max(kept - join.least_overlap(size, size) + 1, 0)
+        # Sets that differ only in shingles of their own have the same links. If they link, one row serves them all.
         rows[-1].update(
-            node=xxhash.xxh3_128_hexdigest(shingles),
+            node=xxhash.xxh3_128_hexdigest(columns if short_prefix else shingles, seed=size),
             columns=columns.tobytes(),
             prefix=columns[: len(levels)],
-            short_prefix=max(kept - join.least_overlap(size, size) + 1, 0),
+            short_prefix=short_prefix,
             family=int(columns[np.searchsorted(levels, levels[-1])]),
         )
     return pa.Table.from_pylist(rows, _ROW)

@@ -82,21 +82,33 @@ def test_groups_are_the_same_without_counting_links_or_broadcasting(shuffling_sp
     assert Counter(map(tuple, found.collect())) == Counter(row[:3] for row in all_pairs(rows).elements())
 
 
-def test_dropping_takes_a_linear_number_of_tiles_and_keeps_one_of_each_group(spark, monkeypatch):
-    tile_counts, multiply = [], jaccard._multiply
+@pytest.fixture
+def tile_counts(monkeypatch):
+    counts, multiply = [], jaccard._multiply
 
     def counting(blocks, tiles, join):
-        tile_counts.append(tiles.count())
+        counts.append(tiles.count())
         return multiply(blocks, tiles, join)
 
     monkeypatch.setattr(jaccard, "_multiply", counting)
-    copies = [(number, " ".join([*prose(1, 300), f"end{number}"])) for number in range(10, 650)]
+    return counts
+
+
+def test_links_among_copies_of_a_template_are_counted_without_tiles(spark, tile_counts):
+    copies = [(number, " ".join([*prose(1, 60), f"serial{number}"])) for number in range(500)]
+    found = similar_groups(documents(spark, copies), JaccardJoin(block_rows=16))
+    assert found.select("component_id", "n_links").collect() == [(0, 499)] * 500
+    assert tile_counts == [0]
+
+
+def test_dropping_takes_a_linear_number_of_tiles_and_keeps_one_of_each_group(spark, tile_counts):
+    copies = [(key, " ".join([f"a{key // 2}", *prose(1, 300), f"z{(key + 1) // 2}"])) for key in range(10, 650)]
     others = [(1, None), (2, None), (3, "twice"), (3, "twice"), (None, "twice")]
     docs = with_clashing_columns(documents(spark, copies + others), "component_id")
     kept = drop_near_duplicates(docs, JaccardJoin(block_rows=16))
     assert kept.columns == docs.columns
     assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 2, 3, 10, None])
-    assert sum(tile_counts) < 640 / 16
+    assert 0 < sum(tile_counts) < 640 / 16
 
 
 def test_the_job_equals_all_pairs_on_the_sample_corpus(spark, sample_dir):
