@@ -10,6 +10,7 @@ from __future__ import annotations
 import codecs
 import csv
 import functools
+import gzip
 import io
 import itertools
 import operator
@@ -27,6 +28,7 @@ from spendcast.schema import Table
 
 _BLOCK_RECORDS = 10_000
 _LONGEST_CELL = 2**31 - 1
+_GZIP_MAGIC = b"\x1f\x8b\x08"
 
 _BLOCK = pa.schema(
     [
@@ -161,7 +163,8 @@ def _decode_batches(
 
 
 def _file_blocks(content: bytes, encoding: str, headers_only: bool) -> Iterator[dict]:
-    text = io.TextIOWrapper(io.BytesIO(content), encoding=_codec(encoding), errors="replace", newline="")
+    stream = gzip.open(io.BytesIO(content)) if content.startswith(_GZIP_MAGIC) else io.BytesIO(content)
+    text = io.TextIOWrapper(stream, encoding=_codec(encoding), errors="replace", newline="")
     lines = filter(None, csv.reader(text))
     header = next(lines, [])
     for block_no in itertools.count():

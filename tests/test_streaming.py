@@ -1,5 +1,6 @@
 """Streams that are stopped in mid-batch, and results that later lines revise."""
 
+import gzip
 import os
 from datetime import date, timedelta
 from pathlib import Path
@@ -83,6 +84,16 @@ def test_a_growing_folder_is_taken_up_by_each_run(spark, tmp_path, job, kind):
         assert sorted(stored.collect()) == [(day, "Zoë") for day in range(1, days[-1] + 1)]
 
 
+def test_compressed_csv_is_streamed_and_a_missing_column_stops_the_stream(spark, tmp_path):
+    data_dir, inbox = write_purchases(tmp_path, None), tmp_path / "purchase_lines"
+    inbox.mkdir()
+    (inbox / "1.csv.gz").write_bytes(gzip.compress(csv_bytes(schema.PURCHASE_LINES, [line("2024-01-01", 5)])))
+    assert spend.stream_daily_spend(spark, data_dir, tmp_path / "out").select("gross_amount").collect() == [(5,)]
+    (inbox / "2.csv").write_text("Booking Date\n2024-01-02\n")
+    with pytest.raises(StreamingQueryException, match="2.csv lacks the column"):
+        spend.stream_daily_spend(spark, data_dir, tmp_path / "out")
+
+
 def test_a_single_file_that_changed_is_refused(spark, tmp_path):
     spend.stream_curate_purchases(spark, write_purchases(tmp_path, [line("2024-01-01")]), tmp_path / "out")
     with pytest.raises(InputError, match="new output folder"):
