@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from spendcast.concurrency import concurrently
@@ -30,8 +30,6 @@ UNSEEN_TYPE = "ARRAY<STRUCT<column_name: STRING, level: STRING>>"
 
 _STATISTICS = """feature_position INT, column_name STRING, level STRING, fill_number DOUBLE, fill_level STRING,
     center DOUBLE, scale DOUBLE"""
-_COLUMN_FITS = """ARRAY<STRUCT<
-    column_name: STRING, width: INT, fill_number: DOUBLE, fill_level: STRING, center: DOUBLE, scale: DOUBLE>>"""
 
 
 @dataclass(frozen=True)
@@ -48,7 +46,7 @@ class ColumnFit:
 
 @dataclass(frozen=True)
 class Preprocessor:
-    """The fitted ``columns`` in feature order, and the stored ``statistics`` with one row per feature."""
+    """The fitted ``columns`` in feature order, and the ``statistics`` with one row per feature."""
 
     columns: tuple[ColumnFit, ...]
     statistics: DataFrame
@@ -71,27 +69,30 @@ class Preprocessor:
 
 def fit_columns(train: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> tuple[ColumnFit, ...]:
     """Learn what filling needs. A column without any value is left out."""
-    return _fit(train, numeric, categorical, _level_counts(train, categorical))[0]
+    _require_columns(train, [*numeric, *categorical])
+    numbers, summaries = concurrently(
+        train.sparkSession,
+        lambda: _fit_numbers(train, numeric),
+        lambda: _summarise_levels(_level_counts(train, categorical), categorical),
+    )
+    return *numbers, *map(_level_fit, summaries)
 
 
 def fit_preprocessor(train: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> Preprocessor:
     """Learn fill values, levels and scales. A column without any value gives no feature."""
     _require_columns(train, [*numeric, *categorical])
-    counts = stage(_level_counts(train, categorical))
-    columns, row_count, missing = _fit(train, numeric, categorical, counts)
-    fits = f"CAST(array({', '.join(f'struct({literals(astuple(fit))})' for fit in columns)}) AS {_COLUMN_FITS})"
-    gaps = f"CAST(array({literals(missing.get(fit.column_name, 0) for fit in columns)}) AS ARRAY<BIGINT>)"
-    numbers = train.sparkSession.range(0, sum(fit.fill_level is None for fit in columns), 1, 1).toDF("column_no")
-    levels = counts.where("level IS NOT NULL").selectExpr(
-        f"array_position({fits}.column_name, column_name) - 1 AS column_no", "level", "count"
+    spark = train.sparkSession
+    numbers, (level_fits, levels) = concurrently(
+        spark, lambda: _fit_numbers(train, numeric), lambda: _fit_levels(train, categorical)
     )
-    features = levels.unionByName(numbers, allowMissingColumns=True)
-    described = number_rows(features, ["column_no", "level"], "feature_position").selectExpr(
-        "*", f"inline(array({fits}[column_no]))"
+    schema = StructType.fromDDL(_STATISTICS)
+    rows = (
+        literals([position, fit.column_name, None, fit.fill_number, None, fit.center, fit.scale])
+        for position, fit in enumerate(numbers)
     )
-    share = f"((count + IF(level = fill_level, {gaps}[column_no], 0)) / {max(row_count, 1)})"
-    scaled = with_columns(described, scale=f"coalesce(scale, nullif(sqrt({share} * (1 - {share})), 0), 1)")
-    return Preprocessor(columns, stage(scaled.to(StructType.fromDDL(_STATISTICS))))
+    listed = f"CAST(array({', '.join(f'struct({row})' for row in rows)}) AS ARRAY<{schema.simpleString()}>)"
+    shifted = with_columns(levels, feature_position=f"feature_position + {len(numbers)}").to(schema)
+    return Preprocessor((*numbers, *level_fits), spark.sql(f"SELECT inline({listed})").union(shifted))
 
 
 def impute(
@@ -178,11 +179,9 @@ def _level_counts(train: DataFrame, categorical: Sequence[str]) -> DataFrame:
     return stack_levels(train, categorical).groupBy("column_name", "level").count()
 
 
-def _fit(
-    train: DataFrame, numeric: Sequence[str], categorical: Sequence[str], level_counts: DataFrame
-) -> tuple[tuple[ColumnFit, ...], int, dict[str, int]]:
-    """The fitted columns, and for the categorical ones the number of rows and of gaps in each."""
-    summaries = level_counts.groupBy("column_name").agg(
+def _summarise_levels(counts: DataFrame, categorical: Sequence[str]) -> list[Row]:
+    """One row for each of the columns that has a level, in their order."""
+    summaries = counts.groupBy("column_name").agg(
         *named(
             width="count(level)",
             commonest="min(IF(level IS NULL, NULL, struct(-count, level))).level",
@@ -190,12 +189,29 @@ def _fit(
             gaps="sum(IF(level IS NULL, count, 0))",
         )
     )
-    numbers, found = concurrently(
-        train.sparkSession, lambda: _fit_numbers(train, numeric), summaries.where("width > 0").collect
-    )
-    found.sort(key=lambda column: categorical.index(column.column_name))
-    levels = (ColumnFit(column.column_name, column.width, fill_level=column.commonest) for column in found)
-    return (*numbers, *levels), found[0].rows if found else 0, {column.column_name: column.gaps for column in found}
+    return sorted(summaries.where("width > 0").collect(), key=lambda column: categorical.index(column.column_name))
+
+
+def _level_fit(summary: Row) -> ColumnFit:
+    return ColumnFit(summary.column_name, summary.width, fill_level=summary.commonest)
+
+
+def _fit_levels(train: DataFrame, categorical: Sequence[str]) -> tuple[list[ColumnFit], DataFrame]:
+    """The fitted columns, and the statistics of all their levels, numbered from 0."""
+    counts = stage(_level_counts(train, categorical))
+    summaries = _summarise_levels(counts, categorical)
+
+    def listed(field: str, kind: str) -> str:
+        return f"CAST(array({literals(summary[field] for summary in summaries)}) AS ARRAY<{kind}>)"
+
+    column_no = f"array_position({listed('column_name', 'STRING')}, column_name) - 1"
+    levels = with_columns(counts.where("level IS NOT NULL"), column_no=column_no)
+    numbered = number_rows(levels, ["column_no", "level"], "feature_position")
+    gaps, rows = (f"{listed(field, 'BIGINT')}[column_no]" for field in ("gaps", "rows"))
+    share = f"((count + IF(level = fill_level, {gaps}, 0)) / {rows})"
+    filled = with_columns(numbered, fill_level=f"{listed('commonest', 'STRING')}[column_no]", center="0D")
+    scaled = with_columns(filled, scale=f"coalesce(nullif(sqrt({share} * (1 - {share})), 0), 1)")
+    return list(map(_level_fit, summaries)), stage(scaled)
 
 
 def _fit_numbers(train: DataFrame, numeric: Sequence[str]) -> list[ColumnFit]:

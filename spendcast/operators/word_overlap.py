@@ -2,8 +2,8 @@
 
 Common words would pair a name with a large share of all candidates, so a name meets candidates in three
 ways that each cost a bounded number of pairs: through the subsets of its words if both are short, through
-a rare word, and through hashed paths of common words. The first two are exact. The last can miss a best
-match that shares only common words, at least half of them, which happens to about one such name in a hundred.
+a rare word, and through hashed paths of common words. The first two are exact. The last now and then
+misses a best match that shares only common words.
 """
 
 from __future__ import annotations
