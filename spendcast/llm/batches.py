@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Working arrays take some tens of bytes for each byte of text.
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
 _HASH_BASE = 0x9E3779B97F4A7C15
 
 
