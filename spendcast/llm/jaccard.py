@@ -9,7 +9,9 @@ tiles of that product which can hold a link are computed:
    (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search", 2007).
 3. Rows form families by one prefix column, so that near copies lie together. Families are cut into
    blocks of bounded size, and two families meet only if their prefixes and their sizes allow a link.
-4. A task multiplies the two blocks of a tile and discards the pairs below the overlap that their sizes
+4. A family is ``settled``, and needs no tile within itself, where sizes alone decide all its pairs: its
+   rows share too little to link with each other, or lie so close to one centre that they all must.
+5. A task multiplies the two blocks of a tile and discards the pairs below the overlap that their sizes
    call for. It emits a link count and one spanning edge per row, never the pairs themselves.
 
 Shingles are compared by 64-bit hashes.
@@ -19,7 +21,7 @@ from __future__ import annotations
 
 import functools
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +29,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spendcast.functions.sql import named, with_columns
@@ -82,8 +85,9 @@ def similar_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin(), count_lin
     and rows that share an id are documents of their own. A null id links like any other but names no
     component.
 
-    Counting links takes every tile of a group of near copies. Without it, the rows that one block of a
-    large family connects are not compared with each other again, which is linear in such a group.
+    In a large group of near copies, the links among the rows close to its centre are counted without a
+    product; each of the looser rows is compared with the whole group. Without counts, no rows that one
+    block of the group connects are compared with each other again, however loose they are.
     """
     rows = map_with_counts(
         docs,
@@ -95,9 +99,8 @@ def similar_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin(), count_lin
     linkable = rows.where("node IS NOT NULL")
     alike = {name: f"first({name})" for name in ("n_shingles", "columns", "prefix", "short_prefix", "family")}
     distinct = linkable.groupBy("node").agg(*named(first_id="min(doc_id)", copies="count(*)", **alike))
-    matrix = stage_and_release(with_columns(distinct, joined_to="string(NULL)"))
-    if not count_links:
-        matrix = _regroup_large_families(matrix, join)
+    matrix = stage_and_release(with_columns(distinct, joined_to="string(NULL)", sure_links="copies - 1"))
+    matrix = _regroup_large_families(matrix, join, _close_to_centres if count_links else _reached_by_first_blocks)
     blocks = _into_blocks(matrix, join)
     edges = _multiply(blocks, _candidate_tiles(blocks, join), join)
     members = linkable.select("doc_id", "n_shingles", "node")
@@ -147,28 +150,31 @@ def _reduced_rows(join: JaccardJoin, block: pa.Table, counts: CountLookup) -> pa
         columns = shingles[order].view(np.int64)
         levels = commonness[start + order[: kept - join.least_size(size) + 1]]
         short_prefix = max(kept - join.least_overlap(size, size) + 1, 0)
+        family = int(columns[np.searchsorted(levels, levels[-1])])
         # Sets that differ only in shingles of their own have the same links. If they link, one row serves them all.
         rows[-1].update(
             node=xxhash.xxh3_128_hexdigest(columns if short_prefix else shingles, seed=size),
             columns=columns.tobytes(),
             prefix=columns[: len(levels)],
             short_prefix=short_prefix,
-            family=int(columns[np.searchsorted(levels, levels[-1])]),
+            # One of two linked rows has a short prefix, so the rows without one get families of their own.
+            family=family if short_prefix else ~family,
         )
     return pa.Table.from_pylist(rows, _ROW)
 
 
 def _large_families(matrix: DataFrame, join: JaccardJoin) -> DataFrame:
-    """The families that overfill a block, with the number of ``parts`` that they need."""
+    """The families that overfill a block, with their ``documents`` and the number of ``parts`` that they need."""
     load = f"greatest(count(*) / {join.block_rows}, sum(n_shingles) / {join.block_entries})"
-    return matrix.groupBy("family").agg(*named(parts=f"int(least(ceil({load}), count(*)))")).where("parts > 1")
+    sizes = named(parts=f"int(least(ceil({load}), count(*)))", documents="sum(copies)")
+    return matrix.groupBy("family").agg(*sizes).where("parts > 1")
 
 
 def _into_blocks(matrix: DataFrame, join: JaccardJoin) -> DataFrame:
     """One stored row per block, with its matrix rows and the columns of their prefixes."""
     sized = join_lookup(matrix, stage(_large_families(matrix, join)), "family", ["node"], "left")
     dealt = with_columns(sized.fillna({"parts": 1}), part="int(pmod(xxhash64(node), parts))")
-    blocks = dealt.groupBy("family", "part", "parts", *named(connected="joined_to IS NOT NULL")).agg(
+    blocks = dealt.groupBy("family", "part", "parts", *named(settled="joined_to IS NOT NULL OR short_prefix = 0")).agg(
         *named(
             rows="collect_list(struct(node, n_shingles, copies, columns))",
             prefixes="array_distinct(flatten(collect_list(prefix)))",
@@ -180,25 +186,79 @@ def _into_blocks(matrix: DataFrame, join: JaccardJoin) -> DataFrame:
     return stage_and_release(blocks)
 
 
-def _regroup_large_families(matrix: DataFrame, join: JaccardJoin) -> DataFrame:
-    """Make ``connected`` families, whose rows are ``joined_to`` one node and need no tile among themselves.
+def _regroup_large_families(
+    matrix: DataFrame, join: JaccardJoin, find_roots: Callable[[DataFrame, JaccardJoin], DataFrame]
+) -> DataFrame:
+    """Make settled families of the rows that ``find_roots`` shows to be connected, each ``joined_to`` its root.
 
-    The first block of each large family is multiplied with its other blocks and with the first blocks of
-    the large families that it meets.
+    Their ``sure_links`` hold if all rows of a root link with each other.
     """
     large, figures = stage_and_measure(_large_families(matrix, join), families="count(*)")
     if not figures["families"]:
         return matrix
     blocks = _into_blocks(join_lookup(matrix, large, "family", ["node"], "semi"), join)
-    within = blocks.where("part > 0").selectExpr("family", "family AS other_family", "part AS other_part")
-    across = _meeting_families(blocks, join).selectExpr("family", "other_family", "0 AS other_part")
-    roots = connected_groups(_multiply(blocks, with_columns(within.union(across), part="0"), join))
-    roots = stage(roots.selectExpr("name AS node", "root", "xxhash64(root) AS family"))
+    roots = stage(with_columns(find_roots(blocks, join), family="xxhash64(root)"))
     # Groups that fill no block stay where they were, as many tiny families would make many tiny tiles.
-    filling = stage(_large_families(roots.join(matrix.select("node", "n_shingles"), "node"), join))
-    marked = matrix.join(join_lookup(roots, filling, "family", ["node"], "semi").drop("family"), "node", "left")
-    regrouped = with_columns(marked, family="nvl2(root, xxhash64(root), family)", joined_to="root")
-    return stage_and_release(regrouped.drop("root"))
+    filling = stage(_large_families(roots.join(matrix.select("node", "n_shingles", "copies"), "node"), join))
+    joined = join_lookup(roots, filling, "family", ["node"]).select("node", "root", "documents")
+    regrouped = with_columns(
+        matrix.join(joined, "node", "left"),
+        family="nvl2(root, xxhash64(root), family)",
+        joined_to="root",
+        sure_links="coalesce(documents, copies) - 1",
+    )
+    return stage_and_release(regrouped.select(matrix.columns))
+
+
+def _reached_by_first_blocks(blocks: DataFrame, join: JaccardJoin) -> DataFrame:
+    """The ``root`` of each ``node`` by the links that the first blocks of the families have.
+
+    A first block is multiplied with the rest of its family and with the first blocks of those that it meets.
+    """
+    later = blocks.where("part > 0 AND NOT settled")
+    within = later.selectExpr("family", "family AS other_family", "part AS other_part")
+    across = _meeting_families(blocks, join).selectExpr("family", "other_family", "0 AS other_part")
+    edges = _multiply(blocks, with_columns(within.union(across), part="0"), join)
+    return connected_groups(edges).withColumnRenamed("name", "node")
+
+
+def _close_to_centres(blocks: DataFrame, join: JaccardJoin) -> DataFrame:
+    """Each ``node`` that surely links with all the others of its ``root``.
+
+    A centre holds the columns that most rows of a first block have, and a family takes that of the largest
+    one that it meets. Rows with a and b of a centre's c columns share at least a + b - c. So all rows for
+    which 2a - c is overlap enough at their own size link with each other, whatever the centre is.
+    """
+
+    @F.arrow_udf("BINARY")
+    def majority(rows: pa.Array) -> pa.Array:
+        return pa.array([_majority_columns(block.values).tobytes() for block in rows], pa.binary())
+
+    @F.arrow_udf("ARRAY<STRING>")
+    def close(rows: pa.Array, centres: pa.Array) -> pa.Array:
+        found = [_close_nodes(join, block.values, centre.as_py()) for block, centre in zip(rows, centres)]
+        return pa.array(found, pa.list_(pa.string()))
+
+    met = _meeting_families(blocks, join)
+    both_ways = met.union(met.select("other_family", "other_parts", "family", "parts"))
+    choices = both_ways.union(blocks.select("family", "parts", "family", "parts"))
+    leaders = stage(choices.groupBy("family").agg(*named(leader="max(struct(other_parts, other_family)).other_family")))
+    centres = stage(blocks.where("part = 0").select(*named(leader="family"), majority("rows").alias("centre")))
+    led = join_lookup(blocks, stage(join_lookup(leaders, centres, "leader", ["family"])), "family", ["part"])
+    # The sign sorts a root before every node, which leaves the search for components little to do.
+    return led.select(F.explode(close("rows", "centre")).alias("node"), *named(root="concat('+', leader)"))
+
+
+def _majority_columns(rows: pa.StructArray) -> np.ndarray:
+    columns, holders = np.unique(unpack(rows.field("columns"), np.int64)[0], return_counts=True)
+    return columns[2 * holders > len(rows)]
+
+
+def _close_nodes(join: JaccardJoin, rows: pa.StructArray, packed_centre: bytes) -> list[str]:
+    columns, offsets = unpack(rows.field("columns"), np.int64)
+    centre, sizes = np.frombuffer(packed_centre, np.int64), rows.field("n_shingles").to_numpy()
+    held = np.diff(offsets_of(np.isin(columns, centre))[offsets])
+    return rows.field("node").filter(2 * held - len(centre) >= join.least_overlap(sizes, sizes)).to_pylist()
 
 
 def _meeting_families(blocks: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -226,7 +286,7 @@ def _candidate_tiles(blocks: DataFrame, join: JaccardJoin) -> DataFrame:
     across = with_columns(_meeting_families(blocks, join), part="explode(sequence(0, parts - 1))").selectExpr(
         "family", "part", "other_family", "explode(sequence(0, other_parts - 1)) AS other_part"
     )
-    within = blocks.where("part > 0 AND NOT connected").selectExpr(
+    within = blocks.where("part > 0 AND NOT settled").selectExpr(
         "family", "part", "family AS other_family", "explode(sequence(0, part - 1)) AS other_part"
     )
     return across.unionByName(within)
@@ -239,7 +299,7 @@ def _multiply(blocks: DataFrame, tiles: DataFrame, join: JaccardJoin) -> DataFra
         tiles.join(blocks.select("family", "part", "rows"), ["family", "part"])
         .join(others, ["other_family", "other_part"])
         .select("rows", "other_rows")
-        .unionByName(blocks.where("size(rows) > 1 AND NOT connected").select("rows"), allowMissingColumns=True)
+        .unionByName(blocks.where("size(rows) > 1 AND NOT settled").select("rows"), allowMissingColumns=True)
     )
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -275,7 +335,7 @@ def _components(matrix: DataFrame, edges: DataFrame) -> DataFrame:
     nodes = stage(
         matrix.join(roots, "node", "left")
         .join(links, "node", "left")
-        .selectExpr("node", "first_id", "coalesce(root, node) AS root", "copies - 1 + coalesce(links, 0) AS n_links")
+        .selectExpr("node", "first_id", "coalesce(root, node) AS root", "sure_links + coalesce(links, 0) AS n_links")
     )
     names = stage(nodes.groupBy("root").agg(*named(component_id="min(first_id)")))
     return stage(join_lookup(nodes, names, "root", ["node"]).select("node", "component_id", "n_links"))

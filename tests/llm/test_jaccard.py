@@ -101,6 +101,21 @@ def test_links_among_copies_of_a_template_are_counted_without_tiles(spark, tile_
     assert tile_counts == [0]
 
 
+def test_links_among_close_copies_are_counted_with_tiles_only_for_the_loose_ones(shuffling_spark, tile_counts):
+    rows = list(enumerate([*variants(1, 400, 200, 2), *variants(1, 6, 200, 12)]))
+    found = similar_groups(documents(shuffling_spark, rows), JaccardJoin(block_rows=8))
+    assert Counter(map(tuple, found.collect())) == all_pairs(rows)
+    assert 0 < sum(tile_counts) < 4 * 400 / 8
+
+
+def test_documents_that_share_a_template_without_linking_need_no_tiles_among_them(spark, tile_counts):
+    template = prose(1, 100)
+    rows = [(0, " ".join(template)), *((key, " ".join(template + prose(key, 25))) for key in range(2, 322))]
+    found = similar_groups(documents(spark, rows), JaccardJoin(block_rows=16))
+    assert Counter(map(tuple, found.collect())) == all_pairs(rows)
+    assert tile_counts == [320 / 16]
+
+
 def test_dropping_takes_a_linear_number_of_tiles_and_keeps_one_of_each_group(spark, tile_counts):
     copies = [(key, " ".join([f"a{key // 2}", *prose(1, 300), f"z{(key + 1) // 2}"])) for key in range(10, 650)]
     others = [(1, None), (2, None), (3, "twice"), (3, "twice"), (None, "twice")]
