@@ -11,7 +11,7 @@ import bisect
 import hashlib
 import itertools
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from operator import itemgetter
 from typing import NamedTuple
@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from spendcast.functions.sql import literal, named, over, with_columns
 from spendcast.llm.batches import text_slices
 from spendcast.llm.tokens import ship_tokenizer
-from spendcast.operators.joins import join_lookup, union_results
+from spendcast.operators.joins import join_lookup
 from spendcast.sources.staging import stage
 
 _OPEN, _SAYS, _CLOSE = "<turn>", "<text>", "</turn>\n"
@@ -38,6 +38,7 @@ _WINDOW = pa.schema(
         "conv_id": pa.int64(),
         "chapter": pa.int64(),
         "window": pa.int64(),
+        "last": pa.bool_(),
         "text": pa.string(),
         "n_tokens": pa.int64(),
         "context_turns": pa.int64(),
@@ -55,6 +56,7 @@ _DIGEST = pa.schema(
         "n_windows": pa.int64(),
     }
 )
+_WINDOW_OR_DIGEST = _WINDOW.append(pa.field("digest", pa.struct(_DIGEST)))
 _ROWS_PER_BATCH = 512
 
 
@@ -76,6 +78,7 @@ class _Turn(NamedTuple):
     role: str
     marked: str
     repeated: bool
+    in_last_chapter: bool
     tokens: int
 
 
@@ -83,8 +86,9 @@ def format_conversations(turns: DataFrame, windowing: Windowing = Windowing()) -
     """From rows of ``conv_id``, ``turn``, ``role`` and ``text``: a row per window, by ``chapter`` and ``window``.
 
     A window has its ``text``, ``n_tokens``, the number of leading ``context_turns`` and the ``loss_spans``
-    in code points, end exclusive. It ends after an assistant turn where it can. History gives way to new
-    turns, but nothing is cut: a turn too long to fit beside the system turn gets a window over the budget.
+    in code points, end exclusive, and tells whether it is its conversation's ``last``. It ends after an
+    assistant turn where it can. History gives way to new turns, but nothing is cut: a turn too long to fit
+    beside the system turn gets a window over the budget.
 
     Null roles and texts are empty, null turn numbers come last, and ties go by role and text. Repeated rows
     are repeated turns. Rows without a ``conv_id`` form one conversation. Other columns are ignored.
@@ -100,12 +104,13 @@ def format_conversations(turns: DataFrame, windowing: Windowing = Windowing()) -
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for key, chapter in itertools.groupby(counted(batches), itemgetter(0)):
-            for number, (context, fresh) in enumerate(_choose_spans(map(itemgetter(1), chapter), windowing)):
-                yield *key, number, *_render(context, fresh)
+            spans = itertools.chain(_choose_spans(map(itemgetter(1), chapter), windowing), [None])
+            for number, ((context, fresh), following) in enumerate(itertools.pairwise(spans)):
+                yield *key, number, fresh[-1].in_last_chapter and not following, *_render(context, fresh)
 
     said = "struct(turn IS NULL AS last, bigint(turn) AS turn, coalesce(role, '') AS role, coalesce(text, '') AS text)"
     role, text = _escaped("said.role"), _escaped("said.text")
-    return (
+    ordered = (
         _into_chapters(turns.select(*named(conv_id="bigint(conv_id)", said=said)), windowing)
         .repartition("conv_id", "chapter")
         .sortWithinPartitions("conv_id", "chapter", *named(own="NOT repeated"), "said")
@@ -115,9 +120,10 @@ def format_conversations(turns: DataFrame, windowing: Windowing = Windowing()) -
             "said.role",
             f"concat({literal(_OPEN)}, {role}, {literal(_SAYS)}, {text}, {literal(_CLOSE)}) AS marked",
             "repeated",
+            "in_last_chapter",
         )
-        .mapInArrow(lambda batches: _into_batches(windows(batches), _WINDOW), from_arrow_schema(_WINDOW))
     )
+    return _map_rows(ordered, windows, _WINDOW)
 
 
 def parse_turns(text: str) -> list[tuple[str, str]]:
@@ -134,28 +140,41 @@ def digest_windows(windows: DataFrame) -> DataFrame:
     """Read windows back into one row per conversation, whose digests prove that nothing was lost or doubled.
 
     ``turns_sha256`` covers each turn's role and text, both followed by a line break; ``loss_sha256`` covers
-    the text under the loss mask. A digest has to be fed in order, so one task streams over a conversation's
-    sorted windows, holding one at a time.
+    the text under the loss mask. Windows may come in any order. A conversation that lies whole and in order
+    in one partition is read there, and only the windows of the others are shuffled. A digest has to be fed
+    in order, so one task then streams over the windows of such a conversation, holding one at a time.
     """
 
-    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        rows = (row for batch in batches for part in text_slices(batch["text"]) for row in batch[part].to_pylist())
-        for conv_id, own in itertools.groupby(rows, itemgetter("conv_id")):
-            all_turns, loss = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = formatted_chars = n_windows = 0
-            for window in own:
-                fresh = parse_turns(window["text"])[window["context_turns"] :]
-                masked = "".join(unescape(window["text"][span["start"] : span["end"]]) for span in window["loss_spans"])
-                all_turns.update("".join(f"{role}\n{text}\n" for role, text in fresh).encode())
-                loss.update(masked.encode())
-                n_turns += len(fresh)
-                loss_chars += len(masked)
-                formatted_chars += len(window["text"])
-                n_windows += 1
-            yield conv_id, n_turns, all_turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars, n_windows
-
-    ordered = windows.repartition("conv_id").sortWithinPartitions("conv_id", "chapter", "window")
-    return ordered.mapInArrow(lambda batches: _into_batches(digests(batches), _DIGEST), from_arrow_schema(_DIGEST))
+    def read_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for conv_id, run in itertools.groupby(_rows_of(batches), itemgetter("conv_id")):
+            held = list(itertools.islice(run, _ROWS_PER_BATCH))
+            whole = [(0, number, number + 1 == len(held)) for number in range(len(held))]
+            if list(map(itemgetter("chapter", "window", "last"), held)) == whole:
+                held = [{"conv_id": conv_id, "digest": _digest(conv_id, held)}]
+            yield from (tuple(map(row.get, _WINDOW_OR_DIGEST.names)) for row in itertools.chain(held, run))
+
+    def read_the_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for (conv_id, digest), run in itertools.groupby(_rows_of(batches), itemgetter("conv_id", "digest")):
+            yield from (tuple(digest.values()) for _ in run) if digest else [_digest(conv_id, run)]
+
+    partly_read = _map_rows(windows.select(_WINDOW.names), read_in_place, _WINDOW_OR_DIGEST)
+    ordered = partly_read.repartition("conv_id").sortWithinPartitions("conv_id", "chapter", "window")
+    return _map_rows(ordered, read_the_rest, _DIGEST)
+
+
+def _digest(conv_id: int | None, windows: Iterable[dict]) -> tuple:
+    all_turns, loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = n_windows = 0
+    for window in windows:
+        fresh = parse_turns(window["text"])[window["context_turns"] :]
+        masked = "".join(unescape(window["text"][span["start"] : span["end"]]) for span in window["loss_spans"])
+        all_turns.update("".join(f"{role}\n{text}\n" for role, text in fresh).encode())
+        loss.update(masked.encode())
+        n_turns += len(fresh)
+        loss_chars += len(masked)
+        formatted_chars += len(window["text"])
+        n_windows += 1
+    return conv_id, n_turns, all_turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars, n_windows
 
 
 def _escaped(text: str) -> str:
@@ -172,9 +191,13 @@ def _into_chapters(turns: DataFrame, windowing: Windowing) -> DataFrame:
     width = f"(double(high) - low + 1) / ceil(turns / {windowing.chapter_turns}) AS width"
     long = stage(sizes.where(f"turns > {windowing.chapter_turns}").selectExpr("conv_id", "low", "high", width))
 
+    def chapter_of(turn: str) -> str:
+        return f"coalesce(floor((double({turn}) - low) / width), 0)"
+
     def chaptered(how: str) -> DataFrame:
-        chapter = "coalesce(floor((double(coalesce(said.turn, high)) - low) / width), 0) AS chapter"
-        return join_lookup(turns, long, "conv_id", ["said"], how).selectExpr("conv_id", chapter, "said")
+        chapter = chapter_of("coalesce(said.turn, high)")
+        place = named(chapter=chapter, in_last_chapter=f"{chapter} = {chapter_of('high')}")
+        return join_lookup(turns, long, "conv_id", ["said"], how).select("conv_id", "said", *place)
 
     within = ["conv_id", "chapter"]
     ranks = {"head": f"row_number() {over(within, 'said')}", "size": f"count(*) {over(within, 'NULL')}"}
@@ -187,13 +210,9 @@ def _into_chapters(turns: DataFrame, windowing: Windowing) -> DataFrame:
     onward = with_columns(chapters, next=f"collect_list(chapter) {following}")
     history = edges.where(f"head > size - {windowing.history_turns} AND NOT ({opens})").join(onward, within)
     systems = chapters.where("chapter > 0").join(edges.where(opens).select("conv_id", "said"), "conv_id")
-    return union_results(
-        [
-            with_columns(chaptered("left"), repeated="false"),
-            history.selectExpr("conv_id", "explode(next) AS chapter", "said", "true AS repeated"),
-            with_columns(systems, repeated="true"),
-        ]
-    )
+    context = history.selectExpr("conv_id", "explode(next) AS chapter", "said").unionByName(systems)
+    own = with_columns(chaptered("left"), repeated="false")
+    return own.unionByName(with_columns(context, repeated="true", in_last_chapter="false"))
 
 
 def _choose_spans(turns: Iterator[_Turn], windowing: Windowing) -> Iterator[tuple[list[_Turn], list[_Turn]]]:
@@ -245,6 +264,17 @@ def _render(context: list[_Turn], fresh: list[_Turn]) -> tuple[str, int, int, li
     return "".join(turn.marked for turn in turns), sum(turn.tokens for turn in turns), len(context), loss_spans
 
 
-def _into_batches(rows: Iterable[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for batch in itertools.batched(rows, _ROWS_PER_BATCH):
-        yield pa.record_batch(list(zip(*batch)), schema)
+def _rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for part in text_slices(batch["text"]) for row in batch[part].to_pylist())
+
+
+def _map_rows(
+    rows: DataFrame, convert: Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]], schema: pa.Schema
+) -> DataFrame:
+    """Turn the batches of each partition into tuples of ``schema``."""
+
+    def into_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for converted in itertools.batched(convert(batches), _ROWS_PER_BATCH):
+            yield pa.record_batch(list(zip(*converted)), schema)
+
+    return rows.mapInArrow(into_batches, from_arrow_schema(schema))

@@ -54,6 +54,7 @@ def test_windows_keep_the_budget_the_system_turn_and_the_history_across_chapters
     for window, following in zip(windows, [*windows[1:], None]):
         shown = parse_turns(window.text)
         context, fresh = shown[: window.context_turns], shown[window.context_turns :]
+        assert window.last == (following is None)
         assert window.n_tokens == len(encoder.encode(pa.array([window.text]))[0]) <= 200
         assert context == ([turns[0], *turns[done - 2 : done]] if done else [])
         assert fresh == turns[done : done + len(fresh)]
@@ -66,5 +67,12 @@ def test_windows_keep_the_budget_the_system_turn_and_the_history_across_chapters
     assert done == len(turns)
 
 
+def test_windows_are_read_back_from_any_order_and_partitions(spark):
+    rows = [turn for conv_id in range(1, 30) for turn in conversation(conv_id, conv_id)]
+    windows = format_conversations(frame(spark, TURNS, rows), Windowing(60, 1, 20))
+    digests = digest_windows(windows.repartition(3, "window").sortWithinPartitions("conv_id", "text")).collect()
+    assert sorted(row[:5] for row in digests) == sorted(plain_digests(rows))
+
+
 def test_no_turns_give_no_windows(spark):
     assert digest_windows(format_conversations(frame(spark, TURNS, []))).collect() == []
