@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+from array import array
 from collections.abc import Callable
 from pathlib import Path
 
@@ -20,6 +21,9 @@ TOKEN_ID = np.dtype("<u4")
 _REMEMBERED_WORDS = 600_000
 _WORDS_PER_CALL = 256
 _SEPARATOR = "~"
+_CLOSING_MARKS = ".,!?;:"
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_PLAIN_PROBES = [word + mark for word in ("a", "The", "QUICK", _LETTERS * 2) for mark in ("", *_CLOSING_MARKS)]
 _SPACING_PROBE = " One  word,\tthen\n\nit's 2 more ~ "
 
 
@@ -37,7 +41,9 @@ class Encoder:
     """Gives the ids that the tokenizer gives without added special tokens, padding or truncation.
 
     A tokenizer that drops white space treats every word on its own. Each distinct word is then encoded
-    once and remembered, which saves most of the work. Any other tokenizer gets the whole texts.
+    once and remembered, which saves most of the work. If it also just lower-cases plain words and parts them
+    from a closing mark, those go straight to its model, at a third of the cost. Any other tokenizer gets the
+    whole texts.
     """
 
     def __init__(self, definition: str):
@@ -50,6 +56,10 @@ class Encoder:
         whole, separator, *words = self._encode_each([_SPACING_PROBE, _SEPARATOR, *_SPACING_PROBE.split()])
         self._separator = np.frombuffer(separator, TOKEN_ID)
         self._by_word = whole == b"".join(words) and len(self._separator) == 1
+        self._tokenize = self._tokenizer.model.tokenize
+        self._spellings = {ord(letter): self._spelled_for_model(letter) for letter in _LETTERS}
+        self._marks = dict(zip(_CLOSING_MARKS, self._encode_each(list(_CLOSING_MARKS))))
+        self._by_model = self._by_word and self._model_takes_plain_words()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offset of each text in it. A null text has none."""
@@ -60,8 +70,20 @@ class Encoder:
         ids, word_offsets = unpack(pa.array(self._look_up(words.vocabulary), pa.binary()).take(words.codes), TOKEN_ID)
         return ids, word_offsets[words.offsets]
 
+    def _spelled_for_model(self, letter: str) -> str:
+        splitter = self._tokenizer.pre_tokenizer
+        return "".join(piece for piece, _ in splitter.pre_tokenize_str(letter)) if splitter else letter
+
+    def _model_takes_plain_words(self) -> bool:
+        added = (token.content.rstrip(_CLOSING_MARKS) for token in self._tokenizer.get_added_tokens_decoder().values())
+        agrees = list(map(self._encode_plain, _PLAIN_PROBES)) == self._encode_each(_PLAIN_PROBES)
+        self._known.clear()
+        return agrees and all(stem and not stem.isalpha() for stem in added)
+
     def _look_up(self, words: list[str]) -> list[bytes]:
         found = list(map(self._known.get, words))
+        if self._by_model:
+            found = [self._encode_plain(word) if ids is None else ids for word, ids in zip(words, found)]
         for places in itertools.batched([place for place, ids in enumerate(found) if ids is None], _WORDS_PER_CALL):
             new_words = [words[place] for place in places]
             encoded = self._encode_words(new_words)
@@ -72,6 +94,20 @@ class Encoder:
                 self._known.update(zip(new_words, encoded))
         return found
 
+    def _encode_plain(self, word: str) -> bytes | None:
+        """The ids of a word of Latin-1 letters and at most one closing mark; None for any other word."""
+        mark = self._marks.get(word[-1], b"")
+        stem = word[:-1] if mark else word
+        if not stem or stem.lstrip(_LETTERS):
+            return None
+        stem = stem.lower()
+        if (ids := self._known.get(stem)) is None:
+            tokens = self._tokenize(stem if stem.isascii() else stem.translate(self._spellings))
+            ids = array(TOKEN_ID.char, [token.id for token in tokens]).tobytes()
+            if len(self._known) < _REMEMBERED_WORDS:
+                self._known[stem] = ids
+        return ids + mark
+
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """One call for many words is twice as fast, provided that none of them gives the separator's id."""
         (joined,) = self._encode_each([f" {_SEPARATOR} ".join([*words, ""])])

@@ -69,6 +69,20 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer(name):
     check()
 
 
+@pytest.mark.parametrize("change", ["none", "keeps case", "added word"])
+def test_plain_words_get_the_ids_of_the_whole_tokenizer(change):
+    tokenizer = Tokenizer.from_str(definition())
+    if change == "keeps case":
+        tokenizer.normalizer = None
+    if change == "added word":
+        tokenizer.add_tokens(["ench"])
+    stems = ["bench", "Bench", "BENCHmark", "\u212aelvin", "b2", "", *(f"{chr(at)}e{chr(at)}" for at in range(400))]
+    endings = ["", ".", ",", "?!", "...", "'s", ".x"]
+    text = " ".join(stem + ending for stem in stems for ending in endings)
+    ids, _ = Encoder(tokenizer.to_str()).encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 @settings(deadline=None, max_examples=400)
 @given(st.lists(st.integers(1, 30), max_size=40))
 def test_placing_equals_plain_matching_and_best_fit(lengths):
