@@ -1,14 +1,16 @@
-"""Read and write folders of Zstandard-compressed web archives (``.warc.zst``), one task per file."""
+"""Read and write folders of Zstandard-compressed web archives (``.warc.zst``)."""
 
 from __future__ import annotations
 
 import re
 import urllib.parse
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
+from typing import BinaryIO
 
 import pyarrow as pa
 import zstandard
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -17,17 +19,19 @@ from spendcast.llm import warc_format
 from spendcast.llm.batches import text_slices
 from spendcast.operators.joins import join_lookup
 from spendcast.sources.filesystem import Location
-from spendcast.sources.staging import stage
+from spendcast.sources.staging import stage, stage_and_measure
 from spendcast.sources.tables import scan_files
 
 LARGEST_RECORD = 1 << 30
 ARCHIVE_BYTES = 16 << 20
+PART_BYTES = 64 << 20
 DICTIONARY_PAGES = 500
 
 _DICTIONARY_BYTES = 1 << 16
 _DICTIONARY_SAMPLE_BYTES = 1 << 14
 _BATCH_BYTES = 8 << 20
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
+_PART = pa.schema({"file_path": pa.string(), **dict.fromkeys(("size", *warc_format.Part._fields), pa.int64())})
 _RECORD = pa.schema(
     {
         "file_path": pa.string(),
@@ -42,10 +46,56 @@ _RECORD = pa.schema(
 
 
 def read_archives(spark: SparkSession, folder: str, largest_record: int = LARGEST_RECORD) -> DataFrame:
-    """One row per record of every file under a folder; see ``decode_archives``. A file may have up to 2 GB."""
+    """One row per record of every file under a folder; see ``decode_archives``.
+
+    Spark hands each file whole to one task, up to 2 GB. For large files use ``read_archives_in_parts``.
+    """
     return decode_archives(scan_files(spark, folder), largest_record)
 
 
+def open_with_arrow(path: str) -> BinaryIO:
+    """Open a file, named as Spark lists it, on any file system that Arrow knows."""
+    scheme, authority, name = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", path, re.DOTALL).groups("")
+    scheme = "s3" if scheme == "s3a" else scheme
+    filesystem, name = FileSystem.from_uri(f"{scheme}://{authority}{urllib.parse.quote(name)}")
+    return filesystem.open_input_file(name)
+
+
+def read_archives_in_parts(
+    spark: SparkSession,
+    folder: str,
+    part_bytes: int = PART_BYTES,
+    largest_record: int = LARGEST_RECORD,
+    open_file: Callable[[str], BinaryIO] = open_with_arrow,
+) -> DataFrame:
+    """The rows of ``read_archives`` from files of any size, each shared among many tasks.
+
+    A first pass follows the frame headers of each file and notes where to cut it. Tasks then fetch and decode
+    parts of about ``part_bytes``, one at a time, each with its dictionary. Spark's sources cannot fetch a
+    byte range, so the executors open the files themselves, by ``open_file``.
+    """
+    if part_bytes < 1:
+        raise ValueError("a part must have at least one byte")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path, size in _tuples_of(batches):
+            with open_file(path) as file:
+                for part in warc_format.cut_parts(warc_format.FileBytes(file, size), part_bytes):
+                    yield pa.record_batch([[value] for value in (path, size, *part)], _PART)
+
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for path, size, *part in _tuples_of(batches):
+            with open_file(path) as file:
+                archive = warc_format.FileBytes(file, size)
+                for record in warc_format.read_part(archive, warc_format.Part(*part), largest_record):
+                    yield {"file_path": path, **record}
+
+    files = spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True).select("path", "length")
+    parts, figures = stage_and_measure(files.mapInArrow(cut, from_arrow_schema(_PART)), size="sum(stop - start)")
+    tasks = max((figures["size"] or 0) // max(part_bytes, PART_BYTES), spark.sparkContext.defaultParallelism)
+    return _map_to_records(parts.repartition(tasks), records)
+
+
 def decode_archives(files: DataFrame, largest_record: int = LARGEST_RECORD) -> DataFrame:
     """From rows of ``file_path`` and ``content``: each record's place, ``headers``, ``http_head`` and ``payload``.
 
@@ -55,18 +105,12 @@ def decode_archives(files: DataFrame, largest_record: int = LARGEST_RECORD) -> D
     gives its rows again.
     """
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
-        for path, content in (file for batch in batches for file in zip(batch["file_path"].to_pylist(), batch[1])):
-            for record in warc_format.read_records(content.as_py() or b"", largest_record):
-                rows.append({"file_path": path, **record})
-                size += record["frame_bytes"] + len(record.get("payload", b""))
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _RECORD)
-                    rows, size = [], 0
-        yield pa.RecordBatch.from_pylist(rows, _RECORD)
+    def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for path, content in _tuples_of(batches):
+            for record in warc_format.read_records(content or b"", largest_record):
+                yield {"file_path": path, **record}
 
-    return files.select("file_path", "content").mapInArrow(decode, from_arrow_schema(_RECORD))
+    return _map_to_records(files.select("file_path", "content"), records)
 
 
 def write_archives(
@@ -128,6 +172,25 @@ def index_pages(records: DataFrame) -> DataFrame:
     return records.select(*described, "file_path", "offset", "frame_bytes", "error")
 
 
+def _tuples_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows, converted one by one, as a single one may be a whole file."""
+    return (tuple(cell.as_py() for cell in row) for batch in batches for row in zip(*batch.columns))
+
+
+def _map_to_records(rows: DataFrame, records: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]]) -> DataFrame:
+    def into_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for record in records(batches):
+            waiting.append(record)
+            size += record["frame_bytes"] + len(record.get("payload", b""))
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(waiting, _RECORD)
+                waiting, size = [], 0
+        yield pa.RecordBatch.from_pylist(waiting, _RECORD)
+
+    return rows.mapInArrow(into_batches, from_arrow_schema(_RECORD))
+
+
 def _page_record(date: str, page_id: int | None, url: str | None, payload: bytes, response_id: int | None) -> bytes:
     digest = warc_format.sha1_base32(payload)
     is_revisit = response_id not in (None, page_id)

@@ -12,6 +12,7 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterator, Mapping
+from typing import BinaryIO, NamedTuple
 
 import zstandard
 
@@ -25,12 +26,48 @@ _FIELD = re.compile(r"([!#-'*+\-.0-9A-Z^-z|~]+):(.*)", re.DOTALL)
 _DATE = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?Z)?)?)?")
 _BLANK_LINE = b"\r\n\r\n"
 _READ_BYTES = 1 << 16
+_WINDOW_BYTES = 4 << 20
 
 
 class Damaged(ValueError):
     """A frame or record breaks the format."""
 
 
+class Part(NamedTuple):
+    """A run of whole frames in a file, and the frame with the dictionary that is in force at its start."""
+
+    dictionary_start: int
+    dictionary_stop: int
+    start: int
+    stop: int
+
+
+class FileBytes:
+    """An open file that can be sliced and searched like ``bytes``. Only a window of it is in memory."""
+
+    def __init__(self, file: BinaryIO, size: int, window_bytes: int = _WINDOW_BYTES):
+        self._file, self._size, self._window_bytes = file, size, window_bytes
+        self._window, self._window_start = b"", 0
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, wanted: slice) -> bytes:
+        start, stop, _ = wanted.indices(self._size)
+        if start >= stop:
+            return b""
+        if start < self._window_start or stop > self._window_start + len(self._window):
+            self._file.seek(start)
+            self._window, self._window_start = self._file.read(max(stop - start, self._window_bytes)), start
+        return self._window[start - self._window_start : stop - self._window_start]
+
+    def find(self, needle: bytes, start: int) -> int:
+        for at in range(start, self._size, _READ_BYTES):
+            if (found := self[at : at + _READ_BYTES + len(needle) - 1].find(needle)) >= 0:
+                return at + found
+        return -1
+
+
 def skippable_frame(magic: int, content: bytes = b"") -> bytes:
     return struct.pack("<II", magic, len(content)) + content
 
@@ -59,15 +96,47 @@ def read_records(archive: bytes, largest_record: int) -> Iterator[dict]:
             if archive.startswith(FRAME_MAGIC, offset):
                 record, end = _decode(decoder, archive[offset:stop], largest_record), stop
                 yield {"offset": offset, "frame_bytes": end - offset, **parse_record(record)}
-            elif archive.startswith(struct.pack("<I", DICTIONARY_MAGIC), offset):
+            elif _holds_dictionary(archive, offset):
                 decoder = _decoder_with(archive[offset + 8 : stop], largest_record)
             offset = stop
         except (Damaged, zstandard.ZstdError) as error:
-            end = end or archive.find(FRAME_MAGIC, offset + 1) % (len(archive) + 1)
+            end = end or _next_frame(archive, offset)
             yield {"offset": offset, "frame_bytes": end - offset, "error": str(error)}
             offset = end
 
 
+def cut_parts(archive: bytes | FileBytes, part_bytes: int) -> Iterator[Part]:
+    """Cut an archive between frames into parts of about ``part_bytes``, without decoding anything.
+
+    Frames are followed from the start, since a record may itself hold bytes that look like a frame.
+    """
+    opening = latest = (0, 0)
+    start = offset = 0
+    while offset < len(archive):
+        try:
+            stop = _frame_end(archive, offset)
+        except (Damaged, zstandard.ZstdError):
+            offset = _next_frame(archive, offset)
+            continue
+        if offset - start >= part_bytes:
+            yield Part(*opening, start, offset)
+            opening, start = latest, offset
+        if _holds_dictionary(archive, offset):
+            latest = (offset, stop)
+        offset = stop
+    if start < offset:
+        yield Part(*opening, start, offset)
+
+
+def read_part(archive: bytes | FileBytes, part: Part, largest_record: int) -> Iterator[dict]:
+    """What ``read_records`` gives for the frames of one part, with their offsets in the whole archive."""
+    dictionary = archive[part.dictionary_start : part.dictionary_stop]
+    for record in read_records(dictionary + archive[part.start : part.stop], largest_record):
+        # A damaged dictionary is reported once, by the part that it lies in.
+        if record["offset"] >= len(dictionary):
+            yield {**record, "offset": record["offset"] - len(dictionary) + part.start}
+
+
 def parse_record(record: bytes) -> dict:
     """The ``headers`` (names in lower case), ``http_head`` and ``payload`` of a record, once all of it is checked."""
     head, _, rest = record.partition(_BLANK_LINE)
@@ -105,11 +174,21 @@ def _check_digest(headers: Mapping[str, str], name: str, content: bytes) -> None
             raise Damaged(f"{name} differs from the content")
 
 
-def _frame_end(archive: bytes, offset: int) -> int:
+def _holds_dictionary(archive: bytes | FileBytes, offset: int) -> bool:
+    return int.from_bytes(archive[offset : offset + 4], "little") == DICTIONARY_MAGIC
+
+
+def _next_frame(archive: bytes | FileBytes, offset: int) -> int:
+    """Where a frame may start after the damage at ``offset``, or else the end of the archive."""
+    found = archive.find(FRAME_MAGIC, offset + 1)
+    return found if found >= 0 else len(archive)
+
+
+def _frame_end(archive: bytes | FileBytes, offset: int) -> int:
     """Where the frame at ``offset`` ends, found from its block headers without decoding it."""
     if int.from_bytes(archive[offset : offset + 4], "little") & ~0xF == SKIPPABLE_MAGIC:
         end = offset + 8 + int.from_bytes(archive[offset + 4 : offset + 8], "little")
-    elif archive.startswith(FRAME_MAGIC, offset):
+    elif archive[offset : offset + 4] == FRAME_MAGIC:
         header = archive[offset : offset + 18]
         end, last = offset + zstandard.frame_header_size(header), False
         while not last and end <= len(archive):

@@ -2,6 +2,8 @@
 
 import base64
 import hashlib
+import io
+import random
 import struct
 from collections import Counter
 
@@ -12,8 +14,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from spendcast.llm import jobs
-from spendcast.llm.warc import decode_archives, index_pages, read_archives, write_archives
-from spendcast.llm.warc_format import read_records
+from spendcast.llm.warc import decode_archives, index_pages, read_archives, read_archives_in_parts, write_archives
+from spendcast.llm.warc_format import FileBytes, cut_parts, format_record, read_part, read_records
 from tests.llm.support import ODD_TEXTS, frame, prose, stored_rows, with_clashing_columns
 
 PAGES = {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}
@@ -59,6 +61,7 @@ def test_the_job_returns_every_page(spark, sample_dir):
 def test_no_pages_and_empty_files_give_no_records(spark, tmp_path):
     write_archives(frame(spark, PAGES, []), tmp_path / "archives")
     assert read_archives(spark, tmp_path / "archives").collect() == []
+    assert read_archives_in_parts(spark, tmp_path / "archives").collect() == []
     files = [("a", None), ("b", b""), (None, zstandard.compress(RECORD))]
     (record,) = decode_archives(frame(spark, {"file_path": pa.string(), "content": pa.binary()}, files)).collect()
     assert (record.payload, record.headers["warc-record-id"], record.error) == (b"hello", "<urn:x:1>", None)
@@ -100,3 +103,50 @@ def test_no_corruption_crashes_the_reader_or_passes_as_content(data):
     at = data.draw(st.integers(0, 60) | st.integers(len(OPENING), len(archive)))
     spoiled = archive[:at] + data.draw(st.binary(max_size=4)) + archive[at + data.draw(st.integers(0, 300)) :]
     assert all("error" in record or record["payload"] == b"hello" for record in read_records(spoiled, 100_000))
+
+
+def in_parts(content, part_bytes):
+    archive = FileBytes(io.BytesIO(content), len(content), window_bytes=50)
+    return [record for part in cut_parts(archive, part_bytes) for record in read_part(archive, part, 100_000)]
+
+
+@pytest.mark.parametrize("part_bytes", [1, 300, 10**6])
+def test_parts_keep_their_dictionary_and_are_never_cut_within_a_record(part_bytes):
+    fields = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x:2>", "WARC-Date": "2024"}
+    noise = random.Random(0).randbytes(60_000)
+    nesting = compress(format_record(fields, noise[:30_000] + compress(RECORD) + noise[30_000:]))
+    assert compress(RECORD) in nesting
+    archive = zstandard.compress(RECORD) * 3 + OPENING + compress(RECORD) * 9 + nesting + b"stray" + compress(RECORD)
+    assert in_parts(archive, part_bytes) == list(read_records(archive, 100_000))
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.data())
+def test_corruption_costs_the_same_records_in_parts_as_in_the_whole(data):
+    archive = OPENING + compress(RECORD) * 9
+    at = data.draw(st.integers(0, 60) | st.integers(len(OPENING), len(archive)))
+    spoiled = archive[:at] + data.draw(st.binary(max_size=4)) + archive[at + data.draw(st.integers(0, 300)) :]
+    whole, parted = read_records(spoiled, 100_000), in_parts(spoiled, data.draw(st.integers(1, 500)))
+    assert [record for record in parted if "payload" in record] == [record for record in whole if "payload" in record]
+
+
+def test_reading_in_parts_gives_the_rows_of_whole_files(spark, tmp_path):
+    folder = tmp_path / "a b%20é"
+    write_archives(frame(spark, PAGES, [(seed, None, " ".join(prose(seed % 150, 300))) for seed in range(200)]), folder)
+    whole, parted = read_archives(spark, folder), read_archives_in_parts(spark, folder, part_bytes=3000)
+    assert parted.orderBy("file_path", "offset").collect() == whole.orderBy("file_path", "offset").collect()
+    assert parted.where("error IS NULL").count() == 200
+
+
+def test_a_file_beyond_two_gigabytes_is_shared_among_tasks(spark, tmp_path):
+    # Most of the file is holes inside skippable frames, which take no room on disk.
+    hole, offsets = 60 << 20, []
+    with open(tmp_path / "large.warc.zst", "wb") as file:
+        file.write(OPENING)
+        for _ in range(36):
+            file.write(struct.pack("<II", 0x184D2A50, hole))
+            offsets.append(file.seek(hole, io.SEEK_CUR))
+            file.write(compress(RECORD))
+    found = read_archives_in_parts(spark, tmp_path).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert sorted((row.offset, row.payload) for row in found) == [(offset, b"hello") for offset in offsets]
+    assert offsets[-1] > 2**31 and len({row.task for row in found}) > 10
