@@ -54,7 +54,7 @@ def approved_mappings(mapping: DataFrame, categories: DataFrame) -> DataFrame:
 
 def map_items(cleaned_lines: DataFrame, mappings: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """One row per line and mapping of its name: unmapped lines vanish, and two mappings double a line."""
-    return join_lookup(cleaned_lines, mappings, "item_name", LINE_SALT, like=like)
+    return join_lookup(cleaned_lines, mappings, "item_name", LINE_SALT, like=like, many=True)
 
 
 def ingest(

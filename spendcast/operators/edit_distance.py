@@ -49,7 +49,7 @@ def near_names(suspects: DataFrame, known: DataFrame, crowded_from_pairs: int =
     placed = union_results(settled)
     partners = placed.where("is_known").selectExpr("bucket", "name AS known_name")
     return (
-        join_lookup(placed.where("NOT is_known"), partners, "bucket", ["name"])
+        join_lookup(placed.where("NOT is_known"), partners, "bucket", ["name"], many=True)
         .selectExpr("name", "known_name", f"levenshtein(name, known_name, {MOST_EDITS}) AS edits")
         .groupBy("name", "known_name")
         .agg(*named(distance="max(edits)"))

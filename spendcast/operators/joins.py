@@ -10,12 +10,18 @@ from pyspark.sql import functions as F
 
 from spendcast.functions.sql import identifier, identifiers, with_columns
 from spendcast.session import shuffle_partitions
-from spendcast.sources.staging import estimated_bytes, stage_and_measure
+from spendcast.sources.staging import decoded_bytes, estimated_bytes, stage_and_measure
 
 # The sample only decides which keys are salted; all rows are always joined.
 _HOT_KEY_SAMPLE = 0.02
 # Salts are hashed to partitions and collide there; many small ones even that out.
 _SALTS_PER_PARTITION = 8
+# Splitting a key's lookup rows repeats all its other rows, which pays only for parts of this size.
+_LOOKUP_ROWS_PER_PART = 10_000
+# Spark's broadcast limit is meant for compressed files. Decoded rows may take this many times as much.
+_DECODED_PER_STORED = 8
+# Lookups below this share of the limit are not worth a pass to measure them.
+_UNMEASURED_SHARE = 1 / 16
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,8 +32,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: str | Sequence[str],
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``, as stored and once decoded."""
+    return _checked_bytes(rows) <= _broadcast_limit(rows.sparkSession)
 
 
 def join_lookup(
@@ -37,6 +43,7 @@ def join_lookup(
     spread_by: Sequence[str],
     how: str = "inner",
     like: DataFrame | None = None,
+    many: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` on a null-safe ``key``; ``how`` is inner, left, semi or anti.
 
@@ -49,19 +56,28 @@ def join_lookup(
 
     Hot keys are found in a sample of the rows, or of the table ``like``. A stream cannot be sampled, so it
     needs ``like`` to be salted.
+
+    ``many`` says that one key may hold a large share of the lookup too. The lookup rows of such a key are
+    then split as well, and each part meets all rows of that key. Only inner joins allow it.
     """
-    if fits_broadcast(lookup):
+    if many and how != "inner":
+        raise ValueError("only an inner join can split its lookup")
+    size, limit = _checked_bytes(lookup), _broadcast_limit(rows.sparkSession)
+    if size <= limit:
         return join_null_safe(rows, F.broadcast(lookup), key, how)
+    hot = _hot_keys(rows if like is None else like, key)
+    crowded = many and _hot_keys(lookup, key, _LOOKUP_ROWS_PER_PART)
+    salts = []
+    if crowded:
+        lookup, rows = _split(lookup, rows, crowded, key, lookup.columns, "_part")
+        salts.append("_part")
+    if hot:
+        rows, lookup = _split(rows, lookup, hot, key, spread_by, "_salt")
+        salts.append("_salt")
     # If each task's share of the lookup is within the limit, a hash join spares the rows a sort.
-    spark = rows.sparkSession
-    hashable = estimated_bytes(lookup) <= _broadcast_limit(spark) * shuffle_partitions(spark)
-    keys = [key]
-    if hot := _hot_keys(rows if like is None else like, key):
-        spread = f"bigint(hash({identifiers(spread_by)})) + spark_partition_id()"
-        rows = _with_salt(rows, hot, key, f"pmod({spread}, coalesce(_salts, 1))")
-        lookup = _with_salt(lookup, hot, key, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-        keys.append("_salt")
-    return join_null_safe(rows, lookup.hint("shuffle_hash") if hashable else lookup, keys, how).drop("_salt")
+    if size <= limit * shuffle_partitions(rows.sparkSession):
+        lookup = lookup.hint("shuffle_hash")
+    return join_null_safe(rows, lookup, [key, *salts], how).drop(*salts)
 
 
 def union_results(frames: Iterable[DataFrame]) -> DataFrame:
@@ -73,7 +89,15 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
+def _checked_bytes(lookup: DataFrame) -> int:
+    """The planner's estimate, raised for a lookup that looks fit to broadcast only because it compresses well."""
+    stored, limit = estimated_bytes(lookup), _broadcast_limit(lookup.sparkSession)
+    if not limit * _UNMEASURED_SHARE < stored <= limit:
+        return stored
+    return max(stored, decoded_bytes(lookup) // _DECODED_PER_STORED)
+
+
+def _hot_keys(rows: DataFrame, key: str, rows_per_salt: int = 1) -> DataFrame | None:
     """The hash of every key that would fill over half a shuffle partition, and how many salts it needs.
 
     By that rule they number less than twice the partitions, whatever the rows are.
@@ -83,11 +107,23 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame | None:
     sample = rows.sample(_HOT_KEY_SAMPLE, seed=0).selectExpr(f"xxhash64({identifier(key)}) AS _hot_key")
     counts = sample.groupBy("_hot_key").count()
     fill = shuffle_partitions(rows.sparkSession) * F.col("count") / counts.agg(F.sum("count")).scalar()
-    hot = counts.where(fill > 0.5).select("_hot_key", F.ceil(_SALTS_PER_PARTITION * fill).alias("_salts"))
+    salts = F.ceil(F.least(_SALTS_PER_PARTITION * fill, F.col("count") / _HOT_KEY_SAMPLE / rows_per_salt))
+    hot = counts.where((fill > 0.5) & (salts > 1)).select("_hot_key", salts.alias("_salts"))
     hot, figures = stage_and_measure(hot, keys="count(*)")
     return hot if figures["keys"] else None
 
 
-def _with_salt(rows: DataFrame, hot: DataFrame, key: str, salt: str) -> DataFrame:
-    marked = rows.join(F.broadcast(hot), F.expr(f"xxhash64({identifier(key)}) = _hot_key"), "left")
-    return with_columns(marked, _salt=salt).drop("_hot_key", "_salts")
+def _split(
+    dealt: DataFrame, repeated: DataFrame, hot: DataFrame, key: str, spread_by: Sequence[str], salt: str
+) -> tuple[DataFrame, DataFrame]:
+    """Add the column ``salt`` to both sides: a row of a hot key gets one of its salts in one, and all in the other."""
+
+    def salted(rows: DataFrame, value: str) -> DataFrame:
+        marked = rows.join(F.broadcast(hot), F.expr(f"xxhash64({identifier(key)}) = _hot_key"), "left")
+        return with_columns(marked, **{salt: value}).drop("_hot_key", "_salts")
+
+    spread = f"bigint(hash({identifiers(spread_by)})) + spark_partition_id()"
+    return (
+        salted(dealt, f"pmod({spread}, coalesce(_salts, 1))"),
+        salted(repeated, "explode(sequence(0, coalesce(_salts, 1) - 1))"),
+    )

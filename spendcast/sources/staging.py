@@ -16,7 +16,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from spendcast.functions.sql import named
+from spendcast.functions.sql import identifier, named
 from spendcast.session import setting
 from spendcast.sources.filesystem import Location
 
@@ -95,6 +95,15 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def decoded_bytes(rows: DataFrame) -> int:
+    """About what the rows take in memory, by a pass over them: a word for each cell, and its content if that varies."""
+    cells = [f"{8 * len(rows.columns)}L"]
+    for name, kind in rows.dtypes:
+        if kind.startswith(("string", "binary", "array", "map", "struct")):
+            cells.append(f"coalesce(octet_length(string({identifier(name)})), 0)")
+    return rows.selectExpr(f"coalesce(sum({' + '.join(cells)}), 0)").first()[0]
+
+
 def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:
     """A number of tasks for work that adaptive execution cannot size: one per core, or more for more data."""
     return max(estimated_bytes(rows) // bytes_per_task, rows.sparkSession.sparkContext.defaultParallelism)

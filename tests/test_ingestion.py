@@ -10,12 +10,13 @@ import pytest
 
 from spendcast import schema
 from spendcast.operators.curation import ingest
-from spendcast.operators.joins import _hot_keys, join_lookup, join_null_safe
+from spendcast.operators.joins import _hot_keys, fits_broadcast, join_lookup, join_null_safe
 from spendcast.plans.audits import repeated_lines
 from spendcast.plans.features import prepare_features
 from spendcast.plans.ingestion import curate_purchases, quarantine_bad_lines, run_ingestion
 from spendcast.plans.inputs import Purchases, purchase_paths
 from spendcast.sources.sinks import read_written_csv, write_csv
+from spendcast.sources.staging import estimated_bytes, stage
 from spendcast.sources.tables import InputError, read_table, scan_csv
 from spendcast.streaming.spend import stream_month_close
 from tests.support import assert_same_table, csv_bytes, frame, line, mapped, read_rows, rows_of, write_purchases
@@ -185,3 +186,33 @@ def test_hundreds_of_hot_keys_are_all_salted(spark):
     rows = session.range(2_000_000).selectExpr("id % 200 AS key")
     salts = [row["_salts"] for row in _hot_keys(rows, "key").collect()]
     assert len(salts) == 200 and min(salts) >= 40
+
+
+def test_a_key_that_is_hot_on_both_sides_gives_each_pair_once(shuffling_spark):
+    rows = shuffling_spark.range(600).selectExpr("IF(id % 3 = 0, NULL, id) AS key", "id AS row_no")
+    lookup = shuffling_spark.range(60_000).selectExpr("IF(id % 2 = 0, NULL, id) AS key", "id AS match_no")
+    joined = join_lookup(rows, lookup, "key", ["row_no"], many=True)
+    totals = ("count(*)", "sum(hash(key, row_no, match_no))")
+    assert joined.selectExpr(*totals).first() == join_null_safe(rows, lookup, "key").selectExpr(*totals).first()
+    assert joined.columns == ["key", "row_no", "match_no"]
+
+
+def test_the_many_matches_of_one_row_are_shared_among_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    row, lookup = session.range(1).toDF("key"), session.range(400_000).selectExpr("0L AS key", "id")
+    joined = join_lookup(row, lookup, "key", ["key"], many=True)
+    loads = [count for _, count in joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(loads) == 400_000 and max(loads) < 400_000 / 3
+
+
+def test_a_lookup_that_is_small_only_when_compressed_is_not_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100k")
+    keys = session.range(5000).selectExpr("xxhash64(id) AS key")
+    slim, bulky = (stage(keys.selectExpr("key", f"repeat('x', {width}) AS note")) for width in (1, 1000))
+    assert estimated_bytes(bulky) < 100_000 and fits_broadcast(slim) and not fits_broadcast(bulky)
+    joined = join_lookup(keys, bulky, "key", ["key"], "left")
+    assert "ShuffledHashJoin" in joined._jdf.queryExecution().executedPlan().toString()
+    assert joined.where("note IS NOT NULL").count() == 5000
