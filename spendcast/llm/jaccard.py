@@ -34,6 +34,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from spendcast.functions.sql import named, with_columns
 from spendcast.llm.batches import offsets_of, ranges, run_hashes, split_words, unpack
+from spendcast.llm.columns import restore, set_aside
 from spendcast.llm.corpus_counts import BLOCK_BYTES, CountLookup, map_with_counts
 from spendcast.llm.sparse_product import lowest_connected, overlap_counts
 from spendcast.operators.graphs import connected_groups
@@ -113,10 +114,19 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     """Keep the document with the smallest id of every group, with all its columns.
 
     Of rows with the same id and text, one stays. Rows without an id cannot be told apart and all stay.
+    Only the ids that go or are repeated are looked up, and only the texts of repeated ids are compared.
     """
     groups = similar_groups(docs.where("doc_id IS NOT NULL"), join, count_links=False)
-    firsts = docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "semi")
-    return docs.where("doc_id IS NULL").unionByName(firsts.dropDuplicates(["doc_id", "text"]))
+    by_id = groups.groupBy("doc_id").agg(*named(stays="bool_or(doc_id = component_id)", uses="count(*)"))
+    affected, figures = stage_and_measure(by_id.where("NOT stays OR uses > 1"), repeated="count_if(stays)")
+
+    def matching(ids: DataFrame, how: str) -> DataFrame:
+        return restore(join_lookup(set_aside(docs, doc_id="doc_id"), ids.select("doc_id"), "doc_id", ["doc_id"], how))
+
+    untouched = matching(affected, "anti")
+    if not figures["repeated"]:
+        return untouched
+    return untouched.union(matching(affected.where("stays"), "semi").dropDuplicates(["doc_id", "text"]))
 
 
 def _shingle_sets(texts: pa.ChunkedArray, width: int) -> list[np.ndarray]:

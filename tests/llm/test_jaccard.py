@@ -126,6 +126,20 @@ def test_dropping_takes_a_linear_number_of_tiles_and_keeps_one_of_each_group(spa
     assert 0 < sum(tile_counts) < 640 / 16
 
 
+def test_dropping_leaves_the_kept_texts_where_they_are(spark):
+    kept = drop_near_duplicates(documents(spark, [(1, "one text"), (2, "One  text"), (3, "other"), (None, "other")]))
+    assert Counter(row.doc_id for row in kept.collect()) == Counter([1, 3, None])
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_dropping_gives_the_same_rows_without_broadcasting(shuffling_spark):
+    rows = [(1, "one text"), (2, "One  text"), (4, "alone"), *[(3, "repeated")] * 300, *[(None, "no id")] * 300]
+    docs = with_clashing_columns(documents(shuffling_spark, rows), "stays")
+    kept = drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert Counter(row.doc_id for row in kept.collect()) == {1: 1, 3: 1, 4: 1, None: 300}
+
+
 def test_the_job_equals_all_pairs_on_the_sample_corpus(spark, sample_dir):
     found = jobs.group_similar_documents(spark, sample_dir).collect()
     assert Counter(map(tuple, found)) == all_pairs(stored_rows(sample_dir, "documents", "doc_id", "text"))
