@@ -8,15 +8,20 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
+
+from spendcast.session import setting
 
 # Working arrays take some tens of bytes for each byte of text.
 _SLICE_BYTES = 1 << 20
+_BATCH_BYTES = 3 << 20
 _HASH_BASE = 0x9E3779B97F4A7C15
 
 
@@ -54,6 +59,17 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     return itertools.starmap(slice, itertools.pairwise(run_offsets(marks).tolist()))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager:
+    """Have the jobs of a block send Python small batches, as each is held several times over outside the heap."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Give back what Arrow and NumPy have freed. A worker outlives its task, and would hold on to its peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def offsets_of(sizes: np.ndarray | list[int]) -> np.ndarray:
     """The offsets of rows that have these sizes."""
     return np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))

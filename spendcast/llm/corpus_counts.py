@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from spendcast.llm.batches import offsets_of, pack, run_offsets, unpack
+from spendcast.llm.batches import offsets_of, pack, release_memory, run_offsets, unpack
 from spendcast.llm.columns import TEXT
 from spendcast.sources.staging import stage_and_release
 
@@ -56,6 +56,7 @@ def map_with_counts(
 
     def count_block(block):
         slots, counts = np.unique(slots_of(keys_of(block)), return_counts=True)
+        release_memory()
         offsets = run_offsets(slots >> 32)
         owners = np.full(len(offsets) - 1, block["block"][0].as_py())
         return _cells(owners, (slots[offsets[:-1]] >> 32).astype(np.int64), slots, counts, offsets)
@@ -72,7 +73,9 @@ def map_with_counts(
             places = np.searchsorted(shared, slots)
             return np.where(shared[places] == slots, totals[places], 1)
 
-        return finish(block, counts)
+        finished = finish(block, counts)
+        release_memory()
+        return finished
 
     cell = "block BIGINT, bucket BIGINT, tags BINARY, counts BINARY"
     counted = dealt.groupBy("block").applyInArrow(count_block, cell)

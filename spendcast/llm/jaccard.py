@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spendcast.functions.sql import named, with_columns
-from spendcast.llm.batches import offsets_of, ranges, run_hashes, split_words, unpack
+from spendcast.llm.batches import offsets_of, ranges, release_memory, run_hashes, small_batches, split_words, unpack
 from spendcast.llm.columns import restore, set_aside
 from spendcast.llm.corpus_counts import BLOCK_BYTES, CountLookup, map_with_counts
 from spendcast.llm.sparse_product import lowest_connected, overlap_counts
@@ -316,8 +316,10 @@ def _multiply(blocks: DataFrame, tiles: DataFrame, join: JaccardJoin) -> DataFra
         for batch in batches:
             if found := [_tile_edges(join, *sides) for sides in zip(batch["rows"], batch["other_rows"])]:
                 yield pa.concat_batches(found)
+            release_memory()
 
-    return stage_and_release(work.mapInArrow(multiply, "source STRING, target STRING, links BIGINT"))
+    with small_batches(work.sparkSession):
+        return stage_and_release(work.mapInArrow(multiply, "source STRING, target STRING, links BIGINT"))
 
 
 def _tile_edges(join: JaccardJoin, block: pa.ListScalar, other_block: pa.ListScalar) -> pa.RecordBatch:

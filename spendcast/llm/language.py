@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions.sql import named
-from spendcast.llm.batches import offsets_of, row_numbers, split_words, text_slices
+from spendcast.llm.batches import offsets_of, release_memory, row_numbers, small_batches, split_words, text_slices
 from spendcast.llm.columns import restore, set_aside
 
 UNDETERMINED = "und"
@@ -71,11 +71,13 @@ def fit_languages(labelled: DataFrame, model_cells: int = MODEL_CELLS) -> Langua
                     buckets, owners = _letter_grams(words.vocabulary, bits)
                     uses = np.tile(np.bincount(words.codes)[owners], _LONGEST_GRAM)
                     counts[languages.index(language.as_py())] += np.bincount(buckets.ravel(), uses, 1 << bits)
+            release_memory()
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "uses": counts.ravel()[cells]})
 
     totals = labelled.mapInArrow(count, "cell BIGINT, uses DOUBLE").groupBy("cell").agg(*named(uses="sum(uses)"))
-    totals = totals.toArrow()
+    with small_batches(labelled.sparkSession):
+        totals = totals.toArrow()
     counts = np.zeros((len(languages), 1 << bits))
     counts.flat[totals["cell"].to_numpy()] = totals["uses"].to_numpy()
     lettered = counts.any(axis=1)
@@ -100,7 +102,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = P
 
     @F.arrow_udf(_MIXTURE)
     def mixtures(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_mixtures(texts[part], *shipped.value, penalty) for part in text_slices(texts)])
+        found = [_mixtures(texts[part], *shipped.value, penalty) for part in text_slices(texts)]
+        release_memory()
+        return pa.concat_arrays(found)
 
     inferred = set_aside(docs).withColumn("mixture", mixtures(F.expr("string(original.text)")))
     return restore(inferred, **{name: f"mixture.{name}" for name in ("lang_pred", "score", "languages", "shares")})

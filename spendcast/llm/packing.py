@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from spendcast.functions.sql import with_columns
-from spendcast.llm.batches import offsets_of, pack, ranges, row_numbers, text_slices
+from spendcast.llm.batches import offsets_of, pack, ranges, release_memory, row_numbers, small_batches, text_slices
 from spendcast.llm.columns import restore, set_aside
 from spendcast.llm.tokens import ship_tokenizer
 from spendcast.sources.staging import stage_and_measure, tasks_for
@@ -58,6 +58,9 @@ def cut_pieces(
                         "token_ids": pack(np.insert(ids, offsets[1:], end_id), offsets_of(lengths)),
                     }
                 )
+            release_memory()
+        del encoder
+        release_memory()
 
     tasks = min(tasks_for(docs, _BYTES_PER_ENCODER), 2**31 - 1)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text").coalesce(tasks)
@@ -72,7 +75,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int =
     Equal lengths are taken in order of id and piece. Repeated rows are each placed.
     """
     numbered = set_aside(pieces, serial="monotonically_increasing_id()")
-    stored, figures = stage_and_measure(numbered, pieces="count(*)", longest="max(original.length)")
+    with small_batches(pieces.sparkSession):
+        stored, figures = stage_and_measure(numbered, pieces="count(*)", longest="max(original.length)")
     if (figures["longest"] or 0) > capacity:
         raise ValueError(f"a piece of {figures['longest']} tokens does not fit a sequence of {capacity}")
     shards = figures["pieces"] // shard_pieces + 1

@@ -10,15 +10,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from spendcast.llm.batches import split_words, unpack
+from spendcast.llm.batches import release_memory, split_words, unpack
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 TOKEN_ID = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_BYTES = 16 << 20
+_MEMORY_SLOTS = 1 << 21
 _WORDS_PER_CALL = 256
 _SEPARATOR = "~"
 _CLOSING_MARKS = ".,!?;:"
@@ -37,6 +39,36 @@ def ship_tokenizer(spark: SparkSession, path: str | None = None) -> Callable[[],
     return lambda: Encoder(definition.value)
 
 
+class WordMemory:
+    """The ids of words met before, in flat arrays that take a quarter of the room of a dictionary.
+
+    A word is kept if the slot of its hash is free. Frequent words come early, so none has to make room.
+    """
+
+    def __init__(self, slots: int = _MEMORY_SLOTS):
+        self._places = np.zeros(slots, np.int32)
+        self._words, self._ids = pa.nulls(1, pa.string()), pa.nulls(1, pa.binary())
+
+    def recall(self, words: list[str]) -> list[bytes | None]:
+        """The ids of each word, or None if it is not kept."""
+        places = self._places[self._slots_of(words)]
+        kept = pc.equal(self._words.take(places), pa.array(words, pa.string()))
+        return self._ids.take(pc.if_else(kept, places, 0)).to_numpy(zero_copy_only=False).tolist()
+
+    def add(self, learned: dict[str, bytes]) -> None:
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            return
+        words, ids = list(learned), list(learned.values())
+        slots = self._slots_of(words)
+        free = self._places[slots] == 0
+        self._places[slots[free]] = len(self._words) + np.arange(free.sum())
+        self._words = pa.concat_arrays([self._words, pa.array(words, pa.string()).filter(free)])
+        self._ids = pa.concat_arrays([self._ids, pa.array(ids, pa.binary()).filter(free)])
+
+    def _slots_of(self, words: list[str]) -> np.ndarray:
+        return np.fromiter(map(hash, words), np.int64, len(words)) % len(self._places)
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives without added special tokens, padding or truncation.
 
@@ -49,10 +81,11 @@ class Encoder:
     def __init__(self, definition: str):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        release_memory()
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._memory = WordMemory()
         whole, separator, *words = self._encode_each([_SPACING_PROBE, _SEPARATOR, *_SPACING_PROBE.split()])
         self._separator = np.frombuffer(separator, TOKEN_ID)
         self._by_word = whole == b"".join(words) and len(self._separator) == 1
@@ -76,37 +109,36 @@ class Encoder:
 
     def _model_takes_plain_words(self) -> bool:
         added = (token.content.rstrip(_CLOSING_MARKS) for token in self._tokenizer.get_added_tokens_decoder().values())
-        agrees = list(map(self._encode_plain, _PLAIN_PROBES)) == self._encode_each(_PLAIN_PROBES)
-        self._known.clear()
-        return agrees and all(stem and not stem.isalpha() for stem in added)
+        direct = [self._encode_plain(stem) + mark for stem, mark in map(self._stem_and_mark, _PLAIN_PROBES)]
+        return direct == self._encode_each(_PLAIN_PROBES) and all(stem and not stem.isalpha() for stem in added)
 
     def _look_up(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        if self._by_model:
-            found = [self._encode_plain(word) if ids is None else ids for word, ids in zip(words, found)]
-        for places in itertools.batched([place for place, ids in enumerate(found) if ids is None], _WORDS_PER_CALL):
-            new_words = [words[place] for place in places]
-            encoded = self._encode_words(new_words)
-            for place, ids in zip(places, encoded):
-                found[place] = ids
-            # Frequent words come early, so a full memory need not make room.
-            if len(self._known) < _REMEMBERED_WORDS:
-                self._known.update(zip(new_words, encoded))
+        found = self._memory.recall(words)
+        places = [place for place, ids in enumerate(found) if ids is None]
+        parted = [self._stem_and_mark(words[place]) if self._by_model else (words[place], b"") for place in places]
+        stems = list(dict(parted))
+        known = dict(zip(stems, self._memory.recall(stems)))
+        known |= self._learn([stem for stem, ids in known.items() if ids is None])
+        for place, (stem, mark) in zip(places, parted):
+            found[place] = known[stem] + mark
         return found
 
-    def _encode_plain(self, word: str) -> bytes | None:
-        """The ids of a word of Latin-1 letters and at most one closing mark; None for any other word."""
+    def _learn(self, stems: list[str]) -> dict[str, bytes]:
+        learned = {stem: self._encode_plain(stem) for stem in stems if self._by_model and not stem.lstrip(_LETTERS)}
+        for others in itertools.batched([stem for stem in stems if stem not in learned], _WORDS_PER_CALL):
+            learned.update(zip(others, self._encode_words(list(others))))
+        self._memory.add(learned)
+        return learned
+
+    def _stem_and_mark(self, word: str) -> tuple[str, bytes]:
+        """A word of Latin-1 letters in lower case, and the ids of its closing mark. Any other word stays whole."""
         mark = self._marks.get(word[-1], b"")
         stem = word[:-1] if mark else word
-        if not stem or stem.lstrip(_LETTERS):
-            return None
-        stem = stem.lower()
-        if (ids := self._known.get(stem)) is None:
-            tokens = self._tokenize(stem if stem.isascii() else stem.translate(self._spellings))
-            ids = array(TOKEN_ID.char, [token.id for token in tokens]).tobytes()
-            if len(self._known) < _REMEMBERED_WORDS:
-                self._known[stem] = ids
-        return ids + mark
+        return (word, b"") if not stem or stem.lstrip(_LETTERS) else (stem.lower(), mark)
+
+    def _encode_plain(self, stem: str) -> bytes:
+        tokens = self._tokenize(stem if stem.isascii() else stem.translate(self._spellings))
+        return array(TOKEN_ID.char, [token.id for token in tokens]).tobytes()
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """One call for many words is twice as fast, provided that none of them gives the separator's id."""

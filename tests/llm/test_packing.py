@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from spendcast.llm import jobs
 from spendcast.llm.packing import cut_pieces, pack_pieces, place_items
-from spendcast.llm.tokens import DEFAULT_VOCABULARY, Encoder
+from spendcast.llm.tokens import DEFAULT_VOCABULARY, Encoder, WordMemory
 from tests.llm.support import ODD_TEXTS, documents, prose, stored_rows, with_clashing_columns
 
 
@@ -112,3 +112,12 @@ def test_no_documents_give_no_pieces_and_long_pieces_are_refused(spark):
     assert pack_pieces(cut_pieces(documents(spark, []))).collect() == []
     with pytest.raises(ValueError, match="does not fit"):
         pack_pieces(spark.sql("SELECT 1 AS doc_id, 0 AS piece, 9 AS length"), capacity=8)
+
+
+def test_words_that_share_a_slot_are_never_taken_for_each_other():
+    memory, learned = WordMemory(slots=8), {f"wört{number}": b"%d" % number for number in range(200)}
+    assert memory.recall([]) == [] and memory.recall(["wört0"]) == [None]
+    for portion in ({}, dict(list(learned.items())[:3]), learned):
+        memory.add(portion)
+    recalled = {word: ids for word, ids in zip(learned, memory.recall(list(learned))) if ids is not None}
+    assert len(recalled) == 8 and recalled.items() <= learned.items()
