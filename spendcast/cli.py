@@ -10,8 +10,8 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from spendcast.catalog import JOBS
+from spendcast.schema import InputError
 from spendcast.session import cluster_session, local_session
-from spendcast.sources.tables import InputError
 
 # How a job parameter of each annotated type is read. Others, such as models, are for Python callers.
 _OPTION_TYPES = {

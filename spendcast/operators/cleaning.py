@@ -10,6 +10,7 @@ from spendcast.functions.dates import parse_date
 from spendcast.functions.sql import identifier, literal, named
 from spendcast.functions.text import id_as_string, is_blank, lower_name, strip
 from spendcast.operators.joins import join_lookup
+from spendcast.sources.sizes import no_larger_than
 
 ACTIVE_FLAG = "0"
 IS_ACTIVE = f"remove_flag = {literal(ACTIVE_FLAG)}"
@@ -74,7 +75,7 @@ def correct_values(cleaned_lines: DataFrame, fixes: DataFrame, column: str = "it
     """Replace whole values that are known misspellings, once, and flag those lines as ``corrected``."""
     lookup = rename_project(usable_fixes(fixes), {"wrong_name": column, "right_name": "_right_name"})
     fixed = f"coalesce(_right_name, {identifier(column)}) AS {identifier(column)}"
-    return join_lookup(cleaned_lines, lookup, column, LINE_SALT, "left").selectExpr(
+    return join_lookup(cleaned_lines, no_larger_than(lookup, fixes), column, LINE_SALT, "left").selectExpr(
         *(fixed if name == column else identifier(name) for name in cleaned_lines.columns),
         "_right_name IS NOT NULL AS corrected",
     )

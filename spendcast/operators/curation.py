@@ -15,6 +15,7 @@ from spendcast.operators.cleaning import (
 )
 from spendcast.operators.joins import join_lookup
 from spendcast.schema import STANDARD_COLUMNS
+from spendcast.sources.sizes import no_larger_than
 
 
 def filter_active_mappings(cleaned_mapping: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def active_mappings(mapping: DataFrame) -> DataFrame:
 def approved_ids(categories: DataFrame) -> DataFrame:
     """The distinct ids of a raw category list, as ``category_id_standard``. A null id approves nothing."""
     ids = clean_categories(categories).where("category_id IS NOT NULL")
-    return ids.selectExpr("category_id AS category_id_standard").distinct()
+    return no_larger_than(ids.selectExpr("category_id AS category_id_standard").distinct(), categories)
 
 
 def filter_categories(mappings: DataFrame, ids: DataFrame) -> DataFrame:
@@ -40,8 +41,8 @@ def filter_categories(mappings: DataFrame, ids: DataFrame) -> DataFrame:
 
 def mark_approved(mappings: DataFrame, ids: DataFrame) -> DataFrame:
     """Add ``approved``: whether the mapping's standard category id is among ``ids``."""
-    marked = join_lookup(mappings, with_columns(ids, approved="true"), "category_id_standard", ["item_name"], "left")
-    return marked.fillna(False, "approved")
+    marks = no_larger_than(with_columns(ids, approved="true"), ids)
+    return join_lookup(mappings, marks, "category_id_standard", ["item_name"], "left").fillna(False, "approved")
 
 
 def approved_mappings(mapping: DataFrame, categories: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def approved_mappings(mapping: DataFrame, categories: DataFrame) -> DataFrame:
 
     Filtering the mapping instead of the mapped lines leaves a single join on the large side.
     """
-    return filter_categories(active_mappings(mapping), approved_ids(categories))
+    return no_larger_than(filter_categories(active_mappings(mapping), approved_ids(categories)), mapping)
 
 
 def map_items(cleaned_lines: DataFrame, mappings: DataFrame, like: DataFrame | None = None) -> DataFrame:

@@ -5,12 +5,13 @@ from __future__ import annotations
 import functools
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions.sql import identifier, identifiers, with_columns
 from spendcast.session import shuffle_partitions
-from spendcast.sources.staging import decoded_bytes, estimated_bytes, stage_and_measure
+from spendcast.sources.sizes import broadcast_limit, decoded_bytes
+from spendcast.sources.staging import stage_and_measure
 
 # The sample only decides which keys are salted; all rows are always joined.
 _HOT_KEY_SAMPLE = 0.02
@@ -18,10 +19,6 @@ _HOT_KEY_SAMPLE = 0.02
 _SALTS_PER_PARTITION = 8
 # Splitting a key's lookup rows repeats all its other rows, which pays only for parts of this size.
 _LOOKUP_ROWS_PER_PART = 10_000
-# Spark's broadcast limit is meant for compressed files. Decoded rows may take this many times as much.
-_DECODED_PER_STORED = 8
-# Lookups below this share of the limit are not worth a pass to measure them.
-_UNMEASURED_SHARE = 1 / 16
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -32,8 +29,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: str | Sequence[str],
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``, as stored and once decoded."""
-    return _checked_bytes(rows) <= _broadcast_limit(rows.sparkSession)
+    """Whether the decoded rows are within what ``spark.sql.autoBroadcastJoinThreshold`` allows."""
+    return decoded_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def join_lookup(
@@ -47,8 +44,8 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``lookup`` on a null-safe ``key``; ``how`` is inner, left, semi or anti.
 
-    A lookup within the session's broadcast limit is broadcast, and the rows stay where they are.
-    Beyond it both sides are shuffled. The rows of each hot key are then salted over as many tasks as
+    A lookup whose decoded size is within the broadcast limit is broadcast, and the rows stay where they
+    are. Beyond it both sides are shuffled. The rows of each hot key are then salted over as many tasks as
     their share calls for, and only the lookup rows of those keys are repeated.
 
     The salt comes from the ``spread_by`` columns and, to part even exact copies, the input partition.
@@ -62,7 +59,7 @@ def join_lookup(
     """
     if many and how != "inner":
         raise ValueError("only an inner join can split its lookup")
-    size, limit = _checked_bytes(lookup), _broadcast_limit(rows.sparkSession)
+    size, limit = decoded_bytes(lookup), broadcast_limit(rows.sparkSession)
     if size <= limit:
         return join_null_safe(rows, F.broadcast(lookup), key, how)
     hot = _hot_keys(rows if like is None else like, key)
@@ -74,10 +71,10 @@ def join_lookup(
     if hot:
         rows, lookup = _split(rows, lookup, hot, key, spread_by, "_salt")
         salts.append("_salt")
-    # If each task's share of the lookup is within the limit, a hash join spares the rows a sort.
-    if size <= limit * shuffle_partitions(rows.sparkSession):
-        lookup = lookup.hint("shuffle_hash")
-    return join_null_safe(rows, lookup, [key, *salts], how).drop(*salts)
+    # If each task's share of the lookup is within the limit, a hash join spares the rows a sort. Without
+    # either hint, Spark would go by the stored size and might broadcast after all.
+    strategy = "shuffle_hash" if size <= limit * shuffle_partitions(rows.sparkSession) else "merge"
+    return join_null_safe(rows, lookup.hint(strategy), [key, *salts], how).drop(*salts)
 
 
 def union_results(frames: Iterable[DataFrame]) -> DataFrame:
@@ -85,18 +82,6 @@ def union_results(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(DataFrame.unionByName, frames)
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _checked_bytes(lookup: DataFrame) -> int:
-    """The planner's estimate, raised for a lookup that looks fit to broadcast only because it compresses well."""
-    stored, limit = estimated_bytes(lookup), _broadcast_limit(lookup.sparkSession)
-    if not limit * _UNMEASURED_SHARE < stored <= limit:
-        return stored
-    return max(stored, decoded_bytes(lookup) // _DECODED_PER_STORED)
-
-
 def _hot_keys(rows: DataFrame, key: str, rows_per_salt: int = 1) -> DataFrame | None:
     """The hash of every key that would fill over half a shuffle partition, and how many salts it needs.
 

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from spendcast.functions.series_ids import UNIQUE_ID
 from spendcast.functions.sql import named, with_columns
 from spendcast.schema import SERIES
-from spendcast.sources.staging import checkpoint, stage, tasks_for
+from spendcast.sources.sizes import tasks_for
+from spendcast.sources.staging import checkpoint, stage
 
-# monotonically_increasing_id() counts the rows of a partition in its low 33 bits.
-_ROW_IN_PARTITION = f"(monotonically_increasing_id() & {2**33 - 1})"
+# monotonically_increasing_id() counts the rows of a partition in its low bits, and has the partition above.
+RANGE_BITS = 33
 # Part files are numbered with five digits; beyond that, their names no longer sort in order.
 _MOST_ORDERED_FILES = 100_000
 # Stored series grow about fortyfold when they are written out week by week.
@@ -52,8 +53,17 @@ def number_rows(stored: DataFrame, order: Sequence[str], name: str) -> DataFrame
     return with_columns(ranges, **{name: _position(ranges, "1")})
 
 
+def range_starts(rows: DataFrame, range_no: str, rows_from_each: str = "1") -> tuple[int, ...]:
+    """How many rows lie before each of the ranges that the SQL ``range_no`` tells apart."""
+    sizes = dict(rows.groupBy(*named(range_no=range_no)).agg(*named(rows=f"sum({rows_from_each})")).collect())
+    return tuple(itertools.accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
+
+
+def position_of(serial: str, starts: Sequence[int]) -> str:
+    """The place among all rows of the one that was given this ``monotonically_increasing_id()`` in sorted ranges."""
+    start = f"array({', '.join(f'{start}L' for start in starts)})[int(shiftright({serial}, {RANGE_BITS}))]"
+    return f"({start} + ({serial} & {2**RANGE_BITS - 1}))"
+
+
 def _position(ranges: DataFrame, rows_from_each: str) -> str:
-    by_partition = ranges.groupBy(*named(part="spark_partition_id()"))
-    sizes = dict(by_partition.agg(*named(rows=f"sum({rows_from_each})")).collect())
-    starts = itertools.accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
-    return f"array({', '.join(f'{start}L' for start in starts)})[spark_partition_id()] + {_ROW_IN_PARTITION}"
+    return position_of("monotonically_increasing_id()", range_starts(ranges, "spark_partition_id()", rows_from_each))

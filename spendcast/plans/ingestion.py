@@ -12,17 +12,20 @@ from spendcast.operators.curation import (
     map_items,
     mark_approved,
 )
-from spendcast.operators.joins import fits_broadcast
+from spendcast.operators.joins import fits_broadcast, union_results
 from spendcast.plans.inputs import Purchases, purchase_paths
 from spendcast.schema import (
     APPROVED_CATEGORIES,
     CURATED_DDL,
+    HISTORY_EXPORT,
     ITEM_MAPPING,
     LINE_COLUMNS,
     NAME_FIXES,
     PURCHASE_LINES,
 )
-from spendcast.sources.sinks import read_written_csv, write_csv, write_table
+from spendcast.sources.filesystem import Location
+from spendcast.sources.listing import Listing
+from spendcast.sources.sinks import read_written_csv, write_csv, write_rejected, write_table
 from spendcast.sources.staging import output_folder, stage
 from spendcast.sources.tables import load_table
 
@@ -30,9 +33,23 @@ from spendcast.sources.tables import load_table
 def run_ingestion(
     spark: SparkSession, lines_path: str, mapping_path: str, categories_path: str, output_dir: str
 ) -> str:
-    """Curate Parquet or CSV inputs, write them as the CSV folder ``curated``, and return its path."""
-    curated = Purchases.read(spark, lines_path, mapping_path, categories_path).curated()
-    return write_csv(curated, f"{output_dir}/curated")
+    """Curate Parquet or CSV inputs, write them as the CSV folder ``curated``, and return its path.
+
+    Any file of an input folder that was not read is listed in ``unread_files`` with the reason.
+    """
+    raw = Purchases.read(spark, lines_path, mapping_path, categories_path)
+    path = write_csv(raw.curated(), f"{output_dir}/curated")
+    scans = {lines_path: raw.lines, mapping_path: raw.mapping, categories_path: raw.categories}
+    _report_unread(spark, scans, f"{output_dir}/unread_files")
+    return path
+
+
+def _report_unread(spark: SparkSession, scans: dict[str, DataFrame], report_path: str) -> None:
+    unread = list(filter(None, (Listing(spark, path).passed_over(scan) for path, scan in scans.items())))
+    # An earlier run's list must not outlive the files in it.
+    if unread or Location(spark, report_path).exists():
+        none = spark.createDataFrame([], "file_path STRING, modified_at TIMESTAMP_NTZ, reason STRING")
+        write_rejected(union_results(unread or [none]), report_path, "unread input files")
 
 
 def curate_purchases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,6 +63,15 @@ def curate_purchases(spark: SparkSession, data_dir: str, output_dir: str | None
     return read_written_csv(spark, path, CURATED_DDL)
 
 
+def read_history_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the whole purchase history from ``history_export``, one Latin-1 CSV file of any size.
+
+    Many tasks share the file, although its cells hold quoted line breaks as well as bare inch marks. Text comes
+    as written, and missing markers become null.
+    """
+    return load_table(spark, data_dir, HISTORY_EXPORT).select(*LINE_COLUMNS)
+
+
 def active_item_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the distinct item mappings in force, marking those in an approved category."""
     mappings = active_mappings(load_table(spark, data_dir, ITEM_MAPPING))

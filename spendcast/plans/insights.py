@@ -15,9 +15,8 @@ from spendcast.operators.curation import ingest
 from spendcast.operators.panels import panel_length, resample
 from spendcast.operators.series import MIN_DAYS, STALE_MONTHS, date_lines, is_forecastable, series_profile, with_cutoff
 from spendcast.plans.inputs import Purchases
-from spendcast.schema import LINE_AMOUNT, SERIES
+from spendcast.schema import LINE_AMOUNT, SERIES, InputError
 from spendcast.sources.staging import stage, stage_and_measure
-from spendcast.sources.tables import InputError
 
 # The limits of Syntetos, Boylan and Croston, "On the categorization of demand patterns" (2005).
 INTERMITTENT_FROM_INTERVAL = 1.32

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 # One spend series is one combination of these four names.
 SERIES = ("property_name", "cost_center_name", "category_standard", "item_name_standard")
@@ -13,6 +13,10 @@ LINE_AMOUNT = "DECIMAL(18,2)"
 TOTAL_AMOUNT = "DECIMAL(38,2)"
 
 
+class InputError(ValueError):
+    """An input is absent, is cut off or lacks a column that the job needs."""
+
+
 @dataclass(frozen=True)
 class Table:
     """An input table: its typed columns and how it looks when it is delivered as CSV or in a workbook."""
@@ -68,6 +72,9 @@ PURCHASE_LINES = Table(
     optional=("exported_at",),
 )
 
+# All purchase lines so far in one export, under the same headers.
+HISTORY_EXPORT = replace(PURCHASE_LINES, name="history_export")
+
 ITEM_MAPPING = Table(
     "item_mapping",
     types={
@@ -104,6 +111,9 @@ EXAM_SCORES = ("writing_score", "reading_score")
 EXAM_LEVELS = ("gender", "race_ethnicity", "parental_level_of_education", "lunch", "test_preparation_course")
 EXAM_TARGET = "math_score"
 
+# The names of a curated line that become features, in feature order.
+PURCHASE_LEVELS = (*SERIES, "item_name")
+
 
 def feature_table(name: str, numeric: Sequence[str], categorical: Sequence[str], target: str | None) -> Table:
     """The layout of a table of records to learn from."""

@@ -7,17 +7,14 @@ and types are then ordinary column expressions.
 
 from __future__ import annotations
 
-import codecs
 import csv
 import functools
 import gzip
 import io
 import itertools
-import operator
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -25,9 +22,9 @@ from spendcast.functions.arrays import let
 from spendcast.functions.sql import identifiers, literal, literals
 from spendcast.functions.text import null_if_missing, parse_number
 from spendcast.schema import Table
+from spendcast.sources.csv_splits import LONGEST_CELL
 
 _BLOCK_RECORDS = 10_000
-_LONGEST_CELL = 2**31 - 1
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 
 _BLOCK = pa.schema(
@@ -54,8 +51,8 @@ def typed_cell(cell: str, kind: str) -> str:
 def cell_blocks(files: DataFrame, encoding: str, headers_only: bool = False) -> DataFrame:
     """Cut files into blocks of records; every file gives at least the block numbered 0.
 
-    ``cells`` maps each header name to its column of raw cells, and is empty for a file without a
-    header. ``ragged_count`` counts the records that are shorter or longer than the header.
+    ``cells`` maps each header name to its column of raw cells. It is empty for a file without a header, and
+    null for one without content. ``ragged_count`` counts the records that are shorter or longer than the header.
     """
     decode = functools.partial(_decode_batches, encoding=encoding, headers_only=headers_only)
     schema = from_arrow_schema(_BLOCK, prefer_timestamp_ntz=True)
@@ -63,9 +60,10 @@ def cell_blocks(files: DataFrame, encoding: str, headers_only: bool = False) ->
 
 
 def with_file_status(blocks: DataFrame, table: Table) -> DataFrame:
-    """Add ``status`` (``ok``, ``empty`` or ``missing_header``) and the ``missing_headers``."""
+    """Add ``status`` (``ok``, ``skipped``, ``empty`` or ``missing_header``) and the ``missing_headers``."""
     missing = f"array_except(array({literals(map(table.header, table.required))}), map_keys(cells))"
-    status = f"CASE WHEN size(cells) = 0 THEN 'empty' WHEN size({missing}) > 0 THEN 'missing_header' ELSE 'ok' END"
+    status = f"""CASE WHEN cells IS NULL THEN 'skipped' WHEN size(cells) = 0 THEN 'empty'
+        WHEN size({missing}) > 0 THEN 'missing_header' ELSE 'ok' END"""
     return blocks.selectExpr("*", f"{status} AS status").selectExpr(
         "*", f"IF(status = 'missing_header', array_join({missing}, ','), NULL) AS missing_headers"
     )
@@ -116,31 +114,6 @@ def rejected_files(files: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def file_headers(text_scan: DataFrame, encoding: str) -> DataFrame:
-    """From lines of text with their ``file`` metadata: the ``file_path`` and ``header`` of each non-empty CSV file.
-
-    The lines of a file's first split pass by in order, and only those of its first record are parsed.
-    """
-
-    def first_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        csv.field_size_limit(_LONGEST_CELL)
-        for file_path, runs in itertools.groupby(_runs_of_lines(batches), operator.itemgetter(0)):
-            lines = (line.as_py() + b"\n" for _, run in runs for line in run)
-            records = filter(None, csv.reader(codecs.iterdecode(lines, _codec(encoding), "replace")))
-            if header := next(records, None):
-                yield pa.record_batch({"file_path": [file_path], "header": [header]})
-
-    lines = text_scan.where("file.file_block_start = 0").selectExpr("file.file_path", "binary(value) AS line")
-    return lines.mapInArrow(first_records, "file_path STRING, header ARRAY<STRING>")
-
-
-def _runs_of_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array]]:
-    for batch in batches:
-        paths = pc.run_end_encode(batch["file_path"])
-        for file_path, (start, end) in zip(paths.values, itertools.pairwise([0, *paths.run_ends.to_pylist()])):
-            yield file_path.as_py(), batch["line"][start:end]
-
-
 def _codec(encoding: str) -> str:
     return "utf-8-sig" if encoding.upper() == "UTF-8" else encoding
 
@@ -148,7 +121,7 @@ def _codec(encoding: str) -> str:
 def _decode_batches(
     batches: Iterator[pa.RecordBatch], encoding: str, headers_only: bool
 ) -> Iterator[pa.RecordBatch]:
-    csv.field_size_limit(_LONGEST_CELL)
+    csv.field_size_limit(LONGEST_CELL)
     pending, pending_records = [], 0
     for batch in batches:
         for file_path, modified_at, content in zip(*batch.columns):
@@ -162,7 +135,10 @@ def _decode_batches(
         yield pa.RecordBatch.from_pylist(pending, _BLOCK)
 
 
-def _file_blocks(content: bytes, encoding: str, headers_only: bool) -> Iterator[dict]:
+def _file_blocks(content: bytes | None, encoding: str, headers_only: bool) -> Iterator[dict]:
+    if content is None:
+        yield {"block_no": 0, "record_count": 0, "ragged_count": 0}
+        return
     stream = gzip.open(io.BytesIO(content)) if content.startswith(_GZIP_MAGIC) else io.BytesIO(content)
     text = io.TextIOWrapper(stream, encoding=_codec(encoding), errors="replace", newline="")
     lines = filter(None, csv.reader(text))

@@ -3,8 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+_FILE = pa.schema([("file_path", pa.string()), ("bytes", pa.int64()), ("modified_ms", pa.int64())])
+# No path can hold this character.
+_SEPARATOR = "\0"
 
 
 class Location:
@@ -39,6 +45,20 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
+    def files(self) -> pa.Table:
+        """The ``file_path``, ``bytes`` and ``modified_ms`` of every file here or below, hidden ones too.
+
+        The entries of a folder are fetched a column at a time, so the calls into the JVM do not grow with them.
+        """
+        found, folders = [], [self._path]
+        while folders:
+            entries = self._fs.listStatus(folders.pop())
+            columns = [self._of_each(entries, getter) for getter in ("getPath", "getLen", "getModificationTime")]
+            is_folder = self._of_each(entries, "isDirectory").cast(pa.bool_()).to_numpy(zero_copy_only=False)
+            found.append(pa.table(columns, _FILE.names).cast(_FILE).filter(~is_folder))
+            folders += [entries[place].getPath() for place in is_folder.nonzero()[0].tolist()]
+        return pa.concat_tables(found)
+
     def last_name(self, pattern: str) -> str | None:
         """The last entry, by name, that matches a glob pattern."""
         matches = self._fs.globStatus(self._path.suffix(f"/{pattern}"))
@@ -69,6 +89,9 @@ class Location:
             if not self._fs.rename(part, self._path.suffix(f"/{part.getName().removesuffix(old)}{new}")):
                 raise OSError(f"cannot rename {part.toString()}")
 
+    def make_folder(self) -> None:
+        self._fs.mkdirs(self._path)
+
     def make_temporary_child(self, prefix: str) -> str:
         """Create a new, uniquely named folder in this one, which goes when the application ends."""
         child = self._path.suffix(f"/{prefix}-{uuid.uuid4().hex}")
@@ -80,9 +103,32 @@ class Location:
         """Delete a folder that this run made under a unique name."""
         self._fs.delete(self._path, True)
 
+    def _of_each(self, entries, getter: str) -> pa.Array:
+        return _split(_joined(self._jvm, entries, getter))
+
     def _write(self, path, text: str) -> None:
         stream = self._fs.create(path, True)
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
+
+
+def input_paths(scan: DataFrame) -> pa.Array:
+    """The files that Spark has listed for a frame, spelled as ``Location.files`` spells them."""
+    urls = _joined(scan.sparkSession.sparkContext._jvm, scan._jdf.inputFiles(), "toString")
+    return _split(unquote(urls).replace(":///", ":/"))
+
+
+def _joined(jvm, elements, getter: str) -> str:
+    """What a getter returns for each element of a Java array, as one text."""
+    iterators, transformers, strings = (
+        getattr(jvm, f"org.apache.commons.{name}Utils")
+        for name in ("collections4.Iterator", "collections4.Transformer", "lang3.String")
+    )
+    values = iterators.transformedIterator(iterators.getIterator(elements), transformers.invokerTransformer(getter))
+    return strings.join(values, _SEPARATOR)
+
+
+def _split(joined: str) -> pa.Array:
+    return pa.array(joined.split(_SEPARATOR) if joined else [], pa.string())

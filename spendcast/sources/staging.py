@@ -1,7 +1,7 @@
 """Intermediate tables in the folder that all executors share.
 
 A result that several steps read is written once as Parquet. Unlike a cache it outlives any executor,
-cuts the lineage of iterative jobs, and gives the planner its true size.
+cuts the lineage of iterative jobs, and knows its true size, stored and decoded.
 """
 
 from __future__ import annotations
@@ -15,10 +15,12 @@ from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
-from spendcast.functions.sql import identifier, named
+from spendcast.functions.sql import named
 from spendcast.session import setting
 from spendcast.sources.filesystem import Location
+from spendcast.sources.sizes import total_bytes, with_size
 
 _scope_paths: ContextVar[list[str]] = ContextVar("scope_paths")
 
@@ -65,11 +67,12 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
         _scope_paths.reset(token)
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and return a frame that reads them back."""
-    path = staging_path(rows.sparkSession)
-    rows.write.parquet(path, compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def stage(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
+    """Compute the rows now and return a frame that reads them back, and that carries their decoded size."""
+    path, figures = staging_path(rows.sparkSession), Observation()
+    rows.observe(figures, *named(bytes=total_bytes(rows.schema))).write.parquet(path, compression="zstd")
+    stored = rows.sparkSession.read.schema(read_as or rows.schema).parquet(path)
+    return with_size(stored, lambda: figures.get["bytes"])
 
 
 def stage_and_release(rows: DataFrame) -> DataFrame:
@@ -88,22 +91,3 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``stage``, for rows whose partitions and order must stay exactly as they are."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size that Spark's planner assumes; for a stored table, that of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def decoded_bytes(rows: DataFrame) -> int:
-    """About what the rows take in memory, by a pass over them: a word for each cell, and its content if that varies."""
-    cells = [f"{8 * len(rows.columns)}L"]
-    for name, kind in rows.dtypes:
-        if kind.startswith(("string", "binary", "array", "map", "struct")):
-            cells.append(f"coalesce(octet_length(string({identifier(name)})), 0)")
-    return rows.selectExpr(f"coalesce(sum({' + '.join(cells)}), 0)").first()[0]
-
-
-def tasks_for(rows: DataFrame, bytes_per_task: int) -> int:
-    """A number of tasks for work that adaptive execution cannot size: one per core, or more for more data."""
-    return max(estimated_bytes(rows) // bytes_per_task, rows.sparkSession.sparkContext.defaultParallelism)

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Collection, Iterable
+from collections.abc import Hashable
 
-from pyspark.sql import DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spendcast.functions.sql import identifier, literals, named
-from spendcast.operators.joins import join_lookup
-from spendcast.schema import Table
-from spendcast.sources.csv_files import file_headers, typed_cell
+from spendcast.functions.sql import identifier, named
+from spendcast.schema import InputError, Table
+from spendcast.sources.csv_files import typed_cell
+from spendcast.sources.csv_scan import read_csv
 from spendcast.sources.filesystem import Location
-from spendcast.sources.staging import estimated_bytes, stage_and_measure
+from spendcast.sources.listing import Listing
+from spendcast.sources.sizes import estimated_bytes, measured_once
 from spendcast.sources.workbooks import scan_workbooks
 
 # Spark gives a scan at most one task per 4 MB, which leaves cores idle on tables within these sizes.
@@ -24,10 +25,6 @@ _SPREAD_BYTES_PER_TASK = 256 << 10
 _SPREAD_RUN_ROWS = 64
 
 
-class InputError(ValueError):
-    """An input is absent or lacks a column that the job needs."""
-
-
 def locate(spark: SparkSession, data_dir: str, table: Table) -> str:
     """Find a table in a data folder as ``NAME.parquet``, ``NAME.csv``, ``NAME.xlsx`` or a folder ``NAME``."""
     stem = f"{str(data_dir).rstrip('/')}/{table.name}"
@@ -43,35 +40,42 @@ def load_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 def load_files(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read delivered files of a data folder, kept as a Parquet table of files or as a plain folder."""
+    """Read delivered files of a data folder, kept as a Parquet table of files or as a plain folder.
+
+    Every file of a folder gets a row. Those that Spark skips, such as ``_draft.csv``, have a null ``content``.
+    """
     path = locate(spark, data_dir, table)
-    return read_table(spark, path, table) if path.endswith(".parquet") else scan_files(spark, path)
+    if path.endswith(".parquet"):
+        return read_table(spark, path, table)
+    listing, files = Listing(spark, path), scan_files(spark, path)
+    if (unread := listing.passed_over(files)) is None:
+        return files
+    return files.union(unread.selectExpr("file_path", "modified_at", "IF(reason = 'empty', binary(''), NULL)"))
 
 
 def read_table(spark: SparkSession, path: str, table: Table, spread: bool = True) -> DataFrame:
     """Read the declared columns of ``table`` from a Parquet or CSV file or folder, or from a workbook.
 
-    Optional columns that the input lacks are left out. Any other gap raises ``InputError``. With
-    ``spread``, a table too small for Spark to split is dealt out to more tasks.
+    Optional columns that the input lacks are left out. Any other gap raises ``InputError``. Files of a folder
+    that are not read are logged. With ``spread``, a table too small for Spark to split is dealt out to more tasks.
     """
     path = str(path)
     location = Location(spark, path)
     if not location.exists():
         raise InputError(f"{table.name}: no such input: {path}")
-    if path.lower().endswith(".xlsx"):
-        return _read_workbook_table(scan_files(spark, path), table)
-    if is_csv(spark, path):
-        return _read_csv_table(spark, path, table)
-    schema = _parquet_schema(spark, path, location.modified_at())
-    _require(table.required, schema.names, table, path)
-    scan = spark.read.schema(schema).parquet(path)
-    return (_spread_small_scan(scan) if spread else scan).selectExpr(
-        *(
-            f"CAST({identifier(column)} AS {kind}) AS {identifier(column)}"
-            for column, kind in table.types.items()
-            if column in schema.names
-        )
-    )
+    listing = Listing(spark, path)
+    try:
+        if path.lower().endswith(".xlsx"):
+            rows = _read_workbook_table(scan_files(spark, path), table)
+        elif is_csv(spark, path):
+            rows = _read_csv_table(spark, path, table)
+        else:
+            rows = _read_parquet_table(spark, path, table, listing.state, spread)
+    except InputError as error:
+        raise InputError(f"{table.name}: {error}") from None
+    if location.is_folder():
+        listing.warn_of_passed_over(rows)
+    return measured_once(rows, (listing.state, table.ddl))
 
 
 def is_csv(spark: SparkSession, path: str) -> bool:
@@ -86,11 +90,12 @@ def scan_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFra
 
     Quoted cells may hold commas, doubled quotes and line breaks.
     """
-    return _csv_reader(spark, encoding).csv(str(path), inferSchema=True, enforceSchema=False)
+    reader = spark.read.options(header=True, encoding=encoding, escape='"', multiLine=True)
+    return reader.csv(str(path), inferSchema=True, enforceSchema=False)
 
 
 def scan_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file under a folder: ``file_path``, ``modified_at`` and ``content``."""
+    """One row per file that Spark reads under a folder: ``file_path``, ``modified_at`` and ``content``."""
     return as_delivered_files(spark.read.format("binaryFile").option("recursiveFileLookup", True).load(str(folder)))
 
 
@@ -101,71 +106,40 @@ def as_delivered_files(binary_files: DataFrame) -> DataFrame:
     )
 
 
-def _csv_reader(spark: SparkSession, encoding: str, line_breaks: bool = True) -> DataFrameReader:
-    return spark.read.options(header=True, encoding=encoding, escape='"', multiLine=line_breaks)
+def _read_parquet_table(spark: SparkSession, path: str, table: Table, state: Hashable, spread: bool) -> DataFrame:
+    schema = _parquet_schema(spark, path, state)
+    if missing := [name for name in table.required if name not in schema.names]:
+        raise InputError(f"{path} lacks the column(s) {', '.join(missing)}")
+    scan = spark.read.schema(schema).parquet(path)
+    return (_spread_small_scan(scan) if spread else scan).selectExpr(
+        *(
+            f"CAST({identifier(column)} AS {kind}) AS {identifier(column)}"
+            for column, kind in table.types.items()
+            if column in schema.names
+        )
+    )
 
 
 def _read_csv_table(spark: SparkSession, path: str, table: Table) -> DataFrame:
-    """Scan all files at once by position, and pick each column from the place that its own file gives it.
-
-    A cheap pass over the lines finds the headers, and whether any line ends within quotes. If none does, no
-    cell has a line break, and Spark can share a large file among many tasks.
-    """
-    quoting = Observation()
-    open_quotes = named(open="""count_if((octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1)""")
-    text_scan = spark.read.text(path).selectExpr("value", "_metadata AS file").observe(quoting, *open_quotes)
-    declared, required = (f"array({literals(map(table.header, names))})" for names in (table.types, table.required))
-    layouts, figures = stage_and_measure(
-        file_headers(text_scan, table.csv_encoding).selectExpr(
-            "file_path",
-            f"transform({declared}, name -> int(array_position(header, name)) - 1) AS places",
-            f"array_except({required}, header) AS missing",
-        ),
-        faulty="min(IF(size(missing) > 0, struct(file_path, missing), NULL))",
-        one_layout="min(places) = max(places)",
-        last_places=f"array({', '.join(f'max(places[{number}])' for number in range(len(table.types)))})",
-    )
-    if figures["one_layout"] is None:
-        _require(map(table.header, table.required), (), table, path)
-    if figures["faulty"]:
-        _require(figures["faulty"].missing, (), table, figures["faulty"].file_path)
-
-    cells = [f"cell_{place}" for place in range(max(figures["last_places"]) + 1)]
-    reader = _csv_reader(spark, table.csv_encoding, line_breaks=quoting.get["open"] > 0)
-    rows = reader.csv(path, ", ".join(f"{cell} STRING" for cell in cells)).select("*", "_metadata.file_path")
-    if figures["one_layout"]:
-        rows = rows.selectExpr("*", f"array({literals(figures['last_places'])}) AS places")
-    else:
-        rows = join_lookup(rows, layouts, "file_path", cells)
-    present = {column: number for number, column in enumerate(table.types) if figures["last_places"][number] >= 0}
-    picked = {
-        column: f"CASE places[{number}] {' '.join(f'WHEN {place} THEN {cell}' for place, cell in enumerate(cells))} END"
-        for column, number in present.items()
+    required, optional = (list(map(table.header, columns)) for columns in (table.required, table.optional))
+    cells = read_csv(spark, path, required, optional, table.csv_encoding)
+    typed = {
+        column: typed_cell(identifier(table.header(column)), kind)
+        for column, kind in table.types.items()
+        if table.header(column) in cells.columns
     }
-    typed = {column: typed_cell(identifier(column), table.types[column]) for column in present}
-    return rows.select(*named(**picked)).select(*named(**typed))
+    return cells.select(*named(**typed))
 
 
 def _read_workbook_table(files: DataFrame, table: Table) -> DataFrame:
     rows, rejected = scan_workbooks(files, table)
-    _require_none(rejected, table)
+    if unusable := rejected.first():
+        raise InputError(f"{unusable.file_path}: {unusable.reason}")
     return rows.select(*named(**{name: typed_cell(identifier(name), table.types[name]) for name in table.required}))
 
 
-def _require_none(rejected: DataFrame, table: Table) -> None:
-    unusable = rejected.first()
-    if unusable:
-        raise InputError(f"{table.name}: {unusable.file_path}: {unusable.reason}")
-
-
-def _require(needed: Iterable[str], present: Collection[str], table: Table, path: str) -> None:
-    missing = [name for name in needed if name not in present]
-    if missing:
-        raise InputError(f"{table.name}: {path} lacks the column(s) {', '.join(missing)}")
-
-
 @functools.lru_cache(maxsize=256)
-def _parquet_schema(spark: SparkSession, path: str, modified_at: int) -> StructType:
+def _parquet_schema(spark: SparkSession, path: str, state: Hashable) -> StructType:
     """Reading a footer takes a Spark job, so it is done once for each state of an input."""
     return spark.read.parquet(path).schema
 

@@ -19,6 +19,7 @@ from spendcast.schema import Table
 from spendcast.sources.staging import stage
 
 _BATCH_ROWS = 10_000
+_SKIPPED = {"reason": "skipped"}
 
 _SHEET_ROW = pa.schema(
     [
@@ -64,7 +65,7 @@ def _decode_batches(
     for batch in batches:
         for file_path, content in zip(*batch.columns):
             try:
-                rows = list(_named_cells(content.as_py(), sheet, headers))
+                rows = list(_named_cells(content.as_py(), sheet, headers)) if content.is_valid else [_SKIPPED]
             except _Unusable as fault:
                 rows = [{"reason": str(fault)}]
             except Exception as fault:

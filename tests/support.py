@@ -5,7 +5,9 @@ from __future__ import annotations
 import csv
 import io
 import json
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -33,7 +35,7 @@ TABLES = {table.name: table for table in vars(schema).values() if isinstance(tab
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in TABLES.keys() - {schema.HISTORY_EXPORT.name}:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return connection.sql(sql).to_arrow_table()
 
@@ -94,6 +96,23 @@ def rows_of(result) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def physical_plan(result) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def spark_jobs(spark) -> Iterator[list[int]]:
+    """A list that, after the block, holds the ids of the Spark jobs that it ran."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setJobGroup(group, "counted")
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def line(day: object, amount: object = 1, item: str | None = "rice", hotel: str | None = "Inn", **other) -> dict:
     """A purchase line with the values that a test does not care about filled in."""
     return {

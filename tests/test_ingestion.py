@@ -15,9 +15,11 @@ from spendcast.plans.audits import repeated_lines
 from spendcast.plans.features import prepare_features
 from spendcast.plans.ingestion import curate_purchases, quarantine_bad_lines, run_ingestion
 from spendcast.plans.inputs import Purchases, purchase_paths
+from spendcast.schema import InputError
 from spendcast.sources.sinks import read_written_csv, write_csv
-from spendcast.sources.staging import estimated_bytes, stage
-from spendcast.sources.tables import InputError, read_table, scan_csv
+from spendcast.sources.sizes import estimated_bytes
+from spendcast.sources.staging import stage
+from spendcast.sources.tables import read_table, scan_csv
 from spendcast.streaming.spend import stream_month_close
 from tests.support import assert_same_table, csv_bytes, frame, line, mapped, read_rows, rows_of, write_purchases
 
