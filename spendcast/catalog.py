@@ -22,6 +22,7 @@ _JOBS = (
     ingestion.correct_item_names,
     ingestion.quarantine_bad_lines,
     ingestion.lookup_item_lines,
+    ingestion.read_history_export,
     deliveries.read_purchase_files,
     deliveries.read_mapping_files,
     deliveries.read_category_workbooks,
@@ -103,6 +104,7 @@ _JOBS = (
     features.unseen_categories,
     features.apply_saved_preprocessor,
     features.predict_math_score,
+    features.prepare_purchase_features,
     spend.stream_curate_purchases,
     spend.stream_daily_spend,
     spend.stream_series_profile,

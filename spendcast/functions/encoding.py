@@ -2,10 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from spendcast.functions.amounts import finite_or_null
 from spendcast.functions.sql import literal
 
 
+class Indicator(NamedTuple):
+    """The one feature that a row sets among the ``width`` of a categorical column: its position and its scale.
+
+    The scale divides the indicator without centring it, so the other features stay zero.
+    """
+
+    position: str
+    scale: str
+    width: int
+
+
 def impute_median(number: str, median: float) -> str:
     """Fill a null, NaN or infinite number with the training median."""
     return f"coalesce({finite_or_null(number)}, {literal(median)})"
@@ -21,9 +35,42 @@ def standardize(number: str, center: float, scale: float) -> str:
     return f"({number} - {literal(center)}) / {literal(scale)}"
 
 
+def indicator_scale(share: str) -> str:
+    """The deviation of an indicator that this share of the rows sets, or 1 if all do."""
+    return f"coalesce(nullif(sqrt({share} * (1 - {share})), 0), 1)"
+
+
 def one_hot_encode(place: str, width: int, scale: str = "1D") -> str:
-    """An array of ``width`` indicators, of which the one at ``place`` is set.
+    """An array of ``width`` indicators, of which the one at ``place`` is set and divided by ``scale``."""
+    return f"concat(array_repeat(0D, {place}), array(1 / {scale}), array_repeat(0D, {width - 1} - ({place})))"
 
-    ``scale`` divides the indicator without centring it, so the zeros stay zero.
-    """
-    return f"concat(array_repeat(0D, {place}), array(1 / {scale}), array_repeat(0D, {width - 1} - {place}))"
+
+def dense_features(numbers: Sequence[str], indicators: Sequence[Indicator]) -> str:
+    """An array of the numbers and then of every level of every column."""
+    blocks, first = [f"CAST(array({', '.join(numbers)}) AS ARRAY<DOUBLE>)"], len(numbers)
+    for position, scale, width in indicators:
+        blocks.append(one_hot_encode(f"{position} - {first}", width, scale))
+        first += width
+    return f"concat({', '.join(blocks)})"
+
+
+def sparse_features(numbers: Sequence[str], indicators: Sequence[Indicator]) -> str:
+    """The same features as a struct of ``size``, ``indices`` and ``values``, without the levels that are not set."""
+    indices = [*map(str, range(len(numbers))), *(indicator.position for indicator in indicators)]
+    values = [*numbers, *(f"1 / {indicator.scale}" for indicator in indicators)]
+    return _sparse(
+        str(len(numbers) + sum(indicator.width for indicator in indicators)),
+        f"CAST(array({', '.join(indices)}) AS ARRAY<INT>)",
+        f"CAST(array({', '.join(values)}) AS ARRAY<DOUBLE>)",
+    )
+
+
+def append_sparse(features: str, value: str) -> str:
+    """Sparse features with one more at their end."""
+    size = f"{features}.size"
+    indices, values = f"array_append({features}.indices, {size})", f"array_append({features}.values, {value})"
+    return _sparse(f"{size} + 1", indices, values)
+
+
+def _sparse(size: str, indices: str, values: str) -> str:
+    return f"named_struct('size', {size}, 'indices', {indices}, 'values', {values})"

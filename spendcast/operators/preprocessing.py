@@ -4,103 +4,181 @@ Fitting is a few aggregates over the training rows. The levels stay in a table,
 only one summary per column is collected. Applying looks each level up in that table, so it works on streams
 too. Spark ML's stages are not used: they take an approximate median and the sample deviation, and cannot
 fill text.
+
+Features come dense, as an array, or sparse, as a struct of ``size``, ascending ``indices`` and ``values``.
+A sparse row has one entry per column, however many levels the columns have.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Literal
+from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructField, StructType
 
 from spendcast.concurrency import concurrently
+from spendcast.functions import encoding
 from spendcast.functions.amounts import finite_or_null
-from spendcast.functions.encoding import impute_median, impute_most_frequent, one_hot_encode, standardize
 from spendcast.functions.sql import identifier, literal, literals, named, with_columns
 from spendcast.operators.joins import join_lookup
-from spendcast.operators.ordering import number_rows
+from spendcast.operators.levels import LEVELS_TYPE, LevelSummary, LevelTable, store_levels, summarise_levels
 from spendcast.operators.quantiles import exact_medians
+from spendcast.sources.filesystem import Location
 from spendcast.sources.sinks import write_table
-from spendcast.sources.staging import stage
-
-UNSEEN_TYPE = "ARRAY<STRUCT<column_name: STRING, level: STRING>>"
+from spendcast.sources.sizes import broadcast_limit, with_size
+from spendcast.sources.staging import stage, staging_path
 
 _STATISTICS = """feature_position INT, column_name STRING, level STRING, fill_number DOUBLE, fill_level STRING,
     center DOUBLE, scale DOUBLE"""
+# Parquet readers pass over a name like this. It is written last, and so also marks a complete save.
+_SUMMARY_FILE = "_columns.json"
+# What a level takes in a lookup besides its own text.
+_BYTES_PER_LEVEL = 40
 
 
-@dataclass(frozen=True)
-class ColumnFit:
-    """How a column is filled and how many features it gives: one if numeric, else one for each level."""
+class NumberFit(NamedTuple):
+    """How a numeric column is filled, centred and scaled. A date counts as its days since 1970."""
 
     column_name: str
-    width: int = 1
-    fill_number: float | None = None
-    fill_level: str | None = None
-    center: float = 0.0
-    scale: float | None = None
+    median: float
+    center: float
+    scale: float
 
 
-@dataclass(frozen=True)
-class Preprocessor:
-    """The fitted ``columns`` in feature order, and the ``statistics`` with one row per feature."""
+ColumnFit = NumberFit | LevelSummary
 
-    columns: tuple[ColumnFit, ...]
-    statistics: DataFrame
 
-    def save(self, path: str) -> DataFrame:
-        """Store the statistics as a Parquet table, and return that table."""
-        return write_table(self.statistics, path)
+@dataclass(frozen=True)
+class Preprocessor:
+    """The fitted columns in feature order, and the table of their levels at ``path``."""
+
+    numbers: tuple[NumberFit, ...]
+    categories: tuple[LevelSummary, ...]
+    levels: LevelTable
+    path: str
+
+    @property
+    def columns(self) -> tuple[ColumnFit, ...]:
+        return *self.numbers, *self.categories
+
+    @property
+    def width(self) -> int:
+        """The number of features."""
+        return len(self.numbers) + sum(column.width for column in self.categories)
+
+    @property
+    def statistics(self) -> DataFrame:
+        """One row per feature: its position, column, level, fill value, centre and scale."""
+        schema = StructType.fromDDL(_STATISTICS)
+        rows = (
+            f"struct({literals([position, fit.column_name, None, fit.median, None, fit.center, fit.scale])})"
+            for position, fit in enumerate(self.numbers)
+        )
+        levels = with_columns(self._level_features(self.categories), center="0D").to(schema)
+        listed = f"CAST(array({', '.join(rows)}) AS ARRAY<{schema.simpleString()}>)"
+        return levels.sparkSession.sql(f"SELECT inline({listed})").union(levels)
+
+    def save(self, path: str) -> None:
+        """Store all that ``load`` needs in the folder ``path``. Levels that lie there already are not written again."""
+        if path != self.path:
+            write_table(self.levels.stored, path)
+        summary = {
+            "numbers": [fit._asdict() for fit in self.numbers],
+            "categories": [column._asdict() for column in self.categories],
+            "range_starts": self.levels.range_starts,
+        }
+        Location(self.levels.stored.sparkSession, f"{path}/{_SUMMARY_FILE}").write_text(json.dumps(summary, indent=2))
+
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        return Location(spark, f"{path}/{_SUMMARY_FILE}").exists()
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Preprocessor:
-        """Read statistics that ``save`` stored."""
-        statistics = spark.read.schema(_STATISTICS).parquet(path)
-        alike = named(scale="IF(level IS NULL, scale, NULL)")
-        columns = statistics.groupBy("column_name", "fill_number", "fill_level", "center", *alike).agg(
-            *named(width="count(*)", first_position="min(feature_position)")
+        """Open what ``save`` stored, without running a Spark job."""
+        summary = json.loads(Location(spark, f"{path}/{_SUMMARY_FILE}").read_text())
+        return cls(
+            tuple(NumberFit(**fit) for fit in summary["numbers"]),
+            tuple(LevelSummary(**column) for column in summary["categories"]),
+            LevelTable.read(spark, path, summary["range_starts"]),
+            path,
+        )
+
+    def lookups(self, spark: SparkSession) -> dict[LevelSummary, DataFrame]:
+        """For each categorical column, a sized table of ``_level`` keys and their ``_feature``, largest first.
+
+        The smallest columns share one table for as long as it can be broadcast, so that it is sent only once.
+        Every other column has its own, and only such a one can cost the rows a shuffle.
+        """
+        by_size, room = sorted(self.categories, key=_lookup_bytes, reverse=True), broadcast_limit(spark)
+        shared = []
+        while by_size and (room := room - _lookup_bytes(by_size[-1])) >= 0:
+            shared.append(by_size.pop())
+        lookups = {column: self._lookup([column]) for column in by_size}
+        return lookups | dict.fromkeys(shared, self._lookup(shared)) if shared else lookups
+
+    def _lookup(self, columns: Sequence[LevelSummary]) -> DataFrame:
+        entries = self._level_features(columns).selectExpr(
+            f"{_level_key('column_no', 'level')} AS _level", "struct(feature_position, scale) AS _feature"
+        )
+        return with_size(entries, lambda: sum(map(_lookup_bytes, columns)))
+
+    def _level_features(self, columns: Sequence[LevelSummary]) -> DataFrame:
+        names = f"CAST(array({literals(column.column_name for column in self.categories)}) AS ARRAY<STRING>)"
+
+        def of_column(field: str, kind: str) -> str:
+            values = literals(getattr(column, field) for column in self.categories)
+            return f"element_at(CAST(array({values}) AS ARRAY<{kind}>), int(array_position({names}, column_name)))"
+
+        commonest = of_column("commonest", "STRING")
+        share = f"((uses + IF(level = {commonest}, {of_column('gaps', 'BIGINT')}, 0)) / {of_column('rows', 'BIGINT')})"
+        levels = self.levels.numbered()
+        return with_columns(
+            levels.where(levels.column_name.isin([column.column_name for column in columns])),
+            column_no=f"array_position({names}, column_name) - 1",
+            feature_position=f"int(place + {len(self.numbers)})",
+            fill_level=commonest,
+            scale=encoding.indicator_scale(share),
         )
-        by_position = {fit.pop("first_position"): fit for fit in (row.asDict() for row in columns.collect())}
-        return cls(tuple(ColumnFit(**by_position[position]) for position in sorted(by_position)), statistics)
 
 
 def fit_columns(train: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> tuple[ColumnFit, ...]:
     """Learn what filling needs. A column without any value is left out."""
     _require_columns(train, [*numeric, *categorical])
-    numbers, summaries = concurrently(
-        train.sparkSession,
-        lambda: _fit_numbers(train, numeric),
-        lambda: _summarise_levels(_level_counts(train, categorical), categorical),
+    numbers, categories = concurrently(
+        train.sparkSession, lambda: _fit_numbers(train, numeric), lambda: summarise_levels(train, categorical)
     )
-    return *numbers, *map(_level_fit, summaries)
+    return *numbers, *categories
 
 
-def fit_preprocessor(train: DataFrame, numeric: Sequence[str], categorical: Sequence[str]) -> Preprocessor:
-    """Learn fill values, levels and scales. A column without any value gives no feature."""
+def fit_preprocessor(
+    train: DataFrame, numeric: Sequence[str], categorical: Sequence[str], path: str | None = None
+) -> Preprocessor:
+    """Learn fill values, levels and scales, and save them to ``path``, or else for this run only.
+
+    A column without any value gives no feature.
+    """
     _require_columns(train, [*numeric, *categorical])
-    spark = train.sparkSession
-    numbers, (level_fits, levels) = concurrently(
-        spark, lambda: _fit_numbers(train, numeric), lambda: _fit_levels(train, categorical)
-    )
-    schema = StructType.fromDDL(_STATISTICS)
-    rows = (
-        literals([position, fit.column_name, None, fit.fill_number, None, fit.center, fit.scale])
-        for position, fit in enumerate(numbers)
+    path = path or staging_path(train.sparkSession)
+    numbers, (categories, levels) = concurrently(
+        train.sparkSession, lambda: _fit_numbers(train, numeric), lambda: store_levels(train, categorical, path)
     )
-    listed = f"CAST(array({', '.join(f'struct({row})' for row in rows)}) AS ARRAY<{schema.simpleString()}>)"
-    shifted = with_columns(levels, feature_position=f"feature_position + {len(numbers)}").to(schema)
-    return Preprocessor((*numbers, *level_fits), spark.sql(f"SELECT inline({listed})").union(shifted))
+    fitted = Preprocessor(tuple(numbers), tuple(categories), levels, path)
+    fitted.save(path)
+    return fitted
 
 
 def impute(
     rows: DataFrame, columns: Sequence[ColumnFit], numeric: Sequence[str], categorical: Sequence[str]
 ) -> DataFrame:
     """Fill missing numbers by the median and missing levels by the commonest; add ``filled_count``."""
-    filled = {fit.column_name: _filled(fit) for fit in columns}
-    present = {name: finite_or_null(identifier(name)) for name in numeric}
+    filled = {fit.column_name: _filled(rows, fit) for fit in columns}
+    present = {name: finite_or_null(_number(rows, name)) for name in numeric}
     present |= {name: identifier(name) for name in categorical}
     gaps = [f"int({value} IS NULL)" for name, value in present.items() if name in filled]
     return with_columns(rows, **{**present, **filled}, filled_count=" + ".join(["0", *gaps]))
@@ -111,31 +189,38 @@ def apply_preprocessor(
     rows: DataFrame,
     unknown: Literal["reject", "error"] = "reject",
     like: DataFrame | None = None,
+    sparse: bool = False,
 ) -> DataFrame:
     """Add ``features``, ``accepted`` and ``unseen``: the ``(column_name, level)`` pairs that training never had.
 
     An unseen level is never encoded as zeros. With ``reject`` its row gets null features, and with
-    ``error`` the query fails on it. For a stream, the table ``like`` tells which levels are hot.
+    ``error`` the query fails on it. The rows are shuffled once for each column whose levels are too many to
+    broadcast, and else not at all. For a stream, the table ``like`` tells which of those levels are hot.
     """
-    blocks, strangers, looked_up, position = ["CAST(array() AS ARRAY<DOUBLE>)"], [], rows, 0
-    for number, fit in enumerate(fitted.columns):
-        name, value, found = literal(fit.column_name), _filled(fit), f"_feature_{number}"
-        if fit.fill_level is None:
-            blocks.append(f"array({standardize(value, fit.center, fit.scale)})")
-        else:
-            levels = fitted.statistics.where(f"column_name = {name}").selectExpr(
-                "level AS _level", f"struct(feature_position - {position} AS place, scale) AS {found}"
-            )
-            keyed, sample = (with_columns(each, _level=value) for each in (looked_up, rows if like is None else like))
-            looked_up = join_lookup(keyed, levels, "_level", rows.columns, "left", like=sample)
-            blocks.append(one_hot_encode(f"{found}.place", fit.width, f"{found}.scale"))
-            strangers.append(f"IF({found} IS NULL, struct({name} AS column_name, {value} AS level), NULL)")
-        position += fit.width
-    refusal = {"reject": "NULL", "error": "raise_error(concat('unseen levels: ', to_json(unseen)))"}[unknown]
-    checked = with_columns(looked_up, unseen=f"array_compact(CAST(array({', '.join(strangers)}) AS {UNSEEN_TYPE}))")
-    features = f"IF(size(unseen) = 0, concat({', '.join(blocks)}), {refusal})"
-    results = named(accepted="size(unseen) = 0", unseen="unseen", features=features)
-    return checked.select(*map(identifier, rows.drop("accepted", "unseen", "features").columns), *results)
+    found = {column: f"_feature_{number}" for number, column in enumerate(fitted.categories)}
+    looked_up = rows
+    for column, lookup in fitted.lookups(rows.sparkSession).items():
+        key = _level_key(str(fitted.categories.index(column)), _filled(rows, column))
+        keyed, sample = (with_columns(each, _level=key) for each in (looked_up, rows if like is None else like))
+        joined = join_lookup(keyed, lookup, "_level", rows.columns, "left", like=sample)
+        looked_up = joined.withColumnRenamed("_feature", found[column])
+
+    numbers = [encoding.standardize(_filled(rows, fit), fit.center, fit.scale) for fit in fitted.numbers]
+    indicators = [
+        encoding.Indicator(f"{feature}.feature_position", f"{feature}.scale", column.width)
+        for column, feature in found.items()
+    ]
+    features = (encoding.sparse_features if sparse else encoding.dense_features)(numbers, indicators)
+    strangers = (
+        f"IF({feature} IS NULL, struct({literal(column.column_name)}, {_filled(rows, column)}), NULL)"
+        for column, feature in found.items()
+    )
+    accepted = " AND ".join(["true", *(f"{feature} IS NOT NULL" for feature in found.values())])
+    unseen = f"array_compact(CAST(array({', '.join(strangers)}) AS {LEVELS_TYPE}))"
+    refusal = {"reject": "NULL", "error": f"raise_error(concat('unseen levels: ', to_json({unseen})))"}[unknown]
+    results = named(accepted=accepted, unseen=unseen, features=f"IF({accepted}, {features}, {refusal})")
+    kept = (name for name in rows.columns if name.lower() not in ("accepted", "unseen", "features"))
+    return looked_up.select(*map(identifier, kept), *results)
 
 
 def split_accepted(transformed: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -153,78 +238,57 @@ def split_features_target(transformed: DataFrame, target: str, carry: Sequence[s
 
 
 def assemble_with_target(prepared: DataFrame, target: str) -> DataFrame:
-    """Add ``matrix_row``: the features with the target as last element, for learners that want one array."""
-    return with_columns(prepared, matrix_row=f"array_append(features, double({identifier(target)}))")
-
-
-def stack_levels(rows: DataFrame, categorical: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
-    """One ``(column_name, level)`` row per categorical cell."""
-    cells = (f"struct({literal(name)} AS column_name, string({identifier(name)}) AS level)" for name in categorical)
-    return rows.selectExpr(*carry, f"inline(CAST(array({', '.join(cells)}) AS {UNSEEN_TYPE}))")
-
+    """Add ``matrix_row``: the dense or sparse features with the target as last element."""
+    value = f"double({identifier(target)})"
+    if isinstance(prepared.schema["features"].dataType, StructType):
+        return with_columns(prepared, matrix_row=encoding.append_sparse("features", value))
+    return with_columns(prepared, matrix_row=f"array_append(features, {value})")
 
-def _filled(fit: ColumnFit) -> str:
-    column = identifier(fit.column_name)
-    if fit.fill_level is None:
-        return impute_median(column, fit.fill_number)
-    return impute_most_frequent(column, fit.fill_level)
 
+def stage_for_learning(prepared: DataFrame) -> DataFrame:
+    """Store rows with sparse ``features``, and read those back as the sparse vectors that Spark ML takes.
 
-def _require_columns(train: DataFrame, names: Sequence[str]) -> None:
-    if missing := [name for name in names if name not in train.columns]:
-        raise ValueError(f"the training table lacks the column(s) {', '.join(missing)}")
+    Learners pass over their input several times, so it is worth storing anyway. The vectors are written in the
+    form in which Spark ML stores them, which needs neither Python workers nor a dense copy.
+    """
+    stored_form = "IF(features IS NULL, NULL, struct(0Y AS type, features.size, features.indices, features.values))"
+    fields = (StructField("features", VectorUDT()) if field.name == "features" else field for field in prepared.schema)
+    return stage(with_columns(prepared, features=stored_form), StructType(list(fields)))
 
 
-def _level_counts(train: DataFrame, categorical: Sequence[str]) -> DataFrame:
-    return stack_levels(train, categorical).groupBy("column_name", "level").count()
+def _lookup_bytes(column: LevelSummary) -> int:
+    return column.level_bytes + _BYTES_PER_LEVEL * column.width
 
 
-def _summarise_levels(counts: DataFrame, categorical: Sequence[str]) -> list[Row]:
-    """One row for each of the columns that has a level, in their order."""
-    summaries = counts.groupBy("column_name").agg(
-        *named(
-            width="count(level)",
-            commonest="min(IF(level IS NULL, NULL, struct(-count, level))).level",
-            rows="sum(count)",
-            gaps="sum(IF(level IS NULL, count, 0))",
-        )
-    )
-    return sorted(summaries.where("width > 0").collect(), key=lambda column: categorical.index(column.column_name))
+def _level_key(column_no: str, level: str) -> str:
+    return f"concat({column_no}, ':', {level})"
 
 
-def _level_fit(summary: Row) -> ColumnFit:
-    return ColumnFit(summary.column_name, summary.width, fill_level=summary.commonest)
+def _number(rows: DataFrame, name: str) -> str:
+    return f"unix_date({identifier(name)})" if (name, "date") in rows.dtypes else identifier(name)
 
 
-def _fit_levels(train: DataFrame, categorical: Sequence[str]) -> tuple[list[ColumnFit], DataFrame]:
-    """The fitted columns, and the statistics of all their levels, numbered from 0."""
-    counts = stage(_level_counts(train, categorical))
-    summaries = _summarise_levels(counts, categorical)
+def _filled(rows: DataFrame, fit: ColumnFit) -> str:
+    if isinstance(fit, NumberFit):
+        return encoding.impute_median(_number(rows, fit.column_name), fit.median)
+    return encoding.impute_most_frequent(identifier(fit.column_name), fit.commonest)
 
-    def listed(field: str, kind: str) -> str:
-        return f"CAST(array({literals(summary[field] for summary in summaries)}) AS ARRAY<{kind}>)"
 
-    column_no = f"array_position({listed('column_name', 'STRING')}, column_name) - 1"
-    levels = with_columns(counts.where("level IS NOT NULL"), column_no=column_no)
-    numbered = number_rows(levels, ["column_no", "level"], "feature_position")
-    gaps, rows = (f"{listed(field, 'BIGINT')}[column_no]" for field in ("gaps", "rows"))
-    share = f"((count + IF(level = fill_level, {gaps}, 0)) / {rows})"
-    filled = with_columns(numbered, fill_level=f"{listed('commonest', 'STRING')}[column_no]", center="0D")
-    scaled = with_columns(filled, scale=f"coalesce(nullif(sqrt({share} * (1 - {share})), 0), 1)")
-    return list(map(_level_fit, summaries)), stage(scaled)
+def _require_columns(train: DataFrame, names: Sequence[str]) -> None:
+    if missing := [name for name in names if name not in train.columns]:
+        raise ValueError(f"the training table lacks the column(s) {', '.join(missing)}")
 
 
-def _fit_numbers(train: DataFrame, numeric: Sequence[str]) -> list[ColumnFit]:
+def _fit_numbers(train: DataFrame, numeric: Sequence[str]) -> list[NumberFit]:
     if not numeric:
         return []
-    columns = list(map(identifier, numeric))
-    values = train.selectExpr(*(f"{finite_or_null(column)} AS {column}" for column in columns))
+    values = train.select(*named(**{name: finite_or_null(_number(train, name)) for name in numeric}))
     row_count, *summaries = values.selectExpr(
         "count(*)",
         *(
             f"""struct(count({column}) AS present, avg({column}) AS mean, var_pop({column}) AS variance,
                 min({column}) = max({column}) AS constant, approx_count_distinct({column}, 0.2) AS variety)"""
-            for column in columns
+            for column in map(identifier, numeric)
         ),
     ).first()
     usable = {name: summary for name, summary in zip(numeric, summaries) if summary.present}
@@ -236,5 +300,5 @@ def _fit_numbers(train: DataFrame, numeric: Sequence[str]) -> list[ColumnFit]:
         kept, gap = summary.present / row_count, summary.mean - medians[name]
         deviation = 0.0 if summary.constant else math.sqrt(kept * (summary.variance + (1 - kept) * gap * gap))
         center = medians[name] if summary.constant else medians[name] + kept * gap
-        fits.append(ColumnFit(name, fill_number=medians[name], center=center, scale=deviation or 1.0))
+        fits.append(NumberFit(name, medians[name], center, deviation or 1.0))
     return fits

@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.concurrency import concurrently
-from spendcast.functions.sql import literal, named
+from spendcast.functions.dates import month_end, parse_date
+from spendcast.functions.sql import literal, named, with_columns
 from spendcast.operators import preprocessing
+from spendcast.operators.evaluation import TEST_MONTHS
+from spendcast.operators.levels import stack_levels
 from spendcast.operators.preprocessing import Preprocessor
-from spendcast.schema import EXAM_FILES, EXAM_LEVELS, EXAM_SCORES, EXAM_TARGET, EXAM_TEST, EXAM_TRAIN, feature_table
+from spendcast.plans.inputs import Purchases
+from spendcast.schema import (
+    EXAM_FILES,
+    EXAM_LEVELS,
+    EXAM_SCORES,
+    EXAM_TARGET,
+    EXAM_TEST,
+    EXAM_TRAIN,
+    PURCHASE_LEVELS,
+    feature_table,
+)
 from spendcast.sources.csv_files import read_records, rejected_files
 from spendcast.sources.sinks import write_rejected, write_report, write_table
 from spendcast.sources.staging import output_folder, stage, stage_and_measure
@@ -25,7 +37,7 @@ _RIDGE = 1e-6
 
 @dataclass(frozen=True)
 class PreparedFeatures:
-    """``split_name``, ``row_id``, ``features`` and the target of every accepted row, and the saved statistics."""
+    """Every accepted row of train and test with its features and target, and where the preprocessor is saved."""
 
     rows: DataFrame
     preprocessor_path: str
@@ -60,8 +72,30 @@ def fit_preprocessor(
 ) -> DataFrame:
     """Learn the fill values, levels and scales of the features, and save them as ``preprocessor``."""
     train = read_records_table(spark, locate(spark, data_dir, EXAM_TRAIN), numeric, categorical, target=None)
-    fitted = preprocessing.fit_preprocessor(train, numeric, categorical)
-    return fitted.save(f"{output_folder(spark, output_dir, 'fit_preprocessor')}/preprocessor")
+    path = f"{output_folder(spark, output_dir, 'fit_preprocessor')}/preprocessor"
+    return preprocessing.fit_preprocessor(train, numeric, categorical, path).statistics
+
+
+def _prepare_splits(
+    records: DataFrame,
+    numeric: Sequence[str],
+    categorical: Sequence[str],
+    sparse: bool,
+    lay_out: Callable[[DataFrame], DataFrame],
+    output_dir: str,
+) -> PreparedFeatures:
+    """Fit on the records whose ``split_name`` is train; write ``preprocessor``, ``features`` and ``rejected_rows``."""
+    train = records.where("split_name = 'train'")
+    fitted = preprocessing.fit_preprocessor(train, numeric, categorical, f"{output_dir}/preprocessor")
+    accepted, rejected = preprocessing.split_accepted(preprocessing.apply_preprocessor(fitted, records, sparse=sparse))
+    rows, rejected_count = concurrently(
+        records.sparkSession,
+        lambda: write_table(lay_out(accepted), f"{output_dir}/features"),
+        lambda: write_rejected(rejected.where("split_name = 'test'"), f"{output_dir}/rejected_rows", "test rows"),
+    )
+    figures = {"preprocessor": fitted.path, "features": fitted.width, "rejected_rows": rejected_count}
+    write_report(records.sparkSession, output_dir, figures)
+    return PreparedFeatures(rows, fitted.path)
 
 
 def run_feature_preparation(
@@ -72,21 +106,58 @@ def run_feature_preparation(
     numeric: Sequence[str] = EXAM_SCORES,
     categorical: Sequence[str] = EXAM_LEVELS,
     target: str = EXAM_TARGET,
+    sparse: bool = False,
 ) -> PreparedFeatures:
-    """Fit on the training table and transform both; write ``preprocessor``, ``features`` and ``rejected_rows``."""
+    """Fit on the training table and transform both; write ``preprocessor``, ``features`` and ``rejected_rows``.
+
+    The rows have ``split_name``, ``row_id``, dense or ``sparse`` features and the target.
+    """
+
+    def lay_out(accepted: DataFrame) -> DataFrame:
+        return preprocessing.split_features_target(accepted, target, carry=["split_name", "row_id"])
+
     train, test = (read_records_table(spark, path, numeric, categorical, target) for path in (train_path, test_path))
-    fitted = preprocessing.fit_preprocessor(train, numeric, categorical)
-    transformed = preprocessing.apply_preprocessor(fitted, _both_splits(train, test))
-    accepted, rejected = preprocessing.split_accepted(transformed)
-    features = preprocessing.split_features_target(accepted, target, carry=["split_name", "row_id"])
-    preprocessor_path = f"{output_dir}/preprocessor"
-    rows, *_ = concurrently(
-        spark,
-        lambda: write_table(features, f"{output_dir}/features"),
-        lambda: write_rejected(rejected.where("split_name = 'test'"), f"{output_dir}/rejected_rows", "test rows"),
-        lambda: fitted.save(preprocessor_path),
+    return _prepare_splits(_both_splits(train, test), numeric, categorical, sparse, lay_out, output_dir)
+
+
+def run_purchase_features(
+    purchases: Purchases, output_dir: str, categorical: Sequence[str] = PURCHASE_LEVELS, test_months: int = TEST_MONTHS
+) -> PreparedFeatures:
+    """Curate raw lines, split them by date, and prepare them as ``prepare_purchase_features`` describes."""
+
+    def lay_out(accepted: DataFrame) -> DataFrame:
+        parts = {"feature_count": "size", "feature_positions": "indices", "feature_values": "values"}
+        features = named(**{name: f"features.{part}" for name, part in parts.items()})
+        return accepted.select("split_name", "booking_date", *categorical, *features, "gross_amount")
+
+    day = named(booking_date=parse_date("booking_date", purchases.date_formats))
+    lines, figures = stage_and_measure(
+        purchases.curated().select(*day, *categorical, "gross_amount"),
+        origin=f"unix_date({month_end('max(booking_date)', -test_months - 1)})",
     )
-    return PreparedFeatures(rows, preprocessor_path)
+    split_name = f"IF(booking_date <= date_from_unix_date({literal(figures['origin'])}), 'train', 'test')"
+    records = with_columns(lines.where("booking_date IS NOT NULL"), split_name=split_name)
+    if records.where("split_name = 'train'").isEmpty():
+        records = records.limit(0)
+    return _prepare_splits(records, ["booking_date"], categorical, True, lay_out, output_dir)
+
+
+def prepare_purchase_features(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    categorical: Sequence[str] = PURCHASE_LEVELS,
+    test_months: int = TEST_MONTHS,
+) -> DataFrame:
+    """Turn raw purchase lines into a sparse training set for their amounts, and save the preprocessor.
+
+    Dated lines up to the origin of the backtests are ``train``, and later ones ``test``. The date is scaled,
+    and every training level of the names gets a feature, however many there are. A row lists only the
+    ``feature_positions`` that it sets, with their ``feature_values``. Test lines with a name that training never
+    saw are reported in ``rejected_rows``. Without training lines there are no rows.
+    """
+    folder = output_folder(spark, output_dir, "prepare_purchase_features")
+    return run_purchase_features(Purchases.in_folder(spark, data_dir), folder, categorical, test_months).rows
 
 
 def prepare_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -114,7 +185,7 @@ def impute_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the levels of the test table that training never saw, and how many rows each would reject."""
     records = _both_splits(*_exam_tables(spark, data_dir))
-    cells = preprocessing.stack_levels(records, EXAM_LEVELS, ["split_name", "row_id"]).where("level IS NOT NULL")
+    cells = stack_levels(records, EXAM_LEVELS, ["split_name", "row_id"]).where("level IS NOT NULL")
     levels = cells.groupBy("column_name", "level").agg(
         *named(trained="bool_or(split_name = 'train')", row_count="count(*)", first_row_id="min(row_id)")
     )
@@ -152,22 +223,22 @@ def apply_saved_preprocessor(
 
 
 def predict_math_score(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit a linear regression on the prepared training features, predict the test rows and report the error."""
+    """Fit a linear regression on the sparse training features, predict the test rows and report the error."""
     train, test = _exam_tables(spark, data_dir)
     fitted = preprocessing.fit_preprocessor(train, EXAM_SCORES, EXAM_LEVELS)
-
-    def prepared(records: DataFrame) -> DataFrame:
-        accepted, _ = preprocessing.split_accepted(preprocessing.apply_preprocessor(fitted, records))
-        rows = preprocessing.split_features_target(accepted, EXAM_TARGET, carry=["row_id"])
-        return rows.withColumn("vector", array_to_vector("features"))
-
-    labelled = prepared(train).where(f"{EXAM_TARGET} IS NOT NULL")
+    transformed = preprocessing.apply_preprocessor(fitted, _both_splits(train, test), sparse=True)
+    accepted, _ = preprocessing.split_accepted(transformed)
+    prepared = preprocessing.stage_for_learning(
+        preprocessing.split_features_target(accepted, EXAM_TARGET, carry=["split_name", "row_id"])
+    )
+    labelled = prepared.where(f"split_name = 'train' AND {EXAM_TARGET} IS NOT NULL")
+    unseen = prepared.where("split_name = 'test'")
     mean, spread = labelled.selectExpr(f"avg({EXAM_TARGET})", f"max({EXAM_TARGET}) - min({EXAM_TARGET})").first()
     if spread and fitted.columns:
-        learner = LinearRegression(featuresCol="vector", labelCol=EXAM_TARGET, regParam=_RIDGE)
-        scored = learner.fit(labelled).transform(prepared(test)).withColumnRenamed("prediction", "predicted")
+        learner = LinearRegression(labelCol=EXAM_TARGET, regParam=_RIDGE)
+        scored = learner.fit(labelled).transform(unseen).withColumnRenamed("prediction", "predicted")
     else:
-        scored = prepared(test).selectExpr("*", f"double({literal(mean)}) AS predicted").where("predicted IS NOT NULL")
+        scored = unseen.selectExpr("*", f"double({literal(mean)}) AS predicted").where("predicted IS NOT NULL")
     predictions, figures = stage_and_measure(
         scored.select("row_id", EXAM_TARGET, "predicted"),
         test_rows="count(*)",

@@ -1,6 +1,7 @@
-"""The feature statistics and the transformed exam records as DuckDB SQL."""
+"""The feature statistics and the transformed exam records and purchase lines as DuckDB SQL."""
 
-from spendcast.schema import EXAM_LEVELS, EXAM_SCORES
+from spendcast.plans.inputs_sql import BOOKING_DAY, CURATION_STEPS
+from spendcast.schema import EXAM_LEVELS, EXAM_SCORES, PURCHASE_LEVELS
 
 
 def _cells(columns: tuple[str, ...]) -> str:
@@ -90,3 +91,42 @@ SELECT split_name, row_id, {_FILLED_COLUMNS},
         WHERE gaps.split_name = records.split_name AND gaps.row_id = records.row_id) AS filled_count
 FROM records
 """
+
+_NAMES = ", ".join(PURCHASE_LEVELS)
+
+SPARSE_PURCHASES_SQL = f"""{CURATION_STEPS}, dated AS (
+    SELECT * FROM (SELECT {BOOKING_DAY} AS booking_date, {_NAMES}, gross_amount FROM curated)
+    WHERE booking_date IS NOT NULL
+), records AS MATERIALIZED (
+    SELECT row_number() OVER () AS line_no, *, CAST(booking_date - DATE '1970-01-01' AS DOUBLE) AS day,
+        if(datediff('month', booking_date, max(booking_date) OVER ()) >= 7, 'train', 'test') AS split_name
+    FROM dated
+), days AS (
+    SELECT count(*) AS train_rows, avg(day) AS center, if(min(day) = max(day), 1, stddev_pop(day)) AS scale
+    FROM records WHERE split_name = 'train'
+), cells AS (
+    SELECT line_no, split_name, unnest(range({len(PURCHASE_LEVELS)})) AS column_no, unnest([{_NAMES}]) AS cell
+    FROM records
+), modes AS (
+    SELECT column_no, first(cell ORDER BY uses DESC, cell) AS fill_level
+    FROM (SELECT column_no, cell, count(*) AS uses FROM cells WHERE split_name = 'train' GROUP BY ALL)
+    WHERE cell IS NOT NULL GROUP BY ALL
+), filled AS (
+    SELECT line_no, split_name, column_no, coalesce(cell, fill_level) AS level FROM cells JOIN modes USING (column_no)
+), fitted AS (
+    SELECT column_no, level, count(*) / (SELECT train_rows FROM days) AS p,
+        CAST(row_number() OVER (ORDER BY column_no, level) AS INT) AS position
+    FROM filled WHERE split_name = 'train' GROUP BY column_no, level
+), entries AS (
+    SELECT line_no, 0 AS position, (day - center) / scale AS value FROM records, days WHERE train_rows > 0
+    UNION ALL
+    SELECT line_no, position, if(p = 1, 1, 1 / sqrt(p * (1 - p))) FROM filled LEFT JOIN fitted USING (column_no, level)
+), vectors AS (
+    SELECT line_no, list(position ORDER BY position) AS feature_positions,
+        list(value ORDER BY position) AS feature_values
+    FROM entries GROUP BY line_no HAVING count(position) = count(*)
+)
+SELECT split_name, booking_date, {_NAMES}, (SELECT CAST(count(*) + 1 AS INT) FROM fitted) AS feature_count,
+    feature_positions, feature_values, gross_amount
+FROM records JOIN vectors USING (line_no)
+"""

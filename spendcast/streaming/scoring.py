@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spendcast.operators.preprocessing import UNSEEN_TYPE, Preprocessor, apply_preprocessor, split_accepted
+from spendcast.operators.levels import LEVELS_TYPE
+from spendcast.operators.preprocessing import Preprocessor, apply_preprocessor, split_accepted
 from spendcast.plans.features import fit_preprocessor
 from spendcast.schema import EXAM_TEST
-from spendcast.sources.filesystem import Location
 from spendcast.sources.staging import output_folder
 from spendcast.sources.tables import load_table
 from spendcast.streaming.feeds import REPLAY_BATCHES, replay_table, run_to_end, start_appending
@@ -30,12 +30,12 @@ def stream_apply_preprocessor(
     The statistics are fitted and saved before the first start. A restart loads them and never refits.
     """
     folder = output_folder(spark, output_dir, "stream_apply_preprocessor")
-    if not Location(spark, f"{folder}/preprocessor/_SUCCESS").exists():
+    if not Preprocessor.is_saved(spark, f"{folder}/preprocessor"):
         fit_preprocessor(spark, data_dir, folder)
     records = replay_table(spark, data_dir, EXAM_TEST, folder, batches)
     fitted = Preprocessor.load(spark, f"{folder}/preprocessor")
     run_to_end(*start_preprocessing(records, fitted, folder, like=load_table(spark, data_dir, EXAM_TEST)))
-    reader = spark.read.schema(f"row_id BIGINT, unseen {UNSEEN_TYPE}, features ARRAY<DOUBLE>")
+    reader = spark.read.schema(f"row_id BIGINT, unseen {LEVELS_TYPE}, features ARRAY<DOUBLE>")
     written = reader.parquet(f"{folder}/accepted").unionByName(reader.parquet(f"{folder}/rejected"))
     return written.selectExpr(
         "row_id", "unseen IS NULL AS accepted", "unseen[0].column_name AS unseen_column", "features"
