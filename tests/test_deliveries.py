@@ -361,8 +361,7 @@ def test_watched_exports_are_curated_once_across_restarts(spark, awkward_dir, tm
         stored = stream_purchase_files(spark, awkward_dir, tmp_path / "out", str(inbox), files_per_batch=3)
         assert_same_table(stored.drop("file_path").toArrow(), expected)
     rejected = deliveries.check_purchase_files(spark, awkward_dir).where("status <> 'ok'").count()
-    without_bytes = sum(not file["content"] for file in files)
-    assert pq.read_table(tmp_path / "out" / "rejected_files").num_rows == rejected - without_bytes > 0
+    assert pq.read_table(tmp_path / "out" / "rejected_files").num_rows == rejected > 0
 
 
 def test_the_monthly_run_equals_the_main_job_on_tables_merged_by_hand(spark, sample_dir, tmp_path):

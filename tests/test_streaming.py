@@ -10,11 +10,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from spendcast import schema
+from spendcast.operators import joins
 from spendcast.plans.ingestion_sql import CURATED_LINES_SQL
 from spendcast.plans.inputs import Purchases
+from spendcast.schema import InputError
 from spendcast.sources import stored_table
 from spendcast.sources.filesystem import Location
-from spendcast.sources.tables import InputError
 from spendcast.streaming import scoring, spend, spend_sql
 from spendcast.streaming.feeds import run_to_end, start_appending, watch_folder
 from tests.support import (
@@ -119,6 +120,25 @@ def test_a_batch_writes_what_it_changes_and_releases_what_it_staged(spark, tmp_p
     assert staged() == staged_before
 
 
+@pytest.mark.parametrize(("job", "rows"), [(spend.stream_curate_purchases, 6000), (spend.stream_series_profile, 1)])
+def test_a_name_that_turns_hot_later_is_split(shuffling_spark, tmp_path, monkeypatch, job, rows):
+    data_dir, split, salted = write_purchases(tmp_path, None), joins._split, []
+    batches = [[f"item {number}" for number in range(150_000)], ["rice"] * 6000]
+    for number, names in enumerate(batches):
+        path = tmp_path / "purchase_lines" / f"{number}.parquet"
+        write_parquet(path, schema.PURCHASE_LINES, [line("2024-01-01", item=name) for name in names])
+        os.utime(path, (0, 1e9 + number))
+
+    def watched(dealt, repeated, hot, key, *options):
+        if key == "item_name":
+            salted.extend(hot.collect())
+        return split(dealt, repeated, hot, key, *options)
+
+    monkeypatch.setattr(joins, "_split", watched)
+    assert job(shuffling_spark, data_dir, tmp_path / "out", batches=2).count() == rows
+    assert salted == [(shuffling_spark.sql("SELECT xxhash64('rice')").first()[0], 64)]
+
+
 def test_state_partitions_are_an_argument_and_leave_the_session_as_it_was(spark, awkward_dir, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 50)
