@@ -7,7 +7,8 @@ followed by the total.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
 from typing import NamedTuple
 
@@ -15,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 from spendcast.session import setting
@@ -59,6 +61,12 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     return itertools.starmap(slice, itertools.pairwise(run_offsets(marks).tolist()))
 
 
+def ship[Value](spark: SparkSession, value: Value) -> Callable[[], Value]:
+    """Broadcast an object of this package with its code, which executors need not have. A task calls the result."""
+    shipped = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: pickle.loads(shipped.value)
+
+
 def small_batches(spark: SparkSession) -> AbstractContextManager:
     """Have the jobs of a block send Python small batches, as each is held several times over outside the heap."""
     return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
