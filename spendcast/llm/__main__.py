@@ -13,9 +13,13 @@ _JOBS = (
     jobs.remove_repeated_passages,
     jobs.fingerprint_documents,
     jobs.find_personal_data,
+    jobs.resample_towards_benchmark,
     jobs.mix_sources,
+    jobs.encode_documents,
+    jobs.digest_encoded_documents,
     jobs.pack_documents,
     jobs.format_conversations,
+    jobs.whiten_embeddings,
 )
 JOBS = {job.__name__: job for job in _JOBS}
 

@@ -4,8 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendcast.functions.sql import literals, named
-from spendcast.llm import chat, fingerprints, jaccard, language, mixing, packing, pii, quality, suffix_dedup, warc
+from spendcast.functions.sql import literal, literals, named, with_columns
+from spendcast.llm import (
+    byte_pairs,
+    chat,
+    fingerprints,
+    importance,
+    jaccard,
+    language,
+    mixing,
+    packing,
+    pii,
+    quality,
+    suffix_dedup,
+    warc,
+    whitening,
+)
 from spendcast.llm.pii_candidates import BASE_KINDS, KINDS
 from spendcast.schema import Table
 from spendcast.sources.staging import output_folder, stage
@@ -16,6 +30,8 @@ DOCUMENTS = Table(
 )
 PAGES = Table("pages", {"page_id": "BIGINT", "url": "STRING", "html": "STRING"})
 CONVERSATIONS = Table("conversations", {"conv_id": "BIGINT", "turn": "BIGINT", "role": "STRING", "text": "STRING"})
+BENCHMARK = Table("benchmark", {"text": "STRING"})
+EMBEDDINGS = Table("embeddings", {"vec_id": "BIGINT", "embedding": "ARRAY<DOUBLE>"})
 
 # A fifth of the documents is never learned from, so that accuracy can be measured on it.
 HELD_OUT = "crc32(string(doc_id)) % 5 <=> 0"
@@ -94,3 +110,52 @@ def format_conversations(
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut every passage of 50 words or more out of all but its first occurrence."""
     return suffix_dedup.remove_repeated_passages(load_table(spark, data_dir, DOCUMENTS))
+
+
+def resample_towards_benchmark(
+    spark: SparkSession,
+    data_dir: str,
+    percent: int = importance.Draw.percent,
+    least_words: int = importance.Draw.least_words,
+    seed: int = importance.Draw.seed,
+) -> DataFrame:
+    """Weigh every document by how like the benchmark texts it is, and rank the share of them that is drawn."""
+    docs = load_table(spark, data_dir, DOCUMENTS).select("doc_id", "text")
+    weighed = importance.weigh_documents(docs, importance.fit_importance(docs, load_table(spark, data_dir, BENCHMARK)))
+    ranked = importance.rank_documents(weighed.drop("text"), importance.Draw(percent, least_words, seed))
+    return ranked.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def encode_documents(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Turn every document into byte-level BPE token ids."""
+    return byte_pairs.encode_documents(load_table(spark, data_dir, DOCUMENTS), byte_pairs.Vocabulary.load(ranks_path))
+
+
+def digest_encoded_documents(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
+    """Encode every document and decode it again, with digests of both by which a tokenised corpus can be audited."""
+    vocabulary = byte_pairs.Vocabulary.load(ranks_path)
+    encoded = byte_pairs.encode_documents(load_table(spark, data_dir, DOCUMENTS), vocabulary)
+    return byte_pairs.decode_documents(encoded, vocabulary).select(
+        "doc_id", "n_tokens", *named(ids_sha256="sha2(token_ids, 256)", decoded_sha256="sha2(decoded, 256)")
+    )
+
+
+def whiten_embeddings(
+    spark: SparkSession, data_dir: str, components: int = 16, steps_per_unit: int = 64, zero_point: int = 1_000_000
+) -> DataFrame:
+    """Quantise and whiten the usable embeddings: one row per vector and component, with the figures of the fit."""
+    rows = whitening.quantise(load_table(spark, data_dir, EMBEDDINGS), steps_per_unit, zero_point)
+    fit = whitening.fit_whitening(rows, components)
+    whitened = with_columns(whitening.whiten(rows, fit), deviation=whitening.scaled_deviation("embedding", fit))
+    values = whitened.selectExpr("vec_id", "deviation", "posexplode_outer(whitened) AS (place, value)")
+    return values.where("place IS NOT NULL").select(
+        "vec_id",
+        *named(
+            component="place + 1",
+            n=f"{fit.count}L",
+            deviation="deviation",
+            whitened="value",
+            explained=f"CAST(array({literals(fit.explained.tolist())}) AS ARRAY<DOUBLE>)[place]",
+            identity_error=literal(fit.identity_error),
+        ),
+    )
