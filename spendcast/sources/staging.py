@@ -67,18 +67,21 @@ def staging_scope(spark: SparkSession) -> Iterator[None]:
         _scope_paths.reset(token)
 
 
-def stage(rows: DataFrame, read_as: StructType | None = None) -> DataFrame:
-    """Compute the rows now and return a frame that reads them back, and that carries their decoded size."""
-    path, figures = staging_path(rows.sparkSession), Observation()
+def stage(rows: DataFrame, read_as: StructType | None = None, path: str | None = None) -> DataFrame:
+    """Compute the rows now and return a frame that reads them back, and that carries their decoded size.
+
+    ``path`` is a ``staging_path`` taken earlier, for rows that must outlive the current ``staging_scope``.
+    """
+    path, figures = path or staging_path(rows.sparkSession), Observation()
     rows.observe(figures, *named(bytes=total_bytes(rows.schema))).write.parquet(path, compression="zstd")
     stored = rows.sparkSession.read.schema(read_as or rows.schema).parquet(path)
     return with_size(stored, lambda: figures.get["bytes"])
 
 
-def stage_and_release(rows: DataFrame) -> DataFrame:
+def stage_and_release(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Like ``stage``, and have Spark free the shuffle files behind the rows at once, as nothing reads them again."""
     with setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        return stage(rows)
+        return stage(rows, path=path)
 
 
 def stage_and_measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
