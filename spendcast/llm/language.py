@@ -1,10 +1,14 @@
 """Language identification that treats every document as a mixture of languages.
 
-Each language is a distribution over letter n-grams, which gives every word a likelihood under it.
-Expectation-maximisation estimates the share of a document's words that each language wrote. Languages
-then enter the document's set, largest share first, only if they raise the likelihood by more than a
-penalty. This follows Lui, Lau and Baldwin, "Automatic Detection and Language Identification of
-Multilingual Documents" (2014).
+Each language is a distribution over letter n-grams. A text is read in *stretches*: its words, with long ones
+cut into parts of about eight letters, so that a script without spaces gives evidence by its length too.
+Expectation-maximisation estimates the share of the stretches that each language wrote. Languages then enter
+the document's set, largest share first, only if they raise the likelihood by more than a penalty. This
+follows Lui, Lau and Baldwin, "Automatic Detection and Language Identification of Multilingual Documents" (2014).
+
+That compares the learned languages only with each other. So each also has a *background*, which gives all
+n-grams one probability, somewhat below what the language gives its own text. A stretch is *familiar* if some
+language explains it better than its background does.
 """
 
 from __future__ import annotations
@@ -20,46 +24,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions.sql import named
-from spendcast.llm.batches import offsets_of, release_memory, row_numbers, small_batches, split_words, text_slices
+from spendcast.llm.batches import (
+    offsets_of,
+    ranges,
+    release_memory,
+    row_numbers,
+    small_batches,
+    split_words,
+    text_slices,
+)
 from spendcast.llm.columns import restore, set_aside
 
 UNDETERMINED = "und"
-MODEL_CELLS = 1 << 23
+BUCKET_BITS = 18
+MOST_LANGUAGES = 256
 PENALTY = 3.0
 LEAST_SCORE = 0.5
 
 _LONGEST_GRAM = 4
-_BUCKET_BITS = 18
+_STRETCH_LETTERS = 8
 _SMOOTHING = 0.5
+# The background lies this far on the way from a language's own text down to n-grams drawn at random.
+_BACKGROUND_DEPTH = 0.25
 # Names and loan words turn up in any language, so no single word may rule one out.
 _STRAY_WORD = 1e-3
-# Estimation ends once the likelihood is provably within this many nats of its maximum, plus as many per word.
+# Estimation ends once the likelihood is provably within this many nats of its maximum, plus as many per stretch.
 _TOLERANCE = 0.1
-_TOLERANCE_PER_WORD = 1e-4
+_TOLERANCE_PER_STRETCH = 1e-4
 
 _MIXTURE = "lang_pred STRING, score DOUBLE, languages ARRAY<STRING>, shares ARRAY<DOUBLE>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The log-probability of every n-gram bucket (columns) in every language (rows)."""
+    """The log-probability of every n-gram bucket (columns) in every language (rows), and in its background."""
 
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
+    backgrounds: np.ndarray
 
 
-def fit_languages(labelled: DataFrame, model_cells: int = MODEL_CELLS) -> LanguageModel:
-    """Count the n-grams of all rows that have a ``text`` and a ``lang``.
+def fit_languages(labelled: DataFrame, bits: int = BUCKET_BITS, most_languages: int = MOST_LANGUAGES) -> LanguageModel:
+    """Count the n-grams of all rows, repeated ones too, that have a ``text`` and a ``lang``.
 
-    N-grams are hashed to buckets, and more languages get fewer buckets each, so the model that is
-    collected and broadcast has at most ``model_cells`` numbers however large the corpus is.
+    Each language gets two to the power of ``bits`` hash buckets, a megabyte by default, however large the corpus
+    is. Labels with over ``most_languages`` values raise ``ValueError``, which bounds the model that is broadcast.
     """
     labelled = labelled.selectExpr("string(lang) AS lang", "string(text) AS text").dropna()
-    found = labelled.select("lang").distinct().head(model_cells // 2 + 1)
-    if 2 * len(found) > model_cells:
-        raise ValueError("lang has more values than a model of this size can tell apart")
-    languages = tuple(sorted(row.lang for row in found))
-    bits = min(_BUCKET_BITS, (model_cells // max(len(languages), 1)).bit_length() - 1)
+    languages = tuple(sorted(row.lang for row in labelled.select("lang").distinct().head(most_languages + 1)))
+    if len(languages) > most_languages:
+        raise ValueError(f"lang has more than {most_languages} values")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(languages), 1 << bits))
@@ -82,23 +96,30 @@ def fit_languages(labelled: DataFrame, model_cells: int = MODEL_CELLS) -> Langua
     counts.flat[totals["cell"].to_numpy()] = totals["uses"].to_numpy()
     lettered = counts.any(axis=1)
     seen = counts.any(axis=0)
-    counts = counts[lettered] + _SMOOTHING
-    # A bucket that no language has used says nothing about any of them.
-    log_probabilities = np.log(counts / counts[:, seen].sum(axis=1, keepdims=True)) * seen
+    counts = counts[lettered]
+    sizes = (counts[:, seen] + _SMOOTHING).sum(axis=1, keepdims=True)
+    # A bucket that no language has used is equally unlikely in all of them.
+    log_probabilities = np.log((counts + _SMOOTHING) / np.where(seen, sizes, sizes.max(initial=1)))
+    # Leaving each n-gram out of its own count tells what the language would give a text that it has not seen.
+    own = (counts * np.log(((counts - 1).clip(min=0) + _SMOOTHING) / sizes)).sum(axis=1) / counts.sum(axis=1)
+    backgrounds = own - _BACKGROUND_DEPTH * (own - log_probabilities.mean(axis=1))
     learned = tuple(language for language, has_letters in zip(languages, lettered) if has_letters)
-    return LanguageModel(learned, log_probabilities.astype(np.float32))
+    return LanguageModel(learned, log_probabilities.astype(np.float32), backgrounds)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = PENALTY) -> DataFrame:
     """Add ``lang_pred``, ``score``, ``languages`` and ``shares`` to every row, from its ``text`` alone.
 
-    ``languages`` is the selected set, largest share of the words first, and ``lang_pred`` its first. Each
-    further language must add ``penalty`` times the logarithm of the word count to the log-likelihood.
-    ``score`` is the first share of a mixed text, and else the probability of the one language against
-    the others. Ties go to the first language by name. A text that is null or has no letter is ``und``
-    with a score of 0, as is every text under a model that learned no language.
+    ``languages`` is the selected set, largest share first, and ``lang_pred`` its first. Each further language
+    must add ``penalty`` times the logarithm of the number of stretches to the log-likelihood. ``score`` is the
+    first share of a mixed text, and else the probability of the one language against the others, times the
+    share of the letters that lie in familiar stretches. So a text in an unknown language scores near 0.
+
+    Ties go to the first language by name. A text of any length is read whole, and repeated rows get equal
+    results. A text that is null or has no letter is ``und`` with a score of 0, as is every text under a model
+    that learned no language.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast((model.languages, model.log_probabilities))
+    shipped = docs.sparkSession.sparkContext.broadcast((model.languages, model.log_probabilities, model.backgrounds))
 
     @F.arrow_udf(_MIXTURE)
     def mixtures(texts: pa.Array) -> pa.Array:
@@ -136,12 +157,15 @@ def _letter_grams(words: list[str], bits: int) -> tuple[np.ndarray, np.ndarray]:
     return buckets, owners
 
 
-def _mixtures(texts: pa.Array, languages: tuple[str, ...], log_probabilities: np.ndarray, penalty: float) -> pa.Array:
+def _mixtures(
+    texts: pa.Array, languages: tuple[str, ...], log_probabilities: np.ndarray, backgrounds: np.ndarray, penalty: float
+) -> pa.Array:
     shares, scores = np.zeros((len(texts), len(languages) + 1)), np.zeros(len(texts))
     if languages:
-        likelihoods, sizes = _word_likelihoods(texts, log_probabilities)
+        likelihoods, sizes, familiar = _stretch_likelihoods(texts, log_probabilities, backgrounds)
         if sizes.any():
             shares[sizes > 0, 1:], scores[sizes > 0] = _select_languages(likelihoods, sizes[sizes > 0], penalty)
+        scores *= familiar
     names = pa.array([UNDETERMINED, *languages])
     order = np.argsort(-shares, axis=1, kind="stable")
     shares = np.take_along_axis(shares, order, axis=1)
@@ -155,16 +179,25 @@ def _mixtures(texts: pa.Array, languages: tuple[str, ...], log_probabilities: np
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def _word_likelihoods(texts: pa.Array, log_probabilities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The likelihood of each word with a letter under each language, relative to its best, and the words per text."""
+def _stretch_likelihoods(
+    texts: pa.Array, log_probabilities: np.ndarray, backgrounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each stretch's likelihood under each language, relative to its best; per text, their number and familiar share."""
     words = split_words(texts)
     buckets, owners = _letter_grams(words.vocabulary, log_probabilities.shape[1].bit_length() - 1)
-    distinct = len(words.vocabulary)
-    # The n-grams of each length cover the word once, so their mean counts its evidence once.
-    logs = np.array([np.bincount(owners, row[buckets].mean(axis=0), distinct) for row in log_probabilities])
+    grams = np.bincount(owners, minlength=len(words.vocabulary))
+    parts = np.maximum((grams + _STRETCH_LETTERS // 2) // _STRETCH_LETTERS, grams > 0)
+    firsts = offsets_of(parts)
+    stretches = firsts[owners] + ranges(np.zeros_like(grams), grams) * parts[owners] // grams[owners]
+    # The n-grams of each length cover the stretch once, so their mean counts its evidence once.
+    logs = np.array([np.bincount(stretches, row[buckets].mean(axis=0)) for row in log_probabilities])
     likelihoods = (np.exp(logs - logs.max(axis=0)) + _STRAY_WORD).astype(np.float32)
-    lettered = (np.bincount(owners, minlength=distinct) > 0)[words.codes]
-    return likelihoods.take(words.codes[lettered], axis=1), np.diff(offsets_of(lettered)[words.offsets])
+    lengths = np.bincount(stretches)
+    familiar_lengths = lengths * (logs > backgrounds[:, None] * lengths).any(axis=0)
+
+    used, offsets = ranges(firsts[words.codes], parts[words.codes]), offsets_of(parts[words.codes])[words.offsets]
+    familiar, whole = (np.diff(offsets_of(letters[used])[offsets]) for letters in (familiar_lengths, lengths))
+    return likelihoods.take(used, axis=1), np.diff(offsets), familiar / whole.clip(min=1)
 
 
 def _select_languages(likelihoods: np.ndarray, sizes: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
@@ -209,5 +242,5 @@ def _estimate_shares(
         fits[texts] = np.add.reduceat(np.log(mixed), starts)
         shares[:, texts] = current * gradient / (current * gradient).sum(axis=0)
         to_gain = sizes * np.log((gradient * (current > 0)).max(axis=0))
-        going_on = (to_gain > _TOLERANCE + _TOLERANCE_PER_WORD * sizes) & (fits[texts] + to_gain > to_beat[texts])
+        going_on = (to_gain > _TOLERANCE + _TOLERANCE_PER_STRETCH * sizes) & (fits[texts] + to_gain > to_beat[texts])
     return shares, fits

@@ -1,7 +1,10 @@
 """Language identification on held-out documents, on known mixtures and on odd rows."""
 
+import itertools
 import random
+import string
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -71,10 +74,79 @@ def test_filtering_drops_texts_without_a_known_main_language(spark, model):
     assert keep_identified(docs, model).orderBy("doc_id").collect() == docs.orderBy("doc_id").head(2)
 
 
-def test_the_model_stays_within_its_size(spark, labelled):
-    small = fit_languages(labelled, model_cells=3000)
-    assert small.log_probabilities.size <= 3000
+def test_every_language_gets_the_same_buckets_however_many_there_are(spark, labelled):
+    small = fit_languages(labelled, bits=9)
+    assert small.log_probabilities.shape == (3, 512)
     assert identify_languages(documents(spark, [(1, written_in(50, bb=30))]), small).first().lang_pred == "bb"
+    many = documents(spark, [(number, "same words", f"l{number:02}") for number in range(40)])
+    alike = fit_languages(many)
+    assert alike.log_probabilities.shape == (40, 1 << 18)
+    assert identify_languages(many, alike).first().lang_pred == "l00"
+    with pytest.raises(ValueError, match="more than 39"):
+        fit_languages(many, most_languages=39)
+
+
+def test_a_script_without_spaces_weighs_by_its_length(spark):
+    def han(seed, count):
+        return "".join(random.Random(seed).choices([chr(0x4E00 + code) for code in range(400)], k=count))
+
+    rows = [(seed, han(seed, 3000), "zh") for seed in range(20)] + [(20, written_in(1, aa=5000), "aa")]
+    mixed = documents(spark, [(1, f"{han(99, 5249)} {written_in(2, aa=8)}")])
+    found = identify_languages(mixed, fit_languages(documents(spark, rows))).first()
+    assert found.lang_pred == "zh" and found.score > 0.8
+
+
+@pytest.mark.parametrize("learned", [1, 2, 4])
+def test_unknown_languages_and_random_letters_are_dropped(spark, sample_dir, learned):
+    rows = stored_rows(sample_dir, "documents", "doc_id", "text", "lang")
+    languages = sorted({lang for _, _, lang in rows})[:learned]
+    known = [row for row in rows if row[2] in languages]
+    strangers = [
+        "Вчера вечером мы долго гуляли по старому городу и разговаривали о книгах. " * 5,
+        "Eilen illalla kävelimme pitkään vanhassa kaupungissa ja puhuimme kirjoista. " * 5,
+        "".join(random.Random(0).choices(string.ascii_lowercase + " " * 5, k=2000)),
+    ]
+    model = fit_languages(documents(spark, known[50:]))
+    docs = documents(spark, known[:50] + [(-1, text) for text in strangers])
+    kept = [row.doc_id for row in keep_identified(docs, model).collect()]
+    assert -1 not in kept and len(kept) >= 49
+    assert {row.lang_pred for row in identify_languages(docs, model).collect()} <= set(languages)
+
+
+def plain_buckets(word):
+    """The buckets of the 1- to 4-grams that end at each letter of a word, and just after it."""
+    letters = [0, 0, 0, *map(ord, word), 0]
+    for end in range(3, len(letters)):
+        state = 1
+        for letter in letters[end::-1][:4]:
+            state = (state + letter) * 0x9E3779B1 % 2**32
+            yield state >> 14
+            state ^= state >> 15
+
+
+def test_counts_shares_and_sets_equal_a_plain_search_of_all_subsets(spark, labelled, model):
+    counts = {lang: Counter() for lang in SYLLABLES}
+    for row in labelled.where(labelled.lang.isin(*SYLLABLES)).collect():
+        counts[row.lang].update(bucket for word in row.text.split() for bucket in plain_buckets(word))
+    seen = sorted(sum(counts.values(), Counter()))
+    smoothed = np.array([[counts[lang][bucket] + 0.5 for bucket in seen] for lang in SYLLABLES])
+    assert model.log_probabilities[:, seen] == pytest.approx(np.log(smoothed.T / smoothed.sum(axis=1)).T, abs=1e-5)
+
+    def fitted(likelihoods, subset):
+        shares, own = np.full(len(subset), 1 / len(subset)), likelihoods[:, subset]
+        for _ in range(300):
+            shares = (own * shares / (own @ shares)[:, None]).mean(axis=0)
+        penalised = np.log(own @ shares).sum() - 3 * np.log(len(own) + 1) * len(subset)
+        return penalised, {model.languages[language]: share for language, share in zip(subset, shares)}
+
+    amounts = itertools.product([0, 1, 2, 5, 60], [0, 3, 40], [1, 4, 90])
+    texts = [written_in(seed, **dict(zip(SYLLABLES, words))) for seed, words in enumerate(amounts)]
+    subsets = [list(subset) for size in (1, 2, 3) for subset in itertools.combinations(range(3), size)]
+    for row in identify_languages(documents(spark, enumerate(texts)), model).collect():
+        logs = np.array([model.log_probabilities[:, [*plain_buckets(word)]].sum(1) / 4 for word in row.text.split()])
+        likelihoods = np.exp(logs - logs.max(axis=1, keepdims=True)) + 0.001
+        _, best = max((fitted(likelihoods, subset) for subset in subsets), key=lambda fit: fit[0])
+        assert dict(zip(row.languages, row.shares)) == pytest.approx(best, abs=0.01)
 
 
 def test_without_labels_nothing_is_identified(spark):
