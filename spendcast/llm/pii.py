@@ -26,7 +26,7 @@ from spendcast.llm.pii_examples import made_up_examples
 TRAINING_CANDIDATES = 100_000
 PRECISION = 0.95
 
-_MADE_UP_SENTENCES = 4000
+_MADE_UP_SENTENCES = 6000
 _STRETCH_CHARS = 512
 _ANNOTATED = "STRUCT<text: STRING, spans: ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>>"
 _KIND_NAMES = f"array({literals(KINDS)})"

@@ -31,6 +31,10 @@ _MOD_97 = """aggregate(regexp_extract_all(concat(substr(value, 5), left(value, 4
 
 _AT = r"(?:\x20?[\[(](?i:at)[\])]\x20?|\x20(?i:at)\x20|\x20?@\x20?)"
 _DOT = r"(?:\x20?[\[(](?i:dot)[\])]\x20?|\x20(?i:dot)\x20|\.)"
+_STATED = r"(?i:pass(?:word|wd|code|phrase)|pwd|secret|token|key|bearer)\x20(?:is\x20|was\x20)?"
+# A value with the punctuation within it, but not that which ends a clause or comes before the next assignment.
+_WHOLE_VALUE = r"""(?:[^\s"';&,.)]|[;&,.)](?=[^\s"';&,.)])(?!\w{1,32}=)){6,}+"""
+_URL_USER = r"://[^\s/:@]{0,24}:"
 
 # Cheap tests of the whole text. A generator runs only where it could match.
 _SIGNS = {
@@ -38,6 +42,7 @@ _SIGNS = {
     "has_at": "contains(scanned, '@')",
     "has_spelled_at": f"scanned RLIKE {literal(r'(?i)[\[(\x20](?:at[\])]|dot[\])\x20])')}",
     "has_assignment": "contains(scanned, '=') OR contains(scanned, ':')",
+    "has_statement": f"scanned RLIKE {literal(f'(?=[bkpstBKPST][aeowAEOW]){_STATED}')}",
 }
 
 
@@ -58,7 +63,7 @@ GENERATORS = (
         "true",
     ),
     Generator("ip", "has_digit", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _OCTETS),
-    Generator("card", "has_digit", r"[0-9](?:[\x20-]?[0-9])++", _CARD_NUMBER),
+    Generator("card", "has_digit", r"[0-9](?:[\x20-]?[0-9]){12,}+", _CARD_NUMBER),
     Generator("phone", "has_digit", r"\+[0-9][\x20().0-9-]+[0-9]", f"length({_DIGITS}) BETWEEN 9 AND 15"),
     # Addresses that are spelled out or spaced to escape harvesters.
     Generator("email", "has_at OR has_spelled_at", rf"(?<![\w.%+-])[\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)++"),
@@ -76,17 +81,22 @@ GENERATORS = (
     # The value of an assignment, and long tokens of letters and digits.
     Generator("secret", "has_assignment", r"""(?<=[=:]\x20?["']?)[^\s"'=:,;]{6,}+"""),
     Generator("secret", "has_digit", r"(?<![\w-])(?=[\w-]{20})[A-Za-z_-]*+[0-9][\w-]*+"),
+    # A value with punctuation in it, one that a sentence states, and the password in a URL.
+    Generator("secret", "has_assignment", rf"""(?<=[=:]\x20?["']?){_WHOLE_VALUE}"""),
+    Generator("secret", "has_statement", rf"""(?<=[\x20"'])(?<={_STATED}["']?){_WHOLE_VALUE}"""),
+    Generator("secret", "has_at AND has_assignment", rf"(?<=:)(?<={_URL_USER})[^\s/@]++(?=@)"),
 )
 
 # Words before a span that speak for its kind, and those that announce a harmless number or code.
+PASSWORD_CUES = ("password", "passwd", "pwd", "passcode", "passphrase")
 CUES = {
     "email": ("email", "e-mail", "mail", "contact", "write"),
     "ip": ("ip", "host", "server", "client", "address"),
     "card": ("card", "visa", "mastercard", "karte", "carte", "tarjeta"),
-    "phone": ("phone", "tel", "call", "fax", "mobile", "telefon"),
+    "phone": ("phone", "tel", "call", "fax", "mobile", "cell", "telefon", "my number", "reach me"),
     "national_id": ("ssn", "social security", "taxpayer"),
     "iban": ("iban", "account", "konto", "compte", "cuenta"),
-    "secret": ("password", "passwd", "pwd", "secret", "token", "key", "bearer"),
+    "secret": (*PASSWORD_CUES, "secret", "token", "key", "bearer"),
 }
 HARMLESS_CUES = ("order", "invoice", "isbn", "serial", "version", "tracking", "sku", "commit", "checksum", "sha256")
 # How the access keys of widely used services begin.
@@ -106,11 +116,21 @@ def _count(pattern: str) -> str:
     return f"regexp_count(value, {literal(pattern)})"
 
 
+# Words, alone or joined as in names of code, with at most a short number after a separator.
+_WORDLIKE = r"^(?:[_.-]*+(?:\p{Lu}?\p{Ll}{2,}+|(?<!\p{L})\p{L}(?!\p{L})|\p{Lu}{2,}+(?!\p{L})))++(?:[_-]v?\d\d?)?\W?\z"
+# A call, an index, a placeholder, a path or a row of stars.
+_EXPRESSION = r"^(?:[\w.]*+[(\[]|[$%]?[{<(]|\$[A-Z_]++\z|[.~]?/|\*++\z)"
+
 FEATURES = {
     **{f"is_{kind}": f"kind = {number}" for number, kind in enumerate(KINDS)},
     "length": "length(value)",
     "digits": _count("[0-9]"),
     "capitals": _count("[A-Z]"),
+    "symbols": _count(r"[!#$%&*+;?@^~]"),
+    "distinct_characters": "size(array_distinct(split(value, '')))",
+    "changes_of_class": _count("[0-9](?=[A-Za-z])|[A-Za-z](?=[0-9])|[a-z](?=[A-Z])"),
+    "is_wordlike": f"value RLIKE {literal(_WORDLIKE)}",
+    "is_expression": f"value RLIKE {literal(_EXPRESSION)}",
     "spaces": _count(" "),
     "colons": _count(":"),
     "has_brackets": f"value RLIKE {literal(r'[\[(]')}",
@@ -120,6 +140,9 @@ FEATURES = {
     "ends_like_a_domain": f"value RLIKE {literal(r'(?i)\W(?:com|org|net|edu|gov|io|uk|de|fr|es)\z')}",
     "checksum_holds": _by_kind(card=_CARD_NUMBER, iban=_MOD_97),
     "after_cue": _by_kind(**{kind: _follows(words) for kind, words in CUES.items()}),
+    "after_password_cue": _follows(PASSWORD_CUES),
+    "is_quoted": f"concat(right(before, 1), left(after, 1)) RLIKE {literal(r'[\x22\x27]{2}')}",
+    "is_url_password": f"before RLIKE {literal(_URL_USER + r'\z')} AND startswith(after, '@')",
     "after_harmless_cue": _follows(HARMLESS_CUES),
     "after_assignment": f"before RLIKE {literal(r'[=:]\W{0,2}\z')}",
     "joined_on_the_left": f"before RLIKE {literal(r'(?:\w|[0-9][./-])\z')}",

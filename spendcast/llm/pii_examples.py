@@ -10,13 +10,26 @@ import re
 import string
 from collections.abc import Iterator
 
-from spendcast.llm.pii_candidates import CUES, HARMLESS_CUES, KEY_PREFIXES
-
-# In a format, # is a digit, ^ a hex digit, ? a letter or digit and ~ a word.
-_SYMBOLS = {"#": string.digits, "^": "0123456789abcdef", "?": string.ascii_letters + string.digits}
+from spendcast.llm.pii_candidates import CUES, HARMLESS_CUES, KEY_PREFIXES, PASSWORD_CUES
+
+# In a format, # is a digit, ^ a hex digit, ? a letter or digit, ` a capital, ! a symbol and ~ a word.
+_SYMBOLS = {
+    "#": string.digits,
+    "^": "0123456789abcdef",
+    "?": string.ascii_letters + string.digits,
+    "`": string.ascii_uppercase,
+    "!": "!#$%&*+;@",
+}
 _CARDS = ("#" * 16, "#### #### #### ####", "####-####-####-####", "####.####.####.####", "#" * 15)
 _IBANS = ("DE## #### #### #### #### ##", "ES" + "#" * 22, "GB## WEST #### #### #### ##")
 _CODES = ("^" * 40, "^" * 32, "^" * 18, "?" * 24, "?" * 10, "~####", "~~#!")
+_PASSWORDS = ("~#", "~##", "`~####", "`~#!", "`~!~##", "?????!???!???", "`~#~.~#", "~#~#~")
+# What follows a word such as "key" or "password" in prose and in code without being a secret.
+_ORDINARY = (
+    *("~~", "~~", "`~~", "~~.", "~_~", "~_~_~", "~-~", "~.~", "~.~_~", "~`~", "`~`~", "````_`````", "~_v#", "~_#"),
+    *("~.~(~)", "~_~()", "~[#]", "~.~[~]", "${````_```}", "$````_```", "<~-~>", "{~_~}", "/~/~.~", "********"),
+)
+_URLS = ("~://~:{}@~/~", "https://~:{}@~:####", "~://:{}@~")
 
 # Formats that are personal data wherever they stand, and those that are only after a word that says so.
 _TELLING = {
@@ -31,7 +44,7 @@ _AMBIGUOUS = {
     "card": _CARDS,
     "phone": ("###-###-####", "### ### ####", "###.###.####", "0###/#######"),
     "national_id": ("###-##-####", "### ## ####"),
-    "secret": _CODES,
+    "secret": _CODES + _PASSWORDS,
 }
 _HARMLESS = (
     *("20##-0#-1#", "##:##:##", "#.#", "####", "### ###", "## ### #### ## #", "#.##.3###.#", "978-#-##-######-#"),
@@ -40,10 +53,12 @@ _HARMLESS = (
     *_CARDS,
     *_IBANS,
     *_CODES,
+    *_PASSWORDS,
 )
-_LEADS = ("{} {}", "{}: {}", "{} is {}", "{} no. {}", "{}={}", '{} = "{}"', "{}: '{}'")
+_QUOTING_LEADS = ('{} = "{}"', "{}: '{}'", '"{}": "{}"')
+_BARE_LEADS = ("{} {}", "{}: {}", "{} is {}", "{} no. {}", "{}={}", "{} = {}")
 # A number right after a value teaches that a proposal can also be too long.
-_SEQUELS = (" ", " ~ ~ ~ ", ", ~ ~ ", "\n~ ~ ", " ##### ~ ", " #### ####### ~ ")
+_SEQUELS = (" ", " ~ ~ ~ ", ", ~ ~ ", ". `~ ", ") ", "\n~ ~ ", " ##### ~ ", " #### ####### ~ ")
 
 Span = tuple[str, int, int]
 
@@ -54,8 +69,7 @@ def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span
     for _ in range(count):
         text, spans = _fill(chance, "~ " * chance.randrange(4)), []
         for _ in range(chance.choice((1, 1, 2))):
-            kind, cue, value = _item(chance)
-            lead = chance.choice(_LEADS).format(chance.choice((cue, cue.upper())), value) if cue else value
+            kind, lead, value = chance.choice((_plain_case, _plain_case, _hard_case))(chance)
             if kind:
                 start = len(text) + lead.rindex(value)
                 spans.append((kind, start, start + len(value)))
@@ -63,6 +77,30 @@ def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span
         yield text, spans
 
 
+def _plain_case(chance: random.Random) -> tuple[str | None, str, str]:
+    """The kind of a value, if it is personal data, the phrase that holds it, and the value."""
+    kind, cue, value = _item(chance)
+    return kind, _phrase(chance, _BARE_LEADS + _QUOTING_LEADS, cue, value) if cue else value, value
+
+
+def _hard_case(chance: random.Random) -> tuple[str | None, str, str]:
+    """Like ``_plain_case``, where the word before it tells nothing and the value's own shape has to decide."""
+    draw, cue, leads = chance.random(), chance.choice(CUES["secret"]), chance.choice((_BARE_LEADS, _QUOTING_LEADS))
+    if draw < 0.45:
+        value = _fill(chance, chance.choice(_CODES + _PASSWORDS))
+        return "secret", _phrase(chance, leads, cue, value), value
+    if draw < 0.5:
+        value = _fill(chance, chance.choice(("~", "~~", "~##", "?" * 12)))
+        return "secret", _fill(chance, chance.choice(_URLS)).format(value), value
+    value = _fill(chance, chance.choice(_ORDINARY))
+    is_weak_password = cue in PASSWORD_CUES and leads is _QUOTING_LEADS and re.fullmatch(r"[\w.-]+", value)
+    return "secret" if is_weak_password else None, _phrase(chance, leads, cue, value), value
+
+
+def _phrase(chance: random.Random, leads: tuple[str, ...], cue: str, value: str) -> str:
+    return chance.choice(leads).format(chance.choice((cue, cue.upper())), value)
+
+
 def _item(chance: random.Random) -> tuple[str | None, str, str]:
     """The kind of a value, if it is personal data, the word before it, if any, and the value."""
     draw = chance.random()
@@ -84,7 +122,7 @@ def _fill(chance: random.Random, layout: str) -> str:
             return "".join(chance.choices(string.ascii_lowercase, k=chance.randint(3, 8)))
         return chance.choice(_SYMBOLS[symbol[0]])
 
-    return re.sub("[#^?~]", drawn, layout)
+    return re.sub("[#^?`!~]", drawn, layout)
 
 
 def _with_checksum(kind: str, value: str) -> str:

@@ -92,6 +92,40 @@ def test_redaction_uses_format_and_context(spark, model):
     assert redact(documents(spark, []), model).collect() == []
 
 
+def test_the_shape_of_a_value_tells_secrets_from_ordinary_words(spark, model):
+    # Written by hand, not by the generator that the model learns from.
+    harmless = [
+        "The key: patience and practice.",
+        "Primary key: customer_id",
+        "sorted(rows, key=lambda r: r.x)",
+        "The secret is consistency, and the key was preparation.",
+        "Error: password is required",
+        "Token: identifier",
+        "connect(user=user, password=password)",
+        "token = tokenizer.encode(text)",
+        'password = os.environ["DB_PASSWORD"]',
+        "api_key: ${SERVICE_API_KEY}",
+        "Password: ********",
+        "key: /etc/ssl/private/server.pem",
+        '{"key": "background_color", "token": "openBracket"}',
+        "Invoice number 415-555-2671 is overdue",
+        "See https://example.org:8080/docs?page=introduction",
+    ]
+    expected = {
+        "password=Tr0ub4dor;xy&3zz": "password=[SECRET]",
+        "Server=db;Password=s3cr3tPass9;Timeout=300000": "Server=db;Password=[SECRET];Timeout=300000",
+        "My number is 415-555-2671": "My number is [PHONE]",
+        "my password is hunter2024": "my password is [SECRET]",
+        "Her passphrase was Blue!Horse77, sadly.": "Her passphrase was [SECRET], sadly.",
+        "postgres://admin:sw0rdfish@localhost/shop": "postgres://admin:[SECRET]@localhost/shop",
+        '{"password": "sunshine"}': '{"password": "[SECRET]"}',
+        "export API_KEY=9f8e7d6c5b4a39281706f5e4": "export API_KEY=[SECRET]",
+        **dict(zip(harmless, harmless)),
+    }
+    redacted = redact(documents(spark, enumerate(expected)), model).orderBy("doc_id").collect()
+    assert dict(zip(expected, (row.text for row in redacted))) == expected
+
+
 def test_the_job_lists_the_base_spans_and_leaves_plain_prose_alone(spark, sample_dir):
     result = jobs.find_personal_data(spark, sample_dir)
     assert not re.search("Python|Arrow|Pandas", result._jdf.queryExecution().executedPlan().toString())
