@@ -2,17 +2,20 @@
 
 Equal roots mean equal texts. Where two roots differ, following only the branches that differ leads to the
 edited sentences. A paragraph ends with its line breaks. A section ends at an empty line, and also after
-about every eighth paragraph, chosen by its hash, so that an insertion moves no other boundary.
+about every eighth paragraph, chosen by its hash, so that an insertion moves no other boundary. In the same
+way, a very long sentence is cut after about every eighth word.
 
-Trees are built by SQL expressions within the row, without a shuffle.
+Trees are built and compared by SQL expressions within the row, without a shuffle, for texts of any length.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 
 from spendcast.functions.arrays import let, running
-from spendcast.functions.sql import literal
+from spendcast.functions.sql import literal, named
 from spendcast.llm.columns import restore, set_aside
 
 LEVELS = ("section", "paragraph", "sentence")
@@ -21,6 +24,10 @@ _PARAGRAPH = r"[^\n]+\n*|\n+"
 _SENTENCE = r"[^.!?。]+[.!?。]*\s*|[.!?。]+\s*"
 # Two of the sixteen first hex digits end a section.
 _SECTION_END_BELOW = "2"
+_LONGEST_SENTENCE = 256
+# What a long sentence is cut between: the characters of the scripts without spaces, and else words.
+_ATOM = r"[⺀-퟿]\s*|[^\s⺀-퟿]{1,32}\s*|\s+"
+_ATOMS_PER_LEAF = 8
 _SHORT_HASH_DIGITS = 12
 
 
@@ -30,7 +37,7 @@ def merkle_tree(text: str) -> str:
     Each node has a SHA-256 ``hash`` and its length in ``chars``; all but the sentences have ``children``.
     """
     leaf = "struct(sha2(concat('sentence:', sentence), 256) AS hash, bigint(length(sentence)) AS chars)"
-    leaves = f"transform(regexp_extract_all(paragraph, {literal(_SENTENCE)}, 0), sentence -> {leaf})"
+    leaves = f"transform({_sentences('paragraph')}, sentence -> {leaf})"
     ends_section = f"""at + 1 = size(paragraphs) OR paragraph.hash < '{_SECTION_END_BELOW}'
         OR endswith(paragraph_texts[at], {literal("\n\n")})"""
     members = let("slice(paragraphs, opened + 1, closed - opened)", opened="coalesce(get(section_ends, at - 1), 0)")
@@ -50,52 +57,68 @@ def fingerprint(text: str) -> str:
     return let(_spelled("tree"), tree=merkle_tree(text))
 
 
-def likeness(one: str, other: str) -> str:
-    """SQL for how alike two fingerprints are: the Jaccard similarity of their sentences, weighted by length.
+def with_fingerprints(docs: DataFrame) -> DataFrame:
+    """Add the ``fingerprint`` of its text to every row, repeated or not. A null text has that of the empty one."""
+    return restore(set_aside(docs, text="text"), fingerprint=fingerprint("text"))
 
-    It is 1 for equal roots, and also where sentences were only moved or repeated.
-    """
 
-    def leaves(spelled: str) -> str:
-        return f"array_distinct(regexp_extract_all({spelled}, '[(,]([0-9a-f]++[.][0-9]+)'))"
+def compare_fingerprints(
+    pairs: DataFrame, old: str, new: str, likeness: str = "likeness", edits: str | None = None
+) -> DataFrame:
+    """Descend the trees of two fingerprints in each row, given as SQL, and add the columns that are named.
 
-    def chars(sentences: str) -> str:
-        return f"aggregate({sentences}, 0L, (total, leaf) -> total + bigint(substr(leaf, {_SHORT_HASH_DIGITS + 2})))"
+    On every level, a branch cancels one with its hash in the other tree, and only the rest is opened. The
+    ``likeness`` is the text under the cancelled branches over the text in either tree, so repeats count. It is 1
+    for equal roots and where parts only moved. The ``edits`` are the sentences that are left: ``change`` (removed
+    or added), ``start`` and ``end``, in code points of their own text, end exclusive. A null fingerprint gives nulls.
+    """
 
-    overlap = let(
-        f"shared / ({chars('these')} + {chars('those')} - shared)",
-        these=leaves(one),
-        those=leaves(other),
-        shared=chars("array_intersect(these, those)"),
-    )
-    return f"IF(left({one}, 64) = left({other}, 64), 1D, {overlap})"
+    def step(rows: DataFrame, kept: list[str], columns: str) -> DataFrame:
+        """A generator keeps the optimiser from copying the expression into the next step."""
+        return rows.selectExpr(*kept, f"inline(array({columns}))")
 
+    trees = step(set_aside(pairs, old=old, new=new), ["original"], f"struct({_parsed('old')}, {_parsed('new')})")
+    kept = ["original", "old_chars", "new_chars"]
+    roots = (f"array(struct({tree} AS node, 0L AS start))" for tree in trees.columns[1:])
+    sides = trees.selectExpr("original", *(f"{tree}.chars" for tree in trees.columns[1:]), *roots)
+    sides = sides.toDF(*kept, "old", "new")
+    unmatched = f"struct({_without('ours', 'theirs')} AS old, {_without('theirs', 'ours')} AS new)"
+    one_level_down = let(unmatched, ours=_opened("old", bool(edits)), theirs=_opened("new", bool(edits)))
+    for _ in LEVELS:
+        sides = step(sides, kept, one_level_down)
 
-def with_fingerprints(docs: DataFrame) -> DataFrame:
-    """Add the ``fingerprint`` of its text to every row, repeated or not. A null text has that of the empty one."""
-    return restore(set_aside(docs, text="text"), fingerprint=fingerprint("text"))
+    overlap = let("(old_chars - lost) / (new_chars + lost)", lost=_chars("old.node"))
+    results = {likeness: f"IF(old_chars + new_chars = 0, 1D, {overlap})"}
+    if edits:
+        span = "leaf.start AS start, leaf.start + leaf.node.chars AS end"
+        results[edits] = f"""concat(transform(old, leaf -> struct('removed' AS change, {span})),
+            transform(new, leaf -> struct('added' AS change, {span})))"""
+    return restore(sides, **results)
 
 
 def locate_edits(versions: DataFrame) -> DataFrame:
-    """From rows of ``doc_id``, ``old_text`` and ``new_text``: the sentences that only one of the two has.
+    """From rows of ``doc_id``, ``old_text`` and ``new_text``: a row for each edit of ``compare_fingerprints``.
 
-    Gives ``doc_id``, ``change`` (removed or added), ``start`` and ``end``, in code points of the text that
-    has the sentence, end exclusive. Rows with equal roots end at once; on every level below, the branches
-    that both trees have are dropped unopened. Parts that only moved give no row. Each input row is
-    compared on its own, and a null text is empty.
+    Parts that only moved give no row. Each input row is compared on its own, and a null text is empty.
     """
-    roots = (f"array(struct({merkle_tree(f'{side}_text')} AS node, 0L AS start)) AS {side}" for side in ("old", "new"))
-    # Each step is a generator, which keeps the optimiser from copying its expression into the next.
-    sides = versions.selectExpr("doc_id", f"inline(array(struct({', '.join(roots)})))")
-    sides = sides.where("old[0].node.hash <> new[0].node.hash")
-    unmatched = f"struct({_without('ours', 'theirs')} AS old, {_without('theirs', 'ours')} AS new)"
-    one_level_down = let(unmatched, ours=_opened("old"), theirs=_opened("new"))
-    for _ in LEVELS:
-        sides = sides.selectExpr("doc_id", f"inline(array({one_level_down}))")
-    changes = sides.selectExpr("doc_id", "stack(2, 'removed', old, 'added', new) AS (change, branches)")
-    return changes.selectExpr("doc_id", "change", "inline(branches)").selectExpr(
-        "doc_id", "change", "start", "start + node.chars AS end"
+    spelled = versions.select("doc_id", *named(old=fingerprint("old_text"), new=fingerprint("new_text")))
+    return compare_fingerprints(spelled, "old", "new", edits="edits").selectExpr("doc_id", "inline(edits)")
+
+
+def _sentences(paragraph: str) -> str:
+    is_cut = f"atom_no + 1 = size(atoms) OR crc32(atom) % {_ATOMS_PER_LEAF} = 0"
+    part = let("array_join(slice(atoms, done + 1, cut - done), '')", done="coalesce(get(cuts, cut_no - 1), 0)")
+    parts = let(
+        f"transform(cuts, (cut, cut_no) -> {part})",
+        atoms=f"regexp_extract_all(whole, {literal(_ATOM)}, 0)",
+        cuts=f"filter(transform(atoms, (atom, atom_no) -> IF({is_cut}, atom_no + 1, 0)), cut -> cut > 0)",
     )
+    return f"""flatten(transform(regexp_extract_all({paragraph}, {literal(_SENTENCE)}, 0),
+        whole -> IF(octet_length(whole) > {_LONGEST_SENTENCE}, {parts}, array(whole))))"""
+
+
+def _chars(nodes: str) -> str:
+    return f"aggregate({nodes}.chars, 0L, (total, chars) -> total + chars)"
 
 
 def _parent(level: str, children: str) -> str:
@@ -103,7 +126,7 @@ def _parent(level: str, children: str) -> str:
     nodes = f"{level}_children"
     return let(
         f"""struct(sha2(concat_ws('', '{level}:', {nodes}.hash), 256) AS hash,
-            aggregate({nodes}.chars, 0L, (total, chars) -> total + chars) AS chars, {nodes} AS children)""",
+            {_chars(nodes)} AS chars, {nodes} AS children)""",
         **{nodes: children},
     )
 
@@ -117,8 +140,25 @@ def _spelled(node: str, depth: int = 0) -> str:
     return f"concat({digits}, '(', array_join({children}, ','), ')')"
 
 
-def _opened(branches: str) -> str:
-    """The children of an array of ``node`` and ``start``, in the same form."""
+def _parsed(spelled: str, depth: int = 0) -> str:
+    """The tree that ``_spelled`` wrote. Siblings are parted by a comma after all their brackets have closed."""
+    if depth == len(LEVELS):
+        return f"struct({spelled} AS hash, bigint(substr({spelled}, {_SHORT_HASH_DIGITS + 2})) AS chars)"
+    child, digits, closers = LEVELS[depth], _SHORT_HASH_DIGITS if depth else 64, ")" * (len(LEVELS) - depth - 1)
+    inner = f"btrim(substr({spelled}, {digits + 2}), ')')"
+    return let(
+        f"struct(left({spelled}, {digits}) AS hash, {_chars(f'{child}s')} AS chars, {child}s AS children)",
+        **{
+            f"{child}s": f"""transform(array_remove(split({inner}, {literal(re.escape(closers) + ",")}), ''),
+                {child} -> {_parsed(child, depth + 1)})"""
+        },
+    )
+
+
+def _opened(branches: str, located: bool) -> str:
+    """The children of an array of ``node`` and, if ``located``, ``start``, in the same form."""
+    if not located:
+        return f"transform(flatten({branches}.node.children), child -> struct(child AS node))"
     children = let(
         "transform(branch.node.children, (child, at) -> struct(child AS node, branch.start + starts[at] AS start))",
         starts=running("branch.node.children.chars"),
@@ -135,7 +175,7 @@ def _without(branches: str, others: str) -> str:
         f"transform({others}, other -> struct(other.node.hash AS hash, -1 AS at))",
         f"transform({branches}, (branch, at) -> struct(branch.node.hash AS hash, at AS at))",
     )
-    return let(
+    remaining = let(
         f"transform(sort_array(surplus.at), at -> {branches}[at])",
         entries=f"sort_array(concat({', '.join(entries)}))",
         balances=running("transform(entries, entry -> IF(entry.at < 0, -1L, 1L))"),
@@ -146,3 +186,4 @@ def _without(branches: str, others: str) -> str:
         surplus="""filter(entries, (entry, place) ->
             entry.at >= 0 AND balances[place + 1] > balances[int(run_starts[place + 1])])""",
     )
+    return f"IF(arrays_overlap({branches}.node.hash, {others}.node.hash), {remaining}, {branches})"

@@ -2,12 +2,13 @@
 
 import hashlib
 import re
+import zlib
 from collections import Counter
 
 import pyarrow as pa
 import pytest
 
-from spendcast.llm.fingerprints import fingerprint, likeness, locate_edits, with_fingerprints
+from spendcast.llm.fingerprints import compare_fingerprints, fingerprint, locate_edits, with_fingerprints
 from tests.llm.support import ODD_TEXTS, documents, frame, prose, with_clashing_columns
 
 VERSIONS = {"doc_id": pa.int64(), "old_text": pa.string(), "new_text": pa.string()}
@@ -15,13 +16,34 @@ PARAGRAPHS = [f"{' '.join(prose(seed, 5))}. Then 😀 {seed}!\n" for seed in ran
 LONG = "".join(PARAGRAPHS)
 
 
+def plain_leaves(paragraph):
+    leaves = []
+    for sentence in re.findall(r"[^.!?。]+[.!?。]*\s*|[.!?。]+\s*", paragraph, re.ASCII):
+        is_long = len(sentence.encode()) > 256
+        leaves.append("")
+        for atom in re.findall(r"[\u2E80-\uD7FF]\s*|[^\s\u2E80-\uD7FF]{1,32}\s*|\s+", sentence, re.ASCII):
+            leaves[-1] += atom
+            if zlib.crc32(atom.encode()) % 8 == 0 and is_long:
+                leaves.append("")
+    return list(filter(None, leaves))
+
+
+def plain_likeness(one, other):
+    these, those = (
+        Counter(leaf for part in re.findall(r"[^\n]+\n*|\n+", text) for leaf in plain_leaves(part))
+        for text in (one, other)
+    )
+    shared = sum(map(len, (these & those).elements()))
+    return 1 if one == other else shared / (len(one) + len(other) - shared)
+
+
 def plain_root(text):
     def digest(level, parts):
         return hashlib.sha256(f"{level}:{''.join(parts)}".encode()).hexdigest()
 
     sections = [[]]
     for paragraph in re.findall(r"[^\n]+\n*|\n+", text or ""):
-        sentences = re.findall(r"[^.!?。]+[.!?。]*\s*|[.!?。]+\s*", paragraph, re.ASCII)
+        sentences = plain_leaves(paragraph)
         assert "".join(sentences) == paragraph
         sections[-1].append(digest("paragraph", (digest("sentence", sentence) for sentence in sentences)))
         if sections[-1][-1][0] in "01" or paragraph.endswith("\n\n"):
@@ -41,10 +63,21 @@ def test_likeness_is_the_share_of_text_in_common_sentences(spark):
     pairs = [(None, ""), ("One. Two.", "One. Two."), ("One. Two.", "One. Three"), ("One.", "Two."), ("", "One.")]
     versions = frame(spark, VERSIONS, [(0, *pair) for pair in pairs])
     spelled = versions.selectExpr(f"{fingerprint('old_text')} AS one", f"{fingerprint('new_text')} AS other")
-    found = [row[0] for row in spelled.selectExpr(likeness("one", "other")).collect()]
+    found = [row.likeness for row in compare_fingerprints(spelled, "one", "other").collect()]
     assert found == pytest.approx([1, 1, 5 / 14, 0, 0])
 
 
+def test_likeness_counts_repeats_and_sees_into_texts_without_sentence_marks(spark):
+    unmarked, han = " ".join(prose(1, 100_000)), "".join(chr(0x4E00 + int(word[1:])) for word in prose(2, 3000))
+    pairs = [(text, text[: len(text) * 3 // 4] + text[::-1][: len(text) // 4]) for text in (unmarked, han, LONG)]
+    pairs += [("Once. ", "Once. " * 1000), (LONG + LONG, "".join(PARAGRAPHS[::-1]))]
+    versions = frame(spark, VERSIONS, [(0, *pair) for pair in pairs])
+    spelled = versions.selectExpr(f"{fingerprint('old_text')} AS one", f"{fingerprint('new_text')} AS other")
+    found = [row.likeness for row in compare_fingerprints(spelled, "one", "other").collect()]
+    assert found == pytest.approx([plain_likeness(*pair) for pair in pairs])
+    assert min(found[:3]) > 0.55 and found[3:] == [0.001, 0.5]
+
+
 def test_edits_are_traced_to_their_sentences(spark):
     rows = [
         (0, LONG, LONG),
