@@ -21,11 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from spendcast.functions.sql import literal, named, over, with_columns
+from spendcast.functions.sql import literal, named
 from spendcast.llm.batches import text_slices
-from spendcast.llm.tokens import ship_tokenizer
+from spendcast.llm.tokens import Encoder, ship_tokenizer
 from spendcast.operators.joins import join_lookup
-from spendcast.sources.staging import stage
+from spendcast.operators.ordering import number_rows
+from spendcast.sources.staging import stage, stage_and_measure
 
 _OPEN, _SAYS, _CLOSE = "<turn>", "<text>", "</turn>\n"
 # A backslash goes after the "<" of a control string or special token, and of one that is escaped already.
@@ -36,7 +37,6 @@ _TURN = re.compile(f"{_OPEN}(.*?){_SAYS}(.*?){_CLOSE}", re.DOTALL)
 _WINDOW = pa.schema(
     {
         "conv_id": pa.int64(),
-        "chapter": pa.int64(),
         "window": pa.int64(),
         "last": pa.bool_(),
         "text": pa.string(),
@@ -57,6 +57,10 @@ _DIGEST = pa.schema(
     }
 )
 _WINDOW_OR_DIGEST = _WINDOW.append(pa.field("digest", pa.struct(_DIGEST)))
+_COUNTED = pa.schema({"conv_id": pa.int64(), "role": pa.string(), "turn_no": pa.int64(), "tokens": pa.int64()})
+_PLACED = pa.schema(
+    {"window": pa.int64(), "last": pa.bool_(), "is_context": pa.bool_(), "turn_no": pa.int64(), "tokens": pa.int64()}
+)
 _ROWS_PER_BATCH = 512
 
 
@@ -64,26 +68,25 @@ _ROWS_PER_BATCH = 512
 class Windowing:
     """The token ``budget`` of a window, and how many earlier turns it may repeat beside the system turn.
 
-    A conversation of more than ``chapter_turns`` is shared among tasks in chapters of about that size. A
-    chapter starts a new window, with the same context as any other.
+    A conversation of more than ``turns_per_task`` is shared among tasks. No window depends on that.
     """
 
     budget: int = 2048
     history_turns: int = 2
-    chapter_turns: int = 4096
+    turns_per_task: int = 4096
     tokenizer_path: str | None = None
 
 
 class _Turn(NamedTuple):
+    """``marked`` is the formatted text, or where only spans are chosen, the turn's number."""
+
     role: str
-    marked: str
-    repeated: bool
-    in_last_chapter: bool
+    marked: str | int
     tokens: int
 
 
 def format_conversations(turns: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:
-    """From rows of ``conv_id``, ``turn``, ``role`` and ``text``: a row per window, by ``chapter`` and ``window``.
+    """From rows of ``conv_id``, ``turn``, ``role`` and ``text``: a row per ``conv_id`` and ``window``, from 0.
 
     A window has its ``text``, ``n_tokens``, the number of leading ``context_turns`` and the ``loss_spans``
     in code points, end exclusive, and tells whether it is its conversation's ``last``. It ends after an
@@ -95,35 +98,21 @@ def format_conversations(turns: DataFrame, windowing: Windowing = Windowing()) -
     """
     new_encoder = ship_tokenizer(turns.sparkSession, windowing.tokenizer_path)
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, _Turn]]:
-        encoder = None
-        for batch in (batch[part] for batch in batches for part in text_slices(batch["marked"])):
-            encoder = encoder or new_encoder()
-            conv_ids, chapters, *fields = (column.to_pylist() for column in batch.columns)
-            yield from zip(zip(conv_ids, chapters), map(_Turn, *fields, np.diff(encoder.encode(batch["marked"])[1])))
-
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for key, chapter in itertools.groupby(counted(batches), itemgetter(0)):
-            spans = itertools.chain(_choose_spans(map(itemgetter(1), chapter), windowing), [None])
-            for number, ((context, fresh), following) in enumerate(itertools.pairwise(spans)):
-                yield *key, number, fresh[-1].in_last_chapter and not following, *_render(context, fresh)
+        for *place, context, fresh in _spans(_with_tokens(batches, new_encoder), windowing):
+            yield *place, *_render(context, fresh)
 
     said = "struct(turn IS NULL AS last, bigint(turn) AS turn, coalesce(role, '') AS role, coalesce(text, '') AS text)"
-    role, text = _escaped("said.role"), _escaped("said.text")
-    ordered = (
-        _into_chapters(turns.select(*named(conv_id="bigint(conv_id)", said=said)), windowing)
-        .repartition("conv_id", "chapter")
-        .sortWithinPartitions("conv_id", "chapter", *named(own="NOT repeated"), "said")
-        .selectExpr(
-            "conv_id",
-            "chapter",
-            "said.role",
-            f"concat({literal(_OPEN)}, {role}, {literal(_SAYS)}, {text}, {literal(_CLOSE)}) AS marked",
-            "repeated",
-            "in_last_chapter",
-        )
-    )
-    return _map_rows(ordered, windows, _WINDOW)
+    turns = turns.select(*named(conv_id="bigint(conv_id)", said=said))
+    sizes = turns.groupBy("conv_id").count()
+    long, found = stage_and_measure(sizes.where(f"count > {windowing.turns_per_task}").drop("count"), any="count(*)")
+    short = join_lookup(turns, long, "conv_id", ["said"], "anti") if found["any"] else turns
+    ordered = short.repartition("conv_id").sortWithinPartitions("conv_id", "said")
+    formatted = _map_rows(ordered.selectExpr("conv_id", "said.role", _marked("said")), windows, _WINDOW)
+    if not found["any"]:
+        return formatted
+    shared = join_lookup(turns, long, "conv_id", ["said"], "semi")
+    return formatted.union(_format_shared(shared, windowing, new_encoder))
 
 
 def parse_turns(text: str) -> list[tuple[str, str]]:
@@ -148,8 +137,8 @@ def digest_windows(windows: DataFrame) -> DataFrame:
     def read_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for conv_id, run in itertools.groupby(_rows_of(batches), itemgetter("conv_id")):
             held = list(itertools.islice(run, _ROWS_PER_BATCH))
-            whole = [(0, number, number + 1 == len(held)) for number in range(len(held))]
-            if list(map(itemgetter("chapter", "window", "last"), held)) == whole:
+            whole = [(number, number + 1 == len(held)) for number in range(len(held))]
+            if list(map(itemgetter("window", "last"), held)) == whole:
                 held = [{"conv_id": conv_id, "digest": _digest(conv_id, held)}]
             yield from (tuple(map(row.get, _WINDOW_OR_DIGEST.names)) for row in itertools.chain(held, run))
 
@@ -158,7 +147,7 @@ def digest_windows(windows: DataFrame) -> DataFrame:
             yield from (tuple(digest.values()) for _ in run) if digest else [_digest(conv_id, run)]
 
     partly_read = _map_rows(windows.select(_WINDOW.names), read_in_place, _WINDOW_OR_DIGEST)
-    ordered = partly_read.repartition("conv_id").sortWithinPartitions("conv_id", "chapter", "window")
+    ordered = partly_read.repartition("conv_id").sortWithinPartitions("conv_id", "window")
     return _map_rows(ordered, read_the_rest, _DIGEST)
 
 
@@ -182,37 +171,57 @@ def _escaped(text: str) -> str:
     return f"regexp_replace({text}, {literal(pattern)}, {literal(replacement)})"
 
 
-def _into_chapters(turns: DataFrame, windowing: Windowing) -> DataFrame:
-    """Give each turn a ``chapter``, and add the ``repeated`` turns with which later chapters begin.
+def _marked(said: str) -> str:
+    role, text = _escaped(f"{said}.role"), _escaped(f"{said}.text")
+    return f"concat({literal(_OPEN)}, {role}, {literal(_SAYS)}, {text}, {literal(_CLOSE)}) AS marked"
+
 
-    Chapters are equal ranges of turn numbers. Only long conversations take part in the joins.
+def _format_shared(turns: DataFrame, windowing: Windowing, new_encoder: Callable[[], Encoder]) -> DataFrame:
+    """The windows of long conversations. Tasks count tokens in equal ranges of turns, and render windows by hash.
+
+    Where a window ends depends on all before it, so that choice streams over a whole conversation. It sees only
+    roles and token counts, never a text.
     """
-    sizes = turns.groupBy("conv_id").agg(*named(turns="count(*)", low="min(said.turn)", high="max(said.turn)"))
-    width = f"(double(high) - low + 1) / ceil(turns / {windowing.chapter_turns}) AS width"
-    long = stage(sizes.where(f"turns > {windowing.chapter_turns}").selectExpr("conv_id", "low", "high", width))
-
-    def chapter_of(turn: str) -> str:
-        return f"coalesce(floor((double({turn}) - low) / width), 0)"
-
-    def chaptered(how: str) -> DataFrame:
-        chapter = chapter_of("coalesce(said.turn, high)")
-        place = named(chapter=chapter, in_last_chapter=f"{chapter} = {chapter_of('high')}")
-        return join_lookup(turns, long, "conv_id", ["said"], how).select("conv_id", "said", *place)
-
-    within = ["conv_id", "chapter"]
-    ranks = {"head": f"row_number() {over(within, 'said')}", "size": f"count(*) {over(within, 'NULL')}"}
-    ranked = with_columns(chaptered("inner"), **ranks)
-    opens = "chapter = 0 AND head = 1 AND said.role = 'system'"
-    edges = stage(ranked.where(f"head = 1 OR head > size - {windowing.history_turns}"))
-    # A chapter may be shorter than the history, so its last turns go to as many chapters as that has turns.
-    following = over(["conv_id"], "chapter", f"ROWS BETWEEN 1 FOLLOWING AND {windowing.history_turns or 1} FOLLOWING")
-    chapters = edges.select(within).distinct()
-    onward = with_columns(chapters, next=f"collect_list(chapter) {following}")
-    history = edges.where(f"head > size - {windowing.history_turns} AND NOT ({opens})").join(onward, within)
-    systems = chapters.where("chapter > 0").join(edges.where(opens).select("conv_id", "said"), "conv_id")
-    context = history.selectExpr("conv_id", "explode(next) AS chapter", "said").unionByName(systems)
-    own = with_columns(chaptered("left"), repeated="false")
-    return own.unionByName(with_columns(context, repeated="true", in_last_chapter="false"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        return ((*turn, tokens) for *turn, _, tokens in _with_tokens(batches, new_encoder))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        counted = (turn for batch in batches for turn in zip(*batch.to_pydict().values()))
+        for _, window, last, context, fresh in _spans(counted, windowing):
+            for at, (_, turn_no, tokens) in enumerate(context + fresh):
+                yield window, last, at < len(context), turn_no, tokens
+
+    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for key, rows in itertools.groupby(_rows_of(batches), itemgetter("conv_id", "window", "last")):
+            context, fresh = [], []
+            for row in rows:
+                (context if row["is_context"] else fresh).append(_Turn(row["role"], row["text"], row["tokens"]))
+            yield *key, *_render(context, fresh)
+
+    # The input partition parts even equal turns, whose order cannot matter.
+    ranked = number_rows(turns.selectExpr("*", "spark_partition_id() AS part"), ["conv_id", "said", "part"], "turn_no")
+    numbered = stage(ranked.selectExpr("conv_id", "said.role", "turn_no", _marked("said")))
+    counts = _map_rows(numbered, count, _COUNTED).repartition("conv_id").sortWithinPartitions("turn_no")
+    placed = _map_rows(counts, place, _PLACED).join(numbered.hint("merge"), "turn_no")
+    by_window = placed.repartition("conv_id", "window").sortWithinPartitions("conv_id", "window", "turn_no")
+    return _map_rows(by_window.withColumnRenamed("marked", "text"), render, _WINDOW)
+
+
+def _with_tokens(batches: Iterator[pa.RecordBatch], new_encoder: Callable[[], Encoder]) -> Iterator[tuple]:
+    """Each row, followed by the number of tokens in its ``marked`` text."""
+    encoder = None
+    for batch in (batch[part] for batch in batches for part in text_slices(batch["marked"])):
+        encoder = encoder or new_encoder()
+        yield from zip(*batch.to_pydict().values(), np.diff(encoder.encode(batch["marked"])[1]))
+
+
+def _spans(turns: Iterable[tuple], windowing: Windowing) -> Iterator[tuple]:
+    """From a ``conv_id`` before each turn, in order: every window's id, number, lastness, context and fresh turns."""
+    for conv_id, rows in itertools.groupby(turns, itemgetter(0)):
+        spans = itertools.chain(_choose_spans((_Turn(*row[1:]) for row in rows), windowing), [None])
+        for number, (span, following) in enumerate(itertools.pairwise(spans)):
+            yield conv_id, number, not following, *span
 
 
 def _choose_spans(turns: Iterator[_Turn], windowing: Windowing) -> Iterator[tuple[list[_Turn], list[_Turn]]]:
@@ -241,9 +250,6 @@ def _choose_spans(turns: Iterator[_Turn], windowing: Windowing) -> Iterator[tupl
 
     tokens = 0
     for turn in itertools.chain([first], turns):
-        if turn.repeated:
-            remember([turn])
-            continue
         waiting.append(turn)
         tokens += turn.tokens
         while tokens > windowing.budget:

@@ -45,12 +45,12 @@ def test_every_turn_and_every_answer_is_read_back_once(shuffling_spark, windowin
     assert sorted((tuple(row[:5]) for row in digests), key=str) == sorted(plain_digests(rows), key=str)
 
 
-def test_windows_keep_the_budget_the_system_turn_and_the_history_across_chapters(spark):
+def test_windows_keep_the_budget_the_system_turn_and_the_history_across_tasks(spark):
     rows = conversation(1, 121)
     turns = [row[2:] for row in rows]
     windows = sorted(format_conversations(frame(spark, TURNS, rows), Windowing(200, 2, 40)).collect())
     encoder, done = ship_tokenizer(spark)(), 0
-    assert {window.chapter for window in windows} == {0, 1, 2, 3}
+    assert [window.window for window in windows] == list(range(len(windows)))
     for window, following in zip(windows, [*windows[1:], None]):
         shown = parse_turns(window.text)
         context, fresh = shown[: window.context_turns], shown[window.context_turns :]
@@ -61,12 +61,19 @@ def test_windows_keep_the_budget_the_system_turn_and_the_history_across_chapters
         assert [window.text[start:end] for start, end in window.loss_spans] == [
             text for role, text in fresh if role == "assistant"
         ]
-        if following and following.chapter == window.chapter:
+        if following:
             assert fresh[-1][0] == "assistant" and window.n_tokens > 130
         done += len(fresh)
     assert done == len(turns)
 
 
+def test_no_window_depends_on_how_a_conversation_is_shared(spark):
+    rows = [*conversation(1, 700), (1, 10**15, "user", "an outlier"), *conversation(2, 9)]
+    rows += [(3, 0, "user", "tied")] * 30 + [(3, 1, "assistant", " ".join(prose(0, 200_000)))]
+    whole, shared = (format_conversations(frame(spark, TURNS, rows), Windowing(200, 2, turns)) for turns in (4096, 10))
+    assert sorted(shared.collect()) == sorted(whole.collect())
+
+
 def test_windows_are_read_back_from_any_order_and_partitions(spark):
     rows = [turn for conv_id in range(1, 30) for turn in conversation(conv_id, conv_id)]
     windows = format_conversations(frame(spark, TURNS, rows), Windowing(60, 1, 20))
