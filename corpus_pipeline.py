@@ -15,18 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from spendcast.functions.sql import with_columns
 from spendcast.llm import jaccard, language, mixing, packing, pii
 from spendcast.llm.jobs import DOCUMENTS, HELD_OUT
-from spendcast.sources.staging import stage_and_release
+from spendcast.sources.filesystem import Location
+from spendcast.sources.staging import stage_and_release, staging_path, staging_scope
 from spendcast.sources.tables import load_table
 
-# Copies have just been removed, so no document is repeated: large sources give up tokens instead.
-MIX = mixing.Mix(budget=0.75, max_epochs=1.0)
+# Copies have just been removed, so no document is repeated. A source gives up only what exceeds its weight.
+MIX = mixing.Mix(budget=None, max_epochs=1.0)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without a main language among those learned from the labels.
 
-    Null and empty texts have none. A null ``lang`` teaches nothing, and without any label nothing is kept.
-    Rows are judged one by one, so repeated ones stay or go together.
+    Null and empty texts have none, nor have texts in other languages or of random letters. A null ``lang``
+    teaches nothing, and without any label nothing is kept. Repeated rows stay or go together.
     """
     return language.keep_identified(docs, language.fit_languages(docs.where(f"NOT ({HELD_OUT})")))
 
@@ -47,12 +48,13 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return with_columns(pii.redact(docs, pii.starter_model(spark)), n_chars="bigint(length(text))")
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw three quarters of the tokens, at weights that even out the sources.
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str, mix: mixing.Mix = MIX) -> DataFrame:
+    """Keep as much as can be kept at the tempered source weights. A corpus that is even enough loses nothing.
 
-    A null source is one source, a null text has no tokens, and repeated rows are drawn or left together.
+    A null source is one source, a null text has no tokens, and repeated rows are drawn or left together. A mix
+    that reads a source more than once gives a row for each use.
     """
-    drawn = mixing.mix_sources(docs.selectExpr("struct(*) AS document", "doc_id", "source", "text"), MIX)
+    drawn = mixing.mix_sources(docs.selectExpr("struct(*) AS document", "doc_id", "source", "text"), mix)
     return drawn.select("document.*")
 
 
@@ -73,9 +75,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder and return the placed pieces."""
-    docs = load_table(spark, sf_dir, DOCUMENTS)
+def run(spark: SparkSession, sf_dir: str, mix: mixing.Mix = MIX) -> DataFrame:
+    """Apply all stages to the documents of a data folder and return the placed pieces.
+
+    Once a stage's result is written, its working tables and the result that it started from are removed.
+    """
+    docs, last_path, options = load_table(spark, sf_dir, DOCUMENTS), None, {mix_sources: {"mix": mix}}
     for _, apply_stage in STAGES:
-        docs = stage_and_release(apply_stage(spark, docs, sf_dir))
+        path = staging_path(spark)
+        with staging_scope(spark):
+            docs = stage_and_release(apply_stage(spark, docs, sf_dir, **options.get(apply_stage, {})), path)
+        if last_path:
+            Location(spark, last_path).remove()
+        last_path = path
     return docs

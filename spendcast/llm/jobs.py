@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendcast.functions.sql import literal, literals, named, with_columns
@@ -35,16 +37,18 @@ EMBEDDINGS = Table("embeddings", {"vec_id": "BIGINT", "embedding": "ARRAY<DOUBLE
 
 # A fifth of the documents is never learned from, so that accuracy can be measured on it.
 HELD_OUT = "crc32(string(doc_id)) % 5 <=> 0"
+# The entropy, as a share of the largest, at which weights lie within a few percent of each other.
+NEARLY_EQUAL = 0.9999
 
 
 def mix_sources(
     spark: SparkSession,
     data_dir: str,
-    entropy: float = mixing.Mix.entropy,
+    entropy: float = NEARLY_EQUAL,
     max_epochs: float = mixing.Mix.max_epochs,
     budget: float = mixing.Mix.budget,
 ) -> DataFrame:
-    """Draw as many tokens as the corpus has at tempered source weights: one row per use of a document."""
+    """Draw as many tokens as the corpus has at nearly equal source weights: one row per use of a document."""
     counted = load_table(spark, data_dir, DOCUMENTS).select("doc_id", "source", *named(n_tokens=mixing.WORD_COUNT))
     return mixing.mix_sources(stage(counted), mixing.Mix(entropy, max_epochs, budget, tokens="n_tokens"))
 
@@ -78,10 +82,15 @@ def pack_documents(spark: SparkSession, data_dir: str, tokenizer_path: str | Non
 
 
 def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write all pages to a new folder of Zstandard web archives, and index the records by reading them back."""
-    folder = output_folder(spark, output_dir, "archives")
-    warc.write_archives(load_table(spark, data_dir, PAGES), folder)
-    return warc.index_pages(warc.read_archives(spark, folder))
+    """Write all pages as Zstandard web archives, and index the records by reading them back.
+
+    Every run writes a capture folder of its own under ``output_dir`` and leaves earlier ones as they are. Records
+    of any size are read back, and one that fails a check fails the job.
+    """
+    now = datetime.now(UTC)
+    folder = f"{output_folder(spark, output_dir, 'archives')}/capture-{now:%Y%m%dT%H%M%S%f}"
+    warc.write_archives(load_table(spark, data_dir, PAGES), folder, now)
+    return warc.index_pages(warc.require_sound(warc.read_archives(spark, folder, warc.ANY_RECORD)))
 
 
 def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

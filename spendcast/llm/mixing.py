@@ -39,19 +39,20 @@ class Mix:
 
     ``entropy`` is the wanted entropy of the weights, as a share of that of equal weights. The mix is made
     no flatter than needed for it, nor so flat that a source is read more than ``max_epochs`` times.
-    ``budget`` is the number of tokens to draw, as a multiple of those in the corpus. ``tokens`` is SQL
-    for a document's token count, such as a column of stored counts; by default words are counted.
+    ``budget`` is the number of tokens to draw, as a multiple of those in the corpus. With None the entropy is
+    always met, and as much is drawn as its weights allow within ``max_epochs``. ``tokens`` is SQL for a
+    document's token count, such as a column of stored counts; by default words are counted.
     """
 
     entropy: float = 0.95
     max_epochs: float = 4.0
-    budget: float = 1.0
+    budget: float | None = 1.0
     tokens: str = WORD_COUNT
     block_tokens: int = 1 << 16
     seed: int = 0
 
     def __post_init__(self):
-        if not 0 <= self.budget <= self.max_epochs:
+        if not 0 <= (self.budget or 0) <= self.max_epochs:
             raise ValueError("no mix can spend a budget of more than max_epochs times the corpus")
 
 
@@ -64,7 +65,7 @@ def mix_sources(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
 
     A null source is a source of its own. Null and negative token counts are 0; such documents go with
     their blocks, and a source without any token is not drawn from. Rows of one source that share an id,
-    or lack one, are drawn or left together.
+    or lack one, are drawn or left together. A text of any length is counted whole and drawn whole.
     """
     rows = set_aside(
         docs,
@@ -90,7 +91,7 @@ def plan_sources(counts: DataFrame, mix: Mix = Mix()) -> DataFrame:
     sizes, numbers = (column.to_numpy().astype(float) for column in sources.groupBy("tokens").count().toArrow())
     exponent = choose_exponent(sizes, numbers, mix)
     weighted = with_columns(sources, weight=f"pow(tokens, {exponent!r}D) / {float(numbers @ sizes**exponent)!r}D")
-    spent = f"bigint(round(weight * {float(mix.budget * (numbers @ sizes))!r}D))"
+    spent = f"bigint(round(weight * {_tokens_to_draw(sizes, numbers, exponent, mix)!r}D))"
     return with_columns(weighted, budget=f"least({spent}, floor(tokens * {float(mix.max_epochs)!r}D))").selectExpr(
         "source",
         "weight",
@@ -118,7 +119,15 @@ def choose_exponent(sizes: np.ndarray, numbers: np.ndarray, mix: Mix) -> float:
     def within_repetition_limit(exponent: float) -> bool:
         return (weights(exponent) / sizes).max() * mix.budget * (numbers @ sizes) <= mix.max_epochs
 
-    return max(_lowest_where(no_flatter_than_wanted), _lowest_where(within_repetition_limit))
+    for_entropy = _lowest_where(no_flatter_than_wanted)
+    return for_entropy if mix.budget is None else max(for_entropy, _lowest_where(within_repetition_limit))
+
+
+def _tokens_to_draw(sizes: np.ndarray, numbers: np.ndarray, exponent: float, mix: Mix) -> float:
+    if mix.budget is not None or not len(sizes):
+        return float((mix.budget or 0) * (numbers @ sizes))
+    # Tempering favours the smallest source most, so that one runs out first.
+    return float(mix.max_epochs * sizes.min() ** (1 - exponent) * (numbers @ sizes**exponent))
 
 
 def _lowest_where(holds: Callable[[float], bool]) -> float:

@@ -22,7 +22,9 @@ from spendcast.sources.filesystem import Location
 from spendcast.sources.staging import stage, stage_and_measure
 from spendcast.sources.tables import scan_files
 
+# Foreign archives are guarded against frames that unpack without end. One's own need no guard.
 LARGEST_RECORD = 1 << 30
+ANY_RECORD = 1 << 62
 ARCHIVE_BYTES = 16 << 20
 PART_BYTES = 64 << 20
 DICTIONARY_PAGES = 500
@@ -113,6 +115,11 @@ def decode_archives(files: DataFrame, largest_record: int = LARGEST_RECORD) -> D
     return _map_to_records(files.select("file_path", "content"), records)
 
 
+def require_sound(records: DataFrame) -> DataFrame:
+    """The same records, but the query fails at one that has an ``error``, and names its place."""
+    return records.where("IF(error IS NULL, true, raise_error(concat(file_path, ' at ', offset, ': ', error)))")
+
+
 def write_archives(
     pages: DataFrame,
     folder: str,

@@ -2,10 +2,12 @@
 
 import itertools
 import math
+import struct
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 
 from spendcast.llm import jobs
 from spendcast.llm.mixing import Mix, choose_exponent, mix_sources
@@ -65,9 +67,55 @@ def test_the_natural_mix_keeps_odd_rows_once(spark):
     assert {(row.epoch, row.draw, row.stop) for row in drawn} == {(0, "mine", "mine")}
 
 
-def test_the_job_draws_as_many_tokens_as_the_corpus_has(spark, sample_dir):
-    total = sum(len(WORD.findall(text)) for (text,) in stored_rows(sample_dir, "documents", "text"))
-    assert 0.95 * total < sum(row.n_tokens for row in jobs.mix_sources(spark, sample_dir).collect()) <= total
+def spark_hash(*values):
+    """Spark's xxhash64 of values that are given as their bytes, unsigned."""
+    state = 42
+    for value in values:
+        state = xxhash.xxh64_intdigest(value, state)
+    return state
+
+
+def plain_draw(source, docs, budget):
+    """Read the pairs of id and tokens in shuffled blocks, pass after pass, until the next one exceeds the budget."""
+    blocks = math.ceil(sum(tokens for _, tokens in docs) / Mix.block_tokens)
+
+    def place(doc_id, epoch):
+        draw = spark_hash(struct.pack("<i", 0), struct.pack("<q", doc_id))
+        block = (draw - (draw >> 63 << 64)) % blocks
+        return spark_hash(source.encode(), struct.pack("<i", epoch), struct.pack("<q", block)), draw
+
+    for epoch in itertools.count():
+        for doc_id, tokens in sorted(docs, key=lambda doc: place(doc[0], epoch)):
+            if (budget := budget - tokens) < 0:
+                return
+            yield doc_id, epoch
+
+
+def test_the_job_evens_out_the_sources_as_a_plain_draw_does(spark, sample_dir):
+    sources = {}
+    for doc_id, source, text in stored_rows(sample_dir, "documents", "doc_id", "source", "text"):
+        sources.setdefault(source, []).append((doc_id, len(WORD.findall(text))))
+    sizes = np.array([float(sum(tokens for _, tokens in docs)) for docs in sources.values()])
+    exponent = choose_exponent(sizes, np.ones(len(sizes)), Mix(jobs.NEARLY_EQUAL))
+    weights = sizes**exponent / (sizes**exponent).sum()
+    assert exponent < 0.5 and -weights @ np.log(weights) == pytest.approx(jobs.NEARLY_EQUAL * math.log(len(sizes)))
+
+    drawn = jobs.mix_sources(spark, sample_dir).collect()
+    draws = map(plain_draw, sources, sources.values(), np.round(weights * sizes.sum()))
+    assert sorted((row.doc_id, row.epoch) for row in drawn) == sorted(itertools.chain(*draws))
+    realised = np.array([sum(row.n_tokens for row in drawn if row.source == source) for source in sources])
+    assert 0.95 * sizes.sum() < realised.sum() <= sizes.sum() and realised.std() < sizes.std() / 2
+
+
+@pytest.mark.parametrize("entropy", [0.3, 0.9])
+def test_without_a_budget_only_what_exceeds_a_weight_is_given_up(spark, entropy):
+    rows = skewed_corpus()
+    drawn = mix_sources(documents(spark, rows), Mix(entropy, max_epochs=1, budget=None)).collect()
+    assert len({row.doc_id for row in drawn}) == len(drawn) and sum(row.source is None for row in drawn) == 30
+    assert (len(drawn) == len(rows)) == (entropy == 0.3)
+    total = sum(row.n_tokens for row in drawn)
+    for source, weight in {row.source: row.source_weight for row in drawn}.items():
+        assert sum(row.n_tokens for row in drawn if row.source == source) / total == pytest.approx(weight, abs=0.01)
 
 
 def test_no_documents_give_no_mix(spark):

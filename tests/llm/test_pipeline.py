@@ -3,8 +3,12 @@
 import itertools
 from collections import Counter
 
+import numpy as np
+import pytest
+
 import corpus_pipeline
 from spendcast.llm.jobs import DOCUMENTS
+from spendcast.llm.mixing import Mix
 from spendcast.sources.staging import stage
 from tests.llm.support import ODD_TEXTS, documents, prose, stored_rows, with_clashing_columns
 from tests.llm.test_jaccard import all_pairs
@@ -23,13 +27,13 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, small_dir, tm
     planted = [(900, None), (901, "12 34"), (902, f"{longest} more"), (903, f"{longest[:300]} jo@example.com")]
     results = []
 
-    def recorded(result):
-        stored = stage(result)
+    def recorded(result, path):
+        stored = stage(result, path=path)
         results.append(stored.collect())
         return stored
 
     monkeypatch.setattr(corpus_pipeline, "stage_and_release", recorded)
-    corpus_pipeline.run(spark, store(spark, tmp_path, rows + planted))
+    corpus_pipeline.run(spark, store(spark, tmp_path, rows + planted), Mix(entropy=0.99, max_epochs=1, budget=0.9))
     *kept, pieces = results
     assert all(list(result[0].asDict()) == list(DOCUMENTS.types) for result in kept)
     identified, distinct, redacted, mixed = ({row.doc_id: row.text for row in result} for result in kept)
@@ -43,6 +47,16 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, small_dir, tm
     fills([(piece.sequence_id, piece.offset, piece.length) for piece in pieces], 4096)
 
 
+def test_an_even_corpus_loses_nothing_and_a_skewed_one_only_from_its_large_source(spark, sample_dir):
+    even = documents(spark, stored_rows(sample_dir, "documents", "doc_id", "text", "lang", "source"))
+    assert corpus_pipeline.mix_sources(spark, even, sample_dir).count() == even.count()
+    skewed = spark.range(1400).selectExpr("id AS doc_id", "'two words' AS text", "least(id DIV 100, 4) AS source")
+    kept = dict(corpus_pipeline.mix_sources(spark, skewed, sample_dir).groupBy("source").count().collect())
+    shares = np.array(list(kept.values())) / sum(kept.values())
+    assert [kept[source] for source in range(4)] == [100] * 4
+    assert -shares @ np.log(shares) / np.log(5) == pytest.approx(corpus_pipeline.MIX.entropy, abs=0.001)
+
+
 def test_every_stage_takes_odd_rows_and_keeps_clashing_columns(spark):
     rows = [(number, text, "xx", "a") for number, text in enumerate([*ODD_TEXTS, " ".join(prose(0, 200_000))])]
     rows += [rows[4], (None, "no id", None, None), (None, None, None, None)]
@@ -51,7 +65,8 @@ def test_every_stage_takes_odd_rows_and_keeps_clashing_columns(spark):
     results = [apply_stage(spark, docs, "unused").collect() for _, apply_stage in corpus_pipeline.STAGES]
     for row in itertools.chain(*results[:-1]):
         assert list(row.asDict()) == docs.columns and row[:4] in rows and {row[name] for name in names} == {"mine"}
-    assert list(map(len, results[:3])) == [6, len(rows) - 1, len(rows)]
+    assert {7} <= {row.doc_id for row in results[0]} <= {7, 8}
+    assert list(map(len, results[1:3])) == [len(rows) - 1, len(rows)]
     assert sum(piece.piece == 0 for piece in results[-1]) == len(rows)
 
 

@@ -10,6 +10,7 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 import zstandard
+from pyspark.errors import PySparkException
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -150,3 +151,14 @@ def test_a_file_beyond_two_gigabytes_is_shared_among_tasks(spark, tmp_path):
     found = read_archives_in_parts(spark, tmp_path).selectExpr("*", "spark_partition_id() AS task").collect()
     assert sorted((row.offset, row.payload) for row in found) == [(offset, b"hello") for offset in offsets]
     assert offsets[-1] > 2**31 and len({row.task for row in found}) > 10
+
+
+def test_the_job_can_run_twice_into_one_folder_and_fails_on_damage(spark, small_dir, tmp_path):
+    first, second = (jobs.archive_pages(spark, small_dir, tmp_path) for _ in range(2))
+    assert sorted(first.select("page_id").collect()) == sorted(second.select("page_id").collect())
+    # The archive is corrupted on purpose.
+    archive = max(max(tmp_path.iterdir()).glob("*.warc.zst"), key=lambda file: file.stat().st_size)
+    archive.write_bytes(archive.read_bytes()[:-40] + bytes(40))
+    archive.with_name(f".{archive.name}.crc").unlink()
+    with pytest.raises(PySparkException, match=f"{archive.name} at"):
+        second.select("page_id").collect()
