@@ -6,6 +6,7 @@ import uuid
 from urllib.parse import unquote
 
 import pyarrow as pa
+from py4j.java_gateway import get_java_class
 from pyspark.sql import DataFrame, SparkSession
 
 _FILE = pa.schema([("file_path", pa.string()), ("bytes", pa.int64()), ("modified_ms", pa.int64())])
@@ -50,6 +51,9 @@ class Location:
 
         The entries of a folder are fetched a column at a time, so the calls into the JVM do not grow with them.
         """
+        top = self._fs.getFileStatus(self._path)
+        if not top.isDirectory():
+            return pa.table([[top.getPath().toString()], [top.getLen()], [top.getModificationTime()]], schema=_FILE)
         found, folders = [], [self._path]
         while folders:
             entries = self._fs.listStatus(folders.pop())
@@ -104,7 +108,14 @@ class Location:
         self._fs.delete(self._path, True)
 
     def _of_each(self, entries, getter: str) -> pa.Array:
-        return _split(_joined(self._jvm, entries, getter))
+        """What a getter of ``FileStatus`` returns for each entry. File systems use subclasses that are not public."""
+        status, transformer = (
+            get_java_class(getattr(self._jvm, f"org.apache.{name}"))
+            for name in ("hadoop.fs.FileStatus", "commons.collections4.Transformer")
+        )
+        invoke = self._jvm.java.lang.invoke
+        handle = invoke.MethodHandles.publicLookup().unreflect(status.getMethod(getter, None))
+        return _split(_joined(self._jvm, entries, invoke.MethodHandleProxies.asInterfaceInstance(transformer, handle)))
 
     def _write(self, path, text: str) -> None:
         stream = self._fs.create(path, True)
@@ -116,18 +127,17 @@ class Location:
 
 def input_paths(scan: DataFrame) -> pa.Array:
     """The files that Spark has listed for a frame, spelled as ``Location.files`` spells them."""
-    urls = _joined(scan.sparkSession.sparkContext._jvm, scan._jdf.inputFiles(), "toString")
+    urls = _joined(scan.sparkSession.sparkContext._jvm, scan._jdf.inputFiles())
     return _split(unquote(urls).replace(":///", ":/"))
 
 
-def _joined(jvm, elements, getter: str) -> str:
-    """What a getter returns for each element of a Java array, as one text."""
-    iterators, transformers, strings = (
-        getattr(jvm, f"org.apache.commons.{name}Utils")
-        for name in ("collections4.Iterator", "collections4.Transformer", "lang3.String")
-    )
-    values = iterators.transformedIterator(iterators.getIterator(elements), transformers.invokerTransformer(getter))
-    return strings.join(values, _SEPARATOR)
+def _joined(jvm, elements, transformer=None) -> str:
+    """The elements of a Java array, or what a transformer makes of them, as one text."""
+    iterators = getattr(jvm, "org.apache.commons.collections4.IteratorUtils")
+    values = iterators.getIterator(elements)
+    if transformer is not None:
+        values = iterators.transformedIterator(values, transformer)
+    return getattr(jvm, "org.apache.commons.lang3.StringUtils").join(values, _SEPARATOR)
 
 
 def _split(joined: str) -> pa.Array:

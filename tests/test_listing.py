@@ -41,6 +41,13 @@ def test_a_listing_has_every_file_with_its_size(spark, tmp_path):
     assert listed == {f"file:{tmp_path}/{name}": len(content) for name, content in DELIVERY.items()}
 
 
+def test_a_folder_on_another_file_system_is_listed_alike(spark, tmp_path):
+    deliver(tmp_path / "purchase_files", DELIVERY)
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.store.link./data", tmp_path.as_uri())
+    checked = check_purchase_files(spark, "viewfs://store/data").where("status <> 'ok'").collect()
+    assert {Path(row.file_path).name: row.status for row in checked} == UNREAD
+
+
 def test_ingestion_lists_what_it_has_not_read(spark, tmp_path):
     data_dir = write_purchases(tmp_path / "in", None, item_mapping=None)
     deliver(tmp_path / "in" / "purchase_lines", DELIVERY)
