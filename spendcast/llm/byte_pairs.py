@@ -47,7 +47,7 @@ _LONGEST_REMEMBERED_PIECE = 64
 # Text that follows can still change this many pieces at the end of a chunk, as 'l becomes 'll.
 _UNSETTLED_PIECES = 2
 _NEVER_ASSIGNED = "\U0010ffff"
-_STORED_BYTES_PER_TASK = 32 << 20
+_STORED_BYTES_PER_TASK = 16 << 20
 
 _ENCODED_CHUNK = "doc_id BIGINT, origin BIGINT, chunk_no INT, token_ids BINARY, in_step BOOLEAN"
 
