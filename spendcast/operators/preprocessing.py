@@ -11,6 +11,7 @@ A sparse row has one entry per column, however many levels the columns have.
 
 from __future__ import annotations
 
+import functools
 import json
 import math
 from collections.abc import Sequence
@@ -18,7 +19,7 @@ from dataclasses import dataclass
 from typing import Literal, NamedTuple
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from spendcast.concurrency import concurrently
@@ -30,15 +31,17 @@ from spendcast.operators.levels import LEVELS_TYPE, LevelSummary, LevelTable, st
 from spendcast.operators.quantiles import exact_medians
 from spendcast.sources.filesystem import Location
 from spendcast.sources.sinks import write_table
-from spendcast.sources.sizes import broadcast_limit, with_size
+from spendcast.sources.sizes import with_size
 from spendcast.sources.staging import stage, staging_path
 
 _STATISTICS = """feature_position INT, column_name STRING, level STRING, fill_number DOUBLE, fill_level STRING,
     center DOUBLE, scale DOUBLE"""
 # Parquet readers pass over a name like this. It is written last, and so also marks a complete save.
 _SUMMARY_FILE = "_columns.json"
-# What a level takes in a lookup besides its own text.
+_FEATURE = "struct(feature_position, scale)"
+# What a level takes in a lookup besides its own text. Up to a few dozen are found faster in an array than by a join.
 _BYTES_PER_LEVEL = 40
+_INLINE_BYTES = 1024
 
 
 class NumberFit(NamedTuple):
@@ -109,24 +112,20 @@ class Preprocessor:
             path,
         )
 
-    def lookups(self, spark: SparkSession) -> dict[LevelSummary, DataFrame]:
-        """For each categorical column, a sized table of ``_level`` keys and their ``_feature``, largest first.
-
-        The smallest columns share one table for as long as it can be broadcast, so that it is sent only once.
-        Every other column has its own, and only such a one can cost the rows a shuffle.
-        """
-        by_size, room = sorted(self.categories, key=_lookup_bytes, reverse=True), broadcast_limit(spark)
-        shared = []
-        while by_size and (room := room - _lookup_bytes(by_size[-1])) >= 0:
-            shared.append(by_size.pop())
-        lookups = {column: self._lookup([column]) for column in by_size}
-        return lookups | dict.fromkeys(shared, self._lookup(shared)) if shared else lookups
-
-    def _lookup(self, columns: Sequence[LevelSummary]) -> DataFrame:
-        entries = self._level_features(columns).selectExpr(
-            f"{_level_key('column_no', 'level')} AS _level", "struct(feature_position, scale) AS _feature"
-        )
-        return with_size(entries, lambda: sum(map(_lookup_bytes, columns)))
+    def lookup(self, column: LevelSummary) -> DataFrame:
+        """The ``_level`` and ``_feature`` of one column, in a frame that carries the size of that column alone."""
+        entries = self._level_features([column]).selectExpr("level AS _level", f"{_FEATURE} AS _feature")
+        return with_size(entries, lambda: _lookup_bytes(column))
+
+    @functools.cached_property
+    def few_levels(self) -> dict[LevelSummary, dict[str, Row]]:
+        """The feature of each level, for the columns that are small enough to be written into a query."""
+        few = {column.column_name: column for column in self.categories if _lookup_bytes(column) <= _INLINE_BYTES}
+        found = {column: {} for column in few.values()}
+        entries = self._level_features(list(found)).selectExpr("column_name", "level", _FEATURE)
+        for name, level, feature in entries.collect():
+            found[few[name]][level] = feature
+        return found
 
     def _level_features(self, columns: Sequence[LevelSummary]) -> DataFrame:
         names = f"CAST(array({literals(column.column_name for column in self.categories)}) AS ARRAY<STRING>)"
@@ -140,7 +139,6 @@ class Preprocessor:
         levels = self.levels.numbered()
         return with_columns(
             levels.where(levels.column_name.isin([column.column_name for column in columns])),
-            column_no=f"array_position({names}, column_name) - 1",
             feature_position=f"int(place + {len(self.numbers)})",
             fill_level=commonest,
             scale=encoding.indicator_scale(share),
@@ -198,13 +196,7 @@ def apply_preprocessor(
     broadcast, and else not at all. For a stream, the table ``like`` tells which of those levels are hot.
     """
     found = {column: f"_feature_{number}" for number, column in enumerate(fitted.categories)}
-    looked_up = rows
-    for column, lookup in fitted.lookups(rows.sparkSession).items():
-        key = _level_key(str(fitted.categories.index(column)), _filled(rows, column))
-        keyed, sample = (with_columns(each, _level=key) for each in (looked_up, rows if like is None else like))
-        joined = join_lookup(keyed, lookup, "_level", rows.columns, "left", like=sample)
-        looked_up = joined.withColumnRenamed("_feature", found[column])
-
+    looked_up = _with_level_features(fitted, rows, found, rows if like is None else like)
     numbers = [encoding.standardize(_filled(rows, fit), fit.center, fit.scale) for fit in fitted.numbers]
     indicators = [
         encoding.Indicator(f"{feature}.feature_position", f"{feature}.scale", column.width)
@@ -260,8 +252,25 @@ def _lookup_bytes(column: LevelSummary) -> int:
     return column.level_bytes + _BYTES_PER_LEVEL * column.width
 
 
-def _level_key(column_no: str, level: str) -> str:
-    return f"concat({column_no}, ':', {level})"
+def _with_level_features(
+    fitted: Preprocessor, rows: DataFrame, names: dict[LevelSummary, str], like: DataFrame
+) -> DataFrame:
+    """Add, under the given names, the position and scale of each column's level, or null if it is unseen.
+
+    The largest columns are joined first, so that rows which must be shuffled are still narrow.
+    """
+    looked_up, inline = rows, {}
+    for column in sorted(names, key=_lookup_bytes, reverse=True):
+        level = _filled(rows, column)
+        if few := fitted.few_levels.get(column):
+            features = (f"struct({at} AS feature_position, {literal(scale)} AS scale)" for at, scale in few.values())
+            place = f"int(array_position(array({literals(few)}), {level})) - 1"
+            inline[names[column]] = f"get(array({', '.join(features)}), {place})"
+        else:
+            keyed, sample = (with_columns(each, _level=level) for each in (looked_up, like))
+            joined = join_lookup(keyed, fitted.lookup(column), "_level", rows.columns, "left", like=sample)
+            looked_up = joined.withColumnRenamed("_feature", names[column])
+    return with_columns(looked_up, **inline)
 
 
 def _number(rows: DataFrame, name: str) -> str:

@@ -19,7 +19,7 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark.sparkContext._jvm
-        self._path = self._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._fs = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:

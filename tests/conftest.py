@@ -6,9 +6,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from spendcast.schema import HISTORY_EXPORT
 from spendcast.session import local_session
 from tests.awkward_tables import awkward_tables
-from tests.support import write_tables
+from tests.support import csv_bytes, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -45,7 +46,9 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"))
+    folder = tmp_path_factory.mktemp("empty")
+    (folder / f"{HISTORY_EXPORT.name}.csv").write_bytes(csv_bytes(HISTORY_EXPORT, []))
+    return write_tables(folder)
 
 
 @pytest.fixture(scope="session", params=["sample_dir", "awkward_dir"])

@@ -30,12 +30,13 @@ ARROW_TYPES = {
     "TIMESTAMP_NTZ": pa.timestamp("us"),
 }
 TABLES = {table.name: table for table in vars(schema).values() if isinstance(table, schema.Table)}
+del TABLES[schema.HISTORY_EXPORT.name]
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES.keys() - {schema.HISTORY_EXPORT.name}:
+        for name in TABLES:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return connection.sql(sql).to_arrow_table()
 

@@ -86,7 +86,8 @@ def test_the_fast_parser_gives_the_same_cells(text):
 @pytest.mark.parametrize(("split_bytes", "edge_bytes"), [(23, 1 << 20), (101, 8), (1 << 20, 1 << 20)])
 def test_no_record_depends_on_the_splits(spark, tmp_path, split_bytes, edge_bytes):
     chance, expected = random.Random(split_bytes), Counter()
-    for name, header in {"a.csv": ["x", "y", "z"], "b c%.csv": ["two\nlines", "z", "x", "x"], "d.csv.gz": ["x"]}.items():
+    headers = {"a.csv": ["x", "y", "z"], "b c%.csv": ["two\nlines", "z", "x", "x"], "d.csv.gz": ["x"]}
+    for name, header in headers.items():
         lengths = [len(header) + chance.choice([-1, 1, *[0] * 30]) for _ in range(80)]
         records = [["".join(chance.choices(PIECES, k=chance.randrange(6))) for _ in range(size)] for size in lengths]
         records[40] = ["many\nlines\n" * 60] * len(header)
