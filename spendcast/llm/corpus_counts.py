@@ -4,12 +4,18 @@ Documents are dealt to blocks of a few megabytes. A block counts its own keys an
 to each bucket of the key space. A bucket adds its cells up and answers each block about the keys that
 occur more than once. So a key that a third of the corpus holds costs one entry per block, like any other.
 
+Blocks and buckets both grow with the corpus, so their cells would grow with its square and hold ever less.
+Beyond ``DIRECT_BUCKETS`` they therefore pass through relays. A relay merges what the square root of the blocks
+has for the square root of the buckets. The keys then travel twice, and four times the text makes eight times the
+cells. No count depends on the route.
+
 Keys are told apart by their bucket and 32 more bits. Now and then two keys share a count, which is then
 too high for both; a count is never too low, and every holder of a key is told the same.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import numpy as np
@@ -22,10 +28,13 @@ from spendcast.llm.columns import TEXT
 from spendcast.sources.staging import stage_and_release
 
 BLOCK_BYTES = 4 << 20
+DIRECT_BUCKETS = 8192
 ROW_KEY = f"xxhash64(doc_id, {TEXT})"
 
 _BYTES_PER_ROW = 64
+_BLOCKS_PER_TASK = 4
 _HIGHEST_COUNT = 2**32 - 1
+_CELL = "sender BIGINT, bucket BIGINT, tags BINARY, counts BINARY"
 
 CountLookup = Callable[[np.ndarray], np.ndarray]
 
@@ -37,6 +46,7 @@ def map_with_counts(
     schema: str | StructType,
     block_bytes: int = BLOCK_BYTES,
     words_per_key: int = 1,
+    direct_buckets: int = DIRECT_BUCKETS,
 ) -> DataFrame:
     """Count ``keys_of(block)`` over all blocks, then store ``finish(block, counts)``.
 
@@ -46,54 +56,96 @@ def map_with_counts(
     """
     docs = docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
     size = docs.selectExpr(f"coalesce(sum(octet_length(text) + {_BYTES_PER_ROW}L), 0)").first()[0]
-    block_count = max(size // block_bytes + 1, 2 * docs.sparkSession.sparkContext.defaultParallelism)
-    buckets = np.uint64(block_count // words_per_key + 1)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    block_count = max(size // block_bytes + 1, 2 * cores)
+    buckets, tasks = block_count // words_per_key + 1, max(size // (_BLOCKS_PER_TASK * BLOCK_BYTES), cores)
+    width = 1 if buckets <= direct_buckets else math.isqrt(buckets)
     keyed = docs.selectExpr("*", f"{ROW_KEY} AS row_key")
-    dealt = keyed.selectExpr("*", f"pmod(row_key, {block_count}) AS block").repartition("block")
+    dealt = keyed.selectExpr("*", f"pmod(row_key, {block_count}) AS block").repartition(tasks, "block")
 
     def slots_of(keys: np.ndarray) -> np.ndarray:
-        return (keys >> 32) % buckets << 32 | keys & 0xFFFFFFFF
+        return (keys >> 32) % np.uint64(buckets) << 32 | keys & 0xFFFFFFFF
 
     def count_block(block):
         slots, counts = np.unique(slots_of(keys_of(block)), return_counts=True)
         release_memory()
-        offsets = run_offsets(slots >> 32)
-        owners = np.full(len(offsets) - 1, block["block"][0].as_py())
-        return _cells(owners, (slots[offsets[:-1]] >> 32).astype(np.int64), slots, counts, offsets)
+        return _addressed(block["block"][0].as_py(), slots, counts, width)
 
     def finish_block(block, answers):
-        answers = answers.sort_by("bucket")
-        tags, offsets = unpack(answers["tags"], np.uint32)
-        shared = np.repeat(answers["bucket"].to_numpy().astype(np.uint64), np.diff(offsets)) << 32 | tags
-        shared = np.append(shared, np.uint64(2**64 - 1))
-        totals = np.append(unpack(answers["counts"], np.uint32)[0], 1)
-
-        def counts(keys: np.ndarray) -> np.ndarray:
-            slots = slots_of(keys)
-            places = np.searchsorted(shared, slots)
-            return np.where(shared[places] == slots, totals[places], 1)
-
-        finished = finish(block, counts)
+        totals_of = _totals_in(answers, width)
+        finished = finish(block, lambda keys: totals_of(slots_of(keys)))
         release_memory()
         return finished
 
-    cell = "block BIGINT, bucket BIGINT, tags BINARY, counts BINARY"
-    counted = dealt.groupBy("block").applyInArrow(count_block, cell)
-    answered = counted.groupBy("bucket").applyInArrow(_answer_bucket, cell)
-    return stage_and_release(
-        dealt.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(finish_block, schema)
-    )
+    counted = dealt.groupBy("block").applyInArrow(count_block, _CELL)
+    answered = _answer(counted, tasks) if width == 1 else _answer_through_relays(counted, tasks, width)
+    by_block = answered.repartition(tasks, "sender").groupBy("sender")
+    return stage_and_release(dealt.groupBy("block").cogroup(by_block).applyInArrow(finish_block, schema))
+
+
+def _answer(cells: DataFrame, tasks: int) -> DataFrame:
+    """Each cell with the totals of those of its keys that occur more than once."""
+
+    def add_up(bucket):
+        places = np.unique(unpack(bucket["tags"], _tag_type(1))[0], return_inverse=True)[1]
+        return _replies(bucket, np.bincount(places, unpack(bucket["counts"], np.uint32)[0])[places], 1)
+
+    return cells.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(add_up, _CELL)
+
+
+def _answer_through_relays(cells: DataFrame, tasks: int, width: int) -> DataFrame:
+    """Like ``_answer``, for cells that each span ``width`` buckets. A relay takes those of as many senders."""
+
+    def pass_on(relayed):
+        slots, places = np.unique(_slots_in(relayed, width), return_inverse=True)
+        counts = np.bincount(places, unpack(relayed["counts"], np.uint32)[0])
+        return _addressed(relayed["relay"][0].as_py(), slots, counts, 1)
+
+    def pass_back(relayed, answers):
+        return _replies(relayed, _totals_in(answers, 1)(_slots_in(relayed, width)), width)
+
+    relays = cells.selectExpr("*", f"shiftleft(sender DIV {width}, 32) + bucket AS relay").repartition(tasks, "relay")
+    answered = _answer(relays.groupBy("relay").applyInArrow(pass_on, _CELL), tasks).repartition(tasks, "sender")
+    return relays.groupBy("relay").cogroup(answered.groupBy("sender")).applyInArrow(pass_back, _CELL)
+
+
+def _tag_type(width: int) -> type:
+    """A tag is a key's slot less the first slot of its cell, which takes 32 bits if the cell is one bucket."""
+    return np.uint32 if width == 1 else np.uint64
+
+
+def _addressed(sender: int, slots: np.ndarray, counts: np.ndarray, width: int) -> pa.Table:
+    """Sorted slots in cells of ``width`` buckets, each named by its first bucket."""
+    firsts = (slots >> 32) // width * width
+    offsets = run_offsets(firsts)
+    senders, buckets = np.full(len(offsets) - 1, sender), firsts[offsets[:-1]].astype(np.int64)
+    return _cells(senders, buckets, (slots - (firsts << 32)).astype(_tag_type(width)), counts, offsets)
+
+
+def _slots_in(cells: pa.Table, width: int) -> np.ndarray:
+    tags, offsets = unpack(cells["tags"], _tag_type(width))
+    return np.repeat(cells["bucket"].to_numpy().astype(np.uint64) << 32, np.diff(offsets)) + tags
+
+
+def _totals_in(answers: pa.Table, width: int) -> CountLookup:
+    answers = answers.sort_by("bucket")
+    shared = np.append(_slots_in(answers, width), np.uint64(2**64 - 1))
+    totals = np.append(unpack(answers["counts"], np.uint32)[0], 1)
+
+    def totals_of(slots: np.ndarray) -> np.ndarray:
+        places = np.searchsorted(shared, slots)
+        return np.where(shared[places] == slots, totals[places], 1)
+
+    return totals_of
 
 
-def _answer_bucket(cells):
-    tags, offsets = unpack(cells["tags"], np.uint32)
-    places = np.unique(tags, return_inverse=True)[1]
-    totals = np.bincount(places, unpack(cells["counts"], np.uint32)[0])[places].clip(max=_HIGHEST_COUNT)
+def _replies(cells: pa.Table, totals: np.ndarray, width: int) -> pa.Table:
+    tags, offsets = unpack(cells["tags"], _tag_type(width))
     shared = totals > 1
     offsets = offsets_of(shared)[offsets]
-    return _cells(cells["block"], cells["bucket"], tags[shared], totals[shared], offsets).filter(np.diff(offsets) > 0)
+    return _cells(cells["sender"], cells["bucket"], tags[shared], totals[shared], offsets).filter(np.diff(offsets) > 0)
 
 
-def _cells(blocks, buckets, tags: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> pa.Table:
-    packed = [pack(values.astype(np.uint32), offsets) for values in (tags, counts)]
-    return pa.table([blocks, buckets, *packed], names=["block", "bucket", "tags", "counts"])
+def _cells(senders, buckets, tags: np.ndarray, counts: np.ndarray, offsets: np.ndarray) -> pa.Table:
+    packed = [pack(values, offsets) for values in (tags, counts.clip(max=_HIGHEST_COUNT).astype(np.uint32))]
+    return pa.table([senders, buckets, *packed], names=["sender", "bucket", "tags", "counts"])

@@ -81,10 +81,10 @@ def similar_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin(), count_lin
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and, if counted, ``n_links``.
 
     A document's set holds its distinct shingles, with A-Z lower-cased; a text of fewer words is one
-    shingle. ``component_id`` is the smallest id that links lead to, and ``n_links`` the number of other
-    rows that the row links with. Without words, a document has no shingle and no link. Repeated rows
-    and rows that share an id are documents of their own. A null id links like any other but names no
-    component.
+    shingle, and one of any length is taken whole. ``component_id`` is the smallest id that links lead to, and
+    ``n_links`` the number of other rows that the row links with. Without words, a document has no shingle and no
+    link. Repeated rows and rows that share an id are documents of their own. A null id links like any other but
+    names no component.
 
     In a large group of near copies, the links among the rows close to its centre are counted without a
     product; each of the looser rows is compared with the whole group. Without counts, no rows that one
@@ -113,7 +113,7 @@ def similar_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin(), count_lin
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """Keep the document with the smallest id of every group, with all its columns.
 
-    Of rows with the same id and text, one stays. Rows without an id cannot be told apart and all stay.
+    Of rows with the same id and text, the first by their other columns stays. Rows without an id all stay.
     Only the ids that go or are repeated are looked up, and only the texts of repeated ids are compared.
     """
     groups = similar_groups(docs.where("doc_id IS NOT NULL"), join, count_links=False)
@@ -126,7 +126,9 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     untouched = matching(affected, "anti")
     if not figures["repeated"]:
         return untouched
-    return untouched.union(matching(affected.where("stays"), "semi").dropDuplicates(["doc_id", "text"]))
+    repeated = set_aside(matching(affected.where("stays"), "semi"), doc_id="doc_id", text="text")
+    firsts = repeated.groupBy("doc_id", "text").agg(*named(original="min_by(original, string(original))"))
+    return untouched.union(restore(firsts))
 
 
 def _shingle_sets(texts: pa.ChunkedArray, width: int) -> list[np.ndarray]:
