@@ -182,7 +182,7 @@ class ChunkEncoder:
         return self._encode([*settled, text[end:seam]]), end == seam
 
     def join(self, chunks: Sequence[tuple[bytes, bool]]) -> bytes:
-        """The ids of a text from those of its chunks. From a seam out of step to the next sound one, they are redone."""
+        """The ids of a text from those of its chunks. Those around a seam that is out of step are redone."""
         joined, open_texts = [], []
         for (ids, in_step), (following, _) in itertools.pairwise([*chunks, (None, True)]):
             if in_step and not open_texts:

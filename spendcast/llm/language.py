@@ -182,7 +182,7 @@ def _mixtures(
 def _stretch_likelihoods(
     texts: pa.Array, log_probabilities: np.ndarray, backgrounds: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each stretch's likelihood under each language, relative to its best; per text, their number and familiar share."""
+    """Each stretch's likelihoods relative to its best language, and per text the stretches and the familiar share."""
     words = split_words(texts)
     buckets, owners = _letter_grams(words.vocabulary, log_probabilities.shape[1].bit_length() - 1)
     grams = np.bincount(owners, minlength=len(words.vocabulary))

@@ -63,7 +63,7 @@ def cut_pieces(
         del encoder
         release_memory()
 
-    tasks = min(tasks_for(docs, _BYTES_PER_ENCODER), 2**31 - 1)
+    tasks = tasks_for(docs, _BYTES_PER_ENCODER)
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text").coalesce(tasks)
     return texts.mapInArrow(cut, "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, token_ids BINARY")
 

@@ -99,7 +99,8 @@ def judge_documents(
     """The counts of every row, with ``base_failed``, ``kept``, its ``failed_rules`` and its host's verdict.
 
     A document is kept if it fails no rule and its host is not blocked. One without a host answers only
-    for itself. Repeated rows each count, and each get a row. Other columns are ignored.
+    for itself. Repeated rows each count, and each get a row. A text of any length is judged whole. Other columns
+    are ignored.
     """
     rules = {**BASE_RULES, **further_rules}
     failures = ", ".join(f"IF({fails}, {literal(name)}, NULL)" for name, fails in rules.items())

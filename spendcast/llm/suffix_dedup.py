@@ -55,6 +55,8 @@ class RepeatSearch:
 def remove_repeated_passages(docs: DataFrame, search: RepeatSearch = RepeatSearch()) -> DataFrame:
     """One row per input row, with the ``text`` that is left when only first occurrences stay.
 
+    A text of any length is searched whole, also for repeats within itself.
+
     ``repeated_words`` counts the words in stretches of ``min_words`` that occur twice or more anywhere.
     ``removed_words`` counts those in stretches that also occur earlier: under a smaller ``doc_id``, or
     further up in the same text. ``removed_spans`` locates them in code points of the original text, end

@@ -76,7 +76,7 @@ def test_the_job_gives_the_digests_of_the_ids_and_of_the_text(spark, sample_dir)
 def test_odd_rows_survive_the_round_trip(spark, chunking):
     long = " ".join(prose(2, 200_000))
     rows = [*enumerate([*ODD_TEXTS, long, "😀" * 9000 + " " * 40_000 + "end", "ab " * 338 + "cd", "ab " * 339])]
-    rows += [(8, long), (8, long[::-1]), (None, long[:50_000]), (None, long[:50_000]), (None, "aaaaa"), (None, "aaaaa")]
+    rows += [(8, long), (8, long[::-1]), *[(None, long[:50_000]), (None, "aaaaa")] * 2]
     docs = with_clashing_columns(documents(spark, rows), "chunk", "origin", "token_ids").coalesce(2)
     encoded = with_clashing_columns(byte_pairs.encode_documents(docs, vocabulary(), chunking), "decoded")
     result = records(byte_pairs.decode_documents(encoded, vocabulary()))
