@@ -10,8 +10,6 @@ Trees are built and compared by SQL expressions within the row, without a shuffl
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame
 
 from spendcast.functions.arrays import let, running
@@ -30,6 +28,12 @@ _ATOM = r"[⺀-퟿]\s*|[^\s⺀-퟿]{1,32}\s*|\s+"
 _ATOMS_PER_LEAF = 8
 _SHORT_HASH_DIGITS = 12
 
+# What follows the hash and length of a spelled branch.
+_BELOW = {"section": r"\(.*?\)\)", "paragraph": r"\([^)]*+\)", "sentence": ""}
+_LENGTH = "bigint(substring_index(substring_index(branch, '(', 1), '.', -1))"
+_IS_STUB = "startswith(branch, '.')"
+_SEARCHED_BRANCHES = 256
+
 
 def merkle_tree(text: str) -> str:
     """SQL for the tree of a text, null counting as empty.
@@ -52,7 +56,7 @@ def merkle_tree(text: str) -> str:
 def fingerprint(text: str) -> str:
     """SQL for a text's tree as one string: the root's 64 hex digits, then the branches in nested brackets.
 
-    Below the root, hashes are shortened, and each sentence has its length after a dot.
+    Below the root, hashes are shortened, and each branch has its length after a dot.
     """
     return let(_spelled("tree"), tree=merkle_tree(text))
 
@@ -72,28 +76,25 @@ def compare_fingerprints(
     for equal roots and where parts only moved. The ``edits`` are the sentences that are left: ``change`` (removed
     or added), ``start`` and ``end``, in code points of their own text, end exclusive. A null fingerprint gives nulls.
     """
-
-    def step(rows: DataFrame, kept: list[str], columns: str) -> DataFrame:
-        """A generator keeps the optimiser from copying the expression into the next step."""
-        return rows.selectExpr(*kept, f"inline(array({columns}))")
-
-    trees = step(set_aside(pairs, old=old, new=new), ["original"], f"struct({_parsed('old')}, {_parsed('new')})")
-    kept = ["original", "old_chars", "new_chars"]
-    roots = (f"array(struct({tree} AS node, 0L AS start))" for tree in trees.columns[1:])
-    sides = trees.selectExpr("original", *(f"{tree}.chars" for tree in trees.columns[1:]), *roots)
-    sides = sides.toDF(*kept, "old", "new")
-    unmatched = f"struct({_without('ours', 'theirs')} AS old, {_without('theirs', 'ours')} AS new)"
-    one_level_down = let(unmatched, ours=_opened("old", bool(edits)), theirs=_opened("new", bool(edits)))
-    for _ in LEVELS:
-        sides = step(sides, kept, one_level_down)
-
-    overlap = let("(old_chars - lost) / (new_chars + lost)", lost=_chars("old.node"))
-    results = {likeness: f"IF(old_chars + new_chars = 0, 1D, {overlap})"}
+    # The columns are renamed, not folded, as Spark fails to prune a struct through many generators.
+    carried = [f"carried_{place}" for place in range(len(pairs.columns))]
+    sides = pairs.selectExpr("*", f"isnotnull({old} || {new})", f"array({old})", f"array({new})")
+    sides = sides.toDF(*carried, "is_known", "old", "new")
+    for level in LEVELS:
+        opened = (_opened("old", level), _opened("new", level))
+        for ours, theirs in (opened, (_cancelled("old", "new"), _cancelled("new", "old"))):
+            # A generator keeps the optimiser from copying an expression into the next step.
+            sides = sides.selectExpr(*carried, "is_known", f"inline(array(struct({ours} AS old, {theirs} AS new)))")
+
+    overlap = let(
+        f"coalesce(try_divide(kept, {_chars('old')} + {_chars('new')} - kept), 1)",
+        kept=_chars(f"filter(old, branch -> {_IS_STUB})"),
+    )
+    results = {likeness: overlap}
     if edits:
-        span = "leaf.start AS start, leaf.start + leaf.node.chars AS end"
-        results[edits] = f"""concat(transform(old, leaf -> struct('removed' AS change, {span})),
-            transform(new, leaf -> struct('added' AS change, {span})))"""
-    return restore(sides, **results)
+        results[edits] = f"concat({_left_over('old', 'removed')}, {_left_over('new', 'added')})"
+    kept = {name: column for name, column in zip(pairs.columns, carried) if name.lower() not in map(str.lower, results)}
+    return sides.select(*named(**kept, **{name: f"IF(is_known, {result}, NULL)" for name, result in results.items()}))
 
 
 def locate_edits(versions: DataFrame) -> DataFrame:
@@ -117,73 +118,69 @@ def _sentences(paragraph: str) -> str:
         whole -> IF(octet_length(whole) > {_LONGEST_SENTENCE}, {parts}, array(whole))))"""
 
 
-def _chars(nodes: str) -> str:
-    return f"aggregate({nodes}.chars, 0L, (total, chars) -> total + chars)"
-
-
 def _parent(level: str, children: str) -> str:
     """The node over an array of nodes. Its level is hashed too, so nodes of different levels never match."""
     nodes = f"{level}_children"
     return let(
         f"""struct(sha2(concat_ws('', '{level}:', {nodes}.hash), 256) AS hash,
-            {_chars(nodes)} AS chars, {nodes} AS children)""",
+            aggregate({nodes}.chars, 0L, (total, chars) -> total + chars) AS chars, {nodes} AS children)""",
         **{nodes: children},
     )
 
 
 def _spelled(node: str, depth: int = 0) -> str:
-    digits = f"left({node}.hash, {_SHORT_HASH_DIGITS})" if depth else f"{node}.hash"
+    head = f"left({node}.hash, {_SHORT_HASH_DIGITS}), '.', {node}.chars" if depth else f"{node}.hash"
     if depth == len(LEVELS):
-        return f"concat({digits}, '.', {node}.chars)"
+        return f"concat({head})"
     child = LEVELS[depth]
     children = f"transform({node}.children, {child} -> {_spelled(child, depth + 1)})"
-    return f"concat({digits}, '(', array_join({children}, ','), ')')"
+    return f"concat({head}, '(', array_join({children}, ','), ')')"
 
 
-def _parsed(spelled: str, depth: int = 0) -> str:
-    """The tree that ``_spelled`` wrote. Siblings are parted by a comma after all their brackets have closed."""
-    if depth == len(LEVELS):
-        return f"struct({spelled} AS hash, bigint(substr({spelled}, {_SHORT_HASH_DIGITS + 2})) AS chars)"
-    child, digits, closers = LEVELS[depth], _SHORT_HASH_DIGITS if depth else 64, ")" * (len(LEVELS) - depth - 1)
-    inner = f"btrim(substr({spelled}, {digits + 2}), ')')"
-    return let(
-        f"struct(left({spelled}, {digits}) AS hash, {_chars(f'{child}s')} AS chars, {child}s AS children)",
-        **{
-            f"{child}s": f"""transform(array_remove(split({inner}, {literal(re.escape(closers) + ",")}), ''),
-                {child} -> {_parsed(child, depth + 1)})"""
-        },
-    )
+def _opened(branches: str, level: str) -> str:
+    """Replace each spelled branch by its children, which are of this level. Stubs stay where they are."""
+    child_or_stub = rf"(?:[(,]|;(?=\.))(\.\d++|\w++\.\d++{_BELOW[level]})"
+    return f"regexp_extract_all(concat_ws(';', '', {branches}), {literal(child_or_stub)})"
 
 
-def _opened(branches: str, located: bool) -> str:
-    """The children of an array of ``node`` and, if ``located``, ``start``, in the same form."""
-    if not located:
-        return f"transform(flatten({branches}.node.children), child -> struct(child AS node))"
-    children = let(
-        "transform(branch.node.children, (child, at) -> struct(child AS node, branch.start + starts[at] AS start))",
-        starts=running("branch.node.children.chars"),
-    )
-    return f"flatten(transform({branches}, branch -> {children}))"
+def _cancelled(branches: str, others: str) -> str:
+    """Turn a branch into a stub, which has only its length, for each equal one of the others, the earliest first.
 
+    Short lists without repeats are simply searched. Else both are sorted together: each run of equals then holds
+    the others before the branches, and a count along the run tells which are cancelled.
+    """
 
-def _without(branches: str, others: str) -> str:
-    """The branches that are left when each of the others cancels one with its hash, the earliest first.
+    def stubs_where(is_cancelled: str) -> str:
+        return f"transform({branches}, (branch, at) -> IF({is_cancelled}, concat('.', {_LENGTH}), branch))"
 
-    Sorted by hash, each run holds the others before the branches, and a count along the run tells which remain.
-    """
     entries = (
-        f"transform({others}, other -> struct(other.node.hash AS hash, -1 AS at))",
-        f"transform({branches}, (branch, at) -> struct(branch.node.hash AS hash, at AS at))",
+        f"transform({others}, other -> struct(other AS branch, -1 AS at))",
+        f"transform({branches}, (branch, at) -> struct(branch AS branch, at AS at))",
     )
-    remaining = let(
-        f"transform(sort_array(surplus.at), at -> {branches}[at])",
+    opens_run = "NOT entry.branch <=> get(entries, place - 1).branch"
+    by_sorting = let(
+        stubs_where(f"verdicts[size({others}) + at].is_cancelled"),
         entries=f"sort_array(concat({', '.join(entries)}))",
         balances=running("transform(entries, entry -> IF(entry.at < 0, -1L, 1L))"),
         run_starts=running(
-            "transform(entries, (entry, place) -> bigint(IF(entry.hash <=> get(entries, place - 1).hash, 0, place)))",
-            "greatest(carried, number)",
+            f"transform(entries, (entry, place) -> bigint(IF({opens_run}, place, 0)))", "greatest(carried, number)"
         ),
-        surplus="""filter(entries, (entry, place) ->
-            entry.at >= 0 AND balances[place + 1] > balances[int(run_starts[place + 1])])""",
+        verdicts="""sort_array(transform(entries, (entry, place) ->
+            struct(entry.at, balances[place + 1] <= balances[int(run_starts[place + 1])] AS is_cancelled)))""",
+    )
+    return f"""CASE WHEN NOT arrays_overlap({branches}, {others}) THEN {branches}
+        WHEN size({others}) <= {_SEARCHED_BRANCHES} AND size(array_distinct({branches})) = size({branches})
+        THEN {stubs_where(f"array_contains({others}, branch)")} ELSE {by_sorting} END"""
+
+
+def _chars(branches: str) -> str:
+    return f"aggregate({branches}, 0L, (total, branch) -> total + {_LENGTH})"
+
+
+def _left_over(branches: str, change: str) -> str:
+    """Where the branches lie that are no stubs. Together with the stubs, they make up the whole text."""
+    span = f"struct('{change}' AS change, starts[at] AS start, starts[at + 1] AS end)"
+    return let(
+        f"array_compact(transform({branches}, (branch, at) -> IF({_IS_STUB}, NULL, {span})))",
+        starts=running(f"transform({branches}, branch -> {_LENGTH})"),
     )
-    return f"IF(arrays_overlap({branches}.node.hash, {others}.node.hash), {remaining}, {branches})"
