@@ -12,6 +12,8 @@ never shuffled: for the head of the vocabulary, for the bucket totals and for th
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -32,9 +34,10 @@ from spendcast.sources.staging import stage, stage_and_measure
 _UNITS_PER_NAT = 1000
 # Each slice of about a megabyte votes for the words and pairs that it holds at least this often.
 _LEAST_USES_IN_A_SLICE = 4
-# Only the highest scores are sorted. This share of the rows more is a hundred times the error of their cut-off.
-_CUT_OFF_MARGIN = 0.01
-_CUT_OFF_ACCURACY = 10_000
+# Only grams with a large enough share of the votes are compared, so they number at most this many per place.
+_CANDIDATES_PER_HEAD_PLACE = 8
+# Only the scores in the highest bands are sorted. A band is about 1% wide, so 64-bit scores fill under 9000.
+_SCORE_BAND = "int(sign(score) * floor(100 * log1p(abs(score))))"
 
 
 @dataclass(frozen=True)
@@ -75,6 +78,10 @@ class Draw:
     least_words: int = 20
     seed: int = 42
 
+    def __post_init__(self):
+        if not 0 <= self.percent <= 100:
+            raise ValueError("the share to draw must be within 0 to 100 percent")
+
 
 def resample(docs: DataFrame, target: DataFrame, draw: Draw = Draw(), hashing: Hashing = Hashing()) -> DataFrame:
     """The drawn documents with all their columns, and those of ``weigh_documents`` and ``rank_documents``."""
@@ -100,12 +107,13 @@ def find_head(docs: DataFrame, hashing: Hashing = Hashing()) -> Head:
             release_memory()
 
     def most_used(words: int, count: int) -> list[bytes]:
-        first = totals.where(f"words = {words}").orderBy(F.desc("uses"), "gram").limit(count)
-        return first.toArrow()["gram"].to_pylist()
+        is_candidate = f"words = {words} AND uses * {_CANDIDATES_PER_HEAD_PLACE * count}D >= {figures['votes'] or 0}"
+        return totals.where(is_candidate).orderBy(F.desc("uses"), "gram").limit(count).toArrow()["gram"].to_pylist()
 
     votes = _texts(docs).mapInArrow(vote, "words BIGINT, gram BINARY, uses BIGINT")
     with small_batches(docs.sparkSession):
-        totals = stage(votes.groupBy("words", "gram").agg(*named(uses="sum(uses)")))
+        summed = votes.groupBy("words", "gram").agg(*named(uses="sum(uses)"))
+        totals, figures = stage_and_measure(summed, votes="sum(uses)")
     return Head(most_used(1, hashing.head_words), most_used(2, hashing.head_pairs), hashing.buckets)
 
 
@@ -136,20 +144,17 @@ def rank_documents(weighed: DataFrame, draw: Draw = Draw()) -> DataFrame:
     hashed = f"bigint(conv(left(sha2(concat('{draw.seed}:', coalesce(string(doc_id), '')), 256), 8), 16, 10))"
     noise = f"floor(-{_UNITS_PER_NAT}D * ln(-ln(({hashed} + 0.5D) / {2**32}D)))"
     rows = set_aside(weighed, doc_id="doc_id", score=f"weight + {noise}", eligible=f"n_words >= {draw.least_words}")
-    below = literal(max(1 - draw.percent / 100 - _CUT_OFF_MARGIN, 0.0))
     with small_batches(weighed.sparkSession):
-        scored, figures = stage_and_measure(
-            rows,
-            eligible="count_if(eligible)",
-            cut_off=f"percentile_approx(IF(eligible, score, NULL), {below}, {_CUT_OFF_ACCURACY})",
-        )
-    in_reach = f"coalesce(eligible AND score >= {literal(figures['cut_off'])}, false)"
+        scored = stage(rows)
+    bands = sorted(scored.where("eligible").groupBy(*named(band=_SCORE_BAND)).count().collect(), reverse=True)
+    from_the_top = list(itertools.accumulate(size for _, size in bands))
+    drawn = from_the_top[-1] * draw.percent // 100 if bands else 0
+    lowest_band = bands[bisect.bisect_left(from_the_top, drawn)].band if drawn else None
+    in_reach = f"coalesce(eligible AND {_SCORE_BAND} >= {literal(lowest_band)}, false)"
     contenders = with_columns(scored.where(in_reach), falling="-score", nameless="doc_id IS NULL")
     ranked = number_rows(contenders, ["falling", "nameless", "doc_id"], "place")
     everyone = ranked.unionByName(scored.where(f"NOT {in_reach}"), allowMissingColumns=True)
-    return restore(
-        everyone, score="score", rank=f"IF(place < {figures['eligible'] * draw.percent // 100}, place + 1, NULL)"
-    )
+    return restore(everyone, score="score", rank=f"IF(place < {drawn}, place + 1, NULL)")
 
 
 def _texts(docs: DataFrame) -> DataFrame:
