@@ -1,10 +1,12 @@
-"""Spark sessions for the command line and for local work, and their shuffle setting."""
+"""Spark sessions for the command line and for local work, their settings and their broadcasts."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import pickle
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 
@@ -52,3 +54,9 @@ def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(name, before)
+
+
+def ship[Value](spark: SparkSession, value: Value) -> Callable[[], Value]:
+    """Broadcast an object of this package with its code, which executors need not have. A task calls the result."""
+    shipped = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: pickle.loads(shipped.value)

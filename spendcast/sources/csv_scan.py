@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from spendcast.schema import InputError
+from spendcast.session import ship
 from spendcast.sources.csv_splits import ANY_SIZE, Lines, SplitReading, parse_columns, parse_records
 from spendcast.sources.staging import stage_and_measure
 
@@ -96,12 +97,9 @@ def read_csv(
     """
     names, lines = [*required, *optional], _scan_lines(spark, str(path))
     settle = functools.partial(_settle_file, names=names, required=required, encoding=encoding)
-    settled, figures = _survey(lines, settle, lambda split_id, quoted: edge_bytes)
+    settled, figures = _survey(lines, settle, edge_bytes)
     if figures["cut_edges"]:
-        known = spark.sparkContext.broadcast(_Plan(settled, len(names)))
-        settled, figures = _survey(
-            lines, settle, lambda split_id, quoted: ANY_SIZE if quoted == known.value.of(split_id)[0] else 0
-        )
+        settled, figures = _survey(lines, settle, ANY_SIZE, ship(spark, _Plan(settled, len(names))))
     if faulty := figures["faulty"]:
         raise InputError(f"{lines.where(lines.file_id == faulty.file_id).first().file_path} {faulty.fault}")
     plan = _Plan(settled, len(names))
@@ -110,11 +108,12 @@ def read_csv(
         raise InputError(f"{path} lacks the column(s) {', '.join(required)}")
 
     cells = [f"cell_{column}" for column in range(len(names))]
-    shipped = spark.sparkContext.broadcast(plan)
+    shipped = ship(spark, plan)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shipped()
         for split, blocks in _splits(batches):
-            quoted, places, width = shipped.value.of(split["split_id"])
+            quoted, places, width = known.of(split["split_id"])
             for records in filter(None, map(SplitReading(quoted).advance, blocks)):
                 yield pa.record_batch(parse_columns(records, encoding, places, width), cells)
 
@@ -146,13 +145,21 @@ def _scan_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _survey(
-    lines: DataFrame, settle: Callable[[Iterable[dict]], Iterator[dict]], edge_bytes: Callable[[int, bool], int]
+    lines: DataFrame,
+    settle: Callable[[Iterable[dict]], Iterator[dict]],
+    edge_bytes: int,
+    earlier_plan: Callable[[], _Plan] | None = None,
 ) -> tuple[DataFrame, dict]:
-    """Summarise every split, and stream the summaries of each file, in order, through ``settle``."""
+    """Summarise every split, and stream the summaries of each file, in order, through ``settle``.
+
+    Given an ``earlier_plan``, no edge is kept under the assumption that it has shown to be wrong.
+    """
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        known = earlier_plan and earlier_plan()
         for split, blocks in _splits(batches):
-            readings = [SplitReading(quoted, edge_bytes(split["split_id"], quoted)) for quoted in (False, True)]
+            possible = known.of(split["split_id"])[:1] if known else (False, True)
+            readings = [SplitReading(quoted, edge_bytes if quoted in possible else 0) for quoted in (False, True)]
             for block in blocks:
                 for reading in readings:
                     reading.advance(block)

@@ -3,8 +3,12 @@
 import csv
 import gzip
 import io
+import os
 import random
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -137,6 +141,21 @@ def test_the_splits_stay_when_the_settings_change(spark, tmp_path):
     assert rows.sparkSession is session and rows.groupBy("x").count().collect() == [("a\nb\nc", 1000)]
 
 
+def test_workers_need_no_copy_of_the_package(tmp_path):
+    (tmp_path / "a.csv").write_text('x\n"a\nb"\nc\n')
+    program = f"""
+import sys
+sys.path.insert(0, {str(Path(schema.__file__).parents[1])!r})
+from spendcast.session import local_session
+from spendcast.sources.csv_scan import read_csv
+spark = local_session(1, memory="1g", settings={{"spark.checkpoint.dir": "shared"}})
+print(sorted(row.x for row in read_csv(spark, "a.csv", ["x"], edge_bytes=1).collect()))
+"""
+    environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
+    printed = subprocess.check_output([sys.executable, "-c", program], cwd=tmp_path, env=environment, text=True)
+    assert printed.splitlines()[-1] == str(["a\nb", "c"])
+
+
 def test_a_file_that_is_cut_off_within_quotes_is_named(spark, tmp_path):
     # The file is corrupted on purpose.
     (tmp_path / "cut.csv").write_text('x\nwhole\n"cut\noff')
