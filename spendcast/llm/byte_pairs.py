@@ -33,8 +33,9 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendcast.llm.batches import pack, release_memory, ship, text_slices, unpack
+from spendcast.llm.batches import pack, release_memory, text_slices, unpack
 from spendcast.llm.columns import restore, set_aside
+from spendcast.session import ship
 from spendcast.sources.sizes import tasks_for
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"

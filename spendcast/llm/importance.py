@@ -25,10 +25,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions.sql import literal, named, with_columns
-from spendcast.llm.batches import offsets_of, release_memory, ship, small_batches, text_slices
+from spendcast.llm.batches import offsets_of, release_memory, small_batches, text_slices
 from spendcast.llm.columns import restore, set_aside
 from spendcast.llm.hashed_grams import LONGEST_HEAD_WORD, Head, cut_words
 from spendcast.operators.ordering import number_rows
+from spendcast.session import ship
 from spendcast.sources.staging import stage, stage_and_measure
 
 _UNITS_PER_NAT = 1000

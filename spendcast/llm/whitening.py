@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from spendcast.functions.arrays import let
 from spendcast.functions.sql import identifier, literals, named
 from spendcast.llm import eigen
-from spendcast.llm.batches import offsets_of, ship, small_batches
+from spendcast.llm.batches import offsets_of, small_batches
 from spendcast.llm.columns import restore, set_aside
+from spendcast.session import ship
 from spendcast.sources.staging import stage
 
 # The squares of larger entries could overflow when they are summed.
