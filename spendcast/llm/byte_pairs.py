@@ -263,7 +263,6 @@ def _merger(pattern: str, ranks: dict[bytes, int]) -> Callable[[str], list[int]]
     return tiktoken.Encoding("pieces", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
-@functools.cache
 def _newer_characters() -> str:
     assigned = regex.sub(r"[\p{Cn}\p{Cs}]+", "", "".join(map(chr, range(sys.maxunicode + 1))))
     return bytes(_merger(r"\p{Cn}", {bytes([code]): code for code in range(256)})(assigned)).decode()

@@ -2,6 +2,8 @@
 
 import functools
 import hashlib
+import subprocess
+import sys
 from collections import Counter
 
 import numpy as np
@@ -10,6 +12,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from spendcast.llm import byte_pairs, jobs
 from spendcast.llm.byte_pairs import ChunkEncoder, Chunking, Vocabulary
@@ -101,6 +104,12 @@ def test_decoding_gives_raw_bytes_and_refuses_unknown_ids(spark):
         vocabulary().decode(pa.array([np.array([50_256], "<u4").tobytes()]))
 
 
+def test_an_encoder_works_where_the_package_is_not_installed(tmp_path):
+    program = "import pickle, sys; new, known = pickle.load(sys.stdin.buffer); new(known).encode_chunk(b'a b', 0, True)"
+    shipped = cloudpickle.dumps((ChunkEncoder, vocabulary()))
+    subprocess.run([sys.executable, "-I", "-c", program], input=shipped, cwd=tmp_path, check=True)
+
+
 def test_no_documents_give_no_rows(spark):
     encoded = byte_pairs.encode_documents(documents(spark, []), vocabulary())
     assert records(byte_pairs.decode_documents(encoded, vocabulary())) == []
