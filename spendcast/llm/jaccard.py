@@ -8,7 +8,8 @@ tiles of that product which can hold a link are computed:
 2. Columns are ordered from rare to common. Two rows can link only if short prefixes of them meet
    (Bayardo, Ma and Srikant, "Scaling Up All Pairs Similarity Search", 2007).
 3. Rows form families by one prefix column, so that near copies lie together. Families are cut into
-   blocks of bounded size, and two families meet only if their prefixes and their sizes allow a link.
+   blocks of bounded size. Two families meet only at a prefix column from which on both have enough entries
+   left for their sizes (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection", 2008).
 4. A family is ``settled``, and needs no tile within itself, where sizes alone decide all its pairs: its
    rows share too little to link with each other, or lie so close to one centre that they all must.
 5. A task multiplies the two blocks of a tile and discards the pairs below the overlap that their sizes
@@ -39,8 +40,11 @@ from spendcast.llm.corpus_counts import BLOCK_BYTES, CountLookup, map_with_count
 from spendcast.llm.sparse_product import lowest_connected, overlap_counts
 from spendcast.operators.graphs import connected_groups
 from spendcast.operators.joins import join_lookup
+from spendcast.session import shuffle_partitions
 from spendcast.sources.staging import stage, stage_and_measure, stage_and_release
 
+_POSTING_PAIRS_PER_TASK = 1 << 24
+_MOST_POSTING_TASKS = 1 << 16
 _ROW = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -76,6 +80,10 @@ class JaccardJoin:
         """The smallest set that can link with one of this size."""
         return -(-self.percent * size // 100)
 
+    def largest_partner(self, size: str, overlap: str) -> str:
+        """SQL for the largest set that can link with one of this size by sharing this many shingles."""
+        return f"{100 + self.percent} * ({overlap}) DIV {self.percent} - {size}"
+
 
 def similar_groups(docs: DataFrame, join: JaccardJoin = JaccardJoin(), count_links: bool = True) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and, if counted, ``n_links``.
@@ -183,16 +191,13 @@ def _large_families(matrix: DataFrame, join: JaccardJoin) -> DataFrame:
 
 
 def _into_blocks(matrix: DataFrame, join: JaccardJoin) -> DataFrame:
-    """One stored row per block, with its matrix rows and the columns of their prefixes."""
+    """One stored row per block, with its matrix rows and their prefixes."""
     sized = join_lookup(matrix, stage(_large_families(matrix, join)), "family", ["node"], "left")
     dealt = with_columns(sized.fillna({"parts": 1}), part="int(pmod(xxhash64(node), parts))")
     blocks = dealt.groupBy("family", "part", "parts", *named(settled="joined_to IS NOT NULL OR short_prefix = 0")).agg(
         *named(
             rows="collect_list(struct(node, n_shingles, copies, columns))",
-            prefixes="array_distinct(flatten(collect_list(prefix)))",
-            short_prefixes="array_distinct(flatten(collect_list(slice(prefix, 1, short_prefix))))",
-            smallest="min(n_shingles)",
-            largest="max(n_shingles)",
+            prefixes="collect_list(struct(n_shingles, length(columns) DIV 8 AS entries, prefix))",
         )
     )
     return stage_and_release(blocks)
@@ -276,23 +281,59 @@ def _close_nodes(join: JaccardJoin, rows: pa.StructArray, packed_centre: bytes)
 def _meeting_families(blocks: DataFrame, join: JaccardJoin) -> DataFrame:
     """The pairs of families that may hold a link, each once, with their numbers of parts.
 
-    The prefix of the larger of two linked rows meets the still shorter prefix of the smaller one.
+    Two rows share at most the entries that either has left at their first common column. So each prefix column
+    has a ``reach``, the largest set that the row can link with from there. For the smaller of two linked rows,
+    that column is ``early``: its reach is at least the row's own size.
     """
-
-    def postings(prefixes: str) -> DataFrame:
-        listed = blocks.selectExpr(f"explode({prefixes}) AS shingle", "struct(family, parts) AS one", "*")
-        return listed.groupBy("shingle", "one").agg(*named(smallest="min(smallest)", largest="max(largest)"))
-
+    reach = join.largest_partner("n_shingles", "entries - place")
+    entries = (
+        blocks.selectExpr("struct(family, parts) AS one", "inline(prefixes)")
+        .selectExpr("one", "n_shingles", "entries", "posexplode(prefix) AS (place, shingle)")
+        .select("shingle", "one", "n_shingles", *named(reach=reach))
+    )
+    bounds = named(smallest="min(n_shingles)", reach="max(reach)", early="bool_or(reach >= n_shingles)")
     return (
-        postings("prefixes")
-        .join(postings("short_prefixes").toDF("shingle", "other", "other_smallest", "other_largest"), "shingle")
-        .where(f"one <> other AND other_smallest <= largest AND 100 * other_largest >= {join.percent} * smallest")
+        _pair_postings(stage_and_release(entries.groupBy("shingle", "one").agg(*bounds)), join.block_rows)
+        .where("one <> other AND other_smallest <= reach AND smallest <= other_reach")
         .selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
         .distinct()
         .selectExpr("one.*", "other.family AS other_family", "other.parts AS other_parts")
     )
 
 
+def _pair_postings(postings: DataFrame, strip_rows: int) -> DataFrame:
+    """Each posting beside every early posting of its shingle.
+
+    Where over ``strip_rows`` families hold a shingle, both sides are cut into strips of about that many. Each pair
+    of strips is a join key of its own, so no task has to pair all holders of a common shingle.
+    """
+    sizes = postings.groupBy("shingle").agg(*named(holders="count(*)", early_holders="count_if(early)"))
+    crowded, figures = stage_and_measure(
+        sizes.where(f"holders > {strip_rows} AND early_holders > 0"), pairs="sum(double(holders) * early_holders)"
+    )
+    as_other = {"one": "other", "smallest": "other_smallest", "reach": "other_reach"}
+    if not figures["pairs"]:
+        return postings.join(postings.where("early").withColumnsRenamed(as_other).hint("merge"), "shingle")
+
+    def strips(holders: str) -> str:
+        return f"coalesce(ceil({holders} / {strip_rows}), 1)"
+
+    def own_strip(holders: str) -> str:
+        return f"pmod(xxhash64(one.family), {strips(holders)})"
+
+    def every_strip(holders: str) -> str:
+        return f"explode(sequence(0, {strips(holders)} - 1))"
+
+    sized = join_lookup(postings, crowded, "shingle", ["one"], "left")
+    ones = with_columns(sized, strip=own_strip("holders"), other_strip=every_strip("early_holders"))
+    others = with_columns(sized.where("early"), strip=every_strip("holders"), other_strip=own_strip("early_holders"))
+    # The work lies in the pairs, not in the bytes that are shuffled, so adaptive execution cannot size the tasks.
+    needed = min(int(figures["pairs"]) // _POSTING_PAIRS_PER_TASK, _MOST_POSTING_TASKS)
+    tasks, cell = max(needed, shuffle_partitions(postings.sparkSession)), ["shingle", "strip", "other_strip"]
+    others = others.withColumnsRenamed(as_other).repartition(tasks, *cell)
+    return ones.repartition(tasks, *cell).join(others.hint("merge"), cell)
+
+
 def _candidate_tiles(blocks: DataFrame, join: JaccardJoin) -> DataFrame:
     """The pairs of different blocks that may hold a link, each once."""
     across = with_columns(_meeting_families(blocks, join), part="explode(sequence(0, parts - 1))").selectExpr(

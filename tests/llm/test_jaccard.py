@@ -116,6 +116,34 @@ def test_documents_that_share_a_template_without_linking_need_no_tiles_among_the
     assert tile_counts == [320 / 16]
 
 
+def test_families_whose_prefixes_meet_too_late_need_no_tiles(spark, tile_counts):
+    template = prose(1, 100)
+    tails = {key: 10 if key < 10 else 30 for key in range(2, 330)}
+    rows = [(key, " ".join(template + prose(key, length))) for key, length in tails.items()]
+    found = similar_groups(documents(spark, rows), JaccardJoin(block_rows=16))
+    assert Counter(map(tuple, found.collect())) == all_pairs(rows)
+    assert tile_counts == [0]
+
+
+@pytest.mark.parametrize("percent", [50, 75, 100])
+def test_the_largest_partner_is_the_last_size_that_an_overlap_suffices_for(spark, percent):
+    join = JaccardJoin(percent=percent)
+    cases = spark.range(1600).selectExpr("id DIV 40 + 1 AS size", "id % 40 + 1 AS overlap")
+    for size, overlap, largest in cases.selectExpr("*", join.largest_partner("size", "overlap")).collect():
+        assert join.least_overlap(size, largest) <= overlap < join.least_overlap(size, largest + 1)
+
+
+def test_the_holders_of_a_common_shingle_are_paired_once_each_and_by_many_tasks(shuffling_spark):
+    postings = shuffling_spark.range(900).selectExpr(
+        "IF(id < 300, -1, id DIV 2) AS shingle", "struct(id AS family, 1 AS parts) AS one", "id % 2 = 0 AS early"
+    )
+    paired = jaccard._pair_postings(postings, 16).selectExpr("one.family", "other.family", "spark_partition_id()")
+    found = paired.collect()
+    expected = [*itertools.product(range(300), range(0, 300, 2)), *((one, one - one % 2) for one in range(300, 900))]
+    assert sorted(row[:2] for row in found) == expected
+    assert max(Counter(row[2] for row in found).values()) < len(found) / 4
+
+
 def test_dropping_takes_a_linear_number_of_tiles_and_keeps_one_of_each_group(spark, tile_counts):
     copies = [(key, " ".join([f"a{key // 2}", *prose(1, 300), f"z{(key + 1) // 2}"])) for key in range(10, 650)]
     others = [(1, None), (2, None), (3, "twice"), (3, "twice"), (None, "twice")]
