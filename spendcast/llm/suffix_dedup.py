@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from spendcast.functions.sql import named
+from spendcast.functions.sql import named, over, with_columns
 from spendcast.llm.batches import pack, ranges, row_numbers, run_hashes, run_offsets, split_words, text_slices, unpack
 from spendcast.llm.columns import WORD
 from spendcast.llm.corpus_counts import BLOCK_BYTES, ROW_KEY, CountLookup, map_with_counts
@@ -82,7 +82,7 @@ def remove_repeated_passages(docs: DataFrame, search: RepeatSearch = RepeatSearc
             "doc_id BIGINT, row_key BIGINT, start BIGINT, stop BIGINT, later BOOLEAN",
         )
     )
-    matches = compared.unionByName(_crowded_matches(suffixes.where("suffix IS NULL"), search))
+    matches = _merge_matches(compared.unionByName(_crowded_matches(suffixes.where("suffix IS NULL"), search)))
     row = ["doc_id", "row_key"]
     by_row = stage_and_release(matches.groupBy(row).agg(*named(matches="collect_list(array(start, stop, int(later)))")))
     texts = docs.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text").selectExpr("*", f"{ROW_KEY} AS row_key")
@@ -212,6 +212,15 @@ def _crowded_matches(stretches: DataFrame, search: RepeatSearch) -> DataFrame:
     )
 
 
+def _merge_matches(matches: DataFrame) -> DataFrame:
+    """Fuse the matches of a text that overlap or touch, so that it has one for each passage, not for each word."""
+    keys, order = ["doc_id", "row_key", "later"], "start, stop"
+    reached = f"max(stop) {over(keys, order, 'ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING')}"
+    marked = with_columns(matches.repartition("doc_id", "row_key"), opening=f"IF(start <= {reached}, NULL, start)")
+    passages = with_columns(marked, passage=f"max(opening) {over(keys, order)}").groupBy(*keys, "passage")
+    return passages.agg(*named(start="min(start)", stop="max(stop)")).select(matches.columns)
+
+
 def _cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span_type = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
     for batch in (batch[part] for batch in batches for part in text_slices(batch["text"])):
