@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import re
 import urllib.parse
 from collections.abc import Callable, Iterable, Iterator
@@ -32,6 +33,7 @@ DICTIONARY_PAGES = 500
 _DICTIONARY_BYTES = 1 << 16
 _DICTIONARY_SAMPLE_BYTES = 1 << 14
 _BATCH_BYTES = 8 << 20
+_WRITTEN_ENDING, _ENDING = ".txt", ".warc.zst"
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 _PART = pa.schema({"file_path": pa.string(), **dict.fromkeys(("size", *warc_format.Part._fields), pa.int64())})
 _RECORD = pa.schema(
@@ -57,9 +59,7 @@ def read_archives(spark: SparkSession, folder: str, largest_record: int = LARGES
 
 def open_with_arrow(path: str) -> BinaryIO:
     """Open a file, named as Spark lists it, on any file system that Arrow knows."""
-    scheme, authority, name = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", path, re.DOTALL).groups("")
-    scheme = "s3" if scheme == "s3a" else scheme
-    filesystem, name = FileSystem.from_uri(f"{scheme}://{authority}{urllib.parse.quote(name)}")
+    filesystem, name = _arrow_location(path)
     return filesystem.open_input_file(name)
 
 
@@ -135,7 +135,8 @@ def write_archives(
     id is smaller than any other, and repeated rows get a record each, of the same type.
 
     The dictionary is trained on the beginnings of ``dictionary_pages`` pages, which affects only the size
-    of the files. Spark commits the files, so a retried task leaves no partial or second copy.
+    of the files. Spark commits the files, so a retried task leaves no partial or second copy. The executors
+    then give them the ending ``.warc.zst``.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.selectExpr("bigint(page_id) AS page_id", "url", "binary(coalesce(html, '')) AS payload")
@@ -158,7 +159,7 @@ def write_archives(
     line_end = warc_format.skippable_frame(warc_format.SKIPPABLE_MAGIC).decode("ascii")
     writer = archives.selectExpr("string(content)").write.option("maxRecordsPerFile", 1)
     writer.text(str(folder), compression="none", lineSep=line_end)
-    Location(pages.sparkSession, folder).change_endings(".txt", ".warc.zst")
+    _name_archives(pages.sparkSession, str(folder))
 
 
 def index_pages(records: DataFrame) -> DataFrame:
@@ -179,6 +180,41 @@ def index_pages(records: DataFrame) -> DataFrame:
     return records.select(*described, "file_path", "offset", "frame_bytes", "error")
 
 
+def _arrow_location(path: str) -> tuple[FileSystem, str]:
+    scheme, authority, name = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", path, re.DOTALL).groups("")
+    scheme = "s3" if scheme == "s3a" else scheme
+    return FileSystem.from_uri(f"{scheme}://{authority}{urllib.parse.quote(name)}")
+
+
+def _name_archives(spark: SparkSession, folder: str) -> None:
+    """Give the files that the text sink has just committed their ending, which that sink cannot be told.
+
+    Tasks rename them side by side. What they leave, on a file system that only Hadoop can reach, is then
+    renamed through the session, and that fails if it cannot be done.
+    """
+
+    def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                _try_renaming(path)
+            yield batch
+
+    written = spark.read.load(folder, "binaryFile", pathGlobFilter=f"part-*{_WRITTEN_ENDING}").select("path")
+    written.mapInArrow(rename, written.schema).write.save(format="noop", mode="append")
+    Location(spark, folder).change_endings(_WRITTEN_ENDING, _ENDING)
+
+
+def _try_renaming(path: str) -> None:
+    """Does nothing to a file that Arrow cannot reach, or that an earlier attempt of the task has renamed."""
+    with contextlib.suppress(OSError, pa.ArrowException):
+        filesystem, name = _arrow_location(path)
+        parent, _, stem = name.removesuffix(_WRITTEN_ENDING).rpartition("/")
+        filesystem.move(name, f"{parent}/{stem}{_ENDING}")
+        if filesystem.type_name == "local":
+            # On a mounted folder, Hadoop keeps each file's checksums beside it.
+            filesystem.move(f"{parent}/.{stem}{_WRITTEN_ENDING}.crc", f"{parent}/.{stem}{_ENDING}.crc")
+
+
 def _tuples_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows, converted one by one, as a single one may be a whole file."""
     return (tuple(cell.as_py() for cell in row) for batch in batches for row in zip(*batch.columns))

@@ -10,13 +10,14 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 import zstandard
-from pyspark.errors import PySparkException
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
-from spendcast.llm import jobs
+from spendcast.llm import jobs, warc
 from spendcast.llm.warc import decode_archives, index_pages, read_archives, read_archives_in_parts, write_archives
 from spendcast.llm.warc_format import FileBytes, cut_parts, format_record, read_part, read_records
+from spendcast.sources.filesystem import Location
 from tests.llm.support import ODD_TEXTS, frame, prose, stored_rows, with_clashing_columns
 
 PAGES = {"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}
@@ -162,3 +163,19 @@ def test_the_job_can_run_twice_into_one_folder_and_fails_on_damage(spark, small_
     archive.with_name(f".{archive.name}.crc").unlink()
     with pytest.raises(PySparkException, match=f"{archive.name} at"):
         second.select("page_id").collect()
+
+
+@pytest.mark.parametrize("idle", [(Location, "change_endings"), (warc, "_try_renaming")], ids=["tasks", "session"])
+def test_either_tasks_or_the_session_alone_name_every_archive(spark, tmp_path, monkeypatch, idle):
+    monkeypatch.setattr(*idle, lambda *arguments: None)
+    folder = tmp_path / "a b%20é"
+    write_archives(frame(spark, PAGES, [(seed, None, f"page {seed}") for seed in range(20)]), folder, archive_bytes=1)
+    assert len(list(folder.glob("part-*.warc.zst"))) == 20 and not list(folder.glob("*.txt*"))
+    assert read_archives(spark, folder).where("error IS NULL").count() == 20
+
+
+def test_a_retried_task_leaves_a_renamed_archive_as_it_is(tmp_path):
+    (tmp_path / "part-0.txt").write_bytes(RECORD)
+    for path in [f"file:{tmp_path}/part-0.txt"] * 2 + ["unknown://host/part-0.txt"]:
+        warc._try_renaming(path)
+    assert {file.name: file.read_bytes() for file in tmp_path.iterdir()} == {"part-0.warc.zst": RECORD}
