@@ -16,10 +16,13 @@ from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from spendcast.functions.sql import identifier, literal, literals, named
 from spendcast.operators.ordering import RANGE_BITS, position_of, range_starts
 from spendcast.sources.sinks import write_table
+from spendcast.sources.sizes import estimated_bytes
 
 LEVELS_TYPE = "ARRAY<STRUCT<column_name: STRING, level: STRING>>"
 
 _STORED = "column_name STRING, level STRING, uses BIGINT, serial BIGINT"
+# The levels of a table up to this stored size are one range, which spares the sampling and the shuffle of a sort.
+_ONE_RANGE_BYTES = 1 << 20
 
 
 class LevelSummary(NamedTuple):
@@ -64,10 +67,11 @@ def store_levels(rows: DataFrame, categorical: Sequence[str], path: str) -> tupl
     """Like ``summarise_levels``, and write the levels themselves to ``path``."""
     order = named(column_no=f"array_position(CAST(array({literals(categorical)}) AS ARRAY<STRING>), column_name)")
     counts = _counts(rows, categorical).select("*", *order)
+    is_small = estimated_bytes(rows) <= _ONE_RANGE_BYTES
+    ranges = counts.coalesce(1) if is_small else counts.repartitionByRange("column_no", "level")
     by_column, by_range = Observation(), Observation()
     levels = (
-        counts.repartitionByRange("column_no", "level")
-        .sortWithinPartitions("column_no", "level")
+        ranges.sortWithinPartitions("column_no", "level")
         .observe(by_column, *named(**_summary_figures(categorical)))
         .where("level IS NOT NULL")
         .selectExpr("column_name", "level", "uses", "monotonically_increasing_id() AS serial")
