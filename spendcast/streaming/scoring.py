@@ -5,21 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spendcast.operators.levels import LEVELS_TYPE
 from spendcast.operators.preprocessing import Preprocessor, apply_preprocessor, split_accepted
 from spendcast.plans.features import fit_preprocessor
 from spendcast.schema import EXAM_TEST
 from spendcast.sources.staging import output_folder
-from spendcast.sources.tables import load_table
-from spendcast.streaming.feeds import REPLAY_BATCHES, replay_table, run_to_end, start_appending
+from spendcast.sources.stored_table import StoredTable
+from spendcast.streaming.feeds import REPLAY_BATCHES, replay_table, run_to_end, start_batches
 
 
-def start_preprocessing(
-    records: DataFrame, fitted: Preprocessor, output_dir: str, every: str | None = None, like: DataFrame | None = None
-) -> list[StreamingQuery]:
-    """Append arriving records to ``accepted`` with their features, or to ``rejected`` with their unseen levels."""
-    outputs = zip(("accepted", "rejected"), split_accepted(apply_preprocessor(fitted, records, like=like)))
-    return [start_appending(rows, output_dir, name, every) for name, rows in outputs]
+class ScoredRecords:
+    """A stream of records, kept as ``accepted`` with their features or as ``rejected`` with their unseen levels.
+
+    Each batch is encoded as a table of its own. Where a column has too many levels to broadcast, the levels
+    that are hot in that very batch are therefore split, whatever the earlier batches held.
+    """
+
+    def __init__(self, records: DataFrame, fitted: Preprocessor, output_dir: str):
+        self._records, self._fitted, self._output_dir = records, fitted, output_dir
+        self.accepted, self.rejected = (
+            StoredTable(records.sparkSession, f"{output_dir}/{name}", rows.schema.toNullable().toDDL())
+            for name, rows in zip(("accepted", "rejected"), self._encode(records))
+        )
+
+    def start(self, every: str | None = None) -> StreamingQuery:
+        """Run at an interval such as ``"5 minutes"``, or without one until all present input is done.
+
+        After a stop between the two tables' commits the batch comes again, and replaces its first attempt.
+        """
+        return start_batches(self._records, self._output_dir, "scored_records", self._add, every)
+
+    def _encode(self, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return split_accepted(apply_preprocessor(self._fitted, records))
+
+    def _add(self, arrived: DataFrame, batch: int) -> None:
+        for table, rows in zip((self.accepted, self.rejected), self._encode(arrived)):
+            table.add_batch(rows, batch)
 
 
 def stream_apply_preprocessor(
@@ -33,10 +53,9 @@ def stream_apply_preprocessor(
     if not Preprocessor.is_saved(spark, f"{folder}/preprocessor"):
         fit_preprocessor(spark, data_dir, folder)
     records = replay_table(spark, data_dir, EXAM_TEST, folder, batches)
-    fitted = Preprocessor.load(spark, f"{folder}/preprocessor")
-    run_to_end(*start_preprocessing(records, fitted, folder, like=load_table(spark, data_dir, EXAM_TEST)))
-    reader = spark.read.schema(f"row_id BIGINT, unseen {LEVELS_TYPE}, features ARRAY<DOUBLE>")
-    written = reader.parquet(f"{folder}/accepted").unionByName(reader.parquet(f"{folder}/rejected"))
+    scored = ScoredRecords(records, Preprocessor.load(spark, f"{folder}/preprocessor"), folder)
+    run_to_end(scored.start())
+    written = scored.accepted.read().unionByName(scored.rejected.read(), allowMissingColumns=True)
     return written.selectExpr(
         "row_id", "unseen IS NULL AS accepted", "unseen[0].column_name AS unseen_column", "features"
     )

@@ -199,3 +199,41 @@ def test_a_restarted_feature_stream_keeps_its_statistics(spark, awkward_dir, tmp
     second = {row["row_id"]: row for row in rows_of(restarted)}
     assert second.pop(-1)["features"] == second[records[-1]["row_id"]]["features"]
     assert second == {row["row_id"]: row for row in first.to_pylist()}
+
+
+def test_a_level_that_turns_hot_later_is_split(shuffling_spark, tmp_path, monkeypatch):
+    levels, split, salted = [f"menu {number}" for number in range(100)], joins._split, []
+    train = [{"row_id": place, "lunch": level} for place, level in enumerate(levels)]
+    data_dir = write_tables(tmp_path, exam_train=train, exam_test=None)
+    for number, lunches in enumerate([levels * 600, ["menu 7"] * 2000]):
+        path = tmp_path / "exam_test" / f"{number}.parquet"
+        records = [{"row_id": 2 * place + number, "lunch": lunch} for place, lunch in enumerate(lunches)]
+        write_parquet(path, schema.EXAM_TEST, records)
+        os.utime(path, (0, 1e9 + number))
+
+    def watched(dealt, repeated, hot, *options):
+        salted.extend(row[0] for row in hot.collect())
+        return split(dealt, repeated, hot, *options)
+
+    monkeypatch.setattr(joins, "_split", watched)
+    scored = scoring.stream_apply_preprocessor(shuffling_spark, data_dir, tmp_path / "out", batches=2)
+    assert scored.where("accepted").count() == 62_000
+    assert salted == [shuffling_spark.sql("SELECT xxhash64('menu 7')").first()[0]]
+
+
+def test_a_stop_between_the_accepted_and_the_rejected_records_writes_none_twice(spark, tmp_path, monkeypatch):
+    records = [{"row_id": number, "lunch": "paid" if number % 2 else "new"} for number in range(8)]
+    data_dir = write_tables(tmp_path, exam_train=records[1::2], exam_test=records)
+    add_batch, calls = stored_table.StoredTable.add_batch, []
+
+    def stopping(table, rows, batch):
+        calls.append(batch)
+        if len(calls) == 2:
+            raise OSError("stopped for the test")
+        add_batch(table, rows, batch)
+
+    monkeypatch.setattr(stored_table.StoredTable, "add_batch", stopping)
+    with pytest.raises(StreamingQueryException, match="stopped for the test"):
+        scoring.stream_apply_preprocessor(spark, data_dir, tmp_path / "out", batches=2)
+    scored = scoring.stream_apply_preprocessor(spark, data_dir, tmp_path / "out", batches=2)
+    assert sorted(scored.select("row_id", "accepted").collect()) == [(number, number % 2 == 1) for number in range(8)]
