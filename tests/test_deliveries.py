@@ -391,3 +391,16 @@ def test_the_monthly_run_equals_the_main_job_on_tables_merged_by_hand(spark, sam
     }
     for name in ("rejected_files", "undated_lines", "actuals"):
         assert pq.read_table(tmp_path / "out" / name).num_rows
+
+
+def test_more_header_names_than_a_schema_may_hold_stop_the_load_before_it_writes(spark, tmp_path):
+    files = spark.range(6).selectExpr(
+        "concat(id, '.csv') AS file_path",
+        "localtimestamp() AS modified_at",
+        "binary(concat('name', id, char(10), id)) AS content",
+    )
+    with pytest.raises(schema.InputError, match="over 5 header names"):
+        deliveries.store_typed_records(files, f"{tmp_path}/records", most_columns=5)
+    assert not (tmp_path / "records").exists()
+    stored, columns = deliveries.store_typed_records(files, f"{tmp_path}/records", most_columns=6)
+    assert len(columns) == stored.count() == 6
