@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from spendcast.functions.sql import named
 from spendcast.operators.joins import join_lookup
+from spendcast.sources.sizes import no_larger_than
 from spendcast.sources.staging import stage, stage_and_measure
 
 
@@ -81,7 +82,8 @@ def connected_groups(links: DataFrame) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame, key: str) -> DataFrame:
-    return edges.groupBy("high").agg(*named(lowest="min(low)")).withColumnRenamed("high", key)
+    """One edge of each name. The stored edges bound their size, so they are not computed just to be measured."""
+    return no_larger_than(edges.groupBy("high").agg(*named(lowest="min(low)")).withColumnRenamed("high", key), edges)
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
