@@ -9,7 +9,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from spendcast.functions.arrays import let, running
-from spendcast.functions.sql import literal
+from spendcast.functions.sql import literal, literals
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "national_id", "iban", "secret")
@@ -18,11 +18,13 @@ _CONTEXT_CHARS = 32
 _CUE_REACH = 12
 _DIGITS = "regexp_replace(value, '[^0-9]', '')"
 # The Luhn test: with every second digit from the right doubled and cross-summed, the sum divides by ten.
+# Digits are taken in pairs, and the list holds what each pair from 00 to 99 adds.
+_LUHN_PAIRS = literals(sum(divmod(2 * doubled, 10)) + plain for doubled in range(10) for plain in range(10))
 _CARD_NUMBER = let(
-    """length(digits) BETWEEN 13 AND 19 AND aggregate(transform(split(reverse(digits), ''), (digit, at) ->
-        ascii(IF(at % 2 = 0, digit, translate(digit, '0123456789', '0246813579'))) - 48),
-        0L, (total, digit) -> total + digit) % 10 = 0""",
+    f"""length(digits) BETWEEN 13 AND 19 AND aggregate(sequence(1, 19, 2), 0,
+        (total, at) -> total + array({_LUHN_PAIRS})[int(substr(padded, at, 2))]) % 10 = 0""",
     digits=_DIGITS,
+    padded="lpad(digits, 20, '0')",
 )
 _OCTETS = "forall(split(value, '[.]'), part -> part RLIKE '^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])$')"
 # ISO 13616: with its first four characters moved to the end and letters read as 10 to 35, it leaves 1 modulo 97.
@@ -35,6 +37,8 @@ _STATED = r"(?i:pass(?:word|wd|code|phrase)|pwd|secret|token|key|bearer)\x20(?:i
 # A value with the punctuation within it, but not that which ends a clause or comes before the next assignment.
 _WHOLE_VALUE = r"""(?:[^\s"';&,.)]|[;&,.)](?=[^\s"';&,.)])(?!\w{1,32}=)){6,}+"""
 _URL_USER = r"://[^\s/:@]{0,24}:"
+# Any few cells from the middle of a row of numbers have the shape of a phone or card number.
+_AMID_NUMBERS = "before <> '' AND after <> '' AND NOT concat(before, value, after) RLIKE '[^0-9 ]'"
 
 # Cheap tests of the whole text. A generator runs only where it could match.
 _SIGNS = {
@@ -47,12 +51,16 @@ _SIGNS = {
 
 
 class Generator(NamedTuple):
-    """Proposes the leftmost matches of a pattern. Those that meet ``certain`` are base spans and always stay."""
+    """Proposes the leftmost matches of a pattern. Those that meet ``certain`` are base spans and always stay.
+
+    Matches that meet ``unless`` have nothing that speaks for their kind, and go before any feature is computed.
+    """
 
     kind: str
     sign: str
     pattern: str
     certain: str = "false"
+    unless: str | None = None
 
 
 GENERATORS = (
@@ -70,11 +78,17 @@ GENERATORS = (
     # Version 6 addresses.
     Generator("ip", "has_assignment", r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![\w:])"),
     # A card or phone number next to other digits, which the patterns above would swallow with it.
-    Generator("card", "has_digit", r"[0-9](?<![0-9]{2})[0-9]{3}([\x20.-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{1,7}(?![0-9])"),
+    Generator(
+        "card",
+        "has_digit",
+        r"[0-9](?<![0-9]{2})[0-9]{3}([\x20.-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{1,7}(?![0-9])",
+        unless=f"{_AMID_NUMBERS} AND NOT {_CARD_NUMBER}",
+    ),
     Generator(
         "phone",
         "has_digit",
         r"(?=[+(0-9])(?:\+\d{1,3}[\x20.-]?)?(?:\(\d{2,4}\)\x20?|\d{2,4}[\x20./-])\d{3,4}[\x20.-]?\d{4}",
+        unless=_AMID_NUMBERS,
     ),
     Generator("national_id", "has_digit", r"[0-9]{3}[\x20-][0-9]{2}[\x20-][0-9]{4}"),
     Generator("iban", "has_digit", r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[0-9]{1,3})?"),
@@ -153,14 +167,16 @@ FEATURES = {
 def candidates(text: str) -> str:
     """SQL for the proposals in a text: ``kind`` (a place in ``KINDS``), ``start``, ``stop``, ``base``, ``features``."""
     features = ", ".join(f"coalesce(double({feature}), 0D)" for feature in FEATURES.values())
-    described = let(
-        f"struct(kind AS kind, found.start, found.stop, found.base, array({features}) AS features)",
-        **{name: f"found.{name}" for name in ("kind", "value", "before", "after")},
-    )
+    described = _of_match(f"struct(kind AS kind, found.start, found.stop, found.base, array({features}) AS features)")
     found = let(f"concat({', '.join(map(_matches, GENERATORS))})", scanned=f"coalesce({text}, '')", **_SIGNS)
     return f"transform({found}, found -> {described})"
 
 
+def _of_match(body: str) -> str:
+    """Let ``body`` use the kind, value and surroundings of the match ``found`` by their bare names."""
+    return let(body, **{name: f"found.{name}" for name in ("kind", "value", "before", "after")})
+
+
 def _matches(generator: Generator) -> str:
     """Splitting at the pattern gives the gaps between its matches, and so their places and surroundings."""
     pattern = literal(generator.pattern)
@@ -171,5 +187,7 @@ def _matches(generator: Generator) -> str:
         gaps=f"split(scanned, {pattern})",
         stops=running("transform(hits, (value, at) -> bigint(length(gaps[at]) + length(value)))"),
     )
+    if generator.unless:
+        located = f"filter({located}, found -> NOT {_of_match(generator.unless)})"
     found = let(f"IF(size(hits) > 0, {located}, array())", hits=f"regexp_extract_all(scanned, {pattern}, 0)")
     return f"IF({generator.sign}, {found}, array())"

@@ -12,6 +12,7 @@ import pytest
 
 from spendcast.llm import boosting, jobs
 from spendcast.llm.pii import find_personal_data, fit_span_model, made_up_annotations, redact, starter_model
+from spendcast.llm.pii_candidates import KINDS, candidates
 from tests.llm.support import ODD_TEXTS, documents, stored_rows, with_clashing_columns
 
 
@@ -60,6 +61,23 @@ def test_long_runs_and_thousands_of_spans_are_handled(spark, model):
     assert [sum(span.base for span in row.spans) for row in rows] == [0, 0, 0, 1, 5000]
 
 
+def test_cards_of_every_length_are_base_spans_only_if_they_pass_the_luhn_test(spark, model):
+    chance = random.Random(0)
+    texts = ["".join(chance.choices("0123456789", k=length)) for length in range(12, 22) for _ in range(100)]
+    rows = find_personal_data(documents(spark, enumerate(texts)), model).collect()
+    cards = {row.text for row in rows if any(span.base for span in row.spans)}
+    assert cards == set(filter(plain_spans, texts)) and set(map(len, cards)) == set(range(13, 20))
+
+
+def test_the_middle_of_a_row_of_numbers_proposes_only_valid_cards(spark):
+    chance = random.Random(0)
+    text = " ".join(str(chance.randrange(1000, 10_000)) for _ in range(600))
+    proposed = documents(spark, [(1, text)]).selectExpr(f"inline({candidates('text')})").collect()
+    inner = {(KINDS[row.kind], row.start) for row in proposed if row.start > 0 and row.stop < len(text)}
+    starts = range(20, len(text) - 19, 20)
+    assert inner and inner == {("card", start) for start in starts if luhn(digits(text[start : start + 19]))}
+
+
 def test_unseen_sentences_get_their_spans(spark, model):
     unseen = made_up_annotations(spark, 1000, seed=1).withColumnRenamed("spans", "truth")
     rows = find_personal_data(unseen, model).collect()
