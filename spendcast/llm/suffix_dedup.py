@@ -7,7 +7,8 @@ place, so no repeat is missed. Spark sorts the suffixes, neighbours are compared
 extended to the left and to the right.
 
 A suffix whose seed occurs once has no neighbour and is never built. The stretches around a seed too
-frequent for one task are grouped by their own hashes instead, which finds the same repeats. Words are
+frequent for one task are grouped by their own hashes instead, which finds the same repeats. Copies of
+such a run of stretches are settled whole, and only its first occurrence is taken apart. Words are
 compared by 32-bit hashes under a 64-bit seed hash.
 """
 
@@ -27,8 +28,11 @@ from spendcast.llm.batches import pack, ranges, row_numbers, run_hashes, run_off
 from spendcast.llm.columns import WORD
 from spendcast.llm.corpus_counts import BLOCK_BYTES, ROW_KEY, CountLookup, map_with_counts
 from spendcast.operators.joins import join_lookup, join_null_safe
+from spendcast.sources.sizes import no_larger_than
 from spendcast.sources.staging import stage, stage_and_release
 
+_ENTRY = """seed BIGINT, doc_id BIGINT, row_key BIGINT, place BIGINT, before BINARY, suffix BINARY,
+    stretches ARRAY<BIGINT>"""
 _RESULT = """doc_id BIGINT, n_words BIGINT, repeated_words BIGINT, removed_words BIGINT,
     removed_spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, text STRING"""
 
@@ -69,7 +73,7 @@ def remove_repeated_passages(docs: DataFrame, search: RepeatSearch = RepeatSearc
         docs,
         lambda block: _Minimisers(block, search).seeds,
         functools.partial(_sparse_suffixes, search),
-        "seed BIGINT, doc_id BIGINT, row_key BIGINT, place BIGINT, before BINARY, suffix BINARY",
+        _ENTRY,
         search.text_block_bytes,
         words_per_key=search.reach // 2 + 1,
     )
@@ -112,17 +116,17 @@ class _Minimisers:
 
 
 def _sparse_suffixes(search: RepeatSearch, block: pa.Table, counts: CountLookup) -> pa.Table:
-    """The suffixes at repeated seeds with the words before them; at crowded seeds, the hash of each stretch."""
+    """The suffixes at repeated seeds with the words before them; at crowded seeds, the hashes of their stretches."""
     found = _Minimisers(block, search)
     uses = counts(found.seeds)
     crowded = uses >= search.crowded_from
     codes = (found.hashes >> 32).astype(np.uint32).clip(min=1)
 
-    def entries(places: np.ndarray, seeds: np.ndarray, with_words: bool) -> pa.Table:
+    def entries(places: np.ndarray, seeds: np.ndarray, stretches: pa.Array | None = None) -> pa.Table:
         rows = np.searchsorted(found.offsets, places, side="right") - 1
 
         def words_at(steps: np.ndarray) -> pa.Array:
-            if not with_words:
+            if stretches is not None:
                 return pa.nulls(len(places), pa.binary())
             wanted = places[:, None] + steps
             inside = (wanted >= found.offsets[rows, None]) & (wanted < found.offsets[rows + 1, None])
@@ -136,15 +140,18 @@ def _sparse_suffixes(search: RepeatSearch, block: pa.Table, counts: CountLookup)
                 "place": places - found.offsets[rows],
                 "before": words_at(-1 - np.arange(search.reach)),
                 "suffix": words_at(np.arange(search.min_words)),
+                "stretches": pa.nulls(len(places), pa.list_(pa.int64())) if stretches is None else stretches,
             }
         )
 
     sparse = (uses > 1) & ~crowded
-    stretches = found.stretches[np.repeat(crowded, found.stretch_counts)]
+    starts = found.stretches[np.repeat(crowded, found.stretch_counts)]
+    runs = np.append(0, np.cumsum(found.stretch_counts[crowded])).astype(np.int32)
+    hashes = run_hashes(found.hashes, starts, search.min_words).view(np.int64)
     return pa.concat_tables(
         [
-            entries(found.places[sparse], found.seeds[sparse], with_words=True),
-            entries(stretches, run_hashes(found.hashes, stretches, search.min_words), with_words=False),
+            entries(found.places[sparse], found.seeds[sparse]),
+            entries(starts[runs[:-1]], found.seeds[crowded], pa.ListArray.from_arrays(runs, hashes)),
         ]
     )
 
@@ -200,9 +207,32 @@ def _common_words(seeds: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.append(0, np.logical_and.accumulate(equal, axis=1).sum(axis=1))
 
 
-def _crowded_matches(stretches: DataFrame, search: RepeatSearch) -> DataFrame:
+def _crowded_matches(entries: DataFrame, search: RepeatSearch) -> DataFrame:
+    """A later copy of a run of stretches is one match. The first copy stands for all when stretches are compared."""
     occurrence = "struct(doc_id, row_key, place)"
-    repeated = stretches.groupBy("seed").agg(*named(uses="count(*)", earliest=f"min({occurrence})")).where("uses > 1")
+    runs = with_columns(entries, run="xxhash64(stretches)")
+    figures = named(copies="count(*)", earliest=f"min({occurrence})", stretches="first(stretches)")
+    distinct = stage(runs.groupBy("run").agg(*figures))
+    copied = no_larger_than(distinct.where("copies > 1").select("run", "earliest"), distinct)
+    later = (
+        join_lookup(runs, copied, "run", ["row_key", "place"])
+        .where(f"{occurrence} > earliest")
+        .selectExpr(
+            "doc_id",
+            "row_key",
+            "place AS start",
+            f"place + size(stretches) + {search.min_words - 1} AS stop",
+            "true AS later",
+        )
+    )
+    stretches = distinct.selectExpr("earliest.*", "copies", "posexplode(stretches) AS (step, seed)")
+    return later.unionByName(_stretch_matches(with_columns(stretches, place="place + step"), search))
+
+
+def _stretch_matches(stretches: DataFrame, search: RepeatSearch) -> DataFrame:
+    occurrence = "struct(doc_id, row_key, place)"
+    figures = named(uses="sum(copies)", earliest=f"min({occurrence})")
+    repeated = stretches.groupBy("seed").agg(*figures).where("uses > 1")
     return join_lookup(stretches, stage(repeated), "seed", ["row_key", "place"]).selectExpr(
         "doc_id",
         "row_key",
