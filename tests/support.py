@@ -114,6 +114,20 @@ def spark_jobs(spark) -> Iterator[list[int]]:
     jobs += context.statusTracker().getJobIdsForGroup(group)
 
 
+@contextmanager
+def shuffled_bytes(spark) -> Iterator[list[int]]:
+    """A list that, after the block, holds the number of bytes that its shuffles wrote."""
+    context = spark.sparkContext._jsc.sc()
+
+    def written() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    earlier, sizes = written(), []
+    yield sizes
+    sizes.append(written() - earlier)
+
+
 def line(day: object, amount: object = 1, item: str | None = "rice", hotel: str | None = "Inn", **other) -> dict:
     """A purchase line with the values that a test does not care about filled in."""
     return {
