@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendcast.functions.dates import parse_date
+from spendcast.functions.series_ids import series_key
+from spendcast.functions.sql import date_literal, literal
+from spendcast.functions.text import lower_name, strip
 from spendcast.operators import series
 from spendcast.operators.curation import ingest
 from spendcast.operators.joins import fits_broadcast
@@ -54,14 +59,29 @@ class Purchases:
     def counted(self, details: bool = True) -> DataFrame:
         """Curated counted lines, for jobs that need only totals and, with ``details``, the undated lines.
 
-        Lookups too large to broadcast meet the lines only after those are summed by raw name and day. So the
-        lines are scanned once either way, and what is sampled for hot names and shuffled is their totals.
+        Lookups too large to broadcast meet the lines in a shuffle, through which those travel in runs of equal
+        names. The lines are scanned once either way.
         """
         columns = (name for name in LINE_COLUMNS if details or name not in series.DETAILS)
         lines = series.count_lines(self.lines.select(*columns), self.date_formats)
-        if not all(fits_broadcast(lookup) for lookup in (self.mapping, self.fixes) if lookup is not None):
-            lines = stage(series.pool_lines(lines))
-        return ingest(lines, self.mapping, self.categories, self.fixes)
+        curate = functools.partial(ingest, mapping=self.mapping, categories=self.categories, fixes=self.fixes)
+        return series.curate_in_runs(lines, curate) if self._shuffles_lines() else curate(lines)
+
+    def bearing_on(self, unique_id: str) -> Purchases:
+        """Spare the shuffle those lines that can neither belong to a series with this id nor move the latest date.
+
+        The id's own last purchase is a curated line, so only lines of later days can move that date.
+        """
+        if not self._shuffles_lines():
+            return self
+        buyer = series_key([strip("property_name"), strip("cost_center_name")])
+        item = series_key([strip("category_standard"), lower_name("item_name_standard")])
+        own = f"startswith({literal(unique_id)}, {buyer})"
+        mapping = stage(self.mapping.where(f"endswith({literal(unique_id)}, {item})"))
+        days = replace(self, lines=self.lines.where(own), mapping=mapping).daily()
+        last = date_literal(days.selectExpr("max(booking_date)").first()[0])
+        later = f"{parse_date(strip('booking_date'), self.date_formats)} > {last}"
+        return replace(self, lines=self.lines.where(f"{own} OR {later}"))
 
     def dated(self) -> DataFrame:
         """Curated lines with a real ``booking_date``, null where it cannot be read."""
@@ -83,6 +103,9 @@ class Purchases:
         """All series, computed now and stored, for jobs that read them several times."""
         return series.store_history(self.counted())
 
+    def _shuffles_lines(self) -> bool:
+        return not all(fits_broadcast(lookup) for lookup in (self.mapping, self.fixes) if lookup is not None)
+
 
 def purchase_paths(spark: SparkSession, data_dir: str) -> list[str]:
     """Where a data folder keeps the lines, the mapping and the categories."""

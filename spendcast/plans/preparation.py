@@ -123,7 +123,7 @@ def lookup_series_weeks(
     # The other series only decide the latest date, so they are pooled into one nameless series before
     # the shuffle, which then carries a few rows per day.
     names = (f"IF({series_key()} = {literal(unique_id)}, {name}, NULL) AS {name}" for name in SERIES)
-    dated = series.date_counted(Purchases.in_folder(spark, data_dir).counted(details=False))
+    dated = series.date_counted(Purchases.in_folder(spark, data_dir).bearing_on(unique_id).counted(details=False))
     pooled = dated.selectExpr(*names, "booking_date", "gross_amount")
     selected = series.select_forecastable(series.pack_series(stage(series.daily_totals(pooled))))
     return panels.resample_weekly(selected.where("property_name IS NOT NULL")).drop("day_count")
