@@ -83,34 +83,45 @@ def allocate_budget(spark: SparkSession, data_dir: str, output_dir: str | None =
         lambda: run_forecast(pool_series(history, BUDGET_LEVEL), weekly_additive(), f"{folder}/groups").predictions,
     )
     last_year = f"filter(amounts, (amount, place) -> dates[place] > {month_end('cutoff', -12)})"
-    months = history.series.selectExpr(
-        *SERIES, "cutoff", f"{sum_of(last_year)} AS recent_amount"
-    ).selectExpr("*", f"explode(sequence(1, {HORIZON_MONTHS})) AS ahead")
-    group_month = f"struct({identifiers(BUDGET_LEVEL)}, month_end) AS group_month"
+    # Both joins take all months of a series together, so that its names are not shuffled once for each month.
+    forecasts = own.groupBy(*SERIES).agg(*named(forecast=_by_month("predicted")))
+    months = (
+        history.series.selectExpr(*SERIES, "cutoff", f"{sum_of(last_year)} AS recent_amount")
+        .join(forecasts, list(SERIES), "left")
+        .selectExpr("*", f"explode(sequence(1, {HORIZON_MONTHS})) AS ahead")
+    )
+    group = f"struct({identifiers(BUDGET_LEVEL)}) AS budget_group"
     bases = stage(
-        with_columns(months, month_end=month_end_of_number(f"({month_number('cutoff')} + ahead)"))
-        .join(own.select(*SERIES, "month_end", "predicted"), [*SERIES, "month_end"], "left")
-        .selectExpr(
+        with_columns(months, month_end=month_end_of_number(f"({month_number('cutoff')} + ahead)")).selectExpr(
             *SERIES,
             "month_end",
-            "IF(predicted IS NULL, 'history', 'forecast') AS basis",
+            "IF(forecast[month_end] IS NULL, 'history', 'forecast') AS basis",
             "recent_amount",
-            "coalesce(predicted, greatest(double(recent_amount) / 12, 0D)) AS base_amount",
-            group_month,
+            "coalesce(forecast[month_end], greatest(double(recent_amount) / 12, 0D)) AS base_amount",
+            group,
         )
     )
     groups = stage(
-        bases.groupBy("group_month")
-        .agg(*named(members="count(*)", group_base="sum(base_amount)"))
-        .join(pooled.selectExpr(group_month, "predicted AS group_predicted"), "group_month")
+        bases.groupBy("budget_group", "month_end")
+        .agg(*named(members="count(*)", base="sum(base_amount)"))
+        .join(pooled.selectExpr(group, "month_end", "predicted"), ["budget_group", "month_end"])
+        .groupBy("budget_group")
+        .agg(*named(totals=_by_month("struct(members, base, predicted)")))
     )
-    budget = join_lookup(bases, groups, "group_month", SERIES).selectExpr(
-        "* EXCEPT (group_month, members, group_base)",
-        "group_predicted * IF(group_base > 0, base_amount / group_base, 1 / members) AS budget",
+    shares = with_columns(join_lookup(bases, groups, "budget_group", SERIES), totals="totals[month_end]")
+    budget = shares.where("totals IS NOT NULL").selectExpr(
+        "* EXCEPT (budget_group, totals)",
+        "totals.predicted AS group_predicted",
+        "totals.predicted * IF(totals.base > 0, base_amount / totals.base, 1 / totals.members) AS budget",
     )
     return write_table(budget, f"{folder}/budget")
 
 
+def _by_month(value: str) -> str:
+    """Aggregate: a map from each row's ``month_end`` to its value."""
+    return f"map_from_entries(collect_list(struct(month_end, {value})))"
+
+
 def _with_deliveries(spark: SparkSession, data_dir: str, output_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The lines, the mapping and the categories once all delivered files are taken in."""
     exports, revisions, workbook_files = (
