@@ -128,6 +128,16 @@ def shuffled_bytes(spark) -> Iterator[list[int]]:
     sizes.append(written() - earlier)
 
 
+@contextmanager
+def shuffled_rows(spark) -> Iterator[list[int]]:
+    """A list that, after the block, holds the number of rows of each of its shuffles, in order."""
+    tracker, store, counts = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore(), []
+    with spark_jobs(spark) as jobs:
+        yield counts
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds if tracker.getStageInfo(stage)}
+    counts += filter(None, (store.lastStageAttempt(stage).shuffleWriteRecords() for stage in sorted(stages)))
+
+
 def line(day: object, amount: object = 1, item: str | None = "rice", hotel: str | None = "Inn", **other) -> dict:
     """A purchase line with the values that a test does not care about filled in."""
     return {
