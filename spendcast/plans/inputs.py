@@ -93,7 +93,7 @@ class Purchases:
 
     def packed(self) -> DataFrame:
         """All series, one row each."""
-        return series.pack_series(self.daily())
+        return series.pack_series(self.daily(), pooled=self._shuffles_lines())
 
     def selected(self) -> DataFrame:
         """The packed series that are worth forecasting."""
@@ -101,7 +101,7 @@ class Purchases:
 
     def stored_history(self) -> series.SpendHistory:
         """All series, computed now and stored, for jobs that read them several times."""
-        return series.store_history(self.counted())
+        return series.store_history(self.counted(), pooled=self._shuffles_lines())
 
     def _shuffles_lines(self) -> bool:
         return not all(fits_broadcast(lookup) for lookup in (self.mapping, self.fixes) if lookup is not None)

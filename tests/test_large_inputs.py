@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from spendcast.catalog import JOBS
+from spendcast.operators import series
 from spendcast.schema import PURCHASE_LINES
 from spendcast.session import splits_of_at_most
 from tests import support
@@ -51,6 +52,7 @@ def stages_of(spark, jobs):
     "name",
     [
         "forecast_weekly_intervals",
+        "forecast_actuals",
     ],
 )
 def test_no_task_sorts_a_whole_split_of_lines(full_splits_spark, many_files_dir, name):
@@ -66,3 +68,17 @@ def test_splits_that_are_smaller_already_stay(full_splits_spark):
     full_splits_spark.conf.set(SPLIT_BYTES, "16m")
     with splits_of_at_most(full_splits_spark, 32 << 20):
         assert full_splits_spark.conf.get(SPLIT_BYTES) == "16m"
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "forecast_actuals",
+        "forecast_weekly_intervals",
+    ],
+)
+def test_series_in_more_tasks_than_partitions_are_packed_in_place(full_splits_spark, many_files_dir, monkeypatch, name):
+    monkeypatch.setattr(series, "series_tasks", lambda stored: 11)
+    with support.shuffled_rows(full_splits_spark) as counts:
+        assert JOBS[name](full_splits_spark, many_files_dir).collect()
+    assert sum(count >= HOTELS * DAYS for count in counts) == 2
