@@ -228,7 +228,7 @@ def forecast_zero_inflated(spark: SparkSession, data_dir: str, output_dir: str |
     ``expected_weeks`` is how many of the month's weeks should see a purchase.
     """
     model = zero_inflated()
-    monthly = sum_by_month(_fit_selected(spark, data_dir, output_dir, model), model.outputs)
+    monthly = _fit_selected(spark, data_dir, output_dir, model, monthly=True)
     return forecast_periods(monthly, "month_end", model.outputs).withColumnRenamed("chance", "expected_weeks")
 
 
@@ -239,10 +239,20 @@ def forecast_daily_boosted(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def _fit_selected(
-    spark: SparkSession, data_dir: str, output_dir: str | None, model: Model, keep: Sequence[str] = ()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    model: Model,
+    keep: Sequence[str] = (),
+    monthly: bool = False,
 ) -> DataFrame:
-    """The packed forecast of each selected series. Those that the model cannot fit go to the failure log."""
+    """The packed forecast of each selected series. Those that the model cannot fit go to the failure log.
+
+    With ``monthly``, the outputs are summed by month before they are stored.
+    """
     fits = run_per_series(stage(Purchases.in_folder(spark, data_dir).selected()), model, keep)
+    if monthly:
+        fits = sum_by_month(fits, model.outputs)
     return succeeded(record_fits(fits, [model.name], output_folder(spark, output_dir, model.name)))
 
 

@@ -53,6 +53,7 @@ def stages_of(spark, jobs):
     [
         "forecast_weekly_intervals",
         "forecast_actuals",
+        "forecast_zero_inflated",
     ],
 )
 def test_no_task_sorts_a_whole_split_of_lines(full_splits_spark, many_files_dir, name):
@@ -75,6 +76,7 @@ def test_splits_that_are_smaller_already_stay(full_splits_spark):
     [
         "forecast_actuals",
         "forecast_weekly_intervals",
+        "forecast_zero_inflated",
     ],
 )
 def test_series_in_more_tasks_than_partitions_are_packed_in_place(full_splits_spark, many_files_dir, monkeypatch, name):
@@ -82,3 +84,9 @@ def test_series_in_more_tasks_than_partitions_are_packed_in_place(full_splits_sp
     with support.shuffled_rows(full_splits_spark) as counts:
         assert JOBS[name](full_splits_spark, many_files_dir).collect()
     assert sum(count >= HOTELS * DAYS for count in counts) == 2
+
+
+def test_a_forecast_that_is_reported_by_month_stores_no_weeks(spark, many_files_dir):
+    result = JOBS["forecast_zero_inflated"](spark, many_files_dir)
+    stored = spark.read.parquet(*result.inputFiles())
+    assert stored.selectExpr("sum(size(predicted))").first()[0] == result.count() > 0
