@@ -6,6 +6,7 @@ import pytest
 
 from spendcast.catalog import JOBS
 from spendcast.operators import series
+from spendcast.plans.inputs import Purchases
 from spendcast.schema import PURCHASE_LINES
 from spendcast.session import splits_of_at_most
 from tests import support
@@ -54,6 +55,7 @@ def stages_of(spark, jobs):
         "forecast_weekly_intervals",
         "forecast_actuals",
         "forecast_zero_inflated",
+        "forecast_from_deliveries",
     ],
 )
 def test_no_task_sorts_a_whole_split_of_lines(full_splits_spark, many_files_dir, name):
@@ -77,6 +79,7 @@ def test_splits_that_are_smaller_already_stay(full_splits_spark):
         "forecast_actuals",
         "forecast_weekly_intervals",
         "forecast_zero_inflated",
+        "forecast_from_deliveries",
     ],
 )
 def test_series_in_more_tasks_than_partitions_are_packed_in_place(full_splits_spark, many_files_dir, monkeypatch, name):
@@ -90,3 +93,23 @@ def test_a_forecast_that_is_reported_by_month_stores_no_weeks(spark, many_files_
     result = JOBS["forecast_zero_inflated"](spark, many_files_dir)
     stored = spark.read.parquet(*result.inputFiles())
     assert stored.selectExpr("sum(size(predicted))").first()[0] == result.count() > 0
+
+
+def test_fixes_too_large_to_broadcast_give_the_same_lines(spark, full_splits_spark, tmp_path):
+    """The misspellings are made up for the test."""
+    fixes = [(" RCIE", "Rice "), ("rcie", "rice"), ("rcei", "rcie"), ("oat", "rice"), ("oat", "oats"), (None, "rice")]
+    fixes += [("tea", "coffee"), ("corn", "oats"), ("salt", None)]
+    items = ["rice", "Rcie ", "Rcie ", "rcei", "oat", "oats", "tea", "corn", "salt", "unknown", "", None]
+    mapping = [support.mapped(name, f"any {name}") for name in ("rice", "oats", "tea", "corn", "salt", None)]
+    data_dir = support.write_purchases(
+        tmp_path,
+        [support.line("2024-01-05", amount, item) for amount, item in enumerate(items)],
+        item_mapping=[*mapping, support.mapped("rice", "grain")],
+        name_fixes=[{"wrong_name": wrong, "right_name": right} for wrong, right in fixes],
+    )
+    shuffled, broadcast = (
+        Purchases.in_folder(session, data_dir, fix_names=True).curated().toArrow()
+        for session in (full_splits_spark, spark)
+    )
+    support.assert_same_table(shuffled, broadcast)
+    assert shuffled.sort_by("gross_amount")["item_name"].to_pylist() == [*["rice"] * 6, "oats", "oats", "salt", None]
