@@ -60,6 +60,7 @@ def stages_of(spark, jobs):
         "forecast_coverage",
         "forecast_by_route",
         "top_items_by_cost_center",
+        "daily_panel",
         "forecast_zero_inflated",
         "forecast_from_deliveries",
     ],
@@ -88,6 +89,7 @@ def test_splits_that_are_smaller_already_stay(full_splits_spark):
         "week_of_month_totals",
         "repair_negative_weeks",
         "forecast_by_route",
+        "daily_panel",
         "forecast_zero_inflated",
         "forecast_from_deliveries",
     ],
