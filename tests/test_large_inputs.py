@@ -63,6 +63,7 @@ def stages_of(spark, jobs):
         "daily_panel",
         "forecast_zero_inflated",
         "check_model_routes",
+        "series_id_lists",
         "forecast_from_deliveries",
     ],
 )
