@@ -64,6 +64,7 @@ def stages_of(spark, jobs):
         "forecast_zero_inflated",
         "check_model_routes",
         "series_id_lists",
+        "series_profile",
         "forecast_from_deliveries",
     ],
 )
