@@ -1,5 +1,6 @@
 """Which lines travel to a mapping that is too large to broadcast, and how often their names travel with them."""
 
+import random
 from datetime import date, timedelta
 
 import pytest
@@ -10,6 +11,13 @@ from tests import support
 
 DAYS = [date(2024, 1, 1) + timedelta(number) for number in range(12)]
 UNMAPPED_LINES = 5000
+NAMES, NAME_BYTES = 500, 400
+
+
+def long_names():
+    """Random names that are made up for the tests, and that do not compress."""
+    chance = random.Random(0)
+    return [chance.randbytes(NAME_BYTES // 2).hex() for _ in range(NAMES)]
 
 
 @pytest.fixture(scope="module")
@@ -38,6 +46,7 @@ def mostly_unmapped_dir(tmp_path_factory):
     "name",
     [
         "forecast_year_ago_monthly",
+        "week_of_month_totals",
     ],
 )
 def test_lines_without_a_mapping_are_not_shuffled(spark, small_broadcasts_spark, mostly_unmapped_dir, name):
@@ -55,3 +64,17 @@ def test_a_key_filter_keeps_every_match_however_full_it_is(small_broadcasts_spar
     assert kept.columns == rows.columns
     matches = sorted(row.id for row in kept.collect() if row.id % (2 * keys) < keys)
     assert matches == [*range(keys), *range(2 * keys, 3 * keys)]
+
+
+def test_spellings_of_a_name_travel_in_one_run(shuffling_spark, tmp_path):
+    items = long_names()
+    lines = [
+        support.line(day, 1, " " * day.day + item.upper(), f"Inn {number}")
+        for number, item in enumerate(items)
+        for day in DAYS
+    ]
+    data_dir = support.write_purchases(tmp_path, lines, item_mapping=[support.mapped(item) for item in items])
+    weeks = JOBS["week_of_month_totals"](shuffling_spark, data_dir)
+    with support.shuffled_bytes(shuffling_spark) as sizes:
+        assert sum(row.gross_amount for row in weeks.collect()) == len(lines)
+    assert 0 < sum(sizes) < 6 * NAMES * NAME_BYTES
