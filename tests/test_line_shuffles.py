@@ -1,5 +1,6 @@
 """Which lines travel to a mapping that is too large to broadcast, and how often their names travel with them."""
 
+import itertools
 import random
 from datetime import date, timedelta
 
@@ -7,6 +8,7 @@ import pytest
 
 from spendcast.catalog import JOBS
 from spendcast.operators.joins import drop_unmatched
+from spendcast.operators.ordering import in_runs
 from tests import support
 
 DAYS = [date(2024, 1, 1) + timedelta(number) for number in range(12)]
@@ -47,6 +49,7 @@ def mostly_unmapped_dir(tmp_path_factory):
     [
         "forecast_year_ago_monthly",
         "week_of_month_totals",
+        "repair_negative_weeks",
     ],
 )
 def test_lines_without_a_mapping_are_not_shuffled(spark, small_broadcasts_spark, mostly_unmapped_dir, name):
@@ -78,3 +81,11 @@ def test_spellings_of_a_name_travel_in_one_run(shuffling_spark, tmp_path):
     with support.shuffled_bytes(shuffling_spark) as sizes:
         assert sum(row.gross_amount for row in weeks.collect()) == len(lines)
     assert 0 < sum(sizes) < 6 * NAMES * NAME_BYTES
+
+
+def test_runs_of_names_that_begin_alike_follow_each_other(spark):
+    item = "concat(elt(int(id % 3) + 1, 'basmati rice ', 'crème fraîche ', 'green tea '), id % 100)"
+    rows = spark.range(0, 4200, 1, 1).selectExpr("id % 3 AS kind", f"{item} AS item", "string(id % 7) AS hotel")
+    ordered = in_runs(rows, ["item"], ["hotel"]).collect()
+    runs = [len(list(itertools.groupby(row[:width] for row in ordered))) for width in (1, 2, 3)]
+    assert runs == [3, 300, 2100]
