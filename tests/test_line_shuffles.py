@@ -50,6 +50,7 @@ def mostly_unmapped_dir(tmp_path_factory):
         "forecast_year_ago_monthly",
         "week_of_month_totals",
         "repair_negative_weeks",
+        "forecast_coverage",
     ],
 )
 def test_lines_without_a_mapping_are_not_shuffled(spark, small_broadcasts_spark, mostly_unmapped_dir, name):
@@ -89,3 +90,11 @@ def test_runs_of_names_that_begin_alike_follow_each_other(spark):
     ordered = in_runs(rows, ["item"], ["hotel"]).collect()
     runs = [len(list(itertools.groupby(row[:width] for row in ordered))) for width in (1, 2, 3)]
     assert runs == [3, 300, 2100]
+
+
+def test_a_hot_name_is_spread_in_whole_runs(shuffling_spark, tmp_path):
+    lines = [support.line(day, day.day, hotel=hotel) for day in DAYS for hotel in long_names()]
+    coverage = JOBS["forecast_coverage"](shuffling_spark, support.write_purchases(tmp_path, lines))
+    with support.shuffled_bytes(shuffling_spark) as sizes:
+        assert [row.gross_amount for row in coverage.collect()] == [sum(day.day for day in DAYS)] * NAMES
+    assert 0 < sum(sizes) < 8 * NAMES * NAME_BYTES
