@@ -53,6 +53,7 @@ def mostly_unmapped_dir(tmp_path_factory):
         "forecast_coverage",
         "forecast_by_route",
         "top_items_by_cost_center",
+        "daily_panel",
     ],
 )
 def test_lines_without_a_mapping_are_not_shuffled(spark, small_broadcasts_spark, mostly_unmapped_dir, name):
