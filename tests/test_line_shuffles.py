@@ -55,6 +55,7 @@ def mostly_unmapped_dir(tmp_path_factory):
         "top_items_by_cost_center",
         "daily_panel",
         "check_model_routes",
+        "series_id_lists",
     ],
 )
 def test_lines_without_a_mapping_are_not_shuffled(spark, small_broadcasts_spark, mostly_unmapped_dir, name):
