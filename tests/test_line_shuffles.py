@@ -56,6 +56,7 @@ def mostly_unmapped_dir(tmp_path_factory):
         "daily_panel",
         "check_model_routes",
         "series_id_lists",
+        "series_profile",
     ],
 )
 def test_lines_without_a_mapping_are_not_shuffled(spark, small_broadcasts_spark, mostly_unmapped_dir, name):
