repeated_lines: group only the lines that repeat

Symptom: A task's memory grew with every line that it saw, repeated or not, so larger splits and partitions have to spill.
Evidence: Of 4.08 million lines, 4.03 million passed with all nine values through four hash aggregates and two shuffles to find 80,141 sets of copies. The largest task held 201 MB.
Fix: An 8-byte hash of each line is counted first, in tasks sized from the input. Only lines whose hash repeats are then grouped, still by their real values, so a collision changes no result. A much-repeated line is spread over several tasks.
Effect: at 1 GB of input CPU 955 -> 555 s, shuffle 8.65 -> 0.69 GB, spill 3.91 -> 0.00 GB, read 0.94 -> 1.82 GB, longest task 46 -> 14 s, peak JVM execution memory of a task 885 -> 101 MB; at 6 GB of input CPU 4247 -> 2076 s, shuffle 52.06 -> 6.13 GB, spill 23.62 -> 0.00 GB, read 5.65 -> 11.00 GB, longest task 44 -> 14 s, peak JVM execution memory of a task 1040 -> 302 MB; with hot keys, at 1 GB of input CPU 863 -> 460 s, shuffle 8.34 -> 0.58 GB, spill 3.70 -> 0.00 GB, read 0.87 -> 1.68 GB, longest task 41 -> 11 s, peak JVM execution memory of a task 885 -> 101 MB.

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendcast.functions.sql import identifier, identifiers, named, with_columns
-from spendcast.session import shuffle_partitions
-from spendcast.sources.sizes import broadcast_limit, decoded_bytes
+from spendcast.session import setting, shuffle_partitions, splits_of_at_most
+from spendcast.sources.sizes import broadcast_limit, decoded_bytes, tasks_for, with_size
 from spendcast.sources.staging import stage_and_measure
 
 # The sample only decides which keys are salted; all rows are always joined.
@@ -22,6 +22,8 @@ _LOOKUP_ROWS_PER_PART = 10_000
 # A key filter has one 64-bit word for a few rows of its lookup. A broadcast holds each word as a row of its own.
 _LOOKUP_BYTES_PER_WORD = 512
 _BROADCAST_BYTES_PER_WORD = 64
+# A hash weighs several times as much in the table that counts it as its whole row does in a file.
+_STORED_BYTES_PER_COUNT = 16 << 20
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -97,11 +99,46 @@ def drop_unmatched(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(marks), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")).drop(*marks.columns)
 
 
+def drop_unique(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Keep every row that equals another in ``columns``, nulls being equal, and of the rest only hash collisions.
+
+    The rows are read twice: to count their hashes, and to pick those whose hash came more than once. Hashes too
+    many to broadcast are joined as in ``join_lookup``, except that their counts spare the sample for hot ones.
+    """
+    spark, hashed = rows.sparkSession, with_columns(rows, _hash=f"xxhash64({identifiers(columns)})")
+    counts, figures = _repeated_keys(hashed, "_hash")
+    size, partitions = figures["keys"] * _BROADCAST_BYTES_PER_WORD, shuffle_partitions(spark)
+    repeated = with_size(counts.select("_hash"), lambda: size)
+    if fits_broadcast(repeated):
+        return hashed.join(F.broadcast(repeated), "_hash", "left_semi").drop("_hash")
+    fill = partitions * F.col("count") / figures["copies"]
+    hot = counts.where(fill > 0.5).select(
+        F.xxhash64("_hash").alias("_hot_key"), F.ceil(_SALTS_PER_PARTITION * fill).alias("_salts")
+    )
+    candidates, salted = _split(drop_unmatched(hashed, repeated, "_hash"), repeated, hot, "_hash", ["_hash"], "_salt")
+    strategy = "shuffle_hash" if size <= broadcast_limit(spark) * partitions else "merge"
+    return candidates.join(salted.hint(strategy), ["_hash", "_salt"], "left_semi").drop("_hash", "_salt")
+
+
 def union_results(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name."""
     return functools.reduce(DataFrame.unionByName, frames)
 
 
+def _repeated_keys(rows: DataFrame, key: str) -> tuple[DataFrame, dict]:
+    """The ``count`` of each key that occurs more than once, and how many ``keys`` and ``copies`` those are.
+
+    Bare keys are so narrow that Spark, going by shuffled bytes, would give a task more than it can hold.
+    """
+    spark = rows.sparkSession
+    with (
+        splits_of_at_most(spark, _STORED_BYTES_PER_COUNT),
+        setting(spark, "spark.sql.shuffle.partitions", tasks_for(rows, _STORED_BYTES_PER_COUNT)),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        return stage_and_measure(rows.groupBy(key).count().where("count > 1"), keys="count(*)", copies="sum(count)")
+
+
 def _hot_keys(rows: DataFrame, key: str, rows_per_salt: int = 1) -> DataFrame | None:
     """The hash of every key that would fill over half a shuffle partition, and how many salts it needs.
 

@@ -12,7 +12,7 @@ from spendcast.functions.sql import date_literal, identifiers, named
 from spendcast.functions.text import id_as_string, strip
 from spendcast.operators.cleaning import clean_lines
 from spendcast.operators.curation import active_mappings, name_standing
-from spendcast.operators.joins import join_null_safe, union_results
+from spendcast.operators.joins import drop_unique, join_null_safe, union_results
 from spendcast.operators.panels import GRAINS, panel_length
 from spendcast.operators.series import is_forecastable, is_sparse_or_stale
 from spendcast.plans.inputs import Purchases
@@ -123,7 +123,7 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = load_table(spark, data_dir, PURCHASE_LINES)
     exports = "count(DISTINCT exported_at)" if "exported_at" in lines.columns else "0L"
     return (
-        clean_lines(lines)
+        drop_unique(clean_lines(lines), LINE_COLUMNS)
         .groupBy(*LINE_COLUMNS)
         .agg(*named(copies="count(*)", export_count=exports))
         .where("copies > 1")
